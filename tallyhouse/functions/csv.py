@@ -58,11 +58,6 @@ def fields(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_LENIENT_FIELD}),"), 1)
 
 
-def rest_of_record(text: Column) -> Column:
-    """For text that begins inside a quoted field, its part up to and including the end of that record."""
-    return F.regexp_extract(text, rf'\A{_INSIDE_QUOTES}"?+{_BARE}(?:,{_LENIENT_FIELD})*+{_LINE_END}', 0)
-
-
 def unquote(field: Column) -> Column:
     """The value of a field."""
     inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import first_where
-from tallyhouse.functions.json import json_records
+from tallyhouse.functions.json import complete_json, json_records
 from tallyhouse.operators.relational import collect_bounded, lookup
 
 # The groups of cycles that follow the ordinary election calendar; the others serve special elections.
@@ -27,6 +27,12 @@ CODED_FIELDS = {
 _MAX_CYCLES = 1_000
 
 
+def read_code_lists(spark: SparkSession, path: str) -> DataFrame:
+    """``list_name`` and ``body`` of each list in a JSON file of the form ``{"parties": [...], "counties": [...]}``."""
+    lists = F.explode(complete_json("value", "map<string, string>"))
+    return spark.read.text(path, wholetext=True).select(lists.alias("list_name", "body"))
+
+
 def _member_ending(suffix: str) -> Column:
     return first_where(F.map_entries("record"), lambda member: member["key"].endswith(suffix))["value"]
 

@@ -19,6 +19,9 @@ from tallyhouse.sources.tables import Filings
 # Why a file is not loaded; the first that applies is given.
 REASONS = ("unknown_type", "unclosed_quote", "too_many_fields", "bad_amount")
 
+# What a file's path tells.
+FILE_COLUMNS = ("file_path", "filing_type", *PERIOD)
+
 
 @dataclass(frozen=True)
 class ExportFormat:
@@ -93,11 +96,20 @@ def rejection_reason(export_format: ExportFormat) -> Column:
 def parse_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> Delivery:
     """Judge and split a table of files. Each file is handled where it is read, so nothing is shuffled."""
     judged = with_export_keys(files.select("file_path", "body")).withColumn("reason", rejection_reason(export_format))
+    return Delivery(judged, accepted_records(judged, export_format, F.lit(0)), export_format)
+
+
+def accepted_records(judged: DataFrame, export_format: ExportFormat, records_before: Column) -> DataFrame:
+    """Split and number the records of each ``body`` without a ``reason``; so many of its file came before it."""
     accepted = F.when(F.col("reason").isNull(), csv.records("body"))
-    numbered = judged.select("file_path", "filing_type", *PERIOD, F.posexplode(accepted).alias("record_no", "record"))
-    first_number = 0 if export_format.skip_first_record else 1
-    records = numbered.withColumn("record_no", F.col("record_no").cast("bigint") + first_number).where("record_no > 0")
-    return Delivery(judged, records, export_format)
+    first_number = records_before.cast("bigint") + (0 if export_format.skip_first_record else 1)
+    split = judged.select(*FILE_COLUMNS, first_number.alias("first"), F.posexplode(accepted).alias("index", "record"))
+    return split.selectExpr(*FILE_COLUMNS, "first + index AS record_no", "record").where("record_no > 0")
+
+
+def is_main_cover_file() -> Column:
+    """Whether ``file_path`` names the main cover file of a period, and not a numbered or renamed one."""
+    return paths.file_name("file_path").rlike(r"\A[fF]iler\.[tT]xt\z")
 
 
 def cover_filer_ids(files: DataFrame) -> DataFrame:
@@ -106,6 +118,5 @@ def cover_filer_ids(files: DataFrame) -> DataFrame:
     This is deliberately lenient, because asking the portal for one id too many costs nothing: first records and
     damaged files count, and no token means null.
     """
-    covers = files.where(paths.file_name("file_path").rlike(r"\A[fF]iler\.[tT]xt\z"))
-    first_fields = covers.select(F.explode(csv.first_fields("body")).alias("field"))
+    first_fields = files.where(is_main_cover_file()).select(F.explode(csv.first_fields("body")).alias("field"))
     return first_fields.select(csv.unquote(F.col("field")).alias("filer_id")).where("filer_id <> ''").distinct()

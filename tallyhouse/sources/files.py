@@ -39,7 +39,7 @@ def read_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     return _as_files(scanned, folder)
 
 
-def watch_files(spark: SparkSession, folder: str, bytes_per_batch: str = "64g") -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
     """The stream of the files that :func:`read_files` would find, each delivered once as it lands."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     return _as_files(reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch).load(folder), folder)
