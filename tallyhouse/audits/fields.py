@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,17 +40,17 @@ def _filing_checks(kind: str) -> list[Check]:
     return checks
 
 
-def field_violations(filings: Filings) -> DataFrame:
-    """Every field of a stored row that is missing, malformed or at odds with the row's folder."""
+def field_violations(filings: Filings, keys: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Every field of a stored row that is missing, malformed or at odds with its folder, under the row's ``keys``."""
     return union_all(
-        violations(table, [F.lit(kind).alias("filing_type"), "row_id"], _filing_checks(kind))
+        violations(table, [F.lit(kind).alias("filing_type"), *keys], _filing_checks(kind))
         for kind, table in filings.items()
     )
 
 
-def validate_filings(filings: Filings, out_dir: str) -> DataFrame:
+def validate_filings(filings: Filings, out_dir: str, keys: Sequence[str] = ("row_id",)) -> DataFrame:
     """Write the :func:`field_violations` as the table ``violations``, and return it."""
-    return publish(field_violations(filings), out_dir, "violations")
+    return publish(field_violations(filings, keys), out_dir, "violations")
 
 
 def unknown_codes(filings: Filings, code_lists: DataFrame) -> DataFrame:

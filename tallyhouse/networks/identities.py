@@ -64,9 +64,11 @@ def resolve_donors(contrib: DataFrame) -> DataFrame:
 
     Rows are linked if the name and either street or ZIP code agree, or if both agree and the name has one typing error.
     """
-    fields = ["name", "street", "zip"]
     individuals = contrib.where(in_sections(INDIVIDUAL_SECTIONS))
-    rows = checkpoint(individuals.select("row_id", sorted_name("contributor").alias("name"), *street_and_zip())).where("name <> ''")
+    cleaned = checkpoint(individuals.select("row_id", sorted_name("contributor").alias("name"), *street_and_zip()))
+    # A row without any address is linked to nothing, not even to its own copies.
+    alone = F.when(F.coalesce("street", "zip").isNull(), F.col("row_id"))
+    rows, fields = cleaned.where("name <> ''").withColumn("alone", alone), ["name", "street", "zip", "alone"]
     records = spellings(rows, fields)
     same_name = equality_keys(records, {"same_street": ("name", "street"), "same_zip": ("name", "zip")})
     grouped = with_component(records, "node", linked_groups(union_all([same_name, typo_keys(records)])))

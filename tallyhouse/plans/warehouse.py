@@ -10,6 +10,7 @@ from tallyhouse.operators.validation import Check, fails_any, violations
 from tallyhouse.plans.annual import MEASURES, PROFILE_FIELDS
 from tallyhouse.schemas import MONEY, record
 from tallyhouse.session import run_together
+from tallyhouse.sources import storage
 from tallyhouse.sources.csv_tables import read_csv_by_header
 from tallyhouse.sources.summaries import MATRIX_KEY
 from tallyhouse.sources.tables import publish
@@ -75,6 +76,8 @@ def load_summary_table(spark: SparkSession, csv_dir: str, warehouse_dir: str, vi
     Nothing is trimmed or cut to fit. Other rows go to ``unloadable_summaries``, once per column and rule that they
     break. ``view`` names a catalog view that is pointed at the new contents.
     """
+    if not storage.exists(spark, csv_dir):
+        raise FileNotFoundError(f"There is no annual summary at {csv_dir}, so the table stays as it is.")
     rows = read_csv_by_header(spark, csv_dir, _AS_TEXT, ["year"])
     checks, table = _checks(), summary_table(spark, warehouse_dir)
     unloadable = violations(rows, [*MATRIX_KEY, F.struct("*").alias("row")], checks)
