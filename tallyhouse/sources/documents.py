@@ -10,11 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from tallyhouse.schemas import record
 from tallyhouse.sources import storage
 from tallyhouse.sources.files import read_files
-from tallyhouse.sources.tables import partitioned_writer
+from tallyhouse.sources.tables import empty_table, partitioned_writer
 
 _DOCUMENT_KEY = ',"document":'
 
@@ -26,8 +27,14 @@ def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[st
     partitioned_writer(lines, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
 
 
+def _is_packed(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> bool:
+    return bool(storage.glob(spark, folder, f"{partition_by[0]}=*"))
+
+
 def read_documents(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> DataFrame:
-    """What :func:`write_documents` stored, each body character for character, with the time of writing."""
+    """What :func:`write_documents` stored, each body character for character."""
+    if not _is_packed(spark, folder, partition_by):
+        return empty_table(spark, record(*partition_by, "name", part=LongType(), body=StringType()))
     lines = spark.read.schema(record("value", *partition_by)).text(folder)
     heading = F.substring_index("value", _DOCUMENT_KEY, 1)
     names = F.from_json(F.concat(heading, F.lit("}")), "name string, part bigint")
@@ -37,14 +44,13 @@ def read_documents(spark: SparkSession, folder: str, partition_by: Sequence[str]
         names["name"].alias("name"),
         names["part"].alias("part"),
         F.substr("value", skipped + 1, F.length("value") - skipped - 1).alias("body"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 
 
 def read_json_files(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> DataFrame:
-    """The JSON documents below ``folder`` as a table of files, whether they are packed or lie one to a file."""
-    if not storage.glob(spark, folder, f"{partition_by[0]}=*"):
+    """The JSON documents below ``folder`` as ``file_path`` and ``body``, whether they are packed or lie one to a file."""
+    if not _is_packed(spark, folder, partition_by):
         return read_files(spark, folder, "*.json")
     steps = [F.replace(step, F.lit("/"), F.lit("%2F")) for step in (*partition_by, "name")]
     file_path = F.concat(F.concat_ws("/", *steps), F.lit(".json"))
-    return read_documents(spark, folder, partition_by).select(file_path.alias("file_path"), "body", "landed_at")
+    return read_documents(spark, folder, partition_by).select(file_path.alias("file_path"), "body")

@@ -6,11 +6,12 @@ Arrow batches and return them uninterpreted; judging, pairing and cleaning them
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Collection
-from html.parser import HTMLParser
+from html import unescape
 from typing import Any
-from xml.etree.ElementTree import Element, SubElement
+from xml.etree.ElementTree import Element, TreeBuilder
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -32,49 +33,67 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("p", "div", "table"), {"p"}),
     "a": {"a"},
 }
-
-
-class _Page(HTMLParser):
+# A cell directly inside a row, or a row inside a table, has nothing to end.
+_PROPER_PARENTS = {"td": "tr", "th": "tr", "tr": "table"}
+
+# A comment, script, style sheet, declaration or tag, and the text after it. The standard library's parser gives the same
+# events but takes several times as long, and this is the costliest step in processing pages.
+_TOKEN = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z) | (?i:script\b.*?(?:</script\s*>|\Z) | style\b.*?(?:</style\s*>|\Z))
+           | (/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>? | [!?/][^>]*+>? )
+        ((?:[^<]++|<(?![a-zA-Z!?/]))*+)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_ENTITY = re.compile(r"&#?\w+;")
+
+
+def _parse(page: str) -> Element:
     """The element tree of a page. No tag reaches out of the table that it stands in."""
-
-    def __init__(self, html: str) -> None:
-        super().__init__()
-        self.root = Element("page")
-        self._open = [self.root]
-        self.feed(html)
-        self.close()
-
-    def _end(self, tags: Collection[str]) -> bool:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                del self._open[depth:]
+    tree, open_tags = TreeBuilder(), [""]
+    root = tree.start("", {})
+
+    def end(tags: Collection[str]) -> bool:
+        for depth in range(len(open_tags) - 1, 0, -1):
+            if open_tags[depth] in tags:
+                while len(open_tags) > depth:
+                    tree.end(open_tags.pop())
                 return True
-            if self._open[depth].tag == "table":
+            if open_tags[depth] == "table":
                 break
         return False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        while tag in _IMPLIED_ENDS and self._end(_IMPLIED_ENDS[tag]):
-            pass
-        if tag == "table" and self._open[-1].tag in ("table", "tr", *_ROW_GROUPS):
-            self._end(("table",))
-        element = SubElement(self._open[-1], tag, {name: value or "" for name, value in reversed(attrs)})
-        if tag not in _VOID:
-            self._open.append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        self._end((tag,))
-
-    def handle_data(self, data: str) -> None:
-        parent = self._open[-1]
-        if len(parent):
-            parent[-1].tail = (parent[-1].tail or "") + data
-        elif parent.tag not in ("script", "style"):
-            parent.text = (parent.text or "") + data
+    for is_end, tag, attributes, text in _TOKEN.findall(page):
+        tag = tag.lower()
+        if is_end and open_tags[-1] == tag:
+            tree.end(open_tags.pop())
+        elif is_end:
+            end((tag,))
+        elif tag:
+            while tag in _IMPLIED_ENDS and open_tags[-1] != _PROPER_PARENTS.get(tag) and end(_IMPLIED_ENDS[tag]):
+                pass
+            if tag == "table" and open_tags[-1] in ("table", "tr", *_ROW_GROUPS):
+                end(("table",))
+            tree.start(tag, _attributes(attributes) if attributes else {})
+            if tag in _VOID:
+                tree.end(tag)
+            else:
+                open_tags.append(tag)
+        if text:
+            tree.data(unescape(text) if "&" in text else text)
+    while open_tags:
+        tree.end(open_tags.pop())
+    return root
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """The first value of each attribute. Only complete entities are decoded, so ``&copy=1`` stays in an address."""
+    found = reversed(_ATTRIBUTE.findall(text))
+    return {name.lower(): _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value)) for name, *value in found}
 
 
 def _text(element: Element) -> str:
-    return "".join(element.itertext())
+    return "".join(element.itertext()) if len(element) else element.text or ""
 
 
 def _grid(table: Element) -> list[list[Element]]:
@@ -93,7 +112,7 @@ def _describe_table(table: Element) -> dict[str, Any]:
 
 def _from_pages(html: Column | str, result: pa.DataType, pick: Callable[[Element], Any]) -> Column:
     def pick_from_batch(pages: pa.Array) -> pa.Array:
-        return pa.array([pick(_Page(page or "").root) for page in pages.to_pylist()], result)
+        return pa.array([pick(_parse(page or "")) for page in pages.to_pylist()], result)
 
     return F.arrow_udf(pick_from_batch, from_arrow_type(result))(html)
 

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators.ordered import HOT_GROUP_ROWS
 from tallyhouse.operators.similarity import TILE_SETS
-from tests.support import settings, start_session
+from tests.odd_rows import odd_tables
+from tests.support import settings, start_session, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,16 @@ def archive() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_archive(tiny_archive: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_archive(tmp_path_factory.mktemp("odd"), odd_tables(tiny_archive))
+
+
+@pytest.fixture(scope="session")
+def empty_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_archive(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def everything_is_hot(spark: SparkSession) -> Iterator[None]:
     """Makes a handful of rows count as a hot group, so that small inputs take the paths meant for huge ones."""

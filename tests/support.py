@@ -90,6 +90,13 @@ def write_files(folder: Path, bodies: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def write_archive(folder: Path, tables: Mapping[str, list[dict[str, Any]]]) -> str:
+    """Write an archive, in which the tables that are not given are empty, and return its folder."""
+    for name in TABLE_SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def stored(data_dir: str, name: str) -> list[dict[str, Any]]:
     """The rows of one table of an archive."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -140,9 +147,9 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Check that a result has the columns and rows of a DuckDB statement."""
     columns, records = run_sql(data_dir, statement)
-    assert result.columns == columns
+    assert result.columns == columns, f"Columns are {result.columns}, not {columns}."
     actual, expected = rows(result), bag(records)
-    assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
+    assert actual == expected, f"Extra: {list(actual - expected)[:3]}\nMissing: {list(expected - actual)[:3]}"
 
 
 def final_plan(result: DataFrame) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 import pytest
@@ -11,6 +12,7 @@ from tallyhouse.statements import load_sql
 from tests.support import assert_matches_sql, settings
 
 QUERIES = available_queries()
+READS_FILINGS = re.compile(r"FROM (filer|contrib|receipt|expense|debt)\b")
 
 
 def package_of(name: str) -> str:
@@ -18,17 +20,38 @@ def package_of(name: str) -> str:
 
 
 DEFINED = [name for name in QUERIES if (resources.files(package_of(name)) / "sql" / f"{name}.sql").is_file()]
+OVER_FILINGS = [name for name in DEFINED if READS_FILINGS.search(load_sql(package_of(name), name))]
+# The odd rows have too few filers and donors to show much of these.
+NEED_VOLUME = [
+    "annual_summary",
+    "load_summary_table",
+    "ending_cash_balance",
+    "reconcile_annual_totals",
+    "export_changes",
+    "expense_outliers",
+    "top_donors",
+    "top_payees",
+    "transfer_paths",
+    "circular_transfers",
+    "cogiving_sets",
+    "affiliated_filers",
+]
 
 
 def check(spark, data_dir: str, name: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, load_sql(package_of(name), name))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, archive, name):
+@pytest.mark.parametrize("name", [name for name in DEFINED if name not in OVER_FILINGS or name in NEED_VOLUME])
+def test_query_matches_its_definition_on_the_sample(spark, archive, name):
     check(spark, archive, name)
 
 
+@pytest.mark.parametrize("name", OVER_FILINGS)
+def test_query_matches_its_definition_on_odd_rows(spark, odd_archive, name):
+    check(spark, odd_archive, name)
+
+
 @pytest.mark.parametrize(
     "name", ["cross_party_donors", "expense_outliers", "filer_profile_history", "race_standings", "donor_overlap"]
 )
