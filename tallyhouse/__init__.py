@@ -1,3 +1 @@
 """Load, roll up, audit and analyse political fundraising disclosures with PySpark."""
-
-__version__ = "0.1.0"

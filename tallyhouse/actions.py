@@ -51,7 +51,9 @@ def _covers(spark: SparkSession, tables_dir: str, year: str) -> DataFrame:
     covers = _filing_table(spark, tables_dir, "filer").where(F.col("year") == year)
     if "row_id" in covers.columns:
         return covers
-    return covers.withColumn("row_id", F.expr("struct(try_cast(period AS int) AS number, period, monotonically_increasing_id())"))
+    return covers.withColumn(
+        "row_id", F.expr("struct(try_cast(period AS int) AS number, period, monotonically_increasing_id())")
+    )
 
 
 def download_exports(spark: SparkSession, responses: str, landing_dir: str, out_dir: str, force: bool = False) -> None:

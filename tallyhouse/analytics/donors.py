@@ -23,7 +23,7 @@ def top_donors(contrib: DataFrame, k: int = 10) -> DataFrame:
 
 
 def donor_retention(contrib: DataFrame) -> DataFrame:
-    """For the individuals who first gave to a filer in one year, how many gave to it in that year and each later one."""
+    """For the individuals who first gave to a filer in one year, how many gave to it then and in each later year."""
     giving = donations(contrib, INDIVIDUAL_SECTIONS).where("amount > 0")
     yearly = giving.groupBy("filerid", *DONOR, "year").agg(total("amount").alias("amount"))
     # Both windows run over one row per year.
@@ -41,7 +41,10 @@ def donor_geography(contrib: DataFrame) -> DataFrame:
     rows = contributions(contrib, INDIVIDUAL_SECTIONS)
     unknown, area = F.lit("UNKNOWN"), ["year", "donor_state", "zip3"]
     located = rows.withColumns(
-        {"donor_state": F.coalesce(clean_name("state"), unknown), "zip3": F.coalesce(zip5("zipcode").substr(1, 3), unknown)}
+        {
+            "donor_state": F.coalesce(clean_name("state"), unknown),
+            "zip3": F.coalesce(zip5("zipcode").substr(1, 3), unknown),
+        }
     )
     by_filer = located.groupBy(*area, "filerid").agg(F.count("*").alias("records"), total("amount").alias("amount"))
     areas = by_filer.groupBy(*area).agg(

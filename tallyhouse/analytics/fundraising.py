@@ -19,7 +19,9 @@ _FILER_YEAR = ["year", "filerid"]
 
 def contribution_ledger(contrib: DataFrame) -> DataFrame:
     """One typed row per gift, that is per amount other than 0. The amounts add up to those of the contribution rows."""
-    kind = F.when(in_sections(CASH_SECTIONS), "cash").when(in_sections(IN_KIND_SECTIONS), "in_kind").otherwise("unknown")
+    kind = F.when(in_sections(CASH_SECTIONS), "cash").when(
+        in_sections(IN_KIND_SECTIONS), "in_kind"
+    ).otherwise("unknown")
     return slots(contrib).where("amount <> 0").select(
         "row_id",
         "slot",
@@ -38,7 +40,9 @@ def fundraising_cube(contrib: DataFrame, covers: DataFrame) -> DataFrame:
 
     The cube is taken over one row per filer and year, so the contributions themselves are not copied eightfold.
     """
-    raised = contributions(contrib).groupBy(*_FILER_YEAR).agg(F.count("*").alias("records"), total("amount").alias("amount"))
+    raised = contributions(contrib).groupBy(*_FILER_YEAR).agg(
+        F.count("*").alias("records"), total("amount").alias("amount")
+    )
     described = raised.join(last_covers(covers, _FILER_YEAR, "party", "office"), _FILER_YEAR, "left").withColumns(
         {name: F.coalesce(clean_name(name), F.lit("UNKNOWN")) for name in ("party", "office")}
     )
@@ -74,7 +78,7 @@ def race_standings(covers: DataFrame, contrib: DataFrame, expense: DataFrame) ->
 
 
 def funding_mix(covers: DataFrame, contrib: DataFrame) -> DataFrame:
-    """Each filer's yearly contributions split into small gifts, individuals and committees, and their part from outside."""
+    """Each filer's yearly contributions from small gifts, individuals and committees, and from outside the state."""
     small = last_covers(covers, REPORT, "monetary").groupBy(*_FILER_YEAR).agg(total("monetary").alias("small"))
     sources = {
         "individuals": in_sections(INDIVIDUAL_SECTIONS),
@@ -96,13 +100,17 @@ def daily_cash_flow(contrib: DataFrame, receipt: DataFrame, expense: DataFrame)
     """Each filer's money in and out per day, with its running net and its intake over the last 30 days."""
     flows = union_all(
         [
-            cash_slots(contrib).select("filerid", F.col("given_on").alias("flow_date"), F.col("amount").alias("money_in")),
+            cash_slots(contrib).select(
+                "filerid", F.col("given_on").alias("flow_date"), F.col("amount").alias("money_in")
+            ),
             receipt.select("filerid", valid_date("recdate").alias("flow_date"), F.col("recamt").alias("money_in")),
             expense.select("filerid", valid_date("expdate").alias("flow_date"), F.col("expamt").alias("money_out")),
         ]
     )
     dated = attributed(flows).where(F.isnotnull("flow_date") & F.coalesce("money_in", "money_out").isNotNull())
-    days = dated.groupBy("filerid", "flow_date").agg(*(total_or_zero(name).alias(name) for name in ("money_in", "money_out")))
+    days = dated.groupBy("filerid", "flow_date").agg(
+        *(total_or_zero(name).alias(name) for name in ("money_in", "money_out"))
+    )
     # A filer has one row per day here, so this window is bounded by the calendar.
     in_order = Window.partitionBy("filerid").orderBy("day")
     return days.withColumn("day", F.unix_date("flow_date")).select(

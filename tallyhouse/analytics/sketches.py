@@ -19,7 +19,9 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def donor_sketches(contrib: DataFrame) -> DataFrame:
     """For each filer and year, its number of ``records`` and a ``sketch`` of its donors. Sketches can be combined."""
     sketch = F.hll_sketch_agg(F.xxhash64(*DONOR), _LOG_REGISTERS)
-    return donations(contrib, None).groupBy("year", "filerid").agg(F.count("*").alias("records"), sketch.alias("sketch"))
+    return donations(contrib, None).groupBy("year", "filerid").agg(
+        F.count("*").alias("records"), sketch.alias("sketch")
+    )
 
 
 def distinct_donors(sketches: DataFrame) -> DataFrame:

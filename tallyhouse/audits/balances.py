@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import first_where, text_array
 from tallyhouse.functions.money import add_as_zero, contributed, parse_money, row_amount, total, total_or_zero
+from tallyhouse.functions.text import column_name, folded
 from tallyhouse.operators.partitions import partition_values
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.plans.annual import totals_row
@@ -30,6 +31,14 @@ from tallyhouse.views import attributed, in_sections
 
 # The headings under which the portal publishes what a filer raised and spent in a year.
 _PUBLISHED = {"raised": "total monetary contributions and receipts", "spent": "total expenditures"}
+# The measures under which it publishes items A to E of a cover page.
+_PUBLISHED_ITEMS = {
+    "a": "amount_brought_forward_from_last_report",
+    "b": "total_monetary_contributions_and_receipts",
+    "c": "total_funds_available",
+    "d": "total_expenditures",
+    "e": "ending_cash_balance",
+}
 
 
 def _movements(itemised: Filings) -> DataFrame:
@@ -54,7 +63,9 @@ def _with_last_cover(movements: DataFrame, covers: DataFrame, figures: Sequence[
     """For each report with a cover: the number of ``covers``, the last ``cover``, and the sums of the figures."""
     cover = F.struct("row_id", "beginning", "monetary", "inkind").alias("cover")
     entries = union_all([attributed(covers).select(*REPORT, cover), movements.groupBy(*REPORT).agg(*_sums(figures))])
-    reports = entries.groupBy(*REPORT).agg(F.count("cover").alias("covers"), F.max("cover").alias("cover"), *_sums(figures))
+    reports = entries.groupBy(*REPORT).agg(
+        F.count("cover").alias("covers"), F.max("cover").alias("cover"), *_sums(figures)
+    )
     return reports.where("covers > 0")
 
 
@@ -67,7 +78,7 @@ def _closing_cash() -> Column:
 
 
 def amended_cover_totals(filings: Filings) -> DataFrame:
-    """One full cover page per report: only its last cover counts, and an itemised row that was sent again counts once."""
+    """One full cover page per report: only its last cover counts, and a resent itemised row counts once."""
     once = {kind: filings[kind].select(*PERIOD, *FILING_FIELDS[kind]).distinct() for kind in ITEMISED_TYPES}
     return _with_last_cover(_movements(once), filings["filer"], ["raised", "spent", "in_kind", "debts"]).select(
         *REPORT,
@@ -82,6 +93,19 @@ def amended_cover_totals(filings: Filings) -> DataFrame:
     )
 
 
+def amendment_changes(covers: DataFrame) -> DataFrame:
+    """Each field in which the last cover of a report differs from its first, apart from the amendment flag."""
+    fields = [name for name in FILING_FIELDS["filer"] if name not in ("filerid", "ammend")]
+    values = F.array(*(F.col(name).cast("string") for name in fields))
+    reports = attributed(covers).groupBy(*REPORT).agg(
+        F.count("*").alias("covers"), F.min_by(
+            values, "row_id"
+        ).alias("original"), F.max_by(values, "row_id").alias("amended")
+    )
+    compared = F.inline(F.arrays_zip(text_array(fields), "original", "amended")).alias("field", "original", "amended")
+    return reports.where("covers > 1").select(*REPORT, "covers", compared).where(~F.equal_null("original", "amended"))
+
+
 def balance_carry_forward(filings: Filings) -> DataFrame:
     """Compare the cash with which each full report opens with the cash with which the filer's previous one closed."""
     reports = _with_last_cover(_cash_movements(filings), filings["filer"], ["raised", "spent"])
@@ -111,7 +135,9 @@ def reconcile_annual_totals(matrices: DataFrame, filings: Filings) -> DataFrame:
     columns = []
     for figure in _PUBLISHED:
         reported, summed = F.col(f"reported_{figure}"), add_as_zero(figure)
-        columns += [reported, summed.alias(f"itemised_{figure}"), (reported - summed).cast(TOTAL).alias(f"{figure}_gap")]
+        columns += [
+            reported, summed.alias(f"itemised_{figure}"), (reported - summed).cast(TOTAL).alias(f"{figure}_gap")
+        ]
     raised_gap, spent_gap = F.col("raised_gap"), F.col("spent_gap")
     status = (
         F.when((raised_gap != 0) | (spent_gap != 0), "differs")
@@ -126,11 +152,33 @@ def _published(figure: str) -> Column:
     return parse_money(cell["value"]).alias(f"reported_{figure}")
 
 
+def summary_arithmetic_errors(matrices: DataFrame) -> DataFrame:
+    """How many of each matrix's figures for funds available and ending cash do not follow from their row."""
+
+    def figure(measure: str) -> Column:
+        return parse_money(first_where("cells", lambda cell: column_name(cell["key"]) == measure)["value"])
+
+    rows = matrices.select(*MATRIX_KEY, F.explode_outer("matrix").alias("row_label", "cells"))
+    figures = rows.withColumn("cells", F.map_entries("cells")).withColumns(
+        {item: figure(measure) for item, measure in _PUBLISHED_ITEMS.items()}
+    )
+    gaps = figures.selectExpr(*MATRIX_KEY, "explode(array(abs(a + b - c), abs(c - d - e))) AS gap")
+    return gaps.groupBy(*MATRIX_KEY).agg(
+        F.count("gap").alias("checked"),
+        F.count_if(F.col("gap") > 0).alias("errors"),
+        F.max("gap").cast(TOTAL).alias("largest_gap"),
+    )
+
+
+def _itemised_sums(filings: Filings, *keys: str) -> DataFrame:
+    priced = {kind: filings[kind].withColumn("amount", row_amount(kind)) for kind in ITEMISED_TYPES}
+    groups = stacked(priced, *REPORT, "amount").groupBy(*keys)
+    return groups.agg(F.count("*").alias("records"), total("amount").alias("amount"))
+
+
 def orphan_filings(filings: Filings) -> DataFrame:
     """The itemised money that no cover accounts for, and why it drops out of the roll-up."""
-    priced = {kind: filings[kind].withColumn("amount", row_amount(kind)) for kind in ITEMISED_TYPES}
-    itemised = stacked(priced, *REPORT, "amount").groupBy("filing_type", *REPORT)
-    sums = itemised.agg(F.count("*").alias("records"), total("amount").alias("amount"))
+    sums = _itemised_sums(filings, "filing_type", *REPORT)
     covered = attributed(filings["filer"]).select(*REPORT).distinct()
     known = covered.select("filerid", F.lit(True).alias("known")).distinct()
     orphans = lookup(lookup(sums, covered, REPORT, "left_anti"), known, ["filerid"], "left")
@@ -138,6 +186,19 @@ def orphan_filings(filings: Filings) -> DataFrame:
     return orphans.select("filing_type", *REPORT, reason.alias("reason"), "records", "amount")
 
 
+def repair_filer_ids(filings: Filings) -> DataFrame:
+    """For each id of itemised rows that no cover has, the one filer that it was probably meant to be, if any.
+
+    Spreadsheets drop leading zeros and forms add spaces, so ids are compared without either, and without case.
+    """
+    core = F.ltrim(folded("filerid"), F.lit("0")).alias("core")
+    known = attributed(filings["filer"]).select("filerid").distinct()
+    unknown = attributed(_itemised_sums(filings, "filerid")).join(known, "filerid", "left_anti")
+    cores = known.groupBy(core).agg(F.min("filerid").alias("meant_filerid"), F.count("*").alias("filers"))
+    matched = lookup(unknown.select("*", core), cores.where("filers = 1 AND core <> ''"), ["core"], "left")
+    return matched.select("filerid", "meant_filerid", "records", "amount")
+
+
 def missing_annual_reports(covers: DataFrame) -> DataFrame:
     """The years between a filer's first and last in which it filed no annual report and had not terminated."""
     covers = attributed(covers)
@@ -150,7 +211,9 @@ def missing_annual_reports(covers: DataFrame) -> DataFrame:
     spans = yearly.withColumns({"last": F.max("last").over(in_order), "next_year": F.lead("filed_year").over(in_order)})
 
     filed_year = F.col("filed_year")
-    covered = F.filter(known_years, lambda year: (year == filed_year) | ((year > filed_year) & (year < F.col("next_year"))))
+    covered = F.filter(
+        known_years, lambda year: (year == filed_year) | ((year > filed_year) & (year < F.col("next_year")))
+    )
     active = spans.where(~F.col("last.terminate").eqNullSafe("Y")).withColumn("year", F.explode(covered))
     periods = F.when(F.col("year") == filed_year, F.col("periods")).otherwise(text_array([]))
     return active.where(~F.array_contains(periods, ANNUAL_PERIOD)).select(

@@ -30,7 +30,7 @@ def repeated_expenses(expense: DataFrame, within_days: int = 7) -> DataFrame:
 
 
 def expense_outliers(expense: DataFrame, min_payments: int = 20, deviations: int = 20) -> DataFrame:
-    """The payments that lie more than ``deviations`` median deviations above their filer's median. Medians are exact."""
+    """The payments that lie more than ``deviations`` median deviations above their filer's exact median."""
     rows = attributed(expense).where(F.col("expamt") > 0).select("row_id", "filerid", "expamt")
     tallies = checkpoint(rows.groupBy("filerid", F.col("expamt").alias("value")).count())
     medians = lower_medians(tallies, ["filerid"]).where(F.col("size") >= min_payments)
@@ -39,7 +39,9 @@ def expense_outliers(expense: DataFrame, min_payments: int = 20, deviations: int
     centred = lookup(tallies, medians.withColumnRenamed("median", "median_amount"), ["filerid"])
     distance = F.abs(F.col("value") - F.col("median_amount")).cast(MONEY)
     distances = checkpoint(centred.groupBy(*keys, distance.alias("value")).agg(F.sum("count").alias("count")))
-    spreads = lower_medians(distances, keys).where("median > 0").select(*keys, F.col("median").alias("median_deviation"))
+    spreads = lower_medians(distances, keys).where("median > 0").select(
+        *keys, F.col("median").alias("median_deviation")
+    )
     is_outlier = F.col("expamt") - F.col("median_amount") > deviations * F.col("median_deviation")
     return lookup(rows, spreads, ["filerid"]).where(is_outlier)
 
@@ -51,7 +53,9 @@ def donors_paid_back(contrib: DataFrame, expense: DataFrame, within_days: int =
     """
     pair, day = ["filerid", "payee"], ["filerid", "payee", "paid_on"]
     paid = payments(expense).select("row_id", *day, "expamt")
-    given = gifts(contrib.where(in_sections(CASH_SECTIONS))).withColumnsRenamed({"donor": "payee", "given_on": "paid_on"})
+    given = gifts(contrib.where(in_sections(CASH_SECTIONS))).withColumnsRenamed(
+        {"donor": "payee", "given_on": "paid_on"}
+    )
     days = union_all([given.select(*day, "amount"), paid.select(*day, "expamt")]).groupBy(*day).agg(
         F.count("amount").alias("gifts"), total("amount").alias("given"), F.count("expamt").alias("payments")
     )
@@ -78,4 +82,6 @@ def audit_sample(expense: DataFrame, one_in: int = 20, at_least: int = 3, seed:
     numbered = scan_groups(shuffled, stratum, ["lot", "row_id"], turn=row_number(), stratum_rows=group_sum(F.lit(1)))
     size = F.col("stratum_rows")
     wanted = F.least(size, F.greatest(F.ceil(size / one_in), F.lit(at_least)))
-    return numbered.where(F.col("turn") <= wanted).select("row_id", *stratum, "expamt", size, (size / wanted).alias("weight"))
+    return numbered.where(F.col("turn") <= wanted).select(
+        "row_id", *stratum, "expamt", size, (size / wanted).alias("weight")
+    )

@@ -71,11 +71,26 @@ def amended_cover_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.amended_cover_totals(read_filings(spark, data_dir))
 
 
+def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the amendments of each report changed on its cover."""
+    return balances.amendment_changes(read_table(spark, data_dir, "filer"))
+
+
+def summary_arithmetic_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored matrix, how many of its figures do not follow from the others in their row."""
+    return balances.summary_arithmetic_errors(document_matrices(read_for_parsing(spark, data_dir, "summary_docs")))
+
+
 def orphan_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The itemised money that has no cover."""
     return balances.orphan_filings(read_filings(spark, data_dir))
 
 
+def repair_filer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown filer ids of itemised rows, each with the filer that it was probably meant to be."""
+    return balances.repair_filer_ids(read_filings(spark, data_dir))
+
+
 def missing_annual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years for which an active filer owes an annual report."""
     return balances.missing_annual_reports(read_table(spark, data_dir, "filer"))

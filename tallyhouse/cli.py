@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 from tallyhouse import actions
 from tallyhouse.session import build_session
-from tallyhouse.sources.tables import publish
 
 _QUERY_PACKAGES = ("sources", "plans", "audits", "analytics", "networks", "models", "streaming")
 
@@ -29,7 +28,7 @@ def available_queries() -> dict[str, Callable]:
 
 
 def _run_query(spark: SparkSession, name: str, data_dir: str, out_dir: str) -> None:
-    publish(available_queries()[name](spark, data_dir), out_dir, name)
+    available_queries()[name](spark, data_dir).write.parquet(f"{out_dir}/{name}")
 
 
 def _add_parameters(parser: argparse.ArgumentParser, step: Callable) -> None:
@@ -58,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     queries = available_queries()
     query = commands.add_parser(
         "query",
-        description="Run a query on an archive folder, and write its result as the Parquet table <out_dir>/<name>.",
+        description="Run a query on an archive folder, and write its result as new Parquet in <out_dir>/<name>.",
         epilog="\n".join(f"{name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in queries.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )

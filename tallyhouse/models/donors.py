@@ -9,7 +9,8 @@ from tallyhouse.models.learning import learn_chance
 from tallyhouse.operators.ordered import group_sum, row_number, scan_groups
 from tallyhouse.operators.relational import leader, lookup, top_k, union_all
 from tallyhouse.schemas import INDIVIDUAL_SECTIONS
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, counted
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.views import DONOR, donations
 
 # What is known of a donor at the end of a year. Elections fall in even years, so the year's parity matters.
@@ -24,6 +25,7 @@ _RETURN_FEATURES = {
 }
 # Added to the evidence behind an anchor, so that one donor in common does not look like a certainty.
 _ANCHOR_PRIOR = 5
+_RANKS_PER_PAGE = 10_000
 
 
 def predict_donor_return(contrib: DataFrame, year: int = 2013) -> DataFrame:
@@ -53,7 +55,7 @@ def predict_donor_return(contrib: DataFrame, year: int = 2013) -> DataFrame:
 
 
 def recommend_filers(contrib: DataFrame, year: int = 2014, k: int = 5) -> DataFrame:
-    """Suggest for ``year``, to each earlier individual donor, ``k`` filers that were active the year before and are new to it.
+    """Suggest to each individual who gave before ``year`` the best ``k`` new filers among those of the year before.
 
     A donor is described by three anchors: its first, its latest and its most frequent filer. Each anchor ranks all
     filers by how many of its donors support them, and a last ranking by popularity fills up. A filer scores its best
@@ -69,24 +71,39 @@ def recommend_filers(contrib: DataFrame, year: int = 2014, k: int = 5) -> DataFr
             F.bool_or(F.col("year") == str(year - 1)).alias("recent"),
         )
     )
-    candidates = ties.groupBy("filerid").agg(F.count("*").alias("supporters"), F.bool_or("recent").alias("is_candidate"))
-    candidates = candidates.where("is_candidate")
-    anchors = F.array(F.min_by("filerid", "first_row"), F.max_by("filerid", "last_row"), leader("filerid", "records"))
+    filers = ties.groupBy("filerid").agg(F.count("*").alias("supporters"), F.bool_or("recent").alias("is_candidate"))
+    candidates = filers.where("is_candidate")
     marked = lookup(ties, candidates, ["filerid"], "left")
-    donors = checkpoint(
-        marked.groupBy(*DONOR).agg(F.array_distinct(anchors).alias("anchors"), F.count("is_candidate").alias("known"))
+    anchors = F.array(F.min_by("filerid", "first_row"), F.max_by("filerid", "last_row"), leader("filerid", "records"))
+    profiles = marked.groupBy(*DONOR).agg(
+        F.array_distinct(anchors).alias("anchors"), F.count("is_candidate").alias("known")
     )
+    donors, prolific = counted(checkpoint, profiles, F.col("known") > _RANKS_PER_PAGE)
 
-    supported = lookup(marked.where("is_candidate"), donors, DONOR).select(F.explode("anchors").alias("anchor"), "filerid")
-    by_anchor = supported.where("anchor <> filerid").groupBy("anchor", "filerid").agg(F.count("*").alias("supporters"))
-    # The ranking by popularity is that of the null anchor, and scores below every other.
-    entries = checkpoint(union_all([by_anchor, candidates.drop("is_candidate")]).withColumn("falling", -F.col("supporters")))
-    rankings = scan_groups(entries, ["anchor"], ["falling", "filerid"], rank=row_number(), evidence=group_sum(F.col("supporters")))
-    score = F.col("supporters") / (F.col("evidence") + _ANCHOR_PRIOR) - F.isnull("anchor").cast("int")
-
-    consulted = donors.select(*DONOR, "known", F.explode(F.array_append("anchors", F.lit(None).cast("string"))).alias("anchor"))
-    wanted = consulted.select(*DONOR, "anchor", F.explode(F.sequence(F.lit(1), F.col("known") + k)).alias("rank"))
-    offered = lookup(wanted, rankings.select("anchor", "rank", "filerid", score.alias("score")), ["anchor", "rank"])
+    rankings = _rankings(lookup(marked.where("is_candidate"), donors, DONOR), candidates)
+    offered = lookup(_entries_to_read(donors, k, spread_out=prolific > 0), rankings, ["anchor", "rank"])
     scored = union_all([offered, ties.select(*DONOR, "filerid", "records")]).groupBy(*DONOR, "filerid")
     new = scored.agg(F.max("score").alias("score"), F.count("records").alias("known")).where("known = 0")
     return top_k(new, DONOR, [F.desc("score"), "filerid"], k).select(*DONOR, "place", "filerid")
+
+
+def _rankings(anchored_ties: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``anchor``, ``rank``, ``filerid`` and ``score``. Popularity is the null anchor, and scores below all others."""
+    supported = anchored_ties.select(F.explode("anchors").alias("anchor"), "filerid").where("anchor <> filerid")
+    by_anchor = supported.groupBy("anchor", "filerid").agg(F.count("*").alias("supporters"))
+    supporters = F.col("supporters")
+    entries = checkpoint(union_all([by_anchor, candidates.drop("is_candidate")]).withColumn("falling", -supporters))
+    ranked = scan_groups(entries, ["anchor"], ["falling", "filerid"], rank=row_number(), evidence=group_sum(supporters))
+    score = supporters / (F.col("evidence") + _ANCHOR_PRIOR) - F.isnull("anchor").cast("int")
+    return ranked.select("anchor", "rank", "filerid", score.alias("score"))
+
+
+def _entries_to_read(donors: DataFrame, k: int, spread_out: bool) -> DataFrame:
+    """Each donor's ``anchor`` and ``rank`` pairs. They are listed in pages, which can be spread over tasks."""
+    anchor = F.explode(F.array_append("anchors", F.lit(None).cast("string")))
+    consulted = donors.select(*DONOR, (F.col("known") + k).alias("depth"), anchor.alias("anchor"))
+    pages = consulted.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_PAGE))))
+    if spread_out:
+        pages = pages.repartition(shuffle_partitions(donors.sparkSession), *DONOR, "anchor", "start")
+    ranks = F.sequence("start", F.least("depth", F.col("start") + (_RANKS_PER_PAGE - 1)))
+    return pages.select(*DONOR, "anchor", F.explode(ranks).alias("rank"))

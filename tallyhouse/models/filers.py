@@ -61,7 +61,7 @@ def _evidence(votes: DataFrame) -> DataFrame:
 
 
 def segment_filers(contrib: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
-    """Cluster filers with k-means by the shares of their itemised money that come from each section and from outside."""
+    """Cluster filers with k-means by the shares of their itemised money from each section and from outside."""
     sources = {f"share_{section.lower()}": F.col("section") == section for section in CASH_SECTIONS}
     sources["share_outside"] = out_of_state("state")
     shares = (
@@ -80,11 +80,15 @@ def forecast_fundraising(covers: DataFrame, contrib: DataFrame, year: int = 2014
     """Forecast the itemised cash of each full report of ``year`` from earlier years, beside its ``actual`` figure.
 
     Two things are estimated: whether a report itemises anything, and the logarithm of the amount if it does. Each is
-    what is usual for the period in years of that parity, plus the filer's own deviation shrunk toward none. The forecast
-    is the median of the resulting mixture, which is 0 for a report that is more likely empty than not.
+    what is usual for the period in years of that parity, plus the filer's own deviation shrunk toward none. The
+    forecast is the median of the resulting mixture, which is 0 for a report that is more likely empty than not.
     """
-    entries = union_all([contributions(contrib).select(*REPORT, "amount"), attributed(covers).select(*REPORT, "row_id")])
-    sums = entries.where(F.col("period").isin(*FULL_REPORT_PERIODS) & (F.col("year") <= str(year))).groupBy(*REPORT).agg(
+    entries = union_all(
+        [contributions(contrib).select(*REPORT, "amount"), attributed(covers).select(*REPORT, "row_id")]
+    )
+    sums = entries.where(
+        F.col("period").isin(*FULL_REPORT_PERIODS) & (F.col("year") <= str(year))
+    ).groupBy(*REPORT).agg(
         F.greatest(total("amount"), F.lit(0)).alias("actual"), F.count("row_id").alias("covers")
     )
     reports = checkpoint(sums.where("covers > 0").withColumn("parity", F.col("year").try_cast("int") % 2))

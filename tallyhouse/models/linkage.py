@@ -43,14 +43,18 @@ def rule_precisions(labelled: DataFrame) -> DataFrame:
     records = labelled.groupBy(*_FIELDS, "label").count().withColumn("node", F.struct("label", "count"))
     keyed = _keys(records, [*CANDIDATE_RULES, TYPO_RULE])
     people = keyed.groupBy("rule", "key", "node.label").agg(F.sum("node.count").cast("double").alias("size"))
-    groups = people.groupBy("rule", "key").agg(F.expr("sum(size) AS size"), F.expr("sum(size * (size - 1) / 2) AS same"))
+    groups = people.groupBy("rule", "key").agg(
+        F.expr("sum(size) AS size"), F.expr("sum(size * (size - 1) / 2) AS same")
+    )
     rules = groups.groupBy("rule").agg(F.expr("sum(size * (size - 1) / 2) AS pairs"), F.expr("sum(same) AS same"))
     return rules.select("rule", "pairs", F.try_divide("same", "pairs").alias("precision"))
 
 
 def trusted_rules(labelled: DataFrame, min_precision: float) -> list[str]:
     """The rules that the labels bear out, and the usual ones on which the labels say too little."""
-    judged = {row.rule: row.precision for row in rule_precisions(labelled).where(F.col("pairs") >= _MIN_PAIRS).collect()}
+    judged = {
+        row.rule: row.precision for row in rule_precisions(labelled).where(F.col("pairs") >= _MIN_PAIRS).collect()
+    }
     rules = [*CANDIDATE_RULES, TYPO_RULE]
     return [rule for rule in rules if (judged[rule] >= min_precision if rule in judged else rule in _USUAL_RULES)]
 

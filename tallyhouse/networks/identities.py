@@ -55,7 +55,7 @@ def linked_groups(keys: DataFrame) -> DataFrame:
 
 
 def spellings(rows: DataFrame, fields: list[str]) -> DataFrame:
-    """The distinct combinations of ``fields``, each with its smallest ``row_id`` as ``node`` and its number of ``rows``."""
+    """Each combination of ``fields``, with its smallest ``row_id`` as ``node`` and its number of ``rows``."""
     return checkpoint(rows.groupBy(*fields).agg(F.min("row_id").alias("node"), F.count("*").alias("rows")))
 
 

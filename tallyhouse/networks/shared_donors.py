@@ -19,7 +19,7 @@ from tallyhouse.views import DONOR, attributed, donations, last_covers
 
 
 def donor_ties(contrib: DataFrame, sections: Sequence[str] = CASH_SECTIONS, within: Sequence[str] = ()) -> DataFrame:
-    """One stored row per donor and filer that it gave to: ``filerid``, a numeric ``donor_id``, and its ``donor_filers``.
+    """A stored row per donor and filer it gave to: ``filerid``, a numeric ``donor_id``, and its ``donor_filers``.
 
     With ``within``, such as the year, a donor counts as a different one for each value of those columns.
     """
@@ -30,7 +30,7 @@ def donor_ties(contrib: DataFrame, sections: Sequence[str] = CASH_SECTIONS, with
 
 
 def major_parties(covers: DataFrame) -> DataFrame:
-    """The filers whose last cover states a major ``party``, with ``lean`` 0 for the first party and 1 for the second."""
+    """The filers whose last cover states a major ``party``, with ``lean`` 0 for the first and 1 for the second."""
     stated = last_covers(covers, ["filerid"], "party").where(F.col("party").isin(*MAJOR_PARTIES))
     return stated.withColumn("lean", (F.col("party") == MAJOR_PARTIES[1]).cast("double"))
 
@@ -62,13 +62,15 @@ def cogiving_sets(contrib: DataFrame, min_donors: int = 8) -> DataFrame:
 
 
 def partisan_lean(covers: DataFrame, contrib: DataFrame, rounds: int = 10) -> DataFrame:
-    """Place filers between the two major parties by averaging, in turn, over each donor's filers and each filer's donors.
+    """Place filers between the major parties by averaging in turn over each donor's filers and each filer's donors.
 
     Filers of a major party are anchored at 0 or 1, and the others start at 0.5.
     """
     ties = donor_ties(contrib)
     counts = ties.groupBy("filerid").agg(F.count("*").alias("donors"))
-    filers = checkpoint(counts.join(major_parties(covers), "filerid", "left").withColumn("anchored", F.isnotnull("lean")))
+    filers = checkpoint(
+        counts.join(major_parties(covers), "filerid", "left").withColumn("anchored", F.isnotnull("lean"))
+    )
 
     free_ties = lookup(ties, filers.where("NOT anchored"), ["filerid"])
     to_filers = stage(free_ties.selectExpr("donor_id AS src", "filerid AS dst", "1 / donors AS weight"))
@@ -78,7 +80,9 @@ def partisan_lean(covers: DataFrame, contrib: DataFrame, rounds: int = 10) -> Da
 
     start = filers.selectExpr("filerid AS node", "coalesce(lean, 0.5D) AS value")
     anchors = filers.where("anchored").selectExpr("filerid AS node", "lean AS value")
-    leans = iterate(start, lambda now: spread(to_filers, spread(to_donors, now), plus=anchors), rounds, checkpoint_every=2)
+    leans = iterate(
+        start, lambda now: spread(to_filers, spread(to_donors, now), plus=anchors), rounds, checkpoint_every=2
+    )
     final = leans.selectExpr("node AS filerid", "least(value, 1D) AS lean")
     return filers.select("filerid", "donors", "anchored").join(final, "filerid")
 
@@ -93,7 +97,9 @@ def filer_affinities(contrib: DataFrame, transfers: DataFrame) -> DataFrame:
     sized = lookup(shared, shared.groupBy("filerid").agg(F.count("*").alias("donors")), ["filerid"])
     homes = sized.groupBy("donor_id").agg(F.min_by("filerid", F.struct("donors", "filerid")).alias("dst"))
     by_donors = lookup(shared, homes, ["donor_id"]).selectExpr("filerid AS src", "dst").where("src <> dst")
-    return union_all([by_donors, transfers.selectExpr("giver AS src", "recipient AS dst")]).withColumn("weight", F.lit(1))
+    return union_all(
+        [by_donors, transfers.selectExpr("giver AS src", "recipient AS dst")]
+    ).withColumn("weight", F.lit(1))
 
 
 def filer_communities(covers: DataFrame, affinities: DataFrame) -> DataFrame:
@@ -105,7 +111,9 @@ def filer_communities(covers: DataFrame, affinities: DataFrame) -> DataFrame:
     found = find_communities(edges)
     labelled = lookup(lookup(edges, found.toDF("src", "of_src"), ["src"]), found.toDF("dst", "of_dst"), ["dst"])
     ends = labelled.selectExpr(
-        "stack(2, src, of_src, dst, of_dst) AS (filerid, community)", "weight", "if(of_src = of_dst, weight, 0) AS inside"
+        "stack(2, src, of_src, dst, of_dst) AS (filerid, community)",
+        "weight",
+        "if(of_src = of_dst, weight, 0) AS inside",
     )
     filers = checkpoint(
         union_all([ends, attributed(covers).select("filerid")]).groupBy("filerid").agg(

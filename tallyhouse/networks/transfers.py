@@ -20,7 +20,9 @@ from tallyhouse.views import attributed, contributions, in_sections
 
 def filer_names(covers: DataFrame) -> DataFrame:
     """Each ``name`` that exactly one filer has ever used, and that filer as ``named``. Shared names identify nobody."""
-    names = attributed(covers).where(has_text("filername")).select(folded("filername").alias("name"), "filerid").distinct()
+    names = attributed(covers).where(has_text("filername")).select(
+        folded("filername").alias("name"), "filerid"
+    ).distinct()
     users = names.groupBy("name").agg(F.min("filerid").alias("named"), F.count("*").alias("users"))
     return users.where("users = 1").drop("users")
 
@@ -37,7 +39,7 @@ def _with_other_filer(sums: DataFrame, covers: DataFrame) -> DataFrame:
 
 
 def committee_transfers(covers: DataFrame, contrib: DataFrame) -> DataFrame:
-    """What each filer received from each other filer per year, where that is positive. These are the network's edges."""
+    """The network's edges: what each filer received from each other filer per year, where that is positive."""
     # A giver can go by several names, so the sums per name are added up once the names are resolved.
     named = _with_other_filer(_received(contrib), covers).withColumnsRenamed({"named": "giver", "filerid": "recipient"})
     edges = named.groupBy("year", "giver", "recipient")
@@ -51,7 +53,9 @@ def reconcile_transfers(covers: DataFrame, contrib: DataFrame, expense: DataFram
     directed = claims.selectExpr(
         "*", "if(paid IS NULL, named, filerid) AS giver", "if(paid IS NULL, filerid, named) AS recipient"
     )
-    sides = directed.groupBy("year", "giver", "recipient").agg(*(total(side).alias(side) for side in ("paid", "received")))
+    sides = directed.groupBy("year", "giver", "recipient").agg(
+        *(total(side).alias(side) for side in ("paid", "received"))
+    )
     gap = add_as_zero("received", F.negative("paid"))
     status = (
         F.when(F.isnull("received"), "only_paid")
@@ -82,7 +86,9 @@ def transfer_paths(transfers: DataFrame) -> DataFrame:
 
 def circular_transfers(transfers: DataFrame) -> DataFrame:
     """The rings of filers among which money can travel in a circle within one year."""
-    edges = checkpoint(transfers.select(scoped("year", "giver").alias("src"), scoped("year", "recipient").alias("dst"), "amount"))
+    edges = checkpoint(
+        transfers.select(scoped("year", "giver").alias("src"), scoped("year", "recipient").alias("dst"), "amount")
+    )
     members = strong_components(edges)
     from_members = lookup(edges, members.toDF("src", "ring"), ["src"])
     inner = lookup(from_members, members.toDF("dst", "ring"), ["dst", "ring"])
@@ -102,13 +108,17 @@ def trace_outside_money(covers: DataFrame, contrib: DataFrame, rounds: int = 10)
     """
     committee = F.when(in_sections(COMMITTEE_SECTIONS), clean_name("contributor")).alias("name")
     rows = contributions(contrib).where("amount > 0")
-    sums = rows.groupBy("filerid", committee, out_of_state("state").alias("outside")).agg(total("amount").alias("amount"))
+    sums = rows.groupBy("filerid", committee, out_of_state("state").alias("outside")).agg(
+        total("amount").alias("amount")
+    )
     named = lookup(sums, filer_names(covers), ["name"], "left")
     sources = checkpoint(named.select("filerid", F.nullif("named", "filerid").alias("giver"), "outside", "amount"))
 
     outside = total_or_zero(F.when(F.isnull("giver") & F.col("outside"), F.col("amount")))
     filers = checkpoint(
-        sources.groupBy("filerid").agg(total("amount").alias("raised"), share(outside, total("amount")).alias("direct_share"))
+        sources.groupBy("filerid").agg(
+            total("amount").alias("raised"), share(outside, total("amount")).alias("direct_share")
+        )
     )
     received = lookup(sources.where(F.isnotnull("giver")), filers, ["filerid"])
     edges = stage(received.select("giver", "filerid", share("amount", "raised")).toDF("src", "dst", "weight"))

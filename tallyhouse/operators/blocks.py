@@ -62,7 +62,9 @@ def pass_smallest_labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
         above = _swept(len(ids), src, dst, src_above, dst_above)
         below = _swept(len(ids), dst, src, dst_below, src_below)
         nodes = np.union1d(src, dst)
-        yield pa.record_batch({"node": ids.take(nodes), "above": ids.take(above[nodes]), "below": ids.take(below[nodes])})
+        yield pa.record_batch(
+            {"node": ids.take(nodes), "above": ids.take(above[nodes]), "below": ids.take(below[nodes])}
+        )
 
 
 def _swept(size: int, tails: np.ndarray, heads: np.ndarray, at_tails: np.ndarray, at_heads: np.ndarray) -> np.ndarray:

@@ -15,8 +15,10 @@ from tallyhouse.scratch import counted, stage
 
 
 def find_communities(edges: DataFrame, levels: int = 2, sweeps: int = 2, resolution: float = 1.0) -> DataFrame:
-    """The ``community`` of each ``node`` on an edge, named after some node. A higher ``resolution`` gives smaller ones."""
-    both_ways = union_all([edges.select("src", "dst", "weight"), edges.selectExpr("dst AS src", "src AS dst", "weight")])
+    """The ``community`` of each ``node`` on an edge. A higher ``resolution`` gives smaller ones."""
+    both_ways = union_all(
+        [edges.select("src", "dst", "weight"), edges.selectExpr("dst AS src", "src AS dst", "weight")]
+    )
     graph = _merged(both_ways)
     volumes = _volumes(graph)
     price = resolution / (volumes.agg(F.sum("volume")).first()[0] or 1.0)
@@ -54,16 +56,23 @@ def _attached(graph: DataFrame, volumes: DataFrame, price: float) -> DataFrame:
     pairs = graph.where("src <> dst")
     for end in ("src", "dst"):
         pairs = lookup(pairs, volumes.toDF(end, f"{end}_volume"), [end])
-    gains = pairs.withColumn("gain", F.col("weight") - price * (F.col("src_volume").cast("double") * F.col("dst_volume")))
+    gains = pairs.withColumn(
+        "gain", F.col("weight") - price * (F.col("src_volume").cast("double") * F.col("dst_volume"))
+    )
     choices = gains.where("gain > 0").groupBy("src").agg(leader("dst", "gain").alias("dst"))
-    return stage(with_component(volumes, "node", connected_components(choices)).withColumnRenamed("component", "community"))
+    return stage(
+        with_component(volumes, "node", connected_components(choices)).withColumnRenamed("component", "community")
+    )
 
 
 def _swept(graph: DataFrame, members: DataFrame, price: float, turn: int) -> DataFrame:
     """Move nodes to their best communities. Half of them move per turn, so that neighbours do not just swap places."""
     neighbours = lookup(graph.where("src <> dst"), members.selectExpr("node AS dst", "community AS option"), ["dst"])
     options = union_all(
-        [neighbours.selectExpr("src AS node", "option", "weight"), members.selectExpr("node", "community AS option", "0 AS weight")]
+        [
+            neighbours.selectExpr("src AS node", "option", "weight"),
+            members.selectExpr("node", "community AS option", "0 AS weight"),
+        ]
     )
     ties = options.groupBy("node", "option").agg(F.sum("weight").alias("weight"))
     sizes = members.groupBy(F.col("community").alias("option")).agg(F.sum("volume").alias("size"))

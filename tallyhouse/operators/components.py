@@ -1,6 +1,6 @@
 """Connected and strongly connected components of graphs of any size, with chains of any length.
 
-Edges are rows of non-null ``src`` and ``dst``, of one type that has an order. A component is named by its smallest node.
+Edges are rows of non-null ``src`` and ``dst``, of one ordered type. A component is named by its smallest node.
 """
 
 from __future__ import annotations
@@ -47,12 +47,16 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return lookup(links, _smallest_parents(links), ["node"]).select(moved.alias("node"), F.col("smallest").alias("parent"))
+    return lookup(links, _smallest_parents(links), ["node"]).select(
+        moved.alias("node"), F.col("smallest").alias("parent")
+    )
 
 
 def _all_stars(links: DataFrame) -> bool:
     ends = links.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "id"))
-    roles = ends.groupBy("id").agg(F.count_if(F.col("is_parent") == 0).alias("parents"), F.max("is_parent").alias("is_parent"))
+    roles = ends.groupBy("id").agg(
+        F.count_if(F.col("is_parent") == 0).alias("parents"), F.max("is_parent").alias("is_parent")
+    )
     return roles.where("parents + is_parent > 1").isEmpty()
 
 
@@ -79,7 +83,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 
 def _self_labelled(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("src", "dst", *(f"{end} AS {end}_{side}" for end in ("src", "dst") for side in ("above", "below")))
+    return edges.selectExpr(
+        "src", "dst", *(f"{end} AS {end}_{side}" for end in ("src", "dst") for side in ("above", "below"))
+    )
 
 
 def _relabelled(labelled: DataFrame) -> DataFrame:

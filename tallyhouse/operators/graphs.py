@@ -26,16 +26,18 @@ def spread(edges: DataFrame, values: DataFrame, plus: DataFrame | None = None) -
 
 
 def iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], rounds: int, checkpoint_every: int = _ROUNDS_PER_CHECKPOINT
+    state: DataFrame, step: Callable[
+        [DataFrame], DataFrame
+    ], rounds: int, checkpoint_every: int = _ROUNDS_PER_CHECKPOINT
 ) -> DataFrame:
-    """Apply ``step`` so many times, cutting the lineage on the way so that a lost executor costs a few rounds at most."""
+    """Apply ``step`` so many times, cutting the lineage so that a lost executor costs a few rounds at most."""
     for done in range(rounds):
         state = step(checkpoint(state) if done and done % checkpoint_every == 0 else state)
     return state
 
 
 def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node`` on an edge, and its numbers of ``incoming`` and ``outgoing`` edges.
+    """The weighted PageRank ``score`` of each ``node``, and its numbers of ``incoming`` and ``outgoing`` edges.
 
     The share that every node gets alike, from restarts and from nodes without outgoing edges, is carried by one extra
     node whose id is null. A round is then a plain :func:`spread`, with no total to fetch in between.
@@ -79,7 +81,10 @@ def shortest_paths_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     A breadth-first search against the edges. While the frontier is small it is broadcast, and the edges stay in place.
     """
     no_node = F.lit(None).cast(targets.schema["target"].dataType)
-    start = targets.select(F.col("target").alias("node"), F.struct(F.lit(0).alias("hops"), no_node.alias("next_node"), "target").alias("way"))
+    start = targets.select(
+        F.col("target").alias("node"),
+        F.struct(F.lit(0).alias("hops"), no_node.alias("next_node"), "target").alias("way"),
+    )
     reached, newly_reached = counted(checkpoint, start)
     for hops in itertools.count(1):
         if not newly_reached:

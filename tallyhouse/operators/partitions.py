@@ -12,16 +12,20 @@ from tallyhouse.operators.relational import collect_bounded
 # Partitions follow the calendar, so their number does not grow with the volume of data.
 MAX_PARTITIONS = 100_000
 
+_SEPARATOR, _NULL = "\0", "\1"
+
 
 def partition_values(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, ...]]:
     """The distinct combinations of the partition columns in ``rows``."""
     return [tuple(row) for row in collect_bounded(rows.select(*columns).distinct(), MAX_PARTITIONS, "partitions")]
 
 
-def in_partitions(columns: Sequence[str], partitions: Collection[tuple[str, ...]]) -> Column:
-    """A filter for the given partitions that prunes folders and Parquet row groups. Null values match nothing."""
-    named = [values for values in partitions if None not in values]
-    matches = F.concat_ws("\0", *columns).isin(["\0".join(values) for values in named])
+def in_partitions(columns: Sequence[str], partitions: Collection[tuple[str | None, ...]]) -> Column:
+    """A filter for the given partitions. It also restricts each column alone, which lets Parquet skip row groups."""
+    joined = F.array_join(F.array(*columns), _SEPARATOR, _NULL)
+    matches = joined.isin([_SEPARATOR.join(_NULL if value is None else value for value in one) for one in partitions])
     for index, column in enumerate(columns):
-        matches &= F.col(column).isin(sorted({values[index] for values in named}))
+        values = {partition[index] for partition in partitions}
+        listed = F.col(column).isin(sorted(values - {None}))
+        matches &= listed | F.isnull(column) if None in values else listed
     return matches

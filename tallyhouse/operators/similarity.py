@@ -29,7 +29,9 @@ _MAX_SLACK_FOR_WIDE = 12
 
 def _ceil_times(ratio: Fraction, size: Column) -> Column:
     """``ratio * size`` rounded up, in integers, so that a pair exactly at a threshold is never lost to rounding."""
-    return F.call_function("div", size.cast("bigint") * ratio.numerator + (ratio.denominator - 1), F.lit(ratio.denominator))
+    return F.call_function(
+        "div", size.cast("bigint") * ratio.numerator + (ratio.denominator - 1), F.lit(ratio.denominator)
+    )
 
 
 def _reaches(threshold: Fraction, shared: Column) -> Column:
@@ -102,8 +104,8 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0
 def similar_rows(rows: DataFrame, min_jaccard: float) -> DataFrame:
     """Every pair of rows whose arrays have a Jaccard index of at least ``min_jaccard``, which must be positive.
 
-    ``rows`` has a unique ``name`` and an array of distinct ``items``. Returns ``name_a``, ``name_b`` and ``similarity``,
-    with the names in ascending order. Sets meet only on a combination of their first three shared items, which keeps
+    ``rows`` has a unique ``name`` and an array of distinct ``items``. Returns ``name_a``, the greater ``name_b`` and
+    their ``similarity``. Sets meet only on a combination of their first three shared items, which keeps
     the join selective even where items come from a small alphabet, as the trigrams of names do.
     """
     threshold = Fraction(str(min_jaccard))
@@ -113,7 +115,9 @@ def similar_rows(rows: DataFrame, min_jaccard: float) -> DataFrame:
     gathered = weighed.repartition(shuffle_partitions(rows.sparkSession), "name").groupBy("name")
     # The checkpoint fixes the generated ids.
     sets = checkpoint(
-        gathered.agg(rarest_first.alias("items")).withColumns({"set": F.monotonically_increasing_id(), "size": F.size("items")})
+        gathered.agg(rarest_first.alias("items")).withColumns(
+            {"set": F.monotonically_increasing_id(), "size": F.size("items")}
+        )
     )
 
     size, as_smaller = F.col("size"), 2 * threshold / (1 + threshold)
@@ -128,7 +132,9 @@ def similar_rows(rows: DataFrame, min_jaccard: float) -> DataFrame:
     smaller = _signatures(sets, width(size), size - _ceil_times(as_smaller, size))
     larger = _signatures(sets, partner_widths, size - smallest_partner)
     still_possible = F.expr("least(size_a - skipped_a, size_b - skipped_b)")
-    pairs = _meet(smaller, larger, threshold).where(_reaches(threshold, still_possible)).select("set_a", "set_b").distinct()
+    pairs = _meet(smaller, larger, threshold).where(
+        _reaches(threshold, still_possible)
+    ).select("set_a", "set_b").distinct()
 
     for side in ("a", "b"):
         pairs = lookup(pairs, _side(sets, side), [f"set_{side}"])
@@ -141,8 +147,10 @@ def similar_rows(rows: DataFrame, min_jaccard: float) -> DataFrame:
 
 
 def _signatures(sets: DataFrame, width: Column, slack: Column) -> DataFrame:
-    """A ``signature`` for every way of picking ``width`` items in order while ``skipped`` ones stay within ``slack``."""
-    picks = sets.withColumn("width", width).withColumns({"slack": slack.cast("int"), "skipped": F.lit(0), "signature": F.lit(0)})
+    """A ``signature`` for each way to pick ``width`` items in order while ``skipped`` ones stay within ``slack``."""
+    picks = sets.withColumn("width", width).withColumns(
+        {"slack": slack.cast("int"), "skipped": F.lit(0), "signature": F.lit(0)}
+    )
     for picked in range(_WIDE_SIGNATURE):
         wanted = F.col("width") > picked
         skips = F.sequence("skipped", F.when(wanted, F.col("slack")).otherwise(F.col("skipped")))

@@ -21,6 +21,7 @@ from tallyhouse.sources.csv_tables import write_csv
 from tallyhouse.sources.quarantine import quarantine
 from tallyhouse.sources.summaries import MATRIX_KEY
 
+SUMMARY_NAME = "annual_summary"
 PROFILE_YEAR = "2014"
 
 # The measures of the annual summary, in the order of its columns.
@@ -51,11 +52,6 @@ PROFILE_FIELDS = {
 }
 
 
-def summary_folder(out_dir: str) -> str:
-    """Where the annual summary lies."""
-    return f"{out_dir}/annual_summary"
-
-
 def totals_row(matrix: Column | str) -> Column:
     """The first row whose label contains ``Totals``; null without one."""
     return first_where(F.map_entries(matrix), lambda row: row["key"].contains("Totals"))["value"]
@@ -81,7 +77,9 @@ def flatten_matrices(matrices: DataFrame, regular_cycles: Sequence[str]) -> Data
     chosen = matrices.withColumns(
         {"totals": totals_row("matrix"), "most_recent_cycle": most_recent_cycle("matrix", regular_cycles)}
     )
-    reason = F.when(F.isnull("matrix"), "bad_json").when(totals.isNull(), "no_totals_row").when(cycle.isNull(), "no_cycle")
+    reason = F.when(F.isnull("matrix"), "bad_json").when(totals.isNull(), "no_totals_row").when(
+        cycle.isNull(), "no_cycle"
+    )
 
     def measure(heading: Column) -> Column:
         return F.struct(
@@ -98,7 +96,9 @@ def flatten_matrices(matrices: DataFrame, regular_cycles: Sequence[str]) -> Data
 
 def total_or_latest(matrices: DataFrame, regular_cycles: Sequence[str]) -> DataFrame:
     """One row per matrix and heading, whatever headings it has. A value that is no number is kept as a ``note``."""
-    values = flatten_matrices(matrices, regular_cycles).select(*MATRIX_KEY, "most_recent_cycle", F.inline_outer("measures"))
+    values = flatten_matrices(matrices, regular_cycles).select(
+        *MATRIX_KEY, "most_recent_cycle", F.inline_outer("measures")
+    )
     parsed = values.where(F.col("heading").isNotNull()).withColumn("amount", parse_money(F.col("value")))
     note = F.when(F.col("amount").isNull(), F.col("value"))
     return parsed.select(*MATRIX_KEY, "heading", "measure", "most_recent_cycle", "origin", "amount", note.alias("note"))
@@ -148,7 +148,7 @@ def write_annual_summary(
 
     def write() -> DataFrame:
         summary = checkpoint(figures.join(profiles, "filer_id", "left").select(*figures.columns, *PROFILE_FIELDS))
-        write_csv(summary, summary_folder(out_dir), ["year"])
+        write_csv(summary, out_dir, SUMMARY_NAME, ["year"])
         return summary
 
     spark = documents.sparkSession

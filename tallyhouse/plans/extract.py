@@ -22,7 +22,7 @@ def extract_filings(delivery: Delivery, out_dir: str) -> DataFrame:
     spark, folder = delivery.files.sparkSession, f"{out_dir}/fragments"
     run_together(
         spark,
-        lambda: write_documents(to_fragments(delivery.filings()), folder, FRAGMENT_FOLDERS),
+        lambda: write_documents(to_fragments(delivery), folder, FRAGMENT_FOLDERS),
         lambda: quarantine(delivery.rejected(), out_dir, "export_files"),
     )
     return read_documents(spark, folder, FRAGMENT_FOLDERS)

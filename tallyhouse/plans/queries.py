@@ -27,7 +27,7 @@ from tallyhouse.sources.code_lists import regular_cycles
 from tallyhouse.sources.csv_tables import read_written_period_csv
 from tallyhouse.sources.exports import cover_filer_ids, parse_exports
 from tallyhouse.sources.files import file_sizes
-from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, fragment_records
+from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, fragment_totals
 from tallyhouse.sources.tables import Filings, read_filings, read_for_parsing, read_table
 
 FIRST_CONSOLIDATION = datetime(2015, 7, 1, tzinfo=timezone.utc)
@@ -67,9 +67,7 @@ def plan_summary_downloads(spark: SparkSession, data_dir: str, out_dir: str | No
 def extract_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the raw exports as JSON fragments. Returns the records and money in each, as read back."""
     delivery = parse_exports(read_for_parsing(spark, data_dir, "export_files"))
-    stored = extract.extract_filings(delivery, out_dir or new_folder(spark, "extract"))
-    amounts = _amounts({kind: fragment_records(stored, kind) for kind in FILING_TYPES})
-    return amounts.groupBy("filing_type", *REPORT).agg(F.count("*").alias("records"), total("amount").alias("amount"))
+    return fragment_totals(extract.extract_filings(delivery, out_dir or new_folder(spark, "extract")))
 
 
 def extract_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,7 +87,7 @@ def consolidate_filings(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def resume_consolidation(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_CONSOLIDATION) -> DataFrame:
-    """What each output holds after a consolidation at ``first_run``, after a later ordinary one, and after a forced one.
+    """What each output holds after a consolidation at ``first_run``, a later ordinary one, and a forced one.
 
     The difference between the last two is what late fragments add to finished periods.
     """
@@ -150,7 +148,7 @@ def load_summary_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the annual CSV and replace the warehouse table from it. Returns the table's contents."""
     out_dir = out_dir or new_folder(spark, "warehouse")
     annual_summary(spark, data_dir, out_dir)
-    return warehouse.load_summary_table(spark, annual.summary_folder(out_dir), out_dir)
+    return warehouse.load_summary_table(spark, f"{out_dir}/{annual.SUMMARY_NAME}", out_dir)
 
 
 def ending_cash_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,12 +16,19 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import storage
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
 
 
+@functools.lru_cache(maxsize=8)
+def _staging_folder(spark: SparkSession, parent: str) -> str:
+    return storage.new_temporary_folder(spark, parent)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -48,13 +55,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in shared storage.
+    """Compute ``rows`` once into a Parquet table in shared storage, which lasts as long as the application.
 
     Unlike a checkpoint, the table can be read column by column and has a true size. Loops that join their state with
     itself need the latter, because a checkpoint inherits a size estimate that would be squared on every pass.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = f"{_staging_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

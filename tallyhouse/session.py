@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
 # Results do not depend on any of these. They make the jobs faster, and keep streaming state off the executors' heaps.
 SESSION_DEFAULTS = {
+    "spark.app.name": "tallyhouse",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,9 +33,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For sessions on one machine. Without Hadoop's native library, every local file costs a process to set its permissions,
-# so these do without checksum files and without the renames that resolve links.
-LOCAL_DISK_SETTINGS = {
+# For sessions on one machine. Small shuffles are still spread over all cores. Without Hadoop's native library every
+# local file costs a process to set its permissions, so checksum files and renames that resolve links are avoided.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -41,8 +46,12 @@ LOCAL_DISK_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the library's defaults; ``settings`` override them."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    """Start or join a session with the library's defaults. ``spark-submit`` and then ``settings`` override them."""
+    # Under spark-submit the JVM is already running, and holds the settings of the command line.
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        SparkContext._ensure_initialized()
+    chosen = {**SESSION_DEFAULTS, **dict(SparkConf().getAll()), **(settings or {})}
+    builder = SparkSession.builder.config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

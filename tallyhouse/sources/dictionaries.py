@@ -37,7 +37,9 @@ def dictionary_fields(files: DataFrame) -> DataFrame:
     )
     titled = tables.withColumn("title", F.regexp_extract("table", _TABLE, 1))
     field_lines = F.regexp_extract_all(F.regexp_extract("table", _TABLE, 2), F.lit(r"[^\n]+"), 0)
-    lines = titled.select(*DICTIONARY_KEY, "table_index", "title", F.posexplode(field_lines).alias("field_index", "line"))
+    lines = titled.select(
+        *DICTIONARY_KEY, "table_index", "title", F.posexplode(field_lines).alias("field_index", "line")
+    )
 
     name, sql_type = (non_empty(F.regexp_extract("line", _FIELD, group)) for group in (1, 2))
     dtypes = F.create_map(*(F.lit(word) for pair in DTYPES.items() for word in pair))

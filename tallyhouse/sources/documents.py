@@ -48,7 +48,7 @@ def read_documents(spark: SparkSession, folder: str, partition_by: Sequence[str]
 
 
 def read_json_files(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> DataFrame:
-    """The JSON documents below ``folder`` as ``file_path`` and ``body``, whether they are packed or lie one to a file."""
+    """The JSON documents below ``folder`` as ``file_path`` and ``body``, whether packed or one to a file."""
     if not _is_packed(spark, folder, partition_by):
         return read_files(spark, folder, "*.json")
     steps = [F.replace(step, F.lit("/"), F.lit("%2F")) for step in (*partition_by, "name")]

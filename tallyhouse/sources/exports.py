@@ -6,6 +6,7 @@ rejected whole: half of a damaged file would yield totals that look right and ar
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,21 +56,29 @@ class Delivery:
         """``file_path``, ``reason`` and ``body`` of each file that is not loaded."""
         return self.files.where(F.col("reason").isNotNull()).select("file_path", "reason", "body")
 
+    def values(self) -> DataFrame:
+        """The records of all types, adding their ``fields`` as an array of text in which null tokens are null."""
+        nulls = [spelling for token in self.export_format.null_tokens for spelling in (token, f'"{token}"')]
+        fields = F.transform(csv.fields("record"), lambda field: F.when(~field.isin(nulls), csv.unquote(field)))
+        return self.records.withColumn("fields", fields)
+
     def table(self, kind: str) -> DataFrame:
         """The typed records of one filing type, each with the file and position that it came from."""
-        nulls = [spelling for token in self.export_format.null_tokens for spelling in (token, f'"{token}"')]
-        values = F.transform(csv.fields("record"), lambda field: F.when(~field.isin(nulls), csv.unquote(field)))
-        typed = (
-            f"try_cast(get(fields, {position}) AS {data_type.simpleString()}) AS {name}"
-            for position, (name, data_type) in enumerate(field_types(kind).items())
-        )
-        return self.only(kind).records.withColumn("fields", values).selectExpr("file_path", "record_no", *PERIOD, *typed)
+        return self.only(kind).values().selectExpr("file_path", "record_no", *PERIOD, *typed_fields(kind))
 
     def filings(self) -> Filings:
         """The typed records of all five types, without those that name no filer."""
         return {kind: self.table(kind).where(F.col("filerid").isNotNull()) for kind in FILING_TYPES}
 
 
+def typed_fields(kind: str, rename: Callable[[str], str] = str) -> list[str]:
+    """SQL expressions that take the fields of one filing type from the array ``fields``; those it lacks are null."""
+    return [
+        f"try_cast(get(fields, {position}) AS {data_type.simpleString()}) AS {rename(name)}"
+        for position, (name, data_type) in enumerate(field_types(kind).items())
+    ]
+
+
 def with_export_keys(files: DataFrame) -> DataFrame:
     """Add ``filing_type``, ``year`` and ``period`` from each file's path."""
     return files.select("*", paths.filing_type("file_path").alias("filing_type"), *paths.period_of("file_path"))
@@ -94,7 +103,11 @@ def rejection_reason(export_format: ExportFormat) -> Column:
 
 
 def parse_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> Delivery:
-    """Judge and split a table of files. Each file is handled where it is read, so nothing is shuffled."""
+    """Judge and split a table of files. Each file is handled where it is read, so nothing is shuffled.
+
+    A row cannot hold more than about as much text as one ordinary input split. Files that are larger stay in their
+    folder, from which :class:`tallyhouse.sources.landing.LandingFolder` shares each among many tasks.
+    """
     judged = with_export_keys(files.select("file_path", "body")).withColumn("reason", rejection_reason(export_format))
     return Delivery(judged, accepted_records(judged, export_format, F.lit(0)), export_format)
 

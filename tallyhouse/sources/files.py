@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import paths
 from tallyhouse.schemas import FILES, FILING_TYPES
 from tallyhouse.sources import storage
-from tallyhouse.sources.tables import empty_table
+from tallyhouse.sources.tables import ANY_FILE_AGE, empty_table
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -42,7 +42,8 @@ def read_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
 def watch_files(spark: SparkSession, folder: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
     """The stream of the files that :func:`read_files` would find, each delivered once as it lands."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return _as_files(reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch).load(folder), folder)
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
+    return _as_files(reader.load(folder), folder)
 
 
 def file_sizes(files: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import paths
 from tallyhouse.functions.json import json_records
+from tallyhouse.functions.money import add_known, total
 from tallyhouse.operators.ordered import row_number, scan_groups
-from tallyhouse.operators.relational import union_all
-from tallyhouse.schemas import FILING_FIELDS, FILING_TYPES, MONEY_FIELDS, PERIOD, REPORT, field_types
+from tallyhouse.schemas import FILING_FIELDS, FILING_TYPES, MONEY, MONEY_FIELDS, PERIOD, REPORT, field_types
 from tallyhouse.scratch import stage
-from tallyhouse.sources.tables import Filings
+from tallyhouse.sources.exports import FILE_COLUMNS, Delivery, typed_fields
 
 # The three folders of a fragment's path.
 FRAGMENT_FOLDERS = ("filing_type", *PERIOD)
@@ -41,7 +41,9 @@ def fragment_records(fragments: DataFrame, kind: str) -> DataFrame:
     Fields are bound by name. Missing ones and money that is no number are null; unknown ones are ignored.
     """
     # Money is read as a variant, which keeps all its digits; reading it as text would take it through a double.
-    members = (f"{name.upper()}: {'variant' if name in MONEY_FIELDS[kind] else 'string'}" for name in FILING_FIELDS[kind])
+    members = (
+        f"{name.upper()}: {'variant' if name in MONEY_FIELDS[kind] else 'string'}" for name in FILING_FIELDS[kind]
+    )
     records = json_records("body", f"struct<{', '.join(members)}>")
     rows = fragments.where(F.col("filing_type") == kind).select(*PERIOD, F.inline(records))
     typed = (
@@ -51,12 +53,19 @@ def fragment_records(fragments: DataFrame, kind: str) -> DataFrame:
     return rows.selectExpr(*PERIOD, *typed)
 
 
-def to_fragments(filings: Filings, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
+def to_fragments(delivery: Delivery, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
     """Gather delivered records into documents, ordered by ``file_path`` and ``record_no``, null fields included.
 
     A filer with more than ``records_per_part`` records continues in further parts, so no task holds all of them.
     """
-    texts = stage(union_all(_as_json(kind, table) for kind, table in filings.items()))
+    objects = {kind: f"struct({', '.join(typed_fields(kind, str.upper))})" for kind in FILING_TYPES}
+    cases = " ".join(
+        f"WHEN '{kind}' THEN to_json({one}, map('ignoreNullFields', 'false'))" for kind, one in objects.items()
+    )
+    rendered = delivery.values().selectExpr(
+        *FILE_COLUMNS, "record_no", "fields[0] AS filerid", f"CASE filing_type {cases} END AS json"
+    )
+    texts = stage(rendered).where(F.col("filerid").isNotNull())
     key = ["filing_type", *REPORT]
     numbered = scan_groups(texts, key, ["file_path", "record_no"], position=row_number())
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
@@ -65,7 +74,10 @@ def to_fragments(filings: Filings, records_per_part: int = RECORDS_PER_PART) ->
     return documents.withColumnRenamed("filerid", "name")
 
 
-def _as_json(kind: str, table: DataFrame) -> DataFrame:
-    fields = F.struct(*(F.col(name).alias(name.upper()) for name in FILING_FIELDS[kind]))
-    text = F.to_json(fields, {"ignoreNullFields": "false"})
-    return table.select(F.lit(kind).alias("filing_type"), *REPORT, "file_path", "record_no", text.alias("json"))
+def fragment_totals(documents: DataFrame) -> DataFrame:
+    """The ``records`` and the ``amount`` of money in the documents of :func:`to_fragments`, parts together."""
+    money = [name.upper() for names in MONEY_FIELDS.values() for name in names]
+    members = ", ".join(f"{name}: {MONEY.simpleString()}" for name in money)
+    key = [*FRAGMENT_FOLDERS, F.col("name").alias("filerid")]
+    records = documents.select(*FRAGMENT_FOLDERS, "name", F.inline(json_records("body", f"struct<{members}>")))
+    return records.groupBy(*key).agg(F.count("*").alias("records"), total(add_known(*money)).alias("amount"))

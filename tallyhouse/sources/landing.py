@@ -42,7 +42,9 @@ class LandingFolder:
         parts = [exports.parse_exports(small, export_format)]
         if any_large:
             parts.append(_parse_segments(self._segments(F.lit(True)), export_format))
-        return Delivery(union_all(part.files for part in parts), union_all(part.records for part in parts), export_format)
+        return Delivery(
+            union_all(part.files for part in parts), union_all(part.records for part in parts), export_format
+        )
 
     def filer_ids(self) -> DataFrame:
         """Each distinct ``filer_id`` in the main cover files."""
@@ -66,7 +68,10 @@ class LandingFolder:
         grouped = numbered.groupBy(*_FILE, "block", F.expr(f"line div {self.lines_per_chunk} AS chunk"))
         chunks = stage(
             grouped.agg(_joined("line")).withColumns(
-                {"opens": ~csv.quotes_close(F.col("body")), "stays_open": ~csv.quotes_close(F.concat(F.lit('"'), "body"))}
+                {
+                    "opens": ~csv.quotes_close(F.col("body")),
+                    "stays_open": ~csv.quotes_close(F.concat(F.lit('"'), "body")),
+                }
             )
         )
         placed = chunks.join(_segment_numbers(chunks.drop("body")), [*_FILE, *_CHUNK_ORDER])
@@ -89,8 +94,12 @@ def _segment_numbers(chunks: DataFrame) -> DataFrame:
 
 def _parse_segments(segments: DataFrame, export_format: ExportFormat) -> Delivery:
     counted = stage(exports.with_export_keys(segments).withColumn("records", F.size(csv.records("body"))))
-    offsets = scan_groups(counted.select(*_FILE, "segment", "records"), _FILE, ["segment"], reached=running_sum(F.col("records")))
-    placed = counted.join(offsets.selectExpr(*_FILE, "segment", "reached - records AS records_before"), [*_FILE, "segment"])
+    offsets = scan_groups(
+        counted.select(*_FILE, "segment", "records"), _FILE, ["segment"], reached=running_sum(F.col("records"))
+    )
+    placed = counted.join(
+        offsets.selectExpr(*_FILE, "segment", "reached - records AS records_before"), [*_FILE, "segment"]
+    )
 
     reason = F.when(F.col("records_before") == 0, exports.rejection_reason(export_format)).otherwise(
         exports.rejection_reason(replace(export_format, skip_first_record=False))

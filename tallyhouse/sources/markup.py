@@ -36,8 +36,8 @@ _IMPLIED_ENDS = {
 # A cell directly inside a row, or a row inside a table, has nothing to end.
 _PROPER_PARENTS = {"td": "tr", "th": "tr", "tr": "table"}
 
-# A comment, script, style sheet, declaration or tag, and the text after it. The standard library's parser gives the same
-# events but takes several times as long, and this is the costliest step in processing pages.
+# A comment, script, style sheet, declaration or tag, and the text after it. The standard library's parser gives the
+# same events but takes several times as long, and this is the costliest step in processing pages.
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | (?i:script\b.*?(?:</script\s*>|\Z) | style\b.*?(?:</style\s*>|\Z))
            | (/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>? | [!?/][^>]*+>? )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +49,12 @@ def touch(spark: SparkSession, folder: str, relative_paths: list[str]) -> None:
     file_system, hadoop_path = _resolve(spark, folder)
     for path in relative_paths:
         file_system.createNewFile(hadoop_path.suffix(f"/{path}"))
+
+
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name in ``parent``. That folder, and nothing else, is removed when the JVM ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return folder

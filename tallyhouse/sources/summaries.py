@@ -95,7 +95,9 @@ def _first_uses(names: Column) -> Column:
     def locate(all_names: Column) -> Column:
         return F.transform(
             F.filter(F.array_distinct(all_names), lambda name: name != ""),
-            lambda name: F.struct(name.alias("name"), (F.array_position(all_names, name) - 1).cast("int").alias("index")),
+            lambda name: F.struct(
+                name.alias("name"), (F.array_position(all_names, name) - 1).cast("int").alias("index")
+            ),
         )
 
     return with_value(names, locate)

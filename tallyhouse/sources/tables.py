@@ -14,6 +14,9 @@ from tallyhouse.sources import storage
 # The tables of several filing types, by the name of the type.
 Filings = Mapping[str, DataFrame]
 
+# Left alone, a stream would ignore a file whose modification time lies a week behind the newest that it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an archive keeps a table; it may be one file or a folder of files."""
@@ -43,6 +46,14 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return documents
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A table of the archive as a stream: the files that it has now, and those that are added to its folder later."""
+    folder, _, table = table_path(data_dir, name).rpartition("/")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    # A stream refuses the path of a single file, but takes a pattern that matches one.
+    return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{storage.literal_pattern(folder)}/{{{table}}}")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -66,7 +66,9 @@ def weekly_fundraising(contrib: DataFrame, folder: str) -> RunningAggregate:
 def threshold_crossings(giving: DataFrame) -> DataFrame:
     """For each donor whose running sum within a report ever passes the threshold, the first row at which it does."""
     amount = F.col("amount")
-    sums = scan_groups(giving, _DONOR_IN_REPORT, ["landed_at", "row_id"], then=running_sum(amount), now=group_sum(amount))
+    sums = scan_groups(
+        giving, _DONOR_IN_REPORT, ["landed_at", "row_id"], then=running_sum(amount), now=group_sum(amount)
+    )
     above = sums.where(F.col("then") > DISCLOSURE_THRESHOLD).groupBy(*_DONOR_IN_REPORT)
     return above.agg(F.min(F.struct("landed_at", "row_id", "then", "now")).alias("first")).select(
         *_DONOR_IN_REPORT,

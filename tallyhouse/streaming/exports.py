@@ -43,25 +43,29 @@ class ExportIngest(StreamJob):
         reason = F.col("reason")
         status = F.when(reason.isNull(), "loaded").when(reason == "unknown_type", "skipped").otherwise("rejected")
         verdicts = delivery.files.withColumns({"status": status, "body": F.when(reason.isNotNull(), F.col("body"))})
-        additions = [(self.verdicts, verdicts), *((self.tables[kind], rows) for kind, rows in delivery.filings().items())]
+        additions = [
+            (self.verdicts, verdicts), *((self.tables[kind], rows) for kind, rows in delivery.filings().items())
+        ]
         run_together(self.spark, *(functools.partial(table.append, rows, batch_id) for table, rows in additions))
 
-    def quarantined(self) -> DataFrame:
-        """``file_path``, ``reason`` and ``body`` of each file that was not loaded."""
-        return self.verdicts.read().where("status <> 'loaded'").drop("status")
-
     def summary(self) -> DataFrame:
         """Each file's ``status``, and the ``records`` and the ``amount`` that the tables hold of it."""
-        rows = union_all(table.read().select("file_path", row_amount(kind).alias("amount")) for kind, table in self.tables.items())
+        rows = union_all(
+            table.read().select("file_path", row_amount(kind).alias("amount")) for kind, table in self.tables.items()
+        )
         loaded = rows.groupBy("file_path").agg(F.count("*").alias("records"), total("amount").alias("amount"))
-        return self.verdicts.read().select("file_path", "status").join(loaded, "file_path", "left").fillna({"records": 0})
+        return self.verdicts.read().select("file_path", "status").join(
+            loaded, "file_path", "left"
+        ).fillna({"records": 0})
 
 
 def folder_readiness(arrivals: DataFrame) -> DataFrame:
-    """For each export folder, what it lacks, when it first had every required type, and how many such files came later."""
+    """What each export folder lacks, when it first had every required type, and how many such files came later."""
     filing_type, landed_at = F.col("filing_type"), F.col("landed_at")
     first_arrivals = (F.min(F.when(filing_type == kind, landed_at)) for kind in REQUIRED_TYPES)
-    folders = arrivals.groupBy(*_EXPORT_FOLDER).agg(*row_counts(REQUIRED_TYPES), F.greatest(*first_arrivals).alias("latest"))
+    folders = arrivals.groupBy(*_EXPORT_FOLDER).agg(
+        *row_counts(REQUIRED_TYPES), F.greatest(*first_arrivals).alias("latest")
+    )
     readiness = folders.select(
         *_EXPORT_FOLDER,
         F.array_join(lacking_types(), ",").alias("missing_types"),

@@ -5,26 +5,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.partitions import in_partitions, partition_values
 from tallyhouse.operators.relational import lookup, union_all
-from tallyhouse.schemas import PERIOD, TABLE_SCHEMAS
+from tallyhouse.schemas import PERIOD
 from tallyhouse.scratch import checkpoint
-from tallyhouse.sources import storage
-from tallyhouse.sources.tables import table_path
 from tallyhouse.sources.versioned import AppendTable, KeyedTable
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A table of the archive as a stream: the files that it has now, and those that are added to its folder later."""
-    folder, _, table = table_path(data_dir, name).rpartition("/")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{storage.literal_pattern(folder)}/{{{table}}}")
-
-
 def same_periods(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The part of a table that lies in the periods of a batch. The rest is not scanned."""
     return history.where(in_partitions(PERIOD, partition_values(batch, PERIOD)))
@@ -55,7 +45,7 @@ class StreamJob(ABC):
 
 
 class RunningAggregate(StreamJob):
-    """Keeps a streaming aggregation in a table. Spark holds one state row per key, and only changed keys are written."""
+    """Keeps a streaming aggregation in a table. Spark holds one state row per key; only changed keys are written."""
 
     output_mode = "update"
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import REQUIRED_TYPES
 from tallyhouse.scratch import new_folder
+from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming import contributions, exports, reports
-from tallyhouse.streaming.job import stream_table
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,13 +61,15 @@ def stream_distinct_contributions(spark: SparkSession, data_dir: str, out_dir: s
 
 def stream_weekly_fundraising(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gifts per filer and week of giving, and how much of them was disclosed late."""
-    job = contributions.weekly_fundraising(stream_table(spark, data_dir, "contrib"), out_dir or new_folder(spark, "weeks"))
+    contrib = stream_table(spark, data_dir, "contrib")
+    job = contributions.weekly_fundraising(contrib, out_dir or new_folder(spark, "weeks"))
     job.catch_up()
     return job.table.read()
 
 
 def stream_donor_threshold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The donors whose gifts to a filer within one period have passed the disclosure threshold."""
-    job = contributions.threshold_alerts(stream_table(spark, data_dir, "contrib"), out_dir or new_folder(spark, "alerts"))
+    contrib = stream_table(spark, data_dir, "contrib")
+    job = contributions.threshold_alerts(contrib, out_dir or new_folder(spark, "alerts"))
     job.catch_up()
     return job.table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallyhouse.functions.dates import SECONDS_PER_DAY, utc_date
-from tallyhouse.operators.relational import lookup, union_all
+from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.annual import yearly_profiles
 from tallyhouse.plans.rollup import cash_positions, report_figures
 from tallyhouse.schemas import MONEY, REPORT, record
@@ -49,7 +49,7 @@ class ExpenseCoverMatch(StreamJob):
     """Keeps a ``table`` of each expense with every cover that was sent along with it, or with a null if none was.
 
     An outer join of two streams needs a watermark, which would drop late rows and hold back the last ones. Here both
-    streams go to a journal instead. An expense is listed as unmatched at once, and that row is withdrawn if a cover comes.
+    streams go to a journal instead. An expense is listed as unmatched at once, until a cover comes for it.
     """
 
     def __init__(self, expense: DataFrame, covers: DataFrame, folder: str) -> None:
@@ -70,7 +70,11 @@ class ExpenseCoverMatch(StreamJob):
         earlier = same_periods(self.journal.read(before=batch_id), arrived)
         is_expense, is_cover = map(F.isnotnull, _PAIR)
 
-        of_new_expenses = pair_with_covers(arrived.where(is_expense), union_all([earlier, arrived]).where(is_cover), "left")
+        of_new_expenses = pair_with_covers(
+            arrived.where(is_expense), union_all([earlier, arrived]).where(is_cover), "left"
+        )
         of_new_covers = checkpoint(pair_with_covers(earlier.where(is_expense), arrived.where(is_cover), "inner"))
-        now_matched = of_new_covers.select("expense_row_id", F.lit(None).cast("bigint").alias("cover_row_id")).distinct()
+        now_matched = of_new_covers.select(
+            "expense_row_id", F.lit(None).cast("bigint").alias("cover_row_id")
+        ).distinct()
         self.table.upsert(union_all([of_new_expenses, of_new_covers]), batch_id, withdraw=now_matched)

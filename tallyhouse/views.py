@@ -40,7 +40,7 @@ def donations(contrib: DataFrame, sections: Sequence[str] | None = CASH_SECTIONS
 
 
 def slots(contrib: DataFrame) -> DataFrame:
-    """One row per stated amount of a contribution row, adding ``slot``, ``amount`` and ``given_on``, null if invalid."""
+    """One row per stated amount of a contribution row, adding ``slot``, ``amount`` and the valid ``given_on``."""
     dated = (
         F.struct(F.lit(number).alias("slot"), F.col(date).alias("given_on"), F.col(amount).alias("amount"))
         for number, (date, amount) in enumerate(DATED_AMOUNTS["contrib"], start=1)

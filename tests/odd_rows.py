@@ -10,7 +10,9 @@ from tests.support import at, stored
 
 FILERS = ["01", "01", "01", "02", "03", "04", "1", "01 ", "", "É", None]
 NAMES = ["Ann", " ann ", "ANN", "Zoé", "Bo", "", " ", None, "pac 01", "PAC 02", "Pac 03", "pac 04", "old 01", "Shared"]
-DATES = ["20140101", "20140101", "20140108", "20140130", "20140131", "20140401", "20140402", "20140230", "1/1/14", "", None]
+DATES = [
+    "20140101", "20140101", "20140108", "20140130", "20140131", "20140401", "20140402", "20140230", "1/1/14", "", None
+]
 AMOUNTS = [None, None, 0, -50, 50, 50, "50.01", 250, "250.01", 7, 9, "99999999999.99"]
 CHOICES = {
     "year": ["2012", "2013", "2014", "2014", "2014"],
@@ -46,7 +48,10 @@ def _record(kind: str, chance: random.Random) -> dict[str, Any]:
 def odd_tables(other_tables_from: str, seed: int = 0) -> dict[str, list[dict[str, Any]]]:
     """The five filing tables of odd rows, together with the files and code lists of another archive."""
     chance = random.Random(seed)
-    tables = {name: stored(other_tables_from, name) for name in ("export_files", "filing_fragments", "summary_docs", "code_lists")}
+    tables = {
+        name: stored(other_tables_from, name)
+        for name in ("export_files", "filing_fragments", "summary_docs", "code_lists")
+    }
     for kind, size in SIZES.items():
         records = [_record(kind, chance) for _ in range(size)]
         records += chance.choices(records, k=size // 4)

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schemas import MONEY_FIELDS, TABLE_SCHEMAS
-from tallyhouse.session import LOCAL_DISK_SETTINGS, build_session
+from tallyhouse.session import LOCAL_SETTINGS, build_session
 
 START = datetime(2014, 1, 1, tzinfo=timezone.utc)
+JVM_OPTIONS = ("-XX:+UseParallelGC", "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m")
 
 
 def start_session() -> SparkSession:
@@ -27,10 +28,10 @@ def start_session() -> SparkSession:
     return build_session(
         "local[*]",
         {
-            **LOCAL_DISK_SETTINGS,
+            **LOCAL_SETTINGS,
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.log.level": "ERROR",
         },
     )
@@ -69,7 +70,9 @@ def arrow_table(name: str, records: Iterable[Mapping[str, Any]]) -> pa.Table:
 
 def table(spark: SparkSession, name: str, columns: str = "", *records: tuple) -> DataFrame:
     """An :func:`arrow_table` as a DataFrame, from space-separated column names and tuples of values."""
-    return spark.createDataFrame(arrow_table(name, (dict(zip(columns.split(), values, strict=True)) for values in records)))
+    return spark.createDataFrame(
+        arrow_table(name, (dict(zip(columns.split(), values, strict=True)) for values in records))
+    )
 
 
 def files(spark: SparkSession, bodies: Mapping[str, str]) -> DataFrame:
@@ -79,7 +82,9 @@ def files(spark: SparkSession, bodies: Mapping[str, str]) -> DataFrame:
 
 def frame(spark: SparkSession, columns: str, records: Iterable[tuple]) -> DataFrame:
     """A DataFrame with inferred types, from space-separated column names and tuples of values."""
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.split(), values, strict=True)) for values in records]))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(columns.split(), values, strict=True)) for values in records])
+    )
 
 
 def write_files(folder: Path, bodies: Mapping[str, str]) -> str:

@@ -29,7 +29,9 @@ def disk(spark, tiny_archive, tmp_path_factory) -> Path:
 
 def csv_lines(folder: Path) -> list[tuple[str, str]]:
     paths = folder.rglob("part-*")
-    return sorted((str(path.parent.relative_to(folder)), line) for path in paths for line in path.read_text().splitlines())
+    return sorted(
+        (str(path.parent.relative_to(folder)), line) for path in paths for line in path.read_text().splitlines()
+    )
 
 
 def test_exports_in_one_go_equal_the_three_steps(disk):
@@ -73,7 +75,9 @@ def test_describing_validating_and_watching_folders(spark, tiny_archive, disk):
 
 def test_a_query_is_written_as_a_table(spark, tiny_archive, tmp_path):
     main(["query", "top_payees", tiny_archive, str(tmp_path)])
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/top_payees"), tiny_archive, load_sql("tallyhouse.analytics", "top_payees"))
+    assert_matches_sql(
+        spark.read.parquet(f"{tmp_path}/top_payees"), tiny_archive, load_sql("tallyhouse.analytics", "top_payees")
+    )
 
 
 @pytest.mark.parametrize("command", [[], ["aggregate", "summaries"], ["query", "no_such_query", "a", "b"]])

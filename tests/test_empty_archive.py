@@ -30,4 +30,6 @@ def test_no_input_gives_no_rows(spark, empty_archive, name):
 
 def test_empty_tables_still_have_a_profile(spark, empty_archive):
     profile = QUERIES["column_profile"](spark, empty_archive).collect()
-    assert len(profile) == 80 and {(row.records, row.distinct_values, row.max_length) for row in profile} == {(0, 0, None)}
+    assert len(profile) == 80 and {
+        (row.records, row.distinct_values, row.max_length) for row in profile
+    } == {(0, 0, None)}

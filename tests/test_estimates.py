@@ -51,13 +51,15 @@ def test_quantiles_are_real_gifts_of_nearly_the_right_rank(spark, archive):
 
 def test_frequent_employers_among_far_more_names_than_counters(spark):
     size = 200_000
-    employer = "CASE WHEN id % 4 = 0 THEN concat(' firm ', int(sqrt(id / 2))) WHEN id % 4 = 1 AND id < 3000 THEN 'Big' ELSE id END"
-    contrib = spark.range(size).selectExpr("'2014' AS year", employer.replace("ELSE id", "ELSE string(id)") + " AS ename")
+    employer = "if(id % 4 = 0, concat(' firm ', int(sqrt(id / 8))), string(id)) AS ename"
+    contrib = spark.range(size).selectExpr("'2014' AS year", employer)
     counted = contrib.groupBy(F.upper(F.trim("ename"))).count().where("count > 1")
     exact, reported = dict(counted.collect()), sketches.frequent_employers(contrib).collect()
     assert {name for name, count in exact.items() if count >= 0.002 * size} <= {row.employer for row in reported}
     for row in reported:
-        assert row.year_records == size and exact[row.employer] >= 0.001 * size >= abs(row.records - exact[row.employer])
+        assert row.year_records == size and exact[row.employer] >= 0.001 * size >= abs(
+            row.records - exact[row.employer]
+        )
 
 
 def test_the_audit_sample_is_sized_fair_and_repeatable(spark, archive, everything_is_hot):
@@ -65,7 +67,8 @@ def test_the_audit_sample_is_sized_fair_and_repeatable(spark, archive, everythin
         archive,
         """SELECT row_id, year, filerid, count(*) OVER stratum, row_number() OVER (stratum ORDER BY row_id),
                   row_number() OVER (stratum ORDER BY expamt, row_id)
-           FROM expense WHERE filerid IS NOT NULL AND expamt IS NOT NULL WINDOW stratum AS (PARTITION BY year, filerid)""",
+           FROM expense WHERE filerid IS NOT NULL AND expamt IS NOT NULL
+           WINDOW stratum AS (PARTITION BY year, filerid)""",
     )
     sizes = {(year, filerid): size for _, year, filerid, size, *_ in places}
     wanted = {stratum: min(size, max(3, math.ceil(size / 20))) for stratum, size in sizes.items()}

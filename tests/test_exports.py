@@ -43,7 +43,9 @@ def awkward_file(seed: int, ending: str) -> tuple[str, list[tuple]]:
     """Made-up receipts full of quotes, commas and line breaks, and the values that they stand for."""
     chance, buffer, expected = random.Random(seed), io.StringIO(), []
     for number in range(1, 60):
-        description = "x" + "".join(chance.choices(['"', '""', ",", "\n", "\r\n", "\n\n", "\\", " ", "é", "a"], k=chance.randrange(9)))
+        description = "x" + "".join(
+            chance.choices(['"', '""', ",", "\n", "\r\n", "\n\n", "\\", " ", "é", "a"], k=chance.randrange(9))
+        )
         quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         csv.writer(buffer, lineterminator=ending, quoting=quoting).writerow(["007", *[""] * 8, description, "", number])
         buffer.write(ending * chance.randrange(2))
@@ -53,7 +55,9 @@ def awkward_file(seed: int, ending: str) -> tuple[str, list[tuple]]:
 
 def test_each_file_gets_the_first_reason_that_applies(spark):
     delivery = parse_exports(files(spark, DAMAGED))
-    assert rows(delivery.files, "file_path reason") == bag(zip(DAMAGED, (reason for _, reason in VERDICTS.values()), strict=True))
+    assert rows(delivery.files, "file_path reason") == bag(
+        zip(DAMAGED, (reason for _, reason in VERDICTS.values()), strict=True)
+    )
     assert rows(delivery.table("receipt"), "record_no eyear recdesc recamt") == bag(
         [(1, "short", None, None), (2, "2014", None, None), (1, "2014", '24" banner', Decimal("-5.5"))]
     )
@@ -83,12 +87,20 @@ def test_parsing_needs_neither_a_shuffle_nor_python(spark, tmp_path):
 
 def test_filer_ids_are_read_leniently(spark):
     # A made-up cover file that is cut off inside quotes.
-    bodies = {"2014/1/Filer.Txt": 'FILERID,X\r\n"0""1","a\nb"\r\n\r\n,x\r\nNA\r\n02 ,x\n"cut,\noff', "2014/1/Filer2.txt": "9,x"}
-    assert rows(cover_filer_ids(files(spark, bodies))) == bag([("FILERID",), ('0"1',), ("NA",), ("02 ",), ("cut,\noff",)])
+    bodies = {
+        "2014/1/Filer.Txt": 'FILERID,X\r\n"0""1","a\nb"\r\n\r\n,x\r\nNA\r\n02 ,x\n"cut,\noff',
+        "2014/1/Filer2.txt": "9,x",
+    }
+    assert rows(cover_filer_ids(files(spark, bodies))) == bag(
+        [("FILERID",), ('0"1',), ("NA",), ("02 ",), ("cut,\noff",)]
+    )
 
 
 def test_splitting_large_files_changes_nothing(spark, tmp_path):
-    awkward = {f"a site/2014/{seed}/{name}": awkward_file(seed, "\r\n")[0] for seed, name in enumerate(["receipt.txt", "filer.txt"], 2)}
+    awkward = {
+        f"a site/2014/{seed}/{name}": awkward_file(seed, "\r\n")[0]
+        for seed, name in enumerate(["receipt.txt", "filer.txt"], 2)
+    }
     folder = write_files(tmp_path, DAMAGED | awkward)
     whole, split = LandingFolder(spark, folder), LandingFolder(spark, folder, split_above=100, lines_per_chunk=2)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):

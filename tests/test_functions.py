@@ -40,7 +40,9 @@ def test_sums_across_a_row_differ_only_when_everything_is_null(spark):
 
 def test_a_valid_date_is_eight_digits_that_name_a_real_day(spark):
     days = {"20120229": date(2012, 2, 29), "19000101": date(1900, 1, 1), "20991231": date(2099, 12, 31)}
-    others = ["19000229", "20130229", "20141301", "20140100", "18991231", "21000101", "2014011", "20140101\n", "1/2/2014"]
+    others = [
+        "19000229", "20130229", "20141301", "20140100", "18991231", "21000101", "2014011", "20140101\n", "1/2/2014"
+    ]
     assert_maps(spark, dates.valid_date, days | dict.fromkeys([*others, "", None]))
 
 
@@ -50,12 +52,19 @@ def test_weeks_start_on_monday(spark):
 
 
 def test_names_lose_order_initials_and_punctuation(spark):
-    expected = {"Doe, Jane Q.": "DOE JANE", " jane  DOE ": "DOE JANE", "Émile Zoé": "ZOÉ ÉMILE", "A. B.": "", None: None}
+    expected = {
+        "Doe, Jane Q.": "DOE JANE", " jane  DOE ": "DOE JANE", "Émile Zoé": "ZOÉ ÉMILE", "A. B.": "", None: None
+    }
     assert_maps(spark, text.sorted_name, expected)
 
 
 def test_paths_tell_type_stem_and_next_folder(spark):
-    kinds = {"s/2014/1/Contrib2.txt": "contrib", "Contrib_old.txt": "contrib_old", "a.b/DEBT": "debt", "notes.v2.txt": "notes"}
+    kinds = {
+        "s/2014/1/Contrib2.txt": "contrib",
+        "Contrib_old.txt": "contrib_old",
+        "a.b/DEBT": "debt",
+        "notes.v2.txt": "notes",
+    }
     assert_maps(spark, paths.filing_type, kinds)
     assert_maps(spark, paths.file_stem, {"2014/0.1.json": "0.1", "a.b/c": "c"})
     assert_maps(spark, lambda path: paths.folder_above(path, 2), {"s/2014/1/f": "2014", "1/f": None})
@@ -65,8 +74,12 @@ def test_paths_tell_type_stem_and_next_folder(spark):
 def test_json_records_must_be_a_complete_array_of_objects(spark):
     complete = {"[]": 0, ' [{"a": 1}, {"b": {"c": []}}]\n': 2}
     # Made-up damaged documents.
-    damaged = ["", "null", '{"a": 1}', '[{"a": 1}', '[{"a": 1}] x', "[{}, null]", "[{}, 1]", "[{'a': 1}]", "[{}][{}]", "[]}"]
-    assert_maps(spark, lambda body: F.array_size(json_records(body, "struct<a: string>")), complete | dict.fromkeys(damaged))
+    damaged = [
+        "", "null", '{"a": 1}', '[{"a": 1}', '[{"a": 1}] x', "[{}, null]", "[{}, 1]", "[{'a': 1}]", "[{}][{}]", "[]}"
+    ]
+    assert_maps(
+        spark, lambda body: F.array_size(json_records(body, "struct<a: string>")), complete | dict.fromkeys(damaged)
+    )
 
 
 def test_uuid_formats(spark):
@@ -80,17 +93,23 @@ def test_uuid_formats(spark):
 
 def test_url_formats(spark):
     # Made-up addresses.
-    valid = ["HTTPS://example.org:8080/x", "http://localhost", "http://999.1.1.1?q", "http://[::1]/", "http://a.example.\n"]
+    valid = [
+        "HTTPS://example.org:8080/x", "http://localhost", "http://999.1.1.1?q", "http://[::1]/", "http://a.example.\n"
+    ]
     invalid = ["ftp://example.org", "http://example", "http://-a.example", "http://a.example/x y", "http://a.example?"]
     lengths = [f"http://{'a' * 63}.example", f"http://{'a.' * 50_000}example"]
     assert_format(spark, "url_http", valid + lengths, [*invalid, f"http://{'a' * 64}.example", "http://é.example"])
-    assert_format(spark, "url_ftp", ["ftp://a.example", "ftps://a.example/"], ["http://a.example", "ftp://a.example\n\n"])
+    assert_format(
+        spark, "url_ftp", ["ftp://a.example", "ftps://a.example/"], ["http://a.example", "ftp://a.example\n\n"]
+    )
 
 
 def test_email_format(spark):
     # Made-up addresses.
     valid = ["a.b@example.org", "O'x+y@A.Example.", '"a\\ b"@example.org', "junk [10.0.0.255]", "a@example.org\n"]
-    invalid = ["a..b@example.org", ".a@example.org", '"a b"@example.org', "a@example", "a@[10.0.0.256]", " a@example.org", ""]
+    invalid = [
+        "a..b@example.org", ".a@example.org", '"a b"@example.org', "a@example", "a@[10.0.0.256]", " a@example.org", ""
+    ]
     assert_format(spark, "email", valid, invalid)
 
 
@@ -129,7 +148,9 @@ def test_setting_and_dropping_paths(nested):
 
 def test_published_forms_lose_telephone_street_and_long_zip(spark):
     # A made-up treasurer.
-    form = {"contact": {"phone": "5550000000"}, "treasurer": {"address": {"street": "1 Elm St", "zipcode": "01234-5678"}}}
+    form = {
+        "contact": {"phone": "5550000000"}, "treasurer": {"address": {"street": "1 Elm St", "zipcode": "01234-5678"}}
+    }
     filled, empty = dicts(public_registrations(table(spark, "registrations", "form", (form,), (None,))))
     assert "phone" not in filled["form"]["contact"]
     assert filled["form"]["treasurer"]["address"] == {"city": None, "state": None, "zipcode": "01234"}

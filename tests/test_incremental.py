@@ -23,8 +23,10 @@ def test_a_large_filer_continues_in_parts_in_order(spark, everything_is_hot):
     def debts(numbers) -> str:
         return "header\n" + "".join(f"001,{number}\n" for number in numbers)
 
-    delivery = parse_exports(files(spark, {"b/2014/1/debt.txt": debts(range(12, 20)), "a/2014/1/debt.txt": debts(range(12))}))
-    parts = to_fragments({"debt": delivery.table("debt")}, records_per_part=8).orderBy("part").collect()
+    delivery = parse_exports(
+        files(spark, {"b/2014/1/debt.txt": debts(range(12, 20)), "a/2014/1/debt.txt": debts(range(12))})
+    )
+    parts = to_fragments(delivery, records_per_part=8).orderBy("part").collect()
     arrays = [json.loads(part.body) for part in parts]
     assert [len(array) for array in arrays] == [8, 8, 4]
     assert [one["EYEAR"] for array in arrays for one in array] == [str(number) for number in range(20)]
@@ -32,7 +34,10 @@ def test_a_large_filer_continues_in_parts_in_order(spark, everything_is_hot):
 
 
 def test_fragment_fields_are_bound_by_name(spark):
-    body = '[{"DBTAMT": 1234567890123456.78, "EXTRA": [1], "EYEAR": 2014, "FILERID": "007"}, {"DBTAMT": "n/a", "filerid": "x"}]'
+    body = """[
+        {"DBTAMT": 1234567890123456.78, "EXTRA": [1], "EYEAR": 2014, "FILERID": "007"},
+        {"DBTAMT": "n/a", "filerid": "x"}
+    ]"""
     fragments = with_fragment_keys(files(spark, {"debt/2014/1/a.json": body, "old/debt/2014/1/a.json": body}))
     records = fragment_records(fragments, "debt").selectExpr("filerid", "eyear", "string(dbtamt)")
     assert rows(records) == bag([("007", "2014", "1234567890123456.78"), (None, None, None)])
@@ -44,7 +49,10 @@ def test_consolidation_skips_finished_periods_and_redoes_half_written_ones(spark
 
     def fragments(*names: str):
         # "cut" stands for a made-up fragment that is cut off.
-        return files(spark, {f"debt/2014/{name}.json": "[{" if "cut" in name else f'[{{"FILERID": "{name[2:]}"}}]' for name in names})
+        return files(
+            spark,
+            {f"debt/2014/{name}.json": "[{" if "cut" in name else f'[{{"FILERID": "{name[2:]}"}}]' for name in names},
+        )
 
     out_dir = str(tmp_path)
     consolidate(fragments("1/a", "1/cut", "2/a", "4/cut"), out_dir)
@@ -58,7 +66,9 @@ def test_consolidation_skips_finished_periods_and_redoes_half_written_ones(spark
     consolidate(everything, out_dir)
     assert contents() == bag([("1", "a"), ("2", "a"), ("3", "a")])
     assert data_files(tmp_path / "tables/debt/year=2014/period=1") == untouched
-    assert rows(read_quarantine(spark, out_dir), "file_path") == bag([("debt/2014/1/cut.json",), ("debt/2014/4/cut.json",)])
+    assert rows(read_quarantine(spark, out_dir), "file_path") == bag(
+        [("debt/2014/1/cut.json",), ("debt/2014/4/cut.json",)]
+    )
 
     consolidate(everything, out_dir, force=True)
     assert contents() == bag([("1", "a"), ("1", "late"), ("2", "a"), ("3", "a")])
@@ -69,7 +79,9 @@ def test_merging_replaces_whole_reports_and_can_be_repeated(spark, tmp_path):
     stored = [("1", "a", "old"), ("1", "a", "old"), ("1", "a ", "old"), ("2", "a", "old"), ("1", None, "old")]
     store.load({"debt": table(spark, "debt", "period filerid eyear", *stored)})
     # The second of these made-up files is cut off.
-    delivery = parse_exports(files(spark, {"s/2014/1/debt.txt": "header\na,new\nb,new\nb,new", "s/2014/2/debt.txt": 'header\na,"'}))
+    delivery = parse_exports(
+        files(spark, {"s/2014/1/debt.txt": "header\na,new\nb,new\nb,new", "s/2014/2/debt.txt": 'header\na,"'})
+    )
     merged = bag([("1", "a", "new"), ("1", "a ", "old"), ("1", "b", "new"), ("1", "b", "new"), ("2", "a", "old")])
 
     actions = rows(store.merge(delivery), "period filerid action")

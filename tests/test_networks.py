@@ -75,8 +75,13 @@ def test_donors_are_linked_by_one_typo_and_through_chains(spark):
 
 def test_similar_payee_names_are_all_found(spark, archive):
     names = {(row["expname"] or "").strip(" ").upper() for row in stored(archive, "expense")}
-    trigrams = {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in sorted(names) if len(name) > 2}
-    pairs = ((a, b, len(one & other) / len(one | other)) for (a, one), (b, other) in itertools.combinations(trigrams.items(), 2))
+    trigrams = {
+        name: {name[start : start + 3] for start in range(len(name) - 2)} for name in sorted(names) if len(name) > 2
+    }
+    pairs = (
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in itertools.combinations(trigrams.items(), 2)
+    )
     assert rows(queries.similar_payee_names(spark, archive)) == bag(pair for pair in pairs if pair[2] >= 0.75)
 
 

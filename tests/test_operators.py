@@ -27,7 +27,9 @@ SCATTERED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark):
-    facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS payload")
+    facts = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS payload"
+    )
     skew_sensitive = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -47,7 +49,9 @@ def test_top_k_limits_each_group_before_the_shuffle(spark):
 
 def test_the_latest_row_is_taken_whole(spark):
     versions = frame(spark, "key n value", [("a", 1, "old"), ("a", 2, None), (None, 3, "x")])
-    assert rows(latest_rows(versions, ["key"], "n", F.count("*").alias("all"))) == bag([("a", 2, None, 2), (None, 3, "x", 1)])
+    assert rows(latest_rows(versions, ["key"], "n", F.count("*").alias("all"))) == bag(
+        [("a", 2, None, 2), (None, 3, "x", 1)]
+    )
 
 
 def test_a_list_that_is_not_small_is_refused(spark):
@@ -57,14 +61,16 @@ def test_a_list_that_is_not_small_is_refused(spark):
 
 def test_partitions_are_matched_as_combinations(spark):
     periods = frame(spark, "year period", [*itertools.product("ab", "12"), (None, "1")])
-    wanted = [("a", "1"), ("b", "2")]
-    assert rows(periods.where(in_partitions(["year", "period"], [*wanted, (None, "1")]))) == bag(wanted)
+    wanted = [("a", "1"), ("b", "2"), (None, "1")]
+    assert rows(periods.where(in_partitions(["year", "period"], wanted))) == bag(wanted)
     assert periods.where(~in_partitions(["year", "period"], [])).count() == 5
 
 
 def check_scans(spark) -> None:
     chance = random.Random(1)
-    records = [(chance.choice(["hot", "hot", None, f"k{n % 40}"]), n, chance.choice([None, None, None, n])) for n in range(200)]
+    records = [
+        (chance.choice(["hot", "hot", None, f"k{n % 40}"]), n, chance.choice([None, None, None, n])) for n in range(200)
+    ]
     value, position = F.col("value"), F.col("n")
     scanned = ordered.scan_groups(
         frame(spark, "key n value", chance.sample(records, len(records))),
@@ -99,7 +105,9 @@ def test_scans_of_sliced_groups(spark, everything_is_hot):
 
 def test_a_hot_group_is_scanned_by_several_tasks(spark, everything_is_hot):
     with settings(spark, SCATTERED):
-        scanned = ordered.scan_groups(spark.range(900).withColumn("key", F.lit(1)), ["key"], ["id"], n=ordered.row_number())
+        scanned = ordered.scan_groups(
+            spark.range(900).withColumn("key", F.lit(1)), ["key"], ["id"], n=ordered.row_number()
+        )
         placed = scanned.select("id", "n", F.spark_partition_id()).collect()
     assert all(n == row_id + 1 for row_id, n, _ in placed)
     assert max(Counter(task for *_, task in placed).values()) < 500
@@ -113,7 +121,9 @@ def test_as_of_join_takes_the_version_in_force(spark):
 
 
 def test_lower_medians(spark):
-    tallies = frame(spark, "key value count", [("even", 1, 2), ("even", 5, 2), ("odd", 1, 1), ("odd", 5, 2), ("one", 7, 1)])
+    tallies = frame(
+        spark, "key value count", [("even", 1, 2), ("even", 5, 2), ("odd", 1, 1), ("odd", 5, 2), ("one", 7, 1)]
+    )
     assert rows(ordered.lower_medians(tallies, ["key"])) == bag([("even", 1, 4), ("odd", 5, 3), ("one", 7, 1)])
 
 
@@ -128,7 +138,9 @@ def test_contracting_a_block_keeps_its_components(edges):
 def test_components_follow_long_chains_and_hubs_across_tasks(spark):
     chance = random.Random(2)
     chain = chance.sample(range(1_000), 120)
-    edges = [*itertools.pairwise(chain), *((2_500, n) for n in range(2_000, 2_300)), (7_000, 7_000), (8, 8), (5_001, 5_000)]
+    edges = [
+        *itertools.pairwise(chain), *((2_500, n) for n in range(2_000, 2_300)), (7_000, 7_000), (8, 8), (5_001, 5_000)
+    ]
     with settings(spark, SCATTERED):
         found = connected_components(frame(spark, "src dst", edges * 2))
     assert rows(found) == bag((node, root) for node, root in groups_of(edges).items() if node != root)
@@ -169,7 +181,9 @@ def test_pagerank_matches_the_power_iteration(spark):
 def test_shortest_paths_prefer_the_smallest_next_node(spark):
     edges = frame(spark, "src dst", map(tuple, "ct bt ac ab tz da td xy".split()))
     paths = shortest_paths_to(edges, frame(spark, "target", ["t"]))
-    assert rows(paths, "node hops next_node") == bag([("t", 0, None), ("b", 1, "t"), ("c", 1, "t"), ("a", 2, "b"), ("d", 3, "a")])
+    assert rows(paths, "node hops next_node") == bag(
+        [("t", 0, None), ("b", 1, "t"), ("c", 1, "t"), ("a", 2, "b"), ("d", 3, "a")]
+    )
 
 
 def related_sets(seed: int, sizes: list[int]) -> dict[str, set[int]]:

@@ -22,7 +22,10 @@ INDEX = """
   <td class="listText"><b><a href="b1?x&y">2014_5</a></b>
 </table></div>
 """
-CLOSED = '<table><tr><td class="listText"><a href="b2">1908_1</a></table><div id="pt-portlet-content-17448">Closed</div>'
+CLOSED = """
+<table><tr><td class="listText"><a href="b2">1908_1</a></table>
+<div id="pt-portlet-content-17448">Closed<!-- <table> --><script>if (1 < 2) show("<table>")</script></div>
+"""
 BUCKET = """
 <span class="listSubtitle"><a>Back</a></span>
 <TABLE id=outerTable><tr><td><span class="listSubtitle">
@@ -35,7 +38,13 @@ BUCKET = """
 
 @pytest.fixture
 def responses(spark):
-    pages = [("i", "index", INDEX), ("closed", "index", CLOSED), ("lost", "index", None), ("b1?x&y", "bucket", BUCKET), ("b2", "bucket", "")]
+    pages = [
+        ("i", "index", INDEX),
+        ("closed", "index", CLOSED),
+        ("lost", "index", None),
+        ("b1?x&y", "bucket", BUCKET),
+        ("b2", "bucket", ""),
+    ]
     sizes = [("f1", 2), ("f2", 6), ("f3", None), ("f4", 1)]
     records = [(*saved, None, "s") for saved in pages] + [(url, "file", None, size, "s") for url, size in sizes]
     return table(spark, "portal_responses", "url kind body remote_size site", *records)
@@ -43,7 +52,9 @@ def responses(spark):
 
 def test_the_manifest_lists_files_and_links_that_lead_nowhere(responses):
     assert bucket_links(responses).count() == 5
-    listed = [("Filer.txt", "12KB", "f1")] * 2 + [("Debt.txt", None, "f2"), ("Receipt.txt", None, "f3"), ("Expense.txt", None, "f4")]
+    listed = [("Filer.txt", "12KB", "f1")] * 2 + [
+        ("Debt.txt", None, "f2"), ("Receipt.txt", None, "f3"), ("Expense.txt", None, "f4")
+    ]
     listed += [("Contrib.txt", None, "f5"), ("readme.txt", None, None)]
     unfollowed = [("2014_1_b", "bad_label"), ("2014_2", "no_page"), ("2014_3", "no_page")]
     assert rows(file_manifest(responses)) == bag(
@@ -68,25 +79,35 @@ def test_files_are_fetched_if_new_changed_or_forced(spark, responses, tmp_path,
 
 def test_filer_ids_are_form_encoded(spark, responses, tmp_path):
     landed = file_sizes(files(spark, {"0&1 .html": ""}))
-    plan = plan_summary_downloads(frame(spark, "filer_id", [("0&1 ",)]), responses, landed, str(tmp_path), summary_url="q=")
+    plan = plan_summary_downloads(
+        frame(spark, "filer_id", [("0&1 ",)]), responses, landed, str(tmp_path), summary_url="q="
+    )
     assert rows(plan) == bag([("0&1 ", "q=0%261+", "0&1 .html", 0, 0, "cached")])
 
 
 def test_dictionaries_become_an_ordered_nested_catalog(spark, tmp_path):
     # A made-up dictionary with malformed lines.
-    lines = ["Guide", "-----", "prose", " Debt ", "--", "ZED\tMONEY owed", "FILER_ID DATE", "---", "EYEAR  INTEGER", " \t"]
+    lines = [
+        "Guide", "-----", "prose", " Debt ", "--", "ZED\tMONEY owed", "FILER_ID DATE", "---", "EYEAR  INTEGER", " \t"
+    ]
     body = "\r\n".join([*lines, "Empty", "-", "", "Debt", "-", "FILERID MONEY", "ZED INT", "a int"])
     fields = describe_exports(files(spark, {"s/2014/1/readme.txt": body, "s/2014/2/README.TXT": body}), str(tmp_path))
     assert rows(fields, "table_no field_no name bad_line") == bag(
         [(1, 1, "ZED", None), (1, 2, None, "FILER_ID DATE"), (1, 3, None, "---"), (1, 4, "EYEAR", None)]
         + [(3, 1, "FILERID", None), (3, 2, "ZED", None), (3, 3, None, "a int")]
     )
-    (site,) = (json.loads(line) for path in (tmp_path / "catalog").glob("part-*") for line in path.read_text().splitlines())
+    (site,) = (
+        json.loads(line) for path in (tmp_path / "catalog").glob("part-*") for line in path.read_text().splitlines()
+    )
     first, second = site["catalog"]["2014"]["1"]
     assert first["columns"][0] == {"name": "ZED", "sql_type": "MONEY", "dtype": "float64"}
-    assert [[column["name"] for column in one["columns"]] for one in (first, second)] == [["ZED", "EYEAR"], ["FILERID", "ZED"]]
+    assert [[column["name"] for column in one["columns"]] for one in (first, second)] == [
+        ["ZED", "EYEAR"], ["FILERID", "ZED"]
+    ]
     assert spark.read.parquet(f"{tmp_path}/malformed_lines").count() == 3
 
     drift = rows(schema_drift(fields), "name drift found_position")
-    assert {row for row in drift if row[1] != "missing"} == {("ZED", "added", 1), ("EYEAR", "moved", 4), ("FILERID", "retyped", 1)}
+    assert {row for row in drift if row[1] != "missing"} == {
+        ("ZED", "added", 1), ("EYEAR", "moved", 4), ("FILERID", "retyped", 1)
+    }
     assert drift.total() == 81

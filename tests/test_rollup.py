@@ -29,8 +29,12 @@ def by_hand(spark) -> rollup.Rollup:
         {
             "filer": table(spark, "filer", "filerid beginning monetary", *covers),
             "contrib": table(spark, "contrib", "filerid section contamt1 contamt2 contamt3", *gifts),
-            "receipt": table(spark, "receipt", "period filerid recamt", ("1", "001", 5), ("1", "001", -2), ("2", None, 8)),
-            "expense": table(spark, "expense", "period filerid expamt", ("1", "001", 200), ("1", "002", 30), ("2", "001", 1)),
+            "receipt": table(
+                spark, "receipt", "period filerid recamt", ("1", "001", 5), ("1", "001", -2), ("2", None, 8)
+            ),
+            "expense": table(
+                spark, "expense", "period filerid expamt", ("1", "001", 200), ("1", "002", 30), ("2", "001", 1)
+            ),
         }
     )
 
@@ -51,7 +55,9 @@ def test_reports_are_replaced_and_incomplete_periods_named(spark, by_hand, tmp_p
     rollup.write_reports(by_hand, str(tmp_path))
     reports = rollup.write_reports(by_hand, str(tmp_path))
     assert len(reports) == len(data_files(tmp_path / "reports")) == 13
-    assert rows(reports["total_over_250"], "filerid other pac subtotal") == bag([("001", 700, 500, 1200), ("999", 0, 1000, 1000)])
+    assert rows(reports["total_over_250"], "filerid other pac subtotal") == bag(
+        [("001", 700, 500, 1200), ("999", 0, 1000, 1000)]
+    )
     assert rows(reports["total_50_250_pac"], "filerid pac") == bag([("001", 160), ("004", None)])
     (written,) = (tmp_path / "reports/total_other_receipts/year=2014/period=1").glob("part-*")
     assert written.read_text() == "filerid,subtotal\n001,3.00\n"
@@ -78,7 +84,9 @@ def test_a_refresh_rewrites_only_periods_that_received_rows(spark, tmp_path):
     store.refresh(filings())
     first = data_files(tmp_path)
     later = filings(("2", 2), ("3", 3))
-    assert rows(store.refresh(later), "period change old_balance new_balance") == bag([("2", "restated", None, 18), ("3", "added", None, 27)])
+    assert rows(store.refresh(later), "period change old_balance new_balance") == bag(
+        [("2", "restated", None, 18), ("3", "added", None, 27)]
+    )
     second = data_files(tmp_path)
     assert first.items() <= second.items()
     assert not any("period=1" in path for path in second.keys() - first.keys())

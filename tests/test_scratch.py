@@ -26,7 +26,9 @@ class StandInContext:
 
 @pytest.mark.parametrize("master", ["yarn", "local[8]"])
 def test_the_configured_folder_is_used(master):
-    session = SimpleNamespace(sparkContext=StandInContext(master), conf={"spark.checkpoint.dir": "hdfs://cluster/shared"})
+    session = SimpleNamespace(
+        sparkContext=StandInContext(master), conf={"spark.checkpoint.dir": "hdfs://cluster/shared"}
+    )
     assert shared_folder(session) == shared_folder(session) == "hdfs://cluster/shared/application"
 
 

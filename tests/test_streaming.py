@@ -62,7 +62,9 @@ def test_late_rows_correct_and_withdraw_alerts_without_repeating_any(spark, tmp_
         alerts = queries.stream_donor_threshold(spark, str(tmp_path), f"{tmp_path}/out")
         return rows(alerts, "donor crossing_row_id amount_then amount_now")
 
-    first = deliver((10, "moved", 200), (11, "moved", 100), (12, "refunded", 300), (13, "steady", 300), (14, "level", 250))
+    first = deliver(
+        (10, "moved", 200), (11, "moved", 100), (12, "refunded", 300), (13, "steady", 300), (14, "level", 250)
+    )
     assert first == bag([("MOVED", 11, 300, 300), ("REFUNDED", 12, 300, 300), ("STEADY", 13, 300, 300)])
     second = deliver((1, "moved", 60), (2, "refunded", -100), (20, "steady", 0))
     assert second == bag([("MOVED", 10, 260, 360), ("STEADY", 13, 300, 300)])
@@ -72,10 +74,16 @@ def test_late_rows_correct_and_withdraw_alerts_without_repeating_any(spark, tmp_
 
 def test_an_expense_is_unmatched_until_a_cover_within_a_day_arrives(spark, tmp_path):
     def matches():
-        return rows(queries.stream_expense_cover_match(spark, str(tmp_path), f"{tmp_path}/out"), "expense_row_id cover_row_id")
+        return rows(
+            queries.stream_expense_cover_match(spark, str(tmp_path), f"{tmp_path}/out"), "expense_row_id cover_row_id"
+        )
 
     land(tmp_path, "expense", arrow_table("expense", [{"landed_at": at(48)}, {"landed_at": at(48), "filerid": None}]))
     land(tmp_path, "filer", arrow_table("filer", [{"landed_at": at(72.001)}, {"landed_at": at(48), "filerid": None}]))
     assert matches() == bag([(1, None), (2, None)])
-    land(tmp_path, "filer", arrow_table("filer", [{"row_id": 7, "landed_at": at(24)}, {"row_id": 8, "landed_at": at(72)}]))
+    land(
+        tmp_path,
+        "filer",
+        arrow_table("filer", [{"row_id": 7, "landed_at": at(24)}, {"row_id": 8, "landed_at": at(72)}]),
+    )
     assert matches() == bag([(1, 7), (1, 8), (2, None)])

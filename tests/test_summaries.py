@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.audits.balances import summary_arithmetic_errors
 from tallyhouse.plans import annual, queries, warehouse
 from tallyhouse.plans.extract import extract_summaries
 from tallyhouse.plans.merge import MatrixStore
@@ -94,9 +95,13 @@ def test_the_cells_of_the_sample_pages(spark, archive, sample_matrices):
 
 
 def test_pages_give_the_summary_that_their_documents_would(spark, archive, sample_matrices, tmp_path):
-    docs = files(spark, {f"{year}/{filer_id}.json": json.dumps(matrix) for (year, filer_id), matrix in sample_matrices.items()})
+    docs = files(
+        spark, {f"{year}/{filer_id}.json": json.dumps(matrix) for (year, filer_id), matrix in sample_matrices.items()}
+    )
     cycles = regular_cycles(read_table(spark, archive, "code_lists"))
-    expected = annual.write_annual_summary(document_matrices(docs), read_table(spark, archive, "filer"), cycles, str(tmp_path))
+    expected = annual.write_annual_summary(
+        document_matrices(docs), read_table(spark, archive, "filer"), cycles, str(tmp_path)
+    )
     assert rows(queries.pages_to_annual_summary(spark, archive)) == rows(expected)
 
 
@@ -116,7 +121,11 @@ def test_the_quarantine_of_the_sample_archive(spark, archive, sample_pages, tmp_
     expected = [("export_files", path, reason) for path, reason in verdicts if reason]
     expected += [("summary_pages", path, reason) for path, reason in sample_pages.items() if isinstance(reason, str)]
     for source in ("filing_fragments", "summary_docs"):
-        expected += [(source, path, "bad_json") for path, body in stored_files(archive, source).items() if load_or_none(body) is None]
+        expected += [
+            (source, path, "bad_json")
+            for path, body in stored_files(archive, source).items()
+            if load_or_none(body) is None
+        ]
     assert rows(source_queries.quarantine_bad_inputs(spark, archive, str(tmp_path))) == bag(expected)
     bodies = rows(read_quarantine(spark, str(tmp_path)), "file_path body")
     assert bodies == bag((path, stored_files(archive, source)[path]) for source, path, _ in expected)
@@ -132,7 +141,9 @@ def test_untidy_pages_are_cleaned_and_broken_ones_quarantined(spark, tmp_path):
     )
     # Made-up pages, three of them broken on purpose.
     pages = {
-        "a.1.html": page(year_table("2014"), data_table("Cycle|Old", "1|1"), year_table(" "), untidy, year_table("2014"), untidy),
+        "a.1.html": page(
+            year_table("2014"), data_table("Cycle|Old", "1|1"), year_table(" "), untidy, year_table("2014"), untidy
+        ),
         "bare.html": page(year_table("2013"), "<table></table><div><table></table></div>"),
         "none.html": "<p>Closed",
         "odd.html": page(year_table("2014")),
@@ -148,21 +159,33 @@ def test_untidy_pages_are_cleaned_and_broken_ones_quarantined(spark, tmp_path):
 
 def test_cycles_compare_as_text_and_special_ones_count_last(spark, tmp_path):
     cases = {"2 10": "2", "1 10 11": "11", "1 9": "1", "8 9 12": "9"}
-    docs = {f"2013/{labels}.json": json.dumps(dict.fromkeys([*labels.split(), "Totals:"], {})) for labels in [*cases, "12"]}
+    docs = {
+        f"2013/{labels}.json": json.dumps(dict.fromkeys([*labels.split(), "Totals:"], {})) for labels in [*cases, "12"]
+    }
     # Made-up documents that cannot be summarised.
     docs |= {"2013/cut.json": '{"1": {', "2013/flat.json": '{"Totals": 1}', "2013/untotalled.json": '{"1": {}}'}
-    covers = table(spark, "filer", "year filerid filername city", ("2012", "2 10", "Old", "Here"), ("2012", "2 10", "New", None), ("2014", "1 9", "Late", None))
+    covers = table(
+        spark,
+        "filer",
+        "year filerid filername city",
+        ("2012", "2 10", "Old", "Here"),
+        ("2012", "2 10", "New", None),
+        ("2014", "1 9", "Late", None),
+    )
     summary = annual.write_annual_summary(document_matrices(files(spark, docs)), covers, REGULAR, str(tmp_path), "2012")
     assert rows(summary, "filer_id most_recent_cycle filer_name city") == bag(
         (labels, cycle, "New" if labels == "2 10" else None, None) for labels, cycle in cases.items()
     )
     reasons = {"12": "no_cycle", "cut": "bad_json", "flat": "bad_json", "untotalled": "no_totals_row"}
-    assert rows(read_quarantine(spark, str(tmp_path)), "file_path reason") == bag((f"2013/{name}.json", why) for name, why in reasons.items())
+    assert rows(read_quarantine(spark, str(tmp_path)), "file_path reason") == bag(
+        (f"2013/{name}.json", why) for name, why in reasons.items()
+    )
 
 
 def test_a_value_is_the_first_total_or_else_that_of_the_latest_cycle(spark):
     body = """{
-        "1": {"Stock": 90, "Gone": 90}, "2": {"Stock": 1234567890123456.78, "Gone": null, "In-Kind Note": "see $ annex"},
+        "1": {"Stock": 90, "Gone": 90},
+        "2": {"Stock": 1234567890123456.78, "Gone": null, "In-Kind Note": "see $ annex"},
         "Totals:": {"Flow": "-$1,000.5", "Stock": null}, "Amended Totals": {"Flow": 7, "Stock": 7}
     }"""
     values = annual.total_or_latest(document_matrices(files(spark, {"2014/1.json": body})), REGULAR)
@@ -176,6 +199,15 @@ def test_a_value_is_the_first_total_or_else_that_of_the_latest_cycle(spark):
     )
 
 
+def test_rows_that_do_not_add_up_are_counted(spark):
+    headings = ["Amount Brought Forward From Last Report", "Total Monetary Contributions And Receipts"]
+    headings += ["Total Funds Available", "Total Expenditures", "Ending Cash Balance"]
+    figures = {"1": [1, 2, 3, 1, 2], "2": [2, 2, "$1,004.00", 4, "pending"]}
+    body = json.dumps({label: dict(zip(headings, values, strict=True)) for label, values in figures.items()})
+    errors = summary_arithmetic_errors(document_matrices(files(spark, {"2014/a.json": body})))
+    assert rows(errors) == bag([("2014", "a", 3, 1, 1000)])
+
+
 def test_a_replaced_document_leaves_no_cell_behind(spark, tmp_path):
     store = MatrixStore(spark, str(tmp_path))
     store.load(files(spark, {"2014/a.json": '{"old": {"X": 1}}', "2014/b.json": "{cut", "2013/a.json": "{}"}))
@@ -190,16 +222,22 @@ def test_the_warehouse_takes_only_loadable_rows_and_all_or_nothing(spark, tmp_pa
     faults = {"filer_id": "0123456789", "ending_cash_balance": None, "district": "7a", "total_expenditures": "much"}
     records = [good, *(good | {name: value} for name, value in faults.items())]
     summaries = frame(spark, " ".join(good), (record.values() for record in records))
-    write_csv(summaries, f"{tmp_path}/csv", ["year"])
+    write_csv(summaries, str(tmp_path), "csv", ["year"])
 
     loaded = warehouse.load_summary_table(spark, f"{tmp_path}/csv", str(tmp_path), view="annual_summaries")
-    assert rows(loaded, "year district party") == rows(spark.table("annual_summaries"), "year district party") == bag([("2014", 7, None)])
+    assert rows(loaded, "year district party") == rows(
+        spark.table("annual_summaries"), "year district party"
+    ) == bag([("2014", 7, None)])
     set_aside = spark.read.parquet(f"{tmp_path}/unloadable_summaries")
-    assert rows(set_aside, "field rule") == bag(zip(faults, ["max_length_9", "required", "integer", "money"], strict=True))
+    assert rows(set_aside, "field rule") == bag(
+        zip(faults, ["max_length_9", "required", "integer", "money"], strict=True)
+    )
 
     target = warehouse.summary_table(spark, str(tmp_path))
     with pytest.raises(warehouse.ConstraintError):
         warehouse.replace_summaries(summaries, target)
     with pytest.raises(FileNotFoundError):
         warehouse.load_summary_table(spark, f"{tmp_path}/mistyped", str(tmp_path))
-    assert rows(target.read()) == rows(loaded) == rows(warehouse.load_summary_table(spark, f"{tmp_path}/csv", str(tmp_path)))
+    assert rows(target.read()) == rows(loaded) == rows(
+        warehouse.load_summary_table(spark, f"{tmp_path}/csv", str(tmp_path))
+    )
