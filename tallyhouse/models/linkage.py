@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import clean_name, folded, has_text, non_empty, sorted_name
 from tallyhouse.models.learning import has_held_out_ending, subset
-from tallyhouse.networks.identities import TYPO_RULE, equality_keys, linked_groups, spellings, street_and_zip, typo_keys
+from tallyhouse.networks.identities import (
+    KEY,
+    TYPO_RULE,
+    equality_keys,
+    linked_groups,
+    spellings,
+    street_and_zip,
+    typo_keys,
+)
 from tallyhouse.operators.components import with_component
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.schemas import INDIVIDUAL_SECTIONS
@@ -42,8 +50,8 @@ def rule_precisions(labelled: DataFrame) -> DataFrame:
     """
     records = labelled.groupBy(*_FIELDS, "label").count().withColumn("node", F.struct("label", "count"))
     keyed = _keys(records, [*CANDIDATE_RULES, TYPO_RULE])
-    people = keyed.groupBy("rule", "key", "node.label").agg(F.sum("node.count").cast("double").alias("size"))
-    groups = people.groupBy("rule", "key").agg(
+    people = keyed.groupBy("rule", *KEY, "node.label").agg(F.sum("node.count").cast("double").alias("size"))
+    groups = people.groupBy("rule", *KEY).agg(
         F.expr("sum(size) AS size"), F.expr("sum(size * (size - 1) / 2) AS same")
     )
     rules = groups.groupBy("rule").agg(F.expr("sum(size * (size - 1) / 2) AS pairs"), F.expr("sum(same) AS same"))

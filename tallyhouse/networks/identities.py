@@ -19,6 +19,7 @@ from tallyhouse.schemas import INDIVIDUAL_SECTIONS
 from tallyhouse.scratch import checkpoint
 from tallyhouse.views import attributed, in_sections
 
+KEY = ("high", "low")
 TYPO_RULE = "typo_at_same_address"
 
 
@@ -27,31 +28,36 @@ def street_and_zip() -> list[Column]:
     return [clean_name("address1").alias("street"), non_empty(zip_prefix("zipcode")).alias("zip")]
 
 
+def _hashed(keys: DataFrame) -> DataFrame:
+    """Shorten the array ``parts`` to 128 bits, which is enough for no two different keys ever to meet."""
+    return keys.selectExpr("node", "rule", "xxhash64(rule, parts) AS high", "xxhash64(0, parts, rule) AS low")
+
+
 def equality_keys(records: DataFrame, rules: Mapping[str, tuple[str, ...]]) -> DataFrame:
-    """Rows of ``node``, ``rule`` and ``key``, where a rule names text columns that must all be present and equal."""
-    keys = (F.struct(F.lit(rule).alias("rule"), F.array(*fields).alias("key")) for rule, fields in rules.items())
-    return records.select("node", F.inline(F.array(*keys))).where(F.forall("key", lambda part: part.isNotNull()))
+    """Rows of ``node``, ``rule`` and :data:`KEY`; a rule names text columns that must all be present and equal."""
+    keys = (F.struct(F.lit(rule).alias("rule"), F.array(*fields).alias("parts")) for rule, fields in rules.items())
+    return _hashed(records.select("node", F.inline(F.array(*keys))).where("forall(parts, part -> part IS NOT NULL)"))
 
 
 def typo_keys(records: DataFrame) -> DataFrame:
     """Keys that two records share exactly if ``street`` and ``zip`` are equal and ``name`` is at most one edit apart.
 
     A key is the text on either side of a gap. A name leaves a gap in place of each of its characters, and one between
-    any two, so the names that share a key differ only in what stands in the gap.
+    any two, so the names that share a key differ only in what stands in the gap. An address with one name has no keys.
     """
     address = ["street", "zip"]
     located = records.dropna(subset=address)
-    housemates = lookup(located, located.groupBy(*address).count().where("count > 1"), address, "left_semi")
-    gaps = housemates.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS gap")
-    key = "array(street, zip, left(name, gap div 2), substr(name, (gap + 1) div 2 + 1))"
-    return gaps.selectExpr("node", f"'{TYPO_RULE}' AS rule", f"{key} AS key")
+    shared = located.groupBy(*address).agg(F.expr("min(name) < max(name) AS names_differ")).where("names_differ")
+    gaps = lookup(located, shared, address).selectExpr("*", "explode(sequence(0, 2 * length(name))) AS gap")
+    parts = "array(street, zip, left(name, gap div 2), substr(name, (gap + 1) div 2 + 1)) AS parts"
+    return _hashed(gaps.selectExpr("node", f"'{TYPO_RULE}' AS rule", parts))
 
 
 def linked_groups(keys: DataFrame) -> DataFrame:
-    """The :func:`connected_components` of the nodes that share a ``rule`` and ``key``, directly or through others."""
-    keyed = checkpoint(keys.select("node", F.to_json(F.array_prepend("key", F.col("rule"))).alias("key")))
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("dst"), F.count("*").alias("nodes")).where("nodes > 1")
-    return connected_components(lookup(keyed, hubs, ["key"]).selectExpr("node AS src", "dst"))
+    """The :func:`connected_components` of the nodes that share a key, directly or through others."""
+    keyed = checkpoint(keys.select("node", *KEY))
+    hubs = keyed.groupBy(*KEY).agg(F.min("node").alias("dst"), F.count("*").alias("nodes")).where("nodes > 1")
+    return connected_components(lookup(keyed, hubs, KEY).selectExpr("node AS src", "dst"))
 
 
 def spellings(rows: DataFrame, fields: list[str]) -> DataFrame:

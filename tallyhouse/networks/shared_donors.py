@@ -61,7 +61,7 @@ def cogiving_sets(contrib: DataFrame, min_donors: int = 8) -> DataFrame:
     )
 
 
-def partisan_lean(covers: DataFrame, contrib: DataFrame, rounds: int = 10) -> DataFrame:
+def partisan_lean(covers: DataFrame, contrib: DataFrame, iterations: int = 10) -> DataFrame:
     """Place filers between the major parties by averaging in turn over each donor's filers and each filer's donors.
 
     Filers of a major party are anchored at 0 or 1, and the others start at 0.5.
@@ -74,14 +74,14 @@ def partisan_lean(covers: DataFrame, contrib: DataFrame, rounds: int = 10) -> Da
 
     free_ties = lookup(ties, filers.where("NOT anchored"), ["filerid"])
     to_filers = stage(free_ties.selectExpr("donor_id AS src", "filerid AS dst", "1 / donors AS weight"))
-    # A donor to anchored filers only moves nobody, and is left out of the rounds.
+    # A donor to anchored filers only moves nobody, and is left out of the iterations.
     influential = lookup(ties, to_filers.selectExpr("src AS donor_id").distinct(), ["donor_id"], "left_semi")
     to_donors = stage(influential.selectExpr("filerid AS src", "donor_id AS dst", "1 / donor_filers AS weight"))
 
     start = filers.selectExpr("filerid AS node", "coalesce(lean, 0.5D) AS value")
     anchors = filers.where("anchored").selectExpr("filerid AS node", "lean AS value")
     leans = iterate(
-        start, lambda now: spread(to_filers, spread(to_donors, now), plus=anchors), rounds, checkpoint_every=2
+        start, lambda now: spread(to_filers, spread(to_donors, now), plus=anchors), iterations, checkpoint_every=2
     )
     final = leans.selectExpr("node AS filerid", "least(value, 1D) AS lean")
     return filers.select("filerid", "donors", "anchored").join(final, "filerid")

@@ -71,9 +71,9 @@ def _all_years(transfers: DataFrame) -> DataFrame:
     return checkpoint(edges.agg(F.sum("amount").alias("weight")))
 
 
-def transfer_influence(transfers: DataFrame, rounds: int = 20) -> DataFrame:
+def transfer_influence(transfers: DataFrame, iterations: int = 20) -> DataFrame:
     """Score filers by how much of the money passed between committees flows toward them."""
-    return pagerank(_all_years(transfers), rounds).toDF("filerid", "score", "givers", "recipients")
+    return pagerank(_all_years(transfers), iterations).toDF("filerid", "score", "givers", "recipients")
 
 
 def transfer_paths(transfers: DataFrame) -> DataFrame:
@@ -101,8 +101,8 @@ def circular_transfers(transfers: DataFrame) -> DataFrame:
     )
 
 
-def trace_outside_money(covers: DataFrame, contrib: DataFrame, rounds: int = 10) -> DataFrame:
-    """The share of each filer's money that came from outside the state, directly and through up to ``rounds`` hands.
+def trace_outside_money(covers: DataFrame, contrib: DataFrame, iterations: int = 10) -> DataFrame:
+    """The share of each filer's money from outside the state, directly and through up to ``iterations`` hands.
 
     A transfer is taken to have the same mix as all of its giver's money, whatever address it carries.
     """
@@ -123,5 +123,5 @@ def trace_outside_money(covers: DataFrame, contrib: DataFrame, rounds: int = 10)
     received = lookup(sources.where(F.isnotnull("giver")), filers, ["filerid"])
     edges = stage(received.select("giver", "filerid", share("amount", "raised")).toDF("src", "dst", "weight"))
     direct = filers.selectExpr("filerid AS node", "direct_share AS value")
-    traced = iterate(direct, lambda shares: spread(edges, shares, plus=direct), rounds - 1)
+    traced = iterate(direct, lambda shares: spread(edges, shares, plus=direct), iterations - 1)
     return filers.join(traced.selectExpr("node AS filerid", "least(value, 1D) AS traced_share"), "filerid")

@@ -1,6 +1,6 @@
 """Passing values along the edges of a graph. Edges are rows of ``src``, ``dst`` and, where it matters, ``weight``.
 
-The edges are read in every round, so checkpoint or stage them first if they are costly to compute.
+The edges are read in every iteration, so checkpoint or stage them first if they are costly to compute.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.relational import broadcast_if_small, lookup, union_all
 from tallyhouse.scratch import checkpoint, counted, stage
 
-# The rounds between two checkpoints run as one query, and share one exchange of the edges.
-_ROUNDS_PER_CHECKPOINT = 4
+# The iterations between two checkpoints run as one query, and share one exchange of the edges.
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def spread(edges: DataFrame, values: DataFrame, plus: DataFrame | None = None) -> DataFrame:
@@ -28,19 +28,19 @@ def spread(edges: DataFrame, values: DataFrame, plus: DataFrame | None = None) -
 def iterate(
     state: DataFrame, step: Callable[
         [DataFrame], DataFrame
-    ], rounds: int, checkpoint_every: int = _ROUNDS_PER_CHECKPOINT
+    ], iterations: int, checkpoint_every: int = _ITERATIONS_PER_CHECKPOINT
 ) -> DataFrame:
-    """Apply ``step`` so many times, cutting the lineage so that a lost executor costs a few rounds at most."""
-    for done in range(rounds):
+    """Apply ``step`` so many times, cutting the lineage so that a lost executor costs a few iterations at most."""
+    for done in range(iterations):
         state = step(checkpoint(state) if done and done % checkpoint_every == 0 else state)
     return state
 
 
-def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, and its numbers of ``incoming`` and ``outgoing`` edges.
 
     The share that every node gets alike, from restarts and from nodes without outgoing edges, is carried by one extra
-    node whose id is null. A round is then a plain :func:`spread`, with no total to fetch in between.
+    node whose id is null. An iteration is then a plain :func:`spread`, with no total to fetch in between.
     """
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
     shares = lookup(edges, leaving, ["src"]).select(
@@ -69,7 +69,7 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
         )
     )
     start = edges.sparkSession.range(1, numPartitions=1).select(everyone.alias("node"), F.lit(even).alias("value"))
-    final = checkpoint(iterate(start, lambda values: spread(links, values), rounds))
+    final = checkpoint(iterate(start, lambda values: spread(links, values), iterations))
     common = final.where(F.isnull("node")).agg(F.sum("value")).scalar()
     score = F.coalesce("value", F.lit(0.0)) + common
     return nodes.join(final, "node", "left").select("node", score.alias("score"), "incoming", "outgoing")

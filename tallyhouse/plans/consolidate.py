@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.partitions import in_partitions, partition_values
 from tallyhouse.operators.relational import union_all
 from tallyhouse.schemas import PERIOD
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.session import run_together
 from tallyhouse.sources import storage
 from tallyhouse.sources.csv_tables import write_period_csv
@@ -53,7 +53,8 @@ def consolidate(fragments: DataFrame, out_dir: str, force: bool = False) -> Data
 
     is_unreadable = F.col("records").isNull()
     counted = due.select(*FRAGMENT_FOLDERS, "file_path", "body", record_count("body").alias("records"))
-    judged = checkpoint(counted.withColumn("body", F.when(is_unreadable, F.col("body"))))
+    # In this order, each of the steps below reads only its own part of the staged table.
+    judged = stage(counted.sortWithinPartitions(is_unreadable, "filing_type"))
     rejected = judged.where(is_unreadable).withColumn("reason", F.lit("bad_json"))
     if skipped:
         earlier = read_quarantine(spark, out_dir).where(F.col("source") == "filing_fragments")
@@ -67,7 +68,7 @@ def consolidate(fragments: DataFrame, out_dir: str, force: bool = False) -> Data
 
     def write(kind: str) -> None:
         folder = tables_folder(out_dir)
-        write_period_csv(fragment_records(due, kind), folder, kind)
+        write_period_csv(fragment_records(judged, kind), folder, kind)
         written = storage.glob(spark, folder, f"{kind}/{_PERIOD_FOLDERS}")
         storage.touch(spark, folder, [f"{path}/{_FINISHED}" for path in written if _folder_values(path) in outputs])
 

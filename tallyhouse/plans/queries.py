@@ -180,7 +180,7 @@ def write_cover_reports(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def exports_to_cash_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take the raw exports all the way to the thirteen reports. Returns items A to E of each report."""
-    delivery = parse_exports(read_for_parsing(spark, data_dir, "export_files"))
+    delivery = parse_exports(read_for_parsing(spark, data_dir, "export_files"), staged=True)
     return end_to_end.exports_to_reports(delivery, out_dir or new_folder(spark, "rollup")).balances()
 
 
@@ -208,7 +208,7 @@ def merge_reexported_filings(spark: SparkSession, data_dir: str, out_dir: str |
     """Merge the raw exports into a copy of the stored filings. Returns the effect on each filing type and period."""
     store = FilingStore(spark, out_dir or new_folder(spark, "filings"))
     store.load(read_filings(spark, data_dir))
-    actions = store.merge(parse_exports(read_for_parsing(spark, data_dir, "export_files")))
+    actions = store.merge(parse_exports(read_for_parsing(spark, data_dir, "export_files"), staged=True))
     action = F.col("action")
     return union_all([actions, _amounts(store.read())]).groupBy(*FRAGMENT_FOLDERS).agg(
         *(F.count_if(action == name).alias(f"filers_{name}") for name in ("kept", "replaced", "added")),

@@ -53,4 +53,4 @@ def read_json_files(spark: SparkSession, folder: str, partition_by: Sequence[str
         return read_files(spark, folder, "*.json")
     steps = [F.replace(step, F.lit("/"), F.lit("%2F")) for step in (*partition_by, "name")]
     file_path = F.concat(F.concat_ws("/", *steps), F.lit(".json"))
-    return read_documents(spark, folder, partition_by).select(file_path.alias("file_path"), "body")
+    return read_documents(spark, folder, partition_by).select(*partition_by, file_path.alias("file_path"), "body")

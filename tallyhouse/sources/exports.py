@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import csv, paths
 from tallyhouse.functions.money import PLAIN_DECIMAL
 from tallyhouse.schemas import FILING_FIELDS, FILING_TYPES, MONEY_FIELDS, PERIOD, field_types
+from tallyhouse.scratch import stage
 from tallyhouse.sources.tables import Filings
 
 # Why a file is not loaded; the first that applies is given.
@@ -102,13 +103,18 @@ def rejection_reason(export_format: ExportFormat) -> Column:
     return reason
 
 
-def parse_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> Delivery:
+def parse_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT, *, staged: bool = False) -> Delivery:
     """Judge and split a table of files. Each file is handled where it is read, so nothing is shuffled.
 
     A row cannot hold more than about as much text as one ordinary input split. Files that are larger stay in their
     folder, from which :class:`tallyhouse.sources.landing.LandingFolder` shares each among many tasks.
+
+    A job that uses every filing type should pass ``staged``. The files are then read and judged once, and stored in
+    order of verdict and type, so that each later step reads only its own.
     """
     judged = with_export_keys(files.select("file_path", "body")).withColumn("reason", rejection_reason(export_format))
+    if staged:
+        judged = stage(judged.sortWithinPartitions("reason", "filing_type"))
     return Delivery(judged, accepted_records(judged, export_format, F.lit(0)), export_format)
 
 

@@ -21,6 +21,9 @@ RECORDS_PER_PART = 50_000
 
 def with_fragment_keys(files: DataFrame) -> DataFrame:
     """Keep the files at ``<type>/<year>/<period>/<name>`` of a known type, and add those three folders as columns."""
+    if "filing_type" in files.columns:
+        # Packed fragments bring them as partition columns, on which a filter skips whole folders.
+        return files.where(F.col("filing_type").isin(*FILING_TYPES))
     keyed = files.select("*", paths.folder_above("file_path", 3).alias("filing_type"), *paths.period_of("file_path"))
     return keyed.where((paths.folder_depth("file_path") == 3) & F.col("filing_type").isin(*FILING_TYPES))
 

@@ -85,7 +85,7 @@ def test_similar_payee_names_are_all_found(spark, archive):
     assert rows(queries.similar_payee_names(spark, archive)) == bag(pair for pair in pairs if pair[2] >= 0.75)
 
 
-def test_influence_is_twenty_rounds_of_pagerank(spark, archive):
+def test_influence_is_twenty_iterations_of_pagerank(spark, archive):
     _, edges = run_sql(archive, f"SELECT giver, recipient, sum(amount)::DOUBLE FROM {TRANSFERS} GROUP BY ALL")
     filers = {filer for edge in edges for filer in edge[:2]}
     given = {filer: sum(amount for giver, _, amount in edges if giver == filer) for filer in filers}
@@ -108,22 +108,22 @@ def test_outside_money_is_traced_through_ten_hands(spark, archive):
             LEFT JOIN {NAMES} ON name = donor AND named <> filerid AND section IN ('IA', 'IC')
             WHERE is_cash AND amount > 0""",
     )
-    raised, rounds = Counter(), [Counter()]
+    raised, iterations = Counter(), [Counter()]
     for filer, *_, amount in gifts:
         raised[filer] += amount
     for _ in range(10):
         shares = Counter()
         for filer, giver, outside, amount in gifts:
-            shares[filer] += amount * (rounds[-1][giver] if giver else bool(outside)) / raised[filer]
-        rounds.append(shares)
+            shares[filer] += amount * (iterations[-1][giver] if giver else bool(outside)) / raised[filer]
+        iterations.append(shares)
     result = queries.trace_outside_money(spark, archive).collect()
     assert {row.filerid: float(row.raised) for row in result} == pytest.approx(dict(raised))
-    assert {row.filerid: row.direct_share for row in result} == pytest.approx(dict(rounds[1]), abs=1e-12)
-    assert {row.filerid: row.traced_share for row in result} == pytest.approx(dict(rounds[10]), abs=1e-12)
+    assert {row.filerid: row.direct_share for row in result} == pytest.approx(dict(iterations[1]), abs=1e-12)
+    assert {row.filerid: row.traced_share for row in result} == pytest.approx(dict(iterations[10]), abs=1e-12)
     assert all(row.direct_share <= row.traced_share <= 1 for row in result)
 
 
-def test_lean_is_ten_rounds_of_averaging(spark, archive):
+def test_lean_is_ten_iterations_of_averaging(spark, archive):
     parties = {row["filerid"]: row["party"] for row in sorted(stored(archive, "filer"), key=lambda row: row["row_id"])}
     anchors = {filer: float(party == "SLT") for filer, party in parties.items() if party in ("AMB", "SLT")}
     donors_of, filers_of = defaultdict(list), defaultdict(list)

@@ -174,7 +174,9 @@ def test_pagerank_matches_the_power_iteration(spark):
         for (src, dst), weight in weights.items():
             passed[dst] += scores[src] * weight / leaving[src]
         scores = {node: 0.15 / len(nodes) + 0.85 * passed[node] for node in nodes}
-    ranked = pagerank(frame(spark, "src dst weight", [(*edge, weight) for edge, weight in weights.items()]), rounds=6)
+    ranked = pagerank(
+        frame(spark, "src dst weight", [(*edge, weight) for edge, weight in weights.items()]), iterations=6
+    )
     assert dict(ranked.select("node", "score").collect()) == pytest.approx(scores, abs=1e-12)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import html
 import json
+import re
 
 import pytest
 
@@ -11,7 +13,8 @@ from tallyhouse.plans.describe import describe_exports
 from tallyhouse.plans.download import plan_export_downloads, plan_summary_downloads
 from tallyhouse.sources.files import file_sizes
 from tallyhouse.sources.portal import bucket_links, file_manifest
-from tests.support import bag, files, frame, rows, table
+from tallyhouse.sources.queries import extract_file_manifest
+from tests.support import bag, files, frame, rows, stored, table
 
 # The pages of a made-up portal.
 INDEX = """
@@ -66,6 +69,28 @@ def test_the_manifest_lists_files_and_links_that_lead_nowhere(responses):
     )
 
 
+def test_the_manifest_of_the_sample_archive(spark, archive):
+    saved = {row["url"]: row for row in stored(archive, "portal_responses") if row["body"] is not None}
+    buckets = {
+        (row["site"], label, html.unescape(href))
+        for row in saved.values()
+        if row["kind"] == "index" and re.search(r'17448">\s*<table', row["body"])
+        for href, label in re.findall('<td class="listText"><a(?: href="(.*?)")?>(.*?)</a>', row["body"])
+        if label not in ("", "more...")
+    }
+    expected = []
+    for site, label, href in buckets:
+        if label.count("_") != 1 or href not in saved:
+            expected.append((site, label, *[None] * 5, "no_page" if label.count("_") == 1 else "bad_label"))
+            continue
+        listing = html.unescape(saved[href]["body"].partition("outerTable")[2])
+        for onclick, text in re.findall('"listSubtitle"><a href="#"(?: onclick="(.*?)")?>(.*?)</a>', listing):
+            url = onclick.split("'")[1] if "(" in onclick else None
+            error = "bad_onclick" if onclick and not url else None
+            expected.append((site, label, *label.split("_"), *[*text.split(), None, None][:2], url, error))
+    assert rows(extract_file_manifest(spark, archive)) == bag(expected)
+
+
 @pytest.mark.parametrize(("force", "unchanged"), [(False, "cached"), (True, "fetch_forced")])
 def test_files_are_fetched_if_new_changed_or_forced(spark, responses, tmp_path, force, unchanged):
     bodies = {"Filer.txt": "é", "Debt.txt": "12345", "Receipt.txt": "1", "expense.txt": "1", "Contrib.txt": ""}
