@@ -19,15 +19,13 @@ _FILER_YEAR = ["year", "filerid"]
 
 def contribution_ledger(contrib: DataFrame) -> DataFrame:
     """One typed row per gift, that is per amount other than 0. The amounts add up to those of the contribution rows."""
-    kind = F.when(in_sections(CASH_SECTIONS), "cash").when(
-        in_sections(IN_KIND_SECTIONS), "in_kind"
-    ).otherwise("unknown")
+    kind = F.when(in_sections(CASH_SECTIONS), "cash").when(in_sections(IN_KIND_SECTIONS), "in_kind")
     return slots(contrib).where("amount <> 0").select(
         "row_id",
         "slot",
         *REPORT,
         "section",
-        kind.alias("kind"),
+        kind.otherwise("unknown").alias("kind"),
         clean_name("contributor").alias("donor"),
         zip5("zipcode").alias("zip5"),
         "given_on",

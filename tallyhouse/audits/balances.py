@@ -98,9 +98,9 @@ def amendment_changes(covers: DataFrame) -> DataFrame:
     fields = [name for name in FILING_FIELDS["filer"] if name not in ("filerid", "ammend")]
     values = F.array(*(F.col(name).cast("string") for name in fields))
     reports = attributed(covers).groupBy(*REPORT).agg(
-        F.count("*").alias("covers"), F.min_by(
-            values, "row_id"
-        ).alias("original"), F.max_by(values, "row_id").alias("amended")
+        F.count("*").alias("covers"),
+        F.min_by(values, "row_id").alias("original"),
+        F.max_by(values, "row_id").alias("amended"),
     )
     compared = F.inline(F.arrays_zip(text_array(fields), "original", "amended")).alias("field", "original", "amended")
     return reports.where("covers > 1").select(*REPORT, "covers", compared).where(~F.equal_null("original", "amended"))

@@ -62,11 +62,8 @@ def unknown_codes(filings: Filings, code_lists: DataFrame) -> DataFrame:
         F.count("*").alias("records"), F.count_distinct("filerid").alias("filers")
     )
     list_of = F.create_map(*(F.lit(name) for lists in CODED_FIELDS.values() for pair in lists.items() for name in pair))
-    listed = lookup(
-        counted.withColumn(
-            "list_name", list_of[F.col("field")]
-        ), distinct_codes(code_lists), ["list_name", "code"], "left"
-    )
+    used = counted.withColumn("list_name", list_of[F.col("field")])
+    listed = lookup(used, distinct_codes(code_lists), ["list_name", "code"], "left")
     problem = F.when(F.isnull("listings"), "unlisted").when(F.col("listings") > 1, "ambiguous")
     findings = listed.select("field", F.col("code").alias("value"), problem.alias("problem"), "records", "filers")
     return findings.where(F.col("problem").isNotNull())
@@ -102,9 +99,8 @@ def _cells(kind: str, table: DataFrame) -> DataFrame:
     rows = table.selectExpr(*(f"string({name}) AS {name}" for name in names), "1 AS weight")
     # A row without weight keeps the fields of an empty table in the profile.
     weightless = table.sparkSession.range(1, numPartitions=1).selectExpr("0 AS weight")
-    return union_all([rows, weightless]).unpivot("weight", names, "field", "value").withColumn(
-        "filing_type", F.lit(kind)
-    )
+    cells = union_all([rows, weightless]).unpivot("weight", names, "field", "value")
+    return cells.withColumn("filing_type", F.lit(kind))
 
 
 def _expected_fields() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
+from tallyhouse.functions.text import folded
 from tallyhouse.operators.ordered import group_sum, lower_medians, previous, row_number, scan_groups
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.schemas import CASH_SECTIONS, MONEY, PERIOD, TOTAL
@@ -53,9 +54,10 @@ def donors_paid_back(contrib: DataFrame, expense: DataFrame, within_days: int =
     """
     pair, day = ["filerid", "payee"], ["filerid", "payee", "paid_on"]
     paid = payments(expense).select("row_id", *day, "expamt")
-    given = gifts(contrib.where(in_sections(CASH_SECTIONS))).withColumnsRenamed(
-        {"donor": "payee", "given_on": "paid_on"}
-    )
+    # Few donors are also payees, so the others are dropped before anything is computed for them.
+    cash = contrib.where(in_sections(CASH_SECTIONS)).withColumn("payee", folded("contributor"))
+    from_payees = lookup(cash, paid.select(*pair).distinct(), pair, "left_semi")
+    given = gifts(from_payees).withColumnRenamed("given_on", "paid_on")
     days = union_all([given.select(*day, "amount"), paid.select(*day, "expamt")]).groupBy(*day).agg(
         F.count("amount").alias("gifts"), total("amount").alias("given"), F.count("expamt").alias("payments")
     )

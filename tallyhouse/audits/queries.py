@@ -17,7 +17,6 @@ from tallyhouse.sources.exports import parse_exports
 from tallyhouse.sources.quarantine import quarantine
 from tallyhouse.sources.summaries import document_matrices
 from tallyhouse.sources.tables import read_filings, read_for_parsing, read_table
-from tallyhouse.views import attributed
 
 
 def validate_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +109,7 @@ def export_changes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """What the raw exports would change in the stored contributions, report by report."""
     delivery = parse_exports(read_for_parsing(spark, data_dir, "export_files")).only("contrib")
     quarantine(delivery.rejected(), out_dir or new_folder(spark, "changes"), "export_files")
-    return gifts.export_changes(attributed(delivery.table("contrib")), read_table(spark, data_dir, "contrib"))
+    return gifts.export_changes(delivery.attributed().table("contrib"), read_table(spark, data_dir, "contrib"))
 
 
 def employer_bundles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,12 +51,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, step in _public_functions(actions).items():
         action, source = name.split("_")
         if action not in sources_of:
-            sources_of[action] = commands.add_parser(action).add_subparsers(required=True)
+            sources_of[action] = commands.add_parser(action, help=step.__doc__).add_subparsers(required=True)
         _add_parameters(sources_of[action].add_parser(source, help=step.__doc__, description=step.__doc__), step)
 
     queries = available_queries()
     query = commands.add_parser(
         "query",
+        help="Run one of the queries on an archive folder.",
         description="Run a query on an archive folder, and write its result as new Parquet in <out_dir>/<name>.",
         epilog="\n".join(f"{name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in queries.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,

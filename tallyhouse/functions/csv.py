@@ -53,6 +53,11 @@ def first_fields(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 2)
 
 
+def first_field(record: Column | str) -> Column:
+    """The first field of one record, still in its quotes."""
+    return F.regexp_extract(record, rf"\A{_LENIENT_FIELD}", 0)
+
+
 def fields(record: Column | str) -> Column:
     """The fields of one record, still in their quotes."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_LENIENT_FIELD}),"), 1)

@@ -83,12 +83,10 @@ def forecast_fundraising(covers: DataFrame, contrib: DataFrame, year: int = 2014
     what is usual for the period in years of that parity, plus the filer's own deviation shrunk toward none. The
     forecast is the median of the resulting mixture, which is 0 for a report that is more likely empty than not.
     """
-    entries = union_all(
-        [contributions(contrib).select(*REPORT, "amount"), attributed(covers).select(*REPORT, "row_id")]
-    )
-    sums = entries.where(
-        F.col("period").isin(*FULL_REPORT_PERIODS) & (F.col("year") <= str(year))
-    ).groupBy(*REPORT).agg(
+    filed = attributed(covers).select(*REPORT, "row_id")
+    entries = union_all([filed, contributions(contrib).select(*REPORT, "amount")])
+    relevant = entries.where(F.col("period").isin(*FULL_REPORT_PERIODS) & (F.col("year") <= str(year)))
+    sums = relevant.groupBy(*REPORT).agg(
         F.greatest(total("amount"), F.lit(0)).alias("actual"), F.count("row_id").alias("covers")
     )
     reports = checkpoint(sums.where("covers > 0").withColumn("parity", F.col("year").try_cast("int") % 2))

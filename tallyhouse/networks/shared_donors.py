@@ -97,9 +97,8 @@ def filer_affinities(contrib: DataFrame, transfers: DataFrame) -> DataFrame:
     sized = lookup(shared, shared.groupBy("filerid").agg(F.count("*").alias("donors")), ["filerid"])
     homes = sized.groupBy("donor_id").agg(F.min_by("filerid", F.struct("donors", "filerid")).alias("dst"))
     by_donors = lookup(shared, homes, ["donor_id"]).selectExpr("filerid AS src", "dst").where("src <> dst")
-    return union_all(
-        [by_donors, transfers.selectExpr("giver AS src", "recipient AS dst")]
-    ).withColumn("weight", F.lit(1))
+    by_money = transfers.selectExpr("giver AS src", "recipient AS dst")
+    return union_all([by_donors, by_money]).withColumn("weight", F.lit(1))
 
 
 def filer_communities(covers: DataFrame, affinities: DataFrame) -> DataFrame:

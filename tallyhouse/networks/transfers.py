@@ -20,9 +20,8 @@ from tallyhouse.views import attributed, contributions, in_sections
 
 def filer_names(covers: DataFrame) -> DataFrame:
     """Each ``name`` that exactly one filer has ever used, and that filer as ``named``. Shared names identify nobody."""
-    names = attributed(covers).where(has_text("filername")).select(
-        folded("filername").alias("name"), "filerid"
-    ).distinct()
+    named = attributed(covers).where(has_text("filername"))
+    names = named.select(folded("filername").alias("name"), "filerid").distinct()
     users = names.groupBy("name").agg(F.min("filerid").alias("named"), F.count("*").alias("users"))
     return users.where("users = 1").drop("users")
 

@@ -91,7 +91,8 @@ def _self_labelled(edges: DataFrame) -> DataFrame:
 def _relabelled(labelled: DataFrame) -> DataFrame:
     schema = labelled.selectExpr("src AS node", "src AS above", "src AS below").schema.toNullable()
     passed = labelled.hint("rebalance", "src").mapInArrow(blocks.pass_smallest_labels, schema)
-    labels = passed.groupBy("node").agg(F.min("above"), F.min("below"))
+    # A retried task can form other blocks and get further or less far. Staging makes both ends see the same labels.
+    labels = stage(passed.groupBy("node").agg(F.min("above").alias("above"), F.min("below").alias("below")))
     edges = labelled.select("src", "dst")
     for end in ("src", "dst"):
         edges = lookup(edges, labels.toDF(end, f"{end}_above", f"{end}_below"), [end])

@@ -112,13 +112,9 @@ def similar_rows(rows: DataFrame, min_jaccard: float) -> DataFrame:
     members = rows.select("name", F.explode("items").alias("item"))
     weighed = lookup(members, members.groupBy("item").agg(F.count("*").alias("popularity")), ["item"])
     rarest_first = F.sort_array(F.collect_list(F.struct("popularity", "item")))["item"]
-    gathered = weighed.repartition(shuffle_partitions(rows.sparkSession), "name").groupBy("name")
+    gathered = weighed.groupBy("name").agg(rarest_first.alias("items"))
     # The checkpoint fixes the generated ids.
-    sets = checkpoint(
-        gathered.agg(rarest_first.alias("items")).withColumns(
-            {"set": F.monotonically_increasing_id(), "size": F.size("items")}
-        )
-    )
+    sets = checkpoint(gathered.withColumns({"set": F.monotonically_increasing_id(), "size": F.size("items")}))
 
     size, as_smaller = F.col("size"), 2 * threshold / (1 + threshold)
     smallest_partner = _ceil_times(threshold, size)
@@ -132,9 +128,8 @@ def similar_rows(rows: DataFrame, min_jaccard: float) -> DataFrame:
     smaller = _signatures(sets, width(size), size - _ceil_times(as_smaller, size))
     larger = _signatures(sets, partner_widths, size - smallest_partner)
     still_possible = F.expr("least(size_a - skipped_a, size_b - skipped_b)")
-    pairs = _meet(smaller, larger, threshold).where(
-        _reaches(threshold, still_possible)
-    ).select("set_a", "set_b").distinct()
+    met = _meet(smaller, larger, threshold).where(_reaches(threshold, still_possible))
+    pairs = met.select("set_a", "set_b").distinct()
 
     for side in ("a", "b"):
         pairs = lookup(pairs, _side(sets, side), [f"set_{side}"])

@@ -77,8 +77,10 @@ def flatten_matrices(matrices: DataFrame, regular_cycles: Sequence[str]) -> Data
     chosen = matrices.withColumns(
         {"totals": totals_row("matrix"), "most_recent_cycle": most_recent_cycle("matrix", regular_cycles)}
     )
-    reason = F.when(F.isnull("matrix"), "bad_json").when(totals.isNull(), "no_totals_row").when(
-        cycle.isNull(), "no_cycle"
+    reason = (
+        F.when(F.isnull("matrix"), "bad_json")
+        .when(totals.isNull(), "no_totals_row")
+        .when(cycle.isNull(), "no_cycle")
     )
 
     def measure(heading: Column) -> Column:
@@ -96,9 +98,8 @@ def flatten_matrices(matrices: DataFrame, regular_cycles: Sequence[str]) -> Data
 
 def total_or_latest(matrices: DataFrame, regular_cycles: Sequence[str]) -> DataFrame:
     """One row per matrix and heading, whatever headings it has. A value that is no number is kept as a ``note``."""
-    values = flatten_matrices(matrices, regular_cycles).select(
-        *MATRIX_KEY, "most_recent_cycle", F.inline_outer("measures")
-    )
+    flattened = flatten_matrices(matrices, regular_cycles)
+    values = flattened.select(*MATRIX_KEY, "most_recent_cycle", F.inline_outer("measures"))
     parsed = values.where(F.col("heading").isNotNull()).withColumn("amount", parse_money(F.col("value")))
     note = F.when(F.col("amount").isNull(), F.col("value"))
     return parsed.select(*MATRIX_KEY, "heading", "measure", "most_recent_cycle", "origin", "amount", note.alias("note"))

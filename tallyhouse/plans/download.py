@@ -21,17 +21,14 @@ def decide_fetches(targets: DataFrame, landed: DataFrame, responses: DataFrame,
     the server did not announce counts as 0. Anything else is ``cached``, or ``fetch_forced`` with ``force``.
     """
     landed_sizes = landed.select(F.col("file_path").alias("target_path"), F.col("size_bytes").alias("landed_size"))
-    sized = targets.join(landed_sizes, "target_path", "left").join(
-        responses.select("url", "remote_size"), "url", "left"
-    )
+    local = targets.join(landed_sizes, "target_path", "left")
+    sized = local.join(responses.select("url", "remote_size"), "url", "left").fillna({"remote_size": 0})
     action = (
         F.when(F.col("landed_size").isNull(), "fetch_new")
         .when(F.col("landed_size") != F.col("remote_size"), "fetch_changed")
         .otherwise("fetch_forced" if force else "cached")
     )
-    return sized.fillna({"remote_size": 0}).select(
-        *targets.columns, "landed_size", "remote_size", action.alias("action")
-    )
+    return sized.select(*targets.columns, "landed_size", "remote_size", action.alias("action"))
 
 
 def _publish_fetches(plan: DataFrame, out_dir: str, name: str) -> DataFrame:

@@ -34,6 +34,10 @@ class ExportFormat:
     null_tokens: tuple[str, ...] = ("", "NA", "N/A", "NULL", "NaN")
     """The values, quoted or not, that mean null."""
 
+    def null_fields(self) -> list[str]:
+        """Every way in which a field can spell null."""
+        return [spelling for token in self.null_tokens for spelling in (token, f'"{token}"')]
+
 
 DEFAULT_FORMAT = ExportFormat()
 
@@ -53,13 +57,18 @@ class Delivery:
         of_kind = F.col("filing_type") == kind
         return Delivery(self.files.where(of_kind), self.records.where(of_kind), self.export_format)
 
+    def attributed(self) -> Delivery:
+        """The delivery without the records that name no filer. Only their first field is looked at."""
+        names_filer = ~csv.first_field("record").isin(self.export_format.null_fields())
+        return Delivery(self.files, self.records.where(names_filer), self.export_format)
+
     def rejected(self) -> DataFrame:
         """``file_path``, ``reason`` and ``body`` of each file that is not loaded."""
         return self.files.where(F.col("reason").isNotNull()).select("file_path", "reason", "body")
 
     def values(self) -> DataFrame:
         """The records of all types, adding their ``fields`` as an array of text in which null tokens are null."""
-        nulls = [spelling for token in self.export_format.null_tokens for spelling in (token, f'"{token}"')]
+        nulls = self.export_format.null_fields()
         fields = F.transform(csv.fields("record"), lambda field: F.when(~field.isin(nulls), csv.unquote(field)))
         return self.records.withColumn("fields", fields)
 
@@ -69,7 +78,8 @@ class Delivery:
 
     def filings(self) -> Filings:
         """The typed records of all five types, without those that name no filer."""
-        return {kind: self.table(kind).where(F.col("filerid").isNotNull()) for kind in FILING_TYPES}
+        attributed = self.attributed()
+        return {kind: attributed.table(kind) for kind in FILING_TYPES}
 
 
 def typed_fields(kind: str, rename: Callable[[str], str] = str) -> list[str]:

@@ -65,12 +65,11 @@ def to_fragments(delivery: Delivery, records_per_part: int = RECORDS_PER_PART) -
     cases = " ".join(
         f"WHEN '{kind}' THEN to_json({one}, map('ignoreNullFields', 'false'))" for kind, one in objects.items()
     )
-    rendered = delivery.values().selectExpr(
+    rendered = delivery.attributed().values().selectExpr(
         *FILE_COLUMNS, "record_no", "fields[0] AS filerid", f"CASE filing_type {cases} END AS json"
     )
-    texts = stage(rendered).where(F.col("filerid").isNotNull())
     key = ["filing_type", *REPORT]
-    numbered = scan_groups(texts, key, ["file_path", "record_no"], position=row_number())
+    numbered = scan_groups(stage(rendered), key, ["file_path", "record_no"], position=row_number())
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
     parts = numbered.groupBy(*key, F.floor((F.col("position") - 1) / records_per_part).alias("part"))
     documents = parts.agg(F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("body"))

@@ -43,9 +43,8 @@ class ExportIngest(StreamJob):
         reason = F.col("reason")
         status = F.when(reason.isNull(), "loaded").when(reason == "unknown_type", "skipped").otherwise("rejected")
         verdicts = delivery.files.withColumns({"status": status, "body": F.when(reason.isNotNull(), F.col("body"))})
-        additions = [
-            (self.verdicts, verdicts), *((self.tables[kind], rows) for kind, rows in delivery.filings().items())
-        ]
+        additions = [(self.tables[kind], rows) for kind, rows in delivery.filings().items()]
+        additions.append((self.verdicts, verdicts))
         run_together(self.spark, *(functools.partial(table.append, rows, batch_id) for table, rows in additions))
 
     def summary(self) -> DataFrame:
@@ -54,9 +53,8 @@ class ExportIngest(StreamJob):
             table.read().select("file_path", row_amount(kind).alias("amount")) for kind, table in self.tables.items()
         )
         loaded = rows.groupBy("file_path").agg(F.count("*").alias("records"), total("amount").alias("amount"))
-        return self.verdicts.read().select("file_path", "status").join(
-            loaded, "file_path", "left"
-        ).fillna({"records": 0})
+        seen = self.verdicts.read().select("file_path", "status")
+        return seen.join(loaded, "file_path", "left").fillna({"records": 0})
 
 
 def folder_readiness(arrivals: DataFrame) -> DataFrame:

@@ -70,11 +70,8 @@ class ExpenseCoverMatch(StreamJob):
         earlier = same_periods(self.journal.read(before=batch_id), arrived)
         is_expense, is_cover = map(F.isnotnull, _PAIR)
 
-        of_new_expenses = pair_with_covers(
-            arrived.where(is_expense), union_all([earlier, arrived]).where(is_cover), "left"
-        )
+        all_covers = union_all([earlier, arrived]).where(is_cover)
+        of_new_expenses = pair_with_covers(arrived.where(is_expense), all_covers, "left")
         of_new_covers = checkpoint(pair_with_covers(earlier.where(is_expense), arrived.where(is_cover), "inner"))
-        now_matched = of_new_covers.select(
-            "expense_row_id", F.lit(None).cast("bigint").alias("cover_row_id")
-        ).distinct()
+        now_matched = of_new_covers.selectExpr("expense_row_id", "bigint(NULL) AS cover_row_id").distinct()
         self.table.upsert(union_all([of_new_expenses, of_new_covers]), batch_id, withdraw=now_matched)
