@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on any of these. They make the jobs faster, and keep streaming state off the executors' heaps.
+# The jobs need none of these. They make them faster, and keep streaming state off the executors' heaps.
 SESSION_DEFAULTS = {
     "spark.app.name": "tallyhouse",
     "spark.ui.enabled": "false",

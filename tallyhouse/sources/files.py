@@ -57,7 +57,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         return file_sizes(empty_table(spark, FILES))
     files = read_files(spark, folder)
     # Scans leave out empty files, but the listing that Spark has made for the scan has them.
-    listed = spark.createDataFrame(files.inputFiles(), "string")
+    listed = storage.listed_files(files)
     everything = listed.select(relative_path(spark, folder, F.col("value")).alias("file_path"))
     return everything.join(files.select("file_path", "size_bytes"), "file_path", "left").fillna({"size_bytes": 0})
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -44,6 +44,13 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in matches)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URI of each file that Spark has listed for a scan, as ``value``. The list never leaves the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+
+
 def touch(spark: SparkSession, folder: str, relative_paths: list[str]) -> None:
     """Create empty marker files below ``folder``."""
     file_system, hadoop_path = _resolve(spark, folder)

@@ -20,7 +20,14 @@ from tallyhouse.schemas import MONEY_FIELDS, TABLE_SCHEMAS
 from tallyhouse.session import LOCAL_SETTINGS, build_session
 
 START = datetime(2014, 1, 1, tzinfo=timezone.utc)
-JVM_OPTIONS = ("-XX:+UseParallelGC", "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m")
+JVM_OPTIONS = (
+    "-Xms3g",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+)
 
 
 def start_session() -> SparkSession:
@@ -30,6 +37,8 @@ def start_session() -> SparkSession:
         {
             **LOCAL_SETTINGS,
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.log.level": "ERROR",

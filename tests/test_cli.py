@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.plans import queries
+from tallyhouse.plans.merge import FilingStore
 from tallyhouse.plans.warehouse import summary_table
 from tallyhouse.statements import load_sql
 from tests.support import assert_matches_sql, bag, rows, run_sql, stored, stored_files, write_files
@@ -73,6 +74,12 @@ def test_describing_validating_and_watching_folders(spark, tiny_archive, disk):
     assert seen == bag(verdict for verdict in verdicts if bodies[verdict[0]])
 
 
+def test_merging_into_a_new_store_adds_everything(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", {"site/2014/1/Debt.txt": "001,2014\n002,2014\n"})
+    main(["merge", "exports", landing, f"{tmp_path}/store", "--no-header"])
+    assert rows(FilingStore(spark, f"{tmp_path}/store").read()["debt"], "filerid") == bag([("001",), ("002",)])
+
+
 def test_a_query_is_written_as_a_table(spark, tiny_archive, tmp_path):
     main(["query", "top_payees", tiny_archive, str(tmp_path)])
     assert_matches_sql(

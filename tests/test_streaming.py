@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 
@@ -26,9 +27,13 @@ READS = {
 
 
 def land(landing: Path, name: str, delivery: pa.Table) -> None:
+    """Add a file to a table. Each file claims to be a month older than the one before, as a copied file may."""
     folder = landing / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(delivery, folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
+    number = len(list(folder.iterdir()))
+    path, modified = folder / f"delivery-{number}.parquet", at(-720 * number).timestamp()
+    pq.write_table(delivery, path)
+    os.utime(path, (modified, modified))
 
 
 def forget_last_commit(out_dir: Path) -> None:
