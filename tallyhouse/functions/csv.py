@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 _LINE_END = r"\r?(?:\n|\z)"
 _BLANK_LINES = rf"(?:{_LINE_END})*+"
-_BARE = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_LONE_CR = r"\r(?!\n|\z)"
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+# The quoted start of a field, if it has one. The quote may stay open until the end of the text.
+_QUOTED_PART = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
 
-ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_BARE}'
-# The same, except that a quote may stay open until the end of the text.
-_LENIENT_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_BARE}'
-_RECORD = rf"(?!{_LINE_END})(({_LENIENT_FIELD})(?:,{_LENIENT_FIELD})*+){_LINE_END}"
+# A field whose quotes close. The last of a record takes in the CR of the line end, which is harmless in a check.
+ANY_FIELD = rf'(?:(?!")|"{_INSIDE_QUOTES}")[^,\n]*+'
+# Runs of plain text, quoted parts at the start of a field, and quotes or CRs that mean nothing.
+_REST_OF_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|{_LONE_CR})*+'
 
 
 def field_of(pattern: str, words: Sequence[str]) -> str:
@@ -45,25 +47,25 @@ def records_fit(text: Column, field_patterns: Sequence[str], skip_first: bool) -
 
 def records(text: Column | str) -> Column:
     """The text of each record, without blank lines and line ends."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    return F.regexp_extract_all(text, F.lit(f"(?!{_LINE_END})({_REST_OF_RECORD}){_LINE_END}"), 1)
 
 
 def first_fields(text: Column | str) -> Column:
     """The first field of each record, still in its quotes. An unclosed quote runs to the end of the text."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 2)
-
-
-def first_field(record: Column | str) -> Column:
-    """The first field of one record, still in its quotes."""
-    return F.regexp_extract(record, rf"\A{_LENIENT_FIELD}", 0)
+    first = rf"{_QUOTED_PART}(?:[^,\r\n]++|{_LONE_CR})*+"
+    return F.regexp_extract_all(text, F.lit(f"(?!{_LINE_END})({first}){_REST_OF_RECORD}{_LINE_END}"), 1)
 
 
 def fields(record: Column | str) -> Column:
     """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_LENIENT_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED_PART}[^,]*+),"), 1)
 
 
 def unquote(field: Column) -> Column:
-    """The value of a field."""
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The value of a field. Text after a closing quote is kept as it stands."""
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == F.length(field), F.btrim(field, F.lit('"')))
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    )

@@ -18,7 +18,8 @@ def file_stem(path: Column | str) -> Column:
 
 def folder_above(path: Column | str, levels: int) -> Column:
     """The name of the folder that is ``levels`` above the file, 1 being its own; null if the path is too short."""
-    return F.try_element_at(F.split(path, "/"), F.lit(-1 - levels))
+    below, from_folder = F.substring_index(path, "/", -levels), F.substring_index(path, "/", -levels - 1)
+    return F.when(from_folder != below, F.substring_index(from_folder, "/", 1))
 
 
 def folder_depth(path: Column | str) -> Column:

@@ -32,7 +32,7 @@ class ExportFormat:
     skip_first_record: bool = True
     """Whether each file's first record is taken for a header, whatever it holds."""
     null_tokens: tuple[str, ...] = ("", "NA", "N/A", "NULL", "NaN")
-    """The values, quoted or not, that mean null."""
+    """The values, quoted or not, that mean null. None of them may hold a comma."""
 
     def null_fields(self) -> list[str]:
         """Every way in which a field can spell null."""
@@ -59,7 +59,7 @@ class Delivery:
 
     def attributed(self) -> Delivery:
         """The delivery without the records that name no filer. Only their first field is looked at."""
-        names_filer = ~csv.first_field("record").isin(self.export_format.null_fields())
+        names_filer = ~F.substring_index("record", ",", 1).isin(self.export_format.null_fields())
         return Delivery(self.files, self.records.where(names_filer), self.export_format)
 
     def rejected(self) -> DataFrame:

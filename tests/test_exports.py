@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.functions import csv as dialect
 from tallyhouse.schemas import FILING_FIELDS
 from tallyhouse.sources.exports import ExportFormat, cover_filer_ids, parse_exports
 from tallyhouse.sources.files import list_files
 from tallyhouse.sources.landing import LandingFolder
-from tests.support import bag, files, final_plan, rows, settings, write_files
+from tests.support import bag, files, final_plan, frame, rows, settings, write_files
 
 HEADER = ",".join(FILING_FIELDS["receipt"]).upper() + "\n"
 
@@ -70,6 +73,19 @@ def test_values_survive_whatever_a_csv_writer_does(spark, ending):
     assert rows(records, "record_no filerid recdesc recamt") == bag(expected)
 
 
+def test_any_text_splits_as_the_standard_csv_reader_splits_it(spark):
+    pieces = ["a", ",", '"', "\n", "\r\n"]
+    texts = ["".join(parts) for size in range(7) for parts in itertools.product(pieces, repeat=size)]
+    text = F.col("text")
+    split = F.transform(dialect.records(text), lambda record: F.transform(dialect.fields(record), dialect.unquote))
+    results = frame(spark, "text", ((one,) for one in texts)).select(text, dialect.quotes_close(text), split)
+    for one, closes, records in results.collect():
+        # A further line stands alone only if no quote was left open.
+        *expected, last = (record for record in csv.reader(io.StringIO(f"{one}\nend", newline="")) if record)
+        assert closes == (last == ["end"]), repr(one)
+        assert not closes or records == expected, repr(one)
+
+
 def test_null_tokens_and_the_header_are_settings(spark):
     landed = files(spark, {"2014/1/receipt.txt": "\n".join(map(receipt, ["first", '"NULL"', "NA ", "-"]))})
     assert rows(parse_exports(landed).filings()["receipt"], "filerid") == bag([("NA ",), ("-",)])
