@@ -16,6 +16,9 @@ CORPUS_SCHEMAS = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
+# The column that :func:`document_key` gives, for use in schemas.
+KEY_FIELD = "key struct<doc_id: long, text_hash: long>"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder. It has at least the columns in ``CORPUS_SCHEMAS``."""
