@@ -2,25 +2,144 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import packing, token_files
+from tallyhouse.llm import (
+    chat,
+    decontamination,
+    embeddings,
+    packing,
+    pii,
+    quality,
+    repeats,
+    simhash,
+    token_files,
+    url_filters,
+)
 from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.tokenizing import tokenizer_file
-from tallyhouse.scratch import new_folder
+from tallyhouse.llm.url_filters import ALLOW, BLOCK
+from tallyhouse.scratch import new_folder, stage
 
 TOKENIZER = "byte_bpe_50k.json"
-SEQUENCE_TOKENS = 2048
+SEQUENCE_TOKENS = 2_048
+MIN_QUALITY = 0.3
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
+
+# Verdict, host and path of the sites that the crawl has decided on.
+SITE_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+
+# Addresses that seldom lead to prose: advertising, gambling and adult sites, accounts and shops, listings, and binaries.
+URL_PATTERNS = (
+    (BLOCK, "||ads."),
+    (BLOCK, "||adserver."),
+    (BLOCK, "/adclick^"),
+    (BLOCK, "/banners/*.gif^"),
+    (BLOCK, "||casino."),
+    (BLOCK, "-casino-"),
+    (BLOCK, ".xxx^"),
+    (BLOCK, "/wp-login.php"),
+    (BLOCK, "/login^"),
+    (BLOCK, "/signup^"),
+    (BLOCK, "/cart^"),
+    (BLOCK, "/checkout^"),
+    (BLOCK, "^sessionid="),
+    (BLOCK, "/search?*q="),
+    (BLOCK, "/tag/*/page/"),
+    (BLOCK, "?page=*&ref="),
+    (BLOCK, ".exe|"),
+    (BLOCK, ".zip|"),
+    (ALLOW, "/docs/*/login^"),
+    (ALLOW, "/wiki/"),
+)
+
+
+def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and its group of near duplicates."""
+    return simhash.near_duplicates(read_corpus(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its protected entities as counts and as a digest, and all spans that would be hidden."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return pii.find_personal_data(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.ENTITY_KINDS),
+        F.sha2(listed(of_kinds(*pii.ENTITY_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's benchmark as questions and answers."""
+    return decontamination.split_items(read_corpus(spark, data_dir, "benchmark"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds an item of the benchmark, and the evidence."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return decontamination.contamination_report(docs, benchmark_items(spark, data_dir))
+
+
+def is_held_out() -> Column:
+    """Whether ``doc_id`` belongs to the fifth of the documents whose labels are never learnt."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The quality classifier, trained on the corpus's labels that are not held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
+    return quality.train_quality(read_corpus(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and predicted label."""
+    scored = quality.with_quality(read_corpus(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Write conversations as training windows, and digest what can be read back from them."""
+    return chat.conversation_digests(stage(chat.format_conversations(turns, tokenizer_file(TOKENIZER))))
 
 
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents as ORC, each ended by id 2, and list what the files hold."""
-    folder = new_folder(spark, "token-ids")
-    token_files.write_token_files(read_corpus(spark, data_dir, "documents"), folder, tokenizer_file(TOKENIZER), end_id=2)
+    docs, folder = read_corpus(spark, data_dir, "documents"), new_folder(spark, "token-ids")
+    token_files.write_token_files(docs, folder, tokenizer_file(TOKENIZER), end_id=2)
     return token_files.token_manifest(spark, folder)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which site rule or pattern."""
+    sites = url_filters.site_rules(_literal_table(spark, SITE_RULES).toDF("verdict", "host", "path"))
+    patterns = url_filters.pattern_rules(_literal_table(spark, URL_PATTERNS).toDF("verdict", "pattern"))
+    judged = url_filters.judge_urls(read_corpus(spark, data_dir, "pages"), sites.unionByName(patterns))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it lies in 400-byte passages that occur again, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeats.remove_repeats(read_corpus(spark, data_dir, "documents"), window=400).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The place and checksum of every piece of the documents, each ended by id 0, in sequences of 2,048 tokens."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file(TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
@@ -30,3 +149,12 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`packing_layout` of all documents."""
     return packing_layout(read_corpus(spark, data_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.95 or more, and its component."""
+    return embeddings.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def _literal_table(spark: SparkSession, rows: Sequence[Sequence[str]]) -> DataFrame:
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows))))
