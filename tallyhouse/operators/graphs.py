@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.relational import broadcast_if_small, lookup, union_all
-from tallyhouse.scratch import checkpoint, counted, stage
+from tallyhouse.operators.relational import broadcast_if_small, is_small, lookup, union_all
+from tallyhouse.scratch import checkpoint, counted, stage, staging_path
 
 # The iterations between two checkpoints run as one query, and share one exchange of the edges.
 _ITERATIONS_PER_CHECKPOINT = 4
@@ -26,9 +26,10 @@ def spread(edges: DataFrame, values: DataFrame, plus: DataFrame | None = None) -
 
 
 def iterate(
-    state: DataFrame, step: Callable[
-        [DataFrame], DataFrame
-    ], iterations: int, checkpoint_every: int = _ITERATIONS_PER_CHECKPOINT
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    iterations: int,
+    checkpoint_every: int = _ITERATIONS_PER_CHECKPOINT,
 ) -> DataFrame:
     """Apply ``step`` so many times, cutting the lineage so that a lost executor costs a few iterations at most."""
     for done in range(iterations):
@@ -78,21 +79,36 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 def shortest_paths_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """Each ``node`` that can reach a ``target``, with the least number of ``hops`` and the smallest ``next_node``.
 
-    A breadth-first search against the edges. While the frontier is small it is broadcast, and the edges stay in place.
+    A breadth-first search against the edges, in which each hop writes only its new frontier. While the frontier is
+    small it is broadcast, and neither the edges nor the nodes reached so far are shuffled.
     """
-    no_node = F.lit(None).cast(targets.schema["target"].dataType)
-    start = targets.select(
-        F.col("target").alias("node"),
-        F.struct(F.lit(0).alias("hops"), no_node.alias("next_node"), "target").alias("way"),
+    spark, no_node = edges.sparkSession, F.lit(None).cast(targets.schema["target"].dataType)
+    folder = staging_path(spark)
+
+    def append(rows: DataFrame) -> DataFrame:
+        rows.write.mode("append").parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    new = targets.distinct().select(
+        F.col("target").alias("node"), "target", F.lit(0).alias("hops"), no_node.alias("next_node")
     )
-    reached, newly_reached = counted(checkpoint, start)
+    n_reached = 0
     for hops in itertools.count(1):
-        if not newly_reached:
-            break
-        frontier = reached.where(F.col("way.hops") == hops - 1).selectExpr("node AS dst", "way.target")
-        further = lookup(edges, broadcast_if_small(frontier, newly_reached), ["dst"]).selectExpr(
-            "src AS node", f"struct({hops} AS hops, dst AS next_node, target) AS way"
+        reached, n_new = counted(append, new)
+        if not n_new:
+            return reached
+        n_reached += n_new
+        frontier = reached.where(F.col("hops") == hops - 1).selectExpr("node AS dst", "target")
+        further = lookup(edges, broadcast_if_small(frontier, n_new), ["dst"]).groupBy(F.col("src").alias("node"))
+        ways = further.agg(F.min(F.struct("dst", "target")).alias("way"))
+        new = _not_among(ways, reached.select("node"), n_reached).selectExpr(
+            "node", "way.target", f"{hops} AS hops", "way.dst AS next_node"
         )
-        best = reached.unionByName(further).groupBy("node").agg(F.min("way").alias("way"))
-        reached, newly_reached = counted(checkpoint, best, F.col("way.hops") == hops)
-    return reached.select("node", "way.target", "way.hops", "way.next_node")
+
+
+def _not_among(rows: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+    """The rows whose ``node`` is none of ``count`` nodes. If those are many, the rows first pick out their own."""
+    if not is_small(count):
+        rows, count = counted(stage, rows)
+        nodes = nodes.join(broadcast_if_small(rows.select("node"), count), "node", "left_semi")
+    return rows.join(broadcast_if_small(nodes, count), "node", "left_anti")

@@ -13,15 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.relational import lookup, union_all
-from tallyhouse.scratch import checkpoint
+from tallyhouse.operators.relational import broadcast_if_small, lookup, union_all
+from tallyhouse.scratch import checkpoint, counted, stage
 from tallyhouse.session import shuffle_partitions
 
 # Session setting: the number of rows above which a group is cut into slices.
 HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = "500000"
-# Only the largest groups are cut. Any other holds less than one part in this many of all rows.
-_MAX_HOT_GROUPS = 2_000
 
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 _THROUGH_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -113,24 +111,26 @@ def last_known(value: Column) -> Scan:
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan, going through each group in ascending ``order``, which must have no ties.
 
-    ``rows`` is read more than once, so checkpoint it first if it is costly to compute.
+    ``rows`` is read more than once, so stage it first if it is costly to compute.
     """
     whole_group = Window.partitionBy(*keys).orderBy(*order)
     unsliced = rows.withColumns({name: scan.within(whole_group) for name, scan in scans.items()})
-    hot_hashes = _hot_group_hashes(rows, keys)
-    if not hot_hashes:
+    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
+    # Groups are counted by a hash of their keys. A collision slices a group needlessly, and changes no result.
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    oversized, n_oversized = counted(checkpoint, hashed.groupBy("_group").count().where(F.col("count") > limit))
+    if not n_oversized:
         return unsliced
 
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    # Range boundaries come from a sample. The checkpoint fixes them, so that rows and summaries see the same slices.
-    by_range = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    sliced = checkpoint(by_range.withColumn("_slice", F.spark_partition_id()))
+    hot_groups = broadcast_if_small(oversized.select("_group"), n_oversized)
+    hot, others = (lookup(hashed, hot_groups, ["_group"], how) for how in ("left_semi", "left_anti"))
+    # Range boundaries come from a sample. Staging fixes them, so that rows and summaries see the same slices.
+    by_range = hot.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    number = F.expr(f"monotonically_increasing_id() DIV {limit}")
+    sliced = stage(by_range.sortWithinPartitions(*keys, *order).withColumn("_slice", number))
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    scanned = union_all([sliced, rows.where(~is_hot)]).withColumns(
-        {name: scan.within(one_slice) for name, scan in scans.items()}
-    )
-    # Ranges do not overlap, so there are at most as many summaries as hot groups and shuffle partitions together.
-    corrected = lookup(scanned, F.broadcast(_inherited(sliced, keys, order, scans)), [*keys, "_slice"], "left")
+    scanned = union_all([sliced, others]).withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
+    corrected = lookup(scanned, stage(_inherited(sliced, keys, order, scans)), [*keys, "_slice"], "left")
     types = {name: unsliced.schema[name].dataType for name in scans}
     results = {
         name: scan.merge(F.col(name), F.col(f"_inherited_{name}")).cast(types[name]) for name, scan in scans.items()
@@ -138,14 +138,6 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **sc
     return corrected.withColumns(results).select(*unsliced.columns)
 
 
-def _hot_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Key hashes of the oversized groups, from a fixed-size sketch. An error here costs balance, never exactness."""
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
-    sketch = F.expr(f"approx_top_k(key_hash, {_MAX_HOT_GROUPS}, {5 * _MAX_HOT_GROUPS})")
-    oversized = F.filter(sketch, lambda group: group["count"] > limit)["item"]
-    return rows.select(F.xxhash64(*keys).alias("key_hash")).agg(oversized).first()[0]
-
-
 def _inherited(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
     position = F.struct(*order)
     summaries = sliced.groupBy(*keys, "_slice").agg(
@@ -171,7 +163,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time:
             versions.select(*shared, values.alias("_version"), F.lit(False).alias("_is_row")),
         ]
     )
-    filled = scan_groups(merged, keys, [time, "_is_row", tie_break], _current=last_known(F.col("_version")))
+    filled = scan_groups(stage(merged), keys, [time, "_is_row", tie_break], _current=last_known(F.col("_version")))
     return filled.where("_is_row").select(*rows.columns, "_current.*")
 
 

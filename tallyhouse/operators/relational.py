@@ -30,9 +30,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def is_small(row_count: int) -> bool:
+    """Whether a narrow table of so many rows may be broadcast."""
+    return row_count <= _BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table for broadcasting if it was counted and found small; a larger one is joined by shuffle."""
-    return F.broadcast(table) if row_count <= _BROADCAST_ROWS else table
+    return F.broadcast(table) if is_small(row_count) else table
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Column | str, *aggregates: Column) -> DataFrame:

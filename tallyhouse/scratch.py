@@ -48,6 +48,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def staging_path(spark: SparkSession) -> str:
+    """Like :func:`new_folder`, for a table that lasts only as long as the application."""
+    return f"{_staging_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -60,10 +65,9 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column and has a true size. Loops that join their state with
     itself need the latter, because a checkpoint inherits a size estimate that would be squared on every pass.
     """
-    spark = rows.sparkSession
-    folder = f"{_staging_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = staging_path(rows.sparkSession)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def counted(store: Callable[[DataFrame], DataFrame], rows: DataFrame, *conditions: Column) -> tuple:
