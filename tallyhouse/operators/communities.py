@@ -1,39 +1,57 @@
 """Dividing a weighted graph into communities by modularity, in the manner of the Louvain method.
 
-Nodes move to the neighbouring community that gains most, the communities are contracted into nodes, and the same is
-done on the smaller graph. Edges are rows of ``src``, ``dst`` and a positive ``weight``; their direction is ignored.
+Nodes move to the neighbouring community that gains most. The communities are then contracted into nodes, which move in
+the same way, and the two steps alternate until neither raises the modularity. Edges are rows of ``src``, ``dst`` and a
+positive ``weight``; their direction is ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components, with_component
 from tallyhouse.operators.relational import leader, lookup, union_all
-from tallyhouse.scratch import counted, stage
+from tallyhouse.scratch import stage
+
+
+class _Division(NamedTuple):
+    """Each node's community and its best move, with figures that are in units of edge weight."""
+
+    members: DataFrame
+    quality: float
+    on_offer: float
+    """What all the moves would gain if each were made alone."""
+    keenest: object
 
 
-def find_communities(edges: DataFrame, levels: int = 2, sweeps: int = 2, resolution: float = 1.0) -> DataFrame:
-    """The ``community`` of each ``node`` on an edge. A higher ``resolution`` gives smaller ones."""
+def find_communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 1e-4) -> DataFrame:
+    """The ``community`` of each ``node`` on an edge. A higher ``resolution`` gives smaller ones.
+
+    The search ends when all moves of single nodes together offer no more than ``tolerance`` in modularity, and neither
+    do all mergers of two communities.
+    """
     both_ways = union_all(
         [edges.select("src", "dst", "weight"), edges.selectExpr("dst AS src", "src AS dst", "weight")]
     )
     graph = _merged(both_ways)
     volumes = _volumes(graph)
-    price = resolution / (volumes.agg(F.sum("volume")).first()[0] or 1.0)
+    total = float(volumes.agg(F.sum("volume")).first()[0] or 1)
+    price, negligible = resolution / total, tolerance * total
 
     members = _attached(graph, volumes, price)
-    for level in range(levels):
-        if level:
-            coarse = _merged(_between_communities(graph, members))
-            merges = _attached(coarse, _volumes(coarse), price).selectExpr("node AS community", "community AS merged")
-            members = stage(lookup(members, merges, ["community"]).selectExpr("node", "volume", "merged AS community"))
-        for sweep in range(sweeps):
-            members, restless = counted(stage, _swept(graph, members, price, level * sweeps + sweep), F.col("restless"))
-            if not restless:
-                break
-    return members.select("node", "community")
+    while True:
+        members, _ = _settled(graph, members, price, negligible)
+        coarse = _merged(_between_communities(graph, members))
+        alone = stage(_volumes(coarse).selectExpr("*", "node AS community"))
+        merges, merged = _settled(coarse, alone, price, negligible)
+        if not merged:
+            return members.select("node", "community")
+        renamed = lookup(members, merges.selectExpr("node AS community", "community AS merged"), ["community"])
+        members = stage(renamed.selectExpr("node", "volume", "merged AS community"))
 
 
 def _merged(edges: DataFrame) -> DataFrame:
@@ -65,8 +83,24 @@ def _attached(graph: DataFrame, volumes: DataFrame, price: float) -> DataFrame:
     )
 
 
-def _swept(graph: DataFrame, members: DataFrame, price: float, turn: int) -> DataFrame:
-    """Move nodes to their best communities. Half of them move per turn, so that neighbours do not just swap places."""
+def _settled(graph: DataFrame, members: DataFrame, price: float, negligible: float) -> tuple[DataFrame, bool]:
+    """Move nodes until what they could still gain is negligible, and tell whether any moved.
+
+    Neighbours that move at once can undo each other. So only a share of the nodes moves per sweep, and a sweep that
+    does not help is dropped and halves the share. The keenest node always moves, and alone it is sure to help.
+    """
+    best, share = _assessed(graph, members, price), 0.5
+    for sweep in itertools.count():
+        if best.on_offer <= negligible:
+            return best.members, sweep > 0
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**32)) < int(share * 2**32)
+        moves = (F.col("gain") > 0) & (is_drawn | (F.col("node") == F.lit(best.keenest)))
+        community = F.when(moves, F.col("option")).otherwise(F.col("community")).alias("community")
+        trial = _assessed(graph, best.members.select("node", "volume", community), price)
+        best, share = (trial, min(1.0, 1.25 * share)) if trial.quality > best.quality else (best, share / 2)
+
+
+def _assessed(graph: DataFrame, members: DataFrame, price: float) -> _Division:
     neighbours = lookup(graph.where("src <> dst"), members.selectExpr("node AS dst", "community AS option"), ["dst"])
     options = union_all(
         [
@@ -78,13 +112,17 @@ def _swept(graph: DataFrame, members: DataFrame, price: float, turn: int) -> Dat
     sizes = members.groupBy(F.col("community").alias("option")).agg(F.sum("volume").alias("size"))
     weighed = lookup(lookup(ties, sizes, ["option"]), members.select("node", "volume", "community"), ["node"])
 
-    others = F.col("size") - F.when(F.col("option") == F.col("community"), F.col("volume")).otherwise(0)
-    gain = F.col("weight") - price * F.col("volume") * others
-    best = weighed.groupBy("node", "volume", "community").agg(leader("option", gain).alias("best"))
-    may_move = F.pmod(F.xxhash64("node"), 2) == turn % 2
-    return best.select(
-        "node",
-        "volume",
-        F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"),
-        (F.col("best") != F.col("community")).alias("restless"),
+    stays = F.col("option") == F.col("community")
+    worth = F.col("weight") - price * F.col("volume") * (F.col("size") - F.when(stays, F.col("volume")).otherwise(0))
+    staying = F.max(F.when(stays, worth))
+    choices = weighed.groupBy("node", "volume", "community").agg(
+        leader("option", worth).alias("option"), staying.alias("worth"), (2 * (F.max(worth) - staying)).alias("gain")
     )
+    figures = {
+        "quality": F.zeroifnull(F.sum("worth")),
+        "on_offer": F.zeroifnull(F.sum("gain")),
+        "keenest": leader("node", "gain"),
+    }
+    seen = Observation()
+    stored = stage(choices.observe(seen, *(figure.alias(name) for name, figure in figures.items())))
+    return _Division(stored, **seen.get)

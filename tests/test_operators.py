@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import blocks, ordered
+from tallyhouse.operators import blocks, ordered, relational
 from tallyhouse.operators.communities import find_communities
 from tallyhouse.operators.components import connected_components, strong_components
 from tallyhouse.operators.graphs import pagerank, shortest_paths_to
@@ -180,7 +181,9 @@ def test_pagerank_matches_the_power_iteration(spark):
     assert dict(ranked.select("node", "score").collect()) == pytest.approx(scores, abs=1e-12)
 
 
-def test_shortest_paths_prefer_the_smallest_next_node(spark):
+@pytest.mark.parametrize("broadcast_rows", [2, 100])
+def test_shortest_paths_prefer_the_smallest_next_node(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(relational, "_BROADCAST_ROWS", broadcast_rows)
     edges = frame(spark, "src dst", map(tuple, "ct bt ac ab tz da td xy".split()))
     paths = shortest_paths_to(edges, frame(spark, "target", ["t"]))
     assert rows(paths, "node hops next_node") == bag(
@@ -240,3 +243,24 @@ def test_communities_are_the_planted_cliques(spark):
     for node, community in find_communities(frame(spark, "src dst", edges).withColumn("weight", F.lit(1))).collect():
         members[community].add(node)
     assert sorted(members.values(), key=min) == [set(clique) for clique in cliques]
+
+
+def test_no_node_of_a_finished_division_would_rather_move(spark):
+    chance = random.Random(7)
+    edges = [(a, b) for a, b in itertools.combinations(range(48), 2) if chance.random() < (0.05, 0.4)[a % 4 == b % 4]]
+    community = dict(find_communities(frame(spark, "src dst", edges).withColumn("weight", F.lit(1))).collect())
+
+    def modularity(of: dict) -> float:
+        ends = Counter(of[node] for edge in edges for node in edge)
+        inside = sum(of[a] == of[b] for a, b in edges)
+        return inside / len(edges) - sum((count / ends.total()) ** 2 for count in ends.values())
+
+    moves = (community | {node: other} for node in community for other in set(community.values()))
+    assert max(map(modularity, moves)) <= modularity(community) + 1e-4
+
+
+def test_every_one_of_thousands_of_large_groups_is_sliced(spark, everything_is_hot):
+    rows_in_slice = replace(ordered.group_sum(F.lit(1)), merge=lambda own, inherited: own)
+    groups = spark.range(2_500 * 12).withColumn("key", F.col("id") % 2_500)
+    scanned = ordered.scan_groups(groups, ["key"], ["id"], n=ordered.row_number(), held=rows_in_slice)
+    assert rows(scanned.selectExpr("every(n = id DIV 2500 + 1)", "max(held)", "count(*)")) == {(True, 5, 30_000): 1}
