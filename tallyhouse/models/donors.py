@@ -9,8 +9,7 @@ from tallyhouse.models.learning import learn_chance
 from tallyhouse.operators.ordered import group_sum, row_number, scan_groups
 from tallyhouse.operators.relational import leader, lookup, top_k, union_all
 from tallyhouse.schemas import INDIVIDUAL_SECTIONS
-from tallyhouse.scratch import checkpoint, counted
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.scratch import checkpoint, counted, stage
 from tallyhouse.views import DONOR, donations
 
 # What is known of a donor at the end of a year. Elections fall in even years, so the year's parity matters.
@@ -25,7 +24,6 @@ _RETURN_FEATURES = {
 }
 # Added to the evidence behind an anchor, so that one donor in common does not look like a certainty.
 _ANCHOR_PRIOR = 5
-_RANKS_PER_PAGE = 10_000
 
 
 def predict_donor_return(contrib: DataFrame, year: int = 2013) -> DataFrame:
@@ -57,13 +55,12 @@ def predict_donor_return(contrib: DataFrame, year: int = 2013) -> DataFrame:
 def recommend_filers(contrib: DataFrame, year: int = 2014, k: int = 5) -> DataFrame:
     """Suggest to each individual who gave before ``year`` the best ``k`` new filers among those of the year before.
 
-    A donor is described by three anchors: its first, its latest and its most frequent filer. Each anchor ranks all
-    filers by how many of its donors support them, and a last ranking by popularity fills up. A filer scores its best
-    share in any of the donor's rankings. The best ``k`` new ones therefore lie among the first ``k`` entries of each
-    plus as many as the donor already knows, and only those are read; donors are never crossed with filers.
+    Every filer in a donor's history is an anchor. It ranks the filers by how many of its donors support them, and
+    proposes the best ``k`` that this donor does not know. A last ranking, by popularity, fills up. A filer scores the
+    sum of its shares in the rankings that propose it. Donors are never crossed with filers.
     """
     history = donations(contrib, INDIVIDUAL_SECTIONS).where(F.col("year") < str(year))
-    ties = checkpoint(
+    ties = stage(
         history.groupBy(*DONOR, "filerid").agg(
             F.count("*").alias("records"),
             F.min("row_id").alias("first_row"),
@@ -71,39 +68,47 @@ def recommend_filers(contrib: DataFrame, year: int = 2014, k: int = 5) -> DataFr
             F.bool_or(F.col("year") == str(year - 1)).alias("recent"),
         )
     )
-    filers = ties.groupBy("filerid").agg(F.count("*").alias("supporters"), F.bool_or("recent").alias("is_candidate"))
-    candidates = filers.where("is_candidate")
-    marked = lookup(ties, candidates, ["filerid"], "left")
-    anchors = F.array(F.min_by("filerid", "first_row"), F.max_by("filerid", "last_row"), leader("filerid", "records"))
-    profiles = marked.groupBy(*DONOR).agg(
-        F.array_distinct(anchors).alias("anchors"), F.count("is_candidate").alias("known")
-    )
-    donors, prolific = counted(checkpoint, profiles, F.col("known") > _RANKS_PER_PAGE)
+    anchors = union_all([ties.select(*DONOR, F.col("filerid").alias("anchor")), ties.select(*DONOR).distinct()])
+    proposals = _proposals(anchors, stage(_rankings(ties)), ties, k)
+    scores = proposals.groupBy(*DONOR, "filerid").agg(F.sum("score").alias("score"), F.min("rank").alias("rank"))
+    return top_k(scores, DONOR, [F.desc("score"), "rank", "filerid"], k).select(*DONOR, "place", "filerid")
+
 
-    rankings = _rankings(lookup(marked.where("is_candidate"), donors, DONOR), candidates)
-    offered = lookup(_entries_to_read(donors, k, spread_out=prolific > 0), rankings, ["anchor", "rank"])
-    scored = union_all([offered, ties.select(*DONOR, "filerid", "records")]).groupBy(*DONOR, "filerid")
-    new = scored.agg(F.max("score").alias("score"), F.count("records").alias("known")).where("known = 0")
-    return top_k(new, DONOR, [F.desc("score"), "filerid"], k).select(*DONOR, "place", "filerid")
+def _rankings(ties: DataFrame) -> DataFrame:
+    """``anchor``, ``rank``, ``filerid`` and ``score``. Popularity is the null anchor, and has no score.
 
+    A donor vouches for each of its filers together with its first, its latest and its most frequent one. That takes in
+    every tie, without pairing all filers of a prolific donor.
+    """
+    filers = ties.groupBy("filerid").agg(F.count("*").alias("supporters"), F.bool_or("recent").alias("is_candidate"))
+    candidates = filers.where("is_candidate").drop("is_candidate")
+    main = F.array(F.min_by("filerid", "first_row"), F.max_by("filerid", "last_row"), leader("filerid", "records"))
+    hubs = ties.groupBy(*DONOR).agg(F.array_distinct(main).alias("hubs")).select(*DONOR, F.explode("hubs").alias("hub"))
+    paired = lookup(ties, hubs, DONOR).where("filerid <> hub")
+    vouched = paired.selectExpr(*DONOR, "stack(2, hub, filerid, filerid, hub) AS (anchor, filerid)").distinct()
+    shared = vouched.groupBy("anchor", "filerid").agg(F.count("*").alias("supporters"))
 
-def _rankings(anchored_ties: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``anchor``, ``rank``, ``filerid`` and ``score``. Popularity is the null anchor, and scores below all others."""
-    supported = anchored_ties.select(F.explode("anchors").alias("anchor"), "filerid").where("anchor <> filerid")
-    by_anchor = supported.groupBy("anchor", "filerid").agg(F.count("*").alias("supporters"))
     supporters = F.col("supporters")
-    entries = checkpoint(union_all([by_anchor, candidates.drop("is_candidate")]).withColumn("falling", -supporters))
-    ranked = scan_groups(entries, ["anchor"], ["falling", "filerid"], rank=row_number(), evidence=group_sum(supporters))
-    score = supporters / (F.col("evidence") + _ANCHOR_PRIOR) - F.isnull("anchor").cast("int")
+    entries = union_all([lookup(shared, candidates.select("filerid"), ["filerid"], "left_semi"), candidates])
+    scans = {"rank": row_number(), "evidence": group_sum(supporters)}
+    ranked = scan_groups(stage(entries.withColumn("falling", -supporters)), ["anchor"], ["falling", "filerid"], **scans)
+    # Scores are decimal, so that their sum does not depend on the order of adding.
+    score = F.when(F.isnotnull("anchor"), supporters / (F.col("evidence") + _ANCHOR_PRIOR)).cast("decimal(18, 15)")
     return ranked.select("anchor", "rank", "filerid", score.alias("score"))
 
 
-def _entries_to_read(donors: DataFrame, k: int, spread_out: bool) -> DataFrame:
-    """Each donor's ``anchor`` and ``rank`` pairs. They are listed in pages, which can be spread over tasks."""
-    anchor = F.explode(F.array_append("anchors", F.lit(None).cast("string")))
-    consulted = donors.select(*DONOR, (F.col("known") + k).alias("depth"), anchor.alias("anchor"))
-    pages = consulted.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_PAGE))))
-    if spread_out:
-        pages = pages.repartition(shuffle_partitions(donors.sparkSession), *DONOR, "anchor", "start")
-    ranks = F.sequence("start", F.least("depth", F.col("start") + (_RANKS_PER_PAGE - 1)))
-    return pages.select(*DONOR, "anchor", F.explode(ranks).alias("rank"))
+def _proposals(anchors: DataFrame, rankings: DataFrame, ties: DataFrame, k: int) -> DataFrame:
+    """For each donor and anchor, the first ``k`` entries that are new to the donor. Rankings are read page by page."""
+    is_new, pages = F.isnull("records"), []
+    reading, unfinished, first, size = anchors.withColumn("wanted", F.lit(k)), True, 1, 2 * k
+    while unfinished:
+        ranks = reading.withColumn("rank", F.explode(F.sequence(F.lit(first), F.lit(first + size - 1))))
+        offered = lookup(ranks, rankings, ["anchor", "rank"])
+        page = stage(offered.join(ties.select(*DONOR, "filerid", "records"), [*DONOR, "filerid"], "left"))
+        pages.append(page.where(is_new))
+        progress = page.groupBy(*DONOR, "anchor").agg(
+            (F.max("wanted") - F.count_if(is_new)).alias("wanted"), (F.count("*") == size).alias("goes_on")
+        )
+        reading, unfinished = counted(stage, progress.where("wanted > 0 AND goes_on").drop("goes_on"))
+        first, size = first + size, 4 * size
+    return top_k(union_all(pages), [*DONOR, "anchor"], ["rank"], k)

@@ -33,9 +33,10 @@ CANDIDATE_RULES = {
     "address_and_employer": ("street", "zip", "employer"),
     "address": ("street", "zip"),
 }
-# A rule with fewer labelled pairs than this is not judged. It is used only if it is one of the usual ones.
-_MIN_PAIRS = 50
+# What is believed of a rule before any label is seen, and as how many labelled pairs that belief counts.
 _USUAL_RULES = ("name_and_street", "name_and_zip", TYPO_RULE)
+_USUAL_PRECISION, _OTHER_PRECISION = 0.999, 0.96
+_PRIOR_PAIRS = 50
 
 
 def _keys(records: DataFrame, rules: list[str]) -> DataFrame:
@@ -59,12 +60,14 @@ def rule_precisions(labelled: DataFrame) -> DataFrame:
 
 
 def trusted_rules(labelled: DataFrame, min_precision: float) -> list[str]:
-    """The rules that the labels bear out, and the usual ones on which the labels say too little."""
-    judged = {
-        row.rule: row.precision for row in rule_precisions(labelled).where(F.col("pairs") >= _MIN_PAIRS).collect()
-    }
+    """The rules whose precision, smoothed towards what is believed of them beforehand, is high enough."""
     rules = [*CANDIDATE_RULES, TYPO_RULE]
-    return [rule for rule in rules if (judged[rule] >= min_precision if rule in judged else rule in _USUAL_RULES)]
+    pairs = dict.fromkeys(rules, _PRIOR_PAIRS)
+    right = {rule: _PRIOR_PAIRS * (_USUAL_PRECISION if rule in _USUAL_RULES else _OTHER_PRECISION) for rule in rules}
+    for row in rule_precisions(labelled).where("pairs > 0").collect():
+        pairs[row.rule] += row.pairs
+        right[row.rule] += row.pairs * row.precision
+    return [rule for rule in rules if right[rule] >= min_precision * pairs[rule]]
 
 
 def link_donor_records(contrib: DataFrame, min_precision: float = 0.98) -> DataFrame:
