@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.audits.fields import validate_filings
-from tallyhouse.plans import annual, describe, download, end_to_end, extract, warehouse
+from tallyhouse.audits.restatements import compare_crawl
+from tallyhouse.functions.decoding import UTF_8
+from tallyhouse.plans import annual, describe, download, end_to_end, extract, merge, warehouse
 from tallyhouse.plans.consolidate import consolidate
-from tallyhouse.plans.merge import FilingStore, MatrixStore
 from tallyhouse.plans.rollup import Rollup, write_reports
+from tallyhouse.plans.salvage import salvage_records
 from tallyhouse.schemas import FILING_TYPES, REPORT, REQUIRED_TYPES
 from tallyhouse.sources import storage
 from tallyhouse.sources.code_lists import read_code_lists, regular_cycles
@@ -21,20 +23,21 @@ from tallyhouse.sources.csv_tables import read_period_csv
 from tallyhouse.sources.dictionaries import DICTIONARY_NAME
 from tallyhouse.sources.documents import read_json_files
 from tallyhouse.sources.exports import Delivery, ExportFormat
-from tallyhouse.sources.files import list_files, read_files, watch_files
+from tallyhouse.sources.files import read_files
 from tallyhouse.sources.fragments import FRAGMENT_FOLDERS
 from tallyhouse.sources.landing import LandingFolder
+from tallyhouse.sources.listing import list_files
 from tallyhouse.sources.summaries import document_matrices
-from tallyhouse.sources.tables import read_table, table_path
-from tallyhouse.streaming.exports import ExportIngest
+from tallyhouse.sources.tables import publish, read_table, table_path
+from tallyhouse.streaming.exports import FolderIngest
 
 
-def _delivery(spark: SparkSession, landing_dir: str, no_header: bool) -> Delivery:
-    return LandingFolder(spark, landing_dir).delivery(ExportFormat(skip_first_record=not no_header))
+def _delivery(spark: SparkSession, landing_dir: str, no_header: bool, encoding: str) -> Delivery:
+    return LandingFolder(spark, landing_dir, encoding=encoding).delivery(ExportFormat(skip_first_record=not no_header))
 
 
-def _pages(spark: SparkSession, pages_dir: str) -> DataFrame:
-    return read_files(spark, pages_dir, "*.html")
+def _pages(spark: SparkSession, pages_dir: str, encoding: str) -> DataFrame:
+    return read_files(spark, pages_dir, "*.html", encoding, html=True)
 
 
 def _filing_table(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
@@ -69,20 +72,60 @@ def download_summaries(
     out_dir: str,
     force: bool = False,
     summary_url: str = download.SUMMARY_URL,
+    encoding: str = UTF_8,
 ) -> None:
     """List the summary pages to fetch, one for each filer in the landed cover files."""
-    filer_ids, landed = LandingFolder(spark, landing_dir).filer_ids(), list_files(spark, pages_dir)
+    filer_ids, landed = LandingFolder(spark, landing_dir, encoding=encoding).filer_ids(), list_files(spark, pages_dir)
     download.plan_summary_downloads(filer_ids, spark.read.parquet(responses), landed, out_dir, force, summary_url)
 
 
-def extract_exports(spark: SparkSession, landing_dir: str, out_dir: str, no_header: bool = False) -> None:
-    """Store the landed CSV files as JSON fragments, one per filing type, period and filer."""
-    extract.extract_filings(_delivery(spark, landing_dir, no_header), out_dir)
+def extract_exports(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    no_header: bool = False,
+    encoding: str = UTF_8,
+    add: bool = False,
+) -> None:
+    """Store the landed CSV files as JSON fragments, in place of all earlier ones or only of the delivered filers'."""
+    delivery = _delivery(spark, landing_dir, no_header, encoding)
+    if add:
+        merge.add_filings(delivery, out_dir)
+    else:
+        publish(extract.extract_filings(delivery, out_dir), f"{out_dir}/extracted", "source=export_files")
+
+
+def extract_summaries(
+    spark: SparkSession, pages_dir: str, out_dir: str, encoding: str = UTF_8, add: bool = False
+) -> None:
+    """Store the saved pages as JSON matrices, likewise. A charset that a page declares overrides the encoding."""
+    pages = _pages(spark, pages_dir, encoding)
+    if add:
+        merge.add_summaries(pages, out_dir)
+    else:
+        publish(extract.extract_summaries(pages, out_dir), f"{out_dir}/extracted", "source=summary_pages")
 
 
-def extract_summaries(spark: SparkSession, pages_dir: str, out_dir: str) -> None:
-    """Store the saved pages as JSON matrices, one per year and filer."""
-    extract.extract_summaries(_pages(spark, pages_dir), out_dir)
+def pack_documents(spark: SparkSession, fragments_dir: str, matrices_dir: str, out_dir: str) -> None:
+    """Start an extract folder, to which deliveries can be added, from documents that lie one to a file elsewhere."""
+    if any(storage.exists(spark, f"{out_dir}/{name}") for name in ("fragments", "matrices")):
+        raise FileExistsError(f"{out_dir} already holds documents.")
+    merge.pack_documents(*(read_files(spark, folder, "*.json") for folder in (fragments_dir, matrices_dir)), out_dir)
+
+
+def salvage_exports(
+    spark: SparkSession, landing_dir: str, out_dir: str, no_header: bool = False, encoding: str = UTF_8
+) -> None:
+    """Recover the sound records of rejected files, and quarantine only the faulty ones."""
+    salvage_records(_delivery(spark, landing_dir, no_header, encoding), out_dir)
+
+
+def compare_summaries(
+    spark: SparkSession, matrices_dir: str, pages_dir: str, out_dir: str, encoding: str = UTF_8
+) -> None:
+    """Write every figure of the stored matrices that newly saved pages restate, add or withdraw."""
+    docs, pages = read_json_files(spark, matrices_dir, ["year"]), _pages(spark, pages_dir, encoding)
+    publish(compare_crawl(docs, pages, f"{out_dir}/restatements"), f"{out_dir}/restatements", "figures")
 
 
 def transform_exports(spark: SparkSession, fragments_dir: str, out_dir: str, force: bool = False) -> None:
@@ -126,9 +169,11 @@ def load_summaries(spark: SparkSession, summary_dir: str, warehouse_dir: str, vi
     warehouse.load_summary_table(spark, summary_dir, warehouse_dir, view)
 
 
-def run_exports(spark: SparkSession, landing_dir: str, out_dir: str, no_header: bool = False) -> None:
+def run_exports(
+    spark: SparkSession, landing_dir: str, out_dir: str, no_header: bool = False, encoding: str = UTF_8
+) -> None:
     """Extract, transform and aggregate in one go."""
-    end_to_end.exports_to_reports(_delivery(spark, landing_dir, no_header), out_dir)
+    end_to_end.exports_to_reports(_delivery(spark, landing_dir, no_header, encoding), out_dir)
 
 
 def run_summaries(
@@ -138,25 +183,30 @@ def run_summaries(
     code_lists: str,
     out_dir: str,
     profile_year: str = annual.PROFILE_YEAR,
+    encoding: str = UTF_8,
 ) -> None:
     """Extract and transform in one go."""
     covers, cycles = _covers(spark, tables_dir, profile_year), regular_cycles(read_code_lists(spark, code_lists))
-    end_to_end.pages_to_summary(_pages(spark, pages_dir), covers, cycles, out_dir, profile_year)
+    end_to_end.pages_to_summary(_pages(spark, pages_dir, encoding), covers, cycles, out_dir, profile_year)
 
 
-def merge_exports(spark: SparkSession, landing_dir: str, store_dir: str, no_header: bool = False) -> None:
+def merge_exports(
+    spark: SparkSession, landing_dir: str, store_dir: str, no_header: bool = False, encoding: str = UTF_8
+) -> None:
     """Merge a delivery into a store of filings, replacing each report that it delivers again."""
-    FilingStore(spark, store_dir).merge(_delivery(spark, landing_dir, no_header))
+    merge.FilingStore(spark, store_dir).merge(_delivery(spark, landing_dir, no_header, encoding))
 
 
-def merge_summaries(spark: SparkSession, pages_dir: str, store_dir: str) -> None:
+def merge_summaries(spark: SparkSession, pages_dir: str, store_dir: str, encoding: str = UTF_8) -> None:
     """Merge a crawl into a store of matrices, replacing each filer-year that it shows again."""
-    MatrixStore(spark, store_dir).upsert(_pages(spark, pages_dir))
+    merge.MatrixStore(spark, store_dir).upsert(_pages(spark, pages_dir, encoding))
 
 
-def watch_exports(spark: SparkSession, landing_dir: str, out_dir: str, every: str | None = None) -> None:
+def watch_exports(
+    spark: SparkSession, landing_dir: str, out_dir: str, every: str | None = None, encoding: str = UTF_8
+) -> None:
     """Load the files that have landed since the last call; with an interval such as "5 minutes", keep doing so."""
-    job = ExportIngest(watch_files(spark, landing_dir), f"{out_dir}/ingest")
+    job = FolderIngest(LandingFolder(spark, landing_dir, encoding=encoding), f"{out_dir}/ingest")
     if every:
         job.start(processingTime=every).awaitTermination()
     else:

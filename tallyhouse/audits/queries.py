@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.audits import balances, fields, gifts, payments
+from tallyhouse.audits import balances, fields, gifts, payments, restatements
 from tallyhouse.operators.validation import format_violations
 from tallyhouse.schemas import REQUIRED_TYPES
 from tallyhouse.scratch import checkpoint, new_folder
@@ -135,3 +135,9 @@ def donors_paid_back(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of each filer's yearly expenses, with weights for scaling back up."""
     return payments.audit_sample(read_table(spark, data_dir, "expense"))
+
+
+def restated_summary_figures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every figure of the stored matrices that the saved pages restate, add or withdraw."""
+    docs, pages = (read_for_parsing(spark, data_dir, name) for name in ("summary_docs", "summary_pages"))
+    return restatements.compare_crawl(docs, pages, out_dir or new_folder(spark, "restatements"))

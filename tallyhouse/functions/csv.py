@@ -58,7 +58,13 @@ def first_fields(text: Column | str) -> Column:
 
 def fields(record: Column | str) -> Column:
     """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED_PART}[^,]*+),"), 1)
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED_PART}[^,]*+),"), 1)
+    return F.when(F.contains(record, F.lit('"')), matched).otherwise(F.split(record, ","))
+
+
+def first_field(record: Column | str) -> Column:
+    """The first field of one record, still in its quotes."""
+    return F.regexp_extract(record, rf"\A{_QUOTED_PART}[^,]*+", 0)
 
 
 def unquote(field: Column) -> Column:

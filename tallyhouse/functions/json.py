@@ -15,10 +15,12 @@ def complete_json(body: Column | str, data_type: str) -> Column:
 
     ``from_json`` alone returns what it could read and stops after the first value. Reading the document as a member
     of an outer object makes the parser go through to a closing mark that only a complete document lets it reach.
+    Trailing text could pose as further members of that object, but not also as the end of an array of one element.
     """
     wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"document {data_type}, complete boolean, damage string", _STRICT)
-    return with_value(parsed, lambda outer: F.when(outer["complete"] & outer["damage"].isNull(), outer["document"]))
+    document = with_value(parsed, lambda outer: F.when(outer["complete"] & outer["damage"].isNull(), outer["document"]))
+    return F.when(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, document)
 
 
 def json_records(body: Column | str, record_type: str) -> Column:

@@ -1,7 +1,8 @@
 """Compacting the many per-filer fragments into one CSV table per filing type and period.
 
 An output counts as finished once its folder holds a marker, which is placed only after Spark has committed the data.
-Finished outputs are skipped unless forced, so a stopped run can simply be started again.
+Finished outputs are skipped unless forced, so a stopped run can simply be started again. A forced run replaces the
+tables whole, so a period whose fragments no longer hold a record loses its output.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.partitions import in_partitions, partition_values
 from tallyhouse.operators.relational import union_all
-from tallyhouse.schemas import PERIOD
+from tallyhouse.schemas import FILING_TYPES, PERIOD
 from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.session import run_together
 from tallyhouse.sources import storage
 from tallyhouse.sources.csv_tables import write_period_csv
-from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, fragment_records, record_count, with_fragment_keys
+from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, parsed_records, typed_members, with_fragment_keys
 from tallyhouse.sources.quarantine import quarantine, read_quarantine
 
 _FINISHED = "_FINISHED"
@@ -51,10 +52,13 @@ def consolidate(fragments: DataFrame, out_dir: str, force: bool = False) -> Data
     is_skipped = in_partitions(FRAGMENT_FOLDERS, skipped)
     due = with_fragment_keys(fragments).where(~is_skipped)
 
-    is_unreadable = F.col("records").isNull()
-    counted = due.select(*FRAGMENT_FOLDERS, "file_path", "body", record_count("body").alias("records"))
+    is_unreadable, is_record = F.isnotnull("body"), F.isnotnull("index")
     # In this order, each of the steps below reads only its own part of the staged table.
-    judged = stage(counted.sortWithinPartitions(is_unreadable, "filing_type"))
+    parsed = due.sortWithinPartitions("filing_type").withColumn("records", parsed_records("body"))
+    trimmed = parsed.withColumn("body", F.when(F.isnull("records"), F.col("body")))
+    kept = (*FRAGMENT_FOLDERS, "file_path", "body")
+    split = trimmed.select(*kept, F.posexplode_outer("records").alias("index", "record"))
+    judged = stage(split.selectExpr(*kept, "index", *typed_members("record")))
     rejected = judged.where(is_unreadable).withColumn("reason", F.lit("bad_json"))
     if skipped:
         earlier = read_quarantine(spark, out_dir).where(F.col("source") == "filing_fragments")
@@ -63,16 +67,18 @@ def consolidate(fragments: DataFrame, out_dir: str, force: bool = False) -> Data
     _, outputs = run_together(
         spark,
         lambda: quarantine(rejected, out_dir, "filing_fragments"),
-        lambda: set(partition_values(judged.where("records > 0"), FRAGMENT_FOLDERS)),
+        lambda: set(partition_values(judged.where(is_record), FRAGMENT_FOLDERS)),
     )
 
+    folder, partly_finished = tables_folder(out_dir), {kind for kind, *_ in skipped}
+
     def write(kind: str) -> None:
-        folder = tables_folder(out_dir)
-        write_period_csv(fragment_records(judged, kind), folder, kind)
+        records = judged.where(is_record & (F.col("filing_type") == kind))
+        write_period_csv(records, folder, kind, keep_others=kind in partly_finished)
         written = storage.glob(spark, folder, f"{kind}/{_PERIOD_FOLDERS}")
         storage.touch(spark, folder, [f"{path}/{_FINISHED}" for path in written if _folder_values(path) in outputs])
 
-    run_together(spark, *(functools.partial(write, kind) for kind in {kind for kind, *_ in outputs}))
-    return judged.groupBy("filing_type", *PERIOD).agg(
+    run_together(spark, *(functools.partial(write, kind) for kind in FILING_TYPES))
+    return judged.where(F.zeroifnull("index") == 0).groupBy("filing_type", *PERIOD).agg(
         F.count("*").alias("fragments"), F.count_if(is_unreadable).alias("unreadable")
     )

@@ -13,7 +13,7 @@ from tallyhouse.plans.consolidate import tables_folder
 from tallyhouse.plans.extract import accepted_matrices
 from tallyhouse.plans.rollup import Rollup, write_reports
 from tallyhouse.session import run_together
-from tallyhouse.sources.csv_tables import read_written_period_csv, write_period_csv
+from tallyhouse.sources.csv_tables import write_period_csv
 from tallyhouse.sources.exports import Delivery
 from tallyhouse.sources.quarantine import quarantine
 
@@ -21,23 +21,23 @@ from tallyhouse.sources.quarantine import quarantine
 def exports_to_reports(delivery: Delivery, out_dir: str) -> Rollup:
     """Quarantine, consolidate and roll up a delivery, and write the thirteen reports.
 
-    Every step replaces its own output, so after a stop the whole job can be run again.
+    The files are parsed once, and both the tables and the roll-up are made from those records. Every step replaces its
+    own output whole, so a rerun, also after a stop, gives what a new folder would.
     """
-    spark, folder = delivery.files.sparkSession, tables_folder(out_dir)
-
-    def consolidate(kind: str, records: DataFrame) -> DataFrame:
-        write_period_csv(records, folder, kind)
-        return read_written_period_csv(spark, folder, kind)
-
-    delivered = delivery.filings()
-    *tables, _ = run_together(
-        spark,
-        *(functools.partial(consolidate, kind, records) for kind, records in delivered.items()),
+    delivery = delivery.staged(parsed=True)
+    filings, folder = delivery.filings(), tables_folder(out_dir)
+
+    def roll_up() -> Rollup:
+        rollup = Rollup(filings)
+        write_reports(rollup, out_dir)
+        return rollup
+
+    return run_together(
+        delivery.files.sparkSession,
+        roll_up,
+        *(functools.partial(write_period_csv, records, folder, kind) for kind, records in filings.items()),
         lambda: quarantine(delivery.rejected(), out_dir, "export_files"),
-    )
-    rollup = Rollup(dict(zip(delivered, tables, strict=True)))
-    write_reports(rollup, out_dir)
-    return rollup
+    )[0]
 
 
 def pages_to_summary(

@@ -1,46 +1,91 @@
-"""From what was downloaded to JSON documents: fragments from export files, and matrices from summary pages."""
+"""From what was downloaded to JSON documents: fragments from export files, and matrices from summary pages.
+
+Extracting replaces all that the folder held, so a rerun gives what a new folder would. To keep the filers that a
+delivery does not mention, add it with :mod:`tallyhouse.plans.merge` instead.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.relational import union_all
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
 from tallyhouse.sources import summaries
-from tallyhouse.sources.documents import read_documents, write_documents
+from tallyhouse.sources.documents import DocumentFolder, whole_documents
 from tallyhouse.sources.exports import Delivery
 from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, to_fragments
 from tallyhouse.sources.quarantine import quarantine
 
 
+def fragment_folder(spark: SparkSession, out_dir: str) -> DocumentFolder:
+    """A JSON array per filing type, period and filer, under ``fragments``."""
+    return DocumentFolder(spark, f"{out_dir}/fragments", FRAGMENT_FOLDERS)
+
+
+def matrix_folder(spark: SparkSession, out_dir: str) -> DocumentFolder:
+    """A JSON document per year and filer, under ``matrices``."""
+    return DocumentFolder(spark, f"{out_dir}/matrices", ["year"])
+
+
 def extract_filings(delivery: Delivery, out_dir: str) -> DataFrame:
-    """Store a delivery under ``fragments`` as a JSON array per filing type, period and filer, and read that back.
+    """Make a delivery the contents of :func:`fragment_folder`, and return the :func:`file_account` of it.
 
     Records are pooled over all files and sites. Rejected files and files of unknown type go to the quarantine.
     """
-    spark, folder = delivery.files.sparkSession, f"{out_dir}/fragments"
+    spark, delivery = delivery.files.sparkSession, delivery.staged()
     run_together(
         spark,
-        lambda: write_documents(to_fragments(delivery), folder, FRAGMENT_FOLDERS),
+        lambda: fragment_folder(spark, out_dir).replace(to_fragments(delivery)),
         lambda: quarantine(delivery.rejected(), out_dir, "export_files"),
     )
-    return read_documents(spark, folder, FRAGMENT_FOLDERS)
+    return file_account(delivery.files, delivery.attributed().records.withColumnRenamed("record", "value"))
 
 
-def accepted_matrices(pages: DataFrame, out_dir: str) -> DataFrame:
-    """Parse the pages once, quarantine the rejected ones, and return the matrices of the others."""
+def screened_pages(pages: DataFrame, out_dir: str) -> DataFrame:
+    """Parse the pages once, and quarantine the rejected ones."""
     parsed = checkpoint(summaries.parse_pages(pages))
     quarantine(summaries.rejected_pages(parsed), out_dir, "summary_pages")
-    return summaries.page_matrices(parsed)
+    return parsed
+
+
+def accepted_matrices(pages: DataFrame, out_dir: str) -> DataFrame:
+    """The matrices of the pages that :func:`screened_pages` does not reject."""
+    return summaries.page_matrices(screened_pages(pages, out_dir))
+
+
+def matrix_documents(matrices: DataFrame) -> DataFrame:
+    """Matrices as the documents of :func:`matrix_folder`."""
+    return whole_documents(matrices, F.col("filer_id"), F.to_json("matrix"))
 
 
 def extract_summaries(pages: DataFrame, out_dir: str) -> DataFrame:
-    """Store the pages under ``matrices`` as a JSON document per year and filer, and read the matrices back."""
-    folder = f"{out_dir}/matrices"
-    documents = accepted_matrices(pages, out_dir).select(
-        "year", F.col("filer_id").alias("name"), F.lit(0).alias("part"), F.to_json("matrix").alias("body")
+    """Make the pages the contents of :func:`matrix_folder`, and return the :func:`file_account` of them."""
+    parsed = screened_pages(pages, out_dir)
+    matrices = summaries.page_matrices(parsed, "file_path")
+    matrix_folder(pages.sparkSession, out_dir).replace(matrix_documents(matrices))
+    return file_account(parsed, summaries.matrix_cells(matrices, "file_path"))
+
+
+def stored_matrices(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``year``, ``filer_id`` and ``matrix`` of each document in :func:`matrix_folder`."""
+    stored = matrix_folder(spark, out_dir).read()
+    return stored.select("year", F.col("name").alias("filer_id"), summaries.parse_matrix("text").alias("matrix"))
+
+
+def file_account(files: DataFrame, items: DataFrame) -> DataFrame:
+    """Each file's ``status``, the number of ``items`` kept from it, and the ``non_ascii`` characters in their values.
+
+    Bytes decode without error in many a wrong encoding. Unlikely characters, such as ``Ã©``, give that away.
+    """
+    reason = F.max("reason")
+    status = F.when(reason.isNull(), "loaded").when(reason == "unknown_type", "skipped")
+    status = status.when(reason == "bad_encoding", reason).otherwise("rejected")
+    characters = F.array_distinct(F.regexp_extract_all("value", F.lit(r"[^\x00-\x7F]"), 0))
+    spelled = items.select("file_path", F.lit(True).alias("is_item"), F.posexplode_outer(characters).alias("n", "sign"))
+    return union_all([files.select("file_path", "reason"), spelled]).groupBy("file_path").agg(
+        status.alias("status"),
+        F.count_if(F.col("is_item") & (F.zeroifnull("n") == 0)).alias("items"),
+        F.array_join(F.sort_array(F.collect_set("sign")), "").alias("non_ascii"),
     )
-    write_documents(documents, folder, ["year"])
-    stored = read_documents(pages.sparkSession, folder, ["year"])
-    return stored.select("year", F.col("name").alias("filer_id"), summaries.parse_matrix("body").alias("matrix"))

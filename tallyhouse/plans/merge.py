@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.partitions import in_partitions, partition_values
 from tallyhouse.operators.relational import lookup, union_all
-from tallyhouse.plans.extract import accepted_matrices
+from tallyhouse.plans.extract import accepted_matrices, fragment_folder, matrix_documents, matrix_folder
 from tallyhouse.plans.periods import stacked
 from tallyhouse.schemas import FILING_TYPES, PERIOD, REPORT, field_types, record
 from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.session import run_together
+from tallyhouse.sources.documents import DocumentFolder, files_as_documents
 from tallyhouse.sources.exports import Delivery
+from tallyhouse.sources.fragments import to_fragments, with_fragment_keys
 from tallyhouse.sources.quarantine import quarantine
-from tallyhouse.sources.summaries import MATRIX_KEY, with_matrix_key
+from tallyhouse.sources.summaries import MATRIX_KEY, page_matrices, parse_pages, rejected_pages, with_matrix_key
 from tallyhouse.sources.tables import Filings
 from tallyhouse.sources.versioned import PartitionedTable
 
@@ -37,6 +39,34 @@ def replace_keys(table: PartitionedTable, incoming: DataFrame, key: tuple[str, .
     return sides.groupBy(*key).agg(action.alias("action"))
 
 
+def pack_documents(fragments: DataFrame, summary_docs: DataFrame, out_dir: str) -> None:
+    """Start an extract folder from fragments and matrices that lie one to a file, readable or not."""
+    spark = fragments.sparkSession
+    run_together(
+        spark,
+        lambda: fragment_folder(spark, out_dir).replace(files_as_documents(with_fragment_keys(fragments))),
+        lambda: matrix_folder(spark, out_dir).replace(files_as_documents(with_matrix_key(summary_docs))),
+    )
+
+
+def add_filings(delivery: Delivery, out_dir: str) -> DataFrame:
+    """Extract a delivery into a folder, replacing only the arrays that it brings. Returns each array's ``action``."""
+    delivery = delivery.staged()
+    quarantine(delivery.rejected(), out_dir, "export_files", judged=delivery.files)
+    return _add_documents(fragment_folder(delivery.files.sparkSession, out_dir), to_fragments(delivery))
+
+
+def add_summaries(pages: DataFrame, out_dir: str) -> DataFrame:
+    """Extract pages into a folder, replacing only the filer-years that they show. Returns each one's ``action``."""
+    parsed = checkpoint(parse_pages(pages))
+    quarantine(rejected_pages(parsed), out_dir, "summary_pages", judged=parsed)
+    return _add_documents(matrix_folder(pages.sparkSession, out_dir), matrix_documents(page_matrices(parsed)))
+
+
+def _add_documents(folder: DocumentFolder, slices: DataFrame) -> DataFrame:
+    return replace_keys(folder, stage(slices.select(*folder.schema.names)), folder.key)
+
+
 class FilingStore:
     """The five filing tables by year and period, in which a redelivered report replaces the stored one."""
 
@@ -62,11 +92,12 @@ class FilingStore:
 
     def merge(self, delivery: Delivery) -> DataFrame:
         """Take in a delivery and quarantine its rejected files. Returns the ``action`` per filing type and report."""
+        delivery = delivery.staged(parsed=True)
         delivered = delivery.filings()
 
         def merge_one(kind: str) -> DataFrame:
             table = self.tables[kind]
-            return replace_keys(table, stage(delivered[kind].select(*table.schema.names)), REPORT)
+            return replace_keys(table, delivered[kind].select(*table.schema.names), REPORT)
 
         *actions, _ = run_together(
             self.spark,

@@ -6,29 +6,31 @@ shared storage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import row_amount, total
+from tallyhouse.functions.money import add_known, row_amount, total
 from tallyhouse.operators.partitions import in_partitions
 from tallyhouse.operators.relational import union_all
-from tallyhouse.plans import annual, download, end_to_end, extract, periods, warehouse
+from tallyhouse.plans import annual, download, end_to_end, extract, merge, periods, warehouse
 from tallyhouse.plans.consolidate import consolidate, finished_outputs, tables_folder
 from tallyhouse.plans.describe import describe_exports
-from tallyhouse.plans.merge import FilingStore, MatrixStore
 from tallyhouse.plans.refresh import BalanceStore
-from tallyhouse.plans.rollup import Rollup, publish_cover_pages, write_reports
-from tallyhouse.schemas import FILING_TYPES, REPORT, REQUIRED_TYPES
+from tallyhouse.plans.rollup import Rollup, publish_cover_pages, read_reports, write_reports
+from tallyhouse.plans.salvage import salvage_records
+from tallyhouse.schemas import FILING_TYPES, PERIOD, REPORT, REQUIRED_TYPES
 from tallyhouse.scratch import checkpoint, new_folder
+from tallyhouse.session import run_together
 from tallyhouse.sources import summaries
 from tallyhouse.sources.code_lists import regular_cycles
-from tallyhouse.sources.csv_tables import read_written_period_csv
-from tallyhouse.sources.exports import cover_filer_ids, parse_exports
+from tallyhouse.sources.csv_tables import read_csv, read_written_period_csv
+from tallyhouse.sources.exports import Delivery, cover_filer_ids, parse_exports
 from tallyhouse.sources.files import file_sizes
 from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, fragment_totals
-from tallyhouse.sources.tables import Filings, read_filings, read_for_parsing, read_table
+from tallyhouse.sources.tables import Filings, read_filings, read_for_parsing, read_table, read_tables
 
 FIRST_CONSOLIDATION = datetime(2015, 7, 1, tzinfo=timezone.utc)
 FIRST_ROLLUP = datetime(2014, 7, 1, tzinfo=timezone.utc)
@@ -47,6 +49,20 @@ def _regular_cycles(spark: SparkSession, data_dir: str) -> list[str]:
     return regular_cycles(read_table(spark, data_dir, "code_lists"))
 
 
+def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    return parse_exports(read_for_parsing(spark, data_dir, "export_files"))
+
+
+def _merge_account(rows: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+    """Count the rows with each ``action``. Those without one are the stored records."""
+    action = F.col("action")
+    return rows.groupBy(*keys).agg(
+        *(F.count_if(action == name).alias(f"{prefix}{name}") for name in ("kept", "replaced", "added")),
+        F.count_if(action.isNull()).alias("records"),
+        total("amount").alias("amount"),
+    )
+
+
 def plan_export_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each export file that the saved portal pages list, where it lands, and whether it must be fetched."""
     responses = read_for_parsing(spark, data_dir, "portal_responses")
@@ -66,14 +82,47 @@ def plan_summary_downloads(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def extract_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the raw exports as JSON fragments. Returns the records and money in each, as read back."""
-    delivery = parse_exports(read_for_parsing(spark, data_dir, "export_files"))
-    return fragment_totals(extract.extract_filings(delivery, out_dir or new_folder(spark, "extract")))
+    out_dir = out_dir or new_folder(spark, "extract")
+    extract.extract_filings(_delivery(spark, data_dir), out_dir)
+    return fragment_totals(extract.fragment_folder(spark, out_dir).files())
 
 
 def extract_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the saved summary pages as JSON matrices. Returns their cells, as read back."""
-    pages = read_for_parsing(spark, data_dir, "summary_pages")
-    return summaries.matrix_cells(extract.extract_summaries(pages, out_dir or new_folder(spark, "extract")))
+    out_dir = out_dir or new_folder(spark, "extract")
+    extract.extract_summaries(read_for_parsing(spark, data_dir, "summary_pages"), out_dir)
+    return summaries.matrix_cells(extract.stored_matrices(spark, out_dir))
+
+
+def add_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the raw exports and pages to a copy of the stored documents, and transform it all.
+
+    Returns, for each filing type and period and for each year of summaries, the documents that were kept, replaced and
+    added, and what its CSV then holds.
+    """
+    out_dir = out_dir or new_folder(spark, "extract")
+    merge.pack_documents(*read_tables(spark, data_dir, "filing_fragments", "summary_docs"), out_dir)
+
+    def of_filings() -> DataFrame:
+        actions = merge.add_filings(_delivery(spark, data_dir), out_dir)
+        consolidate(extract.fragment_folder(spark, out_dir).files(), out_dir, force=True)
+        return union_all([actions, _amounts(_consolidated(spark, out_dir))]).withColumnRenamed("filing_type", "dataset")
+
+    def of_summaries() -> DataFrame:
+        actions = merge.add_summaries(read_for_parsing(spark, data_dir, "summary_pages"), out_dir)
+        matrices = summaries.document_matrices(extract.matrix_folder(spark, out_dir).files())
+        covers, cycles = read_table(spark, data_dir, "filer"), _regular_cycles(spark, data_dir)
+        schema = annual.write_annual_summary(matrices, covers, cycles, out_dir).schema
+        written = read_csv(spark, f"{out_dir}/{annual.SUMMARY_NAME}", schema)
+        amounts = written.select("year", add_known(*annual.MEASURES).alias("amount"))
+        return union_all([actions, amounts]).withColumns({"dataset": F.lit("summary"), "period": F.lit("all")})
+
+    return _merge_account(union_all(run_together(spark, of_filings, of_summaries)), ["dataset", *PERIOD], "")
+
+
+def salvage_rejected_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recover the sound records of the export files that were rejected whole. Returns each record's verdict."""
+    return salvage_records(_delivery(spark, data_dir), out_dir or new_folder(spark, "salvage"))
 
 
 def consolidate_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -170,7 +219,8 @@ def total_over_250(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_cover_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all thirteen reports. Returns the number of rows and the last column of each report key, as read back."""
     rollup = Rollup(read_filings(spark, data_dir, REQUIRED_TYPES))
-    reports = write_reports(rollup, out_dir or new_folder(spark, "rollup"))
+    out_dir = out_dir or new_folder(spark, "rollup")
+    reports = read_reports(spark, out_dir, write_reports(rollup, out_dir))
     values = union_all(
         report.select(F.lit(name).alias("report"), *REPORT, F.col(report.columns[-1]).alias("value"))
         for name, report in reports.items()
@@ -180,8 +230,7 @@ def write_cover_reports(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def exports_to_cash_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take the raw exports all the way to the thirteen reports. Returns items A to E of each report."""
-    delivery = parse_exports(read_for_parsing(spark, data_dir, "export_files"), staged=True)
-    return end_to_end.exports_to_reports(delivery, out_dir or new_folder(spark, "rollup")).balances()
+    return end_to_end.exports_to_reports(_delivery(spark, data_dir), out_dir or new_folder(spark, "rollup")).balances()
 
 
 def describe_schema_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -206,20 +255,15 @@ def pending_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_reexported_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the raw exports into a copy of the stored filings. Returns the effect on each filing type and period."""
-    store = FilingStore(spark, out_dir or new_folder(spark, "filings"))
+    store = merge.FilingStore(spark, out_dir or new_folder(spark, "filings"))
     store.load(read_filings(spark, data_dir))
-    actions = store.merge(parse_exports(read_for_parsing(spark, data_dir, "export_files"), staged=True))
-    action = F.col("action")
-    return union_all([actions, _amounts(store.read())]).groupBy(*FRAGMENT_FOLDERS).agg(
-        *(F.count_if(action == name).alias(f"filers_{name}") for name in ("kept", "replaced", "added")),
-        F.count_if(action.isNull()).alias("records"),
-        total("amount").alias("amount"),
-    )
+    actions = store.merge(_delivery(spark, data_dir))
+    return _merge_account(union_all([actions, _amounts(store.read())]), FRAGMENT_FOLDERS, "filers_")
 
 
 def upsert_summary_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold the saved pages into a copy of the stored matrices. Returns the fate and the size of each document."""
-    store = MatrixStore(spark, out_dir or new_folder(spark, "matrices"))
+    store = merge.MatrixStore(spark, out_dir or new_folder(spark, "matrices"))
     store.load(read_table(spark, data_dir, "summary_docs"))
     actions = store.upsert(read_for_parsing(spark, data_dir, "summary_pages"))
     values = F.flatten(F.transform(F.map_values("matrix"), lambda row: F.array_compact(F.map_values(row))))

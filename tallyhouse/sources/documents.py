@@ -1,56 +1,72 @@
-"""Many small JSON documents, packed into few files.
+"""Many JSON documents, packed into few files.
 
-A file per filer would mean billions of tiny files, so each document is one line of a JSON Lines file instead:
-``{"name":"0001234","part":0,"document":...}``. A document that is too large for one line continues in further parts.
+A file per filer would mean billions of tiny files, and one filer's document may be too large for any task. So every
+document is stored as ordered slices of its text, each a line of a JSON Lines file:
+``{"name":"0001234","part":0,"last":true,"text":"[...]"}``. The slices of a name concatenate into its document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import BooleanType, LongType, StringType
 
+from tallyhouse.functions import paths
+from tallyhouse.operators.partitions import in_partitions
 from tallyhouse.schemas import record
 from tallyhouse.sources import storage
 from tallyhouse.sources.files import read_files
-from tallyhouse.sources.tables import empty_table, partitioned_writer
+from tallyhouse.sources.tables import partitioned_writer
+from tallyhouse.sources.versioned import PartitionedTable
 
-_DOCUMENT_KEY = ',"document":'
 
+class DocumentFolder(PartitionedTable):
+    """Documents that are identified by their partition and their ``name``."""
 
-def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    """Store rows of ``name``, ``part`` and JSON ``body``. They replace the partitions that they fall in, only."""
-    heading = F.regexp_replace(F.to_json(F.struct("name", "part")), r"\}\z", "")
-    lines = documents.select(*partition_by, F.concat(heading, F.lit(_DOCUMENT_KEY), "body", F.lit("}")).alias("value"))
-    partitioned_writer(lines, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+    file_format = "json"
+    read_options = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
 
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str]) -> None:
+        schema = record(*partition_by, "name", part=LongType(), last=BooleanType(), text=StringType())
+        super().__init__(spark, folder, schema, partition_by)
+        self.key = (*partition_by, "name")
 
-def _is_packed(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> bool:
-    return bool(storage.glob(spark, folder, f"{partition_by[0]}=*"))
+    def replace(self, slices: DataFrame) -> None:
+        """Start afresh with ``slices``. Nothing remains of earlier documents, also where the new ones leave a gap."""
+        first = slices.select(F.lit(0).alias("version"), *self.schema.names)
+        writer = partitioned_writer(first, ["version", *self.partition_by]).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").json(self.folder)
+        storage.touch(self.spark, self.folder, ["version=0/_SUCCESS"])
 
+    def text_of(self, *key: str) -> Iterator[str]:
+        """The slices of one document in order, fetched bit by bit. Written one after another they are its file."""
+        slices = self.read().where(in_partitions(self.key, [key])).orderBy("part")
+        return (row.text for row in slices.toLocalIterator())
 
-def read_documents(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> DataFrame:
-    """What :func:`write_documents` stored, each body character for character."""
-    if not _is_packed(spark, folder, partition_by):
-        return empty_table(spark, record(*partition_by, "name", part=LongType(), body=StringType()))
-    lines = spark.read.schema(record("value", *partition_by)).text(folder)
-    heading = F.substring_index("value", _DOCUMENT_KEY, 1)
-    names = F.from_json(F.concat(heading, F.lit("}")), "name string, part bigint")
-    skipped = F.length(heading) + len(_DOCUMENT_KEY)
-    return lines.select(
-        *partition_by,
-        names["name"].alias("name"),
-        names["part"].alias("part"),
-        F.substr("value", skipped + 1, F.length("value") - skipped - 1).alias("body"),
-    )
+    def files(self) -> DataFrame:
+        """``file_path`` and ``body`` of each slice. One that is cut from an array is closed into an array itself."""
+        steps = [F.replace(step, F.lit("/"), F.lit("%2F")) for step in self.key]
+        file_path = F.concat(F.concat_ws("/", *steps), F.lit(".json")).alias("file_path")
+        return self.read().select(*self.key, file_path, _closed_slice().alias("body"))
+
+
+def _closed_slice() -> Column:
+    return F.expr("concat(if(part = 0, text, concat('[', substr(text, 2))), if(last, '', ']'))")
+
+
+def whole_documents(rows: DataFrame, name: Column, text: Column) -> DataFrame:
+    """Make each row a document of a single slice."""
+    return rows.withColumns({"name": name, "part": F.lit(0).cast("long"), "last": F.lit(True), "text": text})
+
+
+def files_as_documents(files: DataFrame) -> DataFrame:
+    """Make each ``<name>.json`` of a table of files a document, character for character, readable or not."""
+    return whole_documents(files, F.regexp_replace(paths.file_name("file_path"), r"\.json\z", ""), F.col("body"))
 
 
 def read_json_files(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> DataFrame:
     """The JSON documents below ``folder`` as ``file_path`` and ``body``, whether packed or one to a file."""
-    if not _is_packed(spark, folder, partition_by):
-        return read_files(spark, folder, "*.json")
-    steps = [F.replace(step, F.lit("/"), F.lit("%2F")) for step in (*partition_by, "name")]
-    file_path = F.concat(F.concat_ws("/", *steps), F.lit(".json"))
-    return read_documents(spark, folder, partition_by).select(*partition_by, file_path.alias("file_path"), "body")
+    packed = DocumentFolder(spark, folder, partition_by)
+    return packed.files() if packed.versions() else read_files(spark, folder, "*.json")

@@ -7,23 +7,27 @@ rejected whole: half of a damaged file would yield totals that look right and ar
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv, paths
+from tallyhouse.functions.decoding import undecodable
 from tallyhouse.functions.money import PLAIN_DECIMAL
 from tallyhouse.schemas import FILING_FIELDS, FILING_TYPES, MONEY_FIELDS, PERIOD, field_types
 from tallyhouse.scratch import stage
 from tallyhouse.sources.tables import Filings
 
 # Why a file is not loaded; the first that applies is given.
-REASONS = ("unknown_type", "unclosed_quote", "too_many_fields", "bad_amount")
+REASONS = ("unknown_type", "bad_encoding", "unclosed_quote", "too_many_fields", "bad_amount")
 
 # What a file's path tells.
 FILE_COLUMNS = ("file_path", "filing_type", *PERIOD)
 
+_VERDICT_COLUMNS = ("position", "reason", "body", "undecodable")
+_MOST_FIELDS = max(map(len, FILING_FIELDS.values()))
+
 
 @dataclass(frozen=True)
 class ExportFormat:
@@ -47,11 +51,28 @@ class Delivery:
     """The files of a delivery and the records of those that were accepted."""
 
     files: DataFrame
-    """``file_path``, ``filing_type``, ``year``, ``period``, ``body`` and ``reason``, which is null if accepted."""
+    """``FILE_COLUMNS``, ``body`` and ``reason``, which is null if accepted. A file that was shared among tasks has a
+    row for each ``position``."""
     records: DataFrame
-    """``file_path``, ``filing_type``, ``year``, ``period``, ``record_no`` from 1, and the text of the ``record``."""
+    """``FILE_COLUMNS``, ``record_no`` from 1, and the text of the ``record`` or, once parsed, its fields."""
     export_format: ExportFormat = DEFAULT_FORMAT
 
+    @classmethod
+    def of_judged(cls, files: DataFrame, export_format: ExportFormat) -> Delivery:
+        """Split files that have their ``reason``, and for each body the number of ``records_before`` it in its file."""
+        return cls(files, _records_only(_split(files, export_format, F.isnull("reason"))), export_format)
+
+    def staged(self, *, parsed: bool = False) -> Delivery:
+        """Read, judge and split the files once, for a job that has several uses for them.
+
+        Only rejected files keep their body. With ``parsed``, records are stored as a column per field, and each later
+        step reads only its own.
+        """
+        split = _split(self.files.sortWithinPartitions("filing_type"), self.export_format, F.isnull("reason"))
+        stored = stage(_with_fields(split, self.export_format) if parsed else split)
+        files = stored.where(F.zeroifnull("index") == 0).select(*FILE_COLUMNS, *_VERDICT_COLUMNS)
+        return Delivery(files, _records_only(stored), self.export_format)
+
     def only(self, kind: str) -> Delivery:
         """The part of the delivery that is of one filing type."""
         of_kind = F.col("filing_type") == kind
@@ -59,18 +80,27 @@ class Delivery:
 
     def attributed(self) -> Delivery:
         """The delivery without the records that name no filer. Only their first field is looked at."""
-        names_filer = ~F.substring_index("record", ",", 1).isin(self.export_format.null_fields())
-        return Delivery(self.files, self.records.where(names_filer), self.export_format)
+        return replace(self, records=self.records.where(self._names_filer()))
+
+    def _names_filer(self) -> Column:
+        if "record" not in self.records.columns:
+            return F.isnotnull("field_0")
+        return ~F.substring_index("record", ",", 1).isin(self.export_format.null_fields())
 
     def rejected(self) -> DataFrame:
-        """``file_path``, ``reason`` and ``body`` of each file that is not loaded."""
-        return self.files.where(F.col("reason").isNotNull()).select("file_path", "reason", "body")
+        """What the quarantine keeps of each file that is not loaded."""
+        return self.files.where(F.col("reason").isNotNull()).select("file_path", *_VERDICT_COLUMNS)
+
+    def judged_records(self) -> DataFrame:
+        """The records of the files whose CSV is at fault, each with a ``reason`` of its own, which may be ``no_id``."""
+        split = _records_only(_split(self.files, self.export_format, F.col("reason").isin(*REASONS[2:])))
+        alone = split.withColumns({"body": F.concat("record", F.lit("\r\n")), "undecodable": F.lit(None)})
+        reason = rejection_reason(replace(self.export_format, skip_first_record=False))
+        return alone.select(*split.columns, F.coalesce(reason, F.when(~self._names_filer(), "no_id")).alias("reason"))
 
     def values(self) -> DataFrame:
-        """The records of all types, adding their ``fields`` as an array of text in which null tokens are null."""
-        nulls = self.export_format.null_fields()
-        fields = F.transform(csv.fields("record"), lambda field: F.when(~field.isin(nulls), csv.unquote(field)))
-        return self.records.withColumn("fields", fields)
+        """The records of all types as text in ``field_0``, ``field_1`` and so on. Null tokens are null."""
+        return _with_fields(self.records, self.export_format) if "record" in self.records.columns else self.records
 
     def table(self, kind: str) -> DataFrame:
         """The typed records of one filing type, each with the file and position that it came from."""
@@ -82,10 +112,30 @@ class Delivery:
         return {kind: attributed.table(kind) for kind in FILING_TYPES}
 
 
+def _split(files: DataFrame, export_format: ExportFormat, is_wanted: Column) -> DataFrame:
+    """A numbered row for each record of the wanted files, headers included. Any other file is one row with its body."""
+    first_number = F.col("records_before") + (0 if export_format.skip_first_record else 1)
+    records = F.posexplode_outer(F.when(is_wanted, csv.records("body"))).alias("index", "record")
+    trimmed = files.withColumns({"first": first_number, "kept": F.when(~is_wanted, F.col("body"))})
+    split = trimmed.select(*FILE_COLUMNS, "position", "reason", "kept", "undecodable", "first", records)
+    return split.withColumnRenamed("kept", "body").selectExpr("*", "first + index AS record_no").drop("first")
+
+
+def _records_only(split: DataFrame) -> DataFrame:
+    return split.where("record_no > 0").drop("index", *_VERDICT_COLUMNS)
+
+
+def _with_fields(records: DataFrame, export_format: ExportFormat) -> DataFrame:
+    nulls = export_format.null_fields()
+    fields = F.transform(csv.fields("record"), lambda field: F.when(~field.isin(nulls), csv.unquote(field)))
+    columns = (f"get(record, {position}) AS field_{position}" for position in range(_MOST_FIELDS))
+    return records.withColumn("record", fields).selectExpr("*", *columns).drop("record")
+
+
 def typed_fields(kind: str, rename: Callable[[str], str] = str) -> list[str]:
-    """SQL expressions that take the fields of one filing type from the array ``fields``; those it lacks are null."""
+    """SQL expressions that take the fields of one filing type from the columns of :meth:`Delivery.values`."""
     return [
-        f"try_cast(get(fields, {position}) AS {data_type.simpleString()}) AS {rename(name)}"
+        f"try_cast(field_{position} AS {data_type.simpleString()}) AS {rename(name)}"
         for position, (name, data_type) in enumerate(field_types(kind).items())
     ]
 
@@ -97,10 +147,11 @@ def with_export_keys(files: DataFrame) -> DataFrame:
 
 def rejection_reason(export_format: ExportFormat) -> Column:
     """Why ``body`` cannot be read as its ``filing_type``; null if it can. A good file is matched only once."""
-    unknown_type, unclosed_quote, too_many_fields, bad_amount = REASONS
+    unknown_type, bad_encoding, unclosed_quote, too_many_fields, bad_amount = REASONS
     body, skip_first = F.col("body"), export_format.skip_first_record
     amount = csv.field_of(PLAIN_DECIMAL, export_format.null_tokens)
     reason = F.when(~F.col("filing_type").isin(*FILING_TYPES), unknown_type)
+    reason = reason.when(F.isnotnull("undecodable"), bad_encoding)
     for kind, names in FILING_FIELDS.items():
         layout = [amount if name in MONEY_FIELDS[kind] else csv.ANY_FIELD for name in names]
         reason = reason.when(
@@ -113,27 +164,15 @@ def rejection_reason(export_format: ExportFormat) -> Column:
     return reason
 
 
-def parse_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT, *, staged: bool = False) -> Delivery:
+def parse_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> Delivery:
     """Judge and split a table of files. Each file is handled where it is read, so nothing is shuffled.
 
     A row cannot hold more than about as much text as one ordinary input split. Files that are larger stay in their
     folder, from which :class:`tallyhouse.sources.landing.LandingFolder` shares each among many tasks.
-
-    A job that uses every filing type should pass ``staged``. The files are then read and judged once, and stored in
-    order of verdict and type, so that each later step reads only its own.
     """
-    judged = with_export_keys(files.select("file_path", "body")).withColumn("reason", rejection_reason(export_format))
-    if staged:
-        judged = stage(judged.sortWithinPartitions("reason", "filing_type"))
-    return Delivery(judged, accepted_records(judged, export_format, F.lit(0)), export_format)
-
-
-def accepted_records(judged: DataFrame, export_format: ExportFormat, records_before: Column) -> DataFrame:
-    """Split and number the records of each ``body`` without a ``reason``; so many of its file came before it."""
-    accepted = F.when(F.col("reason").isNull(), csv.records("body"))
-    first_number = records_before.cast("bigint") + (0 if export_format.skip_first_record else 1)
-    split = judged.select(*FILE_COLUMNS, first_number.alias("first"), F.posexplode(accepted).alias("index", "record"))
-    return split.selectExpr(*FILE_COLUMNS, "first + index AS record_no", "record").where("record_no > 0")
+    whole = dict.fromkeys(("position", "records_before"), F.lit(0).cast("long"))
+    keyed = with_export_keys(files.select("file_path", "body", undecodable(files))).withColumns(whole)
+    return Delivery.of_judged(keyed.withColumn("reason", rejection_reason(export_format)), export_format)
 
 
 def is_main_cover_file() -> Column:

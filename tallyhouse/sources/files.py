@@ -1,49 +1,56 @@
-"""Folders of text files as tables of ``(file_path, body, landed_at)``, and what their paths tell."""
+"""Folders of text files as tables of ``file_path`` and ``body``, and what their paths tell."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import paths
-from tallyhouse.schemas import FILES, FILING_TYPES
+from tallyhouse.functions.decoding import UTF_8, decoded
+from tallyhouse.operators.relational import union_all
+from tallyhouse.schemas import FILING_TYPES
+from tallyhouse.scratch import stage
 from tallyhouse.sources import storage
-from tallyhouse.sources.tables import ANY_FILE_AGE, empty_table
+from tallyhouse.sources.listing import list_files, relative_path
+from tallyhouse.sources.tables import ANY_FILE_AGE
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """The part of a file's URI that follows ``folder``, decoded."""
-    path = F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?", "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(storage.absolute_path(spark, folder).rstrip("/")) + 2))
-
-
-def _as_files(scanned: DataFrame, folder: str) -> DataFrame:
+def _as_contents(scanned: DataFrame, folder: str) -> DataFrame:
     # The path comes from the file metadata, so a filter on it skips files without opening them.
-    return scanned.select(
-        relative_path(scanned.sparkSession, folder, F.col("_metadata.file_path")).alias("file_path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("length").alias("size_bytes"),
-    )
+    file_path = relative_path(scanned.sparkSession, folder, F.col("_metadata.file_path"))
+    return scanned.select(file_path.alias("file_path"), "content", F.col("length").alias("size_bytes"))
 
 
-def read_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """Every non-empty file below ``folder`` whose name matches the glob ``names``, with its ``size_bytes``.
+def read_contents(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """``file_path``, ``content`` and ``size_bytes`` of each non-empty file whose name matches the glob ``names``.
 
-    Paths are relative to ``folder``. Bytes that are not UTF-8 become the replacement character.
+    Paths are relative to ``folder``, and subfolders are included.
     """
     scanned = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(folder)
-    return _as_files(scanned, folder)
+    return _as_contents(scanned, folder)
 
 
-def watch_files(spark: SparkSession, folder: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
-    """The stream of the files that :func:`read_files` would find, each delivered once as it lands."""
+def watch_contents(spark: SparkSession, folder: str, bytes_per_batch: int) -> DataFrame:
+    """The stream of the files that :func:`read_contents` would find, each delivered once as it lands."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _as_files(reader.load(folder), folder)
+    return _as_contents(reader.load(folder), folder)
+
+
+def empty_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """``file_path`` and ``body`` of the files that :func:`read_contents` passes over."""
+    is_wanted = (F.col("size_bytes") == 0) & paths.file_name("file_path").rlike(storage.glob_expression(spark, names))
+    return stage(list_files(spark, folder).where(is_wanted).select("file_path", F.lit("").alias("body")))
+
+
+def read_files(
+    spark: SparkSession, folder: str, names: str = "*", encoding: str = UTF_8, *, html: bool = False
+) -> DataFrame:
+    """Every file that matches ``names``, empty ones included, :func:`~tallyhouse.functions.decoding.decoded`."""
+    texts = decoded(read_contents(spark, folder, names).drop("size_bytes"), encoding, html=html)
+    return union_all([texts, empty_files(spark, folder, names)])
 
 
 def file_sizes(files: DataFrame) -> DataFrame:
@@ -51,17 +58,6 @@ def file_sizes(files: DataFrame) -> DataFrame:
     return files.select("file_path", F.octet_length("body").cast("bigint").alias("size_bytes"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``size_bytes`` of every file below ``folder``, empty ones included, without opening any."""
-    if not storage.exists(spark, folder):
-        return file_sizes(empty_table(spark, FILES))
-    files = read_files(spark, folder)
-    # Scans leave out empty files, but the listing that Spark has made for the scan has them.
-    listed = storage.listed_files(files)
-    everything = listed.select(relative_path(spark, folder, F.col("value")).alias("file_path"))
-    return everything.join(files.select("file_path", "size_bytes"), "file_path", "left").fillna({"size_bytes": 0})
-
-
 def catalog_files(sizes: DataFrame, next_zone: str = "original") -> DataFrame:
     """Describe landed export files: period, filing type, whether a schema reads it, and its folder in the next zone."""
     filing_type = paths.filing_type("file_path")

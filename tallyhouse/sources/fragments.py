@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import paths
+from tallyhouse.functions import csv, paths
 from tallyhouse.functions.json import json_records
 from tallyhouse.functions.money import add_known, total
-from tallyhouse.operators.ordered import row_number, scan_groups
+from tallyhouse.operators.ordered import group_sum, row_number, scan_groups
 from tallyhouse.schemas import FILING_FIELDS, FILING_TYPES, MONEY, MONEY_FIELDS, PERIOD, REPORT, field_types
-from tallyhouse.scratch import stage
-from tallyhouse.sources.exports import FILE_COLUMNS, Delivery, typed_fields
+from tallyhouse.sources.exports import Delivery, typed_fields
 
 # The three folders of a fragment's path.
 FRAGMENT_FOLDERS = ("filing_type", *PERIOD)
 
-RECORDS_PER_PART = 50_000
+RECORDS_PER_SLICE = 10_000
 
 
 def with_fragment_keys(files: DataFrame) -> DataFrame:
@@ -38,48 +40,56 @@ def rejected_fragments(files: DataFrame) -> DataFrame:
     return files.where(record_count("body").isNull()).select("file_path", F.lit("bad_json").alias("reason"), "body")
 
 
-def fragment_records(fragments: DataFrame, kind: str) -> DataFrame:
-    """The typed records in the readable fragments of one filing type.
+def parsed_records(body: Column | str, kinds: Sequence[str] = FILING_TYPES) -> Column:
+    """The records of a fragment with the fields of some filing types, as yet untyped; null if it is unreadable.
 
-    Fields are bound by name. Missing ones and money that is no number are null; unknown ones are ignored.
+    Fields are bound by name. Missing ones are null, and unknown ones are ignored.
     """
     # Money is read as a variant, which keeps all its digits; reading it as text would take it through a double.
-    members = (
-        f"{name.upper()}: {'variant' if name in MONEY_FIELDS[kind] else 'string'}" for name in FILING_FIELDS[kind]
-    )
-    records = json_records("body", f"struct<{', '.join(members)}>")
-    rows = fragments.where(F.col("filing_type") == kind).select(*PERIOD, F.inline(records))
-    typed = (
-        f"try_cast(string({name.upper()}) AS {data_type.simpleString()}) AS {name}"
-        for name, data_type in field_types(kind).items()
-    )
-    return rows.selectExpr(*PERIOD, *typed)
+    is_money = {name.upper(): name in MONEY_FIELDS[kind] for kind in kinds for name in FILING_FIELDS[kind]}
+    members = ", ".join(f"{name}: {'variant' if money else 'string'}" for name, money in is_money.items())
+    return json_records(body, f"struct<{members}>")
+
+
+def typed_members(record: str, kinds: Sequence[str] = FILING_TYPES) -> list[str]:
+    """SQL expressions that type the fields of one of :func:`parsed_records`. Money that is no number is null."""
+    types = {name: data_type.simpleString() for kind in kinds for name, data_type in field_types(kind).items()}
+    return [f"try_cast(string({record}.{name.upper()}) AS {data_type}) AS {name}" for name, data_type in types.items()]
 
 
-def to_fragments(delivery: Delivery, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
-    """Gather delivered records into documents, ordered by ``file_path`` and ``record_no``, null fields included.
+def fragment_records(fragments: DataFrame, kind: str) -> DataFrame:
+    """The typed records in the readable fragments of one filing type."""
+    record = F.explode(parsed_records("body", [kind])).alias("record")
+    rows = fragments.where(F.col("filing_type") == kind).select(*PERIOD, record)
+    return rows.selectExpr(*PERIOD, *typed_members("record", [kind]))
+
+
+def to_fragments(delivery: Delivery, records_per_slice: int = RECORDS_PER_SLICE) -> DataFrame:
+    """One array per filer and period of a staged delivery, by ``file_path`` and ``record_no``, null fields included.
 
-    A filer with more than ``records_per_part`` records continues in further parts, so no task holds all of them.
+    The arrays come as the slices of :mod:`tallyhouse.sources.documents`, cut between records, so no task holds a large
+    one. Records are shuffled as they were delivered and become JSON only afterwards.
     """
+    key = ["filing_type", *REPORT]
+    records = delivery.attributed().records.withColumn("filerid", csv.unquote(csv.first_field("record")))
+    numbered = scan_groups(records, key, ["file_path", "record_no"], place=row_number(), size=group_sum(F.lit(1)))
     objects = {kind: f"struct({', '.join(typed_fields(kind, str.upper))})" for kind in FILING_TYPES}
     cases = " ".join(
         f"WHEN '{kind}' THEN to_json({one}, map('ignoreNullFields', 'false'))" for kind, one in objects.items()
     )
-    rendered = delivery.attributed().values().selectExpr(
-        *FILE_COLUMNS, "record_no", "fields[0] AS filerid", f"CASE filing_type {cases} END AS json"
-    )
-    key = ["filing_type", *REPORT]
-    numbered = scan_groups(stage(rendered), key, ["file_path", "record_no"], position=row_number())
-    in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    parts = numbered.groupBy(*key, F.floor((F.col("position") - 1) / records_per_part).alias("part"))
-    documents = parts.agg(F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("body"))
-    return documents.withColumnRenamed("filerid", "name")
+    element = f"concat(if(place = 1, '[', ','), CASE filing_type {cases} END, if(place = size, ']', '')) AS element"
+    rendered = replace(delivery, records=numbered).values().selectExpr(*key, "place", "size", element)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "element")))["element"]
+    slices = rendered.groupBy(*key, F.expr(f"(place - 1) DIV {records_per_slice} AS part"))
+    texts = slices.agg(F.expr("bool_or(place = size) AS last"), F.array_join(in_order, "").alias("text"))
+    return texts.withColumnRenamed("filerid", "name")
 
 
-def fragment_totals(documents: DataFrame) -> DataFrame:
-    """The ``records`` and the ``amount`` of money in the documents of :func:`to_fragments`, parts together."""
+def fragment_totals(files: DataFrame) -> DataFrame:
+    """The ``records`` and the ``amount`` of money in each array of a folder of fragments, given its files."""
     money = [name.upper() for names in MONEY_FIELDS.values() for name in names]
     members = ", ".join(f"{name}: {MONEY.simpleString()}" for name in money)
     key = [*FRAGMENT_FOLDERS, F.col("name").alias("filerid")]
-    records = documents.select(*FRAGMENT_FOLDERS, "name", F.inline(json_records("body", f"struct<{members}>")))
+    parsed = F.from_json("body", f"array<struct<{members}>>", {"mode": "FAILFAST"})
+    records = files.select(*FRAGMENT_FOLDERS, "name", F.inline(parsed))
     return records.groupBy(*key).agg(F.count("*").alias("records"), total(add_known(*money)).alias("amount"))

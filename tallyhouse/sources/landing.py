@@ -8,6 +8,8 @@ into segments of whole records that are parsed like small files.
 
 from __future__ import annotations
 
+import codecs
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +17,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
 from tallyhouse.functions.arrays import text_array
-from tallyhouse.operators.ordered import last_known, running_sum, scan_groups
+from tallyhouse.functions.decoding import UTF_8, decoded
+from tallyhouse.operators.ordered import group_sum, last_known, running_sum, scan_groups
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.scratch import stage
-from tallyhouse.sources import exports
+from tallyhouse.sources import exports, storage
 from tallyhouse.sources.exports import DEFAULT_FORMAT, Delivery, ExportFormat
-from tallyhouse.sources.files import read_files, relative_path
+from tallyhouse.sources.files import empty_files, read_contents
+from tallyhouse.sources.listing import relative_path
 
 _FILE = ["file_path"]
 _CHUNK_ORDER = ["block", "chunk"]
@@ -35,47 +39,76 @@ class LandingFolder:
     split_above: int = 128 * 2**20
     # A prime, so that chunks cannot keep step with records that all have the same number of lines.
     lines_per_chunk: int = 20_011
+    encoding: str = UTF_8
+
+    def __post_init__(self) -> None:
+        if b'",\n'.decode(self.encoding, "replace") != '",\n':
+            raise ValueError(f"{self.encoding} does not spell quotes, commas and line ends as ASCII does.")
 
     def delivery(self, export_format: ExportFormat = DEFAULT_FORMAT) -> Delivery:
-        """The files and their records. A large file that is rejected is reported without its body."""
+        """All files and their records."""
         small, any_large = self._small_files()
-        parts = [exports.parse_exports(small, export_format)]
-        if any_large:
-            parts.append(_parse_segments(self._segments(F.lit(True)), export_format))
-        return Delivery(
-            union_all(part.files for part in parts), union_all(part.records for part in parts), export_format
-        )
+        whole = union_all([small, empty_files(self.spark, self.folder)])
+        return self.delivery_of(whole, [""] if any_large else [], export_format)
+
+    def delivery_of(self, small: DataFrame, large_below: Sequence[str], export_format: ExportFormat) -> Delivery:
+        """Some small files that have been read, together with the large ones at or below some relative paths."""
+        parts = [exports.parse_exports(small, export_format).files]
+        if large_below:
+            parts.append(_judged_segments(self._segments(large_below, F.lit(True)), export_format))
+        return Delivery.of_judged(union_all(parts), export_format)
 
     def filer_ids(self) -> DataFrame:
         """Each distinct ``filer_id`` in the main cover files."""
         small, any_large = self._small_files()
-        large = [self._segments(exports.is_main_cover_file())] if any_large else []
+        large = [self._segments([""], exports.is_main_cover_file())] if any_large else []
         return exports.cover_filer_ids(union_all([small, *large]))
 
+    def small_among(self, contents: DataFrame) -> DataFrame:
+        """Those of the files that one task reads whole, decoded."""
+        return decoded(contents.where(F.col("size_bytes") <= self.split_above), self.encoding)
+
+    def large_among(self, contents: DataFrame) -> DataFrame:
+        """The ``file_path`` of the others, which are not opened."""
+        return contents.where(F.col("size_bytes") > self.split_above).select("file_path")
+
     def _small_files(self) -> tuple[DataFrame, bool]:
-        files, is_small = read_files(self.spark, self.folder), F.col("size_bytes") <= self.split_above
-        return files.where(is_small), not files.where(~is_small).isEmpty()
+        contents = read_contents(self.spark, self.folder)
+        return self.small_among(contents), not self.large_among(contents).isEmpty()
 
-    def _segments(self, wanted: Column) -> DataFrame:
-        """``file_path``, ``segment`` and ``body`` for each run of whole records in the wanted large files."""
+    def _segments(self, below: Sequence[str], wanted: Column) -> DataFrame:
+        """``file_path``, ``position`` and ``body`` for each run of whole records in the wanted large files."""
         reader = self.spark.read.options(recursiveFileLookup=True, lineSep="\n")
-        lines = reader.text(self.folder).where(F.col("_metadata.file_size") > self.split_above).select(
+        scan = reader.text([storage.literal_pattern(f"{self.folder}/{path}") for path in below])
+        lines = scan.where(F.col("_metadata.file_size") > self.split_above).select(
             relative_path(self.spark, self.folder, F.col("_metadata.file_path")).alias("file_path"),
+            "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("block"),
-            F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("body"),
+            F.concat("value", F.lit("\n")).alias("body"),
         )
         numbered = lines.where(wanted).withColumn("line", F.monotonically_increasing_id())
-        grouped = numbered.groupBy(*_FILE, "block", F.expr(f"line div {self.lines_per_chunk} AS chunk"))
+        grouped = numbered.groupBy(*_FILE, "file_size", "block", F.expr(f"line div {self.lines_per_chunk} AS chunk"))
         chunks = stage(
             grouped.agg(_joined("line")).withColumns(
                 {
                     "opens": ~csv.quotes_close(F.col("body")),
                     "stays_open": ~csv.quotes_close(F.concat(F.lit('"'), "body")),
+                    "bytes": F.octet_length("body"),
                 }
             )
         )
         placed = chunks.join(_segment_numbers(chunks.drop("body")), [*_FILE, *_CHUNK_ORDER])
-        return placed.groupBy(*_FILE, "segment").agg(_joined(*_CHUNK_ORDER))
+        segments = placed.withColumn("body", _as_on_disk()).groupBy(*_FILE, "position").agg(_joined(*_CHUNK_ORDER))
+        return decoded(segments.selectExpr(*_FILE, "position", "binary(body) AS content"), self.encoding)
+
+
+def _as_on_disk() -> Column:
+    """Reading by lines drops a byte order mark and may add a last line end. The size of the file tells which it did."""
+    missing, body = F.col("file_size") - F.col("all_bytes"), F.col("body").cast("binary")
+    lost_mark = (F.col("bytes_so_far") == F.col("bytes")) & missing.isin(2, 3)
+    gained_end = (F.col("bytes_so_far") == F.col("all_bytes")) & missing.isin(-1, 2)
+    mark = F.when(lost_mark, F.lit(codecs.BOM_UTF8)).otherwise(F.lit(b""))
+    return F.concat(mark, body.substr(F.lit(1), F.col("bytes") - gained_end.cast("int"))).cast("string")
 
 
 def _joined(*order: str) -> Column:
@@ -88,23 +121,24 @@ def _segment_numbers(chunks: DataFrame) -> DataFrame:
     certain = last_known(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"))
     settled = scan_groups(flipped, _FILE, _CHUNK_ORDER, certain=certain)
     ends = settled.withColumn("ends_outside", F.expr("1 - (coalesce(certain, 0) + flips) % 2"))
-    cut = scan_groups(ends, _FILE, _CHUNK_ORDER, cuts=running_sum(F.col("ends_outside")))
-    return cut.selectExpr(*_FILE, *_CHUNK_ORDER, "cuts - ends_outside AS segment")
+    sizes = {"bytes_so_far": running_sum(F.col("bytes")), "all_bytes": group_sum(F.col("bytes"))}
+    cut = scan_groups(ends, _FILE, _CHUNK_ORDER, cuts=running_sum(F.col("ends_outside")), **sizes)
+    return cut.selectExpr(*_FILE, *_CHUNK_ORDER, "cuts - ends_outside AS position", *sizes)
 
 
-def _parse_segments(segments: DataFrame, export_format: ExportFormat) -> Delivery:
+def _judged_segments(segments: DataFrame, export_format: ExportFormat) -> DataFrame:
+    """Give each segment the number of ``records_before`` it, and the gravest ``reason`` of any in its file."""
     counted = stage(exports.with_export_keys(segments).withColumn("records", F.size(csv.records("body"))))
     offsets = scan_groups(
-        counted.select(*_FILE, "segment", "records"), _FILE, ["segment"], reached=running_sum(F.col("records"))
+        counted.select(*_FILE, "position", "records"), _FILE, ["position"], reached=running_sum(F.col("records"))
     )
-    placed = counted.join(
-        offsets.selectExpr(*_FILE, "segment", "reached - records AS records_before"), [*_FILE, "segment"]
+    placed = counted.drop("records").join(
+        offsets.selectExpr(*_FILE, "position", "reached - records AS records_before"), [*_FILE, "position"]
     )
 
     reason = F.when(F.col("records_before") == 0, exports.rejection_reason(export_format)).otherwise(
         exports.rejection_reason(replace(export_format, skip_first_record=False))
     )
     gravest = F.min_by("reason", F.array_position(text_array(exports.REASONS), F.col("reason")))
-    files = stage(placed.withColumn("reason", reason).groupBy(*exports.FILE_COLUMNS).agg(gravest.alias("reason")))
-    judged = lookup(placed, files.select(*_FILE, "reason"), _FILE)
-    return Delivery(files, exports.accepted_records(judged, export_format, F.col("records_before")), export_format)
+    verdicts = stage(placed.withColumn("reason", reason).groupBy(*_FILE).agg(gravest.alias("reason")))
+    return lookup(placed, verdicts, _FILE)

@@ -1,19 +1,33 @@
-"""The table in which jobs set aside the inputs that they cannot read."""
+"""The table in which jobs set aside the inputs that they cannot read.
+
+A file's text is its ``body`` values in order of ``position``; only a file that was shared among tasks has several.
+Where the bytes are no text in the expected encoding, ``undecodable`` holds them as they came.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType
 
 from tallyhouse.schemas import record
+from tallyhouse.scratch import stage
 from tallyhouse.sources import storage
 from tallyhouse.sources.tables import empty_table, publish
 
-_SCHEMA = record("source", "file_path", "reason", "body")
+_SCHEMA = record("source", "file_path", "reason", position=LongType(), body=StringType(), undecodable=BinaryType())
+
 
+def quarantine(rejected: DataFrame, out_dir: str, source: str, judged: DataFrame | None = None) -> None:
+    """Store one source's rejected inputs, which have at least ``file_path``, ``reason`` and ``body``.
 
-def quarantine(rejected: DataFrame, out_dir: str, source: str) -> None:
-    """Store ``file_path``, ``reason`` and ``body`` of one source's rejected files, in place of its earlier findings."""
-    publish(rejected.select("file_path", "reason", "body"), f"{out_dir}/quarantine", f"source={source}")
+    They replace all its earlier findings, or only those on the files in ``judged``.
+    """
+    findings = rejected.to(_SCHEMA[1:]).fillna({"position": 0})
+    if judged is not None:
+        earlier = read_quarantine(rejected.sparkSession, out_dir).where(F.col("source") == source).drop("source")
+        findings = findings.unionByName(stage(earlier.join(judged.select("file_path"), "file_path", "left_anti")))
+    publish(findings, f"{out_dir}/quarantine", f"source={source}")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def quarantine_bad_inputs(spark: SparkSession, data_dir: str, out_dir: str | Non
         quarantine(screens[source](read_for_parsing(spark, data_dir, source)), out_dir, source)
 
     run_together(spark, *(functools.partial(screen, source) for source in screens))
-    return read_quarantine(spark, out_dir).drop("body")
+    return read_quarantine(spark, out_dir).select("source", "file_path", "reason")
 
 
 def load_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,11 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def glob_expression(spark: SparkSession, pattern: str) -> str:
+    """The regular expression that matches what a glob pattern does."""
+    return rf"(?s)\A(?:{spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()})\z"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -36,6 +41,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().getPath()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI with its scheme."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths, relative to ``folder``, that match ``pattern``. Meant for partition folders, not for data files."""
     file_system, hadoop_path = _resolve(spark, f"{literal_pattern(folder)}/{pattern}")

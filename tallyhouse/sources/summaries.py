@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import paths
 from tallyhouse.functions.arrays import with_value
+from tallyhouse.functions.decoding import undecodable
 from tallyhouse.functions.json import complete_json
 from tallyhouse.functions.text import non_empty
 from tallyhouse.sources import markup
@@ -28,7 +29,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     parsed = pages.withColumn("tables", markup.child_tables("body", f".//div[@id='{SUMMARY_DIV_ID}']"))
     reason = (
-        F.when(F.col("tables").isNull(), "no_summary_div")
+        F.when(undecodable(pages).isNotNull(), "bad_encoding")
+        .when(F.col("tables").isNull(), "no_summary_div")
         .when(F.size("tables") % 2 == 1, "odd_tables")
         .when(F.exists(_years(), lambda year: year.isNull()), "no_year")
     )
@@ -38,6 +40,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.when(accepted, F.col("tables")).alias("tables"),
         "reason",
         F.when(~accepted, F.col("body")).alias("body"),
+        undecodable(pages),
     )
 
 
@@ -46,12 +49,12 @@ def _years() -> Column:
 
 
 def rejected_pages(parsed: DataFrame) -> DataFrame:
-    """``file_path``, ``reason`` and ``body`` of the pages that :func:`parse_pages` rejected."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_path", "reason", "body")
+    """What the quarantine keeps of the pages that :func:`parse_pages` rejected."""
+    return parsed.where(F.col("reason").isNotNull()).drop("tables")
 
 
-def page_matrices(parsed: DataFrame) -> DataFrame:
-    """``year``, ``filer_id`` and ``matrix`` for each year that an accepted page shows.
+def page_matrices(parsed: DataFrame, *carried: str) -> DataFrame:
+    """``year``, ``filer_id``, ``matrix`` and any ``carried`` columns for each year that an accepted page shows.
 
     Blank years, labels and headings are dropped. A repeated year keeps its last table, and a repeated label or heading
     its first row or column. Headings without any value are dropped.
@@ -59,6 +62,7 @@ def page_matrices(parsed: DataFrame) -> DataFrame:
     yearly = parsed.select(
         paths.file_stem("file_path").alias("filer_id"),
         F.inline(with_value(_years(), _last_table_of_each_year)),
+        *carried,
     )
     header, body = F.get("rows", 1), F.filter("rows", lambda _, index: index >= 2)
     labels = F.transform(body, lambda row: F.get(row, 0))
@@ -67,6 +71,7 @@ def page_matrices(parsed: DataFrame) -> DataFrame:
         *MATRIX_KEY,
         F.transform(_first_uses(labels), lambda label: F.get("rows", label["index"] + 2)).alias("rows"),
         _first_uses(headings).alias("columns"),
+        *carried,
     )
 
     def cell(row: Column, column: Column) -> Column:
@@ -78,7 +83,7 @@ def page_matrices(parsed: DataFrame) -> DataFrame:
 
     filled = F.filter("columns", lambda column: F.exists("rows", lambda row: cell(row, column).isNotNull()))
     matrix = F.map_from_entries(F.transform("rows", as_entry))
-    return indexed.withColumn("columns", filled).select(*MATRIX_KEY, matrix.alias("matrix"))
+    return indexed.withColumn("columns", filled).select(*MATRIX_KEY, matrix.alias("matrix"), *carried)
 
 
 def _last_table_of_each_year(years: Column) -> Column:
@@ -112,6 +117,9 @@ def parse_matrix(body: Column | str) -> Column:
 
 def with_matrix_key(docs: DataFrame) -> DataFrame:
     """Add ``year`` and ``filer_id`` from paths of the form ``<year>/<filer_id>.json``."""
+    if "name" in docs.columns:
+        # Packed documents bring their key, which may hold characters that a path cannot.
+        return docs.withColumnRenamed("name", "filer_id")
     return docs.withColumns({"year": paths.folder_above("file_path", 1), "filer_id": paths.file_stem("file_path")})
 
 
@@ -125,7 +133,7 @@ def rejected_documents(docs: DataFrame) -> DataFrame:
     return docs.where(parse_matrix("body").isNull()).select("file_path", F.lit("bad_json").alias("reason"), "body")
 
 
-def matrix_cells(matrices: DataFrame) -> DataFrame:
+def matrix_cells(matrices: DataFrame, *carried: str) -> DataFrame:
     """One row of ``filer_id``, ``year``, ``row_label``, ``measure`` and ``value`` per cell, nulls included."""
-    rows = matrices.select("filer_id", "year", F.explode_outer("matrix").alias("row_label", "cells"))
-    return rows.select("filer_id", "year", "row_label", F.explode("cells").alias("measure", "value"))
+    rows = matrices.select("filer_id", "year", F.explode_outer("matrix").alias("row_label", "cells"), *carried)
+    return rows.select("filer_id", "year", "row_label", F.explode("cells").alias("measure", "value"), *carried)

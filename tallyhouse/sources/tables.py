@@ -39,11 +39,14 @@ def read_filings(spark: SparkSession, data_dir: str, kinds: Iterable[str] = FILI
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of documents. Parsing costs far more than reading, so a table kept as one file is dealt out first."""
-    documents = read_table(spark, data_dir, name)
-    if storage.is_file(spark, table_path(data_dir, name)):
-        return documents.repartition(spark.sparkContext.defaultParallelism, documents.columns[0])
-    return documents
+    """A table of documents, :func:`spread` over the cores."""
+    return spread(read_table(spark, data_dir, name))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, for work that costs far more than reading."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:

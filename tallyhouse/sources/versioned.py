@@ -1,4 +1,4 @@
-"""Parquet tables that change atomically.
+"""Tables that change atomically.
 
 Every change is written to a new ``version=<n>`` folder and counts only once Spark has left its ``_SUCCESS`` marker
 there. Earlier versions are never touched, so a job that stops halfway leaves the table as it was, and a job may read
@@ -7,7 +7,7 @@ the table that it is changing. A table has one writer at a time. The classes dif
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from tallyhouse.sources.tables import empty_table, partitioned_writer
 class VersionedTable:
     """The folder of versions that all kinds of table share."""
 
+    file_format = "parquet"
+    read_options: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.folder = folder
@@ -39,20 +42,20 @@ class VersionedTable:
         """Write the next version, or the given one. Writing a given version again changes nothing."""
         if version is None:
             version = max(self._numbers("version=*"), default=-1) + 1
-        elif version in self.versions():
+        elif storage.exists(self.spark, f"{self.folder}/version={version}/_SUCCESS"):
             # A replayed micro-batch must still be computed, or its stream would not save its state.
             rows.write.format("noop").mode("append").save()
             return
         writer = partitioned_writer(rows.to(self.schema.toNullable()), self.partition_by).mode("overwrite")
         settings = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        writer.options(**settings).parquet(f"{self.folder}/version={version}")
+        writer.options(**settings).save(f"{self.folder}/version={version}", self.file_format)
 
     def _scan(self, subfolders: Iterable[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField("version", LongType())])
         folders = [storage.literal_pattern(f"{self.folder}/{subfolder}") for subfolder in subfolders]
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
+        return self.spark.read.load(folders, self.file_format, schema, basePath=self.folder, **self.read_options)
 
     def _scan_versions(self, versions: Iterable[int]) -> DataFrame:
         return self._scan(f"version={version}" for version in versions)
@@ -83,10 +86,12 @@ class PartitionedTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The newest edition of every partition. Older editions are not scanned."""
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        pattern, versions = "/".join(f"{name}=*" for name in self.partition_by), self.versions()
+        if len(versions) < 2:
+            return self._scan_versions(versions).select(*self.schema.names)
         newest = {
             partition: version
-            for version in self.versions()
+            for version in versions
             for partition in storage.glob(self.spark, f"{self.folder}/version={version}", pattern)
         }
         current = (f"version={version}/{partition}" for partition, version in newest.items())
@@ -100,14 +105,13 @@ class AppendTable(VersionedTable):
         """Add the rows of a batch, exactly once however often the batch is replayed."""
         self._write(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches ``before`` a given one."""
-        versions = [version for version in self.versions() if before is None or version < before]
-        return self._scan_versions(versions).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.read_batches(self.versions())
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._scan_versions([batch_id]).select(*self.schema.names)
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some batches."""
+        return self._scan_versions(batch_ids).select(*self.schema.names)
 
 
 class KeyedTable(VersionedTable):
@@ -118,9 +122,16 @@ class KeyedTable(VersionedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        snapshot_every: int = 32,
     ) -> None:
-        super().__init__(spark, folder, StructType([*schema.fields, StructField("withdrawn", BooleanType())]))
+        with_mark = StructType([*schema.fields, StructField("withdrawn", BooleanType())])
+        super().__init__(spark, folder, with_mark, partition_by)
         self.columns = schema.names
         self.key = list(key)
         self.snapshot_every = snapshot_every

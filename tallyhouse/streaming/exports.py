@@ -6,15 +6,18 @@ import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType
 
 from tallyhouse.functions import paths
 from tallyhouse.functions.money import row_amount, total
-from tallyhouse.operators.relational import lookup, union_all
+from tallyhouse.operators.relational import collect_bounded, lookup, union_all
 from tallyhouse.plans.periods import lacking_types, row_counts
 from tallyhouse.schemas import FILING_TYPES, PERIOD, REQUIRED_TYPES, field_types, record
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import stage
 from tallyhouse.session import run_together
-from tallyhouse.sources.exports import DEFAULT_FORMAT, ExportFormat, parse_exports, with_export_keys
+from tallyhouse.sources.exports import DEFAULT_FORMAT, Delivery, ExportFormat, parse_exports, with_export_keys
+from tallyhouse.sources.files import empty_files, watch_contents
+from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.versioned import AppendTable
 from tallyhouse.streaming.job import RecomputedByKey, StreamJob
 
@@ -25,7 +28,7 @@ class ExportIngest(StreamJob):
     """Appends the records of arriving export files to five typed ``tables``, each file exactly once.
 
     ``verdicts`` lists every file that was seen, and is partitioned by status. Its ``rejected`` and ``skipped``
-    partitions are the quarantine: there the files have their reason and their body.
+    partitions are the quarantine: there the files have their reason and their body, a large one in several positions.
     """
 
     def __init__(self, files: DataFrame, folder: str, export_format: ExportFormat = DEFAULT_FORMAT) -> None:
@@ -35,14 +38,18 @@ class ExportIngest(StreamJob):
             kind: AppendTable(self.spark, f"{folder}/{kind}", record("file_path", *PERIOD, **field_types(kind)), PERIOD)
             for kind in FILING_TYPES
         }
-        verdict = record("file_path", "status", "reason", "body")
+        verdict = record("file_path", "status", "reason", "body", position=LongType(), undecodable=BinaryType())
         self.verdicts = AppendTable(self.spark, f"{folder}/verdicts", verdict, ["status"])
 
+    def delivered(self, batch: DataFrame, batch_id: int) -> Delivery:
+        """The files that a batch stands for."""
+        return parse_exports(batch, self.export_format)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = parse_exports(checkpoint(batch), self.export_format)
+        delivery = self.delivered(batch, batch_id).staged(parsed=True)
         reason = F.col("reason")
         status = F.when(reason.isNull(), "loaded").when(reason == "unknown_type", "skipped").otherwise("rejected")
-        verdicts = delivery.files.withColumns({"status": status, "body": F.when(reason.isNotNull(), F.col("body"))})
+        verdicts = delivery.files.where(reason.isNotNull() | (F.col("position") == 0)).withColumn("status", status)
         additions = [(self.tables[kind], rows) for kind, rows in delivery.filings().items()]
         additions.append((self.verdicts, verdicts))
         run_together(self.spark, *(functools.partial(table.append, rows, batch_id) for table, rows in additions))
@@ -53,10 +60,37 @@ class ExportIngest(StreamJob):
             table.read().select("file_path", row_amount(kind).alias("amount")) for kind, table in self.tables.items()
         )
         loaded = rows.groupBy("file_path").agg(F.count("*").alias("records"), total("amount").alias("amount"))
-        seen = self.verdicts.read().select("file_path", "status")
+        seen = self.verdicts.read().where("position = 0").select("file_path", "status")
         return seen.join(loaded, "file_path", "left").fillna({"records": 0})
 
 
+class FolderIngest(ExportIngest):
+    """An :class:`ExportIngest` of a landing folder, in which files appear whole. Large ones are shared among tasks."""
+
+    def __init__(
+        self,
+        landing: LandingFolder,
+        folder: str,
+        export_format: ExportFormat = DEFAULT_FORMAT,
+        bytes_per_batch: int = 256 * 2**30,
+    ) -> None:
+        contents = watch_contents(landing.spark, landing.folder, bytes_per_batch)
+        files = union_all([landing.small_among(contents), landing.large_among(contents)])
+        super().__init__(files, folder, export_format)
+        self.landing = landing
+        self._most_large_files = min(bytes_per_batch // landing.split_above + 1, 2**30)
+        self._empty = AppendTable(self.spark, f"{folder}/empty_files", record("file_path", "body"))
+
+    def delivered(self, batch: DataFrame, batch_id: int) -> Delivery:
+        # An empty file starts a batch but is no row of it, so such files are looked for and remembered here.
+        known = self._empty.read_batches(range(batch_id)).select("file_path")
+        self._empty.append(empty_files(self.spark, self.landing.folder).join(known, "file_path", "left_anti"), batch_id)
+        arrived, is_large = stage(batch), F.isnull("body")
+        large = collect_bounded(arrived.where(is_large), self._most_large_files, "large files in a batch")
+        small = union_all([arrived.where(~is_large), self._empty.read_batches([batch_id])])
+        return self.landing.delivery_of(small, [row.file_path for row in large], self.export_format)
+
+
 def folder_readiness(arrivals: DataFrame) -> DataFrame:
     """What each export folder lacks, when it first had every required type, and how many such files came later."""
     filing_type, landed_at = F.col("filing_type"), F.col("landed_at")

@@ -12,12 +12,9 @@ from tallyhouse.operators.partitions import in_partitions, partition_values
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.schemas import PERIOD
 from tallyhouse.scratch import checkpoint
-from tallyhouse.sources.versioned import AppendTable, KeyedTable
-
-
-def same_periods(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The part of a table that lies in the periods of a batch. The rest is not scanned."""
-    return history.where(in_partitions(PERIOD, partition_values(batch, PERIOD)))
+from tallyhouse.sources.tables import empty_table
+from tallyhouse.sources.versioned import KeyedTable
+from tallyhouse.streaming.journal import Journal
 
 
 class StreamJob(ABC):
@@ -71,12 +68,12 @@ class RecomputedByKey(StreamJob):
         super().__init__(stream, folder)
         self.key = key
         self.compute = compute
-        self.journal = AppendTable(self.spark, f"{folder}/journal", stream.schema, ["year"])
-        self.table = KeyedTable(self.spark, f"{folder}/table", compute(self.journal.read(before=0)).schema, key)
+        self.journal = Journal(self.spark, f"{folder}/journal", stream.schema, key)
+        schema = compute(empty_table(self.spark, stream.schema)).schema
+        self.table = KeyedTable(self.spark, f"{folder}/table", schema, key, PERIOD)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.journal.append(batch, batch_id)
-        arrived = self.journal.read_batch(batch_id)
+        arrived = self.journal.append(batch, batch_id)
         if batch_id == 0:
             self.table.upsert(self.compute(arrived), batch_id)
             return
@@ -86,7 +83,7 @@ class RecomputedByKey(StreamJob):
         def of_touched_keys(rows: DataFrame) -> DataFrame:
             return lookup(rows.where(in_periods), touched, self.key, "left_semi")
 
-        histories = checkpoint(union_all([of_touched_keys(self.journal.read(before=batch_id)), arrived]))
+        histories = checkpoint(union_all([of_touched_keys(self.journal.near(touched, batch_id)), arrived]))
         now, before = checkpoint(self.compute(histories)), of_touched_keys(self.table.read(before=batch_id))
         changed = lookup(now, before, now.columns, "left_anti")
         self.table.upsert(changed, batch_id, withdraw=lookup(before, now.select(*self.key), self.key, "left_anti"))

@@ -1,0 +1,69 @@
+"""The history of a stream, laid out so that a batch reads only the part that can concern it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tallyhouse.operators.partitions import in_partitions, partition_values
+from tallyhouse.operators.relational import union_all
+from tallyhouse.schemas import PERIOD
+from tallyhouse.sources.versioned import AppendTable
+
+_FOLDERS = (*PERIOD, "bucket")
+
+
+class Journal:
+    """Rows in folders by year, period and a hash bucket of ``key``. Its settings must stay as they were at its start.
+
+    Every ``fan_in`` batches are compacted into a run of the next level, and so are every ``fan_in`` runs. A reader
+    therefore opens a number of runs that grows only with the logarithm of the number of batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str],
+        buckets: int = 8,
+        fan_in: int = 8,
+    ) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.fan_in = fan_in
+        self._bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("string")
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the rows of a batch, exactly once however often it is replayed, and return them as stored."""
+        level, run = 0, batch_id
+        self._level(level).append(rows.withColumn("bucket", self._bucket), run)
+        while (run + 1) % self.fan_in == 0:
+            merged = self._level(level).read_batches(range(run + 1 - self.fan_in, run + 1))
+            level, run = level + 1, run // self.fan_in
+            self._level(level).append(merged, run)
+        return self._level(0).read_batches([batch_id]).drop("bucket")
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        last = self._level(0).versions()[-1:]
+        # The last batch may not have finished its compactions, so it is read as it came.
+        return union_all([self._before(max(last, default=0)), self._level(0).read_batches(last)]).drop("bucket")
+
+    def near(self, rows: DataFrame, before: int) -> DataFrame:
+        """The rows of earlier batches in the folders that ``rows`` fall in. No other file is opened."""
+        folders = partition_values(rows.withColumn("bucket", self._bucket), _FOLDERS) if before else []
+        return self._before(before).where(in_partitions(_FOLDERS, folders)).drop("bucket")
+
+    def _before(self, runs: int, level: int = 0) -> DataFrame:
+        compacted, loose = divmod(runs, self.fan_in)
+        own = self._level(level).read_batches(range(runs - loose, runs))
+        return own.unionByName(self._before(compacted, level + 1)) if compacted else own
+
+    def _level(self, level: int) -> AppendTable:
+        schema = StructType([*self.schema.fields, StructField("bucket", StringType())])
+        return AppendTable(self.spark, f"{self.folder}/level-{level}", schema, _FOLDERS)

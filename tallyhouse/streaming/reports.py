@@ -14,8 +14,9 @@ from tallyhouse.schemas import MONEY, REPORT, record
 from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.summaries import MATRIX_KEY
 from tallyhouse.sources.tables import Filings
-from tallyhouse.sources.versioned import AppendTable, KeyedTable
-from tallyhouse.streaming.job import RunningAggregate, StreamJob, same_periods
+from tallyhouse.sources.versioned import KeyedTable
+from tallyhouse.streaming.job import RunningAggregate, StreamJob
+from tallyhouse.streaming.journal import Journal
 from tallyhouse.views import attributed
 
 _PAIR = ("expense_row_id", "cover_row_id")
@@ -60,14 +61,13 @@ class ExpenseCoverMatch(StreamJob):
             ]
         )
         super().__init__(arrivals, folder)
-        self.journal = AppendTable(self.spark, f"{folder}/journal", arrivals.schema, ["year"])
+        self.journal = Journal(self.spark, f"{folder}/journal", arrivals.schema, REPORT)
         schema = record(**dict.fromkeys(_PAIR, LongType()), **dict.fromkeys(REPORT, StringType()), expamt=MONEY)
         self.table = KeyedTable(self.spark, f"{folder}/table", schema, _PAIR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.journal.append(batch, batch_id)
-        arrived = self.journal.read_batch(batch_id)
-        earlier = same_periods(self.journal.read(before=batch_id), arrived)
+        arrived = self.journal.append(batch, batch_id)
+        earlier = self.journal.near(arrived, batch_id)
         is_expense, is_cover = map(F.isnotnull, _PAIR)
 
         all_covers = union_all([earlier, arrived]).where(is_cover)

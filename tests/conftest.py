@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.operators.ordered import HOT_GROUP_ROWS
 from tallyhouse.operators.similarity import TILE_SETS
 from tests.odd_rows import odd_tables
-from tests.support import settings, start_session, write_archive
+from tests.support import sample_folder, settings, start_session, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -21,12 +20,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def tiny_archive() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def archive() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timedelta, timezone
@@ -13,6 +14,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -30,6 +32,13 @@ JVM_OPTIONS = (
 )
 
 
+def sample_folder(name: str) -> str:
+    """One of the sample archives in the folder that the environment names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample archives sf0.001 and sf0.01.", returncode=2)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 def start_session() -> SparkSession:
     """A local session that favours starting quickly over running fast."""
     return build_session(
@@ -96,11 +105,11 @@ def frame(spark: SparkSession, columns: str, records: Iterable[tuple]) -> DataFr
     )
 
 
-def write_files(folder: Path, bodies: Mapping[str, str]) -> str:
+def write_files(folder: Path, bodies: Mapping[str, str | bytes]) -> str:
     """Put files on disk, and return their folder."""
     for path, body in bodies.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(body.encode())
+        (folder / path).write_bytes(body if isinstance(body, bytes) else body.encode())
     return str(folder)
 
 

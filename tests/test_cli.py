@@ -69,9 +69,8 @@ def test_describing_validating_and_watching_folders(spark, tiny_archive, disk):
     assert spark.read.parquet(f"{disk}/steps/violations").columns[:4] == ["filing_type", "year", "period", "filerid"]
     main(["watch", "exports", f"{disk}/landing", f"{disk}/steps"])
     _, verdicts = run_sql(tiny_archive, load_sql("tallyhouse.sources", "export_verdicts"))
-    bodies = stored_files(tiny_archive, "export_files")
     seen = rows(spark.read.parquet(f"{disk}/steps/ingest/verdicts"), "file_path reason")
-    assert seen == bag(verdict for verdict in verdicts if bodies[verdict[0]])
+    assert seen == bag(verdicts)
 
 
 def test_merging_into_a_new_store_adds_everything(spark, tmp_path):

@@ -8,29 +8,32 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.ordered import HOT_GROUP_ROWS
 from tallyhouse.plans.consolidate import consolidate, finished_outputs, tables_folder
+from tallyhouse.plans.extract import extract_filings, fragment_folder
 from tallyhouse.plans.merge import FilingStore
 from tallyhouse.schemas import FILING_FIELDS, record
 from tallyhouse.sources.csv_tables import read_written_period_csv
 from tallyhouse.sources.exports import parse_exports
-from tallyhouse.sources.fragments import fragment_records, to_fragments, with_fragment_keys
+from tallyhouse.sources.fragments import fragment_records, with_fragment_keys
 from tallyhouse.sources.quarantine import read_quarantine
 from tallyhouse.sources.versioned import AppendTable, KeyedTable, PartitionedTable
-from tests.support import bag, data_files, files, frame, rows, table
+from tests.support import bag, data_files, files, frame, rows, settings, table
 
 
-def test_a_large_filer_continues_in_parts_in_order(spark, everything_is_hot):
+def test_a_large_filer_is_one_array_that_no_task_gathers(spark, tmp_path):
     def debts(numbers) -> str:
         return "header\n" + "".join(f"001,{number}\n" for number in numbers)
 
-    delivery = parse_exports(
-        files(spark, {"b/2014/1/debt.txt": debts(range(12, 20)), "a/2014/1/debt.txt": debts(range(12))})
-    )
-    parts = to_fragments(delivery, records_per_part=8).orderBy("part").collect()
-    arrays = [json.loads(part.body) for part in parts]
-    assert [len(array) for array in arrays] == [8, 8, 4]
-    assert [one["EYEAR"] for array in arrays for one in array] == [str(number) for number in range(20)]
-    assert list(arrays[0][0]) == [name.upper() for name in FILING_FIELDS["debt"]]
+    landed = {"b/2014/1/debt.txt": debts(range(30_000, 50_001)), "a/2014/1/debt.txt": debts(range(30_000))}
+    with settings(spark, {HOT_GROUP_ROWS: "8000"}):
+        extract_filings(parse_exports(files(spark, landed)), str(tmp_path))
+    slices = list(fragment_folder(spark, str(tmp_path)).text_of("debt", "2014", "1", "001"))
+    array = json.loads("".join(slices))
+    assert len(slices) == 6
+    assert [one["EYEAR"] for one in array] == [str(number) for number in range(50_001)]
+    assert list(array[0]) == [name.upper() for name in FILING_FIELDS["debt"]]
+    assert fragment_records(fragment_folder(spark, str(tmp_path)).files(), "debt").count() == 50_001
 
 
 def test_fragment_fields_are_bound_by_name(spark):
@@ -112,7 +115,7 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         log.append(frame(spark, "value", [str(batch_id)]), batch_id)
     assert rows(log.read()) == bag([("0",), ("1",)])
-    assert rows(log.read(before=1)) == bag([("0",)])
+    assert rows(log.read_batches([0])) == bag([("0",)])
 
 
 def test_keyed_changes_are_folded_into_snapshots(spark, tmp_path):

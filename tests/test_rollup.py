@@ -53,7 +53,7 @@ def test_every_cover_carries_the_figures_of_its_report(by_hand):
 
 def test_reports_are_replaced_and_incomplete_periods_named(spark, by_hand, tmp_path):
     rollup.write_reports(by_hand, str(tmp_path))
-    reports = rollup.write_reports(by_hand, str(tmp_path))
+    reports = rollup.read_reports(spark, str(tmp_path), rollup.write_reports(by_hand, str(tmp_path)))
     assert len(reports) == len(data_files(tmp_path / "reports")) == 13
     assert rows(reports["total_over_250"], "filerid other pac subtotal") == bag(
         [("001", 700, 500, 1200), ("999", 0, 1000, 1000)]

@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.statements import load_sql
 from tallyhouse.streaming import queries
-from tests.support import arrow_table, assert_matches_sql, at, bag, rows
+from tallyhouse.streaming.journal import Journal
+from tests.support import arrow_table, assert_matches_sql, at, bag, frame, rows
 
 READS = {
     "stream_export_ingest": ["export_files"],
@@ -92,3 +95,22 @@ def test_an_expense_is_unmatched_until_a_cover_within_a_day_arrives(spark, tmp_p
         arrow_table("filer", [{"row_id": 7, "landed_at": at(24)}, {"row_id": 8, "landed_at": at(72)}]),
     )
     assert matches() == bag([(1, 7), (1, 8), (2, None)])
+
+
+def test_a_small_batch_opens_only_its_own_bucket_of_a_compacted_journal(spark, tmp_path):
+    def batch(number: int):
+        return frame(spark, "year period filerid n", [("2014", p, f, str(number)) for p in "12" for f in "abcdefgh"])
+
+    journal = Journal(spark, str(tmp_path), batch(0).schema, ["filerid"], fan_in=2)
+    for number in (0, 1, 2, 3, 3, 4):
+        assert rows(journal.append(batch(number), number)) == rows(batch(number))
+    assert rows(journal.read(), "n") == {(str(number),): 16 for number in range(5)}
+
+    near = journal.near(batch(5).where("period = '2' AND filerid = 'c'"), before=5)
+    opened = {urlparse(uri).path for (uri,) in rows(near.select(F.input_file_name()))}
+    # Batches 0 to 3 are one run by now. Every other file is spoilt, to show that it is not even looked at.
+    assert len(opened) == 2
+    for path in tmp_path.rglob("part-*"):
+        if str(path) not in opened:
+            path.write_bytes(b"spoilt")
+    assert rows(near.where("filerid = 'c'"), "period n") == bag(("2", str(number)) for number in range(5))

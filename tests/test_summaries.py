@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.audits.balances import summary_arithmetic_errors
 from tallyhouse.plans import annual, queries, warehouse
-from tallyhouse.plans.extract import extract_summaries
+from tallyhouse.plans.extract import extract_summaries, stored_matrices
 from tallyhouse.plans.merge import MatrixStore
 from tallyhouse.sources import queries as source_queries
 from tallyhouse.sources.code_lists import regular_cycles
@@ -149,7 +149,8 @@ def test_untidy_pages_are_cleaned_and_broken_ones_quarantined(spark, tmp_path):
         "odd.html": page(year_table("2014")),
         "unmarked.html": page(year_table("2014"), untidy, "<table><tr><td>Year<td>2013</table>", untidy),
     }
-    matrices = extract_summaries(files(spark, pages), str(tmp_path)).withColumn("matrix", F.to_json("matrix"))
+    extract_summaries(files(spark, pages), str(tmp_path))
+    matrices = stored_matrices(spark, str(tmp_path)).withColumn("matrix", F.to_json("matrix"))
     in_page_order = '{"9":{"B":"1","A & C":"inner"},"1":{"B":"2","A & C":null}}'
     assert rows(matrices) == bag([("2014", "a.1", in_page_order), ("2013", "bare", "{}")])
     assert rows(read_quarantine(spark, str(tmp_path)), "file_path reason") == bag(
