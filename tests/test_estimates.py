@@ -81,3 +81,18 @@ def test_the_audit_sample_is_sized_fair_and_repeatable(spark, archive, everythin
     for ordering in (4, 5):
         assert 0.45 < fmean((place[ordering] - 0.5) / place[3] for place in places if place[0] in drawn) < 0.55
     assert rows(audit_sample(expense.repartition(5, "expname"))) == bag(sample)
+
+
+def test_the_frequent_employers_of_the_sample_archive(spark, archive):
+    _, counts = run_sql(
+        archive,
+        """SELECT year, upper(trim(ename)), count(*), sum(count(*)) OVER (PARTITION BY year)
+           FROM contrib WHERE trim(ename) <> '' GROUP BY 1, 2""",
+    )
+    reported = {row[:2]: row[2:] for row in queries.approx_frequent_employers(spark, archive).collect()}
+    for year, employer, count, size in counts:
+        if estimate := reported.pop((year, employer), None):
+            assert estimate[1] == size and abs(estimate[0] - count) <= 0.001 * size <= count
+        else:
+            assert count < 0.002 * size
+    assert counts and not reported

@@ -13,7 +13,7 @@ from tallyhouse.plans.describe import describe_exports
 from tallyhouse.plans.download import plan_export_downloads, plan_summary_downloads
 from tallyhouse.sources.files import file_sizes
 from tallyhouse.sources.portal import bucket_links, file_manifest
-from tallyhouse.sources.queries import extract_file_manifest
+from tallyhouse.sources.queries import extract_bucket_links, extract_file_manifest
 from tests.support import bag, files, frame, rows, stored, table
 
 # The pages of a made-up portal.
@@ -54,7 +54,8 @@ def responses(spark):
 
 
 def test_the_manifest_lists_files_and_links_that_lead_nowhere(responses):
-    assert bucket_links(responses).count() == 5
+    links = [("2014_1", "b1?x&y"), ("2014_1_b", "b1?x&y"), ("2014_2", ""), ("2014_3", "unsaved"), ("2014_4", "b2")]
+    assert rows(bucket_links(responses)) == bag(("s", *link) for link in links)
     listed = [("Filer.txt", "12KB", "f1")] * 2 + [
         ("Debt.txt", None, "f2"), ("Receipt.txt", None, "f3"), ("Expense.txt", None, "f4")
     ]
@@ -78,6 +79,7 @@ def test_the_manifest_of_the_sample_archive(spark, archive):
         for href, label in re.findall('<td class="listText"><a(?: href="(.*?)")?>(.*?)</a>', row["body"])
         if label not in ("", "more...")
     }
+    assert rows(extract_bucket_links(spark, archive)) == bag(buckets)
     expected = []
     for site, label, href in buckets:
         if label.count("_") != 1 or href not in saved:
