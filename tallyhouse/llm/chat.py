@@ -94,22 +94,25 @@ def format_conversations(turns: DataFrame, tokenizer_path: str, budget: Budget =
         return _batched((window for section in _rows(batches) for window in _windows(section, budget)), _WINDOWS)
 
     role = F.coalesce(F.col("role"), F.lit("")).alias("role")
-    filled = turns.select(F.col("conv_id").cast("long"), F.isnull("turn").alias("unnumbered"), "turn", role, text_or_empty().alias("text"))
+    order = F.isnull("turn").alias("unnumbered"), "turn", role, text_or_empty().alias("text")
+    filled = turns.select(F.col("conv_id").cast("long"), *order)
     piece = _rendered(F.col("role"), F.col("text"))
     turn = F.struct("role", "tokens", piece.alias("piece"))
     placed = scan_groups(
         filled.withColumn("tokens", F.arrow_udf(count_tokens, "long")(piece)),
         ["conv_id"],
-        ["unnumbered", "turn", "role", "text"],
+        filled.columns[1:],
         place=row_number(),
         reached=running_sum(F.col("tokens")),
         system=last_known(F.when(F.col("role") == "system", turn)),
     )
     # A turn near the end of its section is lent to the next as well, as history.
-    own, reach = (F.expr(f"(reached - tokens + {ahead}) DIV {budget.section_tokens}") for ahead in (0, budget.history_tokens))
+    own = F.expr(f"(reached - tokens) DIV {budget.section_tokens}")
+    reach = F.expr(f"(reached - tokens + {budget.history_tokens}) DIV {budget.section_tokens}")
     entry = F.struct("place", (F.col("section") > own).alias("lent"), "role", "tokens", piece.alias("piece"))
     sections = placed.withColumn("section", F.explode(F.sequence(own, reach))).groupBy("conv_id", "section")
-    gathered = sections.agg(F.sort_array(F.collect_list(entry)).alias("turns"), F.min_by("system", "place").alias("system"))
+    in_order = F.sort_array(F.collect_list(entry))
+    gathered = sections.agg(in_order.alias("turns"), F.min_by("system", "place").alias("system"))
     return gathered.mapInArrow(windows, from_arrow_schema(_WINDOWS))
 
 

@@ -36,7 +36,7 @@ class Matching:
     min_score: float = 0.4
     """Items are retrieved from this BM25 score on, as a share of the score that the item itself would get."""
     run_words: int = 4
-    """A word of a question or answer is repeated if it lies in a run of this length, or of the whole part if shorter."""
+    """A word of a question or answer counts as repeated within a run of this length, or of all its words if fewer."""
     min_question_overlap: float = 0.5
     min_answer_overlap: float = 0.8
     """An item has leaked if either its question or its answer is repeated to this extent, ..."""
@@ -51,8 +51,9 @@ class Matching:
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Part each ``text`` into a ``question`` and, if it has more than one sentence or line, the last as ``answer``."""
-    last_break = F.regexp_instr(F.reverse(F.btrim(text_or_empty(), F.lit(" \t\r\n"))), F.lit(r"\s[.?!:]|\n"))
-    parted = benchmark.select("item_id", F.btrim(text_or_empty(), F.lit(" \t\r\n")).alias("text"), last_break.alias("n"))
+    text = F.btrim(text_or_empty(), F.lit(" \t\r\n"))
+    last_break = F.regexp_instr(F.reverse(text), F.lit(r"\s[.?!:]|\n"))
+    parted = benchmark.select("item_id", text.alias("text"), last_break.alias("n"))
     return parted.selectExpr("item_id", "left(text, length(text) - n) AS question", "right(text, n - 1) AS answer")
 
 
@@ -78,7 +79,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
         return found
 
     best = F.max(F.struct("question_overlap", "answer_overlap", "score")).alias("best")
-    return union_all(map(leaks_of, range(shards))).groupBy("key", "item_id").agg(best).select("key", "item_id", "best.*")
+    per_item = union_all(map(leaks_of, range(shards))).groupBy("key", "item_id").agg(best)
+    return per_item.select("key", "item_id", "best.*")
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -113,7 +115,7 @@ def _normalised_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _worded_items(items: DataFrame) -> DataFrame:
-    """Each distinct item that has words, as an ``entry``: its ``words``, of which the first ``asked`` are its question."""
+    """An ``entry`` for each distinct item that has ``words``. The first ``asked`` of them are its question."""
 
     def hashed(texts: pa.Array) -> pa.Array:
         hashes, bounds = _normalised_words(texts.fill_null(""))
@@ -133,9 +135,11 @@ def _with_postings(worded: DataFrame, count: int, mean_length: float, matching:
     terms = lookup(frequencies, frequencies.groupBy("term").agg(F.count("*").alias("df")), ["term"])
     tf, df = F.col("tf"), F.col("df")
     idf = F.log1p((count - df + 0.5) / (df + 0.5))
-    bm25 = idf * tf * (matching.k1 + 1) / (tf + matching.k1 * (1 - matching.b + matching.b * F.col("length") / mean_length))
+    damping = matching.k1 * (1 - matching.b + matching.b * F.col("length") / mean_length)
+    bm25 = idf * tf * (matching.k1 + 1) / (tf + damping)
     weighted = terms.withColumn("weight", bm25 / F.sum(bm25).over(Window.partitionBy("entry")))
-    return worded.join(weighted.groupBy("entry").agg(F.collect_list(F.struct("term", "weight")).alias("postings")), "entry")
+    postings = F.collect_list(F.struct("term", "weight")).alias("postings")
+    return worded.join(weighted.groupBy("entry").agg(postings), "entry")
 
 
 class _Searcher:

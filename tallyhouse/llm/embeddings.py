@@ -92,7 +92,7 @@ def _identity(vector: Column) -> Column:
 
 
 def _links(distinct: DataFrame, count: int, threshold: float, forest: Forest) -> DataFrame:
-    """Rows of a ``node``, a number of its ``partners``, and a ``parent`` that links connect it with. No pair is listed."""
+    """Rows of a ``node``, a number of its ``partners``, and a ``parent`` that links connect it with. No pairs."""
     depth, trees = forest.dimensions(count, threshold)
 
     def leaves_of(vectors: pa.Array) -> pa.Array:
@@ -100,10 +100,12 @@ def _links(distinct: DataFrame, count: int, threshold: float, forest: Forest) ->
 
     def search(first_tree: int) -> DataFrame:
         members = indexed.withColumn("bucket", F.explode("leaves"))
-        members = members.where(F.shiftright("bucket", depth + 1).between(first_tree, first_tree + forest.trees_per_pass - 1))
+        tree = F.shiftright("bucket", depth + 1)
+        members = members.where((tree >= first_tree) & (tree < first_tree + forest.trees_per_pass))
         members = members.withColumn("leaves", F.filter("leaves", lambda leaf: leaf < F.col("bucket")))
         cells = sorted_cells(members, F.col("node"), forest.tile_size)
-        return stage(cells.mapInArrow(partial(_compare, threshold=threshold), "node binary, partners long, parent binary"))
+        compare = partial(_compare, threshold=threshold)
+        return stage(cells.mapInArrow(compare, "node binary, partners long, parent binary"))
 
     indexed = stage(distinct.withColumn("leaves", F.arrow_udf(leaves_of, "array<long>")("embedding")))
     return union_all(map(search, range(0, trees, forest.trees_per_pass)))
@@ -131,7 +133,8 @@ def _leaves(vectors: pa.Array, depth: int, trees: int, forest: Forest) -> pa.Arr
             rows, nodes = np.append(rows[left], rows[right]), np.append(2 * nodes[left], 2 * nodes[right] + 1)
         reached.append((rows, nodes.view(np.int64)))
     rows, leaves = map(np.concatenate, zip(*reached))
-    return pa.ListArray.from_arrays(pa.array(bounds_of(np.bincount(rows)), pa.int32()), leaves[np.lexsort((leaves, rows))])
+    bounds = pa.array(bounds_of(np.bincount(rows)), pa.int32())
+    return pa.ListArray.from_arrays(bounds, leaves[np.lexsort((leaves, rows))])
 
 
 def _compare(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:

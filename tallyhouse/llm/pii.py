@@ -153,15 +153,17 @@ def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
     if established:
         everywhere = risky.where(is_established).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
         occurring = spellings.withColumn("term", F.lower("spelling"))
-        hidden = hidden.unionByName(lookup(occurring, broadcast_if_small(everywhere, established), ["term"]).drop("term"))
+        elsewhere = lookup(occurring, broadcast_if_small(everywhere, established), ["term"])
+        hidden = hidden.unionByName(elsewhere.drop("term"))
 
     fate = F.when(F.max("disclosure") >= disclosure.remove_from, REMOVED).otherwise(GENERALISED)
     fates = hidden.groupBy("key", "spelling").agg(fate.alias("fate"))
-    return stage(fates.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("spelling", "fate"))).alias("actions")))
+    actions = F.map_from_entries(F.collect_list(F.struct("spelling", "fate")))
+    return stage(fates.groupBy("key").agg(actions.alias("actions")))
 
 
 def _disclosures(texts: DataFrame, contexts: DataFrame, nearby: DataFrame) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` near it, and the number of different ``contexts`` for that."""
+    """The ``disclosure`` of each ``entity`` by each ``term`` near it, and in how many ``contexts`` the two met."""
     documents = F.count_distinct("row")
     pairs = nearby.groupBy("entity", "term").agg(
         documents.alias("with_both"), F.count_distinct("context").alias("contexts")
@@ -245,7 +247,8 @@ def _redacted(text: Column, spans: Column) -> Column:
         kept = with_value(covered_before(index), lambda end: text.substr(end + 1, span["start"] - end))
         value = span["value"]
         general = F.when(value.rlike(r"^\p{N}"), "number").when(value.rlike(r"^\p{Lu}"), "name").otherwise("word")
-        return F.concat(kept, F.lit("["), F.when(span["kind"] == GENERALISED, general).otherwise(span["kind"]), F.lit("]"))
+        mark = F.when(span["kind"] == GENERALISED, general).otherwise(span["kind"])
+        return F.concat(kept, F.lit("["), mark, F.lit("]"))
 
     rest = F.substr(text, covered_before(F.size(spans)) + 1)
     return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(F.transform(spans, up_to), ""), rest))

@@ -102,7 +102,7 @@ def hashed_features(texts: pa.Array, training: Training) -> SparseRows:
 
 
 def _shapes(data: np.ndarray, words: Words, hashes: np.ndarray) -> np.ndarray:
-    """A word's shape: the classes of its first and last byte, its rough length, and whether it repeats the last word."""
+    """A word's shape: the classes of its first and last byte, its rough length, and whether it repeats the last."""
     repeats = np.zeros(len(hashes) + 1, np.uint64)
     repeats[1:-1] = hashes[1:] == hashes[:-1]
     repeats[words.bounds] = 0

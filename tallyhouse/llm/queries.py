@@ -30,9 +30,14 @@ MIN_QUALITY = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 
 # Verdict, host and path of the sites that the crawl has decided on.
-SITE_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+SITE_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
-# Addresses that seldom lead to prose: advertising, gambling and adult sites, accounts and shops, listings, and binaries.
+# Addresses that seldom lead to prose: advertising, gambling and adult sites, accounts, shops, listings and binaries.
 URL_PATTERNS = (
     (BLOCK, "||ads."),
     (BLOCK, "||adserver."),

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhouse.functions.arrays import with_value
-from tallyhouse.llm.batches import batch_portions, eight_bytes_at, flat_bytes, group_bounds, portions, ranges, whole_groups
+from tallyhouse.llm.batches import (
+    batch_portions,
+    eight_bytes_at,
+    flat_bytes,
+    group_bounds,
+    portions,
+    ranges,
+    whole_groups,
+)
 from tallyhouse.llm.corpus import KEY_FIELD, document_key, text_or_empty
 from tallyhouse.llm.suffix_sorting import suffix_ranks
 from tallyhouse.llm.words import find_words, mixed
@@ -59,7 +67,8 @@ def _covered(texts: DataFrame, window: int, anchors: Sequence[int], max_variants
     """Ranges ``start`` to ``end`` of each ``key``, possibly overlapping, that are covered by repeated windows."""
     anchor, *longer_anchors = anchors
     segments = stage(texts.mapInArrow(partial(_cut_into_segments, window=window, anchor=anchor), _SEGMENT_SCHEMA))
-    shared = segments.groupBy("bucket").agg((F.bool_or("periodic") | (F.count("*") > 1)).alias("shared")).where("shared")
+    may_repeat = F.bool_or("periodic") | (F.count("*") > 1)
+    shared = segments.groupBy("bucket").agg(may_repeat.alias("shared")).where("shared")
     candidates = stage(lookup(segments, shared, ["bucket"], "left_semi"))
 
     example = F.min(F.struct("key", "origin", "start", "windows", "periodic")).alias("example")
@@ -68,13 +77,15 @@ def _covered(texts: DataFrame, window: int, anchors: Sequence[int], max_variants
     copied = lookup(candidates, variants.where("copies > 1").select("digest"), ["digest"], "left_semi")
     covered = [copied.select("key", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))]
 
-    undecided = (F.min("copies") == 1) & (F.bool_or("periodic") | (F.count("*") > 1))
+    undecided = (F.min("copies") == 1) & may_repeat
     crowded = (F.count("*") > max_variants) & F.lit(bool(longer_anchors))
     buckets = variants.groupBy("bucket").agg(undecided.alias("undecided"), crowded.alias("crowded")).where("undecided")
-    fetched, n_crowded = counted(stage, _with_text(lookup(variants, buckets, ["bucket"]), texts, window), F.col("crowded"))
+    to_sort = lookup(variants, buckets, ["bucket"])
+    fetched, n_crowded = counted(stage, _with_text(to_sort, texts, window), F.col("crowded"))
 
     by_bucket = fetched.where("NOT crowded").repartition("bucket").distinct().sortWithinPartitions("bucket")
-    covered.append(stage(by_bucket.mapInArrow(partial(_sort_buckets, window=window), f"{KEY_FIELD}, start long, end long")))
+    tied = by_bucket.mapInArrow(partial(_sort_buckets, window=window), f"{KEY_FIELD}, start long, end long")
+    covered.append(stage(tied))
     if n_crowded:
         covered.append(_covered(fetched.where("crowded").select(*texts.columns), window, longer_anchors, max_variants))
     return union_all(covered)
@@ -85,8 +96,8 @@ def _with_text(segments: DataFrame, texts: DataFrame, window: int) -> DataFrame:
 
     def fetch(text: Column, segment: Column) -> Column:
         excerpt = text.substr(segment["start"] - F.col("origin") + 1, segment["windows"] + window - 1)
-        fields = {"origin": segment["start"], "text": excerpt, "bucket": segment["bucket"], "crowded": segment["crowded"]}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        carried = (segment[name].alias(name) for name in ("bucket", "crowded"))
+        return F.struct(segment["start"].alias("origin"), excerpt.alias("text"), *carried)
 
     wanted = F.collect_list(F.struct("start", "windows", "bucket", "crowded")).alias("wanted")
     joined = texts.join(segments.groupBy("key", "origin").agg(wanted), ["key", "origin"])
@@ -98,7 +109,8 @@ def _merged(covered: DataFrame) -> DataFrame:
     """The ``spans`` of each ``key``: its ranges in order, with those that overlap or touch joined."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = covered.withColumn("opens", F.col("start") > reached).withColumn("span", F.count_if("opens").over(in_order))
+    opened = covered.withColumn("opens", F.col("start") > reached)
+    opened = opened.withColumn("span", F.count_if("opens").over(in_order))
     spans = opened.groupBy("key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 

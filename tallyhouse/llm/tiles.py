@@ -15,7 +15,7 @@ def sorted_cells(members: DataFrame, identity: Column, tile_size: int) -> DataFr
     """Deal rows with a non-null ``bucket`` to tasks, sorted into groups of ``CELL`` of about two tiles at most.
 
     A bucket of up to two tiles is one cell. A larger one is hashed into tiles by ``identity``, and has a cell for every
-    two tiles. So any two members of a bucket share a cell. Each row gets its ``tile``, and is ``at_home`` in exactly one
+    two tiles. So any two members of a bucket share a cell. Each row gets its ``tile``, and is ``at_home`` in just one
     cell: counting two members of one tile only there counts every pair once.
     """
     sizes = members.groupBy("bucket").count().where(F.col("count") > 2 * tile_size)

@@ -74,7 +74,7 @@ def token_manifest(spark: SparkSession, folder: str) -> DataFrame:
     The checksum covers the ids as little-endian 32-bit numbers. Files hold disjoint ranges of documents, so a start is
     a running sum within one file plus the totals of the files before it.
     """
-    stored = read_token_files(spark, folder).select("doc_id", "ids", "_metadata.file_name", "_metadata.file_block_start")
+    stored = read_token_files(spark, folder).select("*", "_metadata.file_name", "_metadata.file_block_start")
     schema = "doc_id long, file_name string, file_block_start long, place long, n_tokens long, ids_crc32 long"
     measured = stage(stored.mapInArrow(_measure, schema))
 

@@ -48,7 +48,8 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
     start = F.when(pattern.startswith("||"), r"[^:/?#]*://(?:[^/?#]*?[.@])??").when(pattern.startswith("|"), "")
     end = F.when(pattern.endswith("|"), r"\z)").otherwise(")")
     expression = F.concat(F.lit(r"(?s)\A(?>"), start.otherwise(".*?"), body, end)
-    return _compiled(patterns.where("pattern <> ''"), F.col("pattern"), expression, _literal_tokens(pattern), is_site=False)
+    given = patterns.where("pattern <> ''")
+    return _compiled(given, F.col("pattern"), expression, _literal_tokens(pattern), is_site=False)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -83,11 +84,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """Give each distinct rule the ``token`` of its own that is rarest in ``url_tokens``; of equally rare, the longest."""
+    """Give each distinct rule its ``token`` that is rarest in ``url_tokens``; of equally rare ones, the longest."""
     frequencies = url_tokens.groupBy("token").count()
     options = lookup(rules.withColumn("token", F.explode_outer("tokens")), frequencies, ["token"], "left")
     rarest = F.min_by("token", F.struct(F.zeroifnull("count"), -F.length("token"), "token"))
-    return options.groupBy("name", "is_site", "verdict", "expression").agg(F.coalesce(rarest, F.lit(_ANY_TOKEN)).alias("token"))
+    token = F.coalesce(rarest, F.lit(_ANY_TOKEN)).alias("token")
+    return options.groupBy("name", "is_site", "verdict", "expression").agg(token)
 
 
 def host_of(url: Column) -> Column:
@@ -103,7 +105,8 @@ def path_of(url: Column) -> Column:
 def _compiled(rows: DataFrame, name: Column, expression: Column, tokens: Column, is_site: bool) -> DataFrame:
     unknown = F.raise_error(f"The verdict of a rule must be {ALLOW} or {BLOCK}.")
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(unknown)
-    return rows.select(name, F.lit(is_site), verdict, expression, tokens).toDF("name", "is_site", "verdict", "expression", "tokens")
+    columns = {"name": name, "is_site": F.lit(is_site), "verdict": verdict, "expression": expression, "tokens": tokens}
+    return rows.select(*columns.values()).toDF(*columns)
 
 
 def _literal_tokens(pattern: Column) -> Column:

@@ -59,7 +59,8 @@ def odd_turns() -> list[tuple]:
     turns = [(1, 0, "system", "be brief")]
     turns += [(1, turn, ("assistant", "user")[turn % 2], prose(turn, turn % 17)) for turn in range(1, 400)]
     turns += [(2, turn, chance.choice(["system", "user", "assistant", hostile()]), hostile()) for turn in range(300)]
-    turns += [(3, None, "user", "last"), (3, 1, "assistant", None), (3, 1, None, "tie"), *[(3, 2, "assistant", "twice")] * 2]
+    turns += [(3, None, "user", "last"), (3, 1, "assistant", None), (3, 1, None, "tie")]
+    turns += [(3, 2, "assistant", "twice")] * 2
     turns += [(None, 0, "user", "no id"), (4, 0, "system", prose(0, 200)), (4, 1, "assistant", prose(1, 20_000))]
     turns += [(4, 2, "user", "after a long turn"), (5, 0, "system", "alone")]
     chance.shuffle(turns)

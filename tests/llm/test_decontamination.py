@@ -83,7 +83,8 @@ def test_only_contaminated_rows_are_dropped(spark):
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
     texts = ["One. Two? Three!\n", "Only one.", "Asked\nanswered", None]
     parted = decontamination.split_items(typed(spark, "item_id long, text string", enumerate(texts)))
-    assert rows(parted) == bag([(0, "One. Two?", "Three!"), (1, "Only one.", ""), (2, "Asked", "answered"), (3, "", "")])
+    expected = [("One. Two?", "Three!"), ("Only one.", ""), ("Asked", "answered"), ("", "")]
+    assert rows(parted, "question answer") == bag(expected)
 
 
 def test_the_query_flags_the_documents_that_quote_the_benchmark(spark, archive):

@@ -67,7 +67,7 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark):
     records += [(100 + number, f"ask {' '.join(days)}") for number in range(1_000 - len(records))]
     sanitised = pii.sanitise(documents(spark, records), pii.Disclosure(generalise_from=0.88))
 
-    expected = dict(records) | {number: f"ask [removed] [name] {day} [email] fencing" for number, day in enumerate(days)}
+    expected = dict(records) | {at: f"ask [removed] [name] {day} [email] fencing" for at, day in enumerate(days)}
     expected |= {10: "ask [name], not marshal", 11: "ask [name] [ip]", 15: f"remote{' one' * 25} [phone][card] ask"}
     assert sanitised.columns == ["doc_id", "text", *CLASHING]
     assert rows(sanitised, "doc_id text findings") == bag((*pair, "mine") for pair in expected.items())

@@ -30,7 +30,8 @@ def test_every_stage_acts_on_what_is_planted_for_it(spark, archive):
         assert docs.columns == as_documents(spark, []).columns
         docs = stage(apply(spark, docs, archive))
         results.append(dicts(docs))
-    assert [{row["doc_id"] for row in result} for result in results] == [{1, 3, 4, 5}, {1, 4, 5}, {1, 5}, {1, 5}, {1, 5}]
+    kept = [{row["doc_id"] for row in result} for result in results]
+    assert kept == [{1, 3, 4, 5}, {1, 4, 5}, {1, 5}, {1, 5}, {1, 5}]
     sanitised = {row["doc_id"]: row["text"] for row in results[3]}
     assert sanitised[1] == clean[0] and sanitised[5].endswith(" [email]")
     assert all(row["n_chars"] == len(row["text"]) for row in results[3])
@@ -40,7 +41,8 @@ def test_every_stage_acts_on_what_is_planted_for_it(spark, archive):
 def test_every_stage_takes_odd_rows_and_no_rows(spark, tiny_archive):
     given = Counter(doc_id for doc_id, _ in odd_documents())
     for _, apply in corpus_pipeline.STAGES[:-1]:
-        assert Counter(row["doc_id"] for row in dicts(apply(spark, as_documents(spark, odd_documents()), tiny_archive))) <= given
+        kept = apply(spark, as_documents(spark, odd_documents()), tiny_archive)
+        assert Counter(row["doc_id"] for row in dicts(kept)) <= given
     for _, apply in corpus_pipeline.STAGES:
         assert apply(spark, as_documents(spark, []), tiny_archive).isEmpty()
 

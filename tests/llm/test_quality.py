@@ -39,7 +39,8 @@ def test_held_out_documents_are_classified_well(spark, archive):
 def test_held_out_labels_do_not_reach_the_model(spark, tiny_archive, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{tiny_archive}/documents.parquet")
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    read_corpus(spark, tiny_archive, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_corpus(spark, tiny_archive, "labels")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     models = [queries.quality_model(spark, folder) for folder in (tiny_archive, str(tmp_path))]
     assert np.array_equal(models[0].weights, models[1].weights)
 
@@ -66,7 +67,8 @@ def test_training_follows_the_regularised_leader(spark):
 
 def test_shards_learn_together_and_odd_rows_score_as_they_would_alone(spark):
     examples = [(number, prose(number, 60) if number % 3 else spoiled(prose(number, 60))) for number in range(300)]
-    marks = [(number, int(number % 3 > 0)) for number in range(200)] + [(1, 1), (None, 0), (900, 0), (903, None), (905, 7)]
+    marks = [(number, int(number % 3 > 0)) for number in range(200)]
+    marks += [(1, 1), (None, 0), (900, 0), (903, None), (905, 7)]
     docs = documents(spark, examples + odd_documents())
     training = Training(max_examples=150, shard_examples=40)
     model = quality.train_quality(docs, with_clashes(typed(spark, LABEL_SCHEMA, marks)), training)

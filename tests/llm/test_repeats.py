@@ -49,9 +49,10 @@ def plain_removal(records: list[tuple], window: int) -> list[tuple]:
 @pytest.mark.parametrize("max_variants", [1_000, 2])
 def test_planted_passages_are_removed_to_the_byte(spark, max_variants):
     shared, plain = prose(1, 150), prose(2, 200).replace("é", "e")
-    records = [(10 + number, prose(100 + number, 40) + shared[number:] + prose(200 + number, 40)) for number in range(40)]
+    records = [(10 + at, prose(100 + at, 40) + shared[at:] + prose(200 + at, 40)) for at in range(40)]
     records += [(50 + number, f"{number}{shared}{number}") for number in range(40)]
-    records += [(1, f"<{plain[:400]}>"), (2, f"({plain[:400]})"), (3, f"<{plain[500:899]}>"), (4, f"({plain[500:899]})")]
+    just_enough, too_short = plain[:400], plain[500:899]
+    records += [(1, f"<{just_enough}>"), (2, f"({just_enough})"), (3, f"<{too_short}>"), (4, f"({too_short})")]
     records += [(5, "z" * 401), (6, "y" * 400), (7, f"{prose(3, 90)}!{prose(3, 90)}"), (8, "ab cd " * 70)]
     records += [(100, prose(4, 80)[:250]), (101, prose(4, 80)[250:]), (102, prose(4, 80))]
     records += [(103, f"é{prose(5, 80)}é"), (104, f"©{prose(5, 80)}è"), *odd_documents()]

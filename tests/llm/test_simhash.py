@@ -22,7 +22,7 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def plain_groups(values: set[int], distance: int) -> dict[int, int]:
-    return groups_of((pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance), values)
+    return groups_of(((a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance), values)
 
 
 def plain_components(records: list[tuple]) -> list[tuple]:
@@ -57,9 +57,11 @@ def test_signatures_lose_no_link_at_the_greatest_distance(spark, distance, tile_
         value = chance.getrandbits(64)
         for _ in range(60 if family == 0 else 3):
             values.add(value - 2**63)
-            value ^= sum(1 << bit for bit in chance.sample(range(24 if family == 0 else 64), distance + chance.randint(0, 1)))
+            flipped = chance.sample(range(24 if family == 0 else 64), distance + chance.randint(0, 1))
+            value ^= sum(1 << bit for bit in flipped)
     table = typed(spark, "fingerprint long", [(value,) for value in values])
-    assert groups_of(rows(simhash.fingerprint_links(table, distance, tile_size)), values) == plain_groups(values, distance)
+    links = rows(simhash.fingerprint_links(table, distance, tile_size))
+    assert groups_of(links, values) == plain_groups(values, distance)
 
 
 def test_votes_are_counted_across_portions_of_a_long_text(monkeypatch):

@@ -1,4 +1,4 @@
-"""Tokenising, ORC token files and packing, against the tokenizer library and a packer that takes one piece at a time."""
+"""Token ids, their files and their packing, against the tokenizer library and a packer of one piece at a time."""
 
 from __future__ import annotations
 
@@ -151,7 +151,8 @@ def test_odd_documents_can_be_rebuilt_from_their_sequences(spark):
     records = [*odd_documents(), *((number, "one and the same") for number in range(300)), (301, " a" * 127)]
     pieces = packing.cut_into_pieces(documents(spark, records), tokenizer_file(queries.TOKENIZER), 0, capacity=64)
     packed = packing.pack(pieces.selectExpr("*", "1 AS offset", "2 AS rank", "3 AS salt", "4 AS row"), capacity=64)
-    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in dicts(packing.assemble_sequences(packed))}
+    assembled = dicts(packing.assemble_sequences(packed))
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in assembled}
 
     expected = []
     for doc_id, text in records:
@@ -159,7 +160,7 @@ def test_odd_documents_can_be_rebuilt_from_their_sequences(spark):
         cuts = [0, *range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)]
         expected += [(doc_id, piece, start, ids[start:end]) for piece, (start, end) in enumerate(pairwise(cuts))]
     assert bag(expected) == bag(
-        (row["doc_id"], row["piece"], row["start"], sequences[row["sequence_id"]][row["offset"] :][: row["length"]].tolist())
+        (row["doc_id"], row["piece"], row["start"], sequences[row["sequence_id"]][row["offset"] :][: row["length"]])
         for row in dicts(packed)
     )
     assert sorted(map(len, sequences.values())) == fills_packed_one_by_one([len(piece[3]) for piece in expected], 64)

@@ -75,9 +75,13 @@ def test_the_index_loses_no_rule(spark):
     signs = ["a", "b", "ab", "A", "1", "é", *"..//?#-=$(\\"]
     urls = [f"http://{some(['a', 'b', 'B', '.'], 5)}{some([*signs, '://', ' ', chr(10)], 8)}" for _ in range(600)]
     urls += ["", None, urls[0], "http://a/" + "ba" * 500]
-    sites = [(chance.choice([ALLOW, BLOCK]), some(["a", "b", "a.b"], 2), f"/{some(signs[:8], 3)}"[:n % 4]) for n in range(40)]
+    sites = [
+        (chance.choice([ALLOW, BLOCK]), some(["a", "b", "a.b"], 2), f"/{some(signs[:8], 3)}"[: n % 4])
+        for n in range(40)
+    ]
+    starts, wild = ["", "", "||", "|http"], [*signs, *"**^^"]
     patterns = [
-        (ALLOW if n % 15 == 0 else BLOCK, chance.choice(["", "", "||", "|http"]) + some(signs, 3) + some([*signs, *"**^^"], 4) + "|" * (n % 7 == 0))
+        (ALLOW if n % 15 == 0 else BLOCK, chance.choice(starts) + some(signs, 3) + some(wild, 4) + "|" * (n % 7 == 0))
         for n in range(300)
     ]
     judged = url_filters.judge_urls(pages(spark, urls), compiled(spark, sites, [*patterns, patterns[0], (BLOCK, None)]))
