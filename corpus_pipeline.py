@@ -30,7 +30,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that disclose it. Every row stays, and ``n_chars`` is its text's new length."""
+    """Replace personal data and the terms that disclose it. Every row stays, with its new length in ``n_chars``."""
     sanitised = pii.sanitise(docs)
     return sanitised.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else sanitised
 
