@@ -12,6 +12,7 @@ are shares of all documents.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import with_value
+from tallyhouse.llm.arrays import excerpt, looked_up, running, text_blocks
 from tallyhouse.llm.corpus import document_key, text_or_empty, with_findings
 from tallyhouse.operators.relational import broadcast_if_small, lookup
 from tallyhouse.scratch import counted, stage
@@ -28,7 +30,6 @@ REMOVED, GENERALISED = "removed", "generalised"
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, value: string>>"
-_SUM_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def _is_card(value: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
 
     addends = F.transform(F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0)), luhn_addend)
-    return F.length(_digits(value)).between(12, 19) & (F.aggregate(addends, F.lit(0), lambda a, b: a + b) % 10 == 0)
+    return F.length(_digits(value)).between(12, 19) & (F.aggregate(addends, F.lit(0), operator.add) % 10 == 0)
 
 
 def _is_phone(value: Column) -> Column:
@@ -115,7 +116,7 @@ def entity_spans(text: Column) -> Column:
     """The spans of the protected entities in a non-null text: for each kind the leftmost matches that are valid."""
 
     def valid(rank: int, detector: _Detector) -> Column:
-        found = _matches(text, F.lit(detector.pattern), rank, lambda value: F.lit(detector.kind))
+        found = _matches(text, detector.pattern, rank, lambda value: F.lit(detector.kind))
         return _spans_if(text.rlike(detector.needs), F.filter(found, lambda span: detector.accepts(span["value"])))
 
     spans = F.concat(*(valid(rank, detector) for rank, detector in enumerate(_DETECTORS)))
@@ -126,21 +127,27 @@ def _with_spans(docs: DataFrame, disclosure: Disclosure) -> tuple[DataFrame, str
     """The documents with one more column, which holds their spans, and its name."""
     joined, name = with_findings(docs, _revealing_terms(docs, disclosure))
     text, actions = text_or_empty(), F.col(name)["actions"]
-    spellings = F.array_join(F.map_keys(actions), "|")
-    pattern = F.concat(F.lit(f"(?<!{_TERM_CHARACTER})(?:"), spellings, F.lit(f")(?!{_TERM_CHARACTER})"))
-    terms = _spans_if(actions.isNotNull(), _matches(text, pattern, len(_DETECTORS), lambda value: actions[value]))
+    terms = _matches(text, f"{_TERM_CHARACTER}+", len(_DETECTORS), lambda value: looked_up(actions, value))
+    hidden = _spans_if(actions.isNotNull(), F.filter(terms, lambda term: term["kind"].isNotNull()))
+    spans = with_value(F.sort_array(F.concat(entity_spans(text), hidden)), _without_overlapping_terms)
+    return joined.withColumn(name, spans), name
 
-    def beside(entities: Column) -> Column:
-        def is_apart(term: Column) -> Column:
-            return F.forall(entities, lambda span: (span["end"] <= term["start"]) | (term["end"] <= span["start"]))
 
-        return F.sort_array(F.concat(entities, F.filter(terms, is_apart)))
+def _without_overlapping_terms(spans: Column) -> Column:
+    def stays(span: Column, index: Column, covered: Column) -> Column:
+        next_start = F.coalesce(F.get(spans, index + 1)["start"], span["end"])
+        return span["kind"].isin(*ENTITY_KINDS) | ((covered[index] <= span["start"]) & (span["end"] <= next_start))
 
-    return joined.withColumn(name, with_value(entity_spans(text), beside)), name
+    return with_value(_covered(spans), lambda covered: F.filter(spans, lambda span, index: stays(span, index, covered)))
+
+
+def _covered(spans: Column) -> Column:
+    """How far the first 0, 1, 2, ... spans reach. A span can lie inside an earlier one, so the last does not tell."""
+    return running(spans["end"], F.greatest)
 
 
 def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """For each document ``key`` that has any, its ``actions``: a map from terms as spelled there to their fate."""
+    """For each document ``key`` that has any, its ``actions``: its terms as spelled there, sorted, and their fates."""
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
     spellings = texts.select("key", F.explode(_terms(F.col("text"))).alias("spelling"))
     contexts = stage(_contexts(texts, disclosure.context_chars))
@@ -158,7 +165,7 @@ def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
 
     fate = F.when(F.max("disclosure") >= disclosure.remove_from, REMOVED).otherwise(GENERALISED)
     fates = hidden.groupBy("key", "spelling").agg(fate.alias("fate"))
-    actions = F.map_from_entries(F.collect_list(F.struct("spelling", "fate")))
+    actions = F.sort_array(F.collect_list(F.struct(F.col("spelling").alias("key"), F.col("fate").alias("value"))))
     return stage(fates.groupBy("key").agg(actions.alias("actions")))
 
 
@@ -184,18 +191,18 @@ def _contexts(texts: DataFrame, reach: int) -> DataFrame:
     """One row per mention of an ``entity``, with the ``spellings`` of the whole terms around it and their hash."""
     text = F.col("text")
 
-    def mention(span: Column) -> Column:
+    def mention(blocks: Column, span: Column) -> Column:
         # One character more is taken on each side, and a term that touches it reaches too far.
-        first = F.greatest(span["start"] - reach, F.lit(1))
-        before = F.lpad(text.substr(first, span["start"] - first + 1), reach + 1, " ")
-        after = F.rpad(text.substr(span["end"] + 1, F.lit(reach + 1)), reach + 1, " ")
+        before = F.lpad(excerpt(blocks, F.greatest(span["start"] - reach - 1, F.lit(0)), span["start"]), reach + 1, " ")
+        after = F.rpad(excerpt(blocks, span["end"], span["end"] + reach + 1), reach + 1, " ")
         around = F.regexp_replace(F.concat_ws(" ", before, after), rf"^{_TERM_CHARACTER}++|{_TERM_CHARACTER}++\z", "")
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
         return F.struct(F.xxhash64(span["kind"], value).alias("entity"), _terms(around).alias("spellings"))
 
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    mentions = numbered.select("key", "row", F.inline(F.transform(entity_spans(text), mention)))
-    return mentions.withColumn("context", F.xxhash64("spellings"))
+    mentions = with_value(text_blocks(text), lambda blocks: F.transform("spans", lambda span: mention(blocks, span)))
+    numbered = texts.withColumns({"row": F.monotonically_increasing_id(), "spans": entity_spans(text)})
+    listed = numbered.select("key", "row", F.inline(F.when(F.size("spans") > 0, mentions)))
+    return listed.withColumn("context", F.xxhash64("spellings"))
 
 
 def _terms(text: Column) -> Column:
@@ -206,7 +213,7 @@ def _spans_if(condition: Column, spans: Column) -> Column:
     return F.when(condition, spans).otherwise(F.array().cast(_SPANS))
 
 
-def _matches(text: Column, pattern: Column, rank: int, kind: Callable[[Column], Column]) -> Column:
+def _matches(text: Column, pattern: str, rank: int, kind: Callable[[Column], Column]) -> Column:
     """The spans of a pattern. Their positions are running sums over the matches and the gaps between them."""
 
     def located(parts: Column) -> Column:
@@ -214,41 +221,23 @@ def _matches(text: Column, pattern: Column, rank: int, kind: Callable[[Column],
             return F.struct(end - F.length(value), F.lit(rank), end, kind(value), value)
 
         steps = F.transform(parts["values"], lambda value, index: F.length(parts["gaps"][index]) + F.length(value))
-        return F.zip_with(parts["values"], _running_sums(steps), span)
-
-    parts = F.struct(F.regexp_extract_all(text, pattern, 0).alias("values"), F.split(text, pattern).alias("gaps"))
-    return with_value(parts, located).cast(_SPANS)
-
-
-def _running_sums(numbers: Column) -> Column:
-    """Appending to an array copies it, so the sums are gathered a block at a time."""
-
-    def last(sums: Column) -> Column:
-        return F.element_at(sums, -1)
+        return F.zip_with(parts["values"], F.slice(running(steps, operator.add), 2, F.size(parts["values"])), span)
 
-    def scanned(values: Column) -> Column:
-        def with_block(sums: Column, first: Column) -> Column:
-            block = F.slice(values, first, _SUM_BLOCK)
-            more = F.aggregate(block, F.array(last(sums)), lambda own, value: F.array_append(own, last(own) + value))
-            return F.concat(sums, F.slice(more, 2, _SUM_BLOCK))
-
-        firsts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_SUM_BLOCK))
-        return F.slice(F.aggregate(firsts, F.array(F.lit(0)), with_block), 2, F.size(values))
-
-    return with_value(numbers, scanned)
+    values, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
+    return with_value(F.struct(values.alias("values"), gaps.alias("gaps")), located).cast(_SPANS)
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    def covered_before(index: Column) -> Column:
-        """Where the spans before one end. A span can lie inside an earlier one, so the last is not enough."""
-        return F.zeroifnull(F.array_max(F.slice(spans, 1, index)["end"]))
-
-    def up_to(span: Column, index: Column) -> Column:
-        kept = with_value(covered_before(index), lambda end: text.substr(end + 1, span["start"] - end))
+    def mark(span: Column) -> Column:
         value = span["value"]
         general = F.when(value.rlike(r"^\p{N}"), "number").when(value.rlike(r"^\p{Lu}"), "name").otherwise("word")
-        mark = F.when(span["kind"] == GENERALISED, general).otherwise(span["kind"])
-        return F.concat(kept, F.lit("["), mark, F.lit("]"))
+        return F.concat(F.lit("["), F.when(span["kind"] == GENERALISED, general).otherwise(span["kind"]), F.lit("]"))
+
+    def rewritten(blocks: Column) -> Column:
+        # There is one more gap than spans, and the last is paired with null.
+        def gap_and_mark(covered: Column, span: Column) -> Column:
+            return F.concat_ws("", excerpt(blocks, covered, F.coalesce(span["start"], F.length(text))), mark(span))
+
+        return F.array_join(F.zip_with(_covered(spans), spans, gap_and_mark), "")
 
-    rest = F.substr(text, covered_before(F.size(spans)) + 1)
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(F.transform(spans, up_to), ""), rest))
+    return F.when(F.size(spans) == 0, text).otherwise(with_value(text_blocks(text), rewritten))

@@ -74,6 +74,12 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark):
     assert not re.search("Python|Arrow|Pandas", final_plan(sanitised))
 
 
+def test_a_long_list_of_people_is_sanitised_whole(spark):
+    roster = "".join(f"é Person{number} the p{number}@example.org\n" for number in range(5_000))
+    docs = documents(spark, [(1, roster), *((number, "é the example org") for number in range(2, 9))])
+    assert pii.sanitise(docs).where("doc_id = 1").first().text == "é [removed] the [email]\n" * 5_000
+
+
 def test_an_entity_in_every_document_makes_no_term_suspect(spark):
     sanitised = pii.sanitise(documents(spark, [(1, "see a@example.org"), (1, "see a@example.org")]))
     assert rows(sanitised, "text") == {("see [email]",): 2}
