@@ -43,8 +43,8 @@ class Disclosure:
     context_chars: int = 80
     """A term occurs with an entity if it stands within so many characters of it."""
     min_contexts: int = 5
-    """A term is hidden in the documents where it occurs with the entity. If it does so in this many different
-    contexts, which copies of one document do not provide, the tie is no accident and it is hidden everywhere."""
+    """A term is hidden in the documents where it occurs with the entity. It is hidden in all others too if the tie
+    is no accident: it holds in this many different contexts, and still discloses enough when copies count once."""
 
 
 class _Detector(NamedTuple):
@@ -155,6 +155,7 @@ def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
 
     risky = _disclosures(texts, contexts, nearby).where(F.col("disclosure") >= disclosure.generalise_from)
     is_established = F.col("contexts") >= disclosure.min_contexts
+    is_established &= F.col("without_copies") >= disclosure.generalise_from
     risky, established = counted(stage, risky, is_established)
     hidden = nearby.join(risky, ["entity", "term"]).select("key", "spelling", "disclosure")
     if established:
@@ -180,11 +181,15 @@ def _disclosures(texts: DataFrame, contexts: DataFrame, nearby: DataFrame) -> Da
     terms = texts.select(F.explode(vocabulary).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
 
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    left_unknown = F.log(F.col("with_term") / F.col("with_both"))
-    # An entity that every document holds has no information to disclose, and gets null.
-    share = 1 - F.try_divide(left_unknown, information)
+    without_entity = F.col("with_term") - F.col("with_both")
+
+    def share(together: Column) -> Column:
+        # An entity that every document holds has no information to disclose, and gets null.
+        return 1 - F.try_divide(F.log1p(without_entity / together), information)
+
     counts = lookup(lookup(pairs, entities, ["entity"]), terms, ["term"])
-    return counts.select("entity", "term", "contexts", share.alias("disclosure"))
+    without_copies = share(F.least("with_both", "contexts")).alias("without_copies")
+    return counts.select("entity", "term", "contexts", share(F.col("with_both")).alias("disclosure"), without_copies)
 
 
 def _contexts(texts: DataFrame, reach: int) -> DataFrame:
