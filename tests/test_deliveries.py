@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -17,18 +20,22 @@ from tallyhouse.plans.consolidate import consolidate, finished_outputs
 from tallyhouse.plans.end_to_end import exports_to_reports
 from tallyhouse.plans.extract import extract_filings, extract_summaries, fragment_folder, matrix_folder
 from tallyhouse.plans.salvage import salvage_records
+from tallyhouse.schemas import FILING_FIELDS, MONEY_FIELDS
 from tallyhouse.sources.exports import parse_exports
 from tallyhouse.sources.fragments import record_count
 from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.quarantine import read_quarantine
 from tallyhouse.sources.queries import scan_filing_json
 from tallyhouse.sources.summaries import parse_matrix
+from tallyhouse.statements import load_sql
 from tallyhouse.streaming.exports import FolderIngest
-from tests.support import bag, files, frame, rows, stored_files, write_archive, write_files
+from tests.support import bag, files, frame, rows, run_sql, stored_files, write_archive, write_files
 from tests.test_exports import HEADER, receipt
 from tests.test_streaming import forget_last_commit
 from tests.test_summaries import data_table, load_or_none, page, year_table
 
+NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
+
 
 def summary_page(*lines: str, year: str = "2013") -> str:
     return page(year_table(year), data_table(*lines))
@@ -225,3 +232,29 @@ def test_the_records_of_the_sample_fragments(spark, archive):
         for record in (path.startswith("contrib/") and load_or_none(body)) or []
     ]
     assert rows(scan_filing_json(spark, archive), "year period filerid contributor") == bag(expected) != {}
+
+
+def test_salvaging_the_sample_exports(spark, archive):
+    bodies, expected = stored_files(archive, "export_files"), []
+    for path, reason in run_sql(archive, load_sql("tallyhouse.sources", "export_verdicts"))[1]:
+        if reason in (None, "unknown_type"):
+            continue
+        kind = re.sub("[0-9]", "", path.split("/")[-1].split(".")[0]).lower()
+        # A further line stands alone only if no quote was left open.
+        _, *records, last = filter(None, csv.reader(io.StringIO(f"{bodies[path]}\nend", newline="")))
+        for number, record in enumerate(records, 1):
+            known = {name: text for name, text in zip(FILING_FIELDS[kind], record) if text not in NULL_TOKENS}
+            money = [known[name] for name in MONEY_FIELDS[kind] if name in known]
+            if len(record) > len(FILING_FIELDS[kind]):
+                outcome = ("too_many_fields", None, None)
+            elif not all(re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", text) for text in money):
+                outcome = ("bad_amount", None, None)
+            elif "filerid" not in known:
+                outcome = ("no_id", None, None)
+            else:
+                outcome = ("recovered", known["filerid"], sum(map(Decimal, money)) if money else None)
+            expected.append((path, number, *outcome))
+        if last != ["end"]:
+            expected.append((path, len(records) + 1, "unclosed_quote", None, None))
+    judged = queries.salvage_rejected_exports(spark, archive)
+    assert rows(judged, "file_path record_no verdict filerid amount") == bag(expected) != {}

@@ -5,15 +5,18 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.audits.balances import summary_arithmetic_errors
+from tallyhouse.audits.queries import restated_summary_figures
 from tallyhouse.plans import annual, queries, warehouse
-from tallyhouse.plans.extract import extract_summaries, stored_matrices
+from tallyhouse.plans.extract import extract_summaries, matrix_folder, stored_matrices
 from tallyhouse.plans.merge import MatrixStore
+from tallyhouse.schemas import FILING_TYPES
 from tallyhouse.sources import queries as source_queries
 from tallyhouse.sources.code_lists import regular_cycles
 from tallyhouse.sources.csv_tables import write_csv
@@ -242,3 +245,49 @@ def test_the_warehouse_takes_only_loadable_rows_and_all_or_nothing(spark, tmp_pa
     assert rows(target.read()) == rows(loaded) == rows(
         warehouse.load_summary_table(spark, f"{tmp_path}/csv", str(tmp_path))
     )
+
+
+def plain_figures(matrix: dict) -> dict:
+    figures = {}
+    for label, row in matrix.items():
+        for heading, value in row.items():
+            text = str(value).replace("$", "").replace(",", "")
+            figure = Decimal(text) if re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", text) else None
+            figures.setdefault((label, heading.lower().replace(" ", "_")), figure)
+    return figures
+
+
+def test_the_restated_figures_of_the_sample_pages(spark, archive, sample_matrices):
+    expected = []
+    for path, body in stored_files(archive, "summary_docs").items():
+        key = tuple(path.removesuffix(".json").split("/"))
+        if load_or_none(body) is None or key not in sample_matrices:
+            continue
+        before, after = plain_figures(json.loads(body)), plain_figures(sample_matrices[key])
+        for cell in before | after:
+            old, new = before.get(cell), after.get(cell)
+            if old != new:
+                change = "added" if old is None else "withdrawn" if new is None else "restated"
+                expected.append((*key, *cell, change, old, new, new - old if change == "restated" else None))
+    assert rows(restated_summary_figures(spark, archive)) == bag(expected) != {}
+
+
+def test_adding_the_sample_delivery(spark, tiny_archive, tmp_path):
+    old = {}
+    for path, body in stored_files(tiny_archive, "filing_fragments").items():
+        if path.split("/")[0] in FILING_TYPES:
+            old[tuple(path.removesuffix(".json").split("/"))] = len(load_or_none(body) or [])
+    _, extracted = run_sql(tiny_archive, load_sql("tallyhouse.plans", "extract_filings"))
+    new, expected = {row[:4]: row[4] for row in extracted}, defaultdict(lambda: [0] * 4)
+    for key, records in (old | new).items():
+        expected[key[:3]][(key in new) + (key not in old)] += 1
+        expected[key[:3]][3] += records
+    account = queries.add_delivery(spark, tiny_archive, str(tmp_path)).where("dataset <> 'summary'")
+    assert rows(account.drop("amount")) == bag((*key, *counts) for key, counts in expected.items())
+
+    docs = {path: load_or_none(body) for path, body in stored_files(tiny_archive, "summary_docs").items()}
+    for path, body in stored_files(tiny_archive, "summary_pages").items():
+        if isinstance(years := read_sample_page(body), dict):
+            docs |= {f"{year}/{path.removesuffix('.html')}.json": matrix for year, matrix in years.items()}
+    stored = matrix_folder(spark, str(tmp_path)).files().collect()
+    assert len(stored) == len(docs) and {row.file_path: load_or_none(row.body) for row in stored} == docs
