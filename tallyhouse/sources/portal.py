@@ -15,11 +15,11 @@ _PAGING_LINK = "more..."
 
 
 def bucket_links(responses: DataFrame) -> DataFrame:
-    """The distinct ``site``, ``label`` and ``href`` of the bucket links. A maintenance page has none."""
+    """The distinct ``site``, ``label`` and ``href``, if any, of the bucket links. A maintenance page has none."""
     links = F.inline(markup.anchors("body", _BUCKET_LINKS, provided=_INDEX_CONTENT))
     found = responses.where(F.col("kind") == "index").select("site", links)
     labelled = found.where(~F.col("text").isin("", _PAGING_LINK))
-    return labelled.select("site", F.col("text").alias("label"), "href").distinct()
+    return labelled.select("site", F.col("text").alias("label"), "href").fillna({"href": ""}).distinct()
 
 
 def file_manifest(responses: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def file_manifest(responses: DataFrame) -> DataFrame:
     not saved, and ``bad_onclick`` for a file link whose script holds no address.
     """
     # Pages are parsed before the join, so each is parsed once and only its links are shuffled.
-    pages = responses.where(F.col("body").isNotNull()).select(
+    pages = responses.where("body IS NOT NULL AND url <> ''").select(
         F.col("url").alias("href"), markup.anchors("body", _FILE_LINKS).alias("files")
     )
     label_parts = F.split("label", "_")
