@@ -70,15 +70,15 @@ def consolidate(fragments: DataFrame, out_dir: str, force: bool = False) -> Data
         lambda: set(partition_values(judged.where(is_record), FRAGMENT_FOLDERS)),
     )
 
-    folder, partly_finished = tables_folder(out_dir), {kind for kind, *_ in skipped}
-
     def write(kind: str) -> None:
+        folder = tables_folder(out_dir)
         records = judged.where(is_record & (F.col("filing_type") == kind))
-        write_period_csv(records, folder, kind, keep_others=kind in partly_finished)
+        write_period_csv(records, folder, kind, keep_others=not force)
         written = storage.glob(spark, folder, f"{kind}/{_PERIOD_FOLDERS}")
         storage.touch(spark, folder, [f"{path}/{_FINISHED}" for path in written if _folder_values(path) in outputs])
 
-    run_together(spark, *(functools.partial(write, kind) for kind in FILING_TYPES))
+    kinds = FILING_TYPES if force else {kind for kind, *_ in outputs}
+    run_together(spark, *(functools.partial(write, kind) for kind in kinds))
     return judged.where(F.zeroifnull("index") == 0).groupBy("filing_type", *PERIOD).agg(
         F.count("*").alias("fragments"), F.count_if(is_unreadable).alias("unreadable")
     )

@@ -35,11 +35,20 @@ class DocumentFolder(PartitionedTable):
 
     def replace(self, slices: DataFrame) -> None:
         """Start afresh with ``slices``. Nothing remains of earlier documents, also where the new ones leave a gap."""
+        self._refuse_foreign_files()
         first = slices.select(F.lit(0).alias("version"), *self.schema.names)
         writer = partitioned_writer(first, ["version", *self.partition_by]).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").json(self.folder)
         storage.touch(self.spark, self.folder, ["version=0/_SUCCESS"])
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        self._refuse_foreign_files()
+        super().replace_partitions(rows)
+
+    def _refuse_foreign_files(self) -> None:
+        if any("=" not in name for name in storage.glob(self.spark, self.folder, "[^_.]*")):
+            raise FileExistsError(f"{self.folder} holds other files. Pack loose documents into a new folder first.")
+
     def text_of(self, *key: str) -> Iterator[str]:
         """The slices of one document in order, fetched bit by bit. Written one after another they are its file."""
         slices = self.read().where(in_partitions(self.key, [key])).orderBy("part")

@@ -94,6 +94,15 @@ def test_adding_a_delivery_replaces_only_its_filers_and_can_be_repeated(spark, t
         assert set_aside == bag([("s/2014/3/debt.txt",), ("t/2014/2/debt.txt",)])
 
 
+def test_loose_documents_are_packed_and_never_overwritten(spark, tmp_path):
+    loose = write_files(tmp_path / "old", {"fragments/debt/2014/1/A.json": "[\n{}]", "matrices/2013/A.json": ""})
+    with pytest.raises(FileExistsError):
+        extract_filings(parse_exports(files(spark, {})), loose)
+    main(["pack", "documents", f"{loose}/fragments", f"{loose}/matrices", str(tmp_path)])
+    assert rows(fragment_folder(spark, str(tmp_path)).files(), "period name body") == {("1", "A", "[\n{}]"): 1}
+    assert rows(matrix_folder(spark, str(tmp_path)).files(), "file_path body") == {("2013/A.json", ""): 1}
+
+
 def test_the_account_of_an_added_delivery(spark, tmp_path):
     def matrix(cash: int) -> str:
         return json.dumps({"1": {"Ending Cash Balance": cash}, "Totals:": {"Total Expenditures": "$1.00"}}, indent=1)
