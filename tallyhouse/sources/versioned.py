@@ -153,10 +153,9 @@ class KeyedTable(VersionedTable):
         current = self._merged(stored) if len(versions) > 1 else stored.where(~F.col("withdrawn"))
         return current.select(*self.columns)
 
-    def _live_versions(self, before: int | None) -> list[int]:
-        versions = [version for version in self.versions() if before is None or version < before]
-        snapshot = max((version for version in versions if version % self.snapshot_every == 0), default=0)
-        return [version for version in versions if version >= snapshot]
+    def _live_versions(self, before: int | None) -> range:
+        last = max(self.versions(), default=-1) if before is None else before - 1
+        return range(max(0, last - last % self.snapshot_every), last + 1)
 
     def _merged(self, stored: DataFrame) -> DataFrame:
         return latest_rows(stored, self.key, "version").where(~F.col("withdrawn"))

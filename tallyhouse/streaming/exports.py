@@ -20,6 +20,7 @@ from tallyhouse.sources.files import empty_files, watch_contents
 from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.versioned import AppendTable
 from tallyhouse.streaming.job import RecomputedByKey, StreamJob
+from tallyhouse.streaming.journal import Journal
 
 _EXPORT_FOLDER = ("site", *PERIOD)
 
@@ -79,15 +80,17 @@ class FolderIngest(ExportIngest):
         super().__init__(files, folder, export_format)
         self.landing = landing
         self._most_large_files = min(bytes_per_batch // landing.split_above + 1, 2**30)
-        self._empty = AppendTable(self.spark, f"{folder}/empty_files", record("file_path", "body"))
+        schema = record("file_path", "body", *PERIOD)
+        self._empty = Journal(self.spark, f"{folder}/empty_files", schema, ["file_path"], buckets=1)
 
     def delivered(self, batch: DataFrame, batch_id: int) -> Delivery:
         # An empty file starts a batch but is no row of it, so such files are looked for and remembered here.
-        known = self._empty.read_batches(range(batch_id)).select("file_path")
-        self._empty.append(empty_files(self.spark, self.landing.folder).join(known, "file_path", "left_anti"), batch_id)
+        found = with_export_keys(empty_files(self.spark, self.landing.folder))
+        known = self._empty.near(found, batch_id).select("file_path")
+        empty = self._empty.append(found.join(known, "file_path", "left_anti"), batch_id)
         arrived, is_large = stage(batch), F.isnull("body")
         large = collect_bounded(arrived.where(is_large), self._most_large_files, "large files in a batch")
-        small = union_all([arrived.where(~is_large), self._empty.read_batches([batch_id])])
+        small = union_all([arrived.where(~is_large), empty])
         return self.landing.delivery_of(small, [row.file_path for row in large], self.export_format)
 
 
