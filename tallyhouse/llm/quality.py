@@ -84,11 +84,11 @@ def hashed_features(texts: pa.Array, training: Training) -> SparseRows:
     def entries(row: np.ndarray, feature: np.ndarray) -> np.ndarray:
         return row << bits | mixed(feature) >> np.uint64(64) - bits
 
-    grams = []
+    shapes, grams = _shapes(data, words, hashes), []
     for n in range(1, training.max_ngram + 1):
         last_rows = row_of[n - 1 :]
         within_text = row_of[: len(last_rows)] == last_rows
-        for tokens in (hashes, _shapes(data, words, hashes)):
+        for tokens in (hashes, shapes):
             grams.append(entries(last_rows, ngram_hashes(tokens, n))[within_text])
     keys, counts = np.unique(np.concatenate(grams), return_counts=True)
     values = np.sqrt(counts / lengths[keys >> bits])

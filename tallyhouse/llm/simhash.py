@@ -32,7 +32,7 @@ _SHINGLES_AT_ONCE = 50_000
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 4_096
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 32_768
 ) -> DataFrame:
     """Each document's ``fingerprint`` in hexadecimal, and its ``component_id``: the smallest id that links reach.
 
@@ -48,7 +48,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 4_096
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 32_768
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each component of :func:`near_duplicates`: the smallest id's."""
     classes = _classes(docs, shingle_words, max_distance, tile_size)
