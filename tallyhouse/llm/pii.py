@@ -125,7 +125,8 @@ def entity_spans(text: Column) -> Column:
 
 def _with_spans(docs: DataFrame, disclosure: Disclosure) -> tuple[DataFrame, str]:
     """The documents with one more column, which holds their spans, and its name."""
-    joined, name = with_findings(docs, _revealing_terms(docs, disclosure))
+    # The findings grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    joined, name = with_findings(docs, _revealing_terms(docs, disclosure).hint("shuffle_hash"))
     text, actions = text_or_empty(), F.col(name)["actions"]
     terms = _matches(text, f"{_TERM_CHARACTER}+", len(_DETECTORS), lambda value: looked_up(actions, value))
     hidden = _spans_if(actions.isNotNull(), F.filter(terms, lambda term: term["kind"].isNotNull()))
