@@ -131,7 +131,7 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **sc
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     scanned = union_all([sliced, others]).withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
     corrected = lookup(scanned, stage(_inherited(sliced, keys, order, scans)), [*keys, "_slice"], "left")
-    types = {name: unsliced.schema[name].dataType for name in scans}
+    types = {name: unsliced.schema.toNullable()[name].dataType for name in scans}
     results = {
         name: scan.merge(F.col(name), F.col(f"_inherited_{name}")).cast(types[name]) for name, scan in scans.items()
     }
