@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ CORPUS_SCHEMAS = {
 # The column that :func:`document_key` gives, for use in schemas.
 KEY_FIELD = "key struct<doc_id: long, text_hash: long>"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder. It has at least the columns in ``CORPUS_SCHEMAS``."""
@@ -51,3 +56,17 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     name = free_name(docs, "findings")
     packed = findings.select(F.struct(*findings.columns).alias(name))
     return docs.join(packed, document_key() == F.col(name)["key"], "left"), name
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark drops a query's shuffle files when it ends, and not at some later garbage collection.
+
+    That suits steps whose results are staged: nothing reads their shuffles again, even if an executor is lost.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import batch_portions, flat_bytes, text_portions
-from tallyhouse.llm.corpus import free_name, text_or_empty
+from tallyhouse.llm.corpus import free_name, releasing_shuffles, text_or_empty
 from tallyhouse.llm.words import Words, find_words, mixed, ngram_hashes, word_hashes
 from tallyhouse.operators.relational import broadcast_if_small
 from tallyhouse.scratch import counted, stage
@@ -127,8 +127,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: Training = Train
     dealt = examples.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
     ordered = dealt.sortWithinPartitions("draw", "text").select("text", "target")
     state = np.zeros((2, 1 << training.hash_bits))
-    for _ in range(training.passes if count else 0):
-        state += _summed_changes(ordered, state, training) / shards
+    with releasing_shuffles(docs.sparkSession):
+        for _ in range(training.passes if count else 0):
+            state += _summed_changes(ordered, state, training) / shards
     return QualityModel(_leader(*state, training).astype(np.float32), training)
 
 
@@ -149,9 +150,9 @@ def _summed_changes(examples: DataFrame, state: np.ndarray, training: Training)
                 n[slots] = squares
         learnt -= shared.value
         changed = np.flatnonzero(learnt.any(axis=0))
-        yield pa.record_batch({"slot": changed, "z": z[changed], "n": n[changed]})
+        yield pa.record_batch([changed, *learnt[:, changed].astype(np.float32, "C")], names=["slot", "z", "n"])
 
-    changes = examples.mapInArrow(learn, "slot long, z double, n double").groupBy("slot").sum("z", "n").toArrow()
+    changes = examples.mapInArrow(learn, "slot long, z float, n float").groupBy("slot").sum("z", "n").toArrow()
     shared.destroy()
     slots, *sums = (column.to_numpy() for column in changes.columns)
     summed = np.zeros_like(state)
