@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import batch_portions, flat_bytes, ranges
 from tallyhouse.llm.corpus import KEY_FIELD, document_key, text_or_empty, with_findings
+from tallyhouse.llm.sharing import share
 from tallyhouse.llm.wand import BlockMaxIndex
 from tallyhouse.llm.words import find_words, ngram_hashes, word_hashes
 from tallyhouse.operators.relational import broadcast_if_small, lookup, union_all
@@ -73,7 +74,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     def leaks_of(shard: int) -> DataFrame:
         # Items of one length have like weights, so this order keeps the maxima of blocks tight.
         entries = indexed.where(F.pmod("entry", F.lit(shards)) == shard).withColumn("size", size).toArrow()
-        searcher = docs.sparkSession.sparkContext.broadcast(_Searcher(entries.sort_by("size"), longest, matching))
+        searcher = share(docs.sparkSession, _Searcher(entries.sort_by("size"), longest, matching))
         found = stage(texts.mapInArrow(lambda batches: searcher.value.leaks(batches), f"{KEY_FIELD}, {_LEAK_FIELDS}"))
         searcher.destroy()
         return found

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import batch_portions, flat_bytes, text_portions
 from tallyhouse.llm.corpus import free_name, releasing_shuffles, text_or_empty
+from tallyhouse.llm.sharing import share
 from tallyhouse.llm.words import Words, find_words, mixed, ngram_hashes, word_hashes
 from tallyhouse.operators.relational import broadcast_if_small
 from tallyhouse.scratch import counted, stage
@@ -175,7 +176,7 @@ def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> D
 
     Nothing but the text enters a score, and a null text scores as an empty one. All rows and other columns stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> pa.Array:
         parts = map(shared.value.probabilities, text_portions(texts, _PORTION_BYTES))

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import binary_array, bounds_of, flat_bytes, portions
+from tallyhouse.llm.sharing import share
 
 ID_TYPE = np.dtype("<u4")
 # Bytes of text that a task encodes at a time.
@@ -33,7 +34,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Broadcast[Encoder]:
     """Send a tokenizer to the executors, where each Python worker keeps one encoder from task to task."""
-    return spark.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
+    return share(spark, Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 
 
 class Encoder:

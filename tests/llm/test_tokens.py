@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -55,6 +57,12 @@ def test_a_full_word_memory_changes_no_ids(monkeypatch):
         assert encoded(forgetful, [text]) == [[*token_ids(text), 7]]
 
 
+def test_a_shared_encoder_loads_where_the_package_is_not_installed(spark, tmp_path):
+    shared = tokenizing.shared_encoder(spark, tokenizer_file(queries.TOKENIZER))
+    script = "import pickle, sys; sys.modules['tallyhouse'] = None; pickle.load(sys.stdin.buffer).encode"
+    subprocess.run([sys.executable, "-c", script], input=Path(shared._path).read_bytes(), cwd=tmp_path, check=True)
+
+
 def test_token_files_hold_odd_documents_in_order(spark, tmp_path):
     folder, records = str(tmp_path / "ids"), odd_documents()
     with support.settings(spark, MANY_FILES):
