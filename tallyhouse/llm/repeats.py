@@ -31,7 +31,7 @@ from tallyhouse.llm.batches import (
     ranges,
     whole_groups,
 )
-from tallyhouse.llm.corpus import KEY_FIELD, document_key, text_or_empty
+from tallyhouse.llm.corpus import KEY_FIELD, document_key, releasing_shuffles, text_or_empty
 from tallyhouse.llm.suffix_sorting import suffix_ranks
 from tallyhouse.llm.words import find_words, mixed
 from tallyhouse.operators.relational import lookup, union_all
@@ -56,8 +56,9 @@ def remove_repeats(docs: DataFrame, window: int = 400, max_variants: int = 1_000
     """
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     anchors = sorted({max(1, window // 3), max(1, window - 15), window})
-    covered = _covered(texts.withColumn("origin", F.lit(0).cast("long")), window, anchors, max_variants)
-    marked = texts.join(stage(_merged(covered)), "key", "left")
+    with releasing_shuffles(docs.sparkSession):
+        covered = _covered(texts.withColumn("origin", F.lit(0).cast("long")), window, anchors, max_variants)
+        marked = texts.join(stage(_merged(covered)), "key", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     kept = with_value(F.col("text"), lambda text: _outside(text, F.col("spans")))
     return marked.select("key.doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
