@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import islice
 from pathlib import Path
 
@@ -20,9 +21,10 @@ ID_TYPE = np.dtype("<u4")
 # Bytes of text that a task encodes at a time.
 PORTION_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 900_000
 _BYTES_PER_CALL = 8 << 10
 _BLANKS = b" \n"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # White space beyond ASCII begins with one of these bytes in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -40,9 +42,9 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Broadcast[Encode
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A byte-level tokenizer never merges across the blank in front of a word. For such a tokenizer the texts are cut
-    there, each distinct word is encoded once, and a bounded number of words is remembered. Any other tokenizer is
-    given whole texts.
+    A byte-level tokenizer never merges across the blank in front of a word, nor a letter with a full stop or comma.
+    For such a tokenizer the texts are cut there, each distinct word is encoded once, and a bounded number of words is
+    remembered. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -95,6 +97,8 @@ class Encoder:
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
         cuts = self._cuts(data, text_bounds)
+        stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        cuts[stops] = _IS_LETTER[data[stops - 1]]
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_array(data, word_bounds).dictionary_encode()
@@ -139,7 +143,7 @@ def _cuts_at_blanks(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
-            token.get("lstrip") or token.get("rstrip") or any(map(str.isspace, token["content"]))
+            token.get("lstrip") or token.get("rstrip") or re.search(r"[\s.,]", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )

@@ -45,7 +45,7 @@ def encoded(subject: Encoder, texts: list[str]) -> list[list[int]]:
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join) | st.text(), max_size=5))
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, ",", "<|endoftext|>"])).map("".join) | st.text(), max_size=5))
 def test_the_encoder_gives_the_ids_of_the_library(name, texts):
     assert encoded(encoder(name), texts) == [[*token_ids(text, name), 7] for text in texts]
 
