@@ -21,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 # Bytes of text that a task encodes at a time.
 PORTION_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 900_000
+_REMEMBERED_WORDS = 500_000
 _BYTES_PER_CALL = 8 << 10
 _BLANKS = b" \n"
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
