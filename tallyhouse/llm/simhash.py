@@ -23,7 +23,7 @@ from tallyhouse.llm.tiles import CELL, sorted_cells
 from tallyhouse.operators.blocks import contract_to_stars
 from tallyhouse.operators.components import connected_components, with_component
 from tallyhouse.operators.relational import lookup
-from tallyhouse.scratch import stage
+from tallyhouse.scratch import counted, stage
 from tallyhouse.session import shuffle_partitions
 
 _BITS = 64
@@ -50,14 +50,26 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 32_768
 ) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each component of :func:`near_duplicates`: the smallest id's."""
-    classes = _classes(docs, shingle_words, max_distance, tile_size)
-    key = free_name(docs, "key")
-    first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-    keepers = classes.groupBy("component").agg(first.alias(key))
-    kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0)))
-    return kept.withColumn(key, copy).where(F.col(key) == 1).drop(key)
+    """Keep exactly one row, with all its columns, of each component of :func:`near_duplicates`: the smallest id's.
+
+    Of rows that agree in both id and text, any one stays.
+    """
+    members = _classes(docs, shingle_words, max_distance, tile_size).groupBy("component", "key").count()
+    firsts = members.groupBy("component").agg(F.min(F.struct(F.isnull("key.doc_id"), "key", "count")).alias("first"))
+    key, is_repeated = free_name(docs, "key"), F.col("count") > 1
+    keepers, n_repeated = counted(stage, firsts.select(F.col("first.key").alias(key), "first.count"), is_repeated)
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        # The keepers grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+        return docs.withColumn(key, document_key()).join(chosen.select(key).hint("shuffle_hash"), key, "left_semi")
+
+    kept = rows_of(keepers.where(~is_repeated)).drop(key)
+    if not n_repeated:
+        return kept
+    # Grouping by the key's fields takes a shuffle of its own, into which each task sends only one copy.
+    copy = F.row_number().over(Window.partitionBy(f"{key}.doc_id", f"{key}.text_hash").orderBy(f"{key}.text_hash"))
+    numbered = rows_of(keepers.where(is_repeated)).withColumn(key, copy)
+    return kept.unionByName(numbered.where(F.col(key) == 1).drop(key))
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:

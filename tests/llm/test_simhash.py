@@ -76,5 +76,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert rows(kept, "doc_id key key_") == bag((doc_id, "mine", "mine") for doc_id, _, _ in leaders)
 
 
+def test_a_row_that_is_repeated_very_often_is_thinned_out_before_its_shuffle(spark):
+    distinct = [(1, prose(1, 50)), (None, prose(2, 50)), (3, prose(3, 50))]
+    kept = simhash.drop_near_duplicates(documents(spark, [*distinct, *distinct[:2] * 500, (4, prose(1, 50))]))
+    assert rows(kept, "doc_id text") == bag(distinct)
+    assert re.search("WindowGroupLimit.*Partial", kept._jdf.queryExecution().executedPlan().toString())
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash.near_duplicates(documents(spark, [])).isEmpty()
