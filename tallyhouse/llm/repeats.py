@@ -84,7 +84,7 @@ def _covered(texts: DataFrame, window: int, anchors: Sequence[int], max_variants
     to_sort = lookup(variants, buckets, ["bucket"])
     fetched, n_crowded = counted(stage, _with_text(to_sort, texts, window), F.col("crowded"))
 
-    by_bucket = fetched.where("NOT crowded").repartition("bucket").distinct().sortWithinPartitions("bucket")
+    by_bucket = _distinct_by(fetched.where("NOT crowded").drop("crowded"), "bucket").sortWithinPartitions("bucket")
     tied = by_bucket.mapInArrow(partial(_sort_buckets, window=window), f"{KEY_FIELD}, start long, end long")
     covered.append(stage(tied))
     if n_crowded:
@@ -92,6 +92,15 @@ def _covered(texts: DataFrame, window: int, anchors: Sequence[int], max_variants
     return union_all(covered)
 
 
+def _distinct_by(rows: DataFrame, group: str) -> DataFrame:
+    """The distinct rows, partitioned by ``group`` in one shuffle. Those of one group must fit in memory.
+
+    Copies are dropped before the shuffle, so a document that is repeated very often arrives once from each task.
+    """
+    members = F.collect_set(F.struct(*rows.drop(group).columns)).alias("members")
+    return rows.groupBy(group).agg(members).select(group, F.inline("members"))
+
+
 def _with_text(segments: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """The ``key``, ``origin``, ``text``, ``bucket`` and ``crowded`` of each segment, which is now a text of its own."""
 
@@ -101,7 +110,7 @@ def _with_text(segments: DataFrame, texts: DataFrame, window: int) -> DataFrame:
         return F.struct(segment["start"].alias("origin"), excerpt.alias("text"), *carried)
 
     wanted = F.collect_list(F.struct("start", "windows", "bucket", "crowded")).alias("wanted")
-    joined = texts.join(segments.groupBy("key", "origin").agg(wanted), ["key", "origin"])
+    joined = lookup(texts, segments.groupBy("key", "origin").agg(wanted), ["key", "origin"])
     excerpts = with_value(F.col("text"), lambda text: F.transform("wanted", lambda segment: fetch(text, segment)))
     return joined.select("key", F.inline(excerpts))
 
@@ -110,7 +119,7 @@ def _merged(covered: DataFrame) -> DataFrame:
     """The ``spans`` of each ``key``: its ranges in order, with those that overlap or touch joined."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = covered.withColumn("opens", F.col("start") > reached)
+    opened = _distinct_by(covered, "key").withColumn("opens", F.col("start") > reached)
     opened = opened.withColumn("span", F.count_if("opens").over(in_order))
     spans = opened.groupBy("key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
