@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import batch_portions, binary_array, bounds_of, ranges
 from tallyhouse.llm.corpus import text_or_empty
 from tallyhouse.llm.tokenizing import ID_TYPE, PORTION_BYTES, shared_encoder
-from tallyhouse.scratch import stage
+from tallyhouse.operators.relational import broadcast_if_small
+from tallyhouse.scratch import counted, stage
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -71,17 +72,15 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(cut, PIECE_SCHEMA)
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, part_size: int = 10_000_000) -> DataFrame:
     """Give every row of ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` and its ``offset`` in that sequence.
 
     Sequences are numbered from 0 and filled without gaps. Other columns are carried along, except that the two new
     ones replace any of their names. Repeated rows each get a place, and an empty table gives no rows. A length that is
-    not between 1 and ``capacity`` is an error.
+    not between 1 and ``capacity`` is an error. About ``part_size`` pieces at most are ranked together, also if they
+    share an id. That bound can only make pieces of one length trade places.
     """
-    carried = pieces.drop("sequence_id", "offset")
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_SALTS))
-    rows = stage(carried.select("length", salt.alias("salt"), F.struct("*").alias("row")))
-    parts = stage(rows.groupBy("length", "salt").count())
+    rows, parts = ranking_parts(pieces.drop("sequence_id", "offset"), part_size)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(parts.groupBy(valid_length).agg(F.sum("count")).collect())
     if None in histogram:
@@ -102,6 +101,24 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def ranking_parts(pieces: DataFrame, part_size: int) -> tuple[DataFrame, DataFrame]:
+    """Every piece as a ``row`` of the part that its ``length`` and ``salt`` name, and the ``count`` of each part.
+
+    Salts come from ids, which makes the layout repeatable. Pieces with one id would all get the same, so a part above
+    ``part_size`` is divided by position. Those salts are stored before they are used, and no rerun can change them.
+    """
+    part, is_crowded = ["length", "salt"], F.col("count") > part_size
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_SALTS))
+    rows = stage(pieces.select("length", salt.alias("salt"), F.struct("*").alias("row")))
+    parts, n_crowded = counted(stage, rows.groupBy(part).count(), is_crowded)
+    if not n_crowded:
+        return rows, parts
+    crowded = broadcast_if_small(parts.where(is_crowded), n_crowded)
+    share = F.zeroifnull(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.ceil(F.col("count") / part_size)))
+    divided = stage(rows.join(crowded, part, "left").withColumn("salt", F.col("salt") + _SALTS * share).drop("count"))
+    return divided, stage(divided.groupBy(part).count())
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))

@@ -46,8 +46,10 @@ def write_token_files(
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.view("<i4"))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
 
-    # Sorting comes first, because finding the range boundaries computes its input a second time.
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).orderBy("doc_id", F.hash("text"))
+    # Sorting comes first, because finding the range boundaries computes its input a second time. The last key lets a
+    # boundary fall among the copies of one row, and unlike a row's position it stays the same when a task is rerun.
+    order = "doc_id", F.hash("text"), F.spark_partition_id()
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).orderBy(*order)
     layout = {
         "compression": "zstd",
         "orc.write.format": "0.12",

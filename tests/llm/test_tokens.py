@@ -81,6 +81,17 @@ def test_token_files_hold_odd_documents_in_order(spark, tmp_path):
         token_files.write_token_files(documents(spark, []), folder, tokenizer_file(queries.TOKENIZER), end_id=2)
 
 
+def test_the_copies_of_one_row_are_shared_among_token_files(spark, tmp_path):
+    folder = str(tmp_path / "ids")
+    docs = spark.range(0, 600, 1, 6).selectExpr("if(id % 10 = 0, id, 305) AS doc_id", "'one and the same' AS text")
+    with support.settings(spark, MANY_FILES):
+        token_files.write_token_files(docs, folder, tokenizer_file(queries.TOKENIZER), end_id=2)
+    assert max(orc.ORCFile(file).nrows for file in Path(folder).glob("*.orc")) < 200
+    doc_ids, length = sorted(row["doc_id"] for row in dicts(docs)), len(token_ids("one and the same")) + 1
+    starts = rows(token_files.token_manifest(spark, folder), "doc_id start")
+    assert starts == bag((doc_id, length * place) for place, doc_id in enumerate(doc_ids))
+
+
 def test_stripes_are_read_in_parallel_and_skipped_by_their_indexes(spark, tmp_path):
     folder, records = str(tmp_path / "ids"), [(2 * number, prose(number, 30)) for number in range(8_000)]
     with support.settings(spark, {"spark.sql.shuffle.partitions": "1"}):
@@ -174,6 +185,18 @@ def test_odd_documents_can_be_rebuilt_from_their_sequences(spark):
     assert sorted(map(len, sequences.values())) == fills_packed_one_by_one([len(piece[3]) for piece in expected], 64)
 
 
+def test_pieces_that_share_an_id_are_ranked_in_small_parts(spark):
+    records = [(7, 0, 5)] * 600 + [(None, 0, 11)] * 600 + [(number, 0, 1 + number % 16) for number in range(600)]
+    pieces = typed(spark, "doc_id long, piece int, length long", records)
+    _, parts = packing.ranking_parts(pieces, part_size=50)
+    assert max(part["count"] for part in dicts(parts)) < 100
+
+    packed = dicts(packing.pack(pieces, capacity=16, part_size=50))
+    assert bag((row["doc_id"], row["piece"], row["length"]) for row in packed) == bag(records)
+    fills = gapless_fills([(row["sequence_id"], row["offset"], row["length"]) for row in packed])
+    assert fills == fills_packed_one_by_one([length for _, _, length in records], 16)
+
+
 def test_the_packing_query_wastes_little(spark, tiny_archive):
     ids = {row["doc_id"]: [*token_ids(row["text"]), 0] for row in stored(tiny_archive, "documents")}
     pieces = dicts(queries.best_fit_packing(spark, tiny_archive))
