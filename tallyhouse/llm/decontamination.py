@@ -3,6 +3,8 @@
 Spark builds a BM25 inverted index of the items. Every passage of every document is a query against it, answered by
 block-max WAND. Each item that it retrieves is then verified by how much of its question and of its answer the passage
 repeats in runs of consecutive words. Passages overlap by the length of the longest item, so no item is ever divided.
+
+Retrieval loses nothing: each item is retrieved from the least score that a passage which passes verification can have.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import batch_portions, flat_bytes, ranges
+from tallyhouse.llm.batches import batch_portions, bounds_of, flat_bytes, portions, ranges
 from tallyhouse.llm.corpus import KEY_FIELD, document_key, text_or_empty, with_findings
 from tallyhouse.llm.sharing import share
 from tallyhouse.llm.wand import BlockMaxIndex
@@ -26,6 +28,9 @@ from tallyhouse.operators.relational import broadcast_if_small, lookup, union_al
 from tallyhouse.scratch import counted, stage
 
 _PORTION_BYTES = 2 << 20
+_RUNS_AT_ONCE = 500_000
+# Scores are summed in another order than their lower bounds, so they are given this much room for rounding.
+_SLACK = 1e-6
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _LEAK_FIELDS = "item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -34,8 +39,6 @@ _LEAK_FIELDS = "item_id long, score double, question_overlap double, answer_over
 class Matching:
     """When a passage counts as containing an item."""
 
-    min_score: float = 0.4
-    """Items are retrieved from this BM25 score on, as a share of the score that the item itself would get."""
     run_words: int = 4
     """A word of a question or answer counts as repeated within a run of this length, or of all its words if fewer."""
     min_question_overlap: float = 0.5
@@ -151,10 +154,24 @@ class _Searcher:
         self._item_ids, self._asked = entries["item_id"].combine_chunks(), entries["asked"].to_numpy()
         words, postings = entries["words"].combine_chunks(), entries["postings"].combine_chunks()
         self._words, self._word_bounds = words.values.to_numpy().view(np.uint64), words.offsets.to_numpy()
-        hashes, weights = (column.to_numpy() for column in postings.flatten().flatten())
-        vocabulary, terms = np.unique(hashes.view(np.uint64), return_inverse=True)
+        hashes, self._weights = (column.to_numpy() for column in postings.flatten().flatten())
+        self._terms, self._term_bounds = hashes.view(np.uint64), postings.offsets.to_numpy()
+        vocabulary, terms = np.unique(self._terms, return_inverse=True)
         self._vocabulary = pd.Index(vocabulary)
-        self._index = BlockMaxIndex(terms, postings.value_parent_indices().to_numpy(), weights)
+
+        # Weights are indexed in units of their item's least score, which makes the threshold 1 for every item.
+        items, owners = range(entries.num_rows), postings.value_parent_indices().to_numpy()
+        least = np.fromiter(map(self._least_score, items), float)
+        self._index = BlockMaxIndex(terms, owners, self._weights / least[owners])
+
+        # The question of item i is part 2i, and its answer part 2i + 1.
+        parts = [part for item in items for part in np.split(self._item_words(item), [self._asked[item]])]
+        self._part_words = np.fromiter(map(len, parts), np.int64)
+        self._run_words = np.clip(self._part_words, 1, matching.run_words)
+        runs = list(map(ngram_hashes, parts, self._run_words))
+        self._run_bounds = bounds_of(np.fromiter(map(len, runs), np.int64))
+        known, self._runs = np.unique(np.concatenate([self._words[:0], *runs]), return_inverse=True)
+        self._known_runs = pd.Index(known)
 
     def leaks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each passage and item that is retrieved and verified."""
@@ -162,20 +179,29 @@ class _Searcher:
         for batch in batch_portions(batches, _PORTION_BYTES):
             words, bounds = _normalised_words(batch["text"])
             row, starts, ends = self._passages(bounds)
-            passages, items, scores = self._index.search(*self._queries(words, starts, ends), matching.min_score)
-            texts = (words[start:end] for start, end in zip(starts[passages], ends[passages]))
-            repeated = np.array(list(map(self._repeated_words, texts, items))).reshape(-1, 2)
-            lengths = np.stack([self._asked[items], np.diff(self._word_bounds)[items] - self._asked[items]], axis=1)
+            in_run, held = self._shared_runs(words, starts, ends)
+            # Words outside shared runs count for nothing in verification, so they are left out of the queries.
+            terms = np.full(len(words), -1)
+            terms[in_run] = self._vocabulary.get_indexer(words[in_run])
+            asked = _per_passage(terms, starts, ends)
+            query_bounds = np.searchsorted(asked, np.arange(len(starts) + 1) << 32)
+            passages, items, _ = self._index.search(asked & 0xFFFFFFFF, query_bounds, 1 - _SLACK)
+
+            repeated, lengths = self._repeated_words(held, passages, items), self._part_words.reshape(-1, 2)[items]
             question, answer = (repeated / np.maximum(lengths, 1)).T
             overlapping = (question >= matching.min_question_overlap) | (answer >= matching.min_answer_overlap)
-            candidates = {
+            telling = repeated.sum(axis=1) >= matching.min_words
+            leaked = overlapping & telling
+            passages, items = passages[leaked], items[leaked]
+            texts = (words[start:end] for start, end in zip(starts[passages], ends[passages]))
+            leaks = {
                 "key": batch["key"].take(row[passages]),
                 "item_id": self._item_ids.take(items),
-                "score": scores.round(9),
-                "question_overlap": question,
-                "answer_overlap": answer,
+                "score": np.fromiter(map(self._score, texts, items), float).round(9),
+                "question_overlap": question[leaked],
+                "answer_overlap": answer[leaked],
             }
-            yield pa.record_batch(candidates).filter(overlapping & (repeated.sum(axis=1) >= matching.min_words))
+            yield pa.record_batch(leaks)
 
     def _passages(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word and end of the passages that together cover all words."""
@@ -186,21 +212,64 @@ class _Searcher:
         starts = bounds[row] + stride * ranges(0, counts)
         return row, starts, np.minimum(starts + length, bounds[row + 1])
 
-    def _queries(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct terms of each passage that the index knows, and their bounds."""
-        terms = self._vocabulary.get_indexer(words)
-        known = np.flatnonzero(terms >= 0)
-        firsts = np.searchsorted(known, starts)
-        counts = np.searchsorted(known, ends) - firsts
-        pairs = np.sort(np.repeat(np.arange(len(starts)), counts) << 32 | terms[known[ranges(firsts, counts)]])
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(starts) + 1) << 32)
-
-    def _repeated_words(self, passage: np.ndarray, item: int) -> list[int]:
-        """How many words of an item's question, and of its answer, lie in runs that the passage repeats."""
-        counts = []
-        for part in np.split(self._words[self._word_bounds[item] : self._word_bounds[item + 1]], [self._asked[item]]):
-            n = max(1, min(self._matching.run_words, len(part)))
-            runs = np.flatnonzero(np.isin(ngram_hashes(part, n), ngram_hashes(passage, n)))
-            counts.append(int(np.minimum(np.diff(runs, prepend=-n), n).sum()))
-        return counts
+    def _shared_runs(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pd.Index]:
+        """Which words lie in a run of some item, and which of those runs each passage holds."""
+        in_run, held = np.zeros(len(words), bool), np.zeros(0, np.int64)
+        for n in np.unique(self._run_words):
+            runs = self._known_runs.get_indexer(ngram_hashes(words, n))
+            in_run[np.flatnonzero(runs >= 0)[:, None] + np.arange(n)] = True
+            held = np.union1d(held, _per_passage(runs, starts, np.maximum(starts, ends - n + 1)))
+        return in_run, pd.Index(held)
+
+    def _item_words(self, item: int) -> np.ndarray:
+        return self._words[self._word_bounds[item] : self._word_bounds[item + 1]]
+
+    def _postings(self, item: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(self._term_bounds[item], self._term_bounds[item + 1])
+        return self._terms[own], self._weights[own]
+
+    def _least_score(self, item: int) -> float:
+        """A positive lower bound on the score of any passage in which the item has leaked.
+
+        A term's weight is divided among its occurrences. A leak repeats a certain number of words, and these weigh at
+        least as much as the lightest ones do.
+        """
+        matching, (terms, weights) = self._matching, self._postings(item)
+        _, term, occurrences = np.unique(self._item_words(item), return_inverse=True, return_counts=True)
+        shares = (weights[np.argsort(terms)] / occurrences)[term]
+
+        def lightest(part: np.ndarray, count: float) -> float:
+            return np.sort(part)[: max(1, int(count))].sum()
+
+        needs = zip(np.split(shares, [self._asked[item]]), (matching.min_question_overlap, matching.min_answer_overlap))
+        either = min(lightest(part, overlap * len(part)) for part, overlap in needs if len(part))
+        is_needed = min(matching.min_question_overlap, matching.min_answer_overlap) > 0
+        return max(either if is_needed else 0, lightest(shares, matching.min_words))
+
+    def _score(self, passage: np.ndarray, item: int) -> float:
+        """The BM25 score of a passage, as a share of the score that the item itself would get."""
+        terms, weights = self._postings(item)
+        return weights[np.isin(terms, passage)].sum()
+
+    def _repeated_words(self, held: pd.Index, passages: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """How many words of each item's question, and of its answer, lie in runs that its passage repeats."""
+        parts, passages = (2 * items[:, None] + (0, 1)).ravel(), np.repeat(passages, 2)
+        counts, repeated = np.diff(self._run_bounds)[parts], np.zeros(len(parts), np.int64)
+        for start, end in portions(counts, _RUNS_AT_ONCE):
+            owners = np.repeat(np.arange(start, end), counts[start:end])
+            places = ranges(self._run_bounds[parts[start:end]], counts[start:end])
+            found = held.get_indexer(passages[owners] << 32 | self._runs[places]) >= 0
+            owners, places = owners[found], places[found]
+            # A run adds the words that the run before it in the same part has not covered.
+            n, follows = self._run_words[parts[owners]], np.diff(owners, prepend=-1) == 0
+            np.add.at(repeated, owners, np.where(follows, np.minimum(np.diff(places, prepend=0), n), n))
+        return repeated.reshape(-1, 2)
+
+
+def _per_passage(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The distinct non-negative ``numbers`` in each passage, sorted, as ``passage << 32 | number``."""
+    known = np.flatnonzero(numbers >= 0)
+    firsts = np.searchsorted(known, starts)
+    counts = np.searchsorted(known, ends) - firsts
+    pairs = np.sort(np.repeat(np.arange(len(starts)), counts) << 32 | numbers[known[ranges(firsts, counts)]])
+    return pairs[np.diff(pairs, prepend=-1) != 0]

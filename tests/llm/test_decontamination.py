@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -65,6 +66,44 @@ def test_planted_leaks_are_found_wherever_they_lie(spark, matching):
     assert (evidence[4], evidence[5]) == ((1, 0), (29 / 30, 19 / 20))
 
 
+def test_the_lighter_part_of_an_item_leaks_on_its_own(spark):
+    common = "the of and to in a is that"
+    items = [(1, prose(1, 80), prose(2, 9)), (2, prose(3, 9), prose(4, 80)), (3, f"{common} {prose(5, 8)}", "")]
+    items += [(number, f"{' '.join(sorted(common.split()))} {prose(number, 30)}", "") for number in range(10, 40)]
+    quotes = {1: items[0][2], 2: items[1][1], 3: common}
+    docs = documents(spark, [(at, f"{prose(50, 60)} {quote} {prose(51, 60)}") for at, quote in quotes.items()])
+    report = decontamination.contamination_report(docs, typed(spark, ITEM_SCHEMA, items))
+    expected = [(1, 1, 0, 1), (2, 2, 1, 0), (3, 3, 0.5, 0)]
+    assert rows(report, "doc_id item_id question_overlap answer_overlap") == bag(expected)
+
+
+def repeated_words(part: list[str], text: str) -> int:
+    n = min(4, len(part))
+    starts = [at for at in range(len(part) - n + 1) if f" {' '.join(part[at : at + n])} " in f" {text} "]
+    return len({at + step for at in starts for step in range(n)})
+
+
+def test_retrieval_finds_what_verifying_every_item_finds(spark):
+    chance, sizes = random.Random(0), [1, 3, 8, 12, 20, 70]
+    lengths = [(asked, answered) for asked in sizes for answered in sizes if asked + answered >= 8]
+    parts = [(prose(at, pair[0]).split(), prose(100 + at, pair[1]).split()) for at, pair in enumerate(lengths)]
+
+    def piece(part: list[str]) -> str:
+        size = math.ceil(len(part) * chance.choice([0, 0, 0.3, 0.5, 0.8, 1]))
+        return " ".join(part[chance.randint(0, len(part) - size) :][:size])
+
+    def has_leaked(question: list[str], answer: list[str], text: str) -> bool:
+        asked, answered = repeated_words(question, text), repeated_words(answer, text)
+        return (asked / len(question) >= 0.5 or answered / len(answer) >= 0.8) and asked + answered >= 8
+
+    records = [(at, f" {prose(1_000 + at, 40)} ".join(map(piece, chance.choice(parts)))) for at in range(400)]
+    expected = [(at, item) for at, text in records for item, pair in enumerate(parts) if has_leaked(*pair, text)]
+    items = typed(spark, ITEM_SCHEMA, [(item, *map(" ".join, pair)) for item, pair in enumerate(parts)])
+    found = decontamination.find_leaks(documents(spark, records), items).select("key.doc_id", "item_id")
+    assert found.count() == len(expected) > 100
+    assert rows(found, "doc_id item_id") == bag(expected)
+
+
 def test_a_score_is_the_share_of_the_items_own_bm25_score(spark):
     items = typed(spark, ITEM_SCHEMA, [(1, "a b c d e f g h", "x x"), (2, "a", "z")])
     (leak,) = dicts(decontamination.find_leaks(documents(spark, [(1, "a b c d e f g h")]), items))
