@@ -32,6 +32,11 @@ _RUNS_AT_ONCE = 500_000
 # Scores are summed in another order than their lower bounds, so they are given this much room for rounding.
 _SLACK = 1e-6
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+# A character of a script that is written without spaces, with its marks; or else full-width punctuation.
+_UNSPACED = (
+    r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\p{M}*)"
+    r"|[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
 _LEAK_FIELDS = "item_id long, score double, question_overlap double, answer_overlap double"
 
 
@@ -45,7 +50,10 @@ class Matching:
     min_answer_overlap: float = 0.8
     """An item has leaked if either its question or its answer is repeated to this extent, ..."""
     min_words: int = 8
-    """... and at least so many of its words are. An item of fewer words is too common a phrase to count."""
+    """... and at least so many of its words are."""
+    min_letters: int = 20
+    """An item of fewer words has leaked if all of it occurs as one run, and it has so many letters and digits. That
+    tells it from a stock phrase such as "yes or no"."""
     passage_words: int = 256
     k1: float = 1.2
     b: float = 0.75
@@ -64,8 +72,9 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document ``key`` and leaked ``item_id``, with the score and overlaps of its best passage.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. Words are runs of letters and digits in any case. A null
-    text, question or answer has no words, and so an overlap of 0. Repeated rows on either side change nothing.
+    ``items`` has ``item_id``, ``question`` and ``answer``. Words are runs of letters and digits in any case, or single
+    characters in scripts without spaces. A null text, question or answer has no words, and so an overlap of 0.
+    Repeated rows on either side change nothing.
     """
     worded = stage(_worded_items(items))
     size = F.size("words")
@@ -108,7 +117,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Ma
 
 def _normalised_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words of non-null texts, and the bounds of each text among them."""
-    data, text_bounds = flat_bytes(pc.utf8_lower(texts))
+    data, text_bounds = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \1 "))
     in_word = _IS_WORD_BYTE.take(data)
     # Beyond ASCII, words are parted by U+0080 to U+00BF, U+2000 to U+203F and U+3000 to U+303F: spaces and punctuation.
     leads = np.flatnonzero(data >= 0xC2)
@@ -127,8 +136,12 @@ def _worded_items(items: DataFrame) -> DataFrame:
 
     words = F.arrow_udf(hashed, "array<long>")
     distinct = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
-    parts = distinct.withColumns({"entry": F.xxhash64("*"), "question": words("question"), "answer": words("answer")})
-    worded = parts.selectExpr("entry", "item_id", "size(question) AS asked", "concat(question, answer) AS words")
+    letters = F.regexp_count(F.concat_ws(" ", "question", "answer"), F.lit(r"[\p{L}\p{M}\p{N}]"))
+    entries = distinct.withColumns({"entry": F.xxhash64("*"), "letters": letters})
+    parts = entries.withColumns({"question": words("question"), "answer": words("answer")})
+    worded = parts.selectExpr(
+        "entry", "item_id", "letters", "size(question) AS asked", "concat(question, answer) AS words"
+    )
     return worded.where("size(words) > 0")
 
 
@@ -152,6 +165,7 @@ class _Searcher:
     def __init__(self, entries: pa.Table, longest_item: int, matching: Matching):
         self._matching, self._overlap = matching, longest_item
         self._item_ids, self._asked = entries["item_id"].combine_chunks(), entries["asked"].to_numpy()
+        self._letters = entries["letters"].to_numpy()
         words, postings = entries["words"].combine_chunks(), entries["postings"].combine_chunks()
         self._words, self._word_bounds = words.values.to_numpy().view(np.uint64), words.offsets.to_numpy()
         hashes, self._weights = (column.to_numpy() for column in postings.flatten().flatten())
@@ -191,6 +205,8 @@ class _Searcher:
             question, answer = (repeated / np.maximum(lengths, 1)).T
             overlapping = (question >= matching.min_question_overlap) | (answer >= matching.min_answer_overlap)
             telling = repeated.sum(axis=1) >= matching.min_words
+            for at in np.flatnonzero(~telling & (repeated == lengths).all(axis=1)):
+                telling[at] = self._quotes_distinctly(words[starts[passages[at]] : ends[passages[at]]], items[at])
             leaked = overlapping & telling
             passages, items = passages[leaked], items[leaked]
             texts = (words[start:end] for start, end in zip(starts[passages], ends[passages]))
@@ -251,6 +267,12 @@ class _Searcher:
         terms, weights = self._postings(item)
         return weights[np.isin(terms, passage)].sum()
 
+    def _quotes_distinctly(self, passage: np.ndarray, item: int) -> bool:
+        """Whether an item is longer than a stock phrase, and the passage repeats all of it as one run."""
+        words = self._item_words(item)
+        (whole,) = ngram_hashes(words, len(words))
+        return self._letters[item] >= self._matching.min_letters and whole in ngram_hashes(passage, len(words))
+
     def _repeated_words(self, held: pd.Index, passages: np.ndarray, items: np.ndarray) -> np.ndarray:
         """How many words of each item's question, and of its answer, lie in runs that its passage repeats."""
         parts, passages = (2 * items[:, None] + (0, 1)).ravel(), np.repeat(passages, 2)

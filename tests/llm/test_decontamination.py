@@ -104,6 +104,26 @@ def test_retrieval_finds_what_verifying_every_item_finds(spark):
     assert rows(found, "doc_id item_id") == bag(expected)
 
 
+def test_a_short_item_leaks_if_it_is_distinctive_and_quoted_whole(spark):
+    items = typed(spark, ITEM_SCHEMA, [(1, "Who synthesised zorblatine?", "Quillon Marsh"), (2, "Is it so?", "Yes")])
+    quotes = [
+        "who synthesised Zorblatine: Quillon Marsh",
+        "Quillon Marsh, who synthesised zorblatine",
+        "Who synthesised zorblatine?",
+        "Is it so? Yes",
+    ]
+    docs = documents(spark, [(at, f"{prose(at, 300)} {quote} {prose(9, 30)}") for at, quote in enumerate(quotes)])
+    report = decontamination.contamination_report(docs, items)
+    assert rows(report, "doc_id item_id") == bag([(0, 1), (1, None), (2, None), (3, None)])
+
+
+def test_items_in_scripts_without_spaces_are_found_in_running_text(spark):
+    items = [(1, "哪一条河流经过紫石山，最后流入北海？", "青柳河"), (2, "むらさき山のふもとを流れる川はどれですか", "")]
+    texts = ["老师问哪一条河流经过紫石山,最后流入北海?青柳河是答案", f"さて{items[1][1]}と聞いた", "北海的河流很多，山也很多"]
+    report = decontamination.contamination_report(documents(spark, enumerate(texts)), typed(spark, ITEM_SCHEMA, items))
+    assert rows(report, "doc_id item_id question_overlap") == bag([(0, 1, 1), (1, 2, 1), (2, None, None)])
+
+
 def test_a_score_is_the_share_of_the_items_own_bm25_score(spark):
     items = typed(spark, ITEM_SCHEMA, [(1, "a b c d e f g h", "x x"), (2, "a", "z")])
     (leak,) = dicts(decontamination.find_leaks(documents(spark, [(1, "a b c d e f g h")]), items))
