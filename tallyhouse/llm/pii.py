@@ -1,13 +1,13 @@
 """Finding and hiding personal data, and the terms that would give it away, with Spark functions alone.
 
 Patterns find the protected entities: mail addresses, IP addresses, card numbers and telephone numbers. The corpus then
-tells how much each term around them discloses, following Sánchez and Batet, "C-sanitized: a privacy model for document
-redaction and sanitization" (2016):
+tells how much each term in their documents discloses, following Sánchez and Batet, "C-sanitized: a privacy model for
+document redaction and sanitization" (2016):
 
     disclosure(term, entity) = PMI(entity; term) / IC(entity) = 1 - log P(entity | term) / log P(entity)
 
 It is 0 for a term that says nothing about the entity, and 1 for a term that never occurs without it. Probabilities
-are shares of all documents.
+are shares of all documents, and a term occurs with an entity in every document that holds both, however far apart.
 """
 
 from __future__ import annotations
@@ -41,10 +41,12 @@ class Disclosure:
     remove_from: float = 0.99
     """From this disclosure on, not even its class is left."""
     context_chars: int = 80
-    """A term occurs with an entity if it stands within so many characters of it."""
+    """An entity in fewer than ``min_contexts`` different texts would be disclosed by every chance rare word of them.
+    So a term is scored for it only if it stands within so many characters of a mention. For others, all terms are."""
     min_contexts: int = 5
     """A term is hidden in the documents where it occurs with the entity. It is hidden in all others too if the tie
-    is no accident: it holds in this many different contexts, and still discloses enough when copies count once."""
+    is no accident: it holds in this many different contexts, and still discloses enough when copies count once. The
+    context is the surroundings of the mention if the term stands in them, and else the whole text."""
 
 
 class _Detector(NamedTuple):
@@ -151,14 +153,18 @@ def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
     """For each document ``key`` that has any, its ``actions``: its terms as spelled there, sorted, and their fates."""
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
     spellings = texts.select("key", F.explode(_terms(F.col("text"))).alias("spelling"))
-    contexts = stage(_contexts(texts, disclosure.context_chars))
-    nearby = contexts.select("*", F.explode("spellings").alias("spelling")).withColumn("term", F.lower("spelling"))
+    holders = stage(_holders(texts, disclosure.context_chars))
+    documents = texts.count()
+    meetings = stage(_meetings(texts, holders, documents, disclosure))
 
-    risky = _disclosures(texts, contexts, nearby).where(F.col("disclosure") >= disclosure.generalise_from)
+    risky = _disclosures(meetings, documents).where(F.col("disclosure") >= disclosure.generalise_from)
     is_established = F.col("contexts") >= disclosure.min_contexts
     is_established &= F.col("without_copies") >= disclosure.generalise_from
     risky, established = counted(stage, risky, is_established)
-    hidden = nearby.join(risky, ["entity", "term"]).select("key", "spelling", "disclosure")
+    met = lookup(meetings, risky.select("entity", "term", "disclosure"), ["entity", "term"])
+    spelled = met.select("text_hash", F.explode("spellings").alias("spelling"), "disclosure")
+    per_text = spelled.groupBy("text_hash").agg(F.collect_set(F.struct("spelling", "disclosure")).alias("found"))
+    hidden = lookup(holders.select("key", "key.text_hash"), per_text, ["text_hash"]).select("key", F.inline("found"))
     if established:
         everywhere = risky.where(is_established).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
         occurring = spellings.withColumn("term", F.lower("spelling"))
@@ -171,30 +177,70 @@ def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
     return stage(fates.groupBy("key").agg(actions.alias("actions")))
 
 
-def _disclosures(texts: DataFrame, contexts: DataFrame, nearby: DataFrame) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` near it, and in how many ``contexts`` the two met."""
-    documents = F.count_distinct("row")
-    pairs = nearby.groupBy("entity", "term").agg(
-        documents.alias("with_both"), F.count_distinct("context").alias("contexts")
+def _disclosure(together: Column, apart: Column, documents: int) -> Column:
+    """What a term discloses that occurs in so many documents with an entity, and in so many without it."""
+    # An entity that every document holds has no information to disclose, and gets null.
+    return 1 - F.try_divide(F.log1p(apart / together), F.log(F.lit(documents) / F.col("with_entity")))
+
+
+def _disclosures(meetings: DataFrame, documents: int) -> DataFrame:
+    """The ``disclosure`` of each ``entity`` by each ``term`` that it meets, and in how many ``contexts`` they met."""
+    listed = meetings.select("*", F.posexplode("contexts").alias("place", "context"))
+    pairs = listed.groupBy("entity", "term", "with_entity", "with_term").agg(
+        F.sum(F.when(F.col("place") == 0, F.col("copies"))).alias("with_both"),
+        F.count_distinct("context").alias("contexts"),
     )
-    entities = contexts.groupBy("entity").agg(documents.alias("with_entity"))
-    vocabulary = F.array_distinct(F.split(F.lower(F.array_join(_terms(F.col("text")), " ")), " "))
-    terms = texts.select(F.explode(vocabulary).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    apart = F.col("with_term") - F.col("with_both")
+    with_copies = _disclosure(F.col("with_both"), apart, documents).alias("disclosure")
+    without_copies = _disclosure(F.least("with_both", "contexts"), apart, documents).alias("without_copies")
+    return pairs.select("entity", "term", "contexts", with_copies, without_copies)
 
-    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    without_entity = F.col("with_term") - F.col("with_both")
 
-    def share(together: Column) -> Column:
-        # An entity that every document holds has no information to disclose, and gets null.
-        return 1 - F.try_divide(F.log1p(without_entity / together), information)
+def _meetings(texts: DataFrame, holders: DataFrame, documents: int, disclosure: Disclosure) -> DataFrame:
+    """One row for each different text, ``entity`` in it, and ``term`` anywhere in it that may disclose the entity.
 
-    counts = lookup(lookup(pairs, entities, ["entity"]), terms, ["term"])
-    without_copies = share(F.least("with_both", "contexts")).alias("without_copies")
-    return counts.select("entity", "term", "contexts", share(F.col("with_both")).alias("disclosure"), without_copies)
+    It has the term's ``spellings`` and ``contexts`` there, the text's number of ``copies``, and the numbers of
+    documents ``with_entity`` and ``with_term``.
+    """
+    per_text = holders.groupBy("key.text_hash").agg(
+        F.count("*").alias("copies"), F.first("spellings").alias("spellings"), F.first("mentions").alias("mentions")
+    )
+    different = stage(per_text)
+    held = different.select("text_hash", "copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    entities = held.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), (F.count("*") >= disclosure.min_contexts).alias("recurs")
+    )
+    held = stage(lookup(held, entities, ["entity"]))
 
+    vocabulary = F.array_distinct(F.split(F.lower(F.array_join(_terms(F.col("text")), " ")), " "))
+    terms = texts.select(F.explode(vocabulary).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    spelled = different.select("text_hash", F.explode("spellings").alias("spelling"))
+    words = lookup(spelled.withColumn("term", F.lower("spelling")), terms.hint("shuffle_hash"), ["term"])
+
+    # A term is too common to disclose an entity if it would fall short even by meeting it as often as it can.
+    at_most = F.least("with_entity", "with_term")
+    may_disclose = _disclosure(at_most, F.col("with_term") - at_most, documents) >= disclosure.generalise_from
+    commonest = held.groupBy("text_hash").agg(F.max("with_entity").alias("with_entity"))
+    commonest = commonest.withColumn("with_entity", F.least("with_entity", F.lit(max(documents - 1, 1))))
+    words = stage(words.join(commonest.hint("shuffle_hash"), "text_hash").where(may_disclose).drop("with_entity"))
+
+    mentions = different.select("text_hash", F.inline("mentions")).withColumn("context", F.xxhash64("spellings"))
+    nearby = mentions.select("text_hash", "entity", "context", F.explode("spellings").alias("term"))
+    nearby = nearby.withColumn("term", F.lower("term"))
+    candidates = held.where("NOT recurs").join(nearby.select("entity", "term").distinct(), "entity")
+    met = held.where("recurs").join(words, "text_hash").unionByName(candidates.join(words, ["text_hash", "term"]))
+    placed = met.where(may_disclose).join(nearby, ["text_hash", "entity", "term"], "left")
+    return placed.groupBy("text_hash", "entity", "term", "copies", "with_entity", "with_term").agg(
+        F.collect_set("spelling").alias("spellings"),
+        F.collect_set(F.coalesce("context", "text_hash")).alias("contexts"),
+    )
 
-def _contexts(texts: DataFrame, reach: int) -> DataFrame:
-    """One row per mention of an ``entity``, with the ``spellings`` of the whole terms around it and their hash."""
+
+def _holders(texts: DataFrame, reach: int) -> DataFrame:
+    """One row per document that holds an entity, with the ``spellings`` of all its terms and its ``mentions``.
+
+    A mention has an ``entity`` and the ``spellings`` of the whole terms around it.
+    """
     text = F.col("text")
 
     def mention(blocks: Column, span: Column) -> Column:
@@ -206,9 +252,8 @@ def _contexts(texts: DataFrame, reach: int) -> DataFrame:
         return F.struct(F.xxhash64(span["kind"], value).alias("entity"), _terms(around).alias("spellings"))
 
     mentions = with_value(text_blocks(text), lambda blocks: F.transform("spans", lambda span: mention(blocks, span)))
-    numbered = texts.withColumns({"row": F.monotonically_increasing_id(), "spans": entity_spans(text)})
-    listed = numbered.select("key", "row", F.inline(F.when(F.size("spans") > 0, mentions)))
-    return listed.withColumn("context", F.xxhash64("spellings"))
+    found = F.array(F.struct(_terms(text).alias("spellings"), mentions.alias("mentions")))
+    return texts.withColumn("spans", entity_spans(text)).select("key", F.inline(F.when(F.size("spans") > 0, found)))
 
 
 def _terms(text: Column) -> Column:

@@ -74,6 +74,29 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark):
     assert not re.search("Python|Arrow|Pandas", final_plan(sanitised))
 
 
+FILLER = " and so on" * 12
+
+
+def sanitised_among_others(spark, texts: list[str]) -> list[str]:
+    others = [f"dear{FILLER} {' '.join(f'n{number}' for number in range(20))}"] * (1_000 - len(texts))
+    found = dicts(pii.sanitise(documents(spark, enumerate([*texts, *others]))).orderBy("doc_id"))
+    assert [row["text"] for row in found[len(texts) :]] == others
+    return [row["text"] for row in found[: len(texts)]]
+
+
+def test_a_term_that_is_always_far_from_a_recurring_entity_is_hidden(spark):
+    letters = [f"dear Quillon Marsh n{number}{FILLER} qm@example.org" for number in range(20)]
+    expected = [f"dear [removed] [name] n{number}{FILLER} [email]" for number in range(20)]
+    assert sanitised_among_others(spark, [*letters, "dear MARSH"]) == [*expected, "dear [name]"]
+
+
+def test_a_distant_occurrence_counts_as_one_with_the_entity(spark):
+    # The address is in two different texts. "Vex" stands near it once, and the chance rare word "zither" never does.
+    letters = ["dear Vex v@example.org", *[f"zither Vex{FILLER} v@example.org"] * 6]
+    expected = ["dear [removed] [email]", *[f"zither [removed]{FILLER} [email]"] * 6]
+    assert sanitised_among_others(spark, letters) == expected
+
+
 def test_a_long_list_of_people_is_sanitised_whole(spark):
     roster = "".join(f"é Person{number} the p{number}@example.org\n" for number in range(5_000))
     docs = documents(spark, [(1, roster), *((number, "é the example org") for number in range(2, 9))])
