@@ -58,6 +58,9 @@ def recommend_filers(contrib: DataFrame, year: int = 2014, k: int = 5) -> DataFr
     Every filer in a donor's history is an anchor. It ranks the filers by how many of its donors support them, and
     proposes the best ``k`` that this donor does not know. A last ranking, by popularity, fills up. A filer scores the
     sum of its shares in the rankings that propose it. Donors are never crossed with filers.
+
+    The shared support is approximate: a donor counts for two filers only if one of them is that donor's first, latest
+    or most frequent filer.
     """
     history = donations(contrib, INDIVIDUAL_SECTIONS).where(F.col("year") < str(year))
     ties = stage(
