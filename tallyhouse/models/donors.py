@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.learning import learn_chance
 from tallyhouse.operators.ordered import group_sum, row_number, scan_groups
-from tallyhouse.operators.relational import leader, lookup, top_k, union_all
+from tallyhouse.operators.relational import lookup, top_k, union_all
+from tallyhouse.operators.similarity import overlapping_sets
 from tallyhouse.schemas import INDIVIDUAL_SECTIONS
 from tallyhouse.scratch import checkpoint, counted, stage
 from tallyhouse.views import DONOR, donations
@@ -58,19 +59,10 @@ def recommend_filers(contrib: DataFrame, year: int = 2014, k: int = 5) -> DataFr
     Every filer in a donor's history is an anchor. It ranks the filers by how many of its donors support them, and
     proposes the best ``k`` that this donor does not know. A last ranking, by popularity, fills up. A filer scores the
     sum of its shares in the rankings that propose it. Donors are never crossed with filers.
-
-    The shared support is approximate: a donor counts for two filers only if one of them is that donor's first, latest
-    or most frequent filer.
     """
     history = donations(contrib, INDIVIDUAL_SECTIONS).where(F.col("year") < str(year))
-    ties = stage(
-        history.groupBy(*DONOR, "filerid").agg(
-            F.count("*").alias("records"),
-            F.min("row_id").alias("first_row"),
-            F.max("row_id").alias("last_row"),
-            F.bool_or(F.col("year") == str(year - 1)).alias("recent"),
-        )
-    )
+    recent = F.bool_or(F.col("year") == str(year - 1)).alias("recent")
+    ties = stage(history.groupBy(*DONOR, "filerid").agg(F.count("*").alias("records"), recent))
     anchors = union_all([ties.select(*DONOR, F.col("filerid").alias("anchor")), ties.select(*DONOR).distinct()])
     proposals = _proposals(anchors, stage(_rankings(ties)), ties, k)
     scores = proposals.groupBy(*DONOR, "filerid").agg(F.sum("score").alias("score"), F.min("rank").alias("rank"))
@@ -80,16 +72,14 @@ def recommend_filers(contrib: DataFrame, year: int = 2014, k: int = 5) -> DataFr
 def _rankings(ties: DataFrame) -> DataFrame:
     """``anchor``, ``rank``, ``filerid`` and ``score``. Popularity is the null anchor, and has no score.
 
-    A donor vouches for each of its filers together with its first, its latest and its most frequent one. That takes in
-    every tie, without pairing all filers of a prolific donor.
+    A donor counts for every two of its filers. The work therefore grows with the square of a donor's filers, and that
+    of a prolific donor is divided among tasks.
     """
     filers = ties.groupBy("filerid").agg(F.count("*").alias("supporters"), F.bool_or("recent").alias("is_candidate"))
     candidates = filers.where("is_candidate").drop("is_candidate")
-    main = F.array(F.min_by("filerid", "first_row"), F.max_by("filerid", "last_row"), leader("filerid", "records"))
-    hubs = ties.groupBy(*DONOR).agg(F.array_distinct(main).alias("hubs")).select(*DONOR, F.explode("hubs").alias("hub"))
-    paired = lookup(ties, hubs, DONOR).where("filerid <> hub")
-    vouched = paired.selectExpr(*DONOR, "stack(2, hub, filerid, filerid, hub) AS (anchor, filerid)").distinct()
-    shared = vouched.groupBy("anchor", "filerid").agg(F.count("*").alias("supporters"))
+    members = ties.select(F.col("filerid").alias("set"), F.struct(*DONOR).alias("item")).where(F.isnotnull("set"))
+    pairs = overlapping_sets(members, min_shared=1)
+    shared = pairs.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (anchor, filerid)", "shared AS supporters")
 
     supporters = F.col("supporters")
     entries = union_all([lookup(shared, candidates.select("filerid"), ["filerid"], "left_semi"), candidates])
