@@ -159,10 +159,10 @@ def rows(result: DataFrame, columns: str = "*") -> Counter:
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over an archive."""
+    """The column names and rows of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.sql(statement)
         return list(result.columns), result.fetchall()
 
