@@ -11,15 +11,18 @@ from tallyhouse.llm import (
     chat,
     decontamination,
     embeddings,
+    filter_audit,
+    merkle,
     packing,
     pii,
     quality,
     repeats,
+    sharding,
     simhash,
     token_files,
     url_filters,
 )
-from tallyhouse.llm.corpus import read_corpus
+from tallyhouse.llm.corpus import read_corpus, text_or_empty
 from tallyhouse.llm.tokenizing import tokenizer_file
 from tallyhouse.llm.url_filters import ALLOW, BLOCK
 from tallyhouse.scratch import new_folder, stage
@@ -28,6 +31,18 @@ TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2_048
 MIN_QUALITY = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
+SHARDS = 8
+
+# What the manifest commits to, in this order.
+LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+AUDITED_FILTERS = {
+    "A": filter_audit.fewer_words_than(100),
+    "B": filter_audit.distinct_words_below(80),
+    "C": filter_audit.capitals_above(10),
+    "D": filter_audit.holds_any_of("#$%&*|"),
+    "E": filter_audit.REPEATED_TEXT,
+}
 
 # Verdict, host and path of the sites that the crawl has decided on.
 SITE_RULES = (
@@ -161,5 +176,34 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"), threshold=0.95)
 
 
+def manifest_verdicts(docs: DataFrame) -> DataFrame:
+    """Build the Merkle manifest of documents by language, and verify the record that each has in ``presented``."""
+    manifest = merkle.build_manifest(
+        docs,
+        key=F.col("doc_id"),
+        part=F.col("lang"),
+        leaf=merkle.leaf_digest(map(F.col, LEAF_FIELDS)),
+        presented=merkle.leaf_digest(map(F.col("presented").getField, LEAF_FIELDS)),
+    )
+    proof = F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256")
+    return manifest.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot, which follow from its id, and its shard once another is appended."""
+    key, text = F.col("doc_id").cast("long"), text_or_empty().cast("binary")
+    described = read_corpus(spark, data_dir, "documents").select(
+        "doc_id", (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    layout = sharding.shard_layout(described.withColumn("law", F.lit("key")), key, SHARDS, tie_break=described.columns)
+    return layout.withColumn("grown_shard", sharding.shard_of(key, SHARDS + 1))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters keeps and removes in each language, in every order in which they could be applied."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(docs, labels, AUDITED_FILTERS, part=F.col("lang"))
+
+
 def _literal_table(spark: SparkSession, rows: Sequence[Sequence[str]]) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows))))

@@ -5,29 +5,46 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.corpus import CORPUS_SCHEMAS
 from tallyhouse.llm.queries import TOKENIZER
 from tallyhouse.llm.tokenizing import tokenizer_file
 
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key key_ findings score spans fingerprint component bucket cell tile origin start end length piece ids row count "
-    "node kept winners token name section place tokens system target draw term"
+    "node kept winners token name section place tokens system target draw term part mask digest position tree block "
+    "leaf presented group_size order good _tie _range"
 ).split()
 
 
+def _arrow_table(schema: str, records: Iterable[tuple]) -> pa.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in records], arrow_schema)
+
+
 def typed(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
     """A table of a DDL schema."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in records], arrow_schema)
-    return spark.createDataFrame(table)
+    return spark.createDataFrame(_arrow_table(schema, records))
+
+
+def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write some tables of a corpus, each with clashing columns, and return their folder."""
+    for name, records in tables.items():
+        table = _arrow_table(CORPUS_SCHEMAS[name], records)
+        for clash in CLASHING:
+            table = table.append_column(clash, pa.array(["mine"] * table.num_rows, pa.string()))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
