@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import contextlib
 import os
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schemas import MONEY_FIELDS, TABLE_SCHEMAS
@@ -181,6 +183,37 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class StageWork(NamedTuple):
+    tasks: int
+    shuffled_bytes: int
+    shuffled_rows: int
+    written_bytes: int
+
+
+@contextlib.contextmanager
+def measured(spark: SparkSession) -> Iterator[list[StageWork]]:
+    """Gives a list, which after the block tells what each Spark stage in it did."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = inner.statusTracker().getJobIdsForTag(tag)
+    # Spark soon forgets the stages that it skipped.
+    for number in filter(tracker.getStageInfo, sorted({n for job in jobs for n in tracker.getJobInfo(job).stageIds})):
+        done = inner.statusStore().lastStageAttempt(number)
+        figures = done.numCompleteTasks(), done.shuffleWriteBytes(), done.shuffleWriteRecords(), done.outputBytes()
+        stages.append(StageWork(*figures))
+
+
+def tasks_of(result: DataFrame) -> int:
+    """The number of tasks that produce rows of a result."""
+    return result.select(F.spark_partition_id()).distinct().count()
+
+
 def groups_of(links: Iterable[tuple], nodes: Iterable = ()) -> dict:
     """Each node's smallest connected node, by union-find."""
     parent = {node: node for node in nodes}
