@@ -2,9 +2,12 @@
 
 Spark builds a BM25 inverted index of the items. Every passage of every document is a query against it, answered by
 block-max WAND. Each item that it retrieves is then verified by how much of its question and of its answer the passage
-repeats in runs of consecutive words. Passages overlap by the length of the longest item, so no item is ever divided.
+repeats in runs of consecutive words. An item is looked for in passages at least twice as long as itself, which overlap
+by half. So it is never divided, and its verdicts do not depend on any other item.
 
-Retrieval loses nothing: each item is retrieved from the least score that a passage which passes verification can have.
+The corpus is read once, however many shards the index has: :mod:`tallyhouse.llm.routing` sends a passage to the shards
+that it shares a run with. Retrieval loses nothing, because words outside shared runs count for nothing in verification,
+and each item is retrieved from the least score that a passage which passes verification can have.
 """
 
 from __future__ import annotations
@@ -16,19 +19,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import batch_portions, bounds_of, flat_bytes, portions, ranges
 from tallyhouse.llm.corpus import KEY_FIELD, document_key, text_or_empty, with_findings
+from tallyhouse.llm.routing import Router, Shard, filter_cells, filter_entries
 from tallyhouse.llm.sharing import share
 from tallyhouse.llm.wand import BlockMaxIndex
 from tallyhouse.llm.words import find_words, ngram_hashes, word_hashes
 from tallyhouse.operators.relational import broadcast_if_small, lookup, union_all
-from tallyhouse.scratch import counted, stage
+from tallyhouse.scratch import counted, stage, staging_path
 
 _PORTION_BYTES = 2 << 20
-_RUNS_AT_ONCE = 500_000
+_WORDS_AT_ONCE = _RUNS_AT_ONCE = 500_000
 # Scores are summed in another order than their lower bounds, so they are given this much room for rounding.
 _SLACK = 1e-6
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -55,14 +59,18 @@ class Matching:
     """An item of fewer words has leaked if all of it occurs as one run, and it has so many letters and digits. That
     tells it from a stock phrase such as "yes or no"."""
     passage_words: int = 256
+    """The length of passages. For a long item it is doubled until it is at least twice the item's."""
     k1: float = 1.2
     b: float = 0.75
     shard_words: int = 500_000
-    """The index is broadcast in shards of items with about so many words, each for one pass over the documents."""
+    """The index is broadcast in shards of items with about so many words, each to the passages sent to it."""
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """Part each ``text`` into a ``question`` and, if it has more than one sentence or line, the last as ``answer``."""
+    """Part each ``text`` into a ``question`` and, if it has more than one sentence or line, the last as ``answer``.
+
+    A null text gives an empty question and answer. Every row stays, and other columns are ignored.
+    """
     text = F.btrim(text_or_empty(), F.lit(" \t\r\n"))
     last_break = F.regexp_instr(F.reverse(text), F.lit(r"\s[.?!:]|\n"))
     parted = benchmark.select("item_id", text.alias("text"), last_break.alias("n"))
@@ -74,32 +82,35 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Words are runs of letters and digits in any case, or single
     characters in scripts without spaces. A null text, question or answer has no words, and so an overlap of 0.
-    Repeated rows on either side change nothing.
+    Texts of any length are searched whole. Repeated rows on either side change nothing.
     """
     worded = stage(_worded_items(items))
     size = F.size("words")
-    count, total, longest = worded.agg(F.count("*"), F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
-    indexed = stage(_with_postings(worded, count, total / max(count, 1), matching))
-    shards = max(1, -(-total // matching.shard_words))
-    texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
+    count, total = worded.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+    shard_number, shards = _sharded(worded, matching)
+    indexed = stage(_with_postings(worded, count, total / max(count, 1), matching).withColumn("shard", shard_number))
+    routed = _routed(docs, indexed, shards, filter_cells(total), matching)
 
-    def leaks_of(shard: int) -> DataFrame:
+    def leaks_of(shard: Shard) -> DataFrame:
+        entries, asked = (rows.where(F.col("shard") == shard.number) for rows in (indexed, routed))
         # Items of one length have like weights, so this order keeps the maxima of blocks tight.
-        entries = indexed.where(F.pmod("entry", F.lit(shards)) == shard).withColumn("size", size).toArrow()
-        searcher = share(docs.sparkSession, _Searcher(entries.sort_by("size"), longest, matching))
-        found = stage(texts.mapInArrow(lambda batches: searcher.value.leaks(batches), f"{KEY_FIELD}, {_LEAK_FIELDS}"))
+        in_order = entries.withColumn("size", size).toArrow().sort_by("size")
+        searcher = share(docs.sparkSession, _Searcher(in_order, matching))
+        found = stage(asked.mapInArrow(lambda batches: searcher.value.leaks(batches), f"{KEY_FIELD}, {_LEAK_FIELDS}"))
         searcher.destroy()
         return found
 
     best = F.max(F.struct("question_overlap", "answer_overlap", "score")).alias("best")
-    per_item = union_all(map(leaks_of, range(shards))).groupBy("key", "item_id").agg(best)
+    per_item = union_all(map(leaks_of, shards)).groupBy("key", "item_id").agg(best)
     return per_item.select("key", "item_id", "best.*")
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """For every row of ``docs``, whether it is ``contaminated``, by how many items, and the fullest of those leaks.
 
-    Null and repeated ids keep their rows, and other columns are ignored. Without items every document is clean.
+    The fullest repeats most of its question, and then of its answer; ties go to the higher score, then the higher id.
+    Null and repeated ids keep their rows, and other columns are ignored. Without items every document is clean, and no
+    documents give no rows.
     """
     fullest = F.max(F.struct("question_overlap", "answer_overlap", "score", "item_id")).alias("fullest")
     per_document = find_leaks(docs, items, matching).groupBy("key").agg(F.count("*").alias("n_items"), fullest)
@@ -159,11 +170,51 @@ def _with_postings(worded: DataFrame, count: int, mean_length: float, matching:
     return worded.join(weighted.groupBy("entry").agg(postings), "entry")
 
 
+def _sharded(worded: DataFrame, matching: Matching) -> tuple[Column, list[Shard]]:
+    """The ``shard`` of an entry, and all shards. There are few lengths of passages, since each is twice the last."""
+    size, least = F.size("words"), matching.passage_words
+    doublings = F.length(F.ltrim(F.bin(F.floor((2 * size - 1) / least)), F.lit("0")))
+    runs = (F.least(part, F.lit(matching.run_words)) for part in (F.col("asked"), size - F.col("asked")))
+    groups = worded.groupBy(doublings).agg(F.sum(size), F.array_remove(F.array_union(*map(F.collect_set, runs)), 0))
+    number, shards = F.lit(0).cast("long"), []
+    for doubled, words, run_words in sorted(groups.collect()):
+        first, count = len(shards), -(-words // matching.shard_words)
+        number = F.when(doublings == doubled, first + F.pmod("entry", F.lit(count))).otherwise(number)
+        shards += [Shard(first + own, least << doubled, run_words) for own in range(count)]
+    return number, shards or [Shard(0, least, [matching.run_words])]
+
+
+def _routed(docs: DataFrame, indexed: DataFrame, shards: list[Shard], cells: int, matching: Matching) -> DataFrame:
+    """The excerpts of all passages, in a table with a folder for each ``shard``. This is the one scan of the texts."""
+
+    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _word_portions(batches):
+            found = [
+                filter_entries(ngram_hashes(part, min(len(part), matching.run_words)), shard, cells)
+                for words, asked, shard in zip(*batch.to_pydict().values())
+                for part in np.split(np.array(words, np.int64).view(np.uint64), [asked])
+            ]
+            cell, bits = map(np.concatenate, zip(*found))
+            yield pa.record_batch({"cell": cell, "bits": bits.view(np.int64)})
+
+    def excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_portions(batches, _PORTION_BYTES):
+            yield from router.value.excerpts(batch["key"], *_normalised_words(batch["text"]))
+
+    spark, schema = docs.sparkSession, f"{KEY_FIELD}, words array<long>, shard long"
+    listed = indexed.select("words", "asked", "shard").mapInArrow(entries, "cell long, bits long")
+    router = share(spark, Router(shards, listed.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow(), cells))
+    texts, folder = docs.select(document_key().alias("key"), text_or_empty().alias("text")), staging_path(spark)
+    texts.mapInArrow(excerpts, schema).write.partitionBy("shard").parquet(folder)
+    router.destroy()
+    return spark.read.schema(schema).parquet(folder)
+
+
 class _Searcher:
     """One shard of the index, with the words of its items."""
 
-    def __init__(self, entries: pa.Table, longest_item: int, matching: Matching):
-        self._matching, self._overlap = matching, longest_item
+    def __init__(self, entries: pa.Table, matching: Matching):
+        self._matching = matching
         self._item_ids, self._asked = entries["item_id"].combine_chunks(), entries["asked"].to_numpy()
         self._letters = entries["letters"].to_numpy()
         words, postings = entries["words"].combine_chunks(), entries["postings"].combine_chunks()
@@ -190,11 +241,11 @@ class _Searcher:
     def leaks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each passage and item that is retrieved and verified."""
         matching = self._matching
-        for batch in batch_portions(batches, _PORTION_BYTES):
-            words, bounds = _normalised_words(batch["text"])
-            row, starts, ends = self._passages(bounds)
+        for batch in _word_portions(batches):
+            words = batch["words"].flatten().to_numpy().view(np.uint64)
+            bounds = bounds_of(batch["words"].value_lengths().to_numpy())
+            starts, ends = bounds[:-1], bounds[1:]
             in_run, held = self._shared_runs(words, starts, ends)
-            # Words outside shared runs count for nothing in verification, so they are left out of the queries.
             terms = np.full(len(words), -1)
             terms[in_run] = self._vocabulary.get_indexer(words[in_run])
             asked = _per_passage(terms, starts, ends)
@@ -211,7 +262,7 @@ class _Searcher:
             passages, items = passages[leaked], items[leaked]
             texts = (words[start:end] for start, end in zip(starts[passages], ends[passages]))
             leaks = {
-                "key": batch["key"].take(row[passages]),
+                "key": batch["key"].take(passages),
                 "item_id": self._item_ids.take(items),
                 "score": np.fromiter(map(self._score, texts, items), float).round(9),
                 "question_overlap": question[leaked],
@@ -219,15 +270,6 @@ class _Searcher:
             }
             yield pa.record_batch(leaks)
 
-    def _passages(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, first word and end of the passages that together cover all words."""
-        length = max(self._matching.passage_words, 2 * self._overlap)
-        stride = length - self._overlap
-        counts = np.maximum(1, -(-(np.diff(bounds) - self._overlap) // stride))
-        row = np.repeat(np.arange(len(counts)), counts)
-        starts = bounds[row] + stride * ranges(0, counts)
-        return row, starts, np.minimum(starts + length, bounds[row + 1])
-
     def _shared_runs(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pd.Index]:
         """Which words lie in a run of some item, and which of those runs each passage holds."""
         in_run, held = np.zeros(len(words), bool), np.zeros(0, np.int64)
@@ -263,9 +305,12 @@ class _Searcher:
         return max(either if is_needed else 0, lightest(shares, matching.min_words))
 
     def _score(self, passage: np.ndarray, item: int) -> float:
-        """The BM25 score of a passage, as a share of the score that the item itself would get."""
-        terms, weights = self._postings(item)
-        return weights[np.isin(terms, passage)].sum()
+        """The BM25 score of the words that a passage repeats, as a share of the score that the item itself would get."""
+        (terms, weights), repeated = self._postings(item), []
+        for part, n in zip(np.split(self._item_words(item), [self._asked[item]]), self._run_words[2 * item :]):
+            firsts = np.flatnonzero(np.isin(ngram_hashes(part, n), ngram_hashes(passage, n)))
+            repeated.append(part[firsts[:, None] + np.arange(n)].ravel())
+        return weights[np.isin(terms, np.concatenate(repeated))].sum()
 
     def _quotes_distinctly(self, passage: np.ndarray, item: int) -> bool:
         """Whether an item is longer than a stock phrase, and the passage repeats all of it as one run."""
@@ -288,6 +333,12 @@ class _Searcher:
         return repeated.reshape(-1, 2)
 
 
+def _word_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in portions(batch["words"].value_lengths().to_numpy(), _WORDS_AT_ONCE):
+            yield batch[start:end]
+
+
 def _per_passage(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The distinct non-negative ``numbers`` in each passage, sorted, as ``passage << 32 | number``."""
     known = np.flatnonzero(numbers >= 0)

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from tallyhouse.llm import decontamination, queries
+from tallyhouse.llm import decontamination, queries, routing
 from tallyhouse.llm.batches import bounds_of
 from tallyhouse.llm.decontamination import Matching
 from tallyhouse.llm.wand import BlockMaxIndex
@@ -104,6 +104,54 @@ def test_retrieval_finds_what_verifying_every_item_finds(spark):
     assert rows(found, "doc_id item_id") == bag(expected)
 
 
+def test_long_documents_are_judged_as_by_trying_every_passage_of_each_item_s_own_length(spark):
+    chance, lengths = random.Random(1), [(12, 4), (10, 20), (40, 24), (41, 24), (100, 50), (2, 300)]
+    parts = [(prose(at, pair[0]).split(), prose(100 + at, pair[1]).split()) for at, pair in enumerate(lengths)]
+
+    def scattered(seed: int) -> str:
+        words = [word for part in chance.choice(parts) for word in part]
+        size = math.ceil(len(words) / 4)
+        pieces = (" ".join(words[first : first + size]) for first in range(0, len(words), size))
+        return " ".join(f"{prose(seed + at, chance.randrange(24 * size))} {piece}" for at, piece in enumerate(pieces))
+
+    def fullest(question: list[str], answer: list[str], words: list[str]) -> tuple | None:
+        length, leaks = next(n for n in (32, 64, 128, 256, 512, 1_024) if n >= 2 * len(question + answer)), []
+        for first in range(0, len(words), length // 2):
+            asked, answered = (repeated_words(part, " ".join(words[first:][:length])) for part in (question, answer))
+            if (asked / len(question) >= 0.5 or answered / len(answer) >= 0.8) and asked + answered >= 8:
+                leaks.append((asked / len(question), answered / len(answer)))
+        return max(leaks, default=None)
+
+    records = [(at, scattered(1_000 + 10 * at)) for at in range(150)]
+    tried = ((at, item, fullest(*pair, text.split())) for at, text in records for item, pair in enumerate(parts))
+    expected = [(at, item, *overlaps) for at, item, overlaps in tried if overlaps]
+    items = typed(spark, ITEM_SCHEMA, [(item, *map(" ".join, pair)) for item, pair in enumerate(parts)])
+    found = decontamination.find_leaks(documents(spark, records), items, Matching(passage_words=32))
+    assert rows(found, "key.doc_id item_id question_overlap answer_overlap") == bag(expected)
+    assert 30 < len(expected) < 120
+
+
+def test_an_unrelated_long_item_changes_no_verdict_and_the_corpus_is_read_once(spark):
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    question, read = ITEMS[1][1].split(), spark.sparkContext.accumulator(0)
+    records = [(gap, f"{' '.join(question[:10])} {prose(99, gap)} {' '.join(question[20:])}") for gap in (100, 900)]
+    docs = typed(spark, "doc_id long, text string", records)
+    items = typed(spark, ITEM_SCHEMA, [*ITEMS, (77, prose(77, 600), "")])
+    found = decontamination.find_leaks(docs.mapInArrow(counting, docs.schema), items, Matching(shard_words=700))
+    assert rows(found, "key.doc_id item_id") == {(100, 1): 1} and read.value == len(records)
+
+
+def test_a_full_filter_changes_no_leak(spark, monkeypatch):
+    docs, items = documents(spark, planted()[0]), typed(spark, ITEM_SCHEMA, ITEMS)
+    expected = rows(decontamination.find_leaks(docs, items))
+    monkeypatch.setattr(routing, "_MOST_CELLS", 1)
+    assert rows(decontamination.find_leaks(docs, items)) == expected
+
+
 def test_a_short_item_leaks_if_it_is_distinctive_and_quoted_whole(spark):
     items = typed(spark, ITEM_SCHEMA, [(1, "Who synthesised zorblatine?", "Quillon Marsh"), (2, "Is it so?", "Yes")])
     quotes = [
