@@ -1,9 +1,13 @@
 """Near-duplicate vectors by a forest of random-projection spill trees.
 
 Each node of a tree splits its vectors by their projection on a random direction of its own, and those close to the
-split go both ways. Vectors are compared exactly within leaves. The splits pass through the origin, so the trees follow
-from a seed, nothing is fitted or broadcast, and the chance of finding a pair depends on its angle alone. In particular
-a dense cluster stays together, where splits at medians would tear it apart and lose most of its links.
+split go both ways. Vectors are compared exactly within leaves. All splits pass through one *centre*, so the chance of
+finding a pair depends only on the angle at which it is seen from there. In particular a dense cluster stays together,
+where splits at medians would tear it apart and lose most of its links.
+
+The centre is the origin, unless the vectors share a direction and would all fall on one side of it. It then moves
+toward their mean, which evens out the leaves but widens the angles, so that more trees are needed. A bounded sample
+tells which place costs least. Only the projections are centred, never the vectors that are compared.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +33,19 @@ from tallyhouse.operators.components import connected_components, with_component
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.scratch import counted, stage
 
-# Nodes draw their directions from a pool of this size.
-_DIRECTIONS = 4_096
+# A node's direction is a stretch of one random sequence, which begins at one of so many places.
+_DIRECTIONS = 1 << 18
+# The places that are tried for the centre, as shares of the way from the origin to the mean.
+_SHIFTS = (0, 0.5, 0.75, 0.9, 1)
+_COSINES = np.cos(np.linspace(math.pi, 0, 181))
+
+
+class Layout(NamedTuple):
+    """A fitted forest. The ``centre`` is that for vectors of its own length; for any others it is the origin."""
+
+    depth: int
+    trees: int
+    centre: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -37,7 +53,7 @@ class Forest:
     """The shape of the index. Its depth and its number of trees follow from the number of vectors."""
 
     recall: float = 0.999
-    """The least chance of finding a pair that lies right at the threshold. Closer pairs are found more surely."""
+    """The chance that a vector finds a partner right at the threshold. Closer pairs are found more surely."""
     min_trees: int = 8
     leaf_size: int = 256
     spill: float = 0.1
@@ -46,18 +62,45 @@ class Forest:
     """A leaf of more than two such tiles is shared among tasks, which changes no result."""
     trees_per_pass: int = 4
     """So many trees are shuffled at a time."""
+    sample_size: int = 1_000
+    """The centre is fitted on about so many vectors, and never on more than twice as many. All are indexed."""
     seed: int = 0
 
-    def dimensions(self, n_vectors: int, threshold: float) -> tuple[int, int]:
-        """The depth that gives leaves of the wanted size, and the number of trees that then give the recall."""
-        normal = NormalDist()
-        depth = max(1, math.ceil(math.log(self.leaf_size / max(n_vectors, 1), normal.cdf(self.spill))))
-        # A pair is parted if one projection is beyond the spill, and the other, given that, beyond it on the far side.
-        noise, step = NormalDist(0, math.sqrt(max(1 - threshold**2, 1e-12))), 0.001
-        beyond = np.arange(self.spill, 8, step)
-        parted = 2 * step * sum(normal.pdf(x) * noise.cdf(-self.spill - threshold * x) for x in beyond)
-        missed = max(1 - (1 - parted) ** depth, 1e-12)
-        return depth, max(self.min_trees, math.ceil(math.log(1 - self.recall, missed)))
+    def dimensions(self, n_vectors: int, cosines: float | np.ndarray) -> tuple[int, int]:
+        """The depth that gives leaves of the wanted size, and the trees that then give the recall at such ``cosines``."""
+        depth = max(1, math.ceil(math.log(self.leaf_size / max(n_vectors, 1), NormalDist().cdf(self.spill))))
+        parted = _either_way(np.atleast_1d(cosines), self.spill, -self.spill)
+        missed, trees = 1 - (1 - parted) ** depth, self.min_trees
+        while np.mean(missed**trees) > 1 - self.recall and trees < 2**40:
+            trees += 1 + trees // 32
+        return depth, trees
+
+    def fit(self, sample: pa.Array, n_vectors: int, threshold: float) -> Layout:
+        """The layout that reaches the recall with the fewest comparisons, going by the sample's commonest length."""
+        best = Layout(*self.dimensions(n_vectors, threshold), np.zeros(0))
+        units = _units(max((matrix for _, matrix in _by_length(sample)), key=len, default=np.ones((1, 1))))
+        if len(units) < 2:
+            return best
+        least = math.inf
+        for shift in _SHIFTS:
+            centre = shift * units.mean(axis=0)
+            seen, squares = _units(units - centre), np.maximum(((units - centre) ** 2).sum(axis=1), 1e-12)
+            depth, trees = self.dimensions(n_vectors, 1 - (1 - threshold) / squares)
+            cosines = (seen @ seen.T)[np.triu_indices(len(seen), 1)]
+            shared_children = 2 * NormalDist().cdf(self.spill) - _either_way(cosines, self.spill, self.spill)
+            # A gain of less than a tenth may be an accident of the sample.
+            if (comparisons := trees * np.mean(shared_children**depth)) < 0.9 * least:
+                best, least = Layout(depth, trees, centre), comparisons
+        return best
+
+
+def _either_way(cosines: np.ndarray, above: float, below: float) -> np.ndarray:
+    """The chance that one of two directions has a projection ``above`` one value, and the other ``below`` another."""
+    normal, step, grid = NormalDist(), 0.002, np.linspace(-8, 8, 1_601)
+    first = np.arange(above + step / 2, 8, step)
+    margins = (below - _COSINES[:, None] * first) / np.sqrt(np.maximum(1 - _COSINES[:, None] ** 2, 1e-12))
+    second_is_below = np.interp(margins, grid, list(map(normal.cdf, grid)))
+    return np.interp(cosines, _COSINES, 2 * step * second_is_below @ np.array(list(map(normal.pdf, first))))
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, forest: Forest = Forest()) -> DataFrame:
@@ -93,10 +136,12 @@ def _identity(vector: Column) -> Column:
 
 def _links(distinct: DataFrame, count: int, threshold: float, forest: Forest) -> DataFrame:
     """Rows of a ``node``, a number of its ``partners``, and a ``parent`` that links connect it with. No pairs."""
-    depth, trees = forest.dimensions(count, threshold)
+    drawn = distinct.where(F.pmod(F.xxhash64("node"), F.lit(max(count, 1))) < forest.sample_size)
+    sample = drawn.orderBy("node").limit(2 * forest.sample_size).toArrow()["embedding"].combine_chunks()
+    depth, trees, _ = layout = forest.fit(sample, count, threshold)
 
     def leaves_of(vectors: pa.Array) -> pa.Array:
-        return _leaves(vectors, depth, trees, forest)
+        return find_leaves(vectors, layout, forest)
 
     def search(first_tree: int) -> DataFrame:
         members = indexed.withColumn("bucket", F.explode("leaves"))
@@ -111,44 +156,51 @@ def _links(distinct: DataFrame, count: int, threshold: float, forest: Forest) ->
     return union_all(map(search, range(0, trees, forest.trees_per_pass)))
 
 
-def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors as rows padded with zeros, and their lengths. Scaling by powers of two keeps squares in range."""
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers and the matrix of the vectors of each length. Scaling by powers of two keeps squares in range."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]), lengths
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        matrix = vectors.take(rows).flatten().to_numpy().astype(float).reshape(-1, length)
+        yield rows, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
 
 
-def _leaves(vectors: pa.Array, depth: int, trees: int, forest: Forest) -> pa.Array:
+def find_leaves(vectors: pa.Array, layout: Layout, forest: Forest) -> pa.Array:
     """The ascending leaves of each vector. A node's number is its tree, a one bit, and the path from the root."""
-    matrix, _ = _matrix(vectors)
-    units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
-    directions = np.random.default_rng(forest.seed).standard_normal((units.shape[1], _DIRECTIONS), np.float32).T.copy()
     reached = []
-    for tree in range(trees):
-        rows, nodes = np.arange(len(units)), np.full(len(units), 2 * tree + 1, np.uint64)
-        for _ in range(depth):
-            projections = np.einsum("ij,ij->i", units[rows], directions[mixed(nodes) % _DIRECTIONS])
-            left, right = projections <= forest.spill, projections > -forest.spill
-            rows, nodes = np.append(rows[left], rows[right]), np.append(2 * nodes[left], 2 * nodes[right] + 1)
-        reached.append((rows, nodes.view(np.int64)))
+    for numbers, matrix in _by_length(vectors):
+        length = matrix.shape[1]
+        seen = _units(_units(matrix) - (layout.centre if length == len(layout.centre) else 0)).astype(np.float32)
+        sequence = np.random.default_rng(forest.seed).standard_normal(_DIRECTIONS + length, np.float32)
+        directions = np.lib.stride_tricks.sliding_window_view(sequence, length)
+        for tree in range(layout.trees):
+            rows, nodes = np.arange(len(seen)), np.full(len(seen), 2 * tree + 1, np.uint64)
+            for _ in range(layout.depth):
+                projections = np.einsum("ij,ij->i", seen[rows], directions[mixed(nodes) % _DIRECTIONS])
+                left, right = projections <= forest.spill, projections > -forest.spill
+                rows, nodes = np.append(rows[left], rows[right]), np.append(2 * nodes[left], 2 * nodes[right] + 1)
+            reached.append((numbers[rows], nodes.view(np.int64)))
     rows, leaves = map(np.concatenate, zip(*reached))
     bounds = pa.array(bounds_of(np.bincount(rows)), pa.int32())
     return pa.ListArray.from_arrays(bounds, leaves[np.lexsort((leaves, rows))])
 
 
 def _compare(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(batches, CELL):
-        matrix, lengths = _matrix(rows["embedding"])
-        norms = np.linalg.norm(matrix, axis=1)
-        for start, end in pairwise(group_bounds(rows, CELL)):
-            cosines = matrix[start:end] @ matrix[start:end].T
-            cosines /= np.outer(norms[start:end], norms[start:end])
-            close = np.triu((cosines >= threshold) & (lengths[start:end, None] == lengths[start:end]), 1)
-            linked = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
-            if len(linked):
-                members = rows.take(start + linked)
-                yield _summarised(members, close[np.ix_(linked, linked)] & ~_counted_elsewhere(members))
+    for batch in whole_groups(batches, CELL):
+        for numbers, matrix in _by_length(batch["embedding"]):
+            rows, norms = batch.drop_columns("embedding").take(numbers), np.linalg.norm(matrix, axis=1)
+            for start, end in pairwise(group_bounds(rows, CELL)):
+                cosines = matrix[start:end] @ matrix[start:end].T
+                cosines /= np.outer(norms[start:end], norms[start:end])
+                close = np.triu(cosines >= threshold, 1)
+                linked = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
+                if len(linked):
+                    members = rows.take(start + linked)
+                    yield _summarised(members, close[np.ix_(linked, linked)] & ~_counted_elsewhere(members))
 
 
 def _counted_elsewhere(members: pa.RecordBatch) -> np.ndarray:

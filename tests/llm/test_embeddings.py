@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import embeddings, queries
@@ -51,6 +53,62 @@ def test_larger_tables_get_deeper_and_more_trees():
     assert depth < deeper < 32 and trees < more < 32
 
 
+def in_a_cone(count: int, mean_cosine: float) -> np.ndarray:
+    """Unit vectors around the first axis. Each of the first half has a cosine of 0.950001 with one of the second."""
+    chance = np.random.default_rng(count)
+    first, across = np.linalg.qr(chance.standard_normal((count // 2, 63, 2)))[0].transpose(2, 0, 1)
+    spread = (1 - mean_cosine) * chance.chisquare(63, (count // 2, 1)) / 63
+    cosine = 1 - (1 - 0.950001) / spread
+    sides = first, cosine * first + np.sqrt(1 - cosine**2) * across
+    return np.concatenate([np.hstack((np.sqrt(1 - spread), np.sqrt(spread) * side)) for side in sides])
+
+
+def leaves_of(matrix: np.ndarray) -> pa.Array:
+    listed = pa.array(list(matrix))
+    layout = Forest().fit(listed.take(np.arange(0, len(matrix), len(matrix) // 1_000)), len(matrix), 0.95)
+    return embeddings.find_leaves(listed, layout, Forest())
+
+
+def recall(leaves: pa.Array, pairs) -> float:
+    return np.mean([not set(leaves[one].as_py()).isdisjoint(leaves[other].as_py()) for one, other in pairs])
+
+
+def test_vectors_that_share_a_direction_get_small_leaves_and_lose_no_recall():
+    comparisons = []
+    for count in (10_000, 40_000):
+        leaves = leaves_of(in_a_cone(count, 0.75))
+        _, sizes = np.unique(leaves.flatten(), return_counts=True)
+        comparisons.append((sizes * (sizes - 1) // 2).sum())
+        assert sizes.max() < 6 * Forest().leaf_size
+        assert recall(leaves, ((at, at + count // 2) for at in range(3_000))) >= 0.99
+    assert comparisons[1] < 7 * comparisons[0] and comparisons[1] < 0.3 * math.comb(40_000, 2)
+
+
+@pytest.mark.parametrize("others", [0, 4_000, 40_000])
+def test_a_dense_cluster_right_on_the_shared_direction_keeps_its_links(others):
+    cluster = np.eye(64)[0] + 0.028 * np.random.default_rng(0).standard_normal((2_000, 64))
+    cluster /= np.linalg.norm(cluster, axis=1, keepdims=True)
+    links = np.argwhere(np.triu(cluster @ cluster.T >= 0.95, 1))
+    assert recall(leaves_of(np.concatenate((cluster, in_a_cone(others, 0.75)))), links[::500]) >= 0.99
+
+
+def test_a_moved_centre_changes_no_cosine(spark):
+    matrix = in_a_cone(3_000, 0.75)
+    forest = Forest(recall=1 - 1e-7, leaf_size=64, trees_per_pass=100)
+    assert forest.fit(pa.array(list(matrix[:1_000])), len(matrix), 0.95).centre[0] > 0.4
+    found = embeddings.near_duplicate_vectors(vectors(spark, enumerate(matrix.tolist())), forest=forest)
+    assert rows(found) == bag(plain_links(matrix))
+
+
+def test_one_long_vector_pads_no_other():
+    listed = pa.array([*np.random.default_rng(0).standard_normal((2_000, 8)), np.ones(100_000)])
+    tracemalloc.start()
+    leaves = embeddings.find_leaves(listed, embeddings.Layout(4, 8, np.zeros(0)), Forest())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(leaves) == len(listed) and peak < 20 * listed.nbytes
+
+
 def test_odd_vectors_link_with_nothing(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, -math.inf]]
     alone = [*enumerate(useless + useless), (20, [1.0, 2.0, 0.0]), (21, [-1.0, -2.0]), (22, [1.0] * 3_000)]
