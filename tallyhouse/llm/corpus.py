@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import stage
 from tallyhouse.sources.tables import table_path
 
 CORPUS_SCHEMAS = {
@@ -22,6 +23,8 @@ CORPUS_SCHEMAS = {
 # The column that :func:`document_key` gives, for use in schemas.
 KEY_FIELD = "key struct<doc_id: long, text_hash: long>"
 
+# The 64-bit cells of the Bloom filter over documents with findings, of which only those in use are broadcast.
+_FILTER_CELLS = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -58,6 +61,27 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     return docs.join(packed, document_key() == F.col(name)["key"], "left"), name
 
 
+def with_sparse_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+    """Like :func:`with_findings`, for findings that grow with the corpus but concern only a small part of it.
+
+    The documents that a Bloom filter of a fixed size rules out pass by the join, and so are not shuffled.
+    """
+
+    def located(key: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+        first, second = (F.call_function("shiftleft", one, F.shiftright(hashed, by).cast("int")) for by in (32, 38))
+        return F.pmod(hashed, F.lit(_FILTER_CELLS)), first.bitwiseOR(second)
+
+    cell, bits = located(F.col("key"))
+    cells = stage(findings.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")))
+    cell, bits = located(document_key())
+    may_have = (cells["cell"] == cell) & (cells["bits"].bitwiseAND(bits) == bits)
+    suspects, others = (docs.join(F.broadcast(cells), may_have, how) for how in ("left_semi", "left_anti"))
+    # Hashing the findings spares the texts a sort.
+    joined, name = with_findings(suspects, findings.hint("shuffle_hash"))
+    return joined.union(others.withColumn(name, F.lit(None))), name
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within this block Spark drops a query's shuffle files when it ends, and not at some later garbage collection.

@@ -1,20 +1,14 @@
 """Finding and hiding personal data, and the terms that would give it away, with Spark functions alone.
 
 Patterns find the protected entities: mail addresses, IP addresses, card numbers and telephone numbers. The corpus then
-tells how much each term in their documents discloses, following Sánchez and Batet, "C-sanitized: a privacy model for
-document redaction and sanitization" (2016):
-
-    disclosure(term, entity) = PMI(entity; term) / IC(entity) = 1 - log P(entity | term) / log P(entity)
-
-It is 0 for a term that says nothing about the entity, and 1 for a term that never occurs without it. Probabilities
-are shares of all documents, and a term occurs with an entity in every document that holds both, however far apart.
+tells how much each term discloses about them, as :mod:`tallyhouse.llm.disclosure` explains, and those that disclose too
+much are generalised or removed.
 """
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Callable
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import with_value
 from tallyhouse.llm.arrays import excerpt, looked_up, running, text_blocks
-from tallyhouse.llm.corpus import document_key, text_or_empty, with_findings
+from tallyhouse.llm.corpus import document_key, text_or_empty, with_sparse_findings
+from tallyhouse.llm.disclosure import Disclosure, bands, contexts_of, disclosing_terms
 from tallyhouse.operators.relational import broadcast_if_small, lookup
 from tallyhouse.scratch import counted, stage
 
@@ -32,23 +27,6 @@ _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, value: string>>"
 
 
-@dataclass(frozen=True)
-class Disclosure:
-    """Which terms are hidden besides the entities themselves."""
-
-    generalise_from: float = 0.9
-    """From this disclosure on, a term is replaced by its class: a name, a number or a word."""
-    remove_from: float = 0.99
-    """From this disclosure on, not even its class is left."""
-    context_chars: int = 80
-    """An entity in fewer than ``min_contexts`` different texts would be disclosed by every chance rare word of them.
-    So a term is scored for it only if it stands within so many characters of a mention. For others, all terms are."""
-    min_contexts: int = 5
-    """A term is hidden in the documents where it occurs with the entity. It is hidden in all others too if the tie
-    is no accident: it holds in this many different contexts, and still discloses enough when copies count once. The
-    context is the surroundings of the mention if the term stands in them, and else the whole text."""
-
-
 class _Detector(NamedTuple):
     kind: str
     needs: str
@@ -97,8 +75,8 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
 
     Positions count code points from 0, and ends are exclusive. Spans are ordered by start and then by kind: those of
     ``ENTITY_KINDS``, which may overlap, and those of terms that are ``removed`` or ``generalised``, which overlap none.
-    A null or empty text has no spans. Rows with null or repeated ids count as documents like any other. Other columns
-    are ignored, and an empty table gives no rows.
+    A null or empty text has no spans, and one of any length is searched whole. Rows with null or repeated ids count as
+    documents like any other. Other columns are ignored, and an empty table gives no rows.
     """
     marked, spans = _with_spans(docs.select("doc_id", "text"), disclosure)
     return marked.select("doc_id", F.col(spans).alias("spans"))
@@ -127,8 +105,7 @@ def entity_spans(text: Column) -> Column:
 
 def _with_spans(docs: DataFrame, disclosure: Disclosure) -> tuple[DataFrame, str]:
     """The documents with one more column, which holds their spans, and its name."""
-    # The findings grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
-    joined, name = with_findings(docs, _revealing_terms(docs, disclosure).hint("shuffle_hash"))
+    joined, name = with_sparse_findings(docs, _revealing_terms(docs, disclosure))
     text, actions = text_or_empty(), F.col(name)["actions"]
     terms = _matches(text, f"{_TERM_CHARACTER}+", len(_DETECTORS), lambda value: looked_up(actions, value))
     hidden = _spans_if(actions.isNotNull(), F.filter(terms, lambda term: term["kind"].isNotNull()))
@@ -152,24 +129,26 @@ def _covered(spans: Column) -> Column:
 def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
     """For each document ``key`` that has any, its ``actions``: its terms as spelled there, sorted, and their fates."""
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
-    spellings = texts.select("key", F.explode(_terms(F.col("text"))).alias("spelling"))
-    holders = stage(_holders(texts, disclosure.context_chars))
-    documents = texts.count()
-    meetings = stage(_meetings(texts, holders, documents, disclosure))
-
-    risky = _disclosures(meetings, documents).where(F.col("disclosure") >= disclosure.generalise_from)
-    is_established = F.col("contexts") >= disclosure.min_contexts
-    is_established &= F.col("without_copies") >= disclosure.generalise_from
-    risky, established = counted(stage, risky, is_established)
-    met = lookup(meetings, risky.select("entity", "term", "disclosure"), ["entity", "term"])
-    spelled = met.select("text_hash", F.explode("spellings").alias("spelling"), "disclosure")
-    per_text = spelled.groupBy("text_hash").agg(F.collect_set(F.struct("spelling", "disclosure")).alias("found"))
+    holders = stage(_holders(texts, disclosure.near_chars))
+    same = (F.first(name).alias(name) for name in ("spellings", "mentions", "bands"))
+    different = stage(holders.groupBy("key.text_hash").agg(F.count("*").alias("copies"), *same))
+    different = stage(different.join(contexts_of(different).hint("shuffle_hash"), "text_hash"))
+
+    vocabularies = texts.select(F.explode(_as_terms(_spellings(F.col("text")))).alias("term"))
+    term_counts = vocabularies.groupBy("term").agg(F.count("*").alias("documents"))
+    with_terms = different.withColumn("terms", _as_terms(F.col("spellings")))
+    in_contexts, everywhere = disclosing_terms(with_terms, term_counts, texts.count(), disclosure)
+
+    def spelled(rows: DataFrame, spellings: Column) -> DataFrame:
+        return rows.withColumn("spelling", F.explode(spellings)).withColumn("term", F.lower("spelling"))
+
+    in_texts = lookup(spelled(different, F.col("spellings")), in_contexts.hint("shuffle_hash"), ["context", "term"])
+    per_text = in_texts.groupBy("text_hash").agg(F.collect_list(F.struct("spelling", "disclosure")).alias("found"))
     hidden = lookup(holders.select("key", "key.text_hash"), per_text, ["text_hash"]).select("key", F.inline("found"))
-    if established:
-        everywhere = risky.where(is_established).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
-        occurring = spellings.withColumn("term", F.lower("spelling"))
-        elsewhere = lookup(occurring, broadcast_if_small(everywhere, established), ["term"])
-        hidden = hidden.unionByName(elsewhere.drop("term"))
+    everywhere, count = (None, 0) if everywhere is None else counted(stage, everywhere)
+    if count:
+        elsewhere = lookup(spelled(texts, _spellings(F.col("text"))), broadcast_if_small(everywhere, count), ["term"])
+        hidden = hidden.unionByName(elsewhere.select(*hidden.columns))
 
     fate = F.when(F.max("disclosure") >= disclosure.remove_from, REMOVED).otherwise(GENERALISED)
     fates = hidden.groupBy("key", "spelling").agg(fate.alias("fate"))
@@ -177,69 +156,10 @@ def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
     return stage(fates.groupBy("key").agg(actions.alias("actions")))
 
 
-def _disclosure(together: Column, apart: Column, documents: int) -> Column:
-    """What a term discloses that occurs in so many documents with an entity, and in so many without it."""
-    # An entity that every document holds has no information to disclose, and gets null.
-    return 1 - F.try_divide(F.log1p(apart / together), F.log(F.lit(documents) / F.col("with_entity")))
-
-
-def _disclosures(meetings: DataFrame, documents: int) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that it meets, and in how many ``contexts`` they met."""
-    listed = meetings.select("*", F.posexplode("contexts").alias("place", "context"))
-    pairs = listed.groupBy("entity", "term", "with_entity", "with_term").agg(
-        F.sum(F.when(F.col("place") == 0, F.col("copies"))).alias("with_both"),
-        F.count_distinct("context").alias("contexts"),
-    )
-    apart = F.col("with_term") - F.col("with_both")
-    with_copies = _disclosure(F.col("with_both"), apart, documents).alias("disclosure")
-    without_copies = _disclosure(F.least("with_both", "contexts"), apart, documents).alias("without_copies")
-    return pairs.select("entity", "term", "contexts", with_copies, without_copies)
-
-
-def _meetings(texts: DataFrame, holders: DataFrame, documents: int, disclosure: Disclosure) -> DataFrame:
-    """One row for each different text, ``entity`` in it, and ``term`` anywhere in it that may disclose the entity.
-
-    It has the term's ``spellings`` and ``contexts`` there, the text's number of ``copies``, and the numbers of
-    documents ``with_entity`` and ``with_term``.
-    """
-    per_text = holders.groupBy("key.text_hash").agg(
-        F.count("*").alias("copies"), F.first("spellings").alias("spellings"), F.first("mentions").alias("mentions")
-    )
-    different = stage(per_text)
-    held = different.select("text_hash", "copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    entities = held.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), (F.count("*") >= disclosure.min_contexts).alias("recurs")
-    )
-    held = stage(lookup(held, entities, ["entity"]))
-
-    vocabulary = F.array_distinct(F.split(F.lower(F.array_join(_terms(F.col("text")), " ")), " "))
-    terms = texts.select(F.explode(vocabulary).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    spelled = different.select("text_hash", F.explode("spellings").alias("spelling"))
-    words = lookup(spelled.withColumn("term", F.lower("spelling")), terms.hint("shuffle_hash"), ["term"])
-
-    # A term is too common to disclose an entity if it would fall short even by meeting it as often as it can.
-    at_most = F.least("with_entity", "with_term")
-    may_disclose = _disclosure(at_most, F.col("with_term") - at_most, documents) >= disclosure.generalise_from
-    commonest = held.groupBy("text_hash").agg(F.max("with_entity").alias("with_entity"))
-    commonest = commonest.withColumn("with_entity", F.least("with_entity", F.lit(max(documents - 1, 1))))
-    words = stage(words.join(commonest.hint("shuffle_hash"), "text_hash").where(may_disclose).drop("with_entity"))
-
-    mentions = different.select("text_hash", F.inline("mentions")).withColumn("context", F.xxhash64("spellings"))
-    nearby = mentions.select("text_hash", "entity", "context", F.explode("spellings").alias("term"))
-    nearby = nearby.withColumn("term", F.lower("term"))
-    candidates = held.where("NOT recurs").join(nearby.select("entity", "term").distinct(), "entity")
-    met = held.where("recurs").join(words, "text_hash").unionByName(candidates.join(words, ["text_hash", "term"]))
-    placed = met.where(may_disclose).join(nearby, ["text_hash", "entity", "term"], "left")
-    return placed.groupBy("text_hash", "entity", "term", "copies", "with_entity", "with_term").agg(
-        F.collect_set("spelling").alias("spellings"),
-        F.collect_set(F.coalesce("context", "text_hash")).alias("contexts"),
-    )
-
-
 def _holders(texts: DataFrame, reach: int) -> DataFrame:
-    """One row per document that holds an entity, with the ``spellings`` of all its terms and its ``mentions``.
+    """One row per document that holds an entity, with the ``spellings`` of its terms, its ``bands`` and ``mentions``.
 
-    A mention has an ``entity`` and the ``spellings`` of the whole terms around it.
+    A mention has an ``entity`` and the whole ``terms`` around it.
     """
     text = F.col("text")
 
@@ -249,15 +169,24 @@ def _holders(texts: DataFrame, reach: int) -> DataFrame:
         after = F.rpad(excerpt(blocks, span["end"], span["end"] + reach + 1), reach + 1, " ")
         around = F.regexp_replace(F.concat_ws(" ", before, after), rf"^{_TERM_CHARACTER}++|{_TERM_CHARACTER}++\z", "")
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
-        return F.struct(F.xxhash64(span["kind"], value).alias("entity"), _terms(around).alias("spellings"))
+        return F.struct(F.xxhash64(span["kind"], value).alias("entity"), _as_terms(_spellings(around)).alias("terms"))
 
     mentions = with_value(text_blocks(text), lambda blocks: F.transform("spans", lambda span: mention(blocks, span)))
-    found = F.array(F.struct(_terms(text).alias("spellings"), mentions.alias("mentions")))
+    facts = _spellings(text).alias("spellings"), bands(_words(text)).alias("bands"), mentions.alias("mentions")
+    found = F.array(F.struct(*facts))
     return texts.withColumn("spans", entity_spans(text)).select("key", F.inline(F.when(F.size("spans") > 0, found)))
 
 
-def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_TERM_CHARACTER}+"), 0))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"{_TERM_CHARACTER}+"), 0)
+
+
+def _spellings(text: Column) -> Column:
+    return F.array_distinct(_words(text))
+
+
+def _as_terms(spellings: Column) -> Column:
+    return F.array_remove(F.array_distinct(F.split(F.lower(F.array_join(spellings, " ")), " ")), "")
 
 
 def _spans_if(condition: Column, spans: Column) -> Column:

@@ -96,6 +96,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.ENTITY_KINDS),
         F.sha2(listed(of_kinds(*pii.ENTITY_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        (F.size("spans") > 0).alias("has_personal_data"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Personal data against plain regular expressions, and disclosure against worked cases.
+"""Personal data against plain regular expressions, and disclosure against worked cases and scoring every pair.
 
 Every name, address and number here is made up for the tests.
 """
@@ -6,12 +6,17 @@ Every name, address and number here is made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import random
 import re
+from collections import defaultdict
+
+import pytest
 
 from tallyhouse.llm import pii, queries
-from tests.llm.support import CLASHING, documents, odd_documents
-from tests.support import bag, dicts, final_plan, rows, stored
+from tests.llm.support import CLASHING, documents, odd_documents, prose
+from tests.support import bag, dicts, final_plan, groups_of, measured, rows, stored
 
 
 def digits(value: str) -> list[int]:
@@ -97,6 +102,76 @@ def test_a_distant_occurrence_counts_as_one_with_the_entity(spark):
     assert sanitised_among_others(spark, letters) == expected
 
 
+def test_a_name_in_four_letters_goes_and_an_article_in_five_near_copies_stays(spark):
+    letters = [f"Quillon n{number}{FILLER} qm@example.org" for number in range(4)]
+    article = " ".join(f"rare{number}" for number in range(100))
+    reprints = [f"n{number} {article}{FILLER} press@example.org" for number in range(5)]
+    expected = [re.sub(r"\S+@\S+", "[email]", text).replace("Quillon", "[name]") for text in letters + reprints]
+    assert sanitised_among_others(spark, letters + reprints) == expected
+
+
+def plain_added_spans(texts: list[str], rule: pii.Disclosure) -> list[list[tuple]]:
+    """Score every term against every entity. Near copies are found by comparing the shingles of all texts."""
+    words, found = [list(re.finditer(r"[^\W_]+", text)) for text in texts], list(map(plain_spans, texts))
+    shingles = {at: set(zip(*([word[0] for word in words[at][n:]] for n in range(5)))) for at in range(len(texts))}
+    pairs = itertools.combinations((at for at in shingles if found[at]), 2)
+    near_copies = [(a, b) for a, b in pairs if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+    context, with_term, with_entity, near = groups_of(near_copies, shingles), defaultdict(set), defaultdict(set), set()
+    for at, text in enumerate(texts):
+        for word in words[at]:
+            with_term[word[0].lower()].add(context[at])
+        for _, start, end in found[at]:
+            with_entity[text[start:end]].add(context[at])
+            sides = range(start - rule.near_chars, start + 1), range(end, end + rule.near_chars + 1)
+            around = (word for word in words[at] for side in sides if word.start() in side and word.end() in side)
+            near |= {(text[start:end], word[0].lower()) for word in around}
+    contexts = len(set(context.values()))
+
+    def disclosure(term: str, entity: str, at: int) -> float:
+        both = len(with_term[term] & with_entity[entity])
+        meetings = both + rule.near_meetings * ((entity, term) in near and context[at] in with_entity[entity])
+        information = both and 1 - math.log(len(with_term[term]) / both) / math.log(contexts / len(with_entity[entity]))
+        return information * (1 - rule.coincidence**meetings)
+
+    def added(at: int):
+        for word in words[at]:
+            most = max(disclosure(word[0].lower(), entity, at) for entity in with_entity)
+            if most >= rule.generalise_from and not any(a < word.end() and word.start() < b for _, a, b in found[at]):
+                yield pii.REMOVED if most >= rule.remove_from else pii.GENERALISED, *word.span()
+
+    return [list(added(at)) for at in range(len(texts))]
+
+
+@pytest.mark.parametrize("rule", [pii.Disclosure(), pii.Disclosure(0.7, 0.9, 0.4, 25, 2, tile_size=2)])
+def test_added_spans_are_those_of_scoring_every_term_against_every_entity(spark, rule):
+    chance, texts = random.Random(rule.near_chars), []
+    for seed in range(400):
+        words = prose(seed % 7, 200).split() + [f"stray{chance.randrange(300)}" for _ in range(3)]
+        for person in chance.sample(range(40), chance.choice([0, 0, 0, 1, 1, 3])):
+            shown = {f"p{person}@example.org": 0.85, chance.choice(["Name", "NAME"]) + str(person): 0.8}
+            words += [word for word, share in (shown | {f"town{person // 2}": 0.5}).items() if chance.random() < share]
+        text = " ".join(chance.sample(words, len(words)))
+        texts += [text, text, f"{text} again"] if seed % 20 == 0 else [text]
+    expected = plain_added_spans(texts, rule)
+    assert {kind for spans in expected for kind, *_ in spans} == {pii.REMOVED, pii.GENERALISED}
+    found = dicts(pii.find_personal_data(documents(spark, enumerate(texts)), rule).orderBy("doc_id"))
+    assert [[(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["kind"] != "email"] for row in found] == expected
+
+
+def test_five_versions_of_a_long_list_cost_rows_in_proportion_to_its_length(spark):
+    chance, people = random.Random(0), range(5_000)
+
+    def version() -> str:
+        lines = (f"Person{n if chance.random() < 0.9 else ''} the p{n}@example.org" for n in chance.sample(people, 4_800))
+        return "\n".join(lines)
+
+    docs = documents(spark, enumerate([*(version() for _ in range(5)), *["the person"] * 995]))
+    with measured(spark) as stages:
+        sanitised = pii.sanitise(docs).where("doc_id = 0").first().text
+    assert sanitised.count("[email]") == 4_800 and len(re.findall("Person[0-9]", sanitised)) < 20
+    assert max(stage.shuffled_rows for stage in stages) < 100 * len(people)
+
+
 def test_a_long_list_of_people_is_sanitised_whole(spark):
     roster = "".join(f"é Person{number} the p{number}@example.org\n" for number in range(5_000))
     docs = documents(spark, [(1, roster), *((number, "é the example org") for number in range(2, 9))])
@@ -119,7 +194,7 @@ def test_the_query_counts_and_digests_entities_and_leaves_clean_documents_alone(
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN)
         assert [span for span in row["spans"].split(",") if span.startswith(pii.ENTITY_KINDS)] == listed
-        assert spans or not row["spans"]
+        assert bool(spans) == bool(row["spans"]) == row["has_personal_data"]
 
 
 def test_no_documents_give_no_rows(spark):
