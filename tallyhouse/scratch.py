@@ -10,13 +10,19 @@ import functools
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import storage
+from tallyhouse.sources.storage import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("staging_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 @functools.cache
@@ -25,8 +31,8 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 
 @functools.lru_cache(maxsize=8)
-def _staging_folder(spark: SparkSession, parent: str) -> str:
-    return storage.new_temporary_folder(spark, parent)
+def _staging_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,8 +55,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def staging_path(spark: SparkSession) -> str:
-    """Like :func:`new_folder`, for a table that lasts only as long as the application."""
-    return f"{_staging_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """Like :func:`new_folder`, for a table that lasts only as long as its :func:`staging_scope` or the application."""
+    return _current_folder(spark).new_subfolder()[0]
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _staging_folder(spark, shared_folder(spark))
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """The tables that are staged within this block, also by jobs that it runs together, are removed when it ends."""
+    with TemporaryFolder(spark, shared_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -60,14 +81,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in shared storage, which lasts as long as the application.
+    """Compute ``rows`` once into a Parquet table in shared storage.
 
     Unlike a checkpoint, the table can be read column by column and has a true size. Loops that join their state with
-    itself need the latter, because a checkpoint inherits a size estimate that would be squared on every pass.
+    itself need the latter, because a checkpoint inherits a size estimate that would be squared on every pass. It lasts
+    until its :func:`release`, the end of its :func:`staging_scope` or the end of the application.
     """
-    folder = staging_path(rows.sparkSession)
+    spark = rows.sparkSession
+    folder, remove = _current_folder(spark).new_subfolder()
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _removers[staged] = remove
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables, just as :func:`stage` returned them, that nothing will read again."""
+    for table in tables:
+        _removers.pop(table)()
 
 
 def counted(store: Callable[[DataFrame], DataFrame], rows: DataFrame, *conditions: Column) -> tuple:

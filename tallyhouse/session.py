@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -12,6 +14,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_MOST_THREADS = 32
+
 # The jobs need none of these. They make them faster, and keep streaming state off the executors' heaps.
 SESSION_DEFAULTS = {
     "spark.app.name": "tallyhouse",
@@ -60,6 +64,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def task_count(spark: SparkSession, items: int, loads: float) -> int:
+    """The tasks for work of so many full ``loads``: enough to keep the cores busy, but no more than it has ``items``."""
+    return max(1, min(items, max(math.ceil(loads), 2 * spark.sparkContext.defaultParallelism)))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that the tail of one does not leave the cluster idle.
 
@@ -67,6 +81,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """
     if not actions:
         return []
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(min(len(actions), _MOST_THREADS)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

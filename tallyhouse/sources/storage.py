@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,6 +50,16 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, folder: str) -> str | None:
+    """The URI under which Arrow finds the folder, if it does. With that, Python on the executors can work in it."""
+    address = re.sub(r"\As3[an]:", "s3:", uri(spark, folder)).rstrip("/")
+    try:
+        file_system, path = fs.FileSystem.from_uri(address)
+        return address if file_system.get_file_info(path).type == fs.FileType.Directory else None
+    except (pa.ArrowException, OSError):
+        return None
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths, relative to ``folder``, that match ``pattern``. Meant for partition folders, not for data files."""
     file_system, hadoop_path = _resolve(spark, f"{literal_pattern(folder)}/{pattern}")
@@ -69,10 +82,27 @@ def touch(spark: SparkSession, folder: str, relative_paths: list[str]) -> None:
         file_system.createNewFile(hadoop_path.suffix(f"/{path}"))
 
 
-def new_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new name in ``parent``. That folder, and nothing else, is removed when the JVM ends."""
-    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
-    file_system, hadoop_path = _resolve(spark, folder)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return folder
+class TemporaryFolder:
+    """A hidden folder with a new name in ``parent``. It is removed at the end of a ``with`` block, or else of the JVM.
+
+    Such folders, and what lies in them, are all that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.name = f"_temporary-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._file_system, self._root = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._root)
+        self._file_system.deleteOnExit(self._root)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._file_system.delete(self._root, True)
+        self._file_system.cancelDeleteOnExit(self._root)
+
+    def new_subfolder(self) -> tuple[str, Callable[[], object]]:
+        """A new path in this folder, and a function that removes what has been written there."""
+        name = uuid.uuid4().hex
+        return f"{self.path}/{name}", lambda: self._file_system.delete(self._root.suffix(f"/{name}"), True)

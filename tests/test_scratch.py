@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import checkpoint, counted, shared_folder, stage
+from tallyhouse.scratch import checkpoint, counted, release, shared_folder, stage, staging_scope
+from tallyhouse.session import run_together
 
 
 class StandInContext:
@@ -44,3 +47,25 @@ def test_rows_are_counted_while_they_are_stored(spark, store):
     stored, small, even = counted(store, numbers, F.col("id") < 3, F.col("id") % 2 == 0)
     assert (stored.count(), small, even) == (10, 3, 5)
     assert counted(store, numbers.join(numbers.where("count > 1"), "id", "left_semi"))[1] == 0
+
+
+def is_on_disk(staged) -> bool:
+    return all(Path(urlparse(uri).path).exists() for uri in staged.inputFiles())
+
+
+def test_a_scope_removes_just_what_was_staged_in_it_even_after_a_failure(spark):
+    lasting = stage(spark.range(3))
+    with pytest.raises(ZeroDivisionError), staging_scope(spark):
+        passing = [stage(spark.range(3)), *run_together(spark, lambda: stage(spark.range(3)))]
+        assert all(map(is_on_disk, passing))
+        raise ZeroDivisionError
+    assert not any(map(is_on_disk, passing)) and is_on_disk(lasting) and is_on_disk(stage(spark.range(3)))
+
+
+def test_only_a_staged_table_can_be_released(spark, tmp_path):
+    staged = stage(spark.range(3))
+    staged.write.parquet(f"{tmp_path}/own")
+    release(staged)
+    with pytest.raises(KeyError):
+        release(own := spark.read.parquet(f"{tmp_path}/own"))
+    assert is_on_disk(own) and not is_on_disk(staged)
