@@ -3,40 +3,33 @@
 from __future__ import annotations
 
 import codecs
-import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UTF_8 = "utf-8"
+from tallyhouse.functions.charsets import page_codec
 
-_DECLARED_CHARSET = re.compile(rb"""<meta\s[^<>]*?charset\s*=\s*["']?\s*([\w.:-]+)""", re.IGNORECASE)
+UTF_8 = "utf-8"
+BAD_ENCODING = "bad_encoding"
 
 
 def decoded(files: DataFrame, encoding: str = UTF_8, *, html: bool = False) -> DataFrame:
     """Replace the bytes in ``content`` by their text in ``body``, and by ``undecodable``.
 
-    That is null for a sound file. A file with any undecodable byte keeps all its bytes there, and its body is only an
-    approximation. With ``html``, a known charset that a page declares overrides ``encoding``.
+    That is null for a sound file. A file with any undecodable byte, or whose text cannot be stored as UTF-8, keeps all
+    its bytes there, and its body is only an approximation. With ``html``, the encoding that a page asks for by
+    :mod:`tallyhouse.functions.charsets` overrides ``encoding``.
     """
 
-    def charset(content: bytes) -> str:
-        declared = html and _DECLARED_CHARSET.search(content)
-        try:
-            # The declaration was read as ASCII, so a charset that spells it otherwise cannot be the page's.
-            return declared[1].decode() if declared and b"<meta ".decode(declared[1].decode()) == "<meta " else encoding
-        except (LookupError, UnicodeError):
-            return encoding
-
-    def text_of(content: bytes) -> str | None:
+    def as_utf_8(content: bytes) -> bytes | None:
         try:
-            return content.decode(charset(content))
+            return content.decode((html and page_codec(content)) or encoding).encode()
         except UnicodeError:
             return None
 
     def texts_of(contents: pa.Array) -> pa.Array:
-        return pa.array(map(text_of, contents.to_pylist()), pa.string())
+        return pa.array(map(as_utf_8, contents.to_pylist()), pa.string())
 
     content = F.col("content")
     is_plain = codecs.lookup(encoding).name == UTF_8 and not html
@@ -48,6 +41,11 @@ def decoded(files: DataFrame, encoding: str = UTF_8, *, html: bool = False) -> D
     return files.withColumn("body", text).withColumns(columns).drop("content")
 
 
+def optional_column(rows: DataFrame, name: str, otherwise: Column) -> Column:
+    """The column ``name`` if ``rows`` have it, and else another value under that name."""
+    return (F.col(name) if name in rows.columns else otherwise).alias(name)
+
+
 def undecodable(files: DataFrame) -> Column:
     """The column of that name, which is null throughout for files that came as text."""
-    return (F.col("undecodable") if "undecodable" in files.columns else F.lit(None).cast("binary")).alias("undecodable")
+    return optional_column(files, "undecodable", F.lit(None).cast("binary"))

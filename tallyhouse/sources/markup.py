@@ -46,6 +46,13 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENTITY = re.compile(r"&#?\w+;")
+# A reference by number, and its first eight significant digits, which are already more than any character has.
+_NUMBERED = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+def _unescaped(text: str) -> str:
+    """Decode entities. Numbers are shortened first, because Python refuses to read one of thousands of digits."""
+    return unescape(_NUMBERED.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def _parse(page: str) -> Element:
@@ -80,7 +87,7 @@ def _parse(page: str) -> Element:
             else:
                 open_tags.append(tag)
         if text:
-            tree.data(unescape(text) if "&" in text else text)
+            tree.data(_unescaped(text) if "&" in text else text)
     while open_tags:
         tree.end(open_tags.pop())
     return root
@@ -89,7 +96,7 @@ def _parse(page: str) -> Element:
 def _attributes(text: str) -> dict[str, str]:
     """The first value of each attribute. Only complete entities are decoded, so ``&copy=1`` stays in an address."""
     found = reversed(_ATTRIBUTE.findall(text))
-    return {name.lower(): _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value)) for name, *value in found}
+    return {name.lower(): _ENTITY.sub(lambda entity: _unescaped(entity[0]), "".join(value)) for name, *value in found}
 
 
 def _text(element: Element) -> str:
