@@ -72,7 +72,7 @@ def test_texts_full_of_overlapping_repeats(spark, window, max_variants):
 def test_the_query_equals_counting_every_window(spark, tiny_archive):
     records = [(row["doc_id"], row["text"]) for row in stored(tiny_archive, "documents")]
     assert rows(queries.repeated_passages(spark, tiny_archive)) == bag(
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
         for doc_id, size, spans, kept in plain_removal(records, 400)
     )
 
