@@ -9,9 +9,8 @@ from tallyhouse.functions.dates import utc_date, week_start
 from tallyhouse.functions.money import contributed, total, total_or_zero
 from tallyhouse.operators.ordered import group_sum, running_sum, scan_groups
 from tallyhouse.schemas import DISCLOSURE_THRESHOLD, FILING_FIELDS, PERIOD, REPORT, TOTAL
-from tallyhouse.scratch import checkpoint
+from tallyhouse.sources.versioned import AppendTable
 from tallyhouse.streaming.job import RecomputedByKey, RunningAggregate, StreamJob
-from tallyhouse.streaming.journal import Journal
 from tallyhouse.views import DONOR, attributed, cash_slots, donations
 
 _DONOR_IN_REPORT = (*REPORT, *DONOR)
@@ -20,26 +19,17 @@ _DONOR_IN_REPORT = (*REPORT, *DONOR)
 class DistinctContributions(StreamJob):
     """Appends each contribution record to a clean ``table`` once, however late its copies come.
 
-    The table is its own memory: a batch is checked against the fingerprints stored in its buckets. Unlike the state of
-    a streaming ``dropDuplicates``, that needs no executor memory, and copies are merged before they are shuffled.
+    Spark's state holds a 32-byte fingerprint of every record. There is no watermark, which would let a late copy pass.
     """
 
     def __init__(self, contrib: DataFrame, folder: str) -> None:
         records = attributed(contrib).select(*PERIOD, *FILING_FIELDS["contrib"])
-        super().__init__(records, folder)
-        self.table = Journal(self.spark, f"{folder}/table", self._fingerprinted(records).schema, REPORT)
-
-    @staticmethod
-    def _fingerprinted(records: DataFrame) -> DataFrame:
-        return records.withColumn("fingerprint", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+        fingerprinted = records.withColumn("fingerprint", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+        super().__init__(fingerprinted.dropDuplicates(["fingerprint"]).drop("fingerprint"), folder)
+        self.table = AppendTable(self.spark, f"{folder}/table", records.schema, PERIOD)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = self._fingerprinted(batch.distinct())
-        if batch_id > 0:
-            records = checkpoint(records)
-            seen = self.table.near(records, batch_id).select("fingerprint")
-            records = records.join(seen, "fingerprint", "left_anti")
-        self.table.append(records, batch_id)
+        self.table.append(batch, batch_id)
 
     def summary(self) -> DataFrame:
         """The ``records`` and the ``amount`` that the clean table holds of each report."""

@@ -6,15 +6,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.partitions import in_partitions, partition_values
-from tallyhouse.operators.relational import lookup, union_all
+from tallyhouse.operators.relational import lookup
 from tallyhouse.schemas import PERIOD
-from tallyhouse.scratch import checkpoint
-from tallyhouse.sources.tables import empty_table
+from tallyhouse.scratch import stage, staging_scope
+from tallyhouse.sources import storage
+from tallyhouse.sources.tables import empty_table, partitioned_writer
 from tallyhouse.sources.versioned import KeyedTable
-from tallyhouse.streaming.journal import Journal
 
 
 class StreamJob(ABC):
@@ -26,15 +27,24 @@ class StreamJob(ABC):
         self.spark = stream.sparkSession
         self.stream = stream
         self.folder = folder
+        self.progress = f"{folder}/progress"
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch to the job's tables. Applying it again must change nothing."""
+        """Apply one micro-batch to the job's tables. Applying it again must change nothing.
+
+        What it stages is removed afterwards, so a job can run for any length of time.
+        """
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start the job in the background with one of Spark's triggers, such as ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with staging_scope(self.spark):
+                self.process(batch, batch_id)
+
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(process)
+        return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived so far, then stop."""
@@ -57,9 +67,9 @@ class RunningAggregate(StreamJob):
 class RecomputedByKey(StreamJob):
     """Keeps a result that depends on a key's whole history, which a late row can rewrite.
 
-    Such a history has no bound, so it is kept in a journal table and not in one state row. Each batch recomputes the
-    keys that it touches with the batch function ``compute``, and writes the results that differ from the stored ones.
-    ``key`` includes year and period, and ``compute`` gives at most one row per key.
+    Such a history has no bound, so it is kept in a Parquet table by period and batch, and not in one state row. Each
+    batch recomputes the keys that it touches with the batch function ``compute``, and writes the results that differ
+    from the stored ones. ``key`` includes year and period, and ``compute`` gives at most one row per key.
     """
 
     def __init__(
@@ -68,22 +78,25 @@ class RecomputedByKey(StreamJob):
         super().__init__(stream, folder)
         self.key = key
         self.compute = compute
-        self.journal = Journal(self.spark, f"{folder}/journal", stream.schema, key)
+        self.history = f"{folder}/history"
         schema = compute(empty_table(self.spark, stream.schema)).schema
         self.table = KeyedTable(self.spark, f"{folder}/table", schema, key, PERIOD)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.journal.append(batch, batch_id)
-        if batch_id == 0:
-            self.table.upsert(self.compute(arrived), batch_id)
+        # A hash can name a folder whatever characters the year and period hold.
+        arrived = stage(batch.withColumn("period_hash", F.xxhash64(*PERIOD)))
+        writer = partitioned_writer(arrived.withColumn("batch", F.lit(batch_id)), ["period_hash", "batch"])
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.history)
+        periods = partition_values(arrived, ["period_hash", *PERIOD]) if batch_id else []
+        if not periods:
+            self.table.upsert(self.compute(arrived.select(*batch.columns)), batch_id)
             return
-        touched = checkpoint(arrived.select(*self.key).distinct())
-        in_periods = in_partitions(PERIOD, partition_values(touched, PERIOD))
-
-        def of_touched_keys(rows: DataFrame) -> DataFrame:
-            return lookup(rows.where(in_periods), touched, self.key, "left_semi")
 
-        histories = checkpoint(union_all([of_touched_keys(self.journal.near(touched, batch_id)), arrived]))
-        now, before = checkpoint(self.compute(histories)), of_touched_keys(self.table.read(before=batch_id))
+        touched = stage(arrived.select(*self.key).distinct())
+        folders = {storage.literal_pattern(f"{self.history}/period_hash={hashed}") for hashed, *_ in periods}
+        history = self.spark.read.schema(batch.schema).parquet(*folders, recursiveFileLookup=True)
+        stored = self.table.read(before=batch_id).where(in_partitions(PERIOD, [period[1:] for period in periods]))
+        history, before = (lookup(rows, touched, self.key, "left_semi") for rows in (history, stored))
+        now = stage(self.compute(stage(history)))
         changed = lookup(now, before, now.columns, "left_anti")
         self.table.upsert(changed, batch_id, withdraw=lookup(before, now.select(*self.key), self.key, "left_anti"))

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
 from tallyhouse.functions.dates import SECONDS_PER_DAY, utc_date
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.annual import yearly_profiles
 from tallyhouse.plans.rollup import cash_positions, report_figures
-from tallyhouse.schemas import MONEY, REPORT, record
-from tallyhouse.scratch import checkpoint
+from tallyhouse.schemas import REPORT
+from tallyhouse.scratch import stage
 from tallyhouse.sources.summaries import MATRIX_KEY
 from tallyhouse.sources.tables import Filings
 from tallyhouse.sources.versioned import KeyedTable
 from tallyhouse.streaming.job import RunningAggregate, StreamJob
-from tallyhouse.streaming.journal import Journal
 from tallyhouse.views import attributed
 
 _PAIR = ("expense_row_id", "cover_row_id")
@@ -32,7 +30,7 @@ def filer_profiles(covers: DataFrame, folder: str) -> RunningAggregate:
     return RunningAggregate(yearly_profiles(covers), MATRIX_KEY, folder)
 
 
-def pair_with_covers(expenses: DataFrame, covers: DataFrame, how: str) -> DataFrame:
+def pair_with_covers(expenses: DataFrame, covers: DataFrame) -> DataFrame:
     """Join expenses to the covers of their report that landed at most 24 hours before or after them.
 
     A cover is filed under its own day and the two beside it, so an expense meets only covers that are close in time.
@@ -42,36 +40,27 @@ def pair_with_covers(expenses: DataFrame, covers: DataFrame, how: str) -> DataFr
     dated = expenses.select(*REPORT, "expense_row_id", "expamt", "landed_at", day.alias("day"))
     apart = F.abs(F.unix_micros("expense.landed_at") - F.unix_micros("cover.landed_at"))
     same = [F.col(f"expense.{name}") == F.col(f"cover.{name}") for name in (*REPORT, "day")]
-    pairs = dated.alias("expense").join(nearby.alias("cover"), [*same, apart <= SECONDS_PER_DAY * 1_000_000], how)
+    pairs = dated.alias("expense").join(nearby.alias("cover"), [*same, apart <= SECONDS_PER_DAY * 1_000_000])
     return pairs.select(*_PAIR, *(f"expense.{name}" for name in REPORT), "expamt")
 
 
 class ExpenseCoverMatch(StreamJob):
     """Keeps a ``table`` of each expense with every cover that was sent along with it, or with a null if none was.
 
-    An outer join of two streams needs a watermark, which would drop late rows and hold back the last ones. Here both
-    streams go to a journal instead. An expense is listed as unmatched at once, until a cover comes for it.
+    An outer join of two streams needs a watermark, which would drop late rows and hold back the last ones. An inner
+    join does not. So every expense also passes by the join, and is listed as unmatched until a cover comes for it.
     """
 
     def __init__(self, expense: DataFrame, covers: DataFrame, folder: str) -> None:
-        arrivals = union_all(
-            [
-                expense.select(F.col("row_id").alias("expense_row_id"), *REPORT, "landed_at", "expamt"),
-                attributed(covers).select(F.col("row_id").alias("cover_row_id"), *REPORT, "landed_at"),
-            ]
-        )
-        super().__init__(arrivals, folder)
-        self.journal = Journal(self.spark, f"{folder}/journal", arrivals.schema, REPORT)
-        schema = record(**dict.fromkeys(_PAIR, LongType()), **dict.fromkeys(REPORT, StringType()), expamt=MONEY)
-        self.table = KeyedTable(self.spark, f"{folder}/table", schema, _PAIR)
+        expenses = expense.select(F.col("row_id").alias("expense_row_id"), *REPORT, "landed_at", "expamt")
+        pairs = pair_with_covers(attributed(expenses), attributed(covers).withColumnRenamed("row_id", "cover_row_id"))
+        super().__init__(union_all([pairs, expenses.drop("landed_at")]), folder)
+        self.table = KeyedTable(self.spark, f"{folder}/table", self.stream.schema, _PAIR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.journal.append(batch, batch_id)
-        earlier = self.journal.near(arrived, batch_id)
-        is_expense, is_cover = map(F.isnotnull, _PAIR)
-
-        all_covers = union_all([earlier, arrived]).where(is_cover)
-        of_new_expenses = pair_with_covers(arrived.where(is_expense), all_covers, "left")
-        of_new_covers = checkpoint(pair_with_covers(earlier.where(is_expense), arrived.where(is_cover), "inner"))
-        now_matched = of_new_covers.selectExpr("expense_row_id", "bigint(NULL) AS cover_row_id").distinct()
-        self.table.upsert(union_all([of_new_expenses, of_new_covers]), batch_id, withdraw=now_matched)
+        arrived, is_pair = stage(batch), F.isnotnull("cover_row_id")
+        pairs, new = arrived.where(is_pair), arrived.where(~is_pair)
+        unmatched = new.join(pairs.select("expense_row_id"), "expense_row_id", "left_anti")
+        earlier = pairs.select("expense_row_id").distinct().join(new, "expense_row_id", "left_anti")
+        now_matched = earlier.withColumn("cover_row_id", F.lit(None).cast("long"))
+        self.table.upsert(union_all([pairs, unmatched]), batch_id, withdraw=now_matched)
