@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.audits.fields import validate_filings
 from tallyhouse.audits.restatements import compare_crawl
 from tallyhouse.functions.decoding import UTF_8
-from tallyhouse.plans import annual, describe, download, end_to_end, extract, merge, warehouse
-from tallyhouse.plans.consolidate import consolidate
+from tallyhouse.plans import annual, describe, download, end_to_end, extract, merge, pivot, warehouse
+from tallyhouse.plans.consolidate import consolidate, is_unfinished
+from tallyhouse.plans.plain import publish_filings, publish_summaries
 from tallyhouse.plans.rollup import Rollup, write_reports
 from tallyhouse.plans.salvage import salvage_records
 from tallyhouse.schemas import FILING_TYPES, REPORT, REQUIRED_TYPES
@@ -21,47 +22,49 @@ from tallyhouse.sources import storage
 from tallyhouse.sources.code_lists import read_code_lists, regular_cycles
 from tallyhouse.sources.csv_tables import read_period_csv
 from tallyhouse.sources.dictionaries import DICTIONARY_NAME
-from tallyhouse.sources.documents import read_json_files
 from tallyhouse.sources.exports import Delivery, ExportFormat
 from tallyhouse.sources.files import read_files
-from tallyhouse.sources.fragments import FRAGMENT_FOLDERS
 from tallyhouse.sources.landing import LandingFolder
-from tallyhouse.sources.listing import list_files
+from tallyhouse.sources.loose import LooseFolder, read_fragments, read_matrix_documents
 from tallyhouse.sources.summaries import document_matrices
 from tallyhouse.sources.tables import publish, read_table, table_path
 from tallyhouse.streaming.exports import FolderIngest
 
+# In place of a list of measures: those that the matrices have.
+ALL_MEASURES = "all"
 
-def _delivery(spark: SparkSession, landing_dir: str, no_header: bool, encoding: str) -> Delivery:
-    return LandingFolder(spark, landing_dir, encoding=encoding).delivery(ExportFormat(skip_first_record=not no_header))
+
+def _delivery(spark: SparkSession, landing_dir: str, no_header: bool, encoding: str, **choices: str | bool) -> Delivery:
+    landing = LandingFolder(spark, landing_dir, encoding=encoding)
+    return landing.delivery(ExportFormat(skip_first_record=not no_header), **choices)
 
 
 def _pages(spark: SparkSession, pages_dir: str, encoding: str) -> DataFrame:
     return read_files(spark, pages_dir, "*.html", encoding, html=True)
 
 
-def _filing_table(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    """One filing type from a Parquet archive or from a folder of consolidated CSV, whichever ``tables_dir`` is."""
-    if storage.exists(spark, table_path(tables_dir, kind)):
-        return read_table(spark, tables_dir, kind)
+def _is_archive(spark: SparkSession, tables_dir: str, kind: str) -> bool:
     if not storage.exists(spark, tables_dir):
         raise FileNotFoundError(f"There is no folder of tables at {tables_dir}.")
-    return read_period_csv(spark, tables_dir, kind)
+    return storage.exists(spark, table_path(tables_dir, kind))
+
+
+def _filing_table(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """One filing type from a Parquet archive or from a folder of consolidated CSV, whichever ``tables_dir`` is."""
+    return (read_table if _is_archive(spark, tables_dir, kind) else read_period_csv)(spark, tables_dir, kind)
 
 
 def _covers(spark: SparkSession, tables_dir: str, year: str) -> DataFrame:
-    """A year's covers. CSV has no row ids, so there a later period, and then a later row, counts as loaded later."""
-    covers = _filing_table(spark, tables_dir, "filer").where(F.col("year") == year)
-    if "row_id" in covers.columns:
-        return covers
-    return covers.withColumn(
-        "row_id", F.expr("struct(try_cast(period AS int) AS number, period, monotonically_increasing_id())")
-    )
+    """A year's covers. CSV has no row ids, so there a later period, file and row counts as filed later."""
+    is_wanted = F.col("year") == year
+    if _is_archive(spark, tables_dir, "filer"):
+        return read_table(spark, tables_dir, "filer").where(is_wanted)
+    return annual.in_filing_order(read_period_csv(spark, tables_dir, "filer", is_wanted, placed=True), "place")
 
 
 def download_exports(spark: SparkSession, responses: str, landing_dir: str, out_dir: str, force: bool = False) -> None:
     """List the export files to fetch, going by the Parquet table of saved portal responses and what has landed."""
-    download.plan_export_downloads(spark.read.parquet(responses), list_files(spark, landing_dir), out_dir, force)
+    download.plan_export_downloads(spark.read.parquet(responses), landing_dir, out_dir, force)
 
 
 def download_summaries(
@@ -75,8 +78,8 @@ def download_summaries(
     encoding: str = UTF_8,
 ) -> None:
     """List the summary pages to fetch, one for each filer in the landed cover files."""
-    filer_ids, landed = LandingFolder(spark, landing_dir, encoding=encoding).filer_ids(), list_files(spark, pages_dir)
-    download.plan_summary_downloads(filer_ids, spark.read.parquet(responses), landed, out_dir, force, summary_url)
+    filer_ids = LandingFolder(spark, landing_dir, encoding=encoding).filer_ids()
+    download.plan_summary_downloads(filer_ids, spark.read.parquet(responses), pages_dir, out_dir, force, summary_url)
 
 
 def extract_exports(
@@ -86,51 +89,61 @@ def extract_exports(
     no_header: bool = False,
     encoding: str = UTF_8,
     add: bool = False,
+    plain: bool = False,
 ) -> None:
-    """Store the landed CSV files as JSON fragments, in place of all earlier ones or only of the delivered filers'."""
+    """Store the landed CSV files as JSON fragments, in place of all earlier ones or only of the delivered filers'.
+
+    With --plain, each is a file of its own below exports/, which replaces only the file of the same name.
+    """
     delivery = _delivery(spark, landing_dir, no_header, encoding)
-    if add:
+    if add and not plain:
         merge.add_filings(delivery, out_dir)
     else:
-        publish(extract.extract_filings(delivery, out_dir), f"{out_dir}/extracted", "source=export_files")
+        account = publish_filings(delivery, out_dir, add) if plain else extract.extract_filings(delivery, out_dir)
+        publish(account, f"{out_dir}/extracted", "source=export_files")
 
 
 def extract_summaries(
-    spark: SparkSession, pages_dir: str, out_dir: str, encoding: str = UTF_8, add: bool = False
+    spark: SparkSession, pages_dir: str, out_dir: str, encoding: str = UTF_8, add: bool = False, plain: bool = False
 ) -> None:
-    """Store the saved pages as JSON matrices, likewise. A charset that a page declares overrides the encoding."""
+    """Store the saved pages as JSON matrices, likewise. A charset that a page declares overrides the encoding.
+
+    With --plain, each is a file of its own below summaries/.
+    """
     pages = _pages(spark, pages_dir, encoding)
-    if add:
+    if add and not plain:
         merge.add_summaries(pages, out_dir)
     else:
-        publish(extract.extract_summaries(pages, out_dir), f"{out_dir}/extracted", "source=summary_pages")
+        account = publish_summaries(pages, out_dir, add) if plain else extract.extract_summaries(pages, out_dir)
+        publish(account, f"{out_dir}/extracted", "source=summary_pages")
 
 
 def pack_documents(spark: SparkSession, fragments_dir: str, matrices_dir: str, out_dir: str) -> None:
     """Start an extract folder, to which deliveries can be added, from documents that lie one to a file elsewhere."""
     if any(storage.exists(spark, f"{out_dir}/{name}") for name in ("fragments", "matrices")):
         raise FileExistsError(f"{out_dir} already holds documents.")
-    merge.pack_documents(*(read_files(spark, folder, "*.json") for folder in (fragments_dir, matrices_dir)), out_dir)
+    fragments, matrices = LooseFolder(spark, fragments_dir), LooseFolder(spark, matrices_dir)
+    merge.pack_documents(fragments.fragment_slices(), matrices.documents(), out_dir)
 
 
 def salvage_exports(
     spark: SparkSession, landing_dir: str, out_dir: str, no_header: bool = False, encoding: str = UTF_8
 ) -> None:
     """Recover the sound records of rejected files, and quarantine only the faulty ones."""
-    salvage_records(_delivery(spark, landing_dir, no_header, encoding), out_dir)
+    salvage_records(_delivery(spark, landing_dir, no_header, encoding, whole_ends=True), out_dir)
 
 
 def compare_summaries(
     spark: SparkSession, matrices_dir: str, pages_dir: str, out_dir: str, encoding: str = UTF_8
 ) -> None:
     """Write every figure of the stored matrices that newly saved pages restate, add or withdraw."""
-    docs, pages = read_json_files(spark, matrices_dir, ["year"]), _pages(spark, pages_dir, encoding)
+    docs, pages = read_matrix_documents(spark, matrices_dir), _pages(spark, pages_dir, encoding)
     publish(compare_crawl(docs, pages, f"{out_dir}/restatements"), f"{out_dir}/restatements", "figures")
 
 
 def transform_exports(spark: SparkSession, fragments_dir: str, out_dir: str, force: bool = False) -> None:
     """Consolidate fragments into CSV tables. Finished periods are left alone unless forced."""
-    consolidate(read_json_files(spark, fragments_dir, FRAGMENT_FOLDERS), out_dir, force)
+    consolidate(read_fragments(spark, fragments_dir, None if force else is_unfinished(spark, out_dir)), out_dir, force)
 
 
 def transform_summaries(
@@ -140,11 +153,19 @@ def transform_summaries(
     code_lists: str,
     out_dir: str,
     profile_year: str = annual.PROFILE_YEAR,
+    measures: str | None = None,
 ) -> None:
-    """Write the annual summary of the stored matrices, with the filers' profiles from the cover table."""
-    documents = document_matrices(read_json_files(spark, matrices_dir, ["year"]))
-    cycles = regular_cycles(read_code_lists(spark, code_lists))
-    annual.write_annual_summary(documents, _covers(spark, tables_dir, profile_year), cycles, out_dir, profile_year)
+    """Write the annual summary of the stored matrices, with the filers' profiles from the cover table.
+
+    It has the seven usual measures, those that --measures lists with commas, or with "all" whatever each year has.
+    """
+    documents = document_matrices(read_matrix_documents(spark, matrices_dir))
+    covers, cycles = _covers(spark, tables_dir, profile_year), regular_cycles(read_code_lists(spark, code_lists))
+    if measures is None:
+        annual.write_annual_summary(documents, covers, cycles, out_dir, profile_year)
+    else:
+        listed = None if measures == ALL_MEASURES else measures.split(",")
+        pivot.write_wide_summary(documents, covers, cycles, out_dir, profile_year, listed)
 
 
 def aggregate_exports(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -152,9 +173,9 @@ def aggregate_exports(spark: SparkSession, tables_dir: str, out_dir: str) -> Non
     write_reports(Rollup({kind: _filing_table(spark, tables_dir, kind) for kind in REQUIRED_TYPES}), out_dir)
 
 
-def describe_exports(spark: SparkSession, landing_dir: str, out_dir: str) -> None:
+def describe_exports(spark: SparkSession, landing_dir: str, out_dir: str, encoding: str = UTF_8) -> None:
     """Write the schema catalog of the data dictionaries at <site>/<year>/<period>/readme.txt."""
-    describe.describe_exports(read_files(spark, landing_dir, DICTIONARY_NAME), out_dir)
+    describe.describe_exports(read_files(spark, landing_dir, DICTIONARY_NAME, encoding), out_dir)
 
 
 def validate_exports(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -190,6 +211,23 @@ def run_summaries(
     end_to_end.pages_to_summary(_pages(spark, pages_dir, encoding), covers, cycles, out_dir, profile_year)
 
 
+def run_warehouse(
+    spark: SparkSession,
+    landing_dir: str,
+    pages_dir: str,
+    code_lists: str,
+    out_dir: str,
+    profile_year: str = annual.PROFILE_YEAR,
+    no_header: bool = False,
+    encoding: str = UTF_8,
+    view: str | None = None,
+) -> None:
+    """Extract the cover files and the pages, transform and load in one go."""
+    covers, pages = _delivery(spark, landing_dir, no_header, encoding, kind="filer"), _pages(spark, pages_dir, encoding)
+    cycles = regular_cycles(read_code_lists(spark, code_lists))
+    end_to_end.landing_to_warehouse(covers, pages, cycles, out_dir, profile_year, view)
+
+
 def merge_exports(
     spark: SparkSession, landing_dir: str, store_dir: str, no_header: bool = False, encoding: str = UTF_8
 ) -> None:

@@ -11,6 +11,7 @@ from tallyhouse.plans.extract import accepted_matrices
 from tallyhouse.schemas import TOTAL
 from tallyhouse.scratch import stage
 from tallyhouse.session import run_together
+from tallyhouse.sources.documents import unreadable
 from tallyhouse.sources.quarantine import quarantine
 from tallyhouse.sources.summaries import MATRIX_KEY, document_matrices
 
@@ -21,7 +22,7 @@ def compare_crawl(docs: DataFrame, pages: DataFrame, out_dir: str) -> DataFrame:
     def readable_matrices() -> DataFrame:
         is_unreadable = F.isnull("matrix")
         stored = stage(document_matrices(docs).withColumn("body", F.when(is_unreadable, F.col("body"))))
-        quarantine(stored.where(is_unreadable).withColumn("reason", F.lit("bad_json")), out_dir, "summary_docs")
+        quarantine(unreadable(stored.where(is_unreadable)), out_dir, "summary_docs")
         return stored.where(~is_unreadable)
 
     old, new = run_together(docs.sparkSession, readable_matrices, lambda: accepted_matrices(pages, out_dir))

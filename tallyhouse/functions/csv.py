@@ -50,6 +50,11 @@ def records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?!{_LINE_END})({_REST_OF_RECORD}){_LINE_END}"), 1)
 
 
+def first_record(text: Column | str) -> Column:
+    """The text of the first record; empty if there is none."""
+    return F.regexp_extract(text, f"(?!{_LINE_END})({_REST_OF_RECORD}){_LINE_END}", 1)
+
+
 def first_fields(text: Column | str) -> Column:
     """The first field of each record, still in its quotes. An unclosed quote runs to the end of the text."""
     first = rf"{_QUOTED_PART}(?:[^,\r\n]++|{_LONE_CR})*+"

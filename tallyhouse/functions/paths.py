@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The longest name that common file systems take, and the longest path that object stores do.
+MAX_NAME_BYTES, MAX_PATH_BYTES = 255, 1_024
+
+# How Spark names the folder of a null partition, and the characters that it escapes in the name of any other.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
+_DIGITS = 20
+
 
 def file_name(path: Column | str) -> Column:
     """The text after the last slash."""
@@ -41,3 +52,37 @@ def rebased_folder(path: Column | str, zone: str) -> Column:
     """A file's folder with its first component replaced by ``zone``."""
     parts = F.split(path, "/")
     return F.concat_ws("/", F.lit(zone), F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0))))
+
+
+def is_plain_name(name: Column, max_bytes: int = MAX_NAME_BYTES) -> Column:
+    """Whether a file or folder can have just this name."""
+    return ~name.isin("", ".", "..") & (F.octet_length(name) <= max_bytes) & ~name.rlike(r"[/\x00-\x1F\x7F]")
+
+
+def is_plain_path(path: Column | str) -> Column:
+    """Whether a relative path consists of plain names. Such a path cannot lead out of its folder."""
+    return (F.octet_length(path) <= MAX_PATH_BYTES) & F.forall(F.split(path, "/"), lambda name: is_plain_name(name))
+
+
+def in_natural_order(path: Column | str) -> Column:
+    """A key by which the numbers in paths sort as numbers, so that ``part-99999`` comes before ``part-100000``."""
+    padded = F.regexp_replace(path, "[0-9]+", "0" * _DIGITS + "$0")
+    return F.regexp_replace(padded, f"(?<![0-9])0+(?=[0-9]{{{_DIGITS}}})", "")
+
+
+def unescaped(path: Column) -> Column:
+    """A path with its percent escapes resolved. A plus sign stays, and so does text that is not escaped properly."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+
+def partition_folder(name: str, value: str | None) -> str:
+    """The name that Spark gives the folder of a partition."""
+    return f"{name}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', value) if value else _NULL_PARTITION}"
+
+
+def partition_value(path: str, name: str, partition_by: Sequence[str]) -> Column:
+    """One of the columns ``partition_by``, from a path such as ``year=2014/period=3/a.csv`` or ``2014/3.csv``."""
+    levels, labelled = len(partition_by) - 1 - partition_by.index(name), rf"(?:\A|/){name}=([^/]*)/"
+    plain = folder_above(path, levels) if levels else F.substring_index(file_name(path), ".", 1)
+    value = F.nullif(unescaped(F.regexp_extract(path, labelled, 1)), F.lit(_NULL_PARTITION))
+    return F.when(F.col(path).rlike(labelled), value).otherwise(plain).alias(name)

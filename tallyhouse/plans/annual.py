@@ -6,18 +6,20 @@ most recent reporting cycle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import first_where, text_array
+from tallyhouse.functions.decoding import undecodable
 from tallyhouse.functions.money import parse_money
 from tallyhouse.functions.text import column_name
 from tallyhouse.operators.relational import latest_rows
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_tables import write_csv
+from tallyhouse.sources.documents import BAD_JSON, damage
 from tallyhouse.sources.quarantine import quarantine
 from tallyhouse.sources.summaries import MATRIX_KEY
 
@@ -78,7 +80,7 @@ def flatten_matrices(matrices: DataFrame, regular_cycles: Sequence[str]) -> Data
         {"totals": totals_row("matrix"), "most_recent_cycle": most_recent_cycle("matrix", regular_cycles)}
     )
     reason = (
-        F.when(F.isnull("matrix"), "bad_json")
+        F.when(F.isnull("matrix"), F.coalesce(damage(matrices), F.lit(BAD_JSON)))
         .when(totals.isNull(), "no_totals_row")
         .when(cycle.isNull(), "no_cycle")
     )
@@ -105,6 +107,15 @@ def total_or_latest(matrices: DataFrame, regular_cycles: Sequence[str]) -> DataF
     return parsed.select(*MATRIX_KEY, "heading", "measure", "most_recent_cycle", "origin", "amount", note.alias("note"))
 
 
+def in_filing_order(covers: DataFrame, *place: str) -> DataFrame:
+    """Give covers that have no ``row_id`` one that rises with their period, and within it with the columns ``place``.
+
+    Periods compare as numbers and then as text. Those that are no number come first.
+    """
+    number = F.when(F.col("period").rlike(r"\A[0-9]{1,9}\z"), F.col("period").try_cast("int")).alias("number")
+    return covers.withColumn("row_id", F.struct(number, "period", *place))
+
+
 def yearly_profiles(covers: DataFrame) -> DataFrame:
     """The ``row_id`` and profile of the last cover of each ``year`` and ``filer_id``. ``covers`` may be a stream."""
     profiles = covers.where(F.col("filerid").isNotNull()).select(
@@ -116,6 +127,26 @@ def yearly_profiles(covers: DataFrame) -> DataFrame:
     return latest_rows(profiles, MATRIX_KEY, "row_id")
 
 
+def with_profiles(figures: DataFrame, covers: DataFrame, profile_year: str) -> DataFrame:
+    """Add to each ``filer_id`` its profile of one year, which is null without a cover in that year."""
+    profiles = yearly_profiles(covers.where(F.col("year") == profile_year)).select("filer_id", *PROFILE_FIELDS)
+    return figures.join(profiles, "filer_id", "left").select(*figures.columns, *PROFILE_FIELDS)
+
+
+def screen_documents(
+    documents: DataFrame, regular_cycles: Sequence[str], figures: Iterable[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Flatten the documents once, and take ``figures`` from their ``measures``.
+
+    Returns the accepted documents with those and their ``most_recent_cycle``, and what the quarantine keeps of the rest.
+    """
+    is_accepted = F.col("reason").isNull()
+    findings = ["file_path", "reason", F.when(~is_accepted, F.col("body")).alias("body"), undecodable(documents)]
+    flattened = flatten_matrices(documents, regular_cycles)
+    judged = checkpoint(flattened.select(*findings, *MATRIX_KEY, *figures, "most_recent_cycle"))
+    return judged.where(is_accepted).select(*judged.columns[len(findings) :]), judged.where(~is_accepted)
+
+
 def _measure_column(name: str) -> Column:
     return first_where("measures", lambda found: found["measure"] == name)["value"].alias(name)
 
@@ -132,25 +163,12 @@ def write_annual_summary(
     ``documents`` has ``year``, ``filer_id`` and ``matrix``, and for the quarantine ``file_path`` and ``body``. Every
     year shows the profile of ``profile_year``; a filer without a cover in that year stays, with a null profile.
     """
-    accepted = F.col("reason").isNull()
-    judged = checkpoint(
-        flatten_matrices(documents, regular_cycles).select(
-            *MATRIX_KEY,
-            *map(_measure_column, MEASURES),
-            "most_recent_cycle",
-            "file_path",
-            "reason",
-            F.when(~accepted, F.col("body")).alias("body"),
-        )
-    )
-    amounts = (parse_money(F.col(name)).alias(name) for name in MEASURES)
-    figures = judged.where(accepted).select(*MATRIX_KEY, *amounts, "most_recent_cycle")
-    profiles = yearly_profiles(covers.where(F.col("year") == profile_year)).select("filer_id", *PROFILE_FIELDS)
+    accepted, rejected = screen_documents(documents, regular_cycles, map(_measure_column, MEASURES))
+    figures = accepted.withColumns({name: parse_money(F.col(name)) for name in MEASURES})
 
     def write() -> DataFrame:
-        summary = checkpoint(figures.join(profiles, "filer_id", "left").select(*figures.columns, *PROFILE_FIELDS))
+        summary = checkpoint(with_profiles(figures, covers, profile_year))
         write_csv(summary, out_dir, SUMMARY_NAME, ["year"])
         return summary
 
-    spark = documents.sparkSession
-    return run_together(spark, write, lambda: quarantine(judged.where(~accepted), out_dir, "summary_docs"))[0]
+    return run_together(documents.sparkSession, write, lambda: quarantine(rejected, out_dir, "summary_docs"))[0]

@@ -10,9 +10,10 @@ from __future__ import annotations
 import functools
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.decoding import undecodable
 from tallyhouse.operators.partitions import in_partitions, partition_values
 from tallyhouse.operators.relational import union_all
 from tallyhouse.schemas import FILING_TYPES, PERIOD
@@ -20,6 +21,7 @@ from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.session import run_together
 from tallyhouse.sources import storage
 from tallyhouse.sources.csv_tables import write_period_csv
+from tallyhouse.sources.documents import damage, position, sound_body, unreadable
 from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, parsed_records, typed_members, with_fragment_keys
 from tallyhouse.sources.quarantine import quarantine, read_quarantine
 
@@ -42,6 +44,11 @@ def finished_outputs(spark: SparkSession, out_dir: str) -> list[tuple[str, ...]]
     return [_folder_values(marker)[:-1] for marker in markers]
 
 
+def is_unfinished(spark: SparkSession, out_dir: str) -> Column:
+    """Whether a filing type and period has no finished output, so that its fragments must be read."""
+    return ~in_partitions(FRAGMENT_FOLDERS, finished_outputs(spark, out_dir))
+
+
 def consolidate(fragments: DataFrame, out_dir: str, force: bool = False) -> DataFrame:
     """Write every unfinished output that has records, or with ``force`` every one; quarantine unreadable fragments.
 
@@ -54,12 +61,12 @@ def consolidate(fragments: DataFrame, out_dir: str, force: bool = False) -> Data
 
     is_unreadable, is_record = F.isnotnull("body"), F.isnotnull("index")
     # In this order, each of the steps below reads only its own part of the staged table.
-    parsed = due.sortWithinPartitions("filing_type").withColumn("records", parsed_records("body"))
+    parsed = due.sortWithinPartitions("filing_type").withColumn("records", parsed_records(sound_body(due)))
     trimmed = parsed.withColumn("body", F.when(F.isnull("records"), F.col("body")))
-    kept = (*FRAGMENT_FOLDERS, "file_path", "body")
+    kept = (*FRAGMENT_FOLDERS, "file_path", position(due), "body", damage(due).alias("damage"), undecodable(due))
     split = trimmed.select(*kept, F.posexplode_outer("records").alias("index", "record"))
-    judged = stage(split.selectExpr(*kept, "index", *typed_members("record")))
-    rejected = judged.where(is_unreadable).withColumn("reason", F.lit("bad_json"))
+    judged = stage(split.selectExpr("* EXCEPT (record)", *typed_members("record")))
+    rejected = unreadable(judged.where(is_unreadable))
     if skipped:
         earlier = read_quarantine(spark, out_dir).where(F.col("source") == "filing_fragments")
         rejected = union_all([rejected, checkpoint(with_fragment_keys(earlier).where(is_skipped))])
@@ -73,12 +80,12 @@ def consolidate(fragments: DataFrame, out_dir: str, force: bool = False) -> Data
     def write(kind: str) -> None:
         folder = tables_folder(out_dir)
         records = judged.where(is_record & (F.col("filing_type") == kind))
-        write_period_csv(records, folder, kind, keep_others=not force)
+        write_period_csv(records, folder, kind, keep_others=not force, order=["file_path", "position", "index"])
         written = storage.glob(spark, folder, f"{kind}/{_PERIOD_FOLDERS}")
         storage.touch(spark, folder, [f"{path}/{_FINISHED}" for path in written if _folder_values(path) in outputs])
 
     kinds = FILING_TYPES if force else {kind for kind, *_ in outputs}
     run_together(spark, *(functools.partial(write, kind) for kind in kinds))
-    return judged.where(F.zeroifnull("index") == 0).groupBy("filing_type", *PERIOD).agg(
+    return judged.where("position = 0 AND zeroifnull(index) = 0").groupBy("filing_type", *PERIOD).agg(
         F.count("*").alias("fragments"), F.count_if(is_unreadable).alias("unreadable")
     )

@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import PERIOD
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.session import run_together
+from tallyhouse.sources.listing import sizes_at
 from tallyhouse.sources.portal import file_manifest
 from tallyhouse.sources.tables import publish
 
 SUMMARY_URL = "https://summary.example/totals?Filer="
 
+# What has landed: a table of ``file_path`` and ``size_bytes``, or the folder in which the planned paths are looked up.
+Landed = DataFrame | str
 
-def decide_fetches(targets: DataFrame, landed: DataFrame, responses: DataFrame, force: bool = False) -> DataFrame:
+
+def decide_fetches(targets: DataFrame, landed: Landed, responses: DataFrame, force: bool = False) -> DataFrame:
     """Add ``landed_size``, ``remote_size`` and ``action`` to rows of ``target_path`` and ``url``.
 
     The action is ``fetch_new`` if nothing has landed at the path and ``fetch_changed`` if the sizes differ; a size that
     the server did not announce counts as 0. Anything else is ``cached``, or ``fetch_forced`` with ``force``.
     """
+    if isinstance(landed, str):
+        targets = stage(targets)
+        landed = sizes_at(targets.select(F.col("target_path").alias("file_path")), landed)
     landed_sizes = landed.select(F.col("file_path").alias("target_path"), F.col("size_bytes").alias("landed_size"))
     local = targets.join(landed_sizes, "target_path", "left")
     sized = local.join(responses.select("url", "remote_size"), "url", "left").fillna({"remote_size": 0})
@@ -37,8 +44,8 @@ def _publish_fetches(plan: DataFrame, out_dir: str, name: str) -> DataFrame:
     return plan
 
 
-def plan_export_downloads(responses: DataFrame, landed: DataFrame, out_dir: str, force: bool = False) -> DataFrame:
-    """Decide on every export file that the saved portal pages list, given the sizes of the ``landed`` files.
+def plan_export_downloads(responses: DataFrame, landed: Landed, out_dir: str, force: bool = False) -> DataFrame:
+    """Decide on every export file that the saved portal pages list, given what has ``landed``.
 
     Writes the files to fetch as ``exports_to_fetch`` and the links that cannot be followed as ``link_errors``.
     """
@@ -56,7 +63,7 @@ def plan_export_downloads(responses: DataFrame, landed: DataFrame, out_dir: str,
 def plan_summary_downloads(
     filer_ids: DataFrame,
     responses: DataFrame,
-    landed: DataFrame,
+    landed: Landed,
     out_dir: str,
     force: bool = False,
     summary_url: str = SUMMARY_URL,

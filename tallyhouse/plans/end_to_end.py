@@ -8,15 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.annual import PROFILE_YEAR, write_annual_summary
+from tallyhouse.plans.annual import PROFILE_YEAR, SUMMARY_NAME, in_filing_order, write_annual_summary
 from tallyhouse.plans.consolidate import tables_folder
 from tallyhouse.plans.extract import accepted_matrices
 from tallyhouse.plans.rollup import Rollup, write_reports
+from tallyhouse.plans.warehouse import load_summary_table
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_tables import write_period_csv
 from tallyhouse.sources.exports import Delivery
 from tallyhouse.sources.quarantine import quarantine
 
+# The order in which the records of one period count as filed.
+_AS_DELIVERED = ("file_path", "record_no")
+
 
 def exports_to_reports(delivery: Delivery, out_dir: str) -> Rollup:
     """Quarantine, consolidate and roll up a delivery, and write the thirteen reports.
@@ -32,10 +36,13 @@ def exports_to_reports(delivery: Delivery, out_dir: str) -> Rollup:
         write_reports(rollup, out_dir)
         return rollup
 
+    def write(kind: str) -> None:
+        write_period_csv(filings[kind], folder, kind, order=_AS_DELIVERED)
+
     return run_together(
         delivery.files.sparkSession,
         roll_up,
-        *(functools.partial(write_period_csv, records, folder, kind) for kind, records in filings.items()),
+        *(functools.partial(write, kind) for kind in filings),
         lambda: quarantine(delivery.rejected(), out_dir, "export_files"),
     )[0]
 
@@ -52,3 +59,27 @@ def pages_to_summary(
         {"file_path": F.format_string("%s/%s.json", "year", "filer_id"), "body": F.to_json("matrix")}
     )
     return write_annual_summary(documents, covers, regular_cycles, out_dir, profile_year)
+
+
+def landing_to_warehouse(
+    delivery: Delivery,
+    pages: DataFrame,
+    regular_cycles: Sequence[str],
+    out_dir: str,
+    profile_year: str = PROFILE_YEAR,
+    view: str | None = None,
+) -> DataFrame:
+    """Replace the warehouse table with the figures of saved pages and the profiles in a delivery's cover files.
+
+    The covers are also stored in their order under ``tables``, so that a later transform picks the same profiles.
+    Rejected cover files, pages and filer-years go to the quarantine. Returns the table's contents.
+    """
+    spark, cover_files = pages.sparkSession, delivery.only("filer").staged(parsed=True)
+    covers = cover_files.attributed().table("filer")
+    run_together(
+        spark,
+        lambda: pages_to_summary(pages, in_filing_order(covers, *_AS_DELIVERED), regular_cycles, out_dir, profile_year),
+        lambda: write_period_csv(covers, tables_folder(out_dir), "filer", order=_AS_DELIVERED),
+        lambda: quarantine(cover_files.rejected(), out_dir, "cover_files"),
+    )
+    return load_summary_table(spark, f"{out_dir}/{SUMMARY_NAME}", out_dir, view)

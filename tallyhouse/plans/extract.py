@@ -40,6 +40,11 @@ def extract_filings(delivery: Delivery, out_dir: str) -> DataFrame:
         lambda: fragment_folder(spark, out_dir).replace(to_fragments(delivery)),
         lambda: quarantine(delivery.rejected(), out_dir, "export_files"),
     )
+    return filings_account(delivery)
+
+
+def filings_account(delivery: Delivery) -> DataFrame:
+    """The :func:`file_account` of a staged delivery, whose items are records."""
     return file_account(delivery.files, delivery.attributed().records.withColumnRenamed("record", "value"))
 
 
@@ -63,9 +68,13 @@ def matrix_documents(matrices: DataFrame) -> DataFrame:
 def extract_summaries(pages: DataFrame, out_dir: str) -> DataFrame:
     """Make the pages the contents of :func:`matrix_folder`, and return the :func:`file_account` of them."""
     parsed = screened_pages(pages, out_dir)
-    matrices = summaries.page_matrices(parsed, "file_path")
-    matrix_folder(pages.sparkSession, out_dir).replace(matrix_documents(matrices))
-    return file_account(parsed, summaries.matrix_cells(matrices, "file_path"))
+    matrix_folder(pages.sparkSession, out_dir).replace(matrix_documents(summaries.page_matrices(parsed)))
+    return summaries_account(parsed)
+
+
+def summaries_account(parsed: DataFrame) -> DataFrame:
+    """The :func:`file_account` of parsed pages, whose items are cells."""
+    return file_account(parsed, summaries.matrix_cells(summaries.page_matrices(parsed, "file_path"), "file_path"))
 
 
 def stored_matrices(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.plans.periods import stacked
 from tallyhouse.schemas import FILING_TYPES, PERIOD, REPORT, field_types, record
 from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.session import run_together
-from tallyhouse.sources.documents import DocumentFolder, files_as_documents
+from tallyhouse.sources.documents import DocumentFolder, damage, files_as_documents, unreadable
 from tallyhouse.sources.exports import Delivery
 from tallyhouse.sources.fragments import to_fragments, with_fragment_keys
 from tallyhouse.sources.quarantine import quarantine
@@ -40,12 +40,21 @@ def replace_keys(table: PartitionedTable, incoming: DataFrame, key: tuple[str, .
 
 
 def pack_documents(fragments: DataFrame, summary_docs: DataFrame, out_dir: str) -> None:
-    """Start an extract folder from fragments and matrices that lie one to a file, readable or not."""
+    """Start an extract folder from fragments and matrices that lie one to a file, readable or not.
+
+    A file whose damage would not show in its packed text goes to the quarantine instead, with its bytes.
+    """
+
+    def pack(files: DataFrame, folder: DocumentFolder, source: str) -> None:
+        is_damaged = damage(files).isNotNull()
+        folder.replace(files_as_documents(files.where(~is_damaged)))
+        quarantine(unreadable(files.where(is_damaged)), out_dir, source)
+
     spark = fragments.sparkSession
     run_together(
         spark,
-        lambda: fragment_folder(spark, out_dir).replace(files_as_documents(with_fragment_keys(fragments))),
-        lambda: matrix_folder(spark, out_dir).replace(files_as_documents(with_matrix_key(summary_docs))),
+        lambda: pack(with_fragment_keys(fragments), fragment_folder(spark, out_dir), "loose_fragments"),
+        lambda: pack(with_matrix_key(summary_docs), matrix_folder(spark, out_dir), "loose_matrices"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import add_known, row_amount, total
 from tallyhouse.operators.partitions import in_partitions
 from tallyhouse.operators.relational import union_all
-from tallyhouse.plans import annual, download, end_to_end, extract, merge, periods, warehouse
+from tallyhouse.plans import annual, download, end_to_end, extract, merge, periods, pivot, plain, warehouse
 from tallyhouse.plans.consolidate import consolidate, finished_outputs, tables_folder
 from tallyhouse.plans.describe import describe_exports
 from tallyhouse.plans.refresh import BalanceStore
@@ -94,6 +94,17 @@ def extract_summaries(spark: SparkSession, data_dir: str, out_dir: str | None =
     return summaries.matrix_cells(extract.stored_matrices(spark, out_dir))
 
 
+def publish_filer_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each filer's filings and yearly summaries as plain JSON files. Returns every file, as read back."""
+    out_dir = out_dir or new_folder(spark, "plain")
+    run_together(
+        spark,
+        lambda: plain.publish_filings(_delivery(spark, data_dir), out_dir),
+        lambda: plain.publish_summaries(read_for_parsing(spark, data_dir, "summary_pages"), out_dir),
+    )
+    return plain.published_files(spark, out_dir)
+
+
 def add_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the raw exports and pages to a copy of the stored documents, and transform it all.
 
@@ -169,6 +180,21 @@ def annual_summary(
     )
 
 
+def pivot_annual_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, profile_year: str = annual.PROFILE_YEAR
+) -> DataFrame:
+    """Write each year's summary with a column for every measure that it has. Returns the cells, as read back."""
+    out_dir = out_dir or new_folder(spark, "annual")
+    pivot.write_wide_summary(
+        summaries.document_matrices(read_for_parsing(spark, data_dir, "summary_docs")),
+        read_table(spark, data_dir, "filer"),
+        _regular_cycles(spark, data_dir),
+        out_dir,
+        profile_year,
+    )
+    return pivot.read_wide_summary(spark, f"{out_dir}/{annual.SUMMARY_NAME}")
+
+
 def pages_to_annual_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, profile_year: str = annual.PROFILE_YEAR
 ) -> DataFrame:
@@ -200,6 +226,19 @@ def load_summary_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse.load_summary_table(spark, f"{out_dir}/{annual.SUMMARY_NAME}", out_dir)
 
 
+def landing_to_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, profile_year: str = annual.PROFILE_YEAR
+) -> DataFrame:
+    """Build the warehouse table from the saved pages and the raw cover files alone. Returns the table's contents."""
+    return end_to_end.landing_to_warehouse(
+        _delivery(spark, data_dir),
+        read_for_parsing(spark, data_dir, "summary_pages"),
+        _regular_cycles(spark, data_dir),
+        out_dir or new_folder(spark, "warehouse"),
+        profile_year,
+    )
+
+
 def ending_cash_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every cover of a complete period with its cover-page figures, down to the ending cash balance."""
     rollup = Rollup(read_filings(spark, data_dir, REQUIRED_TYPES))

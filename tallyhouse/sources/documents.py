@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
 from tallyhouse.functions import paths
+from tallyhouse.functions.decoding import BAD_ENCODING, optional_column, undecodable
 from tallyhouse.operators.partitions import in_partitions
 from tallyhouse.schemas import record
 from tallyhouse.sources import storage
-from tallyhouse.sources.files import read_files
 from tallyhouse.sources.tables import partitioned_writer
 from tallyhouse.sources.versioned import PartitionedTable
 
+BAD_JSON = "bad_json"
+
 
 class DocumentFolder(PartitionedTable):
     """Documents that are identified by their partition and their ``name``."""
@@ -55,14 +57,17 @@ class DocumentFolder(PartitionedTable):
         return (row.text for row in slices.toLocalIterator())
 
     def files(self) -> DataFrame:
-        """``file_path`` and ``body`` of each slice. One that is cut from an array is closed into an array itself."""
+        """``file_path``, ``position`` and ``body`` of each slice, as its :func:`closed_slice`."""
         steps = [F.replace(step, F.lit("/"), F.lit("%2F")) for step in self.key]
         file_path = F.concat(F.concat_ws("/", *steps), F.lit(".json")).alias("file_path")
-        return self.read().select(*self.key, file_path, _closed_slice().alias("body"))
+        body = closed_slice(F.col("text"), F.col("part"), F.col("last")).alias("body")
+        return self.read().select(*self.key, file_path, F.col("part").alias("position"), body)
 
 
-def _closed_slice() -> Column:
-    return F.expr("concat(if(part = 0, text, concat('[', substr(text, 2))), if(last, '', ']'))")
+def closed_slice(text: Column, part: Column, last: Column) -> Column:
+    """A slice that was cut from an array before a comma, as an array itself. A whole document stays as it is."""
+    opened = F.when(part == 0, text).otherwise(F.concat(F.lit("["), F.substr(text, F.lit(2))))
+    return F.when(last, opened).otherwise(F.concat(opened, F.lit("]")))
 
 
 def whole_documents(rows: DataFrame, name: Column, text: Column) -> DataFrame:
@@ -71,11 +76,29 @@ def whole_documents(rows: DataFrame, name: Column, text: Column) -> DataFrame:
 
 
 def files_as_documents(files: DataFrame) -> DataFrame:
-    """Make each ``<name>.json`` of a table of files a document, character for character, readable or not."""
-    return whole_documents(files, F.regexp_replace(paths.file_name("file_path"), r"\.json\z", ""), F.col("body"))
+    """Make each ``<name>.json`` in a table of files or slices a document, character for character, readable or not."""
+    name = F.regexp_replace(paths.file_name("file_path"), r"\.json\z", "")
+    last = optional_column(files, "last", F.lit(True))
+    return files.withColumns({"name": name, "part": position(files), "last": last, "text": F.col("body")})
+
+
+def position(files: DataFrame) -> Column:
+    """The column of that name, which is 0 throughout for files that came whole."""
+    return optional_column(files, "position", F.lit(0).cast("long"))
+
+
+def damage(files: DataFrame) -> Column:
+    """Why a JSON file is unreadable whatever this ``body`` holds: by its bytes, or by another of its slices."""
+    known = optional_column(files, "damage", F.lit(None).cast("string"))
+    return F.coalesce(known, F.when(undecodable(files).isNotNull(), BAD_ENCODING))
+
+
+def sound_body(files: DataFrame) -> Column:
+    """The ``body`` of a file without :func:`damage`; null for any other."""
+    return F.when(damage(files).isNull(), F.col("body"))
 
 
-def read_json_files(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> DataFrame:
-    """The JSON documents below ``folder`` as ``file_path`` and ``body``, whether packed or one to a file."""
-    packed = DocumentFolder(spark, folder, partition_by)
-    return packed.files() if packed.versions() else read_files(spark, folder, "*.json")
+def unreadable(files: DataFrame) -> DataFrame:
+    """What the quarantine keeps of JSON files that could not be read."""
+    reason = F.coalesce(damage(files), F.lit(BAD_JSON)).alias("reason")
+    return files.select("file_path", reason, "body", position(files), undecodable(files))

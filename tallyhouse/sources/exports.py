@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv, paths
-from tallyhouse.functions.decoding import undecodable
+from tallyhouse.functions.decoding import BAD_ENCODING, undecodable
 from tallyhouse.functions.money import PLAIN_DECIMAL
 from tallyhouse.schemas import FILING_FIELDS, FILING_TYPES, MONEY_FIELDS, PERIOD, field_types
 from tallyhouse.scratch import stage
+from tallyhouse.sources.splitting import OVERSIZED
 from tallyhouse.sources.tables import Filings
 
+UNCLOSED_QUOTE = "unclosed_quote"
 # Why a file is not loaded; the first that applies is given.
-REASONS = ("unknown_type", "bad_encoding", "unclosed_quote", "too_many_fields", "bad_amount")
+REASONS = ("unknown_type", BAD_ENCODING, UNCLOSED_QUOTE, OVERSIZED, "too_many_fields", "bad_amount")
 
 # What a file's path tells.
 FILE_COLUMNS = ("file_path", "filing_type", *PERIOD)
@@ -52,7 +54,7 @@ class Delivery:
 
     files: DataFrame
     """``FILE_COLUMNS``, ``body`` and ``reason``, which is null if accepted. A file that was shared among tasks has a
-    row for each ``position``."""
+    row for each ``position``, with a ``fault`` if that is only a piece of a record."""
     records: DataFrame
     """``FILE_COLUMNS``, ``record_no`` from 1, and the text of the ``record`` or, once parsed, its fields."""
     export_format: ExportFormat = DEFAULT_FORMAT
@@ -93,10 +95,11 @@ class Delivery:
 
     def judged_records(self) -> DataFrame:
         """The records of the files whose CSV is at fault, each with a ``reason`` of its own, which may be ``no_id``."""
-        split = _records_only(_split(self.files, self.export_format, F.col("reason").isin(*REASONS[2:])))
+        split = _records_only(_split(self.files, self.export_format, F.col("reason").isin(*REASONS[2:]), "fault"))
         alone = split.withColumns({"body": F.concat("record", F.lit("\r\n")), "undecodable": F.lit(None)})
         reason = rejection_reason(replace(self.export_format, skip_first_record=False))
-        return alone.select(*split.columns, F.coalesce(reason, F.when(~self._names_filer(), "no_id")).alias("reason"))
+        reason = F.coalesce(reason, F.when(~self._names_filer(), "no_id"))
+        return alone.select(*split.drop("fault").columns, reason.alias("reason"))
 
     def values(self) -> DataFrame:
         """The records of all types as text in ``field_0``, ``field_1`` and so on. Null tokens are null."""
@@ -112,12 +115,12 @@ class Delivery:
         return {kind: attributed.table(kind) for kind in FILING_TYPES}
 
 
-def _split(files: DataFrame, export_format: ExportFormat, is_wanted: Column) -> DataFrame:
+def _split(files: DataFrame, export_format: ExportFormat, is_wanted: Column, *carried: str) -> DataFrame:
     """A numbered row for each record of the wanted files, headers included. Any other file is one row with its body."""
     first_number = F.col("records_before") + (0 if export_format.skip_first_record else 1)
     records = F.posexplode_outer(F.when(is_wanted, csv.records("body"))).alias("index", "record")
     trimmed = files.withColumns({"first": first_number, "kept": F.when(~is_wanted, F.col("body"))})
-    split = trimmed.select(*FILE_COLUMNS, "position", "reason", "kept", "undecodable", "first", records)
+    split = trimmed.select(*FILE_COLUMNS, "position", "reason", "kept", "undecodable", "first", *carried, records)
     return split.withColumnRenamed("kept", "body").selectExpr("*", "first + index AS record_no").drop("first")
 
 
@@ -147,11 +150,11 @@ def with_export_keys(files: DataFrame) -> DataFrame:
 
 def rejection_reason(export_format: ExportFormat) -> Column:
     """Why ``body`` cannot be read as its ``filing_type``; null if it can. A good file is matched only once."""
-    unknown_type, bad_encoding, unclosed_quote, too_many_fields, bad_amount = REASONS
+    unknown_type, bad_encoding, unclosed_quote, _, too_many_fields, bad_amount = REASONS
     body, skip_first = F.col("body"), export_format.skip_first_record
     amount = csv.field_of(PLAIN_DECIMAL, export_format.null_tokens)
     reason = F.when(~F.col("filing_type").isin(*FILING_TYPES), unknown_type)
-    reason = reason.when(F.isnotnull("undecodable"), bad_encoding)
+    reason = reason.when(F.isnotnull("undecodable"), bad_encoding).when(F.isnotnull("fault"), F.col("fault"))
     for kind, names in FILING_FIELDS.items():
         layout = [amount if name in MONEY_FIELDS[kind] else csv.ANY_FIELD for name in names]
         reason = reason.when(
@@ -171,10 +174,16 @@ def parse_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT
     folder, from which :class:`tallyhouse.sources.landing.LandingFolder` shares each among many tasks.
     """
     whole = dict.fromkeys(("position", "records_before"), F.lit(0).cast("long"))
+    whole["fault"] = F.lit(None).cast("string")
     keyed = with_export_keys(files.select("file_path", "body", undecodable(files))).withColumns(whole)
     return Delivery.of_judged(keyed.withColumn("reason", rejection_reason(export_format)), export_format)
 
 
+def is_of_type(kind: str | None) -> Column:
+    """Whether ``file_path`` names a file of that filing type; without one, true for any file."""
+    return paths.filing_type("file_path") == kind if kind else F.lit(True)
+
+
 def is_main_cover_file() -> Column:
     """Whether ``file_path`` names the main cover file of a period, and not a numbered or renamed one."""
     return paths.file_name("file_path").rlike(r"\A[fF]iler\.[tT]xt\z")

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType
 
 from tallyhouse.functions import paths
 from tallyhouse.functions.decoding import UTF_8, decoded
 from tallyhouse.operators.relational import union_all
-from tallyhouse.schemas import FILING_TYPES
+from tallyhouse.schemas import FILING_TYPES, record
 from tallyhouse.scratch import stage
 from tallyhouse.sources import storage
 from tallyhouse.sources.listing import list_files, relative_path
 from tallyhouse.sources.tables import ANY_FILE_AGE
 
+CONTENTS = record("file_path", content=BinaryType(), size_bytes=LongType())
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -39,6 +42,24 @@ def watch_contents(spark: SparkSession, folder: str, bytes_per_batch: int) -> Da
     return _as_contents(reader.load(folder), folder)
 
 
+def files_of_batch(spark: SparkSession, folder: str, progress: str, batch_id: int) -> DataFrame:
+    """The ``file_path`` of each file, empty ones included, in a batch of :func:`watch_contents`.
+
+    Spark has recorded them in the stream's ``progress`` folder, so ``folder`` is not listed again.
+    """
+
+    def records(schema: str, pattern: str) -> DataFrame:
+        return spark.read.json(f"{storage.literal_pattern(progress)}/{pattern}", schema, mode="DROPMALFORMED")
+
+    def reached(batch: int) -> int:
+        return records("logOffset long", f"offsets/{batch}").dropna().first()[0] if batch >= 0 else -1
+
+    entries = range(reached(batch_id - 1) + 1, reached(batch_id) + 1)
+    names = ",".join(f"{entry},{entry}.compact" for entry in entries)
+    logged = records("path string, batchId long", f"sources/0/{{{names}}}").where(F.col("batchId").isin(*entries))
+    return logged.select(relative_path(spark, folder, F.col("path")).alias("file_path"))
+
+
 def empty_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """``file_path`` and ``body`` of the files that :func:`read_contents` passes over."""
     is_wanted = (F.col("size_bytes") == 0) & paths.file_name("file_path").rlike(storage.glob_expression(spark, names))

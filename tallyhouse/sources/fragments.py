@@ -13,6 +13,7 @@ from tallyhouse.functions.json import json_records
 from tallyhouse.functions.money import add_known, total
 from tallyhouse.operators.ordered import group_sum, row_number, scan_groups
 from tallyhouse.schemas import FILING_FIELDS, FILING_TYPES, MONEY, MONEY_FIELDS, PERIOD, REPORT, field_types
+from tallyhouse.sources.documents import sound_body, unreadable
 from tallyhouse.sources.exports import Delivery, typed_fields
 
 # The three folders of a fragment's path.
@@ -20,6 +21,8 @@ FRAGMENT_FOLDERS = ("filing_type", *PERIOD)
 
 RECORDS_PER_SLICE = 10_000
 
+_MONEY_MEMBERS = [name.upper() for names in MONEY_FIELDS.values() for name in names]
+
 
 def with_fragment_keys(files: DataFrame) -> DataFrame:
     """Keep the files at ``<type>/<year>/<period>/<name>`` of a known type, and add those three folders as columns."""
@@ -36,8 +39,8 @@ def record_count(body: Column | str) -> Column:
 
 
 def rejected_fragments(files: DataFrame) -> DataFrame:
-    """``file_path``, ``reason`` and ``body`` of each unreadable fragment."""
-    return files.where(record_count("body").isNull()).select("file_path", F.lit("bad_json").alias("reason"), "body")
+    """What the quarantine keeps of each unreadable fragment."""
+    return unreadable(files.where(record_count(sound_body(files)).isNull()))
 
 
 def parsed_records(body: Column | str, kinds: Sequence[str] = FILING_TYPES) -> Column:
@@ -59,7 +62,7 @@ def typed_members(record: str, kinds: Sequence[str] = FILING_TYPES) -> list[str]
 
 def fragment_records(fragments: DataFrame, kind: str) -> DataFrame:
     """The typed records in the readable fragments of one filing type."""
-    record = F.explode(parsed_records("body", [kind])).alias("record")
+    record = F.explode(parsed_records(sound_body(fragments), [kind])).alias("record")
     rows = fragments.where(F.col("filing_type") == kind).select(*PERIOD, record)
     return rows.selectExpr(*PERIOD, *typed_members("record", [kind]))
 
@@ -85,11 +88,19 @@ def to_fragments(delivery: Delivery, records_per_slice: int = RECORDS_PER_SLICE)
     return texts.withColumnRenamed("filerid", "name")
 
 
+def _money_only(body: Column | str) -> Column:
+    members = ", ".join(f"{name}: {MONEY.simpleString()}" for name in _MONEY_MEMBERS)
+    return F.from_json(body, f"array<struct<{members}>>", {"mode": "FAILFAST"})
+
+
+def record_amounts(body: Column | str) -> Column:
+    """All the money in each record of a fragment that :func:`to_fragments` made; null for a record that has none."""
+    return F.transform(_money_only(body), lambda record: add_known(*(record[name] for name in _MONEY_MEMBERS)))
+
+
 def fragment_totals(files: DataFrame) -> DataFrame:
     """The ``records`` and the ``amount`` of money in each array of a folder of fragments, given its files."""
-    money = [name.upper() for names in MONEY_FIELDS.values() for name in names]
-    members = ", ".join(f"{name}: {MONEY.simpleString()}" for name in money)
-    key = [*FRAGMENT_FOLDERS, F.col("name").alias("filerid")]
-    parsed = F.from_json("body", f"array<struct<{members}>>", {"mode": "FAILFAST"})
-    records = files.select(*FRAGMENT_FOLDERS, "name", F.inline(parsed))
-    return records.groupBy(*key).agg(F.count("*").alias("records"), total(add_known(*money)).alias("amount"))
+    records = files.select(*FRAGMENT_FOLDERS, "name", F.inline(_money_only("body")))
+    return records.groupBy(*FRAGMENT_FOLDERS, F.col("name").alias("filerid")).agg(
+        F.count("*").alias("records"), total(add_known(*_MONEY_MEMBERS)).alias("amount")
+    )

@@ -1,144 +1,91 @@
 """Reading a landing folder of export files, in which one file may be far too large for one task.
 
-A file cannot be cut at just any line, because a line break may stand inside quotes. A large file is therefore read as
-chunks of lines, in parallel. Each chunk says whether it ends inside quotes, both if it begins outside and if it begins
-inside, and a scan over these few bits settles which holds. The file is then cut after every chunk that ends outside,
-into segments of whole records that are parsed like small files.
+Such a file is cut into segments of whole records by :mod:`tallyhouse.sources.splitting`. One pass over them counts and
+judges their records, which gives the verdict on the file and the number of each segment's first record. Whoever uses the
+delivery then reads the segments again, so only those figures are ever shuffled or stored.
 """
 
 from __future__ import annotations
 
-import codecs
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
 from tallyhouse.functions.arrays import text_array
 from tallyhouse.functions.decoding import UTF_8, decoded
-from tallyhouse.operators.ordered import group_sum, last_known, running_sum, scan_groups
+from tallyhouse.operators.ordered import running_sum, scan_groups
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.scratch import stage
-from tallyhouse.sources import exports, storage
+from tallyhouse.sources import exports, grammars
 from tallyhouse.sources.exports import DEFAULT_FORMAT, Delivery, ExportFormat
 from tallyhouse.sources.files import empty_files, read_contents
-from tallyhouse.sources.listing import relative_path
+from tallyhouse.sources.splitting import UNFINISHED, Segments, SplitFolder
 
 _FILE = ["file_path"]
-_CHUNK_ORDER = ["block", "chunk"]
 
 
 @dataclass(frozen=True)
-class LandingFolder:
-    """A folder of export files. Those of more than ``split_above`` bytes are shared among tasks."""
-
-    spark: SparkSession
-    folder: str
-    split_above: int = 128 * 2**20
-    # A prime, so that chunks cannot keep step with records that all have the same number of lines.
-    lines_per_chunk: int = 20_011
+class LandingFolder(SplitFolder):
+    """A folder of export files."""
+
     encoding: str = UTF_8
 
     def __post_init__(self) -> None:
         if b'",\n'.decode(self.encoding, "replace") != '",\n':
             raise ValueError(f"{self.encoding} does not spell quotes, commas and line ends as ASCII does.")
 
-    def delivery(self, export_format: ExportFormat = DEFAULT_FORMAT) -> Delivery:
-        """All files and their records."""
-        small, any_large = self._small_files()
-        whole = union_all([small, empty_files(self.spark, self.folder)])
-        return self.delivery_of(whole, [""] if any_large else [], export_format)
-
-    def delivery_of(self, small: DataFrame, large_below: Sequence[str], export_format: ExportFormat) -> Delivery:
-        """Some small files that have been read, together with the large ones at or below some relative paths."""
+    def delivery(
+        self, export_format: ExportFormat = DEFAULT_FORMAT, kind: str | None = None, *, whole_ends: bool = False
+    ) -> Delivery:
+        """All files and their records, or only those of one filing type, in which case no other file is opened.
+
+        All that follows an unclosed quote in a large file comes in pieces, or with ``whole_ends`` as one record.
+        """
+        is_wanted = exports.is_of_type(kind)
+        contents = read_contents(self.spark, self.folder).where(is_wanted)
+        small = union_all([self.small_among(contents), empty_files(self.spark, self.folder).where(is_wanted)])
+        return self.delivery_of(small, contents, export_format, whole_ends=whole_ends)
+
+    def delivery_of(
+        self, small: DataFrame, sizes: DataFrame, export_format: ExportFormat, *, whole_ends: bool = False
+    ) -> Delivery:
+        """Some small files that have been read, together with the large ones in a table of ``sizes``."""
         parts = [exports.parse_exports(small, export_format).files]
-        if large_below:
-            parts.append(_judged_segments(self._segments(large_below, F.lit(True)), export_format))
+        if segments := self.segments(sizes, grammars.CSV, whole_ends=whole_ends):
+            parts.append(self._judged(segments, export_format).select(*parts[0].columns))
         return Delivery.of_judged(union_all(parts), export_format)
 
     def filer_ids(self) -> DataFrame:
         """Each distinct ``filer_id`` in the main cover files."""
-        small, any_large = self._small_files()
-        large = [self._segments([""], exports.is_main_cover_file())] if any_large else []
-        return exports.cover_filer_ids(union_all([small, *large]))
+        contents = read_contents(self.spark, self.folder).where(exports.is_main_cover_file())
+        parts = [self.small_among(contents)]
+        if segments := self.segments(contents, grammars.CSV, whole_ends=True):
+            parts.append(self._texts(segments, segments.ranges.where("NOT continues")))
+        return exports.cover_filer_ids(union_all(parts))
 
     def small_among(self, contents: DataFrame) -> DataFrame:
         """Those of the files that one task reads whole, decoded."""
-        return decoded(contents.where(F.col("size_bytes") <= self.split_above), self.encoding)
-
-    def large_among(self, contents: DataFrame) -> DataFrame:
-        """The ``file_path`` of the others, which are not opened."""
-        return contents.where(F.col("size_bytes") > self.split_above).select("file_path")
-
-    def _small_files(self) -> tuple[DataFrame, bool]:
-        contents = read_contents(self.spark, self.folder)
-        return self.small_among(contents), not self.large_among(contents).isEmpty()
-
-    def _segments(self, below: Sequence[str], wanted: Column) -> DataFrame:
-        """``file_path``, ``position`` and ``body`` for each run of whole records in the wanted large files."""
-        reader = self.spark.read.options(recursiveFileLookup=True, lineSep="\n")
-        scan = reader.text([storage.literal_pattern(f"{self.folder}/{path}") for path in below])
-        lines = scan.where(F.col("_metadata.file_size") > self.split_above).select(
-            relative_path(self.spark, self.folder, F.col("_metadata.file_path")).alias("file_path"),
-            "_metadata.file_size",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.concat("value", F.lit("\n")).alias("body"),
-        )
-        numbered = lines.where(wanted).withColumn("line", F.monotonically_increasing_id())
-        grouped = numbered.groupBy(*_FILE, "file_size", "block", F.expr(f"line div {self.lines_per_chunk} AS chunk"))
-        chunks = stage(
-            grouped.agg(_joined("line")).withColumns(
-                {
-                    "opens": ~csv.quotes_close(F.col("body")),
-                    "stays_open": ~csv.quotes_close(F.concat(F.lit('"'), "body")),
-                    "bytes": F.octet_length("body"),
-                }
-            )
+        return decoded(contents.where(~self.is_large()), self.encoding)
+
+    def _texts(self, segments: Segments, ranges: DataFrame) -> DataFrame:
+        return exports.with_export_keys(decoded(segments.read(ranges), self.encoding))
+
+    def _judged(self, segments: Segments, export_format: ExportFormat) -> DataFrame:
+        """Give each segment the number of ``records_before`` it, and the gravest ``reason`` of any in its file."""
+        ranges = segments.ranges.replace(UNFINISHED, exports.UNCLOSED_QUOTE, "fault")
+        texts = self._texts(segments, ranges).withColumn(
+            "if_later", exports.rejection_reason(replace(export_format, skip_first_record=False))
         )
-        placed = chunks.join(_segment_numbers(chunks.drop("body")), [*_FILE, *_CHUNK_ORDER])
-        segments = placed.withColumn("body", _as_on_disk()).groupBy(*_FILE, "position").agg(_joined(*_CHUNK_ORDER))
-        return decoded(segments.selectExpr(*_FILE, "position", "binary(body) AS content"), self.encoding)
-
-
-def _as_on_disk() -> Column:
-    """Reading by lines drops a byte order mark and may add a last line end. The size of the file tells which it did."""
-    missing, body = F.col("file_size") - F.col("all_bytes"), F.col("body").cast("binary")
-    lost_mark = (F.col("bytes_so_far") == F.col("bytes")) & missing.isin(2, 3)
-    gained_end = (F.col("bytes_so_far") == F.col("all_bytes")) & missing.isin(-1, 2)
-    mark = F.when(lost_mark, F.lit(codecs.BOM_UTF8)).otherwise(F.lit(b""))
-    return F.concat(mark, body.substr(F.lit(1), F.col("bytes") - gained_end.cast("int"))).cast("string")
-
-
-def _joined(*order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "body")))["body"], "").alias("body")
-
-
-def _segment_numbers(chunks: DataFrame) -> DataFrame:
-    """Number the segments. A chunk passes on the state that it begins in, flips it, or ends alike from both states."""
-    flipped = scan_groups(chunks, _FILE, _CHUNK_ORDER, flips=running_sum(F.expr("int(opens AND NOT stays_open)")))
-    certain = last_known(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"))
-    settled = scan_groups(flipped, _FILE, _CHUNK_ORDER, certain=certain)
-    ends = settled.withColumn("ends_outside", F.expr("1 - (coalesce(certain, 0) + flips) % 2"))
-    sizes = {"bytes_so_far": running_sum(F.col("bytes")), "all_bytes": group_sum(F.col("bytes"))}
-    cut = scan_groups(ends, _FILE, _CHUNK_ORDER, cuts=running_sum(F.col("ends_outside")), **sizes)
-    return cut.selectExpr(*_FILE, *_CHUNK_ORDER, "cuts - ends_outside AS position", *sizes)
-
-
-def _judged_segments(segments: DataFrame, export_format: ExportFormat) -> DataFrame:
-    """Give each segment the number of ``records_before`` it, and the gravest ``reason`` of any in its file."""
-    counted = stage(exports.with_export_keys(segments).withColumn("records", F.size(csv.records("body"))))
-    offsets = scan_groups(
-        counted.select(*_FILE, "position", "records"), _FILE, ["position"], reached=running_sum(F.col("records"))
-    )
-    placed = counted.drop("records").join(
-        offsets.selectExpr(*_FILE, "position", "reached - records AS records_before"), [*_FILE, "position"]
-    )
-
-    reason = F.when(F.col("records_before") == 0, exports.rejection_reason(export_format)).otherwise(
-        exports.rejection_reason(replace(export_format, skip_first_record=False))
-    )
-    gravest = F.min_by("reason", F.array_position(text_array(exports.REASONS), F.col("reason")))
-    verdicts = stage(placed.withColumn("reason", reason).groupBy(*_FILE).agg(gravest.alias("reason")))
-    return lookup(placed, verdicts, _FILE)
+        # Which segment has the header is not yet known, but skipping a record can only do away with a reason.
+        if_first = F.when(F.isnotnull("if_later"), exports.rejection_reason(export_format)).alias("if_first")
+        records = F.when(F.col("continues"), 0).otherwise(F.size(csv.records("body"))).alias("records")
+        figures = stage(texts.select(*ranges.columns, records, "if_later", if_first))
+
+        placed = scan_groups(figures, _FILE, ["position"], reached=running_sum(F.col("records")))
+        placed = placed.withColumn("records_before", F.expr("if(continues, NULL, reached - records)"))
+        reason = F.expr("if(records_before = 0, if_first, if_later)")
+        gravest = F.min_by(reason, F.array_position(text_array(exports.REASONS), reason)).alias("reason")
+        judged = lookup(placed.select(*ranges.columns, "records_before"), placed.groupBy(*_FILE).agg(gravest), _FILE)
+        return self._texts(segments, stage(judged))

@@ -1,16 +1,17 @@
-"""Listing folders, and reading the first line of files, on the executors.
+"""Listing folders, and looking up the sizes of files, on the executors.
 
-Spark's own listing gathers all paths in one place, and its scans pass over empty files. Here the executors walk the
-folder through Arrow's file systems instead. Only a store that Arrow cannot reach is left to Spark.
+Spark's own listing gathers all paths in one place, and its scans pass over empty files. Here the executors ask Arrow's
+file systems instead. Only a store that Arrow cannot reach is left to Spark.
 """
 
 from __future__ import annotations
 
-import io
+import os
 import re
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,84 +20,97 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.functions import paths
+from tallyhouse.operators.relational import union_all
+from tallyhouse.scratch import counted, stage
+from tallyhouse.session import shuffle_partitions, task_count
 from tallyhouse.sources import storage
 from tallyhouse.sources.tables import empty_table
 
 # The steps travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A folder that has yet to be listed has a null size.
+# A folder has a null size.
 _ENTRIES = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
 # The names that Spark's readers ignore.
-_HIDDEN = re.compile(r"(?:\A|/)(?:\.|_[^=/]*(?:/|\Z))|\._COPYING_\Z")
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+_FOLDERS_PER_TASK = 200
+_PATHS_AT_ONCE = 10_000
 
 
 def relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
     """The part of a file's URI that follows ``folder``, decoded."""
-    path = F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?", "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(storage.absolute_path(spark, folder).rstrip("/")) + 2))
+    path = paths.unescaped(F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?", ""))
+    return F.substr(path, F.lit(len(storage.absolute_path(spark, folder).rstrip("/")) + 2))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``size_bytes`` of every file below ``folder``, empty ones included, without opening any."""
+def list_files(spark: SparkSession, folder: str, *, hidden: bool = False) -> DataFrame:
+    """``file_path`` and ``size_bytes`` of every file below ``folder``, empty ones included, without opening any.
+
+    Names that begin with a dot or an underscore are listed only with ``hidden``, and only where Arrow reaches them.
+    """
     if not storage.exists(spark, folder):
         return empty_table(spark, from_arrow_schema(_ENTRIES))
-    if root := _arrow_uri(spark, folder):
-        return _walk(spark, root)
+    if root := storage.arrow_uri(spark, folder):
+        return _walk(spark, root, hidden)
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     sized = scan.select(relative_path(spark, folder, F.col("_metadata.file_path")), "length").toDF(*_ENTRIES.names)
     listed = storage.listed_files(scan).select(relative_path(spark, folder, F.col("value")).alias("file_path"))
     return listed.join(sized, "file_path", "left").fillna({"size_bytes": 0})
 
 
-def first_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and first ``line`` of every UTF-8 file below ``folder`` that is not empty."""
-    if root := _arrow_uri(spark, folder):
-        files = _walk(spark, root).where("size_bytes > 0").repartition(shuffle_partitions(spark))
-        return files.mapInArrow(partial(_read_first_lines, root), "file_path string, line string")
-    lines = spark.read.option("recursiveFileLookup", True).text(folder).where("_metadata.file_block_start = 0")
-    file_path = relative_path(spark, folder, F.col("_metadata.file_path")).alias("file_path")
-    numbered = lines.select(file_path, "value", F.monotonically_increasing_id().alias("number"))
-    return numbered.groupBy("file_path").agg(F.min_by("value", "number").alias("line"))
-
+def sizes_at(wanted: DataFrame, folder: str) -> DataFrame:
+    """``file_path`` and ``size_bytes`` for each distinct ``file_path`` of ``wanted`` at which ``folder`` has a file.
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str | None:
-    """The URI under which Arrow finds the folder, if it does."""
-    uri = re.sub(r"\As3[an]:", "s3:", storage.uri(spark, folder)).rstrip("/")
-    try:
-        file_system, path = fs.FileSystem.from_uri(uri)
-        return uri if file_system.get_file_info(path).type == fs.FileType.Directory else None
-    except (pa.ArrowException, OSError):
-        return None
+    The paths are looked up in batches, so the folder is not listed, however many other files it holds. A path that is
+    not :func:`~tallyhouse.functions.paths.is_plain_path` finds nothing, and so never leads out of the folder.
+    """
+    spark = wanted.sparkSession
+    plain = wanted.select("file_path").where(paths.is_plain_path("file_path"))
+    if root := storage.arrow_uri(spark, folder):
+        # Rows are small for the time that they take, so the number of tasks is not left to their size.
+        dealt = plain.repartition(shuffle_partitions(spark), "file_path").distinct()
+        return dealt.mapInArrow(partial(_look_up, root), from_arrow_schema(_ENTRIES))
+    return list_files(spark, folder).join(plain, "file_path", "left_semi")
 
 
-def _walk(spark: SparkSession, root: str) -> DataFrame:
-    """One task lists the folder itself, and all tasks share its subfolders."""
-    schema = from_arrow_schema(_ENTRIES)
-    start = spark.range(0, 1, 1, 1).selectExpr("'' AS file_path", "bigint(NULL) AS size_bytes")
-    top = start.mapInArrow(partial(_expand, root, False), schema).repartition(shuffle_partitions(spark))
-    return top.mapInArrow(partial(_expand, root, True), schema).where("size_bytes IS NOT NULL")
+def _walk(spark: SparkSession, root: str, hidden: bool) -> DataFrame:
+    """List level by level. The folders of each level are dealt out anew, so a narrow top does not limit the tasks."""
+    is_folder, levels = F.isnull("size_bytes"), []
+    folders, waiting = spark.range(0, 1, 1, 1).selectExpr("'' AS file_path"), 1
+    while waiting:
+        listed = folders.mapInArrow(partial(_children, root, hidden), from_arrow_schema(_ENTRIES))
+        level, waiting = counted(stage, listed, is_folder)
+        levels.append(level.where(~is_folder))
+        folders = level.where(is_folder).repartition(task_count(spark, waiting, waiting / _FOLDERS_PER_TASK))
+    return union_all(levels)
 
 
-def _expand(root: str, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _children(root: str, hidden: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = fs.FileSystem.from_uri(root)
-    for batch in batches:
-        yield batch.filter(batch["size_bytes"].is_valid()).cast(_ENTRIES)
-        for folder in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
-            found = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
-            entries = ({"file_path": entry.path[len(base) + 1 :], "size_bytes": entry.size} for entry in found)
-            yield pa.RecordBatch.from_pylist([one for one in entries if not _HIDDEN.search(one["file_path"])], _ENTRIES)
+    for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        for found in _entries(file_system, f"{base}/{folder}".rstrip("/")):
+            shown = (entry for entry in found if hidden or not _HIDDEN.fullmatch(entry.base_name))
+            yield _as_batch([entry for entry in shown if entry.is_file or entry.type == fs.FileType.Directory], base)
 
 
-def _read_first_lines(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = fs.FileSystem.from_uri(root)
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
+    """What a folder holds. That of a mounted file system comes in portions; for other stores Arrow offers one list."""
+    if not isinstance(file_system, fs.LocalFileSystem):
+        yield file_system.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as names:
+        while portion := [name.path for name in islice(names, _PATHS_AT_ONCE)]:
+            yield file_system.get_file_info(portion)
 
-    def first_line(path: str) -> str:
-        with io.TextIOWrapper(file_system.open_input_stream(f"{base}/{path}"), "utf-8-sig", "replace") as text:
-            return text.readline().removesuffix("\n")
 
+def _look_up(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = fs.FileSystem.from_uri(root)
     for batch in batches:
-        lines = pa.array(map(first_line, batch["file_path"].to_pylist()), pa.string())
-        yield pa.record_batch({"file_path": batch["file_path"], "line": lines})
+        found = file_system.get_file_info([f"{base}/{path}" for path in batch["file_path"].to_pylist()])
+        yield _as_batch([entry for entry in found if entry.is_file], base)
+
+
+def _as_batch(entries: list[fs.FileInfo], base: str) -> pa.RecordBatch:
+    columns = [entry.path[len(base) + 1 :] for entry in entries], [entry.size for entry in entries]
+    return pa.record_batch(list(columns), schema=_ENTRIES)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import paths
 from tallyhouse.functions.arrays import with_value
-from tallyhouse.functions.decoding import undecodable
+from tallyhouse.functions.decoding import BAD_ENCODING, undecodable
 from tallyhouse.functions.json import complete_json
 from tallyhouse.functions.text import non_empty
 from tallyhouse.sources import markup
+from tallyhouse.sources.documents import sound_body, unreadable
 
 # The element of a filer's page that holds its yearly tables.
 SUMMARY_DIV_ID = "ctl00_ContentPlaceHolder1_divCFSummary"
@@ -29,7 +30,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     parsed = pages.withColumn("tables", markup.child_tables("body", f".//div[@id='{SUMMARY_DIV_ID}']"))
     reason = (
-        F.when(undecodable(pages).isNotNull(), "bad_encoding")
+        F.when(undecodable(pages).isNotNull(), BAD_ENCODING)
         .when(F.col("tables").isNull(), "no_summary_div")
         .when(F.size("tables") % 2 == 1, "odd_tables")
         .when(F.exists(_years(), lambda year: year.isNull()), "no_year")
@@ -125,12 +126,12 @@ def with_matrix_key(docs: DataFrame) -> DataFrame:
 
 def document_matrices(docs: DataFrame) -> DataFrame:
     """Add ``year``, ``filer_id`` and ``matrix`` to a table of JSON files; the matrix of an unreadable one is null."""
-    return with_matrix_key(docs).withColumn("matrix", parse_matrix("body"))
+    return with_matrix_key(docs).withColumn("matrix", parse_matrix(sound_body(docs)))
 
 
 def rejected_documents(docs: DataFrame) -> DataFrame:
-    """``file_path``, ``reason`` and ``body`` of each unreadable document."""
-    return docs.where(parse_matrix("body").isNull()).select("file_path", F.lit("bad_json").alias("reason"), "body")
+    """What the quarantine keeps of each unreadable document."""
+    return unreadable(docs.where(parse_matrix(sound_body(docs)).isNull()))
 
 
 def matrix_cells(matrices: DataFrame, *carried: str) -> DataFrame:

@@ -10,17 +10,17 @@ from pyspark.sql.types import BinaryType, LongType
 
 from tallyhouse.functions import paths
 from tallyhouse.functions.money import row_amount, total
-from tallyhouse.operators.relational import collect_bounded, lookup, union_all
+from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.plans.periods import lacking_types, row_counts
 from tallyhouse.schemas import FILING_TYPES, PERIOD, REQUIRED_TYPES, field_types, record
 from tallyhouse.scratch import stage
 from tallyhouse.session import run_together
 from tallyhouse.sources.exports import DEFAULT_FORMAT, Delivery, ExportFormat, parse_exports, with_export_keys
-from tallyhouse.sources.files import empty_files, watch_contents
+from tallyhouse.sources.files import files_of_batch, watch_contents
 from tallyhouse.sources.landing import LandingFolder
+from tallyhouse.sources.listing import sizes_at
 from tallyhouse.sources.versioned import AppendTable
 from tallyhouse.streaming.job import RecomputedByKey, StreamJob
-from tallyhouse.streaming.journal import Journal
 
 _EXPORT_FOLDER = ("site", *PERIOD)
 
@@ -76,22 +76,15 @@ class FolderIngest(ExportIngest):
         bytes_per_batch: int = 256 * 2**30,
     ) -> None:
         contents = watch_contents(landing.spark, landing.folder, bytes_per_batch)
-        files = union_all([landing.small_among(contents), landing.large_among(contents)])
-        super().__init__(files, folder, export_format)
+        super().__init__(landing.small_among(contents), folder, export_format)
         self.landing = landing
-        self._most_large_files = min(bytes_per_batch // landing.split_above + 1, 2**30)
-        schema = record("file_path", "body", *PERIOD)
-        self._empty = Journal(self.spark, f"{folder}/empty_files", schema, ["file_path"], buckets=1)
 
     def delivered(self, batch: DataFrame, batch_id: int) -> Delivery:
-        # An empty file starts a batch but is no row of it, so such files are looked for and remembered here.
-        found = with_export_keys(empty_files(self.spark, self.landing.folder))
-        known = self._empty.near(found, batch_id).select("file_path")
-        empty = self._empty.append(found.join(known, "file_path", "left_anti"), batch_id)
-        arrived, is_large = stage(batch), F.isnull("body")
-        large = collect_bounded(arrived.where(is_large), self._most_large_files, "large files in a batch")
-        small = union_all([arrived.where(~is_large), empty])
-        return self.landing.delivery_of(small, [row.file_path for row in large], self.export_format)
+        # Empty and large files are no rows of the batch, so its files are looked up by name.
+        folder = self.landing.folder
+        sizes = stage(sizes_at(files_of_batch(self.spark, folder, self.progress, batch_id), folder))
+        empty = sizes.where("size_bytes = 0").select("file_path", F.lit("").alias("body"))
+        return self.landing.delivery_of(union_all([batch, empty]), sizes, self.export_format)
 
 
 def folder_readiness(arrivals: DataFrame) -> DataFrame:

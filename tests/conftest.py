@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators.ordered import HOT_GROUP_ROWS
 from tallyhouse.operators.similarity import TILE_SETS
+from tallyhouse.sources import storage
 from tests.odd_rows import odd_tables
 from tests.support import sample_folder, settings, start_session, write_archive
 
@@ -43,3 +44,11 @@ def everything_is_hot(spark: SparkSession) -> Iterator[None]:
     """Makes a handful of rows count as a hot group, so that small inputs take the paths meant for huge ones."""
     with settings(spark, {HOT_GROUP_ROWS: "5", TILE_SETS: "3"}):
         yield
+
+
+@pytest.fixture(params=[True, False], ids=["through_arrow", "through_spark"])
+def through_arrow(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> bool:
+    """Runs a test on a store that Arrow reaches, and as if on one that only Spark's readers can open."""
+    if not request.param:
+        monkeypatch.setattr(storage, "arrow_uri", lambda spark, folder: None)
+    return request.param

@@ -17,7 +17,7 @@ from tests.support import assert_matches_sql, bag, rows, run_sql, stored, stored
 
 @pytest.fixture(scope="module")
 def disk(spark, tiny_archive, tmp_path_factory) -> Path:
-    """The tiny archive's files on disk, taken through extract and transform into ``steps``."""
+    """The tiny archive's files on disk, with the exports taken into ``steps`` and run into ``at_once``."""
     root = tmp_path_factory.mktemp("disk")
     write_files(root / "landing", stored_files(tiny_archive, "export_files"))
     write_files(root / "pages", stored_files(tiny_archive, "summary_pages"))
@@ -25,6 +25,7 @@ def disk(spark, tiny_archive, tmp_path_factory) -> Path:
     write_files(root, {"codes.json": json.dumps(code_lists, indent=1)})
     main(["extract", "exports", f"{root}/landing", f"{root}/steps"])
     main(["transform", "exports", f"{root}/steps/fragments", f"{root}/steps"])
+    main(["run", "exports", f"{root}/landing", f"{root}/at_once"])
     return root
 
 
@@ -37,7 +38,6 @@ def csv_lines(folder: Path) -> list[tuple[str, str]]:
 
 def test_exports_in_one_go_equal_the_three_steps(disk):
     main(["aggregate", "exports", f"{disk}/steps/tables", f"{disk}/steps"])
-    main(["run", "exports", f"{disk}/landing", f"{disk}/at_once"])
     assert len(list((disk / "steps/reports").glob("*/year=*"))) >= 13
     for output in ("tables", "reports"):
         assert csv_lines(disk / "steps" / output) == csv_lines(disk / "at_once" / output)
@@ -47,6 +47,7 @@ def test_summaries_in_one_go_equal_the_two_steps_and_load(spark, disk):
     profiles = [f"{disk}/steps/tables", f"{disk}/codes.json"]
     main(["extract", "summaries", f"{disk}/pages", f"{disk}/steps"])
     main(["transform", "summaries", f"{disk}/steps/matrices", *profiles, f"{disk}/steps", "--profile-year", "2015"])
+    profiles[0] = f"{disk}/at_once/tables"
     main(["run", "summaries", f"{disk}/pages", *profiles, f"{disk}/at_once", "--profile-year", "2015"])
     assert csv_lines(disk / "steps/annual_summary") == csv_lines(disk / "at_once/annual_summary")
     main(["load", "summaries", f"{disk}/steps/annual_summary", f"{disk}/warehouse"])

@@ -167,7 +167,7 @@ def test_restated_figures_are_compared_as_numbers(spark, tmp_path):
 def test_exports_are_read_in_their_encoding_or_quarantined_with_their_bytes(spark, tmp_path, split_above):
     sound = (HEADER + f"{receipt(description='Zoé €')}\n" * 3).encode("cp1252")
     folder = write_files(tmp_path, {"2014/1/receipt.txt": sound, "2014/2/receipt.txt": sound + b"\x81"})
-    delivery = LandingFolder(spark, folder, split_above, lines_per_chunk=2, encoding="cp1252").delivery()
+    delivery = LandingFolder(spark, folder, split_above, block_bytes=64, encoding="cp1252").delivery()
     assert rows(delivery.table("receipt"), "period recdesc") == {("1", "Zoé €"): 3}
     pieces = delivery.rejected().orderBy("position").collect()
     assert {piece.reason for piece in pieces} == {"bad_encoding"}
@@ -197,7 +197,7 @@ def test_a_page_is_read_in_the_charset_that_it_declares(spark, tmp_path):
 
 def test_a_watched_folder_takes_large_and_empty_files_once(spark, tmp_path):
     def ingest(bodies: dict[str, str]):
-        landing = LandingFolder(spark, write_files(tmp_path / "in", bodies), split_above=300, lines_per_chunk=7)
+        landing = LandingFolder(spark, write_files(tmp_path / "in", bodies), split_above=300, block_bytes=150)
         job = FolderIngest(landing, f"{tmp_path}/out")
         job.catch_up()
         return job

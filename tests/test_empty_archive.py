@@ -15,6 +15,9 @@ QUERIES = available_queries()
         "extract_summaries",
         "consolidate_filings",
         "load_summary_table",
+        "landing_to_warehouse",
+        "publish_filer_json",
+        "pivot_annual_summary",
         "ending_cash_balance",
         "transfer_paths",
         "affiliated_filers",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv as dialect
 from tallyhouse.schemas import FILING_FIELDS
-from tallyhouse.sources import listing
 from tallyhouse.sources.exports import ExportFormat, cover_filer_ids, parse_exports
 from tallyhouse.sources.landing import LandingFolder
 from tests.support import bag, files, final_plan, frame, rows, settings, write_files
@@ -113,14 +112,14 @@ def test_filer_ids_are_read_leniently(spark):
     )
 
 
-def test_splitting_large_files_changes_nothing(spark, tmp_path):
+def test_splitting_large_files_changes_nothing(spark, tmp_path, through_arrow):
     awkward = {
         f"a site/2014/{seed}/{name}": awkward_file(seed, "\r\n")[0]
         for seed, name in enumerate(["receipt.txt", "filer.txt"], 2)
     }
     bodies = DAMAGED | awkward | {"a site/2014/1/debt.txt": f"\N{BYTE ORDER MARK}{HEADER * 9}"}
     folder = write_files(tmp_path, bodies)
-    whole, split = LandingFolder(spark, folder), LandingFolder(spark, folder, split_above=100, lines_per_chunk=2)
+    whole, split = LandingFolder(spark, folder), LandingFolder(spark, folder, split_above=100, block_bytes=61)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
         delivery, filer_ids = split.delivery(), split.filer_ids()
     verdicts = rows(whole.delivery().files, "file_path year reason")
@@ -131,16 +130,3 @@ def test_splitting_large_files_changes_nothing(spark, tmp_path):
     assert rebuilt == {path: bodies[path] for path, _, reason in verdicts if reason}
     assert rows(delivery.table("receipt")) == rows(whole.delivery().table("receipt"))
     assert rows(filer_ids) == rows(whole.filer_ids()) == bag([("FILERID",), ("007",)])
-
-
-@pytest.mark.parametrize("through_arrow", [True, False])
-def test_a_listing_has_empty_files_and_odd_names(spark, tmp_path, monkeypatch, through_arrow):
-    if not through_arrow:
-        monkeypatch.setattr(listing, "_arrow_uri", lambda spark, folder: None)
-    bodies = {"s/1/empty.txt": "", "s/1/100% a+b.txt": "é\r\nz", "top": "t", "_SUCCESS": "", "s/.hidden/a": "a"}
-    folder = write_files(tmp_path / "a é", bodies)
-    listed = listing.list_files(spark, folder)
-    assert rows(listed) == bag([("s/1/empty.txt", 0), ("s/1/100% a+b.txt", 5), ("top", 1)])
-    assert ("LocalTableScan" not in final_plan(listed)) == through_arrow
-    assert rows(listing.first_lines(spark, folder)) == bag([("s/1/100% a+b.txt", "é"), ("top", "t")])
-    assert listing.list_files(spark, str(tmp_path / "not yet")).isEmpty()

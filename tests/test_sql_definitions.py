@@ -24,6 +24,7 @@ OVER_FILINGS = [name for name in DEFINED if READS_FILINGS.search(load_sql(packag
 # The odd rows have too few filers and donors to show much of these.
 NEED_VOLUME = [
     "annual_summary",
+    "pivot_annual_summary",
     "load_summary_table",
     "ending_cash_balance",
     "reconcile_annual_totals",

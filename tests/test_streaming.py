@@ -10,12 +10,14 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
+from tallyhouse.scratch import shared_folder
+from tallyhouse.sources import files, listing
+from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.statements import load_sql
 from tallyhouse.streaming import queries
-from tallyhouse.streaming.journal import Journal
-from tests.support import arrow_table, assert_matches_sql, at, bag, frame, rows
+from tallyhouse.streaming.exports import FolderIngest
+from tests.support import arrow_table, assert_matches_sql, at, bag, rows, write_files
 
 READS = {
     "stream_export_ingest": ["export_files"],
@@ -97,20 +99,31 @@ def test_an_expense_is_unmatched_until_a_cover_within_a_day_arrives(spark, tmp_p
     assert matches() == bag([(1, 7), (1, 8), (2, None)])
 
 
-def test_a_small_batch_opens_only_its_own_bucket_of_a_compacted_journal(spark, tmp_path):
-    def batch(number: int):
-        return frame(spark, "year period filerid n", [("2014", p, f, str(number)) for p in "12" for f in "abcdefgh"])
-
-    journal = Journal(spark, str(tmp_path), batch(0).schema, ["filerid"], fan_in=2)
-    for number in (0, 1, 2, 3, 3, 4):
-        assert rows(journal.append(batch(number), number)) == rows(batch(number))
-    assert rows(journal.read(), "n") == {(str(number),): 16 for number in range(5)}
+def test_a_batch_opens_the_history_of_its_own_periods_only(spark, tmp_path):
+    def deliver(*gifts: tuple):
+        records = ({"row_id": row_id, "period": period, "contamt1": 200, **donor} for row_id, period in gifts)
+        land(tmp_path, "contrib", arrow_table("contrib", records))
+        return rows(queries.stream_donor_threshold(spark, str(tmp_path), f"{tmp_path}/out"), "period crossing_row_id")
 
-    near = journal.near(batch(5).where("period = '2' AND filerid = 'c'"), before=5)
-    opened = {urlparse(uri).path for (uri,) in rows(near.select(F.input_file_name()))}
-    # Batches 0 to 3 are one run by now. Every other file is spoilt, to show that it is not even looked at.
-    assert len(opened) == 2
-    for path in tmp_path.rglob("part-*"):
-        if str(path) not in opened:
+    donor = {"contributor": "a", "section": "IB", "landed_at": at(0)}
+    assert deliver((1, "1"), (2, "2/a")) == {}
+    for path in (tmp_path / "out/history").rglob("part-*"):
+        if pq.ParquetFile(path).read()["period"].to_pylist() == ["1"]:
+            # Made-up damage, which shows that the file is not even looked at.
             path.write_bytes(b"spoilt")
-    assert rows(near.where("filerid = 'c'"), "period n") == bag(("2", str(number)) for number in range(5))
+    assert deliver((3, "2/a")) == {("2/a", 3): 1}
+
+
+def test_a_watch_neither_lists_its_folder_again_nor_keeps_what_its_batches_staged(spark, tmp_path, monkeypatch):
+    def staged() -> set[Path]:
+        return {path for path in Path(urlparse(shared_folder(spark)).path).rglob("*") if path.is_file()}
+
+    for module in (files, listing):
+        monkeypatch.setattr(module, "list_files", None)
+    # Each file fills a batch, and Spark compacts its record of them in the tenth.
+    bodies = {f"2014/{period}/debt.txt": "header\n001" for period in range(11)} | {"2014/1/debt2.txt": ""}
+    landing, before = LandingFolder(spark, write_files(tmp_path / "in", bodies)), staged()
+    job = FolderIngest(landing, f"{tmp_path}/out", bytes_per_batch=10)
+    job.catch_up()
+    assert len(job.verdicts.versions()) == 11 and staged() <= before
+    assert rows(job.summary(), "file_path records") == bag((path, int(bool(body))) for path, body in bodies.items())

@@ -27,6 +27,7 @@ from tallyhouse.statements import load_sql
 from tests.support import bag, files, frame, rows, run_sql, stored_files, table
 
 REGULAR = ["1", "2", "3", "4", "5", "6", "7", "10", "11"]
+CODE_LISTS = json.dumps({"report_cycles": [{"report_cycle_code": "1", "report_cycle_group": "PRIMARY"}]})
 
 
 def page(*tables: str) -> str:
