@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components, with_component
 from tallyhouse.operators.relational import leader, lookup, union_all
-from tallyhouse.scratch import stage
+from tallyhouse.scratch import release, stage
 
 
 class _Division(NamedTuple):
@@ -51,7 +51,8 @@ def find_communities(edges: DataFrame, resolution: float = 1.0, tolerance: float
         if not merged:
             return members.select("node", "community")
         renamed = lookup(members, merges.selectExpr("node AS community", "community AS merged"), ["community"])
-        members = stage(renamed.selectExpr("node", "volume", "merged AS community"))
+        members, earlier = stage(renamed.selectExpr("node", "volume", "merged AS community")), members
+        release(earlier, coarse, alone, merges)
 
 
 def _merged(edges: DataFrame) -> DataFrame:
@@ -97,7 +98,9 @@ def _settled(graph: DataFrame, members: DataFrame, price: float, negligible: flo
         moves = (F.col("gain") > 0) & (is_drawn | (F.col("node") == F.lit(best.keenest)))
         community = F.when(moves, F.col("option")).otherwise(F.col("community")).alias("community")
         trial = _assessed(graph, best.members.select("node", "volume", community), price)
-        best, share = (trial, min(1.0, 1.25 * share)) if trial.quality > best.quality else (best, share / 2)
+        helped = trial.quality > best.quality
+        release((best if helped else trial).members)
+        best, share = (trial, min(1.0, 1.25 * share)) if helped else (best, share / 2)
 
 
 def _assessed(graph: DataFrame, members: DataFrame, price: float) -> _Division:

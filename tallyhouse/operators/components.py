@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import blocks
 from tallyhouse.operators.relational import lookup, union_all
-from tallyhouse.scratch import counted, stage
+from tallyhouse.scratch import counted, release, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = _contracted(edges.where("src <> dst").select(F.col("src").alias("node"), F.col("dst").alias("parent")))
     while not _all_stars(links):
-        links = _contracted(_small_star(_large_star(links)))
+        links, earlier = _contracted(_small_star(_large_star(links))), links
+        release(earlier)
     return links.withColumnRenamed("parent", "component")
 
 
