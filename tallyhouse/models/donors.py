@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.learning import learn_chance
 from tallyhouse.operators.ordered import group_sum, row_number, scan_groups
-from tallyhouse.operators.relational import lookup, top_k, union_all
-from tallyhouse.operators.similarity import overlapping_sets
+from tallyhouse.operators.relational import leader, lookup, top_k, union_all
 from tallyhouse.schemas import INDIVIDUAL_SECTIONS
 from tallyhouse.scratch import checkpoint, counted, stage
 from tallyhouse.views import DONOR, donations
@@ -23,8 +22,10 @@ _RETURN_FEATURES = {
     "gave_year_before": "int(previous_year <=> year - 1)",
     "odd_year": "year % 2",
 }
-# Added to the evidence behind an anchor, so that one donor in common does not look like a certainty.
+# Added to the evidence behind an anchor, so that the word of one donor does not look like a certainty.
 _ANCHOR_PRIOR = 5
+# A community's votes are divided by this power of its voters, so that one very popular filer does not absorb all.
+_SIZE_DAMPING = 0.25
 
 
 def predict_donor_return(contrib: DataFrame, year: int = 2013) -> DataFrame:
@@ -53,36 +54,55 @@ def predict_donor_return(contrib: DataFrame, year: int = 2013) -> DataFrame:
     return examples.where(F.col("year") == year).select(*DONOR, "returned", F.round(chance, 6).alias("chance"))
 
 
-def recommend_filers(contrib: DataFrame, year: int = 2014, k: int = 5) -> DataFrame:
+def recommend_filers(contrib: DataFrame, year: int = 2014, k: int = 5, sweeps: int = 2) -> DataFrame:
     """Suggest to each individual who gave before ``year`` the best ``k`` new filers among those of the year before.
 
-    Every filer in a donor's history is an anchor. It ranks the filers by how many of its donors support them, and
-    proposes the best ``k`` that this donor does not know. A last ranking, by popularity, fills up. A filer scores the
-    sum of its shares in the rankings that propose it. Donors are never crossed with filers.
+    Donors and filers are grouped into communities, each of which ranks all filers by how many of its donors support
+    them. Every community of a donor's filers is an anchor, and proposes its best ``k`` that this donor does not know. A
+    last ranking, by popularity, fills up. A filer scores its share of each ranking that proposes it, once for each of
+    the donor's filers there. All work is in proportion to the ties between donors and filers: neither are paired.
     """
     history = donations(contrib, INDIVIDUAL_SECTIONS).where(F.col("year") < str(year))
     recent = F.bool_or(F.col("year") == str(year - 1)).alias("recent")
     ties = stage(history.groupBy(*DONOR, "filerid").agg(F.count("*").alias("records"), recent))
-    anchors = union_all([ties.select(*DONOR, F.col("filerid").alias("anchor")), ties.select(*DONOR).distinct()])
-    proposals = _proposals(anchors, stage(_rankings(ties)), ties, k)
-    scores = proposals.groupBy(*DONOR, "filerid").agg(F.sum("score").alias("score"), F.min("rank").alias("rank"))
+    of_donors, of_filers = _communities(ties, sweeps)
+    known = lookup(ties, of_filers, ["filerid"]).groupBy(*DONOR, "anchor").agg(F.count("*").cast("int").alias("weight"))
+    proposals = _proposals(union_all([known, of_donors.select(*DONOR)]), stage(_rankings(ties, of_donors)), ties, k)
+    score = F.sum(F.col("weight") * F.col("score")).alias("score")
+    scores = proposals.groupBy(*DONOR, "filerid").agg(score, F.min("rank").alias("rank"))
     return top_k(scores, DONOR, [F.desc("score"), "rank", "filerid"], k).select(*DONOR, "place", "filerid")
 
 
-def _rankings(ties: DataFrame) -> DataFrame:
-    """``anchor``, ``rank``, ``filerid`` and ``score``. Popularity is the null anchor, and has no score.
+def _communities(ties: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
+    """The community, as ``anchor``, of each donor and of each filer, by passing labels to and fro along the ties.
 
-    A donor counts for every two of its filers. The work therefore grows with the square of a donor's filers, and that
-    of a prolific donor is divided among tasks.
+    Each filer starts alone. A donor joins the community that has most of its filers, or of equal ones the largest. A
+    filer then joins the one that its donors vote for. A donor with no other filer has nothing to vote on.
     """
+    filers = ties.groupBy("filerid").agg(F.count("*").alias("supporters")).withColumn("anchor", F.col("filerid"))
+    for _ in range(max(sweeps, 1)):
+        sized = lookup(filers, filers.groupBy("anchor").agg(F.sum("supporters").alias("size")), ["anchor"])
+        options = lookup(ties, sized, ["filerid"]).groupBy(*DONOR, "anchor", "size").count()
+        choice = F.min_by("anchor", F.struct(-F.col("count"), -F.col("size"), "anchor")).alias("anchor")
+        donors = stage(options.groupBy(*DONOR).agg(choice, (F.sum("count") > 1).alias("votes")))
+
+        voters = donors.where("votes")
+        votes = lookup(ties, voters, DONOR).groupBy("filerid", "anchor").count()
+        votes = lookup(votes, voters.groupBy("anchor").agg(F.count("*").alias("voters")), ["anchor"])
+        winner = leader("anchor", F.col("count") / F.pow("voters", _SIZE_DAMPING)).alias("winner")
+        voted = filers.join(votes.groupBy("filerid").agg(winner), "filerid", "left")
+        filers = stage(voted.select("filerid", "supporters", F.coalesce("winner", "anchor").alias("anchor")))
+    return donors.drop("votes"), filers.drop("supporters")
+
+
+def _rankings(ties: DataFrame, of_donors: DataFrame) -> DataFrame:
+    """``anchor``, ``rank``, ``filerid`` and ``score``. Popularity is the null anchor, and has no score."""
     filers = ties.groupBy("filerid").agg(F.count("*").alias("supporters"), F.bool_or("recent").alias("is_candidate"))
     candidates = filers.where("is_candidate").drop("is_candidate")
-    members = ties.select(F.col("filerid").alias("set"), F.struct(*DONOR).alias("item")).where(F.isnotnull("set"))
-    pairs = overlapping_sets(members, min_shared=1)
-    shared = pairs.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (anchor, filerid)", "shared AS supporters")
+    within = lookup(ties, of_donors, DONOR).groupBy("anchor", "filerid").agg(F.count("*").alias("supporters"))
 
     supporters = F.col("supporters")
-    entries = union_all([lookup(shared, candidates.select("filerid"), ["filerid"], "left_semi"), candidates])
+    entries = union_all([lookup(within, candidates.select("filerid"), ["filerid"], "left_semi"), candidates])
     scans = {"rank": row_number(), "evidence": group_sum(supporters)}
     ranked = scan_groups(stage(entries.withColumn("falling", -supporters)), ["anchor"], ["falling", "filerid"], **scans)
     # Scores are decimal, so that their sum does not depend on the order of adding.
@@ -99,7 +119,7 @@ def _proposals(anchors: DataFrame, rankings: DataFrame, ties: DataFrame, k: int)
         offered = lookup(ranks, rankings, ["anchor", "rank"])
         page = stage(offered.join(ties.select(*DONOR, "filerid", "records"), [*DONOR, "filerid"], "left"))
         pages.append(page.where(is_new))
-        progress = page.groupBy(*DONOR, "anchor").agg(
+        progress = page.groupBy(*DONOR, "anchor", "weight").agg(
             (F.max("wanted") - F.count_if(is_new)).alias("wanted"), (F.count("*") == size).alias("goes_on")
         )
         reading, unfinished = counted(stage, progress.where("wanted > 0 AND goes_on").drop("goes_on"))
