@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Every stage takes the session, all documents that the stage before it kept, and the corpus folder. All but the last
 return documents with the columns that they were given. The operators' docstrings say what becomes of odd rows.
@@ -6,6 +6,8 @@ return documents with the columns that they were given. The operators' docstring
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to shared storage and read by the next."""
+    return _after(STAGES, spark, sf_dir)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
+    """Like :func:`run`, but keep what there is to train on, as two new Parquet tables in ``out_dir``.
+
+    ``documents`` are the sanitised texts, and ``sequences`` their token ids in the layout that :func:`run` returns.
+    """
+    docs = _after(STAGES[:-1], spark, sf_dir)
+    docs.write.parquet(f"{out_dir}/documents")
+    queries.training_sequences(docs).write.parquet(f"{out_dir}/sequences")
+
+
+def _after(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    for _, apply in stages:
         docs = stage(apply(spark, docs, sf_dir))
     return docs

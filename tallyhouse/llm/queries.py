@@ -164,8 +164,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The place and checksum of every piece of the documents, each ended by id 0, in sequences of 2,048 tokens."""
-    pieces = packing.cut_into_pieces(docs, tokenizer_file(TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that :func:`packing_layout` describes, with their token ids."""
+    return packing.assemble_sequences(packing.pack(_pieces(docs), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return packing.cut_into_pieces(docs, tokenizer_file(TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+
+import numpy as np
 
 import corpus_pipeline
+from tallyhouse.llm import quality, queries
 from tallyhouse.llm.corpus import CORPUS_SCHEMAS
 from tallyhouse.scratch import stage
 from tests.llm.support import odd_documents, token_ids, typed, with_clashes
-from tests.support import dicts, stored
+from tests.support import bag, dicts, rows, stored
 
 
 def as_documents(spark, records):
@@ -39,10 +42,15 @@ def test_every_stage_acts_on_what_is_planted_for_it(spark, archive):
 
 
 def test_every_stage_takes_odd_rows_and_no_rows(spark, tiny_archive):
-    given = Counter(doc_id for doc_id, _ in odd_documents())
-    for _, apply in corpus_pipeline.STAGES[:-1]:
-        kept = apply(spark, as_documents(spark, odd_documents()), tiny_archive)
-        assert Counter(row["doc_id"] for row in dicts(kept)) <= given
+    odd = as_documents(spark, odd_documents())
+    good, distinct, clean, sanitised, packed = (apply(spark, odd, tiny_archive) for _, apply in corpus_pipeline.STAGES)
+    scored = quality.with_quality(odd, queries.quality_model(spark, tiny_archive))
+    assert rows(good, "doc_id text") == rows(scored.where("score >= 0.3"), "doc_id text") != {}
+    # The empty and the blank text are copies of the null one.
+    assert rows(distinct, "doc_id text") == bag({record for record in odd_documents() if record[0] not in (901, 902)})
+    assert rows(clean, "doc_id text") == rows(sanitised, "doc_id text") == bag(odd_documents())
+    tokens = Counter(doc_id for doc_id, text in odd_documents() for _ in [*token_ids(text), 0])
+    assert dict(packed.groupBy("doc_id").sum("length").collect()) == tokens
     for _, apply in corpus_pipeline.STAGES:
         assert apply(spark, as_documents(spark, []), tiny_archive).isEmpty()
 
@@ -51,3 +59,19 @@ def test_a_whole_run_packs_most_documents(spark, tiny_archive):
     packed = {row["doc_id"] for row in dicts(corpus_pipeline.run(spark, tiny_archive))}
     texts = {row["doc_id"]: row["text"] for row in stored(tiny_archive, "documents")}
     assert 0.6 * len(texts) < len(packed) == len({texts[doc_id] for doc_id in packed}) < len(texts)
+
+
+def test_the_written_sequences_hold_just_the_tokens_of_the_written_documents(spark, tiny_archive, tmp_path):
+    corpus_pipeline.write_training_set(spark, tiny_archive, str(tmp_path))
+    pieces, expected = defaultdict(list), {}
+    for sequence in dicts(spark.read.parquet(f"{tmp_path}/sequences")):
+        ids = np.frombuffer(sequence["ids"], "<u4")
+        assert len(ids) <= 2_048
+        for doc_id, piece in zip(sequence["doc_ids"], np.split(ids, sequence["offsets"][1:]), strict=True):
+            pieces[doc_id].append(piece.tolist())
+    docs = dicts(spark.read.parquet(f"{tmp_path}/documents"))
+    for doc in docs:
+        ids = [*token_ids(doc["text"]), 0]
+        expected[doc["doc_id"]] = sorted(ids[max(0, end - 2_048) : end] for end in range(len(ids), 0, -2_048))
+    assert {doc_id: sorted(own) for doc_id, own in pieces.items()} == expected
+    assert any("[email]" in doc["text"] for doc in docs)
