@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.positions import with_positions
+from tallyhouse.operators.relational import union_all
 from tallyhouse.scratch import stage
 from tallyhouse.session import shuffle_partitions
 
@@ -39,7 +40,10 @@ def leaf_digest(fields: Iterable[Column]) -> Column:
 
 
 def folded_root(leaf: Column, siblings: Column, sides: Column) -> Column:
-    """The root to which a proof leads a leaf. This is all that the receiver of a row and its proof needs."""
+    """The root to which a proof leads a leaf. This is all that the receiver of a row and its proof needs.
+
+    It is null for a proof whose sides and siblings do not fit, which could pass one place off as several.
+    """
 
     def above(state: Column, side: Column) -> Column:
         node, sibling = state["node"], F.get(siblings, state["used"])
@@ -47,7 +51,9 @@ def folded_root(leaf: Column, siblings: Column, sides: Column) -> Column:
         return F.struct(F.sha2(run, 256).alias("node"), (state["used"] + (side != ALONE).cast("int")).alias("used"))
 
     start = F.struct(leaf.alias("node"), F.lit(0).alias("used"))
-    return F.aggregate(F.regexp_extract_all(sides, F.lit("."), 0), start, above)["node"]
+    reached = F.aggregate(F.regexp_extract_all(sides, F.lit("."), 0), start, above)["node"]
+    is_whole = (F.regexp_count(sides, F.lit(f"[{LEFT}{RIGHT}]")) == F.size(siblings)) & sides.rlike(r"\A[LR-]*\z")
+    return F.when(is_whole & F.forall(siblings, lambda sibling: F.length(sibling) > 0), reached)
 
 
 def build_manifest(
@@ -91,6 +97,28 @@ def build_manifest(
     )
 
 
+def audit_rows(rows: DataFrame, key: Column, leaf: Column, manifest: DataFrame, root: str) -> DataFrame:
+    """Hold a table against a stored manifest, of which only the ``root`` is trusted, and give each key its ``status``.
+
+    An entry counts only if its proof leads to that root, and a place in the tree counts once. A key is ``intact`` if
+    its rows are just those of its entries, ``added`` if it has no entry, ``missing`` if it has no row, and else
+    ``altered``. So a further copy of a row alters its key. Null keys and leaves are as in :func:`build_manifest`, and
+    either table may be empty. A row that has gone together with its entry shows only in the root of a new manifest.
+    """
+    proved = manifest.where(folded_root(F.col("leaf"), F.col("siblings"), F.col("sides")) == root)
+    entries = proved.select("key", "leaf", "sides").distinct().withColumn("committed", F.lit(1))
+    given = rows.select(key.alias("key"), F.coalesce(leaf, F.lit("")).alias("leaf"), F.lit(1).alias("present"))
+    counts = (F.count(name).alias(name) for name in ("committed", "present"))
+    leaves = union_all([entries, given]).groupBy("key", "leaf").agg(*counts)
+    status = (
+        F.when(F.every(F.col("committed") == F.col("present")), "intact")
+        .when(F.sum("committed") == 0, "added")
+        .when(F.sum("present") == 0, "missing")
+        .otherwise("altered")
+    )
+    return leaves.groupBy("key").agg(status.alias("status"))
+
+
 def _tiers(nodes: DataFrame, largest: int, levels: int) -> list[DataFrame]:
     """The nodes of some trees and the tiers above them, up to that in which the ``largest`` tree is one superblock."""
     tiers = [nodes]

@@ -107,6 +107,29 @@ def test_a_lone_leaf_is_the_root_and_no_rows_give_no_manifest(spark):
     assert manifest_of(corpus(spark, [])).isEmpty()
 
 
+def test_a_stored_manifest_tells_what_became_of_each_row_and_cannot_be_forged(spark, tmp_path):
+    def record(doc_id: int | None, text: str = "text") -> tuple:
+        return doc_id, text, "en" if doc_id else None, "web", 4
+
+    manifest_of(corpus(spark, map(record, [None, *range(1, 9), 1]))).write.parquet(f"{tmp_path}/manifest")
+    manifest = spark.read.parquet(f"{tmp_path}/manifest")
+    later = corpus(spark, [*map(record, [None, 1, 1, 2, 2, 6, 7, 8, 8, 99]), record(3, "edited"), record(5, "edited")])
+    # Made-up forgeries: an entry gets the leaf of its edited row, and the last one is listed again on other sides.
+    edited = plain_leaf(dict(zip(("doc_id", "text", "lang", "source", "n_chars"), record(5, "edited"))))
+    forged = manifest.withColumn("leaf", F.when(F.col("key") == 5, edited).otherwise(F.col("leaf")))
+    again = manifest.where("key = 8")
+    forged = forged.union(again).union(again.withColumn("sides", F.translate("sides", "-", "?")))
+
+    def statuses(docs, entries) -> dict:
+        leaf = merkle.leaf_digest(map(F.col, queries.LEAF_FIELDS))
+        return dict(merkle.audit_rows(docs, F.col("doc_id"), leaf, entries, manifest.first().root).collect())
+
+    expected = {"intact": (None, 1, 6, 7), "altered": (2, 3, 8), "missing": (4,), "added": (5, 99)}
+    assert statuses(later, forged) == {key: status for status, keys in expected.items() for key in keys}
+    assert set(statuses(corpus(spark, []), manifest).values()) == {"missing"}
+    assert set(statuses(later, manifest.limit(0)).values()) == {"added"}
+
+
 def test_the_copies_of_one_row_are_numbered_by_many_tasks(spark):
     numbered, sizes = with_positions(spark.range(4_000).selectExpr("'hot' AS name", "1 AS value"), "name", ["value"])
     assert rows(numbered, "position group_size") == bag((position, 4_000) for position in range(4_000))
