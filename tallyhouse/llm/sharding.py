@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.positions import with_positions
+from tallyhouse.sources import storage
 from tallyhouse.sources.tables import partitioned_writer
 
 # The multiplier of the 64-bit linear congruential generator that defines the algorithm.
@@ -62,9 +63,11 @@ def shard_layout(rows: DataFrame, key: Column | str, shards: int, tie_break: Seq
 def write_shards(rows: DataFrame, folder: str, key: Column | str, shards: int) -> None:
     """Write a new Parquet table with a folder ``shard=<n>`` for each shard that has rows. Many tasks share a large one.
 
-    The rows keep all their columns, but for one named ``shard``.
+    The rows keep all their columns, but for one named ``shard``. A table without rows can be read and grown too.
     """
     partitioned_writer(rows.withColumn("shard", shard_of(key, shards)), ["shard"]).parquet(folder)
+    if not storage.glob(rows.sparkSession, folder, "shard=*"):
+        rows.drop("shard").limit(0).write.parquet(f"{folder}/shard=0")
 
 
 def append_shards(spark: SparkSession, folder: str, key: Column | str, shards: int, grown: int) -> None:
@@ -72,6 +75,8 @@ def append_shards(spark: SparkSession, folder: str, key: Column | str, shards: i
 
     Earlier shards are not touched, so readers of the old and of the new number of shards can work side by side.
     """
+    if grown < shards:
+        raise ValueError(f"{shards} shards cannot grow to {grown}.")
     moved = read_shards(spark, folder, key, shards).withColumn("shard", shard_of(key, grown))
     writer = partitioned_writer(moved.where(F.col("shard") >= shards), ["shard"])
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)

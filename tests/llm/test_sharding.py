@@ -44,6 +44,11 @@ def test_many_keys_at_once_jump_like_each_alone(shards):
     assert sharding.jump_hash(np.array(seeds, np.uint64), shards).tolist() == [plain_jump(one, shards) for one in seeds]
 
 
+def test_seeds_land_where_other_implementations_put_them():
+    known = {(1, 1): 0, (42, 57): 43, (0xDEAD10CC, 666): 361, (256, 1_024): 520}
+    assert {case: sharding.jump_hash(np.array(case[:1], np.uint64), case[1])[0] for case in known} == known
+
+
 def test_shards_are_even_and_a_new_one_takes_only_its_share():
     seeds = np.array([seed_of(doc_id) for doc_id in range(100_000)], np.uint64)
     for shards in range(1, 20):
@@ -88,3 +93,15 @@ def test_appending_shards_writes_only_the_rows_that_move(spark, tmp_path):
         expected = [(*record, plain_jump(seed_of(record[0]), shards)) for record in records]
         assert rows(sharding.read_shards(spark, folder, "doc_id", shards), "doc_id text shard") == bag(expected)
     assert spark.read.parquet(folder).count() == len(records) + sum(shard >= 4 for *_, shard in expected)
+
+
+@pytest.mark.parametrize("count", [0, 200])
+def test_a_table_that_grew_twice_reads_as_if_written_at_that_size(spark, tmp_path, count):
+    folder = f"{tmp_path}/shards"
+    sharding.write_shards(documents(spark, ((doc_id, "text") for doc_id in range(count))), folder, "doc_id", 1)
+    for shards, grown in ((1, 3), (3, 7)):
+        sharding.append_shards(spark, folder, "doc_id", shards, grown)
+    expected = bag((doc_id, plain_jump(seed_of(doc_id), 7)) for doc_id in range(count))
+    assert rows(sharding.read_shards(spark, folder, "doc_id", 7), "doc_id shard") == expected
+    with pytest.raises(ValueError):
+        sharding.append_shards(spark, folder, "doc_id", 7, 6)
