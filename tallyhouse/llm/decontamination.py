@@ -305,7 +305,7 @@ class _Searcher:
         return max(either if is_needed else 0, lightest(shares, matching.min_words))
 
     def _score(self, passage: np.ndarray, item: int) -> float:
-        """The BM25 score of the words that a passage repeats, as a share of the score that the item itself would get."""
+        """The BM25 score of the words that a passage repeats, as a share of what the item itself would get."""
         (terms, weights), repeated = self._postings(item), []
         for part, n in zip(np.split(self._item_words(item), [self._asked[item]]), self._run_words[2 * item :]):
             firsts = np.flatnonzero(np.isin(ngram_hashes(part, n), ngram_hashes(passage, n)))

@@ -83,8 +83,8 @@ def contexts_of(texts: DataFrame) -> DataFrame:
 def disclosing_terms(holders: DataFrame, term_counts: DataFrame, documents: int, rule: Disclosure) -> Disclosed:
     """Score all terms, given so many ``documents`` in all and the ``documents`` of each ``term``.
 
-    ``holders`` has a row for each different text with an entity: its ``context``, its number of ``copies``, its distinct
-    ``terms``, and its ``mentions``, each of an ``entity`` with the ``terms`` near it.
+    ``holders`` has a row for each different text with an entity: its ``context``, its number of ``copies``, its
+    distinct ``terms``, and its ``mentions``, each of an ``entity`` with the ``terms`` near it.
     """
     merged = holders.agg(F.zeroifnull(F.sum("copies")) - F.count_distinct("context")).first()[0]
     scorer = _Scorer(documents - merged, rule)
@@ -112,7 +112,7 @@ def disclosing_terms(holders: DataFrame, term_counts: DataFrame, documents: int,
 
 @dataclass(frozen=True)
 class _Scorer:
-    """Disclosures of a term that is in ``with_term`` of so many ``contexts``, and in ``with_any`` that hold entities."""
+    """Disclosures of a term in ``with_term`` of so many ``contexts``, and in ``with_any`` that hold entities."""
 
     contexts: int
     rule: Disclosure
@@ -179,7 +179,7 @@ def _recurring_terms(
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, tile_size: int) -> DataFrame:
-    """Join by ``context``. Both sides of a large one are cut into tiles, and any two tiles meet in a task of their own."""
+    """Join by ``context``. Both sides of a large one are cut into tiles, so that many tasks share it."""
     sides = {"left_tile": left, "right_tile": right}
     marked = union_all(rows.select("context", F.lit(1).alias(tile)) for tile, rows in sides.items())
     sizes = marked.groupBy("context").agg(*(F.ceil(F.count(tile) / tile_size).alias(f"{tile}s") for tile in sides))

@@ -67,7 +67,7 @@ class Forest:
     seed: int = 0
 
     def dimensions(self, n_vectors: int, cosines: float | np.ndarray) -> tuple[int, int]:
-        """The depth that gives leaves of the wanted size, and the trees that then give the recall at such ``cosines``."""
+        """The depth that gives leaves of the wanted size, and the trees for the recall at such ``cosines``."""
         depth = max(1, math.ceil(math.log(self.leaf_size / max(n_vectors, 1), NormalDist().cdf(self.spill))))
         parted = _either_way(np.atleast_1d(cosines), self.spill, -self.spill)
         missed, trees = 1 - (1 - parted) ** depth, self.min_trees

@@ -174,7 +174,8 @@ def _logistic(margin: np.ndarray) -> np.ndarray:
 def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add, or replace, the column ``name``: the chance from 0 to 1 that the whole ``text`` has label 1.
 
-    Nothing but the text enters a score, and a null text scores as an empty one. All rows and other columns stay.
+    Nothing but the text enters a score, and a null text scores as an empty one. All rows and other columns stay,
+    and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
 
@@ -186,6 +187,6 @@ def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> D
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
-    """The rows that score at least ``min_score``, with all their columns."""
+    """The rows that score at least ``min_score``, with all their columns. An empty table stays empty."""
     name = free_name(docs, "score")
     return with_quality(docs, model, name).where(F.col(name) >= min_score).drop(name)

@@ -39,7 +39,8 @@ def near_duplicates(
     Fingerprints link if they differ in at most ``max_distance`` bits; see :func:`fingerprint_of`. Null, empty and
     blank texts have the fingerprint zero and link like any other. Every row gives one row, also if its ``doc_id`` is
     repeated or null; a null id never names a component that has another. Other columns are ignored, and an empty
-    table gives no rows. ``tile_size`` bounds what a task holds of one signature, and changes no result.
+    table gives no rows. Texts of any length are read whole. ``tile_size`` bounds what a task holds of one signature,
+    and changes no result.
     """
     classes = _classes(docs, shingle_words, max_distance, tile_size)
     names = classes.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))

@@ -58,7 +58,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ``rule`` is the longest site rule that fits, and it decides; of two equally long ones, block wins. ``pattern`` is
     the longest allowing pattern that fits, or else the longest blocking one, and decides where no site rule does. A
     URL that nothing fits is allowed. One that is null or has no ``://`` has an empty host and path. All rows stay,
-    repeated ones too, and repeated rules change nothing.
+    repeated ones too, and repeated rules change nothing. An empty table gives no rows.
     """
     url = F.coalesce(F.col("url"), F.lit(""))
     urls = stage(pages.select(url.alias("url")).distinct())

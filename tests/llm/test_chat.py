@@ -83,6 +83,49 @@ def test_odd_conversations_come_back_whole(spark, request, sliced):
             assert turns == [long_one[0], *long_one[window["first_turn"] - repeated + 1 :]][: len(turns)]
 
 
+def plain_windows(turns: list[tuple[str, str]], budget: Budget) -> list[tuple]:
+    """Grow each window turn by turn: backward while the history fits, and then forward while the window does."""
+    template = {"system": "[SYS]{}[/SYS]\n", "user": "[INST]{}[/INST]\n", "assistant": "[REPLY]{}</s>\n"}
+    tokens = [len(token_ids(template[role].format(text))) for role, text in turns]
+    section = [sum(tokens[:at]) // budget.section_tokens for at in range(len(turns))] + [None]
+
+    def fit(numbers: list[int], room: int = budget.window_tokens) -> bool:
+        return sum(tokens[at] for at in numbers) <= room
+
+    windows, first = [], 0
+    while first < len(turns):
+        system = [at for at in range(first + 1) if turns[at][0] == "system"][-1:]
+        retained, history, new = [at for at in system if at < first], [], [first]
+        for earlier in range(first - 1, max(system, default=-1), -1):
+            if not (fit([earlier, *history], budget.history_tokens) and fit([*retained, earlier, *history, first])):
+                break
+            history.insert(0, earlier)
+        while section[new[-1] + 1] == section[first] and fit([*retained, *history, *new, new[-1] + 1]):
+            new.append(new[-1] + 1)
+        targets = [turns[at][1] for at in new if turns[at][0] == "assistant"]
+        windows.append((first, len(retained + history), [turns[at] for at in retained + history + new], targets))
+        first = new[-1] + 1
+    return windows
+
+
+def test_windows_are_those_of_growing_each_turn_by_turn(spark):
+    chance, budget = random.Random(1), Budget(window_tokens=150, history_tokens=60, section_tokens=700)
+
+    def turn() -> tuple[str, str]:
+        (role,) = chance.choices(["system", "user", "assistant"], [1, 8, 8])
+        return role, prose(chance.randrange(1_000), chance.choice([0, 1, 3, 5, 12, 25, 70]))
+
+    conversations = [[turn() for _ in range(length)] for length in range(1, 60, 3)]
+    turns = [(conv_id, at, *one) for conv_id, own in enumerate(conversations) for at, one in enumerate(own)]
+    found = [
+        (w["conv_id"], w["first_turn"], w["n_repeated"], list(chat.read_turns(w["text"])), targets)
+        for w in dicts(formatted(spark, turns, budget))
+        for targets in [[w["text"][span["start"] : span["end"]] for span in w["loss_spans"]]]
+    ]
+    expected = [(at, *window) for at, own in enumerate(conversations) for window in plain_windows(own, budget)]
+    assert bag(found) == bag(expected)
+
+
 def test_the_sample_conversations_come_back_whole(spark, archive):
     turns = [tuple(row.values()) for row in stored(archive, "conversations")]
     digests = queries.chat_digests(read_corpus(spark, archive, "conversations"))

@@ -155,15 +155,16 @@ def test_added_spans_are_those_of_scoring_every_term_against_every_entity(spark,
     expected = plain_added_spans(texts, rule)
     assert {kind for spans in expected for kind, *_ in spans} == {pii.REMOVED, pii.GENERALISED}
     found = dicts(pii.find_personal_data(documents(spark, enumerate(texts)), rule).orderBy("doc_id"))
-    assert [[(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["kind"] != "email"] for row in found] == expected
+    added = [[(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["kind"] != "email"] for row in found]
+    assert added == expected
 
 
 def test_five_versions_of_a_long_list_cost_rows_in_proportion_to_its_length(spark):
     chance, people = random.Random(0), range(5_000)
 
     def version() -> str:
-        lines = (f"Person{n if chance.random() < 0.9 else ''} the p{n}@example.org" for n in chance.sample(people, 4_800))
-        return "\n".join(lines)
+        listed = chance.sample(people, 4_800)
+        return "\n".join(f"Person{n if chance.random() < 0.9 else ''} the p{n}@example.org" for n in listed)
 
     docs = documents(spark, enumerate([*(version() for _ in range(5)), *["the person"] * 995]))
     with measured(spark) as stages:

@@ -1,10 +1,11 @@
-"""The quality classifier, by its held-out accuracy and against the published update rule."""
+"""The quality classifier, by its held-out accuracy and against a plain version of features and updates."""
 
 from __future__ import annotations
 
 import math
+import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tallyhouse.llm import quality, queries
 from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.quality import Training
 from tests.llm.support import CLASHING, documents, odd_documents, prose, typed, with_clashes
+from tests.llm.test_sharding import seed_of
 from tests.support import dicts, rows, stored
 
 LABEL_SCHEMA = "doc_id long, quality int"
@@ -45,24 +47,69 @@ def test_held_out_labels_do_not_reach_the_model(spark, tiny_archive, tmp_path):
     assert np.array_equal(models[0].weights, models[1].weights)
 
 
-def test_training_follows_the_regularised_leader(spark):
-    text, rule = "one two two three", Training(passes=3)
-    slots, values, _ = quality.hashed_features(pa.array([text]), rule)
-    z, n = defaultdict(float), defaultdict(float)
+def plain_mix(value: int) -> int:
+    value = value * 0x9E3779B97F4A7C15 % 2**64
+    value = (value ^ value >> 32) * 0xBF58476D1CE4E5B9 % 2**64
+    return value ^ value >> 29
 
-    def weight(slot: int) -> float:
-        if abs(z[slot]) <= rule.l1:
-            return 0
-        return -(z[slot] - math.copysign(rule.l1, z[slot])) / ((rule.beta + math.sqrt(n[slot])) / rule.alpha + rule.l2)
 
+def plain_features(text: str | None, rule: Training) -> list[tuple[int, float]]:
+    def hashed(word: bytes) -> int:
+        head, *tails = (plain_mix(int.from_bytes(word[at : at + 8], "little")) for at in range(0, len(word), 8))
+        return head + sum(plain_mix(tail + 8 * number) for number, tail in enumerate(tails, 1))
+
+    def shape(word: bytes, before: bytes | None) -> int:
+        classes = re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(b"[A-Z]", b"A", re.sub(b"[0-9]", b"0", word)))
+        return plain_mix(~(classes[0] | classes[-1] << 8 | min(len(word) // 4, 8) << 16 | (word == before) << 24))
+
+    words, grams = re.findall(rb"[^\x00-\x20]+", (text or "").encode()), []
+    for tokens in (list(map(hashed, words)), list(map(shape, words, [None, *words]))):
+        grams += tokens + [first * 0x9E3779B97F4A7C15 + second for first, second in zip(tokens, tokens[1:])]
+    slots = [plain_mix(feature) >> 64 - rule.hash_bits for feature in (0, len(words).bit_length() + 1, *grams)]
+    counted = [(slot, math.sqrt(count / len(words))) for slot, count in Counter(slots[2:]).items()]
+    return [(slots[0], 0.5), (slots[1], 0.5), *counted]
+
+
+def plain_scorer(examples: list[tuple], rule: Training):
+    """Learn each shard example by example, by the published update rule, and average the shards after every pass."""
+
+    def weight(z: float, n: float) -> float:
+        beyond = z - math.copysign(rule.l1, z) if abs(z) > rule.l1 else 0
+        return -beyond / ((rule.beta + math.sqrt(n)) / rule.alpha + rule.l2)
+
+    def score(features: list[tuple], state: dict) -> float:
+        return 1 / (1 + math.exp(-sum(weight(*state[slot]) * value for slot, value in features)))
+
+    drawn = sorted((seed_of(doc_id) ^ 2**63, plain_features(text, rule), label) for doc_id, text, label in examples)
+    shards, shared = math.ceil(len(drawn) / rule.shard_examples), defaultdict(lambda: (0, 0))
     for _ in range(rule.passes):
-        error = 1 / (1 + math.exp(-sum(weight(slot) * value for slot, value in zip(slots, values)))) - 1
-        for slot, gradient in zip(slots, error * values):
-            z[slot] += gradient - (math.sqrt(n[slot] + gradient**2) - math.sqrt(n[slot])) / rule.alpha * weight(slot)
-            n[slot] += gradient**2
-    model = quality.train_quality(documents(spark, [(1, text)]), typed(spark, LABEL_SCHEMA, [(1, 1)]), rule)
-    assert model.weights[slots] == pytest.approx([weight(slot) for slot in slots], rel=1e-5)
-    assert np.count_nonzero(model.weights) == len(slots)
+        states = [shared.copy() for _ in range(shards)]
+        for draw, features, label in drawn:
+            state = states[(draw - 2**63) % shards]
+            error = score(features, state) - label
+            for slot, value in features:
+                (z, n), gradient = state[slot], error * value
+                step = (math.sqrt(n + gradient**2) - math.sqrt(n)) / rule.alpha
+                state[slot] = z + gradient - step * weight(z, n), n + gradient**2
+        for slot in set().union(*states):
+            shared[slot] = tuple(sum(values) / shards for values in zip(*(state[slot] for state in states)))
+    return lambda text: score(plain_features(text, rule), shared)
+
+
+def test_training_in_shards_follows_the_regularised_leader(spark):
+    examples = [(at, prose(at, 20) if at % 3 else spoiled(prose(at, 20)), int(at % 3 > 0)) for at in range(40)]
+    docs, rule = documents(spark, [one[:2] for one in examples] + odd_documents()), Training(shard_examples=15)
+    model = quality.train_quality(docs, typed(spark, LABEL_SCHEMA, [one[::2] for one in examples]), rule)
+    scored, plain = dicts(quality.with_quality(docs, model)), plain_scorer(examples, rule)
+    assert [row["score"] for row in scored] == pytest.approx([plain(row["text"]) for row in scored], abs=1e-5)
+
+
+def test_the_scores_of_the_query_are_those_of_the_plain_version(spark, tiny_archive):
+    texts = {row["doc_id"]: row["text"] for row in stored(tiny_archive, "documents")}
+    learnt = (row for row in stored(tiny_archive, "labels") if zlib.crc32(str(row["doc_id"]).encode()) % 5)
+    plain = plain_scorer([(row["doc_id"], texts[row["doc_id"]], row["quality"]) for row in learnt], Training())
+    scores = {row["doc_id"]: row["score"] for row in dicts(queries.quality_scores(spark, tiny_archive))}
+    assert scores == pytest.approx({doc_id: plain(text) for doc_id, text in texts.items()}, abs=1e-5)
 
 
 def test_shards_learn_together_and_odd_rows_score_as_they_would_alone(spark):
