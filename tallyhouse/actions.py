@@ -25,7 +25,7 @@ from tallyhouse.sources.dictionaries import DICTIONARY_NAME
 from tallyhouse.sources.exports import Delivery, ExportFormat
 from tallyhouse.sources.files import read_files
 from tallyhouse.sources.landing import LandingFolder
-from tallyhouse.sources.loose import LooseFolder, read_fragments, read_matrix_documents
+from tallyhouse.sources.loose import JSON_FILES, LooseFolder, read_fragments, read_matrix_documents
 from tallyhouse.sources.summaries import document_matrices
 from tallyhouse.sources.tables import publish, read_table, table_path
 from tallyhouse.streaming.exports import FolderIngest
@@ -122,8 +122,8 @@ def pack_documents(spark: SparkSession, fragments_dir: str, matrices_dir: str, o
     """Start an extract folder, to which deliveries can be added, from documents that lie one to a file elsewhere."""
     if any(storage.exists(spark, f"{out_dir}/{name}") for name in ("fragments", "matrices")):
         raise FileExistsError(f"{out_dir} already holds documents.")
-    fragments, matrices = LooseFolder(spark, fragments_dir), LooseFolder(spark, matrices_dir)
-    merge.pack_documents(fragments.fragment_slices(), matrices.documents(), out_dir)
+    fragments = LooseFolder(spark, fragments_dir).fragment_slices()
+    merge.pack_documents(fragments, read_files(spark, matrices_dir, JSON_FILES), out_dir)
 
 
 def salvage_exports(

@@ -80,3 +80,8 @@ def unquote(field: Column) -> Column:
         .when(F.locate('"', field, 2) == F.length(field), F.btrim(field, F.lit('"')))
         .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
     )
+
+
+def values(record: Column | str) -> Column:
+    """The values of all fields of one record."""
+    return F.when(F.contains(record, F.lit('"')), F.transform(fields(record), unquote)).otherwise(F.split(record, ","))

@@ -21,7 +21,8 @@ def with_entry_states(steps: DataFrame, key: str, longest: int, fan_in: int = 25
         in_order = F.sort_array(F.collect_list(F.struct("step", "exits")))["exits"]
         groups = grouped.groupBy(key, F.col("_group").alias("step")).agg(in_order.alias("members"))
         exits = F.transform(F.col("members")[0], lambda _, state: _after(F.col("members"), state))
-        entered = with_entry_states(groups.select(key, "step", exits.alias("exits")), key, -(-longest // fan_in), fan_in)
+        composed = groups.select(key, "step", exits.alias("exits"))
+        entered = with_entry_states(composed, key, -(-longest // fan_in), fan_in)
         grouped = grouped.join(entered.select(key, F.col("step").alias("_group"), "state"), [key, "_group"])
     else:
         grouped = grouped.withColumn("state", F.lit(0))

@@ -138,7 +138,7 @@ def screen_documents(
 ) -> tuple[DataFrame, DataFrame]:
     """Flatten the documents once, and take ``figures`` from their ``measures``.
 
-    Returns the accepted documents with those and their ``most_recent_cycle``, and what the quarantine keeps of the rest.
+    Returns the accepted documents with those and their ``most_recent_cycle``, and the rest for the quarantine.
     """
     is_accepted = F.col("reason").isNull()
     findings = ["file_path", "reason", F.when(~is_accepted, F.col("body")).alias("body"), undecodable(documents)]

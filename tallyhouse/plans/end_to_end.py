@@ -19,7 +19,7 @@ from tallyhouse.sources.exports import Delivery
 from tallyhouse.sources.quarantine import quarantine
 
 # The order in which the records of one period count as filed.
-_AS_DELIVERED = ("file_path", "record_no")
+AS_DELIVERED = ("file_path", "record_no")
 
 
 def exports_to_reports(delivery: Delivery, out_dir: str) -> Rollup:
@@ -37,7 +37,7 @@ def exports_to_reports(delivery: Delivery, out_dir: str) -> Rollup:
         return rollup
 
     def write(kind: str) -> None:
-        write_period_csv(filings[kind], folder, kind, order=_AS_DELIVERED)
+        write_period_csv(filings[kind], folder, kind, order=AS_DELIVERED)
 
     return run_together(
         delivery.files.sparkSession,
@@ -78,8 +78,8 @@ def landing_to_warehouse(
     covers = cover_files.attributed().table("filer")
     run_together(
         spark,
-        lambda: pages_to_summary(pages, in_filing_order(covers, *_AS_DELIVERED), regular_cycles, out_dir, profile_year),
-        lambda: write_period_csv(covers, tables_folder(out_dir), "filer", order=_AS_DELIVERED),
+        lambda: pages_to_summary(pages, in_filing_order(covers, *AS_DELIVERED), regular_cycles, out_dir, profile_year),
+        lambda: write_period_csv(covers, tables_folder(out_dir), "filer", order=AS_DELIVERED),
         lambda: quarantine(cover_files.rejected(), out_dir, "cover_files"),
     )
     return load_summary_table(spark, f"{out_dir}/{SUMMARY_NAME}", out_dir, view)

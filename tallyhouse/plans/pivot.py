@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import csv, paths
+from tallyhouse.functions import paths
 from tallyhouse.functions.arrays import with_value
 from tallyhouse.functions.money import parse_money
 from tallyhouse.functions.text import non_empty
@@ -95,8 +95,7 @@ def read_wide_summary(spark: SparkSession, folder: str) -> DataFrame:
     A column has its ``column_name`` and its ``column_no`` from 1. ``amount`` is that of a measure, and ``text_value``
     whatever else the cell holds.
     """
-    records = read_csv_cells(spark, folder, ["year"]).withColumn("cells", F.transform("cells", csv.unquote))
-    cells = records.select(
+    cells = read_csv_cells(spark, folder, ["year"]).select(
         "year",
         F.get("cells", 0).alias("filer_id"),
         (F.size("header") - len(_TRAILING)).alias("first_trailing"),

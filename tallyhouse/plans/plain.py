@@ -1,7 +1,7 @@
 """Extracting into one plain JSON file per filer, which any program can open.
 
-The files hold just what :mod:`tallyhouse.plans.extract` packs. Each appears whole or not at all. A run replaces the files
-of the filers that it brings and removes none, so a partial delivery can be added in the same way.
+The files hold just what :mod:`tallyhouse.plans.extract` packs. Each appears whole or not at all. A run replaces the
+files of the filers that it brings and removes none, so a partial delivery can be added in the same way.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import paths
-from tallyhouse.functions.arrays import with_value
 from tallyhouse.functions.money import add_known
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.extract import filings_account, matrix_documents, summaries_account
@@ -21,8 +20,9 @@ from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.session import run_together
 from tallyhouse.sources import summaries
 from tallyhouse.sources.exports import Delivery
+from tallyhouse.sources.files import read_files
 from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, record_amounts, to_fragments
-from tallyhouse.sources.loose import LooseFolder
+from tallyhouse.sources.loose import JSON_FILES
 from tallyhouse.sources.named_files import write_files
 from tallyhouse.sources.quarantine import quarantine
 
@@ -71,16 +71,16 @@ def _publish(slices: DataFrame, folders: Sequence[str], out_dir: str, zone: str,
 
 
 def published_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``file_path`` and ``body`` of every published file, with its records or cells as ``items``, and their ``amount``."""
+    """``file_path`` and ``body`` of every published file, its records or cells as ``items``, and their ``amount``."""
 
     def read(zone: str) -> DataFrame:
-        files = LooseFolder(spark, f"{out_dir}/{zone}").documents()
+        files = read_files(spark, f"{out_dir}/{zone}", JSON_FILES)
         return files.select(F.concat(F.lit(f"{zone}/"), "file_path").alias("file_path"), "body")
 
-    def figures(amounts):
-        return F.struct(F.size(amounts), F.aggregate(amounts, F.lit(None).cast(TOTAL), lambda a, b: add_known(a, b)))
-
     arrays, matrices = run_together(spark, lambda: read(EXPORTS), lambda: read(SUMMARIES))
-    cells = F.aggregate(F.map_values(summaries.parse_matrix("body")), F.lit(0), lambda count, row: count + F.size(row))
-    of_arrays = arrays.select("*", F.inline(F.array(with_value(record_amounts("body"), figures))).alias("items", "amount"))
-    return union_all([of_arrays, matrices.withColumn("items", cells)]).withColumn("items", F.col("items").cast("long"))
+    amount = F.aggregate("amounts", F.lit(None).cast(TOTAL), lambda so_far, own: add_known(so_far, own))
+    arrays = arrays.withColumn("amounts", record_amounts("body"))
+    arrays = arrays.select("file_path", "body", F.size("amounts").alias("items"), amount.alias("amount"))
+    rows = F.map_values(summaries.parse_matrix("body"))
+    cells = F.aggregate(rows, F.lit(0).cast("long"), lambda so_far, row: so_far + F.size(row))
+    return union_all([arrays, matrices.withColumn("items", cells)])

@@ -26,7 +26,7 @@ from tallyhouse.scratch import checkpoint, new_folder
 from tallyhouse.session import run_together
 from tallyhouse.sources import summaries
 from tallyhouse.sources.code_lists import regular_cycles
-from tallyhouse.sources.csv_tables import read_csv, read_written_period_csv
+from tallyhouse.sources.csv_tables import read_csv, read_period_csv, read_written_period_csv, write_period_csv
 from tallyhouse.sources.exports import Delivery, cover_filer_ids, parse_exports
 from tallyhouse.sources.files import file_sizes
 from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, fragment_totals
@@ -219,6 +219,15 @@ def latest_filer_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual.yearly_profiles(read_table(spark, data_dir, "filer"))
 
 
+def latest_exported_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the raw covers as CSV in filing order. Returns each filer's last profile of each year, as read back."""
+    folder = tables_folder(out_dir or new_folder(spark, "covers"))
+    covers = _delivery(spark, data_dir).only("filer").staged(parsed=True).attributed().table("filer")
+    write_period_csv(covers, folder, "filer", order=end_to_end.AS_DELIVERED)
+    stored = annual.in_filing_order(read_period_csv(spark, folder, "filer", placed=True), "place")
+    return annual.yearly_profiles(stored).drop("row_id")
+
+
 def load_summary_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the annual CSV and replace the warehouse table from it. Returns the table's contents."""
     out_dir = out_dir or new_folder(spark, "warehouse")

@@ -70,7 +70,7 @@ def split_bytes(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, items: int, loads: float) -> int:
-    """The tasks for work of so many full ``loads``: enough to keep the cores busy, but no more than it has ``items``."""
+    """The tasks for work of so many full ``loads``: enough for the cores, but no more than it has ``items``."""
     return max(1, min(items, max(math.ceil(loads), 2 * spark.sparkContext.defaultParallelism)))
 
 

@@ -8,16 +8,18 @@ from pyspark.sql.types import BinaryType, LongType
 
 from tallyhouse.functions import paths
 from tallyhouse.functions.decoding import UTF_8, decoded
-from tallyhouse.operators.relational import union_all
 from tallyhouse.schemas import FILING_TYPES, record
-from tallyhouse.scratch import stage
+from tallyhouse.session import split_bytes, task_count
 from tallyhouse.sources import storage
 from tallyhouse.sources.listing import list_files, relative_path
+from tallyhouse.sources.ranges import RangeReader
 from tallyhouse.sources.tables import ANY_FILE_AGE
 
 CONTENTS = record("file_path", content=BinaryType(), size_bytes=LongType())
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Opening a file takes about as long as reading so many bytes.
+_OPENING_BYTES = 32 * 2**10
 
 
 def _as_contents(scanned: DataFrame, folder: str) -> DataFrame:
@@ -60,18 +62,39 @@ def files_of_batch(spark: SparkSession, folder: str, progress: str, batch_id: in
     return logged.select(relative_path(spark, folder, F.col("path")).alias("file_path"))
 
 
-def empty_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and ``body`` of the files that :func:`read_contents` passes over."""
-    is_wanted = (F.col("size_bytes") == 0) & paths.file_name("file_path").rlike(storage.glob_expression(spark, names))
-    return stage(list_files(spark, folder).where(is_wanted).select("file_path", F.lit("").alias("body")))
+    return list_files(spark, folder).where("size_bytes = 0").select("file_path", F.lit("").alias("body"))
+
+
+def find_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """``file_path`` and ``size_bytes`` of every file whose name matches the glob ``names``.
+
+    Hidden names count too, since a file may be named after a filer, whose id can begin with any character.
+    """
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder at {folder}.")
+    is_wanted = paths.file_name("file_path").rlike(storage.glob_expression(spark, names))
+    return list_files(spark, folder, hidden=True).where(is_wanted)
+
+
+def read_found(found: DataFrame, folder: str) -> DataFrame:
+    """``file_path`` and whole ``content`` of some of :func:`find_files`. Each task opens those that it is dealt."""
+    spark, size = found.sparkSession, F.col("size_bytes")
+    count, cost, largest = found.agg(F.count("*"), F.sum(size + _OPENING_BYTES), F.max(size)).fillna(0).first()
+    if storage.arrow_uri(spark, folder):
+        reader = RangeReader(folder, found, task_count(spark, count, cost / split_bytes(spark)))
+        contents = reader.read(found.selectExpr("file_path", "0L AS position", "size_bytes AS length"))
+    else:
+        contents = found.join(read_contents(spark, folder).where(size <= largest), "file_path", "left")
+    return contents.select("file_path", F.coalesce("content", F.lit(b"")).alias("content"))
 
 
 def read_files(
     spark: SparkSession, folder: str, names: str = "*", encoding: str = UTF_8, *, html: bool = False
 ) -> DataFrame:
     """Every file that matches ``names``, empty ones included, :func:`~tallyhouse.functions.decoding.decoded`."""
-    texts = decoded(read_contents(spark, folder, names).drop("size_bytes"), encoding, html=html)
-    return union_all([texts, empty_files(spark, folder, names)])
+    return decoded(read_found(find_files(spark, folder, names), folder), encoding, html=html)
 
 
 def file_sizes(files: DataFrame) -> DataFrame:

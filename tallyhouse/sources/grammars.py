@@ -1,7 +1,7 @@
 """Where a block of bytes from the middle of a file can be cut between records, whatever came before it.
 
 What came before matters only through a few states, such as being inside quotes, and through the depth of nesting. A
-grammar traces a block once from each state. It does so by putting in front of it a short *lead* that ends in that state.
+grammar traces a block once from each state, by putting in front of it a short *lead* that ends in that state.
 """
 
 from __future__ import annotations

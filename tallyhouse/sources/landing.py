@@ -1,8 +1,8 @@
 """Reading a landing folder of export files, in which one file may be far too large for one task.
 
 Such a file is cut into segments of whole records by :mod:`tallyhouse.sources.splitting`. One pass over them counts and
-judges their records, which gives the verdict on the file and the number of each segment's first record. Whoever uses the
-delivery then reads the segments again, so only those figures are ever shuffled or stored.
+judges their records, which gives the verdict on the file and the number of each segment's first record. Whoever uses
+the delivery then reads the segments again, so only those figures are ever shuffled or stored.
 """
 
 from __future__ import annotations

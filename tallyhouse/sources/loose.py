@@ -14,34 +14,26 @@ from tallyhouse.functions.arrays import text_array
 from tallyhouse.functions.decoding import BAD_ENCODING, decoded
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.scratch import stage
-from tallyhouse.session import split_bytes, task_count
-from tallyhouse.sources import grammars, storage
+from tallyhouse.sources import grammars
 from tallyhouse.sources.documents import BAD_JSON, DocumentFolder, closed_slice
-from tallyhouse.sources.files import read_contents
+from tallyhouse.sources.files import find_files, read_files, read_found
 from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, record_count, with_fragment_keys
-from tallyhouse.sources.listing import list_files
-from tallyhouse.sources.ranges import RangeReader
 from tallyhouse.sources.splitting import OVERSIZED, Segments, SplitFolder
 
-# Opening a file takes about as long as reading so many bytes.
-_OPENING_BYTES = 32 * 2**10
+JSON_FILES = "*.json"
 
 
 class LooseFolder(SplitFolder):
-    """A folder of files named ``*.json``."""
-
-    def documents(self) -> DataFrame:
-        """``file_path``, ``body`` and ``undecodable`` of every file, each read whole."""
-        return self._whole(self._listed())
+    """A folder of fragments at ``<type>/<year>/<period>/<filer>.json``."""
 
     def fragment_slices(self, wanted: Column | None = None) -> DataFrame:
         """The fragments whose ``FRAGMENT_FOLDERS`` are ``wanted``, each ``body`` being the slice at a ``position``.
 
         A small file is one slice, and so the ``last``. All slices of an unreadable large one have its ``damage``.
         """
-        keyed = with_fragment_keys(self._listed())
+        keyed = with_fragment_keys(find_files(self.spark, self.folder, JSON_FILES))
         listed = (keyed if wanted is None else keyed.where(wanted)).select("file_path", "size_bytes")
-        small = self._whole(listed.where(~self.is_large()))
+        small = decoded(read_found(listed.where(~self.is_large()), self.folder))
         parts = [small.selectExpr("*", "0L AS position", "true AS last", "string(NULL) AS damage")]
         if segments := self.segments(listed, grammars.JSON_ARRAY):
             parts.append(_judged(segments).select(*parts[0].columns))
@@ -50,24 +42,8 @@ class LooseFolder(SplitFolder):
     def fragments(self, wanted: Column | None = None) -> DataFrame:
         """Like :meth:`fragment_slices`, with each slice of a sound array closed into an array itself."""
         closed = closed_slice(F.col("body"), F.col("position"), F.col("last"))
-        return self.fragment_slices(wanted).withColumn("body", F.when(F.isnull("damage"), closed).otherwise(F.col("body")))
-
-    def _listed(self) -> DataFrame:
-        if not storage.exists(self.spark, self.folder):
-            raise FileNotFoundError(f"There is no folder of documents at {self.folder}.")
-        # A file is named after its filer, whose id may begin with any character.
-        return list_files(self.spark, self.folder, hidden=True).where(F.col("file_path").endswith(".json"))
-
-    def _whole(self, listed: DataFrame) -> DataFrame:
-        if storage.arrow_uri(self.spark, self.folder):
-            count, cost = listed.agg(F.count("*"), F.zeroifnull(F.sum(F.col("size_bytes") + _OPENING_BYTES))).first()
-            reader = RangeReader(self.folder, listed, task_count(self.spark, count, cost / split_bytes(self.spark)))
-            contents = reader.read(listed.selectExpr("file_path", "0L AS position", "size_bytes AS length"))
-        else:
-            largest = listed.agg(F.zeroifnull(F.max("size_bytes"))).first()[0]
-            scanned = read_contents(self.spark, self.folder, "*.json").where(F.col("size_bytes") <= largest)
-            contents = listed.join(scanned, "file_path", "left").withColumn("content", F.coalesce("content", F.lit(b"")))
-        return decoded(contents.select("file_path", "content"))
+        body = F.when(F.isnull("damage"), closed).otherwise(F.col("body"))
+        return self.fragment_slices(wanted).withColumn("body", body)
 
 
 def _judged(segments: Segments) -> DataFrame:
@@ -97,4 +73,4 @@ def read_fragments(spark: SparkSession, folder: str, wanted: Column | None = Non
 def read_matrix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The summary matrices below ``folder`` as ``file_path`` and ``body``, whether packed or one to a file."""
     packed = DocumentFolder(spark, folder, ["year"])
-    return packed.files() if packed.versions() else LooseFolder(spark, folder).documents()
+    return packed.files() if packed.versions() else read_files(spark, folder, JSON_FILES)

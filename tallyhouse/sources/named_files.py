@@ -2,7 +2,8 @@
 
 Spark names its files itself, so here the executors write through Arrow's file systems. All slices of a file meet in one
 task, which streams them in order under a temporary name and then renames the file. A reader therefore sees a file whole
-or not at all, and a task that is retried or run twice only replaces it by the same bytes.
+or not at all, and a task that is retried or run twice only replaces it by the same bytes. Most stores let a file
+have just one writer, but that task only copies: the slices of a large file can be made by any number of others.
 """
 
 from __future__ import annotations

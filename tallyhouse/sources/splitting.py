@@ -36,8 +36,8 @@ class Segments:
     """The ranges that together make up some files, and the means of reading them."""
 
     ranges: DataFrame
-    """``file_path``, ``position``, ``length``, and whether the range is the ``last`` of its file. It holds whole records
-    unless it has a ``fault``. Then it is a piece of one record, which it either begins or ``continues``."""
+    """``file_path``, ``position``, ``length``, and whether the range is the ``last`` of its file. It holds whole
+    records unless it has a ``fault``. Then it is a piece of one record, which it either begins or ``continues``."""
     reader: RangeReader
 
     def read(self, ranges: DataFrame) -> DataFrame:
@@ -129,10 +129,9 @@ def _ranges(cuts: DataFrame, size: int, max_record_bytes: int, whole_ends: bool)
     spans = spans.where(F.isnotnull("next")).withColumns({"end": F.col("next.first"), "fault": fault})
 
     sound = spans.selectExpr("file_path", "size_bytes", "first AS position", "if(fault IS NULL, end, last) AS stop")
-    pieces = spans.where("fault IS NOT NULL AND last < end").withColumn(
-        "position", F.expr(f"explode(sequence(last, end - 1, {size}))")
-    )
-    pieces = pieces.withColumns({"stop": F.expr(f"least(position + {size}, end)"), "continues": F.expr("position > last")})
+    faulty = spans.where("fault IS NOT NULL AND last < end")
+    pieces = faulty.selectExpr("*", f"explode(sequence(last, end - 1, {size})) AS position")
+    pieces = pieces.selectExpr("*", f"least(position + {size}, end) AS stop", "position > last AS continues")
     return union_all([sound, pieces]).where("position < stop").selectExpr(
         "file_path",
         "position",

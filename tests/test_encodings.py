@@ -78,7 +78,8 @@ def test_pages_load_by_their_mark_or_declaration_and_none_ends_the_job(spark, tm
     pages = write_files(tmp_path / "pages", {f"{name}.html": content for name, content in (loading | broken).items()})
     main(["extract", "summaries", pages, str(tmp_path), "--encoding", "cp1250"])
     assert rows(spark.read.parquet(f"{tmp_path}/extracted"), "file_path status non_ascii") == bag(
-        [(f"{name}.html", "loaded", "é") for name in loading] + [(f"{name}.html", "bad_encoding", "") for name in broken]
+        [(f"{name}.html", "loaded", "é") for name in loading]
+        + [(f"{name}.html", "bad_encoding", "") for name in broken]
     )
     set_aside = rows(read_quarantine(spark, str(tmp_path)), "file_path undecodable")
     assert set_aside == bag((f"{name}.html", content) for name, content in broken.items())

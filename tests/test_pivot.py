@@ -36,8 +36,8 @@ def tables_in(folder: Path) -> dict[str, list[list[str]]]:
 def test_each_year_has_the_columns_of_its_own_accepted_documents(spark, tmp_path):
     # Made-up documents with awkward headings. The last two are rejected.
     docs = {
-        "2013/a.json": matrix({"Year": "$1,200.5", "YEAR": 9, "É": "see annex", 'a.b `c`,\n"d"': None, "": 1, "City": 2}),
-        "2013/b.json": matrix({"Z": -3, "Filer Id": 4}),
+        "2013/a.json": matrix({"Year": "$1,200.5", "YEAR": 9, "É": "see annex", 'a.b `c`,\n"d"': None, "City": 2}),
+        "2013/b.json": matrix({"Z": -3, "Filer Id": 4, "": 1}),
         "20:14/a.json": matrix({f"m{number:03}": number for number in range(600)}),
         "2015/a.json": matrix({}),
         "2013/untotalled.json": '{"1": {"Never": 1}}',

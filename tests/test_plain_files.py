@@ -33,8 +33,9 @@ def on_disk(folder: Path) -> dict[str, bytes]:
 
 def test_the_files_of_the_sample_archive(spark, archive, tmp_path):
     expected = defaultdict(list)
-    kept = f"({load_sql('tallyhouse.sources', 'export_records')}) WHERE filerid IS NOT NULL ORDER BY file_path, record_no"
-    for kind, year, period, fields in run_sql(archive, f"SELECT filing_type, year, period, f FROM {kept}")[1]:
+    kept = f"({load_sql('tallyhouse.sources', 'export_records')}) WHERE filerid IS NOT NULL"
+    _, records = run_sql(archive, f"SELECT filing_type, year, period, f FROM {kept} ORDER BY file_path, record_no")
+    for kind, year, period, fields in records:
         values = dict.fromkeys(FILING_FIELDS[kind]) | dict(zip(FILING_FIELDS[kind], fields))
         values |= {name: Decimal(values[name]) for name in MONEY_FIELDS[kind] if values[name]}
         expected[f"exports/{kind}/{year}/{period}/{fields[0]}.json"].append({n.upper(): v for n, v in values.items()})
@@ -59,8 +60,8 @@ def test_odd_ids_are_named_exactly_or_set_aside_and_both_transforms_read_the_res
 
     covers = "header\n" + "".join(f"{filerid},,,,,,named {filerid}\n" for filerid in FIT + UNFIT)
     bodies = {"landing/2014/1/filer.txt": covers, "landing/debt.txt": "header\n1", "landing/2014/1/debt.txt": '"'}
-    bodies |= {"pages/007.html": showing("2013", "_", "2013/14", ".."), "pages/closed.html": "", "codes.json": CODE_LISTS}
-    root, out_dir = write_files(tmp_path, bodies), f"{tmp_path}/out"
+    bodies |= {"pages/007.html": showing("2013", "_", "2013/14", ".."), "pages/closed.html": ""}
+    root, out_dir = write_files(tmp_path, bodies | {"codes.json": CODE_LISTS}), f"{tmp_path}/out"
     editions = []
     for _ in range(2):
         main(["extract", "exports", f"{root}/landing", out_dir, "--plain"])
@@ -69,15 +70,15 @@ def test_odd_ids_are_named_exactly_or_set_aside_and_both_transforms_read_the_res
     assert editions[0] == editions[1]
     assert editions[0].keys() == {*(f"filer/2014/1/{filerid}.json" for filerid in FIT), "2013/007.json", "_/007.json"}
     unfit = [*(f"filer/2014/1/{filerid}.json" for filerid in UNFIT), "debt///1.json", "2013/14/007.json", "../007.json"]
-    assert rows(read_quarantine(spark, out_dir), "file_path reason") == bag(
-        [*((path, "bad_name") for path in unfit), ("2014/1/debt.txt", "unclosed_quote"), ("closed.html", "no_summary_div")]
-    )
+    reasons = dict.fromkeys(unfit, "bad_name") | {"2014/1/debt.txt": "unclosed_quote", "closed.html": "no_summary_div"}
+    assert rows(read_quarantine(spark, out_dir), "file_path reason") == bag(reasons.items())
 
     main(["transform", "exports", f"{out_dir}/exports", out_dir])
     main(["transform", "summaries", f"{out_dir}/summaries", f"{out_dir}/tables", f"{root}/codes.json", out_dir])
     assert rows(read_period_csv(spark, f"{out_dir}/tables", "filer"), "filerid") == bag(zip(FIT))
     summary = spark.read.csv(f"{out_dir}/annual_summary", header=True)
-    assert rows(summary, "year total_expenditures filer_name") == bag((year, "5.00", "named 007") for year in ("2013", "_"))
+    expected = [(year, "5.00", "named 007") for year in ("2013", "_")]
+    assert rows(summary, "year total_expenditures filer_name") == bag(expected)
 
 
 def test_a_large_filer_is_one_ordered_file_and_other_files_stay(spark, tmp_path):

@@ -79,14 +79,19 @@ def test_an_unloadable_profile_is_not_swapped_for_an_earlier_one(spark, tmp_path
         "pages/untotalled.html": FULL_PAGE.replace("Totals:", ""),
         "codes.json": CODE_LISTS,
     }
-    root = write_files(tmp_path, bodies | {f"pages/{name}.html": FULL_PAGE for name in ("long", "blank", "cut", "none")})
+    bodies |= {f"pages/{name}.html": FULL_PAGE for name in ("long", "blank", "cut", "none")}
+    root = write_files(tmp_path, bodies)
     main(["run", "warehouse", f"{root}/landing", f"{root}/pages", f"{root}/codes.json", f"{root}/out"])
     loaded = warehouse.summary_table(spark, f"{root}/out").read()
     assert rows(loaded, "filer_id filer_name") == bag([("blank", None), ("cut", "sound"), ("none", None)])
     unloadable = spark.read.parquet(f"{root}/out/unloadable_summaries")
     assert rows(unloadable, "filer_id field rule") == {("long", "filer_name", "max_length_114"): 1}
     assert rows(read_quarantine(spark, f"{root}/out"), "file_path reason") == bag(
-        [("2014/3/filer.txt", "unclosed_quote"), ("closed.html", "no_summary_div"), ("2012/untotalled.json", "no_totals_row")]
+        [
+            ("2014/3/filer.txt", "unclosed_quote"),
+            ("closed.html", "no_summary_div"),
+            ("2012/untotalled.json", "no_totals_row"),
+        ]
     )
 
 
