@@ -150,15 +150,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how much of it lies in 400-byte passages that occur again, and a digest of the rest."""
+    """For every document, how much of it lies in 400-byte passages that occur again, and a digest of the rest.
+
+    It ``has_repeats`` if it has such a passage, or one of over 50 words that occurs again, which may have fewer bytes.
+    """
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return repeats.remove_repeats(read_corpus(spark, data_dir, "documents"), window=400).select(
+    return repeats.remove_repeats(read_corpus(spark, data_dir, "documents"), window=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.size("spans") > 0).alias("has_repeats"),
+        F.expr("size(spans) > 0 OR n_repeated_words > 0").alias("has_repeats"),
+        "n_repeated_words",
     )
 
 

@@ -12,7 +12,7 @@ again by a longer anchor. The longest is the window itself, which leaves one var
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,7 @@ from xxhash import xxh3_128_digest
 from tallyhouse.functions.arrays import with_value
 from tallyhouse.llm.batches import (
     batch_portions,
+    binary_array,
     eight_bytes_at,
     flat_bytes,
     group_bounds,
@@ -33,35 +34,76 @@ from tallyhouse.llm.batches import (
 )
 from tallyhouse.llm.corpus import KEY_FIELD, document_key, releasing_shuffles, text_or_empty
 from tallyhouse.llm.suffix_sorting import suffix_ranks
-from tallyhouse.llm.words import find_words, mixed
+from tallyhouse.llm.words import find_words, mixed, word_hashes
 from tallyhouse.operators.relational import lookup, union_all
-from tallyhouse.scratch import counted, stage
+from tallyhouse.scratch import counted, stage, staging_path, staging_scope
 
 _PORTION_BYTES = 4 << 20
 _HASHED_AT_ONCE = 1 << 15
 _SORTED_AT_ONCE = 100_000
+_IS_WORD_BYTE = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
+_WORD_CODE = np.dtype(np.uint16)
 # A segment holds the windows at `windows` consecutive positions of a document, beginning with `start`. It was cut
 # from the text that begins at `origin`.
 _SEGMENT_SCHEMA = f"{KEY_FIELD}, origin long, start long, windows long, bucket long, digest binary, periodic boolean"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
-def remove_repeats(docs: DataFrame, window: int = 400, max_variants: int = 1_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 400, max_variants: int = 1_000, passage_words: int | None = None
+) -> DataFrame:
     """Cut from every ``text``, as UTF-8, each byte of a ``window`` whose bytes also start anywhere else in the corpus.
 
     Returns for every row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` with exclusive ends, and the bytes
     ``kept``. All occurrences go, the first too, and they may overlap within one document. A null text is an empty one.
     Rows are separate documents even if their ids are null or equal, so a repeated row is a repeat. Other columns are
-    ignored, and an empty table gives no rows. ``max_variants`` bounds a task's bucket, and changes no result.
+    ignored, texts of any length are searched whole, and an empty table gives no rows. ``max_variants`` bounds a task's
+    bucket, and changes no result.
+
+    A passage of many short words can be shorter than the window, and then stays. With ``passage_words``, a last column
+    ``n_repeated_words`` tells how many words of the input lie in a run of so many that also starts anywhere else.
     """
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
-    anchors = sorted({max(1, window // 3), max(1, window - 15), window})
-    with releasing_shuffles(docs.sparkSession):
-        covered = _covered(texts.withColumn("origin", F.lit(0).cast("long")), window, anchors, max_variants)
-        marked = texts.join(stage(_merged(covered)), "key", "left")
+    findings = _staged_alone(texts, partial(_repeated_spans, window=window, max_variants=max_variants))
+    reported = []
+    if passage_words:
+        in_words = _staged_alone(texts, partial(_repeated_words, words=passage_words, max_variants=max_variants))
+        findings = findings.join(in_words, "key", "full")
+        reported.append(F.zeroifnull("n_repeated_words").alias("n_repeated_words"))
+    marked = texts.join(findings.hint("shuffle_hash"), "key", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
-    kept = with_value(F.col("text"), lambda text: _outside(text, F.col("spans")))
-    return marked.select("key.doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    kept = with_value(F.col("text"), lambda text: _outside(text, F.col("spans"))).alias("kept")
+    return marked.select("key.doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept, *reported)
+
+
+def _staged_alone(texts: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of a search. Nothing else that it staged or shuffled is kept."""
+    spark, folder = texts.sparkSession, staging_path(texts.sparkSession)
+    with staging_scope(spark), releasing_shuffles(spark):
+        found = search(texts)
+        found.write.parquet(folder)
+    return spark.read.schema(found.schema).parquet(folder)
+
+
+def _repeated_spans(texts: DataFrame, window: int, max_variants: int) -> DataFrame:
+    anchors = sorted({max(1, window // 3), max(1, window - 15), window})
+    return _merged(_covered(texts.withColumn("origin", F.lit(0).cast("long")), window, anchors, max_variants))
+
+
+def _repeated_words(texts: DataFrame, words: int, max_variants: int) -> DataFrame:
+    """Sort the suffixes of texts in which each word is a hash of two bytes. One run in 32,768 seems a word too long."""
+
+    def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_portions(batches, _PORTION_BYTES):
+            data, bounds = flat_bytes(batch["text"])
+            found = find_words(_IS_WORD_BYTE.take(data), bounds)
+            codes = word_hashes(data, found).astype(_WORD_CODE).view(np.uint8)
+            yield pa.record_batch({"key": batch["key"], "text": binary_array(codes, found.bounds * width)})
+
+    width = _WORD_CODE.itemsize
+    spans = _repeated_spans(stage(texts.mapInArrow(coded, f"{KEY_FIELD}, text binary")), words * width, max_variants)
+    count = f"aggregate(spans, 0L, (total, span) -> total + span.end DIV {width} - ceil(span.start / {width}))"
+    return spans.select("key", F.expr(count).alias("n_repeated_words"))
 
 
 def _covered(texts: DataFrame, window: int, anchors: Sequence[int], max_variants: int) -> DataFrame:

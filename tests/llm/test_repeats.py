@@ -69,11 +69,28 @@ def test_texts_full_of_overlapping_repeats(spark, window, max_variants):
     assert rows(result) == bag(plain_removal(records, window))
 
 
+def plain_repeated_words(records: list[tuple], n: int) -> list[int]:
+    texts = [tuple((text or "").encode().split()) for _, text in records]
+    counts = Counter(words[at : at + n] for words in texts for at in range(len(words) - n + 1))
+    starts = ([at for at in range(len(words)) if counts[words[at : at + n]] > 1] for words in texts)
+    return [len({at + step for at in own for step in range(n)}) for own in starts]
+
+
+def test_a_passage_of_many_short_words_stays_and_is_reported(spark):
+    short = [str(number) for number in range(101)]
+    records = [(1, " ".join(["a", *short[:51]])), (2, "\n ".join([*short[:51], "b"])), *odd_documents()]
+    records += [(3, " ".join(["a", *short[51:]])), (4, " ".join([*short[51:], "b"]))]
+    counts = plain_repeated_words(records, 51)
+    assert counts[:2] + counts[-2:] == [51, 51, 0, 0]
+    result = repeats.remove_repeats(documents(spark, records), passage_words=51)
+    assert rows(result) == bag((*removal, count) for removal, count in zip(plain_removal(records, 400), counts))
+
+
 def test_the_query_equals_counting_every_window(spark, tiny_archive):
     records = [(row["doc_id"], row["text"]) for row in stored(tiny_archive, "documents")]
     assert rows(queries.repeated_passages(spark, tiny_archive)) == bag(
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
-        for doc_id, size, spans, kept in plain_removal(records, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans or words), words)
+        for (doc_id, size, spans, kept), words in zip(plain_removal(records, 400), plain_repeated_words(records, 51))
     )
 
 
