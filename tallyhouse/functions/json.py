@@ -13,14 +13,17 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 def complete_json(body: Column | str, data_type: str) -> Column:
     """The document as ``data_type``; null if it is cut off, has another shape or is followed by other text.
 
-    ``from_json`` alone returns what it could read and stops after the first value. Reading the document as a member
-    of an outer object makes the parser go through to a closing mark that only a complete document lets it reach.
-    Trailing text could pose as further members of that object, but not also as the end of an array of one element.
+    ``from_json`` alone returns what it could read and stops after the first value. So the document is read as the first
+    entry of a map, whose only other key must be a closing mark. That is the document's hash, which it cannot imitate.
     """
-    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"document {data_type}, complete boolean, damage string", _STRICT)
-    document = with_value(parsed, lambda outer: F.when(outer["complete"] & outer["damage"].isNull(), outer["document"]))
-    return F.when(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, document)
+    mark = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit('{"entries":{"":'), body, F.lit(',"'), mark, F.lit('":null}}'))
+
+    def document(outer: Column) -> Column:
+        is_complete = outer["damage"].isNull() & (F.map_keys(outer["entries"]) == F.array(F.lit(""), mark))
+        return F.when(is_complete, outer["entries"][""])
+
+    return with_value(F.from_json(wrapped, f"entries map<string, {data_type}>, damage string", _STRICT), document)
 
 
 def json_records(body: Column | str, record_type: str) -> Column:
