@@ -23,8 +23,9 @@ from tallyhouse.sources.code_lists import read_code_lists, regular_cycles
 from tallyhouse.sources.csv_tables import read_period_csv
 from tallyhouse.sources.dictionaries import DICTIONARY_NAME
 from tallyhouse.sources.exports import Delivery, ExportFormat
-from tallyhouse.sources.files import read_files
+from tallyhouse.sources.files import catalog_files, read_files
 from tallyhouse.sources.landing import LandingFolder
+from tallyhouse.sources.listing import list_files
 from tallyhouse.sources.loose import JSON_FILES, LooseFolder, read_fragments, read_matrix_documents
 from tallyhouse.sources.summaries import document_matrices
 from tallyhouse.sources.tables import publish, read_table, table_path
@@ -82,6 +83,11 @@ def download_summaries(
     download.plan_summary_downloads(filer_ids, spark.read.parquet(responses), pages_dir, out_dir, force, summary_url)
 
 
+def catalog_exports(spark: SparkSession, landing_dir: str, out_dir: str) -> None:
+    """List the landed files with their period, filing type and size, without opening any."""
+    publish(catalog_files(list_files(spark, landing_dir)), out_dir, "landed_files")
+
+
 def extract_exports(
     spark: SparkSession,
     landing_dir: str,

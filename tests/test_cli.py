@@ -63,7 +63,10 @@ def test_downloads_are_planned_alike_from_folders_and_from_tables(spark, tiny_ar
     assert rows(pages) == rows(queries.plan_summary_downloads(spark, tiny_archive).where("action <> 'cached'"))
 
 
-def test_describing_validating_and_watching_folders(spark, tiny_archive, disk):
+def test_cataloguing_describing_validating_and_watching_folders(spark, tiny_archive, disk):
+    main(["catalog", "exports", f"{disk}/landing", f"{disk}/steps"])
+    landed = spark.read.parquet(f"{disk}/steps/landed_files")
+    assert_matches_sql(landed, tiny_archive, load_sql("tallyhouse.sources", "catalog_raw_files"))
     main(["describe", "exports", f"{disk}/landing", f"{disk}/steps"])
     assert spark.read.json(f"{disk}/steps/catalog").count() > 0
     main(["validate", "exports", f"{disk}/steps/tables", f"{disk}/steps"])
