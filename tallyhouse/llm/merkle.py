@@ -33,7 +33,10 @@ _PROOF = "siblings array<string>, sides string, subroot string, root string, fol
 
 
 def leaf_digest(fields: Iterable[Column]) -> Column:
-    """The digest of a row. Each field enters as ``-`` if null, else as its byte count, a colon and its text."""
+    """The digest of a row. Each field enters as ``-`` if null, else as its byte count, a colon and its text.
+
+    So empty text differs from null, and a text of any length is hashed whole, where it is read.
+    """
     texts = (field.cast("string") for field in fields)
     framed = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
     return F.sha2(F.concat(*framed), 256)

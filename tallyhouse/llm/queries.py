@@ -204,7 +204,10 @@ def manifest_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard and slot, which follow from its id, and its shard once another is appended."""
+    """Every document's shard and slot, which follow from its id, and its shard once another is appended.
+
+    ``size`` is 1 more than the UTF-8 bytes of the whole text, of which a null or empty one has none.
+    """
     key, text = F.col("doc_id").cast("long"), text_or_empty().cast("binary")
     described = read_corpus(spark, data_dir, "documents").select(
         "doc_id", (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
