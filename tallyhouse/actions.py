@@ -23,10 +23,10 @@ from tallyhouse.sources.code_lists import read_code_lists, regular_cycles
 from tallyhouse.sources.csv_tables import read_period_csv
 from tallyhouse.sources.dictionaries import DICTIONARY_NAME
 from tallyhouse.sources.exports import Delivery, ExportFormat
-from tallyhouse.sources.files import catalog_files, read_files
+from tallyhouse.sources.files import MATRICES, PAGES, FilePattern, catalog_files, read_files
 from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.listing import list_files
-from tallyhouse.sources.loose import JSON_FILES, LooseFolder, read_fragments, read_matrix_documents
+from tallyhouse.sources.loose import LooseFolder, read_fragments, read_matrix_documents
 from tallyhouse.sources.summaries import document_matrices
 from tallyhouse.sources.tables import publish, read_table, table_path
 from tallyhouse.streaming.exports import FolderIngest
@@ -41,7 +41,7 @@ def _delivery(spark: SparkSession, landing_dir: str, no_header: bool, encoding:
 
 
 def _pages(spark: SparkSession, pages_dir: str, encoding: str) -> DataFrame:
-    return read_files(spark, pages_dir, "*.html", encoding, html=True)
+    return read_files(spark, pages_dir, PAGES, encoding, html=True)
 
 
 def _is_archive(spark: SparkSession, tables_dir: str, kind: str) -> bool:
@@ -129,7 +129,7 @@ def pack_documents(spark: SparkSession, fragments_dir: str, matrices_dir: str, o
     if any(storage.exists(spark, f"{out_dir}/{name}") for name in ("fragments", "matrices")):
         raise FileExistsError(f"{out_dir} already holds documents.")
     fragments = LooseFolder(spark, fragments_dir).fragment_slices()
-    merge.pack_documents(fragments, read_files(spark, matrices_dir, JSON_FILES), out_dir)
+    merge.pack_documents(fragments, read_files(spark, matrices_dir, MATRICES), out_dir)
 
 
 def salvage_exports(
@@ -181,7 +181,7 @@ def aggregate_exports(spark: SparkSession, tables_dir: str, out_dir: str) -> Non
 
 def describe_exports(spark: SparkSession, landing_dir: str, out_dir: str, encoding: str = UTF_8) -> None:
     """Write the schema catalog of the data dictionaries at <site>/<year>/<period>/readme.txt."""
-    describe.describe_exports(read_files(spark, landing_dir, DICTIONARY_NAME, encoding), out_dir)
+    describe.describe_exports(read_files(spark, landing_dir, FilePattern(DICTIONARY_NAME), encoding), out_dir)
 
 
 def validate_exports(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

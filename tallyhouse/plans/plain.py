@@ -20,9 +20,8 @@ from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.session import run_together
 from tallyhouse.sources import summaries
 from tallyhouse.sources.exports import Delivery
-from tallyhouse.sources.files import read_files
+from tallyhouse.sources.files import FRAGMENTS, MATRICES, FilePattern, read_files
 from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, record_amounts, to_fragments
-from tallyhouse.sources.loose import JSON_FILES
 from tallyhouse.sources.named_files import write_files
 from tallyhouse.sources.quarantine import quarantine
 
@@ -73,11 +72,11 @@ def _publish(slices: DataFrame, folders: Sequence[str], out_dir: str, zone: str,
 def published_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """``file_path`` and ``body`` of every published file, its records or cells as ``items``, and their ``amount``."""
 
-    def read(zone: str) -> DataFrame:
-        files = read_files(spark, f"{out_dir}/{zone}", JSON_FILES)
+    def read(zone: str, pattern: FilePattern) -> DataFrame:
+        files = read_files(spark, f"{out_dir}/{zone}", pattern)
         return files.select(F.concat(F.lit(f"{zone}/"), "file_path").alias("file_path"), "body")
 
-    arrays, matrices = run_together(spark, lambda: read(EXPORTS), lambda: read(SUMMARIES))
+    arrays, matrices = run_together(spark, lambda: read(EXPORTS, FRAGMENTS), lambda: read(SUMMARIES, MATRICES))
     amount = F.aggregate("amounts", F.lit(None).cast(TOTAL), lambda so_far, own: add_known(so_far, own))
     arrays = arrays.withColumn("amounts", record_amounts("body"))
     arrays = arrays.select("file_path", "body", F.size("amounts").alias("items"), amount.alias("amount"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
@@ -22,18 +24,29 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 _OPENING_BYTES = 32 * 2**10
 
 
+class FilePattern(NamedTuple):
+    """Which files of a folder and its subfolders are meant."""
+
+    names: str = "*"
+    key_folders: int | None = None
+    """A path with just so many folders spells a key, which may begin with a dot or an underscore. Others are hidden."""
+
+
+PAGES, MATRICES, FRAGMENTS = FilePattern("*.html", 0), FilePattern("*.json", 1), FilePattern("*.json", 3)
+
+
 def _as_contents(scanned: DataFrame, folder: str) -> DataFrame:
     # The path comes from the file metadata, so a filter on it skips files without opening them.
     file_path = relative_path(scanned.sparkSession, folder, F.col("_metadata.file_path"))
     return scanned.select(file_path.alias("file_path"), "content", F.col("length").alias("size_bytes"))
 
 
-def read_contents(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """``file_path``, ``content`` and ``size_bytes`` of each non-empty file whose name matches the glob ``names``.
+def read_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, ``content`` and ``size_bytes`` of each non-empty file, by Spark's own scan.
 
     Paths are relative to ``folder``, and subfolders are included.
     """
-    scanned = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(folder)
+    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return _as_contents(scanned, folder)
 
 
@@ -67,15 +80,15 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return list_files(spark, folder).where("size_bytes = 0").select("file_path", F.lit("").alias("body"))
 
 
-def find_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """``file_path`` and ``size_bytes`` of every file whose name matches the glob ``names``.
-
-    Hidden names count too, since a file may be named after a filer, whose id can begin with any character.
-    """
+def find_files(spark: SparkSession, folder: str, pattern: FilePattern) -> DataFrame:
+    """``file_path`` and ``size_bytes`` of every file below ``folder`` that matches the pattern."""
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder at {folder}.")
-    is_wanted = paths.file_name("file_path").rlike(storage.glob_expression(spark, names))
-    return list_files(spark, folder, hidden=True).where(is_wanted)
+    is_wanted = paths.file_name("file_path").rlike(storage.glob_expression(spark, pattern.names))
+    if pattern.key_folders is None:
+        return list_files(spark, folder).where(is_wanted)
+    is_shown = ~F.col("file_path").rlike(r"(?:\A|/)[._]") | (paths.folder_depth("file_path") == pattern.key_folders)
+    return list_files(spark, folder, hidden=True).where(is_wanted & is_shown)
 
 
 def read_found(found: DataFrame, folder: str) -> DataFrame:
@@ -91,10 +104,10 @@ def read_found(found: DataFrame, folder: str) -> DataFrame:
 
 
 def read_files(
-    spark: SparkSession, folder: str, names: str = "*", encoding: str = UTF_8, *, html: bool = False
+    spark: SparkSession, folder: str, pattern: FilePattern = FilePattern(), encoding: str = UTF_8, *, html: bool = False
 ) -> DataFrame:
-    """Every file that matches ``names``, empty ones included, :func:`~tallyhouse.functions.decoding.decoded`."""
-    return decoded(read_found(find_files(spark, folder, names), folder), encoding, html=html)
+    """Every file that matches the pattern, empty ones included, :func:`~tallyhouse.functions.decoding.decoded`."""
+    return decoded(read_found(find_files(spark, folder, pattern), folder), encoding, html=html)
 
 
 def file_sizes(files: DataFrame) -> DataFrame:

@@ -16,12 +16,10 @@ from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.scratch import stage
 from tallyhouse.sources import grammars
 from tallyhouse.sources.documents import BAD_JSON, DocumentFolder, closed_slice
-from tallyhouse.sources.files import find_files, read_files, read_found
+from tallyhouse.sources.files import FRAGMENTS, MATRICES, find_files, read_files, read_found
 from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, record_count, with_fragment_keys
 from tallyhouse.sources.splitting import OVERSIZED, Segments, SplitFolder
 
-JSON_FILES = "*.json"
-
 
 class LooseFolder(SplitFolder):
     """A folder of fragments at ``<type>/<year>/<period>/<filer>.json``."""
@@ -31,7 +29,7 @@ class LooseFolder(SplitFolder):
 
         A small file is one slice, and so the ``last``. All slices of an unreadable large one have its ``damage``.
         """
-        keyed = with_fragment_keys(find_files(self.spark, self.folder, JSON_FILES))
+        keyed = with_fragment_keys(find_files(self.spark, self.folder, FRAGMENTS))
         listed = (keyed if wanted is None else keyed.where(wanted)).select("file_path", "size_bytes")
         small = decoded(read_found(listed.where(~self.is_large()), self.folder))
         parts = [small.selectExpr("*", "0L AS position", "true AS last", "string(NULL) AS damage")]
@@ -73,4 +71,4 @@ def read_fragments(spark: SparkSession, folder: str, wanted: Column | None = Non
 def read_matrix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The summary matrices below ``folder`` as ``file_path`` and ``body``, whether packed or one to a file."""
     packed = DocumentFolder(spark, folder, ["year"])
-    return packed.files() if packed.versions() else read_files(spark, folder, JSON_FILES)
+    return packed.files() if packed.versions() else read_files(spark, folder, MATRICES)

@@ -44,7 +44,7 @@ def write_files(slices: DataFrame, folder: str) -> DataFrame:
     checked = slices.select(
         F.when(paths.is_plain_path("file_path"), F.col("file_path")).otherwise(refusal).alias("file_path"),
         "part",
-        F.col("content").cast("binary"),
+        F.coalesce(F.col("content").cast("binary"), F.lit(b"")).alias("content"),
     )
     in_order = checked.repartition("file_path").sortWithinPartitions("file_path", "part")
     with storage.TemporaryFolder(spark, folder) as pending:

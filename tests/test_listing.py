@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tallyhouse.plans.download import plan_summary_downloads
 from tallyhouse.sources import listing
+from tallyhouse.sources.files import PAGES, find_files
 from tests.support import bag, final_plan, frame, measured, rows, table, tasks_of, write_files
 
 BODIES = {"s/1/empty.txt": "", "s/1/100% a+b.txt": "é\r\nz", "top": "t", "_SUCCESS": "", "s/.hidden/a": "a"}
@@ -21,6 +22,12 @@ def test_hidden_names_are_listed_on_request_and_a_broken_link_never(spark, tmp_p
     assert rows(listing.list_files(spark, write_files(tmp_path, BODIES), hidden=True), "file_path") == bag(zip(BODIES))
 
 
+def test_a_page_may_have_a_hidden_name_but_not_lie_in_a_hidden_folder(spark, tmp_path):
+    pages = ["1.html", "_2.html", ".3.html", "more/4.html"]
+    folder = write_files(tmp_path, dict.fromkeys([*pages, ".snapshot/1.html", "more/_5.html", "6.txt"], ""))
+    assert rows(find_files(spark, folder, PAGES), "file_path") == bag(zip(pages))
+
+
 def test_the_periods_of_a_single_site_and_year_are_listed_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(listing, "_PATHS_AT_ONCE", 7)
     monkeypatch.setattr(listing, "_FOLDERS_PER_TASK", 3)
