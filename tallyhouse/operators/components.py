@@ -72,9 +72,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
     alike = F.expr("src_above = dst_above AND src_below = dst_below")
     solved = F.expr("src_above = src_below")
 
-    found, labelled = [], _self_labelled(edges.where("src <> dst"))
+    found, labelled, passing = [], _self_labelled(edges.where("src <> dst")), []
     while True:
         labelled, unsettled, unsolved = counted(stage, _relabelled(labelled), improvable, alike & ~solved)
+        release(*passing)
+        passing = [labelled] if unsettled else []
         if unsettled:
             continue
         found.append(labelled.where(alike & solved).selectExpr("src AS node", "src_above AS component"))
