@@ -1,7 +1,8 @@
 """Telling the encoding of a saved web page from its bytes, as a browser does.
 
 A byte order mark settles it. Otherwise the first ``meta`` element that names a web encoding does. Text that only looks
-like such an element does not count: it may stand in a comment, a script or the value of another attribute.
+like such an element does not count: it may stand in a comment, a script or the value of another attribute. Without
+such an element, an XML declaration at the very beginning counts, as XHTML pages have it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Each byte order mark, and a codec that reads it and leaves it out of the text.
 _MARKS = {codecs.BOM_UTF8: "utf_8_sig", codecs.BOM_UTF16_LE: "utf_16", codecs.BOM_UTF16_BE: "utf_16"}
+# Without a mark, UTF-16 shows only in how an XML declaration begins.
+_WIDE_DECLARATIONS = {"<?x".encode(codec): codec for codec in ("utf_16_le", "utf_16_be")}
 
 # The codecs of the encodings in the WHATWG Encoding Standard.
 WEB_CODECS = frozenset(
@@ -32,21 +35,42 @@ WEB_CODECS = frozenset(
 # The names that mean another codec on the web than in Python, mostly a superset, or that Python does not know.
 # A declaration that can be read as ASCII cannot be in UTF-16, so that name stands for UTF-8.
 _WEB_MEANINGS = {
-    **dict.fromkeys(("utf_16", "utf_16_le", "utf_16_be", "unicode", "unicode_1_1_utf_8"), "utf_8"),
-    **dict.fromkeys(("ascii", "latin_1", "user_defined"), "cp1252"),
-    **dict.fromkeys(("iso8859_11", "tis_620", "windows_874", "dos_874"), "cp874"),
-    **dict.fromkeys(("gb2312", "gbk"), "gb18030"),
-    **dict.fromkeys(("shift_jis", "windows_31j"), "cp932"),
-    **dict.fromkeys(("euc_kr", "windows_949"), "cp949"),
-    "iso8859_9": "cp1254",
-    "iso_8859_8_i": "iso8859_8",
-    "big5": "big5hkscs",
+    "utf_8": (
+        "unicode-1-1-utf-8 unicode20utf8 utf-16 utf-16le utf-16be unicode unicodefeff unicodefffe csunicode ucs-2"
+        " iso-10646-ucs-2"
+    ),
+    "iso8859_6": "iso-8859-6-e iso-8859-6-i csiso88596e csiso88596i",
+    "iso8859_7": "sun_eu_greek",
+    "iso8859_8": "iso-8859-8-e iso-8859-8-i csiso88598e csiso88598i logical visual",
+    "iso8859_15": "csisolatin9",
+    "koi8_r": "koi koi8",
+    "koi8_u": "koi8-ru",
+    "mac_roman": "mac csmacintosh",
+    "mac_cyrillic": "mac-ukrainian",
+    "cp874": "iso-8859-11 tis-620 windows-874 dos-874",
+    "cp1252": "ascii latin1 user-defined",
+    "cp1254": "iso-8859-9",
+    "gb18030": "gb2312 csgb2312 gbk",
+    "big5hkscs": "big5 cn-big5",
+    "euc_jp": "cseucpkdfmtjapanese",
+    "cp932": "shift_jis windows-31j",
+    "cp949": "euc-kr cseuckr csksc56011987 ks_c_5601-1989 iso-ir-149 windows-949",
 }
 
+
+def _bare(label: str) -> str:
+    """A name without case, punctuation and the ``x-`` of unregistered ones, all of which vary from page to page."""
+    return re.sub(r"\A\s*(?:x[-_])+|[^a-z0-9]", "", label.lower())
+
+
+_ALIASES = {_bare(alias): _bare(codec) for alias, codec in aliases.items()}
+_CODECS = {_bare(name): codec for codec in WEB_CODECS for name in (codec, *_WEB_MEANINGS.get(codec, "").split())}
+
 # A comment, an element whose content is not markup, or any other tag with its name and its attributes.
 _MARKUP = re.compile(
     rb"""<(?: !(?=--).*?(?:-->|\Z)
             | (?P<raw>script|style|title|textarea|xmp|iframe|noembed|noframes)[\s/>].*?(?:</(?P=raw)[\s/>]|\Z)
+            | plaintext[\s/>].*
             | (?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)
             | [!?/][^>]*+ )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -54,19 +78,18 @@ _MARKUP = re.compile(
 _VALUE = r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s{}]*))"""
 _ATTRIBUTE = re.compile(rf"([^\s/=]+)(?:{_VALUE.format('')})?", re.ASCII)
 _IN_CONTENT_TYPE = re.compile(f"charset{_VALUE.format(';')}", re.ASCII)
+_XML_DECLARATION = re.compile(rb"""<\?xml[^>]*?encoding\s*+=\s*+(["'])(?P<label>[^\s"'>]*+)\1""")
 
 
 def web_codec(label: str) -> str | None:
     """The codec for a charset as pages name it; None for one that is unknown or not used on the web, such as UTF-7."""
-    name = re.sub("[^a-z0-9.]+", "_", label.lower()).strip("_").removeprefix("x_")
-    name = aliases.get(name, name)
-    name = _WEB_MEANINGS.get(name, name)
-    return name if name in WEB_CODECS else None
+    name = _bare(label)
+    return _CODECS.get(_ALIASES.get(name, name))
 
 
 def page_codec(content: bytes) -> str | None:
     """The codec that a page asks for; None if it asks for none."""
-    for mark, codec in _MARKS.items():
+    for mark, codec in (_MARKS | _WIDE_DECLARATIONS).items():
         if content.startswith(mark):
             return codec
     last_mention = content.lower().rfind(b"charset")
@@ -75,7 +98,8 @@ def page_codec(content: bytes) -> str | None:
             break
         if (markup["tag"] or b"").lower() == b"meta" and (codec := web_codec(_declared(markup["attributes"]))):
             return codec
-    return None
+    declaration = _XML_DECLARATION.match(content)
+    return web_codec(declaration["label"].decode("latin-1")) if declaration else None
 
 
 def _declared(attributes: bytes) -> str:

@@ -37,15 +37,24 @@ DECLARATIONS = {
     "<META CONTENT=\"text/html; Charset='koi8-r'\" HTTP-EQUIV=Content-Type>": "koi8_r",
     "<meta http-equiv='content-type' content='text/html;charset=koi8-r;x=y'/>": "koi8_r",
     "<meta charset=utf-16>": "utf_8",
+    f"<plaintext></plaintext>{REAL}": None,
+    "<?xml version='1.0' encoding = 'KOI8-R'?><meta charset=no-such>": "koi8_r",
+    f'<?xml version="1.0" encoding="windows-1252"?>{REAL}': "koi8_r",
+    '<?xml version="1.0" encoding="UTF-16"?>': "utf_8",
+    '<?xml version="1.0" encoding="utf-7"?>': None,
+    '<?xml version="1.0"?><a encoding="koi8-r">': None,
+    '<p><?xml version="1.0" encoding="koi8-r"?>': None,
 }
 LABELS = {
-    "utf_8": "UTF-8 utf8 unicode-1-1-utf-8 utf-16le",
-    "cp1252": "ISO-8859-1 latin1 us-ascii windows-1252 x-cp1252 ISO_8859-1:1987",
-    "iso8859_15": "iso-8859-15 iso8859-15 l9",
+    "utf_8": "UTF-8 utf8 unicode-1-1-utf-8 utf-16le unicode11utf8 x-unicode20utf8 ucs-2",
+    "cp1252": "ISO-8859-1 latin1 us-ascii windows-1252 x-cp1252 ISO_8859-1:1987 iso88591 ansi_x3.4-1968 x-user-defined",
+    "iso8859_15": "iso-8859-15 iso8859-15 l9 iso885915 csisolatin9",
+    "iso8859_8": "hebrew iso-8859-8-i visual",
+    "big5hkscs": "Big5 big5-hkscs x-x-big5",
     "cp932": "Shift_JIS x-sjis windows-31j",
-    "gb18030": "GB2312 gbk x-gbk gb18030",
+    "gb18030": "GB2312 gbk x-gbk gb18030 gb_2312-80",
     "cp949": "euc-kr ks_c_5601-1987",
-    "mac_cyrillic": "x-mac-cyrillic",
+    "mac_cyrillic": "x-mac-cyrillic x-mac-ukrainian",
     None: "utf-7 utf-32 cp037 idna unicode_escape rot13 zlib undefined",
 }
 
@@ -69,6 +78,8 @@ def test_pages_load_by_their_mark_or_declaration_and_none_ends_the_job(spark, tm
         "marked": codecs.BOM_UTF8 + showing("é", DECOY).encode(),
         "little": codecs.BOM_UTF16_LE + showing("é", DECOY).encode("utf-16-le"),
         "big": codecs.BOM_UTF16_BE + showing("é").encode("utf-16-be"),
+        "xhtml": showing("é", '<?xml version="1.0" encoding="macintosh"?>').encode("mac-roman"),
+        "unmarked": showing("é", '<?xml version="1.0" encoding="UTF-16"?>').encode("utf-16-be"),
         "seven": showing("é +2AA-", "<meta charset=utf-7>").encode("cp1250"),
         "escapes": showing("é \\ud800", "<meta charset=unicode_escape>").encode("cp1250"),
         "deep": showing("<b>" * 50_000 + "é").encode("cp1250"),
