@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+import functools
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.charsets import page_codec
 
 UTF_8 = "utf-8"
+MARK = "\N{BYTE ORDER MARK}"
 BAD_ENCODING = "bad_encoding"
 
 
@@ -41,6 +43,21 @@ def decoded(files: DataFrame, encoding: str = UTF_8, *, html: bool = False) -> D
     return files.withColumn("body", text).withColumns(columns).drop("content")
 
 
+def without_mark(text: Column) -> Column:
+    """A text without the byte order mark that some programs put at its beginning."""
+    return F.when(text.startswith(MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+@functools.cache
+def extends_ascii(encoding: str) -> bool:
+    """Whether quotes, commas, line ends and the other bytes below "0" mean what they do in ASCII wherever they stand.
+
+    That is not so in encodings that shift between character sets, such as ISO-2022-JP.
+    """
+    others = "".join(map(chr, range(0x80, 0xD800))).encode(encoding, "ignore")
+    return b'",\n'.decode(encoding, "replace") == '",\n' and all(byte >= ord("0") for byte in others)
+
+
 def optional_column(rows: DataFrame, name: str, otherwise: Column) -> Column:
     """The column ``name`` if ``rows`` have it, and else another value under that name."""
     return (F.col(name) if name in rows.columns else otherwise).alias(name)

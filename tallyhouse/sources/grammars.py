@@ -17,6 +17,9 @@ from pyspark import cloudpickle
 # The grammars travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The code units of encodings that extend ASCII, and of UTF-16 in its two byte orders.
+BYTE, LITTLE_ENDIAN, BIG_ENDIAN = map(np.dtype, ("u1", "<u2", ">u2"))
+
 _QUOTE, _COMMA, _LINE_FEED = b'",\n'
 _NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)])
 _IS_JSON_MARK = np.array([byte in b'"[]{},' for byte in range(256)])
@@ -33,6 +36,11 @@ class Trace(NamedTuple):
     cut_depth: int = 0
     depth: int = 0
 
+    def in_bytes(self, width: int, offset: int) -> Trace:
+        """With its cuts in bytes, where they counted units of that ``width`` from that ``offset``."""
+        first, last = (None if cut is None else offset + cut * width for cut in (self.first_cut, self.last_cut))
+        return self._replace(first_cut=first, last_cut=last)
+
 
 TRACES = pa.list_(pa.struct({name: pa.bool_() if name == "is_open" else pa.int32() for name in Trace._fields}))
 
@@ -47,10 +55,24 @@ class Grammar(NamedTuple):
     """The depth of nesting at which a cut lies between records."""
     separator: str
     """A character that nearly every record has."""
+    unit: np.dtype = BYTE
+    """The code unit of the text. A block must begin at a whole one."""
+    mark: bytes = b""
+    """The byte order mark of the text. A file's first block must not end within it."""
 
     def traces(self, block: bytes) -> list[Trace]:
-        """The block as seen from each state."""
-        return [self.trace(lead, block) for lead in self.leads]
+        """The block as seen from each state. If it begins with the mark, then also as the first block of a file."""
+        traces = self._traces(block, self.leads, 0)
+        if self.mark and block.startswith(self.mark):
+            traces += self._traces(block.removeprefix(self.mark), self.leads[:1], len(self.mark))
+        return traces
+
+    def _traces(self, block: bytes, leads: tuple[bytes, ...], offset: int) -> list[Trace]:
+        if (width := self.unit.itemsize) > 1:
+            # Only ASCII has a meaning, so one byte can stand for each unit, even for a last one that is cut short.
+            units = np.frombuffer(block + b"\xff" * (-len(block) % width), self.unit)
+            block = np.minimum(units, 0xFF).astype(BYTE).tobytes()
+        return [self.trace(lead, block).in_bytes(width, offset) for lead in leads]
 
 
 def _outermost(cuts: np.ndarray) -> tuple[int | None, int | None]:

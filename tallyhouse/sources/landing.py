@@ -3,10 +3,14 @@
 Such a file is cut into segments of whole records by :mod:`tallyhouse.sources.splitting`. One pass over them counts and
 judges their records, which gives the verdict on the file and the number of each segment's first record. Whoever uses
 the delivery then reads the segments again, so only those figures are ever shuffled or stored.
+
+Files may be in UTF-16 or in any encoding that extends ASCII. A byte order mark is no part of the first record.
 """
 
 from __future__ import annotations
 
+import codecs
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -14,16 +18,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
 from tallyhouse.functions.arrays import text_array
-from tallyhouse.functions.decoding import UTF_8, decoded
+from tallyhouse.functions.decoding import MARK, UTF_8, decoded, extends_ascii, without_mark
 from tallyhouse.operators.ordered import running_sum, scan_groups
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.scratch import stage
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import exports, grammars
 from tallyhouse.sources.exports import DEFAULT_FORMAT, Delivery, ExportFormat
 from tallyhouse.sources.files import empty_files, read_contents
+from tallyhouse.sources.ranges import RangeReader
 from tallyhouse.sources.splitting import UNFINISHED, Segments, SplitFolder
 
 _FILE = ["file_path"]
+_UTF_16, _UTF_16_LE, _UTF_16_BE = "utf-16", "utf-16-le", "utf-16-be"
+_WIDE_UNITS = {_UTF_16_LE: grammars.LITTLE_ENDIAN, _UTF_16_BE: grammars.BIG_ENDIAN}
 
 
 @dataclass(frozen=True)
@@ -31,10 +39,16 @@ class LandingFolder(SplitFolder):
     """A folder of export files."""
 
     encoding: str = UTF_8
+    """Under ``utf-16``, each file has the byte order of its own mark, and is little-endian without one."""
 
     def __post_init__(self) -> None:
-        if b'",\n'.decode(self.encoding, "replace") != '",\n':
-            raise ValueError(f"{self.encoding} does not spell quotes, commas and line ends as ASCII does.")
+        if self._codec not in (_UTF_16, *_WIDE_UNITS) and not extends_ascii(self._codec):
+            raise ValueError(f"Records cannot be told apart in {self.encoding}, which is neither UTF-16 nor like ASCII.")
+
+    @property
+    def _codec(self) -> str:
+        # A codec that drops the mark would do so in every segment.
+        return codecs.lookup(self.encoding).name.removesuffix("-sig")
 
     def delivery(
         self, export_format: ExportFormat = DEFAULT_FORMAT, kind: str | None = None, *, whole_ends: bool = False
@@ -53,39 +67,59 @@ class LandingFolder(SplitFolder):
     ) -> Delivery:
         """Some small files that have been read, together with the large ones in a table of ``sizes``."""
         parts = [exports.parse_exports(small, export_format).files]
-        if segments := self.segments(sizes, grammars.CSV, whole_ends=whole_ends):
-            parts.append(self._judged(segments, export_format).select(*parts[0].columns))
+        for segments, codec in self._large_among(sizes, whole_ends):
+            parts.append(_judged(segments, codec, export_format).select(*parts[0].columns))
         return Delivery.of_judged(union_all(parts), export_format)
 
     def filer_ids(self) -> DataFrame:
         """Each distinct ``filer_id`` in the main cover files."""
         contents = read_contents(self.spark, self.folder).where(exports.is_main_cover_file())
         parts = [self.small_among(contents)]
-        if segments := self.segments(contents, grammars.CSV, whole_ends=True):
-            parts.append(self._texts(segments, segments.ranges.where("NOT continues")))
+        for segments, codec in self._large_among(contents, whole_ends=True):
+            parts.append(_texts(segments, segments.ranges.where("NOT continues"), codec))
         return exports.cover_filer_ids(union_all(parts))
 
     def small_among(self, contents: DataFrame) -> DataFrame:
         """Those of the files that one task reads whole, decoded."""
-        return decoded(contents.where(~self.is_large()), self.encoding)
-
-    def _texts(self, segments: Segments, ranges: DataFrame) -> DataFrame:
-        return exports.with_export_keys(decoded(segments.read(ranges), self.encoding))
-
-    def _judged(self, segments: Segments, export_format: ExportFormat) -> DataFrame:
-        """Give each segment the number of ``records_before`` it, and the gravest ``reason`` of any in its file."""
-        ranges = segments.ranges.replace(UNFINISHED, exports.UNCLOSED_QUOTE, "fault")
-        texts = self._texts(segments, ranges).withColumn(
-            "if_later", exports.rejection_reason(replace(export_format, skip_first_record=False))
-        )
-        # Which segment has the header is not yet known, but skipping a record can only do away with a reason.
-        if_first = F.when(F.isnotnull("if_later"), exports.rejection_reason(export_format)).alias("if_first")
-        records = F.when(F.col("continues"), 0).otherwise(F.size(csv.records("body"))).alias("records")
-        figures = stage(texts.select(*ranges.columns, records, "if_later", if_first))
-
-        placed = scan_groups(figures, _FILE, ["position"], reached=running_sum(F.col("records")))
-        placed = placed.withColumn("records_before", F.expr("if(continues, NULL, reached - records)"))
-        reason = F.expr("if(records_before = 0, if_first, if_later)")
-        gravest = F.min_by(reason, F.array_position(text_array(exports.REASONS), reason)).alias("reason")
-        judged = lookup(placed.select(*ranges.columns, "records_before"), placed.groupBy(*_FILE).agg(gravest), _FILE)
-        return self._texts(segments, stage(judged))
+        texts = decoded(contents.where(~self.is_large()), self._codec)
+        return texts if self._codec == _UTF_16 else texts.withColumn("body", without_mark(F.col("body")))
+
+    def _large_among(self, sizes: DataFrame, whole_ends: bool) -> Iterator[tuple[Segments, str]]:
+        """The segments of the large files, apart for each codec that decodes them."""
+        for codec, files in self._by_codec(sizes.where(self.is_large()).select("file_path", "size_bytes")).items():
+            unit, mark = _WIDE_UNITS.get(codec, grammars.BYTE), MARK.encode(codec, "ignore")
+            if segments := self.segments(files, grammars.CSV._replace(unit=unit, mark=mark), whole_ends=whole_ends):
+                yield segments, codec
+
+    def _by_codec(self, large: DataFrame) -> dict[str, DataFrame]:
+        """A segment from the middle of a file has no mark, so the byte order must be known beforehand."""
+        if self._codec != _UTF_16 or large.isEmpty():
+            return {self._codec: large}
+        reader = RangeReader(self.folder, large, shuffle_partitions(self.spark))
+        marked = stage(reader.read(large.selectExpr("*", "0L AS position", "2L AS length")))
+        is_big_endian = F.col("content") == F.lit(codecs.BOM_UTF16_BE)
+        return {_UTF_16_LE: marked.where(~is_big_endian), _UTF_16_BE: marked.where(is_big_endian)}
+
+
+def _texts(segments: Segments, ranges: DataFrame, codec: str) -> DataFrame:
+    body = F.when(F.col("position") == 0, without_mark(F.col("body"))).otherwise(F.col("body"))
+    return exports.with_export_keys(decoded(segments.read(ranges), codec).withColumn("body", body))
+
+
+def _judged(segments: Segments, codec: str, export_format: ExportFormat) -> DataFrame:
+    """Give each segment the number of ``records_before`` it, and the gravest ``reason`` of any in its file."""
+    ranges = segments.ranges.replace(UNFINISHED, exports.UNCLOSED_QUOTE, "fault")
+    texts = _texts(segments, ranges, codec).withColumn(
+        "if_later", exports.rejection_reason(replace(export_format, skip_first_record=False))
+    )
+    # Which segment has the header is not yet known, but skipping a record can only do away with a reason.
+    if_first = F.when(F.isnotnull("if_later"), exports.rejection_reason(export_format)).alias("if_first")
+    records = F.when(F.col("continues"), 0).otherwise(F.size(csv.records("body"))).alias("records")
+    figures = stage(texts.select(*ranges.columns, records, "if_later", if_first))
+
+    placed = scan_groups(figures, _FILE, ["position"], reached=running_sum(F.col("records")))
+    placed = placed.withColumn("records_before", F.expr("if(continues, NULL, reached - records)"))
+    reason = F.expr("if(records_before = 0, if_first, if_later)")
+    gravest = F.min_by(reason, F.array_position(text_array(exports.REASONS), reason)).alias("reason")
+    judged = lookup(placed.select(*ranges.columns, "records_before"), placed.groupBy(*_FILE).agg(gravest), _FILE)
+    return _texts(segments, stage(judged), codec)

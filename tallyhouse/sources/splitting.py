@@ -19,7 +19,7 @@ from tallyhouse.operators.ordered import following, running_sum, scan_groups
 from tallyhouse.operators.relational import union_all
 from tallyhouse.scratch import stage
 from tallyhouse.session import split_bytes, task_count
-from tallyhouse.sources.grammars import TRACES, Grammar
+from tallyhouse.sources.grammars import BIG_ENDIAN, BYTE, LITTLE_ENDIAN, TRACES, Grammar
 from tallyhouse.sources.ranges import RangeReader
 
 # Why a stretch of a file comes in pieces and not as a record: the file ends inside it, or no row could hold it.
@@ -27,8 +27,14 @@ UNFINISHED, OVERSIZED = "unfinished_record", "oversized_record"
 
 # A piece is read with so many bytes more, among which the next character begins.
 _MARGIN = 256
-# In hexadecimal: up to a byte below "0", which no encoding uses within a character; else the rest of one in UTF-8.
-_UP_TO_A_CHARACTER = r"\A(?:(?:..)*?[0-2].|(?:[89AB].){0,3})"
+# The way to that beginning in hexadecimal, for each code unit.
+_UP_TO_A_CHARACTER = {
+    # Up to a byte below "0", which is never part of a longer character; else the rest of a character in UTF-8.
+    BYTE: r"\A(?:(?:..)*?[0-2].|(?:[89AB].){0,3})",
+    # The second half of a surrogate pair.
+    LITTLE_ENDIAN: r"\A(?:..D[C-F])?",
+    BIG_ENDIAN: r"\A(?:D[C-F]..)?",
+}
 
 
 @dataclass(frozen=True)
@@ -39,6 +45,7 @@ class Segments:
     """``file_path``, ``position``, ``length``, and whether the range is the ``last`` of its file. It holds whole
     records unless it has a ``fault``. Then it is a piece of one record, which it either begins or ``continues``."""
     reader: RangeReader
+    grammar: Grammar
 
     def read(self, ranges: DataFrame) -> DataFrame:
         """Add the ``content`` to some of the ranges, which may have gained columns. No character is divided."""
@@ -47,7 +54,7 @@ class Segments:
 
         def up_to_a_character(offset: Column) -> Column:
             ahead = F.hex(F.col("content").substr(offset + 1, F.lit(_MARGIN)))
-            return F.shiftright(F.length(F.regexp_extract(ahead, _UP_TO_A_CHARACTER, 0)), 1)
+            return F.shiftright(F.length(F.regexp_extract(ahead, _UP_TO_A_CHARACTER[self.grammar.unit], 0)), 1)
 
         skipped = F.when(F.col("continues"), up_to_a_character(F.lit(0))).otherwise(0)
         piece = F.col("content").substr(skipped + 1, length + up_to_a_character(length) - skipped)
@@ -83,7 +90,8 @@ class SplitFolder:
         total, largest = large.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
         if not total:
             return None
-        size = min(self.block_bytes, self._most_whole())
+        size = max(min(self.block_bytes, self._most_whole()), len(grammar.mark))
+        size += -size % grammar.unit.itemsize
         tasks = task_count(self.spark, -(-total // size), total / split_bytes(self.spark))
         reader = RangeReader(self.folder, large, tasks, grammar.separator, size)
         steps = large.withColumn("step", F.expr(f"explode(sequence(0, (size_bytes - 1) DIV {size}))"))
@@ -91,11 +99,14 @@ class SplitFolder:
         blocks = blocks.withColumn("length", F.least(F.col("size_bytes") - F.col("position"), F.lit(size)))
         traced = stage(reader.summarise(blocks, grammar.traces, pa.field("traces", TRACES)))
         cuts = stage(_cuts(traced, -(-largest // size), grammar))
-        return Segments(stage(_ranges(cuts, size, self.max_record_bytes, whole_ends)), reader)
+        return Segments(stage(_ranges(cuts, size, self.max_record_bytes, whole_ends)), reader, grammar)
 
 
 def _cuts(blocks: DataFrame, most_blocks: int, grammar: Grammar) -> DataFrame:
     """The ``first`` and ``last`` place between records in each block that has any, and then the end of the file."""
+    states = len(grammar.leads)
+    past_mark = F.when(F.col("step") == 0, F.get("traces", states))
+    blocks = blocks.withColumn("traces", F.transform(F.slice("traces", 1, states), lambda own: F.nvl(past_mark, own)))
     entered = with_entry_states(blocks.withColumn("exits", F.col("traces.exit")), "file_path", most_blocks)
     traced = entered.withColumn("trace", F.expr("traces[state]")).select(*blocks.drop("traces").columns, "trace.*")
     if grammar.record_depth:
