@@ -16,6 +16,7 @@ left, ``R`` if on the right, and ``-`` if there is none.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 from hashlib import sha256
 
 import pandas as pd
@@ -23,13 +24,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.positions import with_positions
-from tallyhouse.operators.relational import union_all
+from tallyhouse.operators.relational import collect_bounded, union_all
 from tallyhouse.scratch import stage
 from tallyhouse.session import shuffle_partitions
 
 LEFT, RIGHT, ALONE = "L", "R", "-"
 
 _PROOF = "siblings array<string>, sides string, subroot string, root string, folded_root string"
+# Places are 64-bit numbers, both among the leaves of a part and among the parts.
+_MOST_LEVELS = 128
 
 
 def leaf_digest(fields: Iterable[Column]) -> Column:
@@ -106,10 +109,9 @@ def audit_rows(rows: DataFrame, key: Column, leaf: Column, manifest: DataFrame,
     An entry counts only if its proof leads to that root, and a place in the tree counts once. A key is ``intact`` if
     its rows are just those of its entries, ``added`` if it has no entry, ``missing`` if it has no row, and else
     ``altered``. So a further copy of a row alters its key. Null keys and leaves are as in :func:`build_manifest`, and
-    either table may be empty. A row that has gone together with its entry shows only in the root of a new manifest.
+    either table may be empty. A row that has gone together with its entry shows in :func:`covered_share`.
     """
-    proved = manifest.where(folded_root(F.col("leaf"), F.col("siblings"), F.col("sides")) == root)
-    entries = proved.select("key", "leaf", "sides").distinct().withColumn("committed", F.lit(1))
+    entries = _leading_to(root, manifest).select("key", "leaf", "sides").distinct().withColumn("committed", F.lit(1))
     given = rows.select(key.alias("key"), F.coalesce(leaf, F.lit("")).alias("leaf"), F.lit(1).alias("present"))
     counts = (F.count(name).alias(name) for name in ("committed", "present"))
     leaves = union_all([entries, given]).groupBy("key", "leaf").agg(*counts)
@@ -122,6 +124,22 @@ def audit_rows(rows: DataFrame, key: Column, leaf: Column, manifest: DataFrame,
     return leaves.groupBy("key").agg(status.alias("status"))
 
 
+def covered_share(manifest: DataFrame, root: str) -> Fraction:
+    """How much of the tree below a trusted ``root`` a stored manifest accounts for; 1 if no entry was left out.
+
+    The root has a share of 1, and every node with two children gives each a half of its own. So the shares of all
+    leaves add up to 1, and it is enough to count the proofs of each length. If this is 1 and :func:`audit_rows` finds
+    every key intact, the table is the one that was committed to. Entries count as they do there, and none give 0.
+    """
+    places = _leading_to(root, manifest).select("sides", F.size("siblings").alias("halvings")).distinct()
+    lengths = collect_bounded(places.groupBy("halvings").count(), _MOST_LEVELS, "lengths of proofs")
+    return sum((Fraction(count, 2**halvings) for halvings, count in lengths), Fraction(0))
+
+
+def _leading_to(root: str, manifest: DataFrame) -> DataFrame:
+    return manifest.where(folded_root(F.col("leaf"), F.col("siblings"), F.col("sides")) == root)
+
+
 def _tiers(nodes: DataFrame, largest: int, levels: int) -> list[DataFrame]:
     """The nodes of some trees and the tiers above them, up to that in which the ``largest`` tree is one superblock."""
     tiers = [nodes]

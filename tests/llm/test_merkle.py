@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import merkle, queries
 from tallyhouse.llm.corpus import CORPUS_SCHEMAS, read_corpus
 from tallyhouse.llm.positions import with_positions
+from tallyhouse.scratch import stage
 from tests.llm.support import odd_documents, typed, with_clashes
 from tests.support import bag, dicts, final_plan, rows
 
@@ -130,6 +132,18 @@ def test_a_stored_manifest_tells_what_became_of_each_row_and_cannot_be_forged(sp
     assert set(statuses(later, manifest.limit(0)).values()) == {"added"}
 
 
+def test_an_entry_that_was_left_out_shows_and_copies_of_others_do_not_hide_it(spark):
+    manifest = stage(manifest_of(corpus(spark, [(at, "text", "en" if at < 5 else None, "web", 4) for at in range(6)])))
+    root, without_first = manifest.first().root, manifest.where("key != 0")
+    # Made-up forgeries: the neighbour of the missing entry poses as it, from its own place and from the empty one.
+    posing = manifest.where("key = 1").withColumn("key", F.lit(0))
+    moved = posing.withColumn("sides", F.overlay("sides", F.lit(merkle.RIGHT), 1))
+    assert merkle.covered_share(manifest, root) == 1
+    assert merkle.covered_share(without_first.union(posing).union(moved), root) == Fraction(15, 16)
+    assert merkle.covered_share(manifest.where("part IS NOT NULL"), root) == Fraction(1, 2)
+    assert merkle.covered_share(manifest, digest("another root")) == 0
+
+
 def test_the_copies_of_one_row_are_numbered_by_many_tasks(spark):
     numbered, sizes = with_positions(spark.range(4_000).selectExpr("'hot' AS name", "1 AS value"), "name", ["value"])
     assert rows(numbered, "position group_size") == bag((position, 4_000) for position in range(4_000))
