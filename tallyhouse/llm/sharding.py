@@ -21,6 +21,8 @@ from tallyhouse.sources.tables import partitioned_writer
 
 # The multiplier of the 64-bit linear congruential generator that defines the algorithm.
 _MULTIPLIER = np.uint64(2_862_933_555_777_941_757)
+# Followed by a number of shards, this names an empty file that is placed once the table is complete at that number.
+_COMPLETE = "_SHARDS_"
 
 
 def jump_hash(seeds: np.ndarray, shards: int) -> np.ndarray:
@@ -68,21 +70,39 @@ def write_shards(rows: DataFrame, folder: str, key: Column | str, shards: int) -
     partitioned_writer(rows.withColumn("shard", shard_of(key, shards)), ["shard"]).parquet(folder)
     if not storage.glob(rows.sparkSession, folder, "shard=*"):
         rows.drop("shard").limit(0).write.parquet(f"{folder}/shard=0")
+    storage.touch(rows.sparkSession, folder, [f"{_COMPLETE}{shards}"])
+
+
+def shard_counts(spark: SparkSession, folder: str) -> list[int]:
+    """The ascending numbers of shards that a table has had. A write or a growth that was stopped is not among them."""
+    return sorted(int(name.removeprefix(_COMPLETE)) for name in storage.glob(spark, folder, f"{_COMPLETE}*"))
 
 
 def append_shards(spark: SparkSession, folder: str, key: Column | str, shards: int, grown: int) -> None:
     """Grow a table from ``shards`` to ``grown`` shards by writing only the rows that move. It can be repeated.
 
-    Earlier shards are not touched, so readers of the old and of the new number of shards can work side by side.
+    Earlier shards are not touched, so readers of the old and of the new number of shards can work side by side. For
+    that, a table grows only from the greatest of its :func:`shard_counts`.
     """
-    if grown < shards:
-        raise ValueError(f"{shards} shards cannot grow to {grown}.")
+    counts = shard_counts(spark, folder)
+    if shards <= grown and grown in counts:
+        return
+    if grown < shards or counts[-1:] != [shards]:
+        raise ValueError(f"A table that has had {counts} shards cannot grow from {shards} to {grown}.")
     moved = read_shards(spark, folder, key, shards).withColumn("shard", shard_of(key, grown))
     writer = partitioned_writer(moved.where(F.col("shard") >= shards), ["shard"])
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    storage.touch(spark, folder, [f"{_COMPLETE}{grown}"])
 
 
 def read_shards(spark: SparkSession, folder: str, key: Column | str, shards: int) -> DataFrame:
-    """Every row of a table once, as it was sharded at a number that it has had. A filter on ``shard`` skips folders."""
-    stored = spark.read.parquet(folder).where(F.col("shard") < shards)
-    return stored.where(F.col("shard") == shard_of(key, shards))
+    """Every row of a table once, as sharded at one of its :func:`shard_counts`. A filter on ``shard`` skips folders.
+
+    Any other number would lose rows, and is refused. So would another key. It fails the job on the first row that it
+    sends to an earlier shard than the one which holds it, since rows only ever move to later ones.
+    """
+    if shards not in (counts := shard_counts(spark, folder)):
+        raise ValueError(f"The table at {folder} has had {counts} shards, but never {shards}.")
+    held, due = F.col("shard"), shard_of(key, shards)
+    refusal = F.raise_error(f"The table at {folder} was sharded by another key.")
+    return spark.read.parquet(folder).where(held < shards).where(F.when(due < held, refusal).otherwise(due == held))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections import Counter
@@ -9,10 +10,11 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.llm import queries, sharding
 from tests.llm.support import CLASHING, documents, odd_documents, write_corpus
-from tests.support import bag, data_files, dicts, rows, stored
+from tests.support import bag, data_files, dicts, final_plan, rows, stored
 
 
 def plain_jump(seed: int, shards: int) -> int:
@@ -105,3 +107,26 @@ def test_a_table_that_grew_twice_reads_as_if_written_at_that_size(spark, tmp_pat
     assert rows(sharding.read_shards(spark, folder, "doc_id", 7), "doc_id shard") == expected
     with pytest.raises(ValueError):
         sharding.append_shards(spark, folder, "doc_id", 7, 6)
+
+
+def test_whatever_would_lose_rows_is_refused_and_a_stopped_growth_can_be_resumed(spark, tmp_path, monkeypatch):
+    def stop(*_) -> None:
+        raise InterruptedError
+
+    folder = f"{tmp_path}/shards"
+    sharding.write_shards(documents(spark, ((doc_id, f"text {doc_id}") for doc_id in range(100))), folder, "doc_id", 2)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(sharding.storage, "touch", stop)
+        sharding.append_shards(spark, folder, "doc_id", 2, 4)
+    with pytest.raises(ValueError, match="never 4"):
+        sharding.read_shards(spark, folder, "doc_id", 4)
+
+    sharding.append_shards(spark, folder, "doc_id", 2, 4)
+    assert sharding.shard_counts(spark, folder) == [2, 4]
+    with pytest.raises(ValueError, match="from 2 to 7"):
+        sharding.append_shards(spark, folder, "doc_id", 2, 7)
+    with pytest.raises(SparkRuntimeException, match="another key"):
+        sharding.read_shards(spark, folder, "text", 4).collect()
+    grown = sharding.read_shards(spark, folder, "doc_id", 4)
+    assert rows(grown, "doc_id") == bag(zip(range(100)))
+    assert re.search(r"PartitionFilters: \[[^]]*= 3\)", final_plan(grown.where("shard = 3")))
