@@ -25,7 +25,7 @@ from tallyhouse.sources.dictionaries import DICTIONARY_NAME
 from tallyhouse.sources.exports import Delivery, ExportFormat
 from tallyhouse.sources.files import MATRICES, PAGES, FilePattern, catalog_files, read_files
 from tallyhouse.sources.landing import LandingFolder
-from tallyhouse.sources.listing import list_files
+from tallyhouse.sources.listing import list_files, with_printable_paths
 from tallyhouse.sources.loose import LooseFolder, read_fragments, read_matrix_documents
 from tallyhouse.sources.summaries import document_matrices
 from tallyhouse.sources.tables import publish, read_table, table_path
@@ -85,7 +85,7 @@ def download_summaries(
 
 def catalog_exports(spark: SparkSession, landing_dir: str, out_dir: str) -> None:
     """List the landed files with their period, filing type and size, without opening any."""
-    publish(catalog_files(list_files(spark, landing_dir)), out_dir, "landed_files")
+    publish(catalog_files(with_printable_paths(list_files(spark, landing_dir))), out_dir, "landed_files")
 
 
 def extract_exports(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.decoding import BAD_ENCODING, undecodable
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import run_together
 from tallyhouse.sources.dictionaries import DICTIONARY_KEY, dictionary_fields
+from tallyhouse.sources.documents import damage
 from tallyhouse.sources.quarantine import quarantine
 from tallyhouse.sources.tables import publish
 
@@ -40,15 +40,15 @@ def nest_catalog(fields: DataFrame) -> DataFrame:
 def describe_exports(files: DataFrame, out_dir: str) -> DataFrame:
     """Write the catalog as JSON under ``catalog``, a line per site, and the bad lines as ``malformed_lines``.
 
-    A dictionary that could not be decoded goes to the quarantine. Returns one row per field line of the others.
+    A dictionary that could not be opened or decoded goes to the quarantine. Returns the field lines of the others.
     """
-    is_sound = undecodable(files).isNull()
+    is_sound = damage(files).isNull()
     fields = checkpoint(dictionary_fields(files.where(is_sound)))
     malformed = fields.where(F.col("bad_line").isNotNull()).drop("name", "sql_type", "dtype")
     run_together(
         files.sparkSession,
         lambda: nest_catalog(fields).write.mode("overwrite").json(f"{out_dir}/catalog"),
         lambda: publish(malformed, out_dir, "malformed_lines"),
-        lambda: quarantine(files.where(~is_sound).withColumn("reason", F.lit(BAD_ENCODING)), out_dir, "dictionaries"),
+        lambda: quarantine(files.where(~is_sound).withColumn("reason", damage(files)), out_dir, "dictionaries"),
     )
     return fields

@@ -20,7 +20,7 @@ from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.session import run_together
 from tallyhouse.sources import summaries
 from tallyhouse.sources.exports import Delivery
-from tallyhouse.sources.files import FRAGMENTS, MATRICES, FilePattern, read_files
+from tallyhouse.sources.files import FRAGMENTS, MATRICES, FilePattern, find_files, read_texts
 from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, record_amounts, to_fragments
 from tallyhouse.sources.named_files import write_files
 from tallyhouse.sources.quarantine import quarantine
@@ -73,7 +73,7 @@ def published_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """``file_path`` and ``body`` of every published file, its records or cells as ``items``, and their ``amount``."""
 
     def read(zone: str, pattern: FilePattern) -> DataFrame:
-        files = read_files(spark, f"{out_dir}/{zone}", pattern)
+        files = read_texts(find_files(spark, f"{out_dir}/{zone}", pattern), f"{out_dir}/{zone}")
         return files.select(F.concat(F.lit(f"{zone}/"), "file_path").alias("file_path"), "body")
 
     arrays, matrices = run_together(spark, lambda: read(EXPORTS, FRAGMENTS), lambda: read(SUMMARIES, MATRICES))

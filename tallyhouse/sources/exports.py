@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv, paths
-from tallyhouse.functions.decoding import BAD_ENCODING, undecodable
+from tallyhouse.functions.decoding import BAD_ENCODING, optional_column, undecodable
 from tallyhouse.functions.money import PLAIN_DECIMAL
 from tallyhouse.schemas import FILING_FIELDS, FILING_TYPES, MONEY_FIELDS, PERIOD, field_types
 from tallyhouse.scratch import stage
@@ -174,8 +174,8 @@ def parse_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT
     folder, from which :class:`tallyhouse.sources.landing.LandingFolder` shares each among many tasks.
     """
     whole = dict.fromkeys(("position", "records_before"), F.lit(0).cast("long"))
-    whole["fault"] = F.lit(None).cast("string")
-    keyed = with_export_keys(files.select("file_path", "body", undecodable(files))).withColumns(whole)
+    fault = optional_column(files, "damage", F.lit(None).cast("string")).alias("fault")
+    keyed = with_export_keys(files.select("file_path", "body", undecodable(files), fault)).withColumns(whole)
     return Delivery.of_judged(keyed.withColumn("reason", rejection_reason(export_format)), export_format)
 
 

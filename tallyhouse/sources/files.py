@@ -10,14 +10,18 @@ from pyspark.sql.types import BinaryType, LongType
 
 from tallyhouse.functions import paths
 from tallyhouse.functions.decoding import UTF_8, decoded
+from tallyhouse.operators.relational import union_all
 from tallyhouse.schemas import FILING_TYPES, record
 from tallyhouse.session import split_bytes, task_count
 from tallyhouse.sources import storage
-from tallyhouse.sources.listing import list_files, relative_path
+from tallyhouse.sources.listing import is_misnamed, list_files, relative_path, with_printable_paths
 from tallyhouse.sources.ranges import RangeReader
 from tallyhouse.sources.tables import ANY_FILE_AGE
 
 CONTENTS = record("file_path", content=BinaryType(), size_bytes=LongType())
+# Why a file is not opened: its path is not UTF-8, or it is larger than a row should be.
+BAD_NAME, OVERSIZED_FILE = "bad_name", "oversized_file"
+MAX_FILE_BYTES = 128 * 2**20
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Opening a file takes about as long as reading so many bytes.
@@ -75,9 +79,14 @@ def files_of_batch(spark: SparkSession, folder: str, progress: str, batch_id: in
     return logged.select(relative_path(spark, folder, F.col("path")).alias("file_path"))
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``body`` of the files that :func:`read_contents` passes over."""
-    return list_files(spark, folder).where("size_bytes = 0").select("file_path", F.lit("").alias("body"))
+def passed_over(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, an empty ``body`` and any ``damage`` of the files that :func:`read_contents` does not give."""
+    listed = list_files(spark, folder).where(is_misnamed() | (F.col("size_bytes") == 0))
+    return _unopened(listed, F.when(is_misnamed(), BAD_NAME))
+
+
+def _unopened(listed: DataFrame, damage: Column) -> DataFrame:
+    return with_printable_paths(listed.select("file_path", F.lit("").alias("body"), damage.alias("damage")))
 
 
 def find_files(spark: SparkSession, folder: str, pattern: FilePattern) -> DataFrame:
@@ -103,11 +112,23 @@ def read_found(found: DataFrame, folder: str) -> DataFrame:
     return contents.select("file_path", F.coalesce("content", F.lit(b"")).alias("content"))
 
 
+def read_texts(
+    found: DataFrame, folder: str, encoding: str = UTF_8, *, html: bool = False, max_bytes: int | None = None
+) -> DataFrame:
+    """Some of :func:`find_files`, :func:`~tallyhouse.functions.decoding.decoded`.
+
+    A file that is misnamed or has more than ``max_bytes`` is not opened. Its body is empty, and ``damage`` says why.
+    """
+    damage = F.when(is_misnamed(), BAD_NAME).when(F.col("size_bytes") > F.lit(max_bytes), OVERSIZED_FILE)
+    texts = decoded(read_found(found.where(damage.isNull()), folder), encoding, html=html)
+    return union_all([texts, _unopened(found.where(damage.isNotNull()), damage)])
+
+
 def read_files(
     spark: SparkSession, folder: str, pattern: FilePattern = FilePattern(), encoding: str = UTF_8, *, html: bool = False
 ) -> DataFrame:
-    """Every file that matches the pattern, empty ones included, :func:`~tallyhouse.functions.decoding.decoded`."""
-    return decoded(read_found(find_files(spark, folder, pattern), folder), encoding, html=html)
+    """The :func:`read_texts` of every file that matches the pattern, empty ones included, up to ``MAX_FILE_BYTES``."""
+    return read_texts(find_files(spark, folder, pattern), folder, encoding, html=html, max_bytes=MAX_FILE_BYTES)
 
 
 def file_sizes(files: DataFrame) -> DataFrame:

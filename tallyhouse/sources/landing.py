@@ -25,7 +25,7 @@ from tallyhouse.scratch import stage
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import exports, grammars
 from tallyhouse.sources.exports import DEFAULT_FORMAT, Delivery, ExportFormat
-from tallyhouse.sources.files import empty_files, read_contents
+from tallyhouse.sources.files import passed_over, read_contents
 from tallyhouse.sources.ranges import RangeReader
 from tallyhouse.sources.splitting import UNFINISHED, Segments, SplitFolder
 
@@ -43,7 +43,7 @@ class LandingFolder(SplitFolder):
 
     def __post_init__(self) -> None:
         if self._codec not in (_UTF_16, *_WIDE_UNITS) and not extends_ascii(self._codec):
-            raise ValueError(f"Records cannot be told apart in {self.encoding}, which is neither UTF-16 nor like ASCII.")
+            raise ValueError(f"{self.encoding} is not UTF-16, and does not extend ASCII either.")
 
     @property
     def _codec(self) -> str:
@@ -59,7 +59,7 @@ class LandingFolder(SplitFolder):
         """
         is_wanted = exports.is_of_type(kind)
         contents = read_contents(self.spark, self.folder).where(is_wanted)
-        small = union_all([self.small_among(contents), empty_files(self.spark, self.folder).where(is_wanted)])
+        small = union_all([self.small_among(contents), passed_over(self.spark, self.folder).where(is_wanted)])
         return self.delivery_of(small, contents, export_format, whole_ends=whole_ends)
 
     def delivery_of(

@@ -6,12 +6,14 @@ file systems instead. Only a store that Arrow cannot reach is left to Spark.
 
 from __future__ import annotations
 
+import errno
 import os
 import re
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice
+from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,6 +36,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ENTRIES = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
 # The names that Spark's readers ignore.
 _HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+# Stands before the two hexadecimal digits of a byte that is not UTF-8. No real name can hold it.
+_STRAY = "\0"
 _FOLDERS_PER_TASK = 200
 _PATHS_AT_ONCE = 10_000
 
@@ -48,6 +52,7 @@ def list_files(spark: SparkSession, folder: str, *, hidden: bool = False) -> Dat
     """``file_path`` and ``size_bytes`` of every file below ``folder``, empty ones included, without opening any.
 
     Names that begin with a dot or an underscore are listed only with ``hidden``, and only where Arrow reaches them.
+    A mounted file system may have names that are not UTF-8, which :func:`is_misnamed` tells.
     """
     if not storage.exists(spark, folder):
         return empty_table(spark, from_arrow_schema(_ENTRIES))
@@ -59,6 +64,16 @@ def list_files(spark: SparkSession, folder: str, *, hidden: bool = False) -> Dat
     return listed.join(sized, "file_path", "left").fillna({"size_bytes": 0})
 
 
+def is_misnamed() -> Column:
+    """Whether a listed ``file_path`` stands for one that is not UTF-8. Neither Arrow nor Spark opens such a file."""
+    return F.col("file_path").contains(_STRAY)
+
+
+def with_printable_paths(listed: DataFrame) -> DataFrame:
+    """Spell each byte of a listed ``file_path`` that is not UTF-8 as in a URL, such as ``%E9``."""
+    return listed.withColumn("file_path", F.replace("file_path", F.lit(_STRAY), F.lit("%")))
+
+
 def sizes_at(wanted: DataFrame, folder: str) -> DataFrame:
     """``file_path`` and ``size_bytes`` for each distinct ``file_path`` of ``wanted`` at which ``folder`` has a file.
 
@@ -99,9 +114,23 @@ def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[list[fs.FileIn
     if not isinstance(file_system, fs.LocalFileSystem):
         yield file_system.get_file_info(fs.FileSelector(folder))
         return
-    with os.scandir(folder) as names:
-        while portion := [name.path for name in islice(names, _PATHS_AT_ONCE)]:
-            yield file_system.get_file_info(portion)
+    with os.scandir(unquote_to_bytes(folder.replace("%", "%25").replace(_STRAY, "%"))) as entries:
+        while portion := list(map(_described, islice(entries, _PATHS_AT_ONCE))):
+            yield portion
+
+
+def _described(entry: os.DirEntry[bytes]) -> fs.FileInfo:
+    escaped = entry.path.decode(errors="surrogateescape")
+    path = re.sub(r"[\udc80-\udcff]", lambda stray: f"{_STRAY}{ord(stray[0]) & 0xFF:02X}", escaped)
+    try:
+        status = entry.stat()
+    except OSError as error:
+        if error.errno not in (errno.ENOENT, errno.ENOTDIR, errno.ELOOP):
+            raise
+        return fs.FileInfo(path, fs.FileType.NotFound)
+    if entry.is_file():
+        return fs.FileInfo(path, fs.FileType.File, size=status.st_size)
+    return fs.FileInfo(path, fs.FileType.Directory if entry.is_dir() else fs.FileType.Unknown)
 
 
 def _look_up(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

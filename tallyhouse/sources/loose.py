@@ -16,8 +16,9 @@ from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.scratch import stage
 from tallyhouse.sources import grammars
 from tallyhouse.sources.documents import BAD_JSON, DocumentFolder, closed_slice
-from tallyhouse.sources.files import FRAGMENTS, MATRICES, find_files, read_files, read_found
+from tallyhouse.sources.files import FRAGMENTS, MATRICES, find_files, read_files, read_texts
 from tallyhouse.sources.fragments import FRAGMENT_FOLDERS, record_count, with_fragment_keys
+from tallyhouse.sources.listing import is_misnamed
 from tallyhouse.sources.splitting import OVERSIZED, Segments, SplitFolder
 
 
@@ -31,9 +32,9 @@ class LooseFolder(SplitFolder):
         """
         keyed = with_fragment_keys(find_files(self.spark, self.folder, FRAGMENTS))
         listed = (keyed if wanted is None else keyed.where(wanted)).select("file_path", "size_bytes")
-        small = decoded(read_found(listed.where(~self.is_large()), self.folder))
-        parts = [small.selectExpr("*", "0L AS position", "true AS last", "string(NULL) AS damage")]
-        if segments := self.segments(listed, grammars.JSON_ARRAY):
+        is_shared = self.is_large() & ~is_misnamed()
+        parts = [read_texts(listed.where(~is_shared), self.folder).selectExpr("*", "0L AS position", "true AS last")]
+        if segments := self.segments(listed.where(is_shared), grammars.JSON_ARRAY):
             parts.append(_judged(segments).select(*parts[0].columns))
         return union_all(parts)
 

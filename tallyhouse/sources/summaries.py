@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import paths
 from tallyhouse.functions.arrays import with_value
-from tallyhouse.functions.decoding import BAD_ENCODING, undecodable
+from tallyhouse.functions.decoding import undecodable
 from tallyhouse.functions.json import complete_json
 from tallyhouse.functions.text import non_empty
 from tallyhouse.sources import markup
-from tallyhouse.sources.documents import sound_body, unreadable
+from tallyhouse.sources.documents import damage, sound_body, unreadable
 
 # The element of a filer's page that holds its yearly tables.
 SUMMARY_DIV_ID = "ctl00_ContentPlaceHolder1_divCFSummary"
@@ -30,7 +30,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     parsed = pages.withColumn("tables", markup.child_tables("body", f".//div[@id='{SUMMARY_DIV_ID}']"))
     reason = (
-        F.when(undecodable(pages).isNotNull(), BAD_ENCODING)
+        F.when(damage(pages).isNotNull(), damage(pages))
         .when(F.col("tables").isNull(), "no_summary_div")
         .when(F.size("tables") % 2 == 1, "odd_tables")
         .when(F.exists(_years(), lambda year: year.isNull()), "no_year")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 import json
+import os
 import pkgutil
 from encodings import __path__ as codec_folders
 
@@ -12,11 +13,15 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.functions.charsets import WEB_CODECS, page_codec, web_codec
 from tallyhouse.sources.csv_tables import read_period_csv
-from tallyhouse.sources.files import read_files
+from tallyhouse.sources.files import MAX_FILE_BYTES, read_files
+from tallyhouse.sources.fragments import rejected_fragments
+from tallyhouse.sources.landing import LandingFolder
+from tallyhouse.sources.loose import LooseFolder
 from tallyhouse.sources.quarantine import read_quarantine
 from tests.support import bag, rows, write_files
 from tests.test_summaries import CODE_LISTS, data_table, page, year_table
 
+LEGACY_NAME = os.fsdecode("Zoé".encode("cp1252"))
 REAL, DECOY = "<meta charset=koi8-r>", '<meta charset="windows-1252">'
 DECLARATIONS = {
     "": None,
@@ -96,6 +101,30 @@ def test_pages_load_by_their_mark_or_declaration_and_none_ends_the_job(spark, tm
     assert set_aside == bag((f"{name}.html", content) for name, content in broken.items())
 
 
+def test_a_huge_or_misnamed_page_is_set_aside_unopened(spark, tmp_path):
+    names = ["sound", "Zo%E9 as typed", "huge", LEGACY_NAME, f"100%41 {LEGACY_NAME}/below"]
+    body = page(year_table("2013"), data_table("Cycle|Note", "1|x"))
+    pages = write_files(tmp_path / "pages", {f"{name}.html": body for name in names})
+    os.truncate(f"{pages}/huge.html", MAX_FILE_BYTES + 1)
+    main(["extract", "summaries", pages, str(tmp_path)])
+    loaded = spark.read.parquet(f"{tmp_path}/extracted").where("status = 'loaded'")
+    assert rows(loaded, "file_path") == bag(zip(["sound.html", "Zo%E9 as typed.html"]))
+    assert rows(read_quarantine(spark, str(tmp_path)), "file_path reason") == bag(
+        [("huge.html", "oversized_file"), ("Zo%E9.html", "bad_name"), ("100%41 Zo%E9/below.html", "bad_name")]
+    )
+
+
+def test_misnamed_exports_and_fragments_are_reported_whatever_their_size(spark, tmp_path):
+    landed = {f"{site}/2014/1/debt.txt": "header\n001" for site in ("s", LEGACY_NAME)}
+    delivery = LandingFolder(spark, write_files(tmp_path / "landing", landed)).delivery()
+    assert rows(delivery.files, "file_path reason") == bag(
+        [("s/2014/1/debt.txt", None), ("Zo%E9/2014/1/debt.txt", "bad_name")]
+    )
+    arrays = {f"debt/2014/{size}/{LEGACY_NAME}.json": "[]".ljust(size) for size in (2, 99)}
+    loose = LooseFolder(spark, write_files(tmp_path / "loose", arrays | {"debt/2014/1/a.json": "[]"}), split_above=50)
+    assert rows(rejected_fragments(loose.fragments()), "reason") == {("bad_name",): 2}
+
+
 def test_text_that_cannot_be_stored_counts_as_undecodable(spark, tmp_path):
     texts = read_files(spark, write_files(tmp_path, {"lone": "+2AA-", "sound": "+AOk-"}), encoding="utf-7")
     assert rows(texts, "body undecodable") == bag([("+2AA-", b"+2AA-"), ("é", None)])
