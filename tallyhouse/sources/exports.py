@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv, paths
-from tallyhouse.functions.decoding import BAD_ENCODING, optional_column, undecodable
+from tallyhouse.functions.decoding import BAD_ENCODING, optional_column, undecodable, without_mark
 from tallyhouse.functions.money import PLAIN_DECIMAL
 from tallyhouse.schemas import FILING_FIELDS, FILING_TYPES, MONEY_FIELDS, PERIOD, field_types
 from tallyhouse.scratch import stage
@@ -97,7 +97,7 @@ class Delivery:
         """The records of the files whose CSV is at fault, each with a ``reason`` of its own, which may be ``no_id``."""
         split = _records_only(_split(self.files, self.export_format, F.col("reason").isin(*REASONS[2:]), "fault"))
         alone = split.withColumns({"body": F.concat("record", F.lit("\r\n")), "undecodable": F.lit(None)})
-        reason = rejection_reason(replace(self.export_format, skip_first_record=False))
+        reason = rejection_reason(F.col("body"), replace(self.export_format, skip_first_record=False))
         reason = F.coalesce(reason, F.when(~self._names_filer(), "no_id"))
         return alone.select(*split.drop("fault").columns, reason.alias("reason"))
 
@@ -118,7 +118,7 @@ class Delivery:
 def _split(files: DataFrame, export_format: ExportFormat, is_wanted: Column, *carried: str) -> DataFrame:
     """A numbered row for each record of the wanted files, headers included. Any other file is one row with its body."""
     first_number = F.col("records_before") + (0 if export_format.skip_first_record else 1)
-    records = F.posexplode_outer(F.when(is_wanted, csv.records("body"))).alias("index", "record")
+    records = F.posexplode_outer(F.when(is_wanted, csv.records(csv_text()))).alias("index", "record")
     trimmed = files.withColumns({"first": first_number, "kept": F.when(~is_wanted, F.col("body"))})
     split = trimmed.select(*FILE_COLUMNS, "position", "reason", "kept", "undecodable", "first", *carried, records)
     return split.withColumnRenamed("kept", "body").selectExpr("*", "first + index AS record_no").drop("first")
@@ -148,10 +148,15 @@ def with_export_keys(files: DataFrame) -> DataFrame:
     return files.select("*", paths.filing_type("file_path").alias("filing_type"), *paths.period_of("file_path"))
 
 
-def rejection_reason(export_format: ExportFormat) -> Column:
+def csv_text() -> Column:
+    """The ``body`` at a ``position``, without the file's byte order mark. The quarantine keeps the body as it came."""
+    return F.when(F.col("position") == 0, without_mark(F.col("body"))).otherwise(F.col("body"))
+
+
+def rejection_reason(body: Column, export_format: ExportFormat) -> Column:
     """Why ``body`` cannot be read as its ``filing_type``; null if it can. A good file is matched only once."""
     unknown_type, bad_encoding, unclosed_quote, _, too_many_fields, bad_amount = REASONS
-    body, skip_first = F.col("body"), export_format.skip_first_record
+    skip_first = export_format.skip_first_record
     amount = csv.field_of(PLAIN_DECIMAL, export_format.null_tokens)
     reason = F.when(~F.col("filing_type").isin(*FILING_TYPES), unknown_type)
     reason = reason.when(F.isnotnull("undecodable"), bad_encoding).when(F.isnotnull("fault"), F.col("fault"))
@@ -176,7 +181,7 @@ def parse_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT
     whole = dict.fromkeys(("position", "records_before"), F.lit(0).cast("long"))
     fault = optional_column(files, "damage", F.lit(None).cast("string")).alias("fault")
     keyed = with_export_keys(files.select("file_path", "body", undecodable(files), fault)).withColumns(whole)
-    return Delivery.of_judged(keyed.withColumn("reason", rejection_reason(export_format)), export_format)
+    return Delivery.of_judged(keyed.withColumn("reason", rejection_reason(csv_text(), export_format)), export_format)
 
 
 def is_of_type(kind: str | None) -> Column:
@@ -195,5 +200,6 @@ def cover_filer_ids(files: DataFrame) -> DataFrame:
     This is deliberately lenient, because asking the portal for one id too many costs nothing: first records and
     damaged files count, and no token means null.
     """
-    first_fields = files.where(is_main_cover_file()).select(F.explode(csv.first_fields("body")).alias("field"))
+    covers = files.where(is_main_cover_file()).select("body", optional_column(files, "position", F.lit(0)))
+    first_fields = covers.select(F.explode(csv.first_fields(csv_text())).alias("field"))
     return first_fields.select(csv.unquote(F.col("field")).alias("filer_id")).where("filer_id <> ''").distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
 from tallyhouse.functions.arrays import text_array
-from tallyhouse.functions.decoding import MARK, UTF_8, decoded, extends_ascii, without_mark
+from tallyhouse.functions.decoding import MARK, UTF_8, decoded, extends_ascii
 from tallyhouse.operators.ordered import running_sum, scan_groups
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.scratch import stage
@@ -74,15 +74,20 @@ class LandingFolder(SplitFolder):
     def filer_ids(self) -> DataFrame:
         """Each distinct ``filer_id`` in the main cover files."""
         contents = read_contents(self.spark, self.folder).where(exports.is_main_cover_file())
-        parts = [self.small_among(contents)]
+        parts = [self.small_among(contents).withColumn("position", F.lit(0))]
         for segments, codec in self._large_among(contents, whole_ends=True):
             parts.append(_texts(segments, segments.ranges.where("NOT continues"), codec))
         return exports.cover_filer_ids(union_all(parts))
 
     def small_among(self, contents: DataFrame) -> DataFrame:
         """Those of the files that one task reads whole, decoded."""
-        texts = decoded(contents.where(~self.is_large()), self._codec)
-        return texts if self._codec == _UTF_16 else texts.withColumn("body", without_mark(F.col("body")))
+        small = contents.where(~self.is_large())
+        if self._codec != _UTF_16:
+            return decoded(small, self._codec)
+        # This codec takes the mark out of the text, where the segments of a large file keep it.
+        mark = F.when(F.col("content").substr(1, 2).isin(codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE), MARK)
+        texts = decoded(small.withColumn("mark", mark), _UTF_16)
+        return texts.withColumn("body", F.concat_ws("", "mark", "body")).drop("mark")
 
     def _large_among(self, sizes: DataFrame, whole_ends: bool) -> Iterator[tuple[Segments, str]]:
         """The segments of the large files, apart for each codec that decodes them."""
@@ -102,19 +107,18 @@ class LandingFolder(SplitFolder):
 
 
 def _texts(segments: Segments, ranges: DataFrame, codec: str) -> DataFrame:
-    body = F.when(F.col("position") == 0, without_mark(F.col("body"))).otherwise(F.col("body"))
-    return exports.with_export_keys(decoded(segments.read(ranges), codec).withColumn("body", body))
+    return exports.with_export_keys(decoded(segments.read(ranges), codec))
 
 
 def _judged(segments: Segments, codec: str, export_format: ExportFormat) -> DataFrame:
     """Give each segment the number of ``records_before`` it, and the gravest ``reason`` of any in its file."""
-    ranges = segments.ranges.replace(UNFINISHED, exports.UNCLOSED_QUOTE, "fault")
+    ranges, text = segments.ranges.replace(UNFINISHED, exports.UNCLOSED_QUOTE, "fault"), exports.csv_text()
     texts = _texts(segments, ranges, codec).withColumn(
-        "if_later", exports.rejection_reason(replace(export_format, skip_first_record=False))
+        "if_later", exports.rejection_reason(text, replace(export_format, skip_first_record=False))
     )
     # Which segment has the header is not yet known, but skipping a record can only do away with a reason.
-    if_first = F.when(F.isnotnull("if_later"), exports.rejection_reason(export_format)).alias("if_first")
-    records = F.when(F.col("continues"), 0).otherwise(F.size(csv.records("body"))).alias("records")
+    if_first = F.when(F.isnotnull("if_later"), exports.rejection_reason(text, export_format)).alias("if_first")
+    records = F.when(F.col("continues"), 0).otherwise(F.size(csv.records(text))).alias("records")
     figures = stage(texts.select(*ranges.columns, records, "if_later", if_first))
 
     placed = scan_groups(figures, _FILE, ["position"], reached=running_sum(F.col("records")))
