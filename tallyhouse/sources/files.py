@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
@@ -79,17 +79,20 @@ def files_of_batch(spark: SparkSession, folder: str, progress: str, batch_id: in
     return logged.select(relative_path(spark, folder, F.col("path")).alias("file_path"))
 
 
-def passed_over(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, an empty ``body`` and any ``damage`` of the files that :func:`read_contents` does not give."""
-    listed = list_files(spark, folder).where(is_misnamed() | (F.col("size_bytes") == 0))
-    return _unopened(listed, F.when(is_misnamed(), BAD_NAME))
+def passed_over(found: DataFrame) -> DataFrame:
+    """``file_path``, an empty ``body`` and any ``damage`` of the found files that :func:`read_wanted` does not give."""
+    return _unopened(found.where(~_can_be_scanned()), F.when(is_misnamed(), BAD_NAME))
+
+
+def _can_be_scanned() -> Column:
+    return ~is_misnamed() & (F.col("size_bytes") > 0)
 
 
 def _unopened(listed: DataFrame, damage: Column) -> DataFrame:
     return with_printable_paths(listed.select("file_path", F.lit("").alias("body"), damage.alias("damage")))
 
 
-def find_files(spark: SparkSession, folder: str, pattern: FilePattern) -> DataFrame:
+def find_files(spark: SparkSession, folder: str, pattern: FilePattern = FilePattern()) -> DataFrame:
     """``file_path`` and ``size_bytes`` of every file below ``folder`` that matches the pattern."""
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder at {folder}.")
@@ -106,12 +109,22 @@ def read_found(found: DataFrame, folder: str) -> DataFrame:
     count, cost, largest = found.agg(F.count("*"), F.sum(size + _OPENING_BYTES), F.max(size)).fillna(0).first()
     if storage.arrow_uri(spark, folder):
         reader = RangeReader(folder, found, task_count(spark, count, cost / split_bytes(spark)))
-        contents = reader.read(found.selectExpr("file_path", "0L AS position", "size_bytes AS length"))
+        contents = reader.read(found.selectExpr("file_path", "size_bytes", "0L AS position", "size_bytes AS length"))
     else:
         contents = found.join(read_contents(spark, folder).where(size <= largest), "file_path", "left")
     return contents.select("file_path", F.coalesce("content", F.lit(b"")).alias("content"))
 
 
+def read_wanted(found: DataFrame, folder: str, is_wanted: Column) -> DataFrame:
+    """Given all files of a folder, the :func:`read_found` of those that have content and are wanted by path and size.
+
+    Where only Spark can open them, its scan takes that condition, so that no other is opened and none is shuffled.
+    """
+    if storage.arrow_uri(found.sparkSession, folder):
+        return read_found(found.where(is_wanted & _can_be_scanned()), folder)
+    return read_contents(found.sparkSession, folder).where(is_wanted).drop("size_bytes")
+
+
 def read_texts(
     found: DataFrame, folder: str, encoding: str = UTF_8, *, html: bool = False, max_bytes: int | None = None
 ) -> DataFrame:

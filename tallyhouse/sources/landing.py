@@ -1,6 +1,9 @@
-"""Reading a landing folder of export files, in which one file may be far too large for one task.
+"""Reading a landing folder, which may hold billions of export files, and one that is far too large for one task.
 
-Such a file is cut into segments of whole records by :mod:`tallyhouse.sources.splitting`. One pass over them counts and
+The executors list the folder once and open the files, so no list of them is gathered in one place, and a file that
+lands later belongs to the next delivery.
+
+A large file is cut into segments of whole records by :mod:`tallyhouse.sources.splitting`. A pass over them counts and
 judges their records, which gives the verdict on the file and the number of each segment's first record. Whoever uses
 the delivery then reads the segments again, so only those figures are ever shuffled or stored.
 
@@ -13,7 +16,7 @@ import codecs
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
@@ -25,7 +28,8 @@ from tallyhouse.scratch import stage
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import exports, grammars
 from tallyhouse.sources.exports import DEFAULT_FORMAT, Delivery, ExportFormat
-from tallyhouse.sources.files import passed_over, read_contents
+from tallyhouse.sources.files import find_files, passed_over, read_wanted
+from tallyhouse.sources.listing import is_misnamed
 from tallyhouse.sources.ranges import RangeReader
 from tallyhouse.sources.splitting import UNFINISHED, Segments, SplitFolder
 
@@ -57,10 +61,7 @@ class LandingFolder(SplitFolder):
 
         All that follows an unclosed quote in a large file comes in pieces, or with ``whole_ends`` as one record.
         """
-        is_wanted = exports.is_of_type(kind)
-        contents = read_contents(self.spark, self.folder).where(is_wanted)
-        small = union_all([self.small_among(contents), passed_over(self.spark, self.folder).where(is_wanted)])
-        return self.delivery_of(small, contents, export_format, whole_ends=whole_ends)
+        return self.delivery_of(*self._landed(exports.is_of_type(kind)), export_format, whole_ends=whole_ends)
 
     def delivery_of(
         self, small: DataFrame, sizes: DataFrame, export_format: ExportFormat, *, whole_ends: bool = False
@@ -73,15 +74,23 @@ class LandingFolder(SplitFolder):
 
     def filer_ids(self) -> DataFrame:
         """Each distinct ``filer_id`` in the main cover files."""
-        contents = read_contents(self.spark, self.folder).where(exports.is_main_cover_file())
-        parts = [self.small_among(contents).withColumn("position", F.lit(0))]
-        for segments, codec in self._large_among(contents, whole_ends=True):
+        small, sizes = self._landed(exports.is_main_cover_file())
+        parts = [small.withColumn("position", F.lit(0))]
+        for segments, codec in self._large_among(sizes, whole_ends=True):
             parts.append(_texts(segments, segments.ranges.where("NOT continues"), codec))
         return exports.cover_filer_ids(union_all(parts))
 
     def small_among(self, contents: DataFrame) -> DataFrame:
         """Those of the files that one task reads whole, decoded."""
-        small = contents.where(~self.is_large())
+        return self._decoded(contents.where(~self.is_large()))
+
+    def _landed(self, is_wanted: Column) -> tuple[DataFrame, DataFrame]:
+        """Of the files that are wanted by their paths, the small ones decoded, and the sizes of all that can be read."""
+        found = find_files(self.spark, self.folder)
+        small = self._decoded(read_wanted(found, self.folder, is_wanted & ~self.is_large()))
+        return union_all([small, passed_over(found.where(is_wanted))]), found.where(is_wanted & ~is_misnamed())
+
+    def _decoded(self, small: DataFrame) -> DataFrame:
         if self._codec != _UTF_16:
             return decoded(small, self._codec)
         # This codec takes the mark out of the text, where the segments of a large file keep it.

@@ -53,7 +53,10 @@ class RangeReader:
     block_bytes: int = _BYTES_PER_BATCH
 
     def read(self, ranges: DataFrame) -> DataFrame:
-        """Add to each row the ``content`` of ``length`` bytes at ``position`` of its ``file_path``."""
+        """Add to each row the ``content`` of ``length`` bytes at ``position`` of its ``file_path``.
+
+        A file that no longer has the row's ``size_bytes`` fails the job, which would else mix two editions of it.
+        """
         return self.summarise(ranges, bytes, pa.field("content", pa.binary()))
 
     def summarise(self, ranges: DataFrame, summary: Callable[[bytes], Any], field: pa.Field) -> DataFrame:
@@ -126,12 +129,12 @@ def _fetch(
     file_system, base = fs.FileSystem.from_uri(root)
 
     def contents(ranges: pa.RecordBatch) -> Iterator[bytes]:
-        wanted = zip(*ranges.select(["file_path", "position", "length"]).to_pydict().values())
+        wanted = zip(*ranges.select(["file_path", "size_bytes", "position", "length"]).to_pydict().values())
         for path, of_file in groupby(wanted, lambda one: one[0]):
             with file_system.open_input_file(f"{base}/{path}") as file:
-                for _, position, length in of_file:
-                    if len(content := file.read_at(length, position)) < length:
-                        raise OSError(f"{path} has become shorter since it was listed.")
+                for _, size, position, length in of_file:
+                    if file.size() != size or len(content := file.read_at(length, position)) < length:
+                        raise OSError(f"{path} has changed since it was listed.")
                     yield content
 
     for batch in batches:

@@ -42,8 +42,8 @@ class Segments:
     """The ranges that together make up some files, and the means of reading them."""
 
     ranges: DataFrame
-    """``file_path``, ``position``, ``length``, and whether the range is the ``last`` of its file. It holds whole
-    records unless it has a ``fault``. Then it is a piece of one record, which it either begins or ``continues``."""
+    """``file_path``, ``size_bytes``, ``position``, ``length``, and whether the range is its file's ``last``. It holds
+    whole records unless it has a ``fault``. Then it is a piece of one record, which it begins or ``continues``."""
     reader: RangeReader
     grammar: Grammar
 
@@ -145,6 +145,7 @@ def _ranges(cuts: DataFrame, size: int, max_record_bytes: int, whole_ends: bool)
     pieces = pieces.selectExpr("*", f"least(position + {size}, end) AS stop", "position > last AS continues")
     return union_all([sound, pieces]).where("position < stop").selectExpr(
         "file_path",
+        "size_bytes",
         "position",
         "stop - position AS length",
         f"least(coalesce(end - stop, 0), {_MARGIN}) AS margin",
