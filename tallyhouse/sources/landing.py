@@ -85,7 +85,7 @@ class LandingFolder(SplitFolder):
         return self._decoded(contents.where(~self.is_large()))
 
     def _landed(self, is_wanted: Column) -> tuple[DataFrame, DataFrame]:
-        """Of the files that are wanted by their paths, the small ones decoded, and the sizes of all that can be read."""
+        """Of the files that are wanted by their paths, the small ones decoded, and the sizes of the readable ones."""
         found = find_files(self.spark, self.folder)
         small = self._decoded(read_wanted(found, self.folder, is_wanted & ~self.is_large()))
         return union_all([small, passed_over(found.where(is_wanted))]), found.where(is_wanted & ~is_misnamed())

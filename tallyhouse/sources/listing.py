@@ -34,6 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A folder has a null size.
 _ENTRIES = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
+# The size of a file that has been listed by its name alone. Arrow would take -1 for null.
+_UNSIZED = -2
 # The names that Spark's readers ignore.
 _HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
 # Stands before the two hexadecimal digits of a byte that is not UTF-8. No real name can hold it.
@@ -90,13 +92,19 @@ def sizes_at(wanted: DataFrame, folder: str) -> DataFrame:
 
 
 def _walk(spark: SparkSession, root: str, hidden: bool) -> DataFrame:
-    """List level by level. The folders of each level are dealt out anew, so a narrow top does not limit the tasks."""
-    is_folder, levels = F.isnull("size_bytes"), []
+    """List level by level. The folders of each level are dealt out anew, so a narrow top does not limit the tasks.
+
+    So are the files of a crowded folder, where the file system must be asked for the size of each.
+    """
+    is_folder, is_unsized, levels = F.isnull("size_bytes"), F.col("size_bytes") == _UNSIZED, []
     folders, waiting = spark.range(0, 1, 1, 1).selectExpr("'' AS file_path"), 1
     while waiting:
         listed = folders.mapInArrow(partial(_children, root, hidden), from_arrow_schema(_ENTRIES))
-        level, waiting = counted(stage, listed, is_folder)
-        levels.append(level.where(~is_folder))
+        level, waiting, unsized = counted(stage, listed, is_folder, is_unsized)
+        levels.append(level.where(~is_folder & ~is_unsized))
+        if unsized:
+            dealt = level.where(is_unsized).repartition(task_count(spark, unsized, unsized / _PATHS_AT_ONCE))
+            levels.append(stage(dealt.mapInArrow(partial(_look_up, root), from_arrow_schema(_ENTRIES))))
         folders = level.where(is_folder).repartition(task_count(spark, waiting, waiting / _FOLDERS_PER_TASK))
     return union_all(levels)
 
@@ -110,18 +118,24 @@ def _children(root: str, hidden: bool, batches: Iterable[pa.RecordBatch]) -> Ite
 
 
 def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
-    """What a folder holds. That of a mounted file system comes in portions; for other stores Arrow offers one list."""
+    """What a folder holds. For most stores Arrow offers one list, which has the sizes.
+
+    A mounted file system gives the names in portions, but each size costs a request. Only the first portion has them.
+    """
     if not isinstance(file_system, fs.LocalFileSystem):
         yield file_system.get_file_info(fs.FileSelector(folder))
         return
     with os.scandir(unquote_to_bytes(folder.replace("%", "%25").replace(_STRAY, "%"))) as entries:
-        while portion := list(map(_described, islice(entries, _PATHS_AT_ONCE))):
+        described = (_described(entry, sized=number < _PATHS_AT_ONCE) for number, entry in enumerate(entries))
+        while portion := list(islice(described, _PATHS_AT_ONCE)):
             yield portion
 
 
-def _described(entry: os.DirEntry[bytes]) -> fs.FileInfo:
+def _described(entry: os.DirEntry[bytes], *, sized: bool) -> fs.FileInfo:
     escaped = entry.path.decode(errors="surrogateescape")
     path = re.sub(r"[\udc80-\udcff]", lambda stray: f"{_STRAY}{ord(stray[0]) & 0xFF:02X}", escaped)
+    if not sized and _STRAY not in path and entry.is_file(follow_symlinks=False):
+        return fs.FileInfo(path, fs.FileType.File, size=_UNSIZED)
     try:
         status = entry.stat()
     except OSError as error:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+from pyspark.errors import PythonException
+
 from tallyhouse.plans.download import plan_summary_downloads
-from tallyhouse.sources import listing
+from tallyhouse.sources import files, listing
 from tallyhouse.sources.files import PAGES, find_files
+from tallyhouse.sources.landing import LandingFolder
 from tests.support import bag, final_plan, frame, measured, rows, table, tasks_of, write_files
 
 BODIES = {"s/1/empty.txt": "", "s/1/100% a+b.txt": "é\r\nz", "top": "t", "_SUCCESS": "", "s/.hidden/a": "a"}
@@ -38,6 +44,49 @@ def test_the_periods_of_a_single_site_and_year_are_listed_by_many_tasks(spark, t
     assert rows(listed) == bag((path, len(body)) for path, body in bodies.items())
 
 
+def test_the_files_of_a_crowded_folder_are_sized_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_PATHS_AT_ONCE", 10)
+    bodies = {f"{number}.html": "x" * number for number in range(100)}
+    with measured(spark) as stages:
+        listed = listing.list_files(spark, write_files(tmp_path, bodies))
+    assert stages[-1].tasks == 9
+    assert rows(listed) == bag((path, len(body)) for path, body in bodies.items())
+
+
+def test_a_crowded_folder_keeps_its_subfolders_links_and_misnamed_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_PATHS_AT_ONCE", 1)
+    for name in "ab":
+        write_files(tmp_path, {f"{name} 100%41": "1", f"{name}/below": "22", name + os.fsdecode(b"\xe9"): "333"})
+        (tmp_path / f"{name}.link").symlink_to(tmp_path / name / "below")
+        (tmp_path / f"{name}.broken").symlink_to(tmp_path / "nowhere")
+    sizes = {" 100%41": 1, "/below": 2, "%E9": 3, ".link": 2}
+    listed = listing.with_printable_paths(listing.list_files(spark, str(tmp_path)))
+    assert rows(listed) == bag((name + rest, size) for name in "ab" for rest, size in sizes.items())
+
+
+def test_a_delivery_is_what_the_executors_listed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "read_contents", None)
+    bodies = {"2014/1/filer.txt": "id\n1", "2014/2/filer.txt": "id" + "\n2" * 50, "2014/2/debt.10:30.txt": "id\n3"}
+    landing = LandingFolder(spark, write_files(tmp_path / "in [1]", bodies), split_above=50)
+    assert rows(landing.filer_ids()) == bag(zip(["id", "1", "2"]))
+    delivery = landing.delivery()
+    write_files(tmp_path / "in [1]", {"2014/3/filer.txt": "id\n4", "2014/3/debt.txt": ""})
+    assert rows(delivery.records, "record") == {("1",): 1, ("2",): 50, ("3",): 1}
+    assert set(rows(delivery.files, "file_path")) == set(zip(bodies))
+    with pytest.raises(FileNotFoundError):
+        LandingFolder(spark, f"{tmp_path}/mistyped").delivery()
+
+
+@pytest.mark.parametrize("split_above", [50, None], ids=["shared", "whole"])
+def test_a_file_that_is_delivered_again_during_a_job_fails_it_by_name(spark, tmp_path, split_above):
+    path = "2014/1/debt.txt"
+    delivery = LandingFolder(spark, write_files(tmp_path, {path: "1\n" * 50}), split_above=split_above).delivery()
+    for again in ("222\n" * 50, "3\n"):
+        write_files(tmp_path, {path: again})
+        with pytest.raises(PythonException, match=f"{path} has changed since it was listed"):
+            delivery.records.collect()
+
+
 def test_a_lookup_finds_only_files_at_exactly_those_paths(spark, tmp_path, through_arrow):
     folder = write_files(tmp_path / "in", BODIES)
     write_files(tmp_path, {"outside": "x"})
