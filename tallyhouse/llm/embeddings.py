@@ -6,8 +6,10 @@ finding a pair depends only on the angle at which it is seen from there. In part
 where splits at medians would tear it apart and lose most of its links.
 
 The centre is the origin, unless the vectors share a direction and would all fall on one side of it. It then moves
-toward their mean, which evens out the leaves but widens the angles, so that more trees are needed. A bounded sample
-tells which place costs least. Only the projections are centred, never the vectors that are compared.
+toward their mean, which evens out the leaves but widens the angles, so that more trees are needed. Vectors on several
+topics lie in as many cones, and no centre is inside them all. So the few principal *axes* along which the cones lie
+apart are shrunk as well, which slides the cones together and takes no two vectors further apart. A bounded sample
+tells how much of either costs least. Only the projections are affected, never the vectors that are compared.
 """
 
 from __future__ import annotations
@@ -37,15 +39,24 @@ from tallyhouse.scratch import counted, stage
 _DIRECTIONS = 1 << 18
 # The places that are tried for the centre, as shares of the way from the origin to the mean.
 _SHIFTS = (0, 0.5, 0.75, 0.9, 1)
+# An axis stands out if it has so many times the median spread. Vectors without structure have none that does.
+_STANDS_OUT = 2.5
 _COSINES = np.cos(np.linspace(math.pi, 0, 181))
 
 
 class Layout(NamedTuple):
-    """A fitted forest. The ``centre`` is that for vectors of its own length; for any others it is the origin."""
+    """A fitted forest. Each of the orthogonal ``axes`` is shrunk by the square of its length."""
 
     depth: int
     trees: int
     centre: np.ndarray
+    axes: np.ndarray | None = None
+
+    def offsets(self, units: np.ndarray) -> np.ndarray:
+        """Unit vectors as the splits see them. Those of another length than the ``centre`` stay as they are."""
+        if units.shape[1] != len(self.centre):
+            return units
+        return units - self.centre - (0 if self.axes is None else units @ self.axes.T @ self.axes)
 
 
 @dataclass(frozen=True)
@@ -63,7 +74,7 @@ class Forest:
     trees_per_pass: int = 4
     """So many trees are shuffled at a time."""
     sample_size: int = 1_000
-    """The centre is fitted on about so many vectors, and never on more than twice as many. All are indexed."""
+    """Centre and axes are fitted on about so many vectors, and never on more than twice as many. All are indexed."""
     seed: int = 0
 
     def dimensions(self, n_vectors: int, cosines: float | np.ndarray) -> tuple[int, int]:
@@ -82,18 +93,27 @@ class Forest:
         if len(units) < 2:
             return best
         least = math.inf
-        for shift in _SHIFTS:
-            centre = shift * units.mean(axis=0)
-            seen, squares = _units(units - centre), np.maximum(((units - centre) ** 2).sum(axis=1), 1e-12)
+        for view in _views(units):
+            offsets = Layout(0, 0, *view).offsets(units)
+            seen, squares = _units(offsets), np.maximum((offsets**2).sum(axis=1), 1e-12)
             depth, trees = self.dimensions(n_vectors, 1 - (1 - threshold) / squares)
             cosines = (seen @ seen.T)[np.triu_indices(len(seen), 1)]
             shared_children = 2 * NormalDist().cdf(self.spill) - _either_way(cosines, self.spill, self.spill)
             # A gain of less than a tenth may be an accident of the sample.
             if (comparisons := trees * np.mean(shared_children**depth)) < 0.9 * least:
-                best, least = Layout(depth, trees, centre), comparisons
+                best, least = Layout(depth, trees, *view), comparisons
         return best
 
 
+def _views(units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+    """The centres and axes that are worth trying on a sample, the plainest first."""
+    mean = units.mean(axis=0)
+    yield from ((shift * mean, None) for shift in _SHIFTS)
+    _, spreads, axes = np.linalg.svd(units - mean, full_matrices=False)
+    if len(axes := axes[spreads > _STANDS_OUT * np.median(spreads)]):
+        yield from ((shift * (mean - mean @ axes.T @ axes), math.sqrt(shift) * axes) for shift in _SHIFTS[1:])
+
+
 def _either_way(cosines: np.ndarray, above: float, below: float) -> np.ndarray:
     """The chance that one of two directions has a projection ``above`` one value, and the other ``below`` another."""
     normal, step, grid = NormalDist(), 0.002, np.linspace(-8, 8, 1_601)
@@ -138,7 +158,7 @@ def _links(distinct: DataFrame, count: int, threshold: float, forest: Forest) ->
     """Rows of a ``node``, a number of its ``partners``, and a ``parent`` that links connect it with. No pairs."""
     drawn = distinct.where(F.pmod(F.xxhash64("node"), F.lit(max(count, 1))) < forest.sample_size)
     sample = drawn.orderBy("node").limit(2 * forest.sample_size).toArrow()["embedding"].combine_chunks()
-    depth, trees, _ = layout = forest.fit(sample, count, threshold)
+    depth, trees, *_ = layout = forest.fit(sample, count, threshold)
 
     def leaves_of(vectors: pa.Array) -> pa.Array:
         return find_leaves(vectors, layout, forest)
@@ -174,7 +194,7 @@ def find_leaves(vectors: pa.Array, layout: Layout, forest: Forest) -> pa.Array:
     reached = []
     for numbers, matrix in _by_length(vectors):
         length = matrix.shape[1]
-        seen = _units(_units(matrix) - (layout.centre if length == len(layout.centre) else 0)).astype(np.float32)
+        seen = _units(layout.offsets(_units(matrix))).astype(np.float32)
         sequence = np.random.default_rng(forest.seed).standard_normal(_DIRECTIONS + length, np.float32)
         directions = np.lib.stride_tricks.sliding_window_view(sequence, length)
         for tree in range(layout.trees):

@@ -100,6 +100,33 @@ def test_a_moved_centre_changes_no_cosine(spark):
     assert rows(found) == bag(plain_links(matrix))
 
 
+def in_cones(count: int, cones: int) -> np.ndarray:
+    """The vectors of :func:`in_a_cone`, each turned together with its partner into one of several directions."""
+    matrix, cone = in_a_cone(count, 0.75), np.tile(np.arange(count // 2) % cones, 2)
+    for number, turn in enumerate(np.linalg.qr(np.random.default_rng(cones).standard_normal((cones, 64, 64)))[0]):
+        matrix[cone == number] = matrix[cone == number] @ turn
+    return matrix
+
+
+@pytest.mark.parametrize("cones", [3, 12])
+def test_a_forest_for_millions_of_vectors_on_several_topics_compares_few_and_loses_no_recall(cones):
+    listed = pa.array(list(in_cones(6_000, cones)))
+    layout = Forest().fit(listed[:1_000], 4_000_000, 0.95)
+    leaves = embeddings.find_leaves(listed, layout, Forest())
+    _, sizes = np.unique(leaves[1_000:3_000].flatten(), return_counts=True)
+    assert len(layout.axes) == cones - 1
+    assert (sizes * (sizes - 1) // 2).sum() < 0.05 * math.comb(2_000, 2)
+    assert recall(leaves, ((at, at + 3_000) for at in range(1_000, 3_000))) >= 0.99
+
+
+def test_shrunken_axes_change_no_cosine(spark):
+    matrix = in_cones(2_000, 2)
+    forest = Forest(recall=1 - 1e-7, leaf_size=8, trees_per_pass=1_000)
+    assert forest.fit(pa.array(list(matrix[:1_000])), len(matrix), 0.95).axes is not None
+    found = embeddings.near_duplicate_vectors(vectors(spark, enumerate(matrix.tolist())), forest=forest)
+    assert rows(found) == bag(plain_links(matrix))
+
+
 def test_one_long_vector_pads_no_other():
     listed = pa.array([*np.random.default_rng(0).standard_normal((2_000, 8)), np.ones(100_000)])
     tracemalloc.start()
