@@ -78,6 +78,17 @@ def shard_counts(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(name.removeprefix(_COMPLETE)) for name in storage.glob(spark, folder, f"{_COMPLETE}*"))
 
 
+def add_rows(rows: DataFrame, folder: str, key: Column | str) -> None:
+    """Add rows to a table without reading or moving any that it has. Adding a row twice repeats it, and none is fine.
+
+    A row goes to its shard at each of the :func:`shard_counts`, just as if it had been there from the start.
+    """
+    if not (counts := shard_counts(rows.sparkSession, folder)):
+        raise ValueError(f"There is no sharded table at {folder}.")
+    homes = F.array_distinct(F.array(*(shard_of(key, shards) for shards in counts)))
+    partitioned_writer(rows.withColumn("shard", F.explode(homes)), ["shard"]).mode("append").parquet(folder)
+
+
 def append_shards(spark: SparkSession, folder: str, key: Column | str, shards: int, grown: int) -> None:
     """Grow a table from ``shards`` to ``grown`` shards by writing only the rows that move. It can be repeated.
 

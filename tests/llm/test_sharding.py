@@ -109,6 +109,23 @@ def test_a_table_that_grew_twice_reads_as_if_written_at_that_size(spark, tmp_pat
         sharding.append_shards(spark, folder, "doc_id", 7, 6)
 
 
+def test_added_rows_are_read_at_every_size_as_if_they_had_always_been_there(spark, tmp_path):
+    first, later = [(doc_id, "first") for doc_id in range(100)], [*odd_documents(), *[(7, "later")] * 50]
+    folder = f"{tmp_path}/shards"
+    with pytest.raises(ValueError, match="no sharded table"):
+        sharding.add_rows(documents(spark, later), folder, "doc_id")
+    sharding.write_shards(documents(spark, first), folder, "doc_id", 2)
+    sharding.append_shards(spark, folder, "doc_id", 2, 5)
+    before = data_files(tmp_path)
+    for records in (later, []):
+        sharding.add_rows(documents(spark, records), folder, "doc_id")
+    assert before.items() < data_files(tmp_path).items()
+    sharding.append_shards(spark, folder, "doc_id", 5, 9)
+    for shards in (2, 5, 9):
+        expected = bag((*record, plain_jump(seed_of(record[0]), shards)) for record in first + later)
+        assert rows(sharding.read_shards(spark, folder, "doc_id", shards), "doc_id text shard") == expected
+
+
 def test_whatever_would_lose_rows_is_refused_and_a_stopped_growth_can_be_resumed(spark, tmp_path, monkeypatch):
     def stop(*_) -> None:
         raise InterruptedError
