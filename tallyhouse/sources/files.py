@@ -26,6 +26,8 @@ MAX_FILE_BYTES = 128 * 2**20
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Opening a file takes about as long as reading so many bytes.
 _OPENING_BYTES = 32 * 2**10
+# Spark's driver takes about a kilobyte for each file of a scan.
+_FILES_PER_SCAN = 100_000
 
 
 class FilePattern(NamedTuple):
@@ -50,7 +52,7 @@ def read_contents(spark: SparkSession, folder: str) -> DataFrame:
 
     Paths are relative to ``folder``, and subfolders are included.
     """
-    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.literal_pattern(folder))
     return _as_contents(scanned, folder)
 
 
@@ -79,15 +81,25 @@ def files_of_batch(spark: SparkSession, folder: str, progress: str, batch_id: in
     return logged.select(relative_path(spark, folder, F.col("path")).alias("file_path"))
 
 
-def passed_over(found: DataFrame) -> DataFrame:
-    """``file_path``, an empty ``body`` and any ``damage`` of the found files that :func:`read_wanted` does not give."""
-    return _unopened(found.where(~_can_be_scanned()), F.when(is_misnamed(), BAD_NAME))
+def suits_a_scan(found: DataFrame, folder: str) -> bool:
+    """Whether :func:`read_contents` is the way to read a folder, given all files that were found in it.
+
+    That scan needs neither Python nor a shuffle, but keeps its list of files on Spark's driver. A longer list is left
+    to :func:`read_found`, where Arrow reaches the folder.
+    """
+    return not storage.arrow_uri(found.sparkSession, folder) or found.count() <= _FILES_PER_SCAN
 
 
-def _can_be_scanned() -> Column:
+def has_content() -> Column:
+    """Whether a found file has bytes and can be opened."""
     return ~is_misnamed() & (F.col("size_bytes") > 0)
 
 
+def passed_over(found: DataFrame) -> DataFrame:
+    """``file_path``, an empty ``body`` and any ``damage`` of the found files that :func:`read_contents` leaves out."""
+    return _unopened(found.where(~has_content()), F.when(is_misnamed(), BAD_NAME))
+
+
 def _unopened(listed: DataFrame, damage: Column) -> DataFrame:
     return with_printable_paths(listed.select("file_path", F.lit("").alias("body"), damage.alias("damage")))
 
@@ -115,16 +127,6 @@ def read_found(found: DataFrame, folder: str) -> DataFrame:
     return contents.select("file_path", F.coalesce("content", F.lit(b"")).alias("content"))
 
 
-def read_wanted(found: DataFrame, folder: str, is_wanted: Column) -> DataFrame:
-    """Given all files of a folder, the :func:`read_found` of those that have content and are wanted by path and size.
-
-    Where only Spark can open them, its scan takes that condition, so that no other is opened and none is shuffled.
-    """
-    if storage.arrow_uri(found.sparkSession, folder):
-        return read_found(found.where(is_wanted & _can_be_scanned()), folder)
-    return read_contents(found.sparkSession, folder).where(is_wanted).drop("size_bytes")
-
-
 def read_texts(
     found: DataFrame, folder: str, encoding: str = UTF_8, *, html: bool = False, max_bytes: int | None = None
 ) -> DataFrame:

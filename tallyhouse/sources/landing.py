@@ -1,7 +1,7 @@
 """Reading a landing folder, which may hold billions of export files, and one that is far too large for one task.
 
-The executors list the folder once and open the files, so no list of them is gathered in one place, and a file that
-lands later belongs to the next delivery.
+The executors list the folder. If it has more files than Spark's own scan should gather in one place, they also open
+them from that listing, which gives the same rows.
 
 A large file is cut into segments of whole records by :mod:`tallyhouse.sources.splitting`. A pass over them counts and
 judges their records, which gives the verdict on the file and the number of each segment's first record. Whoever uses
@@ -28,8 +28,7 @@ from tallyhouse.scratch import stage
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import exports, grammars
 from tallyhouse.sources.exports import DEFAULT_FORMAT, Delivery, ExportFormat
-from tallyhouse.sources.files import find_files, passed_over, read_wanted
-from tallyhouse.sources.listing import is_misnamed
+from tallyhouse.sources.files import find_files, has_content, passed_over, read_contents, read_found, suits_a_scan
 from tallyhouse.sources.ranges import RangeReader
 from tallyhouse.sources.splitting import UNFINISHED, Segments, SplitFolder
 
@@ -87,8 +86,13 @@ class LandingFolder(SplitFolder):
     def _landed(self, is_wanted: Column) -> tuple[DataFrame, DataFrame]:
         """Of the files that are wanted by their paths, the small ones decoded, and the sizes of the readable ones."""
         found = find_files(self.spark, self.folder)
-        small = self._decoded(read_wanted(found, self.folder, is_wanted & ~self.is_large()))
-        return union_all([small, passed_over(found.where(is_wanted))]), found.where(is_wanted & ~is_misnamed())
+        if suits_a_scan(found, self.folder):
+            sizes = read_contents(self.spark, self.folder).where(is_wanted)
+            small = self.small_among(sizes)
+        else:
+            sizes = found.where(is_wanted & has_content())
+            small = self._decoded(read_found(sizes.where(~self.is_large()), self.folder))
+        return union_all([small, passed_over(found.where(is_wanted))]), sizes
 
     def _decoded(self, small: DataFrame) -> DataFrame:
         if self._codec != _UTF_16:

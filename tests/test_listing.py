@@ -64,26 +64,32 @@ def test_a_crowded_folder_keeps_its_subfolders_links_and_misnamed_files(spark, t
     assert rows(listed) == bag((name + rest, size) for name in "ab" for rest, size in sizes.items())
 
 
-def test_a_delivery_is_what_the_executors_listed_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "read_contents", None)
-    bodies = {"2014/1/filer.txt": "id\n1", "2014/2/filer.txt": "id" + "\n2" * 50, "2014/2/debt.10:30.txt": "id\n3"}
-    landing = LandingFolder(spark, write_files(tmp_path / "in [1]", bodies), split_above=50)
-    assert rows(landing.filer_ids()) == bag(zip(["id", "1", "2"]))
-    delivery = landing.delivery()
-    write_files(tmp_path / "in [1]", {"2014/3/filer.txt": "id\n4", "2014/3/debt.txt": ""})
-    assert rows(delivery.records, "record") == {("1",): 1, ("2",): 50, ("3",): 1}
-    assert set(rows(delivery.files, "file_path")) == set(zip(bodies))
-    with pytest.raises(FileNotFoundError):
-        LandingFolder(spark, f"{tmp_path}/mistyped").delivery()
+def test_a_folder_with_too_many_files_for_a_scan_gives_the_same_delivery(spark, tmp_path, monkeypatch):
+    # Made-up files: one sound, and one each empty, undecodable, cut off and misnamed.
+    bodies = {"filer.txt": "id\n1", "debt.txt": "", "debt2.txt": b"\xe9", "debt3.txt": '"'}
+    bodies[os.fsdecode(b"debt.\xe9")] = "id\n2"
+    landing = LandingFolder(spark, write_files(tmp_path / "in [1]", bodies))
+
+    def outcome() -> tuple:
+        delivery = landing.delivery()
+        return rows(delivery.files, "file_path reason body undecodable"), rows(delivery.records, "record")
+
+    verdicts, records = outcome()
+    assert len(verdicts) == len(bodies) and records == {("1",): 1}
+    monkeypatch.setattr(files, "_FILES_PER_SCAN", len(bodies) - 1)
+    monkeypatch.setattr("tallyhouse.sources.landing.read_contents", None)
+    assert outcome() == (verdicts, records)
+    assert rows(landing.filer_ids()) == bag(zip(["id", "1"]))
 
 
 @pytest.mark.parametrize("split_above", [50, None], ids=["shared", "whole"])
-def test_a_file_that_is_delivered_again_during_a_job_fails_it_by_name(spark, tmp_path, split_above):
-    path = "2014/1/debt.txt"
-    delivery = LandingFolder(spark, write_files(tmp_path, {path: "1\n" * 50}), split_above=split_above).delivery()
+def test_a_file_that_is_delivered_again_during_a_job_fails_it_by_name(spark, tmp_path, monkeypatch, split_above):
+    monkeypatch.setattr(files, "_FILES_PER_SCAN", 0)
+    delivery = LandingFolder(spark, write_files(tmp_path, {"debt.txt": "1\n" * 50}), split_above).delivery()
+    assert rows(delivery.records, "record") == {("1",): 49}
     for again in ("222\n" * 50, "3\n"):
-        write_files(tmp_path, {path: again})
-        with pytest.raises(PythonException, match=f"{path} has changed since it was listed"):
+        write_files(tmp_path, {"debt.txt": again})
+        with pytest.raises(PythonException, match="debt.txt has changed since it was listed"):
             delivery.records.collect()
 
 
