@@ -12,7 +12,7 @@ from tallyhouse.functions.money import add_as_zero, share, total, total_or_zero
 from tallyhouse.functions.text import clean_name, folded, has_text, out_of_state, scoped, unscoped
 from tallyhouse.operators.components import strong_components
 from tallyhouse.operators.graphs import iterate, pagerank, shortest_paths_to, spread
-from tallyhouse.operators.relational import leader, lookup, union_all
+from tallyhouse.operators.relational import by_shuffle, leader, lookup, union_all
 from tallyhouse.schemas import COMMITTEE_SECTIONS
 from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.views import attributed, contributions, in_sections
@@ -89,8 +89,8 @@ def circular_transfers(transfers: DataFrame) -> DataFrame:
         transfers.select(scoped("year", "giver").alias("src"), scoped("year", "recipient").alias("dst"), "amount")
     )
     members = strong_components(edges)
-    from_members = lookup(edges, members.toDF("src", "ring"), ["src"])
-    inner = lookup(from_members, members.toDF("dst", "ring"), ["dst", "ring"])
+    from_members = lookup(edges, by_shuffle(members.toDF("src", "ring")), ["src"])
+    inner = lookup(from_members, by_shuffle(members.toDF("dst", "ring")), ["dst", "ring"])
     # Every member of a ring gives to another, so the givers on its inner edges are its members.
     givers = inner.groupBy("ring", "src").agg(total("amount").alias("given"))
     rings = givers.groupBy("ring").agg(F.count("*").alias("ring_size"), total("given").alias("ring_amount"))

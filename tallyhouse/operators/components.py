@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import blocks
-from tallyhouse.operators.relational import lookup, union_all
+from tallyhouse.operators.relational import by_shuffle, lookup, union_all
 from tallyhouse.scratch import counted, release, stage
 
+# Trimming goes on while a pass leaves less than this share of the edges, so all passes cost a multiple of the first.
+_WORTH_TRIMMING = 0.8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that is not the smallest of its own; any other node is its own component.
@@ -66,13 +69,13 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Every node learns the smallest node ``above`` it, which can reach it, and the smallest ``below`` it, which it can
     reach. Where the two agree they name its component. The nodes of any other component share both labels, so the
-    edges between unlike labels are dropped and the rest starts afresh.
+    edges between unlike labels are dropped and the rest starts afresh. Only counts ever reach the driver.
     """
     improvable = F.expr("src_above < dst_above OR dst_below < src_below")
     alike = F.expr("src_above = dst_above AND src_below = dst_below")
     solved = F.expr("src_above = src_below")
 
-    found, labelled, passing = [], _self_labelled(edges.where("src <> dst")), []
+    found, labelled, passing = [], _self_labelled(_trimmed(edges.where("src <> dst"))), []
     while True:
         labelled, unsettled, unsolved = counted(stage, _relabelled(labelled), improvable, alike & ~solved)
         release(*passing)
@@ -82,7 +85,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.append(labelled.where(alike & solved).selectExpr("src AS node", "src_above AS component"))
         if not unsolved:
             return union_all(found).distinct()
-        labelled = _self_labelled(labelled.where(alike & ~solved))
+        labelled = _self_labelled(_trimmed(labelled.where(alike & ~solved)))
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Peel off edges that are on no cycle, because nothing leads to their source or away from their destination."""
+    edges, count = counted(stage, edges.select("src", "dst"))
+    while count:
+        inner, earlier, before = edges, edges, count
+        for end, other in (("src", "dst"), ("dst", "src")):
+            inner = lookup(inner, by_shuffle(edges.selectExpr(f"{other} AS {end}").distinct()), [end], "left_semi")
+        edges, count = counted(stage, inner)
+        release(earlier)
+        if count >= _WORTH_TRIMMING * before:
+            break
+    return edges
 
 
 def _self_labelled(edges: DataFrame) -> DataFrame:
@@ -98,5 +115,5 @@ def _relabelled(labelled: DataFrame) -> DataFrame:
     labels = stage(passed.groupBy("node").agg(F.min("above").alias("above"), F.min("below").alias("below")))
     edges = labelled.select("src", "dst")
     for end in ("src", "dst"):
-        edges = lookup(edges, labels.toDF(end, f"{end}_above", f"{end}_below"), [end])
+        edges = lookup(edges, by_shuffle(labels.toDF(end, f"{end}_above", f"{end}_below")), [end])
     return edges

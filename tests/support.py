@@ -188,6 +188,7 @@ class StageWork(NamedTuple):
     shuffled_bytes: int
     shuffled_rows: int
     written_bytes: int
+    bytes_to_driver: int
 
 
 @contextlib.contextmanager
@@ -206,7 +207,7 @@ def measured(spark: SparkSession) -> Iterator[list[StageWork]]:
     for number in filter(tracker.getStageInfo, sorted({n for job in jobs for n in tracker.getJobInfo(job).stageIds})):
         done = inner.statusStore().lastStageAttempt(number)
         figures = done.numCompleteTasks(), done.shuffleWriteBytes(), done.shuffleWriteRecords(), done.outputBytes()
-        stages.append(StageWork(*figures))
+        stages.append(StageWork(*figures, done.resultSize()))
 
 
 def tasks_of(result: DataFrame) -> int:
