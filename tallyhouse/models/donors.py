@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.models.learning import learn_chance
 from tallyhouse.operators.ordered import group_sum, row_number, scan_groups
-from tallyhouse.operators.relational import leader, lookup, top_k, union_all
+from tallyhouse.operators.relational import by_shuffle, leader, lookup, top_k, union_all
 from tallyhouse.schemas import INDIVIDUAL_SECTIONS
 from tallyhouse.scratch import checkpoint, counted, stage
 from tallyhouse.views import DONOR, donations
@@ -26,6 +26,9 @@ _RETURN_FEATURES = {
 _ANCHOR_PRIOR = 5
 # A community's votes are divided by this power of its voters, so that one very popular filer does not absorb all.
 _SIZE_DAMPING = 0.25
+# A donor is served within one row if its filers' communities can make no more proposals than this.
+_PROPOSALS_PER_ROW = 150
+_SCORE_DIGITS = 15
 
 
 def predict_donor_return(contrib: DataFrame, year: int = 2013) -> DataFrame:
@@ -64,13 +67,30 @@ def recommend_filers(contrib: DataFrame, year: int = 2014, k: int = 5, sweeps: i
     """
     history = donations(contrib, INDIVIDUAL_SECTIONS).where(F.col("year") < str(year))
     recent = F.bool_or(F.col("year") == str(year - 1)).alias("recent")
-    ties = stage(history.groupBy(*DONOR, "filerid").agg(F.count("*").alias("records"), recent))
+    ties = stage(_numbered(history.groupBy(*DONOR, "filerid").agg(F.count("*").alias("records"), recent)))
     of_donors, of_filers = _communities(ties, sweeps)
-    known = lookup(ties, of_filers, ["filerid"]).groupBy(*DONOR, "anchor").agg(F.count("*").cast("int").alias("weight"))
-    proposals = _proposals(union_all([known, of_donors.select(*DONOR)]), stage(_rankings(ties, of_donors)), ties, k)
-    score = F.sum(F.col("weight") * F.col("score")).alias("score")
-    scores = proposals.groupBy(*DONOR, "filerid").agg(score, F.min("rank").alias("rank"))
-    return top_k(scores, DONOR, [F.desc("score"), "rank", "filerid"], k).select(*DONOR, "place", "filerid")
+    rankings, most_filers = stage(_rankings(ties, of_donors)), _PROPOSALS_PER_ROW // max(k, 1)
+
+    def donors_with(history_length: Column) -> tuple[DataFrame, DataFrame]:
+        own = ties.where(history_length)
+        return lookup(own, of_filers, ["filerid"]), own.where("is_first").select("donor_id", *DONOR)
+
+    is_short, heads = F.col("filers") <= most_filers, rankings.where(F.col("rank") <= k + most_filers)
+    return union_all(
+        [
+            _for_short_histories(*donors_with(is_short), heads, k),
+            _for_long_histories(*donors_with(~is_short), rankings, k),
+        ]
+    )
+
+
+def _numbered(ties: DataFrame) -> DataFrame:
+    """Add a ``donor_id``, which is lighter to shuffle than a name, its number of ``filers``, and one ``is_first``."""
+    # Ids are made after the shuffle, so those of a retried task cannot clash with another's.
+    placed = ties.repartition(*DONOR).withColumn("tie_id", F.monotonically_increasing_id())
+    of_donor = Window.partitionBy(*DONOR)
+    numbered = placed.withColumns({"donor_id": F.min("tie_id").over(of_donor), "filers": F.count("*").over(of_donor)})
+    return numbered.withColumn("is_first", F.col("tie_id") == F.col("donor_id")).drop("tie_id")
 
 
 def _communities(ties: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
@@ -82,12 +102,12 @@ def _communities(ties: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
     filers = ties.groupBy("filerid").agg(F.count("*").alias("supporters")).withColumn("anchor", F.col("filerid"))
     for _ in range(max(sweeps, 1)):
         sized = lookup(filers, filers.groupBy("anchor").agg(F.sum("supporters").alias("size")), ["anchor"])
-        options = lookup(ties, sized, ["filerid"]).groupBy(*DONOR, "anchor", "size").count()
+        options = lookup(ties, sized, ["filerid"]).groupBy("donor_id", "anchor", "size").count()
         choice = F.min_by("anchor", F.struct(-F.col("count"), -F.col("size"), "anchor")).alias("anchor")
-        donors = stage(options.groupBy(*DONOR).agg(choice, (F.sum("count") > 1).alias("votes")))
+        donors = stage(options.groupBy("donor_id").agg(choice, (F.sum("count") > 1).alias("votes")))
 
         voters = donors.where("votes")
-        votes = lookup(ties, voters, DONOR).groupBy("filerid", "anchor").count()
+        votes = lookup(ties, by_shuffle(voters), ["donor_id"]).groupBy("filerid", "anchor").count()
         votes = lookup(votes, voters.groupBy("anchor").agg(F.count("*").alias("voters")), ["anchor"])
         winner = leader("anchor", F.col("count") / F.pow("voters", _SIZE_DAMPING)).alias("winner")
         voted = filers.join(votes.groupBy("filerid").agg(winner), "filerid", "left")
@@ -99,29 +119,81 @@ def _rankings(ties: DataFrame, of_donors: DataFrame) -> DataFrame:
     """``anchor``, ``rank``, ``filerid`` and ``score``. Popularity is the null anchor, and has no score."""
     filers = ties.groupBy("filerid").agg(F.count("*").alias("supporters"), F.bool_or("recent").alias("is_candidate"))
     candidates = filers.where("is_candidate").drop("is_candidate")
-    within = lookup(ties, of_donors, DONOR).groupBy("anchor", "filerid").agg(F.count("*").alias("supporters"))
+    placed = lookup(ties, by_shuffle(of_donors), ["donor_id"])
+    within = placed.groupBy("anchor", "filerid").agg(F.count("*").alias("supporters"))
 
     supporters = F.col("supporters")
     entries = union_all([lookup(within, candidates.select("filerid"), ["filerid"], "left_semi"), candidates])
     scans = {"rank": row_number(), "evidence": group_sum(supporters)}
     ranked = scan_groups(stage(entries.withColumn("falling", -supporters)), ["anchor"], ["falling", "filerid"], **scans)
     # Scores are decimal, so that their sum does not depend on the order of adding.
-    score = F.when(F.isnotnull("anchor"), supporters / (F.col("evidence") + _ANCHOR_PRIOR)).cast("decimal(18, 15)")
-    return ranked.select("anchor", "rank", "filerid", score.alias("score"))
+    score = F.when(F.isnotnull("anchor"), supporters / (F.col("evidence") + _ANCHOR_PRIOR))
+    return ranked.select("anchor", "rank", "filerid", score.cast(f"decimal(18, {_SCORE_DIGITS})").alias("score"))
+
+
+def _for_short_histories(anchored: DataFrame, names: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """The suggestions for donors with few filers. Proposals travel as arrays, and only the chosen ones become rows.
+
+    The first ``k`` entries that are new to a donor of ``n`` filers are among a ranking's first ``k + n``.
+    """
+
+    def proposed(head: str, weight: Column | int) -> Column:
+        new = F.filter(F.slice(head, 1, k + F.size("known")), lambda one: ~F.array_contains("known", one["filerid"]))
+        return F.transform(F.slice(new, 1, k), lambda one: one.withField("points", one["points"] * weight))
+
+    def standing(filerid: Column) -> Column:
+        def add(so_far: Column, one: Column) -> Column:
+            return figures(so_far["falling"] - one["points"], F.least(so_far["rank"], one["rank"]))
+
+        def figures(falling: Column, rank: Column) -> Column:
+            return F.struct(falling.alias("falling"), rank.alias("rank"), filerid.alias("filerid"))
+
+        own = F.filter("proposals", lambda one: one["filerid"] == filerid)
+        return F.aggregate(own, figures(F.lit(0).cast("long"), F.lit(None).cast("long")), add)
+
+    points = F.zeroifnull((F.col("score") * 10**_SCORE_DIGITS).cast("long")).alias("points")
+    head = F.sort_array(F.collect_list(F.struct("rank", "filerid", points))).alias("head")
+    donors = anchored.groupBy("donor_id").agg(
+        F.collect_list("filerid").alias("known"), F.collect_list("anchor").alias("anchors")
+    )
+    anchors = donors.withColumn("anchor", F.explode(F.array_distinct("anchors")))
+    weight = F.size("anchors") - F.size(F.array_remove("anchors", F.col("anchor")))
+    offered = lookup(anchors, rankings.groupBy("anchor").agg(head), ["anchor"], "left")
+    # Exploding cuts the heads down here. Spark would otherwise sort them whole in order to group them.
+    lists = offered.select("donor_id", "known", F.explode(F.array(proposed("head", weight))).alias("proposals"))
+    gathered = lists.groupBy("donor_id").agg(
+        F.first("known").alias("known"), F.flatten(F.collect_list("proposals")).alias("proposals")
+    )
+    popular = rankings.where(F.isnull("anchor")).agg(head).scalar()
+    named = gathered.join(by_shuffle(names), "donor_id").withColumn("popular", popular)
+    filled = named.withColumn("proposals", F.concat("proposals", proposed("popular", 0)))
+    best = F.slice(F.sort_array(F.transform(F.array_distinct("proposals.filerid"), standing)), 1, k)["filerid"]
+    chosen = filled.select(*DONOR, F.posexplode(best).alias("place", "filerid"))
+    return chosen.withColumn("place", F.col("place") + 1)
+
+
+def _for_long_histories(anchored: DataFrame, names: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """The same suggestions for donors with any number of filers, who are never gathered into one row."""
+    known = anchored.groupBy("donor_id", "anchor").agg(F.count("*").cast("int").alias("weight"))
+    proposals = _proposals(union_all([known, names.select("donor_id")]), rankings, anchored, k)
+    score = F.sum(F.col("weight") * F.col("score")).alias("score")
+    scores = proposals.groupBy("donor_id", "filerid").agg(score, F.min("rank").alias("rank"))
+    chosen = top_k(scores, ["donor_id"], [F.desc("score"), "rank", "filerid"], k)
+    return chosen.join(by_shuffle(names), "donor_id").select(*DONOR, "place", "filerid")
 
 
 def _proposals(anchors: DataFrame, rankings: DataFrame, ties: DataFrame, k: int) -> DataFrame:
     """For each donor and anchor, the first ``k`` entries that are new to the donor. Rankings are read page by page."""
-    is_new, pages = F.isnull("records"), []
+    known, is_new, pages = by_shuffle(ties.select("donor_id", "filerid", "records")), F.isnull("records"), []
     reading, unfinished, first, size = anchors.withColumn("wanted", F.lit(k)), True, 1, 2 * k
     while unfinished:
         ranks = reading.withColumn("rank", F.explode(F.sequence(F.lit(first), F.lit(first + size - 1))))
         offered = lookup(ranks, rankings, ["anchor", "rank"])
-        page = stage(offered.join(ties.select(*DONOR, "filerid", "records"), [*DONOR, "filerid"], "left"))
+        page = stage(offered.join(known, ["donor_id", "filerid"], "left"))
         pages.append(page.where(is_new))
-        progress = page.groupBy(*DONOR, "anchor", "weight").agg(
+        progress = page.groupBy("donor_id", "anchor", "weight").agg(
             (F.max("wanted") - F.count_if(is_new)).alias("wanted"), (F.count("*") == size).alias("goes_on")
         )
         reading, unfinished = counted(stage, progress.where("wanted > 0 AND goes_on").drop("goes_on"))
         first, size = first + size, 4 * size
-    return top_k(union_all(pages), [*DONOR, "anchor"], ["rank"], k)
+    return top_k(union_all(pages), ["donor_id", "anchor"], ["rank"], k)
