@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable
+from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans import plain
+from tallyhouse.plans import end_to_end, plain
 from tallyhouse.sources import markup, summaries
-from tests.support import files
+from tallyhouse.sources.exports import parse_exports
+from tests.support import bag, files, rows
 
 PAGES = 600
 
@@ -40,3 +42,9 @@ def many_pages(spark, monkeypatch):
 def test_publishing_parses_pages_in_portions(many_pages, tmp_path):
     plain.publish_summaries(many_pages, str(tmp_path))
     assert {path.stem for path in tmp_path.glob("summaries/2014/*.json")} == set(map(str, range(PAGES)))
+
+
+def test_loading_the_warehouse_parses_pages_in_portions(spark, many_pages, tmp_path):
+    delivery = parse_exports(files(spark, {"site/2014/1/filer.txt": "header\n0,2014,1\n"}))
+    loaded = end_to_end.landing_to_warehouse(delivery, many_pages, ["1"], str(tmp_path))
+    assert rows(loaded, "filer_id total_expenditures") == bag((str(n), Decimal("12.50")) for n in range(PAGES))
