@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.charsets import page_codec
+from tallyhouse.functions.portions import each_document
 
 UTF_8 = "utf-8"
 MARK = "\N{BYTE ORDER MARK}"
@@ -30,12 +31,9 @@ def decoded(files: DataFrame, encoding: str = UTF_8, *, html: bool = False) -> D
         except UnicodeError:
             return None
 
-    def texts_of(contents: pa.Array) -> pa.Array:
-        return pa.array(map(as_utf_8, contents.to_pylist()), pa.string())
-
     content = F.col("content")
     is_plain = codecs.lookup(encoding).name == UTF_8 and not html
-    text = F.try_validate_utf8(content.cast("string")) if is_plain else F.arrow_udf(texts_of, "string")(content)
+    text = F.try_validate_utf8(content.cast("string")) if is_plain else each_document(content, as_utf_8, pa.string())
     columns = {
         "body": F.coalesce("body", F.make_valid_utf8(content.cast("string"))),
         "undecodable": F.when(F.isnull("body"), content),

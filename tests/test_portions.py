@@ -8,10 +8,11 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.functions import decoding
 from tallyhouse.plans import end_to_end, plain
 from tallyhouse.sources import markup, summaries
 from tallyhouse.sources.exports import parse_exports
-from tests.support import bag, files, rows
+from tests.support import bag, files, frame, rows
 
 PAGES = 600
 
@@ -48,3 +49,10 @@ def test_loading_the_warehouse_parses_pages_in_portions(spark, many_pages, tmp_p
     delivery = parse_exports(files(spark, {"site/2014/1/filer.txt": "header\n0,2014,1\n"}))
     loaded = end_to_end.landing_to_warehouse(delivery, many_pages, ["1"], str(tmp_path))
     assert rows(loaded, "filer_id total_expenditures") == bag((str(n), Decimal("12.50")) for n in range(PAGES))
+
+
+def test_files_are_decoded_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(decoding, "page_codec", within_memory(lambda content: None, 3_000))
+    texts = [f"{n:é>200}" for n in range(9_000)] + ["", "long" * 100_000, "last"]
+    contents = frame(spark, "id content", [(n, text.encode("utf-16")) for n, text in enumerate(texts)])
+    assert rows(decoding.decoded(contents.coalesce(1), "utf-16", html=True), "id body") == bag(enumerate(texts))
