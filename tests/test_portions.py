@@ -56,3 +56,8 @@ def test_files_are_decoded_in_portions(spark, monkeypatch):
     texts = [f"{n:é>200}" for n in range(9_000)] + ["", "long" * 100_000, "last"]
     contents = frame(spark, "id content", [(n, text.encode("utf-16")) for n, text in enumerate(texts)])
     assert rows(decoding.decoded(contents.coalesce(1), "utf-16", html=True), "id body") == bag(enumerate(texts))
+
+
+def test_screening_parses_pages_in_portions(many_pages):
+    rejected = summaries.rejected_pages(summaries.parse_pages(many_pages))
+    assert rows(rejected, "file_path reason body") == bag([("blank.html", "no_summary_div", "<p>")])
