@@ -3,19 +3,28 @@
 Nodes move to the neighbouring community that gains most. The communities are then contracted into nodes, which move in
 the same way, and the two steps alternate until neither raises the modularity. Edges are rows of ``src``, ``dst`` and a
 positive ``weight``; their direction is ignored.
+
+A search takes many sweeps. So nodes are numbered and their edges packed into lists, which stay on the executors. A
+sweep sends one narrow row along each edge, to the task that makes the whole choice for the node at its other end.
 """
 
 from __future__ import annotations
 
 import itertools
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components, with_component
-from tallyhouse.operators.relational import leader, lookup, union_all
+from tallyhouse.operators.relational import by_shuffle, leader, lookup, union_all
 from tallyhouse.scratch import release, stage
+from tallyhouse.session import run_together, task_count
+
+# About the most edges in one row. A node with more has several rows.
+_EDGES_PER_LIST = 1_000
+_FEWEST_EDGES_PER_TASK, _MOST_EDGES_PER_TASK = 100_000, 2_000_000
 
 
 class _Division(NamedTuple):
@@ -37,21 +46,29 @@ def find_communities(edges: DataFrame, resolution: float = 1.0, tolerance: float
     both_ways = union_all(
         [edges.select("src", "dst", "weight"), edges.selectExpr("dst AS src", "src AS dst", "weight")]
     )
-    graph = _merged(both_ways)
-    volumes = _volumes(graph)
+    named = _merged(both_ways)
+    # The numbers rise with the names, so they break ties in the same way.
+    in_order = _volumes(named).withColumnRenamed("node", "name").orderBy("name")
+    volumes = stage(in_order.withColumn("node", F.monotonically_increasing_id()))
+    graph, names = stage(_relabelled(named, volumes.select("name", "node"))), volumes.select("node", "name")
     total = float(volumes.agg(F.sum("volume")).first()[0] or 1)
     price, negligible = resolution / total, tolerance * total
 
-    members = _attached(graph, volumes, price)
+    members, lists = _attached(graph, volumes, price), _edge_lists(graph)
+    release(named)
     while True:
-        members, _ = _settled(graph, members, price, negligible)
-        coarse = _merged(_between_communities(graph, members))
-        alone = stage(_volumes(coarse).selectExpr("*", "node AS community"))
-        merges, merged = _settled(coarse, alone, price, negligible)
+        members, _ = _settled(lists, members, price, negligible)
+        coarse = _merged(_relabelled(graph, members.select("node", "community")))
+        alone = _volumes(coarse).join(by_shuffle(names), "node").selectExpr("*", "node AS community")
+        alone, coarse_lists = run_together(edges.sparkSession, partial(stage, alone), partial(_edge_lists, coarse))
+        merges, merged = _settled(coarse_lists, alone, price, negligible)
+        coarse_lists.unpersist()
         if not merged:
-            return members.select("node", "community")
+            lists.unpersist()
+            found = lookup(members, by_shuffle(names.toDF("community", "called")), ["community"])
+            return found.selectExpr("name AS node", "called AS community")
         renamed = lookup(members, merges.selectExpr("node AS community", "community AS merged"), ["community"])
-        members, earlier = stage(renamed.selectExpr("node", "volume", "merged AS community")), members
+        members, earlier = stage(renamed.selectExpr("node", "name", "volume", "merged AS community")), members
         release(earlier, coarse, alone, merges)
 
 
@@ -63,18 +80,35 @@ def _volumes(graph: DataFrame) -> DataFrame:
     return graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("volume"))
 
 
-def _between_communities(graph: DataFrame, members: DataFrame) -> DataFrame:
+def _relabelled(graph: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace both ends of each edge, by a table of old and new labels."""
     for end in ("src", "dst"):
-        graph = lookup(graph, members.selectExpr(f"node AS {end}", "community"), [end])
-        graph = graph.drop(end).withColumnRenamed("community", end)
+        graph = lookup(graph, by_shuffle(labels.toDF(end, "label")), [end]).drop(end).withColumnRenamed("label", end)
     return graph
 
 
+def _edge_lists(graph: DataFrame) -> DataFrame:
+    """The ``neighbours`` of each ``node``, without itself, and the ``weights`` of the edges to them.
+
+    The lists are cached by node, so no sweep shuffles them. ``graph`` must outlast them, in case an executor is lost.
+    """
+    edges, count = graph.where("src <> dst"), graph.count()
+    tasks = task_count(graph.sparkSession, 2 + count // _FEWEST_EDGES_PER_TASK, count / _MOST_EDGES_PER_TASK)
+    hubs = edges.groupBy("src").agg(F.ceil(F.count("*") / _EDGES_PER_LIST).alias("lists")).where("lists > 1")
+    dealt = lookup(edges, hubs, ["src"], "left").groupBy("src", F.pmod(F.xxhash64("dst"), "lists"))
+    packed = dealt.agg(F.collect_list(F.struct("dst", "weight")).alias("edges"))
+    lists = packed.selectExpr("src AS node", "edges.dst AS neighbours", "edges.weight AS weights")
+    lists = lists.repartition(tasks, "node").sortWithinPartitions("node").persist()
+    # Spark relies on the partitioning of a cached table only once that is filled.
+    lists.count()
+    return lists
+
+
 def _attached(graph: DataFrame, volumes: DataFrame, price: float) -> DataFrame:
     """Join every node with the neighbour with which it gains most, if any. Each tree of such choices is a community."""
     pairs = graph.where("src <> dst")
     for end in ("src", "dst"):
-        pairs = lookup(pairs, volumes.toDF(end, f"{end}_volume"), [end])
+        pairs = lookup(pairs, by_shuffle(volumes.selectExpr(f"node AS {end}", f"volume AS {end}_volume")), [end])
     gains = pairs.withColumn(
         "gain", F.col("weight") - price * (F.col("src_volume").cast("double") * F.col("dst_volume"))
     )
@@ -84,42 +118,46 @@ def _attached(graph: DataFrame, volumes: DataFrame, price: float) -> DataFrame:
     )
 
 
-def _settled(graph: DataFrame, members: DataFrame, price: float, negligible: float) -> tuple[DataFrame, bool]:
+def _settled(lists: DataFrame, members: DataFrame, price: float, negligible: float) -> tuple[DataFrame, bool]:
     """Move nodes until what they could still gain is negligible, and tell whether any moved.
 
     Neighbours that move at once can undo each other. So only a share of the nodes moves per sweep, and a sweep that
     does not help is dropped and halves the share. The keenest node always moves, and alone it is sure to help.
     """
-    best, share = _assessed(graph, members, price), 0.5
+    best, share = _assessed(lists, members, price), 0.5
     for sweep in itertools.count():
         if best.on_offer <= negligible:
             return best.members, sweep > 0
-        is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**32)) < int(share * 2**32)
+        is_drawn = F.pmod(F.xxhash64("name", F.lit(sweep)), F.lit(2**32)) < int(share * 2**32)
         moves = (F.col("gain") > 0) & (is_drawn | (F.col("node") == F.lit(best.keenest)))
         community = F.when(moves, F.col("option")).otherwise(F.col("community")).alias("community")
-        trial = _assessed(graph, best.members.select("node", "volume", community), price)
+        trial = _assessed(lists, best.members.select("node", "name", "volume", community), price)
         helped = trial.quality > best.quality
         release((best if helped else trial).members)
         best, share = (trial, min(1.0, 1.25 * share)) if helped else (best, share / 2)
 
 
-def _assessed(graph: DataFrame, members: DataFrame, price: float) -> _Division:
-    neighbours = lookup(graph.where("src <> dst"), members.selectExpr("node AS dst", "community AS option"), ["dst"])
-    options = union_all(
-        [
-            neighbours.selectExpr("src AS node", "option", "weight"),
-            members.selectExpr("node", "community AS option", "0 AS weight"),
-        ]
-    )
-    ties = options.groupBy("node", "option").agg(F.sum("weight").alias("weight"))
-    sizes = members.groupBy(F.col("community").alias("option")).agg(F.sum("volume").alias("size"))
-    weighed = lookup(lookup(ties, sizes, ["option"]), members.select("node", "volume", "community"), ["node"])
+def _assessed(lists: DataFrame, members: DataFrame, price: float) -> _Division:
+    members = members.select("node", "name", "volume", "community")
+    sizes = members.groupBy("community").agg(F.sum("volume").alias("size"))
+    senders = members.join(sizes, "community").join(by_shuffle(lists), "node", "left")
+    # Each node also tells itself of its community, with no weight, so that staying is always an option.
+    offers = senders.selectExpr(
+        "inline(arrays_zip(concat(array(node), nvl(neighbours, array())), concat(array(0), nvl(weights, array()))))",
+        "community",
+        "size",
+    ).toDF("node", "weight", "option", "size")
+    ties = offers.repartition("node").groupBy("node", "option", "size").agg(F.sum("weight").alias("weight"))
+    weighed = ties.join(by_shuffle(members), "node")
 
     stays = F.col("option") == F.col("community")
     worth = F.col("weight") - price * F.col("volume") * (F.col("size") - F.when(stays, F.col("volume")).otherwise(0))
     staying = F.max(F.when(stays, worth))
-    choices = weighed.groupBy("node", "volume", "community").agg(
-        leader("option", worth).alias("option"), staying.alias("worth"), (2 * (F.max(worth) - staying)).alias("gain")
+    choices = weighed.groupBy("node").agg(
+        *(F.first(column).alias(column) for column in ("name", "volume", "community")),
+        leader("option", worth).alias("option"),
+        staying.alias("worth"),
+        (2 * (F.max(worth) - staying)).alias("gain"),
     )
     figures = {
         "quality": F.zeroifnull(F.sum("worth")),
