@@ -10,6 +10,7 @@ import pytest
 
 from tallyhouse.functions import decoding
 from tallyhouse.plans import end_to_end, plain
+from tallyhouse.plans.annual import MEASURES
 from tallyhouse.sources import markup, summaries
 from tallyhouse.sources.exports import parse_exports
 from tests.support import bag, files, frame, rows
@@ -35,7 +36,8 @@ def within_memory(function: Callable, most_objects: int) -> Callable:
 def many_pages(spark, monkeypatch):
     """One task's pages, with ten times more cells than it may hold, and a last one without a summary."""
     monkeypatch.setattr(markup, "_parse", within_memory(markup._parse, 36_000))
-    figures = "<tr><td>Figures<tr><td>Cycle<td>Total Expenditures<tr><td>1" + "<td>$12.50" * 600
+    figures = "<tr><td>Figures<tr><td>Cycle<td>" + "<td>".join(MEASURES) + "<tr><td>1" + "<td>$12.50" * 600
+    figures += "<tr><td>Totals:" + "<td>$12.50" * len(MEASURES)
     page = f'<div id="{summaries.SUMMARY_DIV_ID}"><table><tr><td><td><span>2014</span></table><table>{figures}</table>'
     return files(spark, {f"{n}.html": page for n in range(PAGES)} | {"blank.html": "<p>"}).coalesce(1)
 
