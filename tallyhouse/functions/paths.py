@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MAX_NAME_BYTES, MAX_PATH_BYTES = 255, 1_024
 
 # How Spark names the folder of a null partition, and the characters that it escapes in the name of any other.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
 _DIGITS = 20
 
@@ -77,12 +77,12 @@ def unescaped(path: Column) -> Column:
 
 def partition_folder(name: str, value: str | None) -> str:
     """The name that Spark gives the folder of a partition."""
-    return f"{name}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', value) if value else _NULL_PARTITION}"
+    return f"{name}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', value) if value else NULL_PARTITION}"
 
 
 def partition_value(path: str, name: str, partition_by: Sequence[str]) -> Column:
     """One of the columns ``partition_by``, from a path such as ``year=2014/period=3/a.csv`` or ``2014/3.csv``."""
     levels, labelled = len(partition_by) - 1 - partition_by.index(name), rf"(?:\A|/){name}=([^/]*)/"
     plain = folder_above(path, levels) if levels else F.substring_index(file_name(path), ".", 1)
-    value = F.nullif(unescaped(F.regexp_extract(path, labelled, 1)), F.lit(_NULL_PARTITION))
+    value = F.nullif(unescaped(F.regexp_extract(path, labelled, 1)), F.lit(NULL_PARTITION))
     return F.when(F.col(path).rlike(labelled), value).otherwise(plain).alias(name)

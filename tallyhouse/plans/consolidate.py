@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.decoding import undecodable
+from tallyhouse.functions.paths import NULL_PARTITION
 from tallyhouse.operators.partitions import in_partitions, partition_values
 from tallyhouse.operators.relational import union_all
 from tallyhouse.schemas import FILING_TYPES, PERIOD
@@ -65,7 +66,7 @@ def consolidate(fragments: DataFrame, out_dir: str, force: bool = False) -> Data
     trimmed = parsed.withColumn("body", F.when(F.isnull("records"), F.col("body")))
     kept = (*FRAGMENT_FOLDERS, "file_path", position(due), "body", damage(due).alias("damage"), undecodable(due))
     split = trimmed.select(*kept, F.posexplode_outer("records").alias("index", "record"))
-    judged = stage(split.selectExpr("* EXCEPT (record)", *typed_members("record")))
+    judged = stage(split.selectExpr("* EXCEPT (record)", *typed_members("record")), clustered=True)
     rejected = unreadable(judged.where(is_unreadable))
     if skipped:
         earlier = read_quarantine(spark, out_dir).where(F.col("source") == "filing_fragments")
@@ -74,15 +75,19 @@ def consolidate(fragments: DataFrame, out_dir: str, force: bool = False) -> Data
     _, outputs = run_together(
         spark,
         lambda: quarantine(rejected, out_dir, "filing_fragments"),
-        lambda: set(partition_values(judged.where(is_record), FRAGMENT_FOLDERS)),
+        lambda: set() if force else set(partition_values(judged.where(is_record), FRAGMENT_FOLDERS)),
     )
 
+    def is_new(output: tuple[str, ...]) -> bool:
+        # A forced run leaves only the folders that it wrote, so it need not read the records to tell which those are.
+        return NULL_PARTITION not in output if force else output in outputs
+
     def write(kind: str) -> None:
         folder = tables_folder(out_dir)
         records = judged.where(is_record & (F.col("filing_type") == kind))
         write_period_csv(records, folder, kind, keep_others=not force, order=["file_path", "position", "index"])
         written = storage.glob(spark, folder, f"{kind}/{_PERIOD_FOLDERS}")
-        storage.touch(spark, folder, [f"{path}/{_FINISHED}" for path in written if _folder_values(path) in outputs])
+        storage.touch(spark, folder, [f"{path}/{_FINISHED}" for path in written if is_new(_folder_values(path))])
 
     kinds = FILING_TYPES if force else {kind for kind, *_ in outputs}
     run_together(spark, *(functools.partial(write, kind) for kind in kinds))

@@ -24,7 +24,7 @@ def quarantine(rejected: DataFrame, out_dir: str, source: str, judged: DataFrame
     They replace all its earlier findings, or only those on the files in ``judged``.
     """
     findings = rejected.to(_SCHEMA[1:]).fillna({"position": 0})
-    if judged is not None:
+    if judged is not None and storage.exists(rejected.sparkSession, f"{out_dir}/quarantine/source={source}"):
         earlier = read_quarantine(rejected.sparkSession, out_dir).where(F.col("source") == source).drop("source")
         findings = findings.unionByName(stage(earlier.join(judged.select("file_path"), "file_path", "left_anti")))
     publish(findings, f"{out_dir}/quarantine", f"source={source}")

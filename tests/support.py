@@ -189,6 +189,7 @@ class StageWork(NamedTuple):
     shuffled_rows: int
     written_bytes: int
     bytes_to_driver: int
+    rows_read: int
 
 
 @contextlib.contextmanager
@@ -207,7 +208,7 @@ def measured(spark: SparkSession) -> Iterator[list[StageWork]]:
     for number in filter(tracker.getStageInfo, sorted({n for job in jobs for n in tracker.getJobInfo(job).stageIds})):
         done = inner.statusStore().lastStageAttempt(number)
         figures = done.numCompleteTasks(), done.shuffleWriteBytes(), done.shuffleWriteRecords(), done.outputBytes()
-        stages.append(StageWork(*figures, done.resultSize()))
+        stages.append(StageWork(*figures, done.resultSize(), done.inputRecords()))
 
 
 def tasks_of(result: DataFrame) -> int:
