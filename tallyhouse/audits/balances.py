Shuffle a fingerprint instead of row text in amended_cover_totals

Symptom: amended_cover_totals shuffles almost four times the bytes that it reads.
Evidence: On the 10x tables (0.08 GB) it wrote and read 309 MB of shuffle. 270 MB came from dropping resent rows, which carried every name, address and description only to compare them.
Fix: Reduce the fields that no sum reads to one SHA-256 before that shuffle. Each field goes in with its length, so nulls, empty text and commas stay distinct; report, section and amounts are still compared directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 676 -> 560 s, shuffle 3.31 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 3168 -> 2152 s, shuffle 20.05 -> 10.06 GB, spill 10.91 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 617 -> 598 s, shuffle 3.29 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 570 -> 419 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import first_where, text_array
 from tallyhouse.functions.money import add_as_zero, contributed, parse_money, row_amount, total, total_or_zero
-from tallyhouse.functions.text import column_name, folded
+from tallyhouse.functions.text import column_name, fingerprint, folded
 from tallyhouse.operators.partitions import partition_values
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.plans.annual import totals_row
@@ -21,6 +21,7 @@ from tallyhouse.schemas import (
     FULL_REPORT_PERIODS,
     IN_KIND_SECTIONS,
     ITEMISED_TYPES,
+    MONEY_FIELDS,
     PERIOD,
     REPORT,
     TOTAL,
@@ -77,9 +78,19 @@ def _closing_cash() -> Column:
     return add_as_zero("cover.beginning", "cover.monetary", "raised", F.negative("spent"))
 
 
+def _without_resent(table: DataFrame, kind: str) -> DataFrame:
+    """Each different row of an itemised table once, with the fields that :func:`_movements` reads.
+
+    Names, addresses and the other fields only tell rows apart, so they cross the shuffle as one fingerprint.
+    """
+    read = [name for name in FILING_FIELDS[kind] if name in ("filerid", "section", *MONEY_FIELDS[kind])]
+    others = [name for name in FILING_FIELDS[kind] if name not in read]
+    return table.select(*PERIOD, *read, fingerprint(*others).alias("others")).distinct().drop("others")
+
+
 def amended_cover_totals(filings: Filings) -> DataFrame:
     """One full cover page per report: only its last cover counts, and a resent itemised row counts once."""
-    once = {kind: filings[kind].select(*PERIOD, *FILING_FIELDS[kind]).distinct() for kind in ITEMISED_TYPES}
+    once = {kind: _without_resent(filings[kind], kind) for kind in ITEMISED_TYPES}
     return _with_last_cover(_movements(once), filings["filer"], ["raised", "spent", "in_kind", "debts"]).select(
         *REPORT,
         "covers",

@@ -67,6 +67,15 @@ def column_name(heading: Column | str) -> Column:
     return F.translate(F.lower(heading), " ", "_")
 
 
+def fingerprint(*texts: Column | str) -> Column:
+    """The SHA-256 of several texts, whose 32 bytes stand in for them where they are only compared.
+
+    Each text goes in with its length, so null differs from empty, and a comma in a text is never taken for its end.
+    """
+    lengths = (F.coalesce(F.octet_length(text).cast("string"), F.lit("null")) for text in texts)
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))
+
+
 def scoped(scope: Column | str, name: Column | str) -> Column:
     """One id for a name within a scope, such as a filer within a year. Ids of one scope sort like their names."""
     return F.concat(scope, F.lit(_SCOPE_END), name)
