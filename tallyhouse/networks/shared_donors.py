@@ -11,10 +11,11 @@ from tallyhouse.functions.text import scoped, unscoped
 from tallyhouse.operators.communities import find_communities
 from tallyhouse.operators.graphs import iterate, spread
 from tallyhouse.operators.itemsets import frequent_itemsets
+from tallyhouse.operators.ordered import group_min, group_sum, scan_groups
 from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.operators.similarity import overlapping_sets
 from tallyhouse.schemas import CASH_SECTIONS, INDIVIDUAL_SECTIONS, MAJOR_PARTIES
-from tallyhouse.scratch import checkpoint, stage
+from tallyhouse.scratch import checkpoint, counted, stage
 from tallyhouse.views import DONOR, attributed, donations, last_covers
 
 
@@ -24,9 +25,10 @@ def donor_ties(contrib: DataFrame, sections: Sequence[str] = CASH_SECTIONS, with
     With ``within``, such as the year, a donor counts as a different one for each value of those columns.
     """
     donor = [*within, *DONOR]
-    ties = checkpoint(donations(contrib, sections).groupBy(*donor, "filerid").agg(F.min("row_id").alias("row_id")))
-    donors = ties.groupBy(*donor).agg(F.min("row_id").alias("donor_id"), F.count("*").alias("donor_filers"))
-    return stage(lookup(ties, donors, donor).select(*within, "filerid", "donor_id", "donor_filers"))
+    first_gifts = donations(contrib, sections).groupBy(*donor, "filerid").agg(F.min("row_id").alias("row_id"))
+    ties, count = counted(checkpoint, first_gifts)
+    scans = {"donor_id": group_min(F.col("row_id")), "donor_filers": group_sum(F.lit(1))}
+    return stage(scan_groups(ties, donor, ["filerid"], count, **scans).select(*within, "filerid", *scans))
 
 
 def major_parties(covers: DataFrame) -> DataFrame:
@@ -37,7 +39,12 @@ def major_parties(covers: DataFrame) -> DataFrame:
 
 def donor_overlap(contrib: DataFrame, min_shared: int = 3, min_jaccard: float = 0.1) -> DataFrame:
     """Every pair of filers that draws on much the same individual donors."""
-    members = donor_ties(contrib, INDIVIDUAL_SECTIONS).selectExpr("filerid AS set", "donor_id AS item")
+    ties = donor_ties(contrib, INDIVIDUAL_SECTIONS)
+    members = ties.selectExpr("filerid AS set", "donor_id AS item", "donor_filers AS popularity")
+    # Where row ids repeat, two donors can have the same id, and neither one's number of filers is that of the id.
+    ids = ties.groupBy("donor_id").agg(F.expr("round(sum(1 / donor_filers)) AS donors"))
+    if not ids.where("donors > 1").isEmpty():
+        members = members.drop("popularity")
     return overlapping_sets(members, min_shared, min_jaccard).selectExpr(
         "least(set_a, set_b) AS filer_a",
         "greatest(set_a, set_b) AS filer_b",
